@@ -7,6 +7,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,15 +105,16 @@ def score_with_custom(rows: DataFrame, scorer: Scorer, resource: Any, schema: st
     """Add the columns ``schema`` that the caller's scorer computes for the scorable rows.
 
     ``scorer(features, resource)`` gets a batch with the columns ``V1`` .. ``V28`` and ``Amount`` and
-    returns one row for each of its rows. The resource is broadcast, so a worker loads it only once.
+    returns one row for each of its rows. The resource is broadcast, and loaded once when a task starts.
     """
-    if len(pickle.dumps(resource)) > MAX_RESOURCE_BYTES:
+    packed = cloudpickle.dumps(resource)
+    if len(packed) > MAX_RESOURCE_BYTES:
         raise ValueError(f"a scorer's resource may have at most {MAX_RESOURCE_BYTES} bytes")
-    shared = rows.sparkSession.sparkContext.broadcast(resource)
+    shared = rows.sparkSession.sparkContext.broadcast(packed)
 
     @F.pandas_udf(schema)
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loaded = shared.value
+        loaded = pickle.loads(shared.value)
         for features in batches:
             yield scorer(features, loaded)
 
