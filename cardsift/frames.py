@@ -1,6 +1,6 @@
 """Helpers for reusing DataFrames and for handling small ones behind a check of their size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -51,16 +51,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_computed_once(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """The ``keep`` columns, and new ones from SQL expressions that are too costly to repeat.
-
-    Catalyst pushes a filter below a projection by copying the expressions that it refers to, so a
-    test of 29 parsed fields would parse 29 times. It pushes nothing below a generator.
-    """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    return frame.select(*keep, F.expr(f"inline(array(named_struct({fields})))"))
-
-
 def with_share(counts: DataFrame, count: str, share: str) -> DataFrame:
     """Add each row's share of the total to a table of counts that has one row per label."""
     return counts.withColumn(share, F.col(count) / F.sum(count).over(Window.partitionBy()))

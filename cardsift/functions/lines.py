@@ -7,7 +7,7 @@ reader and its casts accept spellings (`` 1``, ``inf``, ``1d``) that would hide
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import with_computed_once
+from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.schema import IDENTITY, MESSAGE_KEYS, TRANSACTION
 
 NUMBER_TEXT = (
@@ -19,11 +19,14 @@ _CSV_FIELD = f'(?:{NUMBER_TEXT}|"{NUMBER_TEXT}?+")?+'
 _GOOD_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(IDENTITY)}}}+\r?\z"
 _OLD_LAKE_LINE = rf"\A\+I\[(?:(?:{NUMBER_TEXT}|null), ){{{len(IDENTITY)}}}+-?[0-9]++\]\z"
 
+# Any CSV line cut at the commas outside quotes. The fields keep their quotes.
+_CSV_FIELDS = r"""regexp_extract_all(
+    concat(',', regexp_replace(line, r'\r\z', '')), r',((?:[^",]++|"[^"]*+"?)*+)')"""
 
-def csv_fields(line: Column) -> Column:
-    """Any CSV line cut at the commas outside quotes; the fields keep their quotes."""
-    text = F.concat(F.lit(","), F.regexp_replace(line, r"\r\z", ""))
-    return F.regexp_extract_all(text, F.lit(r',((?:[^",]++|"[^"]*+"?)*+)'))
+
+def with_csv_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the texts between the commas of each ``line`` that lie outside quotes."""
+    return lines.select("*", as_columns(struct_of({"fields": _CSV_FIELDS})))
 
 
 def csv_field_kind(field: Column) -> Column:
@@ -36,9 +39,9 @@ def csv_field_kind(field: Column) -> Column:
     )
 
 
-def is_good_csv_line(line: Column) -> Column:
-    """Whether the line has 31 fields, each empty or a number."""
-    return line.rlike(_GOOD_CSV_LINE)
+def is_good_csv_line() -> Column:
+    """Whether ``line`` has 31 fields, each empty or a number."""
+    return F.col("line").rlike(_GOOD_CSV_LINE)
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -46,25 +49,23 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
     The status is ``ok``, ``field_count`` or ``bad_number``; only ``ok`` lines have values.
     """
-    line = F.col("line")
-    bare = F.replace(F.rtrim(line, F.lit("\r")), F.lit('"'))
-    status = (
-        F.when(F.col("fields").isNotNull(), "ok")
-        .when(F.size(csv_fields(line)) == len(MESSAGE_KEYS), "bad_number")
-        .otherwise("field_count")
-    )
-    split = lines.withColumn("fields", F.when(is_good_csv_line(line), F.split(bare, ",")))
-    columns = {"status": "status", **_doubles(TRANSACTION, missing="")}
-    return with_computed_once(split.withColumn("status", status), lines.columns, columns)
+    bare = """replace(trim(TRAILING char(13) FROM line), '"')"""
+    status = f"""CASE WHEN fields IS NOT NULL THEN 'ok'
+        WHEN size({_CSV_FIELDS}) = {len(MESSAGE_KEYS)} THEN 'bad_number' ELSE 'field_count' END"""
+    return _parse(lines, _GOOD_CSV_LINE, bare, {"status": status, **_doubles(TRANSACTION, missing="")})
 
 
 def parse_old_lake_lines(lines: DataFrame) -> DataFrame:
     """Add the typed transaction of each ``+I[...]`` line; ``tx_class`` is null for other lines."""
-    line = F.col("line")
-    values = F.split(F.expr("replace(substr(line, 4, length(line) - 4), ' ')"), ",")
-    split = lines.withColumn("fields", F.when(line.rlike(_OLD_LAKE_LINE), values))
+    bare = "replace(substr(line, 4, octet_length(line) - 4), ' ')"
     label = f"try_cast(fields[{len(IDENTITY)}] AS INT)"
-    return with_computed_once(split, lines.columns, {**_doubles(IDENTITY, "null"), "tx_class": label})
+    return _parse(lines, _OLD_LAKE_LINE, bare, {**_doubles(IDENTITY, missing="null"), "tx_class": label})
+
+
+def _parse(lines: DataFrame, pattern: str, bare: str, columns: dict[str, str]) -> DataFrame:
+    """Add columns from ``fields``: the ``bare`` text of a matching line split at commas, or null."""
+    fields = f"if(line RLIKE r'{pattern}', split({bare}, ','), NULL)"
+    return lines.select("*", as_columns(let("fields", fields, struct_of(columns))))
 
 
 def _doubles(columns: tuple[str, ...], missing: str) -> dict[str, str]:

@@ -19,20 +19,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import with_computed_once
+from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'malformed')"""
 
 # Every quantifier is possessive, so long notes cost neither backtracking nor stack.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE = rf"(?<![\w.+-])({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)"
-_TOKEN = f"(?s){_QUOTED}|{_BARE}"
+_TOKENIZED = f"""regexp_replace(payload, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
 _INTEGER_STRING_TOKEN = r"\A: *+[+-]?[0-9]++ *+\z"
 
 
@@ -55,16 +52,15 @@ def decode(
     * ``tx_class``: its conversion to an integer, ``unlabelled_class`` if it is absent;
     * ``is_typed``: whether nothing is mistyped and the class is absent or converts.
     """
-    decoded = _parse(messages, keys)
+    decoded = messages.select("*", as_columns(_parse(keys)))
     if "Class" in keys:
         decoded = decoded.withColumns(_class_columns(unlabelled_class))
     return decoded.drop("class_token")
 
 
-def field_tokens(payload: Column) -> Column:
-    """A record's top-level fields in order, repeats included, as ``(key, value)`` tokens."""
-    parsed = F.from_json(_tokenize(payload), "map<string, string>", _STRICT_JSON)
-    return F.map_entries(parsed)
+def field_tokens() -> Column:
+    """The top-level fields of a record's ``payload`` in order, repeats included, as tokens."""
+    return F.expr(f"map_entries(from_json({_TOKENIZED}, 'map<string, string>'))")
 
 
 def token_text(token: Column) -> Column:
@@ -92,60 +88,57 @@ def _number_column(key: str) -> str:
     return "class_number" if key == "Class" else COLUMN_OF_KEY[key]
 
 
-def _tokenize(payload: Column) -> Column:
-    return F.regexp_replace(payload, _TOKEN, '"$2:$1"')
+def _parse(keys: Sequence[str]) -> str:
+    """SQL for a struct of ``is_record``, ``mistyped``, the flag, the class's token and the numbers."""
+    schema = ", ".join([*(f"{key} double" for key in keys), f"{FRAUD_FLAG} boolean", "malformed string"])
+    is_plain = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
+        AND octet_length(substring_index(payload, '}', 1)) = octet_length(payload) - 1
+        AND is_valid_utf8(payload)"""
+    from_plain = {
+        "is_record": "true",
+        "mistyped": "array()",
+        FRAUD_FLAG: f"plain.{FRAUD_FLAG}",
+        "class_token": "NULL",
+        **{_number_column(key): f"plain.{key}" for key in keys},
+    }
+    return let(
+        "plain",
+        f"from_json(payload, '{schema}', {_STRICT_JSON})",
+        f"if({is_plain}, {struct_of(from_plain)}, {let('tokens', _tokens(keys), _from_tokens(keys))})",
+    )
 
 
-def _parse(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_record``, each key's number, ``mistyped``, the flag and the class's token."""
-    payload = F.col("payload")
-    plain_fields = [*(f"{key} double" for key in keys), f"{FRAUD_FLAG} boolean", "malformed string"]
-    is_plain = F.expr(
-        """coalesce(
-            plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
-            AND octet_length(substring_index(payload, '}', 1)) = octet_length(payload) - 1
-            AND is_valid_utf8(payload),
-            false)"""
-    )
+def _tokens(keys: Sequence[str]) -> str:
+    """SQL for the tokens of the keys' values, or null if the payload is no record.
 
-    # The payload's own keys all gain a colon, so it cannot forge the "end" that must follow it.
-    token_fields = ", ".join(f"`:{key}` string" for key in sorted({*keys, "Class", FRAUD_FLAG}))
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), _tokenize(payload), F.lit(',{"end":""}]}')),
-        f"items array<struct<{token_fields}, `end` string>>, malformed string",
-        _STRICT_JSON,
+    The payload is parsed as the first of two list items. Its own keys all gain a colon, so it cannot
+    forge the ``end`` that the second item must have, and any text after its object is noticed.
+    """
+    fields = ", ".join(f"`:{key}` string" for key in sorted({*keys, "Class", FRAUD_FLAG}))
+    text = f"""concat('{{"items":[', {_TOKENIZED}, ',{{"end":""}}]}}')"""
+    schema = f"items array<struct<{fields}, `end` string>>, malformed string"
+    return let(
+        "list",
+        f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {_STRICT_JSON}), NULL)",
+        """if(list.malformed IS NULL AND size(list.items) = 2 AND get(list.items, 1).`end` IS NOT NULL,
+            get(list.items, 0), NULL)""",
     )
-    tokens = """CASE WHEN envelope.malformed IS NULL AND size(envelope.items) = 2
-        AND get(envelope.items, 1).`end` IS NOT NULL THEN get(envelope.items, 0) END"""
 
-    plain_numbers = ", ".join(f"plain.{key}" for key in keys)
-    key_tokens = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
-    key_names = f"array({', '.join(map(repr, keys))})"
+
+def _from_tokens(keys: Sequence[str]) -> str:
+    values = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
     number = "try_cast(substring_index(token, ':', 1) AS DOUBLE)"
-    numbers = f"if(is_plain, array({plain_numbers}), transform({key_tokens}, token -> {number}))"
-    offends = f"key != 'Class' AND token != 'null:' AND {number} IS NULL"
-    offenders = f"zip_with({key_names}, {key_tokens}, (key, token) -> if({offends}, key, NULL))"
-    flag = f"CASE tokens.`:{FRAUD_FLAG}` WHEN 'true:' THEN true WHEN 'false:' THEN false END"
-
-    parsed = (
-        messages.withColumn("plain", F.from_json(payload, ", ".join(plain_fields), _STRICT_JSON))
-        .withColumn("is_plain", is_plain)
-        .withColumn("envelope", F.when(~F.col("is_plain") & F.is_valid_utf8(payload), envelope))
-        .selectExpr("*", f"{tokens} AS tokens")
-        .selectExpr(
-            "*",
-            f"{numbers} AS numbers",
-            f"if(tokens IS NULL, array(), array_compact({offenders})) AS mistyped",
-        )
-    )
-    columns = {
-        "is_record": "is_plain OR tokens IS NOT NULL",
-        "mistyped": "mistyped",
-        FRAUD_FLAG: f"if(is_plain, plain.{FRAUD_FLAG}, {flag})",
+    offender = f"if(key != 'Class' AND token != 'null:' AND {number} IS NULL, key, NULL)"
+    fields = {
+        "is_record": "tokens IS NOT NULL",
+        "mistyped": f"""filter(
+            zip_with(array({", ".join(map(repr, keys))}), {values}, (key, token) -> {offender}),
+            key -> key IS NOT NULL)""",
+        FRAUD_FLAG: f"CASE tokens.`:{FRAUD_FLAG}` WHEN 'true:' THEN true WHEN 'false:' THEN false END",
         "class_token": "tokens.`:Class`",
         **{_number_column(key): f"numbers[{index}]" for index, key in enumerate(keys)},
     }
-    return with_computed_once(parsed, messages.columns, columns)
+    return let("numbers", f"transform({values}, token -> {number})", struct_of(fields))
 
 
 def _class_columns(unlabelled_class: int | None) -> dict[str, Column]:

@@ -54,7 +54,7 @@ def publish_history(
         .select(encode_transaction(missing="NaN").alias("payload"), headers(**dict(zip(LINE_ID, LINE_ID))))
     )
     _deliver(messages, topic, report)
-    bad_lines = parse_csv_lines(lines.where(~is_good_csv_line(F.col("line")))).select(*LINE_ID, "status", "line")
+    bad_lines = parse_csv_lines(lines.where(~is_good_csv_line())).select(*LINE_ID, "status", "line")
     report.unpublished_lines(spark).replace(bad_lines if counts.get["unpublished"] else bad_lines.limit(0))
     log.info("%(published)d lines published, %(unpublished)d left out", counts.get)
     return counts.get

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import with_computed_once
-from cardsift.functions.lines import csv_field_kind, csv_fields, parse_csv_lines
+from cardsift.functions.lines import csv_field_kind, parse_csv_lines, with_csv_fields
 from cardsift.functions.numbers import is_fraud_label, is_usable, label_at
 from cardsift.schema import MESSAGE_KEYS, TRANSACTION
 
@@ -36,9 +35,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Every line with 31 fields counts, so one stray word shows as the ``string`` that it would cause.
     """
     kinds = ("empty", "integer", "decimal", "text")
-    split = lines.withColumn("fields", csv_fields(F.col("line")))
     counts = (
-        with_computed_once(split, ["file_name"], {"fields": "fields"})
+        with_csv_fields(lines)
         .where(F.size("fields") == len(MESSAGE_KEYS))
         .select("file_name", F.posexplode("fields").alias("column_no", "field"))
         .select("file_name", "column_no", csv_field_kind(F.col("field")).alias("kind"))

@@ -62,7 +62,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     # Sorted by key and then by place, the last occurrence of a key is followed by another key.
     by_key = F.sort_array(
         F.transform(
-            field_tokens(F.col("payload")),
+            field_tokens(),
             lambda entry, at: F.struct(
                 token_text(entry["key"]).alias("name"), at.alias("at"), entry["value"].alias("token")
             ),

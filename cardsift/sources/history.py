@@ -55,6 +55,6 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if first is None:
         raise ValueError("it holds no lines")
     # Fields are taken by position, so other columns or another order would go unnoticed.
-    if first.line.strip("﻿\r").replace('"', "") != CSV_HEADER:
+    if first.line.strip("\ufeff\r").replace('"', "") != CSV_HEADER:
         raise ValueError(f"{first.file_name} does not start with the header {CSV_HEADER}")
     return lines.where(F.col("line_no") > 1)
