@@ -59,7 +59,9 @@ def fraud_clusters(rows: DataFrame, clusters: int = 4, seed: int = SEED) -> Data
             vectors = frauds.select(array_to_vector("point").alias("features"))
 
             def run(restart: int) -> tuple[float, list[np.ndarray]]:
-                model = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, seed=seed + restart).fit(vectors)
+                # The block solver fails if there are fewer distinct points than clusters.
+                k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, solver="row", seed=seed + restart)
+                model = k_means.fit(vectors)
                 return model.summary.trainingCost, model.clusterCenters()
 
             _, centers = min(concurrently(rows.sparkSession, run, range(_RESTARTS)), key=lambda fit: fit[0])
