@@ -98,20 +98,21 @@ def compact_lake(
 ) -> None:
     """Rewrite each hour as few, large files, and check its row count before the result counts.
 
-    An hour is dealt out evenly over as many files as it needs, so a huge one is written by many
-    tasks, even if its rows are all the same.
+    An hour is dealt out over as many files as it needs, so a huge one is written by many tasks.
+    A row's file follows from its values and its source task: that parts identical rows too, and
+    comes out the same when a lost task is run again.
     """
     compacted = _output(spark, lake, target)
-    rows = read_lake(spark, lake, hours).drop("file_name")
+    rows = read_lake(spark, lake, hours)
     sizes = _hour_sizes(rows)
     files = {hour: math.ceil(size / rows_per_file) for hour, size in sizes.items()}
     plan = F.broadcast(local_table(spark, files.items(), "ingest_hour string, files int"))
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / rows_per_file))
     dealt = (
-        rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows.withColumn("lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
         .join(plan, "ingest_hour")
         .repartition(tasks, "ingest_hour", F.pmod("lot", "files"))
-        .select(*rows.columns)
+        .drop("lot", "files", "file_name")
     )
     compacted.replace(
         dealt,

@@ -13,7 +13,7 @@ from cardsift.functions.numbers import is_usable
 from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
-from cardsift.operators.sampling import stratified_sample
+from cardsift.operators.sampling import Draw
 from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest
 from cardsift.operators.transactions import merge_examples, training_examples
 from cardsift.sources.history import open_history
@@ -51,10 +51,11 @@ def train_sampled(
 ) -> Training:
     """Fit the deep forest on a stratified sample of the usable lines."""
     lines = open_history(spark, locations).lines
-    # Drawing the sample takes three passes, which should not each parse the text.
-    with cached(usable_rows(good_rows(lines)).drop("tx_time")) as usable:
-        fit = fit_forest(stratified_sample(usable, share, LINE_ID, recipe.seed), recipe)
-        return _save(spark, fit, lines.count(), usable.count(), model)
+    with cached(usable_rows(good_rows(lines)).select(*LINE_ID, "tx_class")) as labels:
+        draw = Draw(labels, share, LINE_ID, recipe.seed)
+    # Only the lines that can be in the sample are parsed a second time.
+    sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
+    return _save(spark, fit_forest(sample, recipe), lines.count(), draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:

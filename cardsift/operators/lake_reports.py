@@ -48,20 +48,13 @@ def hourly_summary(lake_rows: DataFrame, threshold: float = AMOUNT_THRESHOLD) ->
         finite_total("amount", is_fraud_label()).alias("fraud_amount"),
         F.max(finite_value("amount")).alias("amount_max"),
     )
-    # There is one row per hour by now, and each also stands for the empty hours that follow it.
-    gaps = hours.withColumn("start", parse_hour_name("ingest_hour")).withColumn(
-        "gap", F.expr("CAST(CAST(lead(start) OVER (ORDER BY start) - start AS INTERVAL HOUR) AS INT)")
-    )
-    has_rows = F.col("later") == 0
+    span = lake_rows.agg(F.min("ingest_hour").alias("first"), F.max("ingest_hour").alias("last"))
+    starts = F.sequence(parse_hour_name("first"), parse_hour_name("last"), F.expr("INTERVAL 1 HOUR"))
+    calendar = span.select(F.explode(starts).alias("start")).select(hour_name("start").alias("ingest_hour"))
     return (
-        gaps.withColumn("later", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("gap") - 1, F.lit(0)))))
-        .withColumn("start", F.expr("start + later * INTERVAL 1 HOUR"))
-        .select(
-            hour_name("start").alias("ingest_hour"),
-            *(F.when(has_rows, F.col(total)).otherwise(0).alias(total) for total in hours.columns[1:-1]),
-            F.when(has_rows, F.col("amount_max")).alias("amount_max"),
-            F.when(has_rows, F.col("fraud_count") / F.col("row_count")).alias("fraud_rate"),
-        )
+        calendar.join(hours, "ingest_hour", "left")
+        .withColumn("fraud_rate", F.col("fraud_count") / F.col("row_count"))
+        .fillna(0, hours.columns[1:-1])
     )
 
 

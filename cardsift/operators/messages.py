@@ -3,22 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import with_share
 from cardsift.functions.numbers import array_of, finite_sql, is_finite, is_scorable
 from cardsift.functions.records import decode, field_tokens, token_text, token_type
 from cardsift.schema import COLUMN_OF_KEY, FEATURE_KEYS, IDENTITY, MESSAGE_KEYS, POSITION
 
 
-def reject_reason() -> Column:
+def _reject_reason() -> Column:
     """Why a job cannot use a decoded message, given that it cannot."""
     return F.when(F.col("is_record"), "bad_field").otherwise("not_a_record")
 
 
-def archive_offender() -> Column:
+def _archive_offender() -> Column:
     """The first key that keeps a decoded record out of the lake, or null."""
     return F.when(F.col("is_record") & ~F.col("is_typed"), F.coalesce(F.get("mistyped", 0), F.lit("Class")))
 
 
+def archive_rejects(messages: DataFrame) -> DataFrame:
+    """The messages that are no typed records, each with its reason and its bytes.
+
+    Only a value that starts like a string, boolean, array or object can be mistyped. Messages
+    without one are judged by their syntax and class alone, which spares converting 30 numbers.
+    """
+    is_suspect = ~F.col("is_typed") | F.col("payload").rlike(r':\s*+["tf\[{]')
+    suspects = decode(messages, ["Class"]).where(is_suspect).select(*messages.columns)
+    return (
+        decode(suspects)
+        .where(~F.col("is_typed"))
+        .select(
+            *POSITION,
+            "sent_at",
+            _reject_reason().alias("reason"),
+            _archive_offender().alias("field_name"),
+            F.col("payload").cast("binary"),
+        )
+    )
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """One row for each message and each job that cannot use it, with the first offending key.
 
@@ -31,7 +51,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     offenders = {
         "rule": F.when(F.array_contains("mistyped", "Amount"), "Amount"),
         "model": F.when(F.col("is_record"), F.expr(f"CASE {unscorable} END")),
-        "archive": archive_offender(),
+        "archive": _archive_offender(),
     }
     verdicts = [
         F.struct(F.lit(job).alias("job_name"), offender.alias("field_name"))
@@ -42,7 +62,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .where(~(F.col("is_typed") & is_scorable()))
         .select(*POSITION, "payload", "is_record", F.inline(F.array(*verdicts)))
         .where(~F.col("is_record") | F.col("field_name").isNotNull())
-        .select("job_name", *POSITION, reject_reason().alias("reason"), "field_name", "payload")
+        .select("job_name", *POSITION, _reject_reason().alias("reason"), "field_name", "payload")
     )
 
 
@@ -109,4 +129,5 @@ def label_conversions(messages: DataFrame) -> DataFrame:
         .groupBy(form.alias("class_form"), "tx_class")
         .agg(F.count("*").alias("message_count"))
     )
-    return with_share(counts, "message_count", "message_share")
+    records = counts.agg(F.sum("message_count")).scalar()
+    return counts.withColumn("message_share", F.col("message_count") / records)

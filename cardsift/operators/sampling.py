@@ -10,9 +10,8 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cardsift.frames import collect_small, local_table
 from cardsift.schema import SEED
@@ -31,36 +30,50 @@ def class_quotas(class_sizes: Mapping[int, int], share: Fraction) -> dict[int, i
     return quotas
 
 
-def stratified_sample(
-    rows: DataFrame, share: Fraction, id_columns: Sequence[str], seed: int = SEED
-) -> DataFrame:
-    """Draw ``share`` of the rows that have a class, keeping the proportions of ``tx_class``.
+class Draw:
+    """The decision which rows make up ``share`` of those with a class, in the classes' proportions.
 
-    The ids must be unique. The sample depends on them and the seed, not on order or partitioning.
+    It takes two passes over ``tx_class`` and the ids, which must be unique. The outcome depends on
+    them and the seed, not on the order or partitioning of the rows.
     """
-    if not 0 <= share <= 1:
-        raise ValueError(f"a sample's share must lie between 0 and 1, got {share}")
-    labelled = rows.where(F.col("tx_class").isNotNull())
-    if share == 1:
-        return labelled
-    sizes = dict(collect_small(labelled.groupBy("tx_class").count(), "classes"))
-    quotas = {label: quota for label, quota in class_quotas(sizes, share).items() if quota}
-    # The ids break ties between equal hashes.
-    lot = F.struct(F.xxhash64(F.lit(seed).cast("bigint"), *id_columns).alias("hash"), *id_columns)
-    drawn = labelled.withColumn("lot", lot)
 
-    deviations, last_lots = _BAND_DEVIATIONS, {}
-    while len(last_lots) < len(quotas):
-        last_lots = _last_lots(drawn, sizes, quotas, deviations)
-        deviations = 2 * deviations + 1
+    def __init__(self, rows: DataFrame, share: Fraction, id_columns: Sequence[str], seed: int = SEED):
+        if not 0 <= share <= 1:
+            raise ValueError(f"a sample's share must lie between 0 and 1, got {share}")
+        # The ids break ties between equal hashes.
+        self._lot = F.struct(F.xxhash64(F.lit(seed).cast("bigint"), *id_columns).alias("hash"), *id_columns)
+        lots = rows.where(F.col("tx_class").isNotNull()).select("tx_class", self._lot.alias("lot"))
+        sizes = dict(collect_small(lots.groupBy("tx_class").count(), "classes"))
+        quotas = {label: quota for label, quota in class_quotas(sizes, share).items() if quota}
+
+        deviations, last_lots = _BAND_DEVIATIONS, {}
+        while len(last_lots) < len(quotas):
+            last_lots = _last_lots(lots, sizes, quotas, deviations)
+            deviations = 2 * deviations + 1
+
+        self.population = sum(sizes.values())
+        self._highest_hash = max((lot["hash"] for lot in last_lots.values()), default=-(2**63))
+        self._last_lots = local_table(rows.sparkSession, last_lots.items(), lots.schema).toDF("tx_class", "last_lot")
+
+    def may_take(self) -> Column:
+        """A test on the ids alone that all rows of the sample pass, and few others."""
+        return self._lot["hash"] <= self._highest_hash
 
-    schema = StructType([StructField("tx_class", IntegerType()), StructField("last_lot", drawn.schema["lot"].dataType)])
-    limits = local_table(rows.sparkSession, last_lots.items(), schema)
-    return drawn.join(F.broadcast(limits), "tx_class").where("lot <= last_lot").select(*rows.columns)
+    def take(self, rows: DataFrame) -> DataFrame:
+        """The rows of the sample."""
+        limited = rows.join(F.broadcast(self._last_lots), "tx_class")
+        return limited.where(self._lot <= F.col("last_lot")).select(*rows.columns)
+
+
+def stratified_sample(rows: DataFrame, share: Fraction, id_columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Draw exactly ``share`` of the rows that have a class, keeping the classes' proportions."""
+    if share == 1:
+        return rows.where(F.col("tx_class").isNotNull())
+    return Draw(rows, share, id_columns, seed).take(rows)
 
 
 def _last_lots(
-    drawn: DataFrame, sizes: Mapping[int, int], quotas: Mapping[int, int], deviations: int
+    lots: DataFrame, sizes: Mapping[int, int], quotas: Mapping[int, int], deviations: int
 ) -> dict[int, dict]:
     """The lot that fills each class's quota, for the classes in which it lies within the band."""
 
@@ -74,7 +87,7 @@ def _last_lots(
     schema = "tx_class int, quota bigint, low bigint, high bigint"
     in_order = Window.partitionBy("tx_class").orderBy(F.col("lot").asc_nulls_first())
     last = (
-        drawn.join(F.broadcast(local_table(drawn.sparkSession, bands, schema)), "tx_class")
+        lots.join(F.broadcast(local_table(lots.sparkSession, bands, schema)), "tx_class")
         .where("lot.hash <= high")
         .groupBy("tx_class", "quota", F.expr("if(lot.hash >= low, lot, NULL)").alias("lot"))
         .count()

@@ -8,7 +8,7 @@ task as a few rows, where a join would send it all.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import union_all, with_share
+from cardsift.frames import union_all
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_scorable, is_usable
 from cardsift.functions.records import decode
 from cardsift.operators.alerts import detector_of_alert, meets_amount_rule
@@ -55,9 +55,8 @@ def audit_training_rows(rows: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("conflicts"), copies).otherwise(0)).alias("conflicting_rows"),
         )
     )
-    return with_share(counts, "row_count", "row_share").select(
-        "tx_class", "row_count", "row_share", "scorable_rows", "transaction_count", "conflicting_rows"
-    )
+    share = F.col("row_count") / rows.agg(F.count("*")).scalar()
+    return counts.select("tx_class", "row_count", share.alias("row_share"), *counts.columns[2:])
 
 
 def typed_alerts(alert_messages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The labelled history: CSV files with a header and the 31 fields of a transaction."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.sources.lines import read_line_table, read_text_lines
 from cardsift.sources.object_store import connect_object_store
-from cardsift.sources.storage import require
+from cardsift.sources.storage import Path, require
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +50,18 @@ def open_history(spark: SparkSession, locations: str | Sequence[str]) -> History
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     connect_object_store(spark, location)
     path = require(spark, location, "CSV history")
-    read = read_line_table if path.location.endswith(".parquet") else read_text_lines
-    lines = read(spark, path)
-    first = lines.where(F.col("line_no") == 1).first()
+    if path.location.endswith(".parquet"):
+        lines = read_line_table(spark, path)
+    else:
+        _check_header(spark, path)
+        lines = read_text_lines(spark, path)
+    return lines.where(F.col("line_no") > 1)
+
+
+def _check_header(spark: SparkSession, path: Path) -> None:
+    """Fields are taken by position, so other columns or another order would go unnoticed."""
+    first = spark.read.option("recursiveFileLookup", "true").text(path.location).first()
     if first is None:
         raise ValueError("it holds no lines")
-    # Fields are taken by position, so other columns or another order would go unnoticed.
-    if first.line.strip("\ufeff\r").replace('"', "") != CSV_HEADER:
-        raise ValueError(f"{first.file_name} does not start with the header {CSV_HEADER}")
-    return lines.where(F.col("line_no") > 1)
+    if re.sub(r"[^\w,]", "", first.value).lower() != CSV_HEADER.lower():
+        raise ValueError(f"its files do not start with the header {CSV_HEADER}")

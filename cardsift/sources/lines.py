@@ -7,6 +7,8 @@ from cardsift.frames import broadcast_if_small
 from cardsift.sources.storage import Path, spread
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+# One short row per split: enough for 250 TB of text in splits of the default size.
+_SPLITS_TO_BROADCAST = 2_000_000
 
 
 def read_line_table(spark: SparkSession, path: Path, schema: str = LINE_SCHEMA) -> DataFrame:
@@ -24,18 +26,29 @@ def read_text_lines(spark: SparkSession, path: Path) -> DataFrame:
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     folder_depth = path.qualified().count("/") + (0 if path.is_file() else 1)
     steps = F.split(F.col("_metadata.file_path"), "/", folder_depth + 1)
-    lines = reader.text(path.location).select(
+    scan = reader.text(path.location).select(
         F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
+    lines = _with_fixed_splits(scan)
     earlier = Window.partitionBy("file_name").orderBy("split")
     shifts = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .select("file_name", "split", (F.sum("lines").over(earlier) - F.col("last_id")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts), ["file_name", "split"]).select(
+    return lines.join(broadcast_if_small(shifts, _SPLITS_TO_BROADCAST), ["file_name", "split"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows from a scan that is planned once.
+
+    Spark sizes splits by the cores it has when it plans a query. If executors came or went between
+    two passes, these would otherwise cut the files differently.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
-from cardsift.operators.messages import archive_offender, reject_reason
+from cardsift.operators.messages import archive_rejects
 from cardsift.schema import POSITION, TRANSACTION
 from cardsift.sources import lake
 from cardsift.sources.object_store import connect_object_store
@@ -57,24 +56,19 @@ def start_archive(
     which keeps it out of training.
     """
     connect_object_store(spark, archive.root)
-    decoded = decode(source.stream(spark), unlabelled_class=unlabelled_class)
+    messages = source.stream(spark)
     position = POSITION if archive.file_format == "parquet" else ()
-    rows = decoded.where("is_typed").select(
-        *position, *TRANSACTION, hour_name("sent_at").alias("ingest_hour")
-    )
-    rejects = decoded.where(~F.col("is_typed")).select(
-        *POSITION,
-        "sent_at",
-        reject_reason().alias("reason"),
-        archive_offender().alias("field_name"),
-        F.col("payload").cast("binary"),
+    rows = (
+        decode(messages, unlabelled_class=unlabelled_class)
+        .where("is_typed")
+        .select(*position, *TRANSACTION, hour_name("sent_at").alias("ingest_hour"))
     )
     to_lake = (
         to_files(rows, archive.lake_location, archive.file_format)
         .partitionBy("ingest_hour")
         .option("maxRecordsPerFile", lake.MAX_ROWS_PER_FILE[archive.file_format])
     )
-    to_rejects = to_files(rejects, archive.rejects_location)
+    to_rejects = to_files(archive_rejects(messages), archive.rejects_location)
     return Job.of(
         lambda: settings.start(to_lake, "archive", TABLE_INTERVAL),
         lambda: settings.start(to_rejects, "archive-rejects", TABLE_INTERVAL),

@@ -227,12 +227,11 @@ def start_frequent_amounts(
 def read_frequent_amounts(spark: SparkSession, location: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """Every amount with at least ``share`` of the messages, and none much rarer than that."""
     amount, count = F.col("amount"), F.col("messages")
-    total = F.max(F.when(amount.isNull(), count)).over(Window.partitionBy())
+    counters = VersionedTable(spark, location).read()
+    total = counters.where(amount.isNull()).agg(F.max(count)).scalar()
     return (
-        VersionedTable(spark, location)
-        .read()
+        counters.where(amount.isNotNull())
         .select(amount, count.alias("count_estimate"), total.alias("total_count"))
-        .where(amount.isNotNull())
         .where(F.col("count_estimate") >= (share - 1 / AMOUNT_COUNTERS) * F.col("total_count"))
     )
 

@@ -68,10 +68,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         lines = open_history(spark, str(tmp_path)).lines
-        assert lines.rdd.getNumPartitions() > 10
-        rows = parse_csv_lines(lines).select("file_name", "line_no", "amount").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    # The split size has changed between the two passes, as it may when executors are lost.
+    assert lines.rdd.getNumPartitions() > 10
+    rows = parse_csv_lines(lines).select("file_name", "line_no", "amount").collect()
     expected = [(name, n, float(n) if n % 50 else None) for name, count in files.items() for n in range(2, count + 2)]
     assert_same_rows(rows, expected)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.encoding import encode_transaction, flag_as_fraud
 from cardsift.functions.records import decode
-from cardsift.operators.messages import field_census, label_conversions, rejected_messages
+from cardsift.operators.messages import archive_rejects, field_census, label_conversions, rejected_messages
 from cardsift.schema import IDENTITY, MESSAGE_KEYS, NUMBER_KEYS, TRANSACTION
 from tests.support import INF, NAN, assert_same_rows, message_frame, record, row_frame
 
@@ -184,6 +184,12 @@ def test_each_job_rejects_for_its_own_reasons(spark):
     )
 
 
+def test_the_archive_rejects_exactly_what_it_does_not_store(spark):
+    payloads = [*ODD_PAYLOADS, *(f'{{"V9":\n {value}}}' for value in VALUES)]
+    rejected = archive_rejects(message_frame(spark, payloads)).collect()
+    assert {row.offset_no for row in rejected} == {n for n, text in enumerate(payloads) if not expected_row(text)[1]}
+
+
 def test_census_counts_like_python(spark):
     kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null", type(...): "absent"}
     payloads = [*ODD_PAYLOADS, record(), record(), record()[:-1] + ', "Class": 1, "": 1}']
