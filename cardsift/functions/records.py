@@ -54,34 +54,32 @@ def decode(
     """
     decoded = messages.select("*", as_columns(_parse(keys)))
     if "Class" in keys:
-        decoded = decoded.withColumns(_class_columns(unlabelled_class))
+        decoded = decoded.selectExpr("*", *_class_columns(unlabelled_class))
     return decoded.drop("class_token")
 
 
-def field_tokens() -> Column:
-    """The top-level fields of a record's ``payload`` in order, repeats included, as tokens."""
-    return F.expr(f"map_entries(from_json({_TOKENIZED}, 'map<string, string>'))")
+def record_fields() -> Column:
+    """The top-level fields of a record's ``payload`` in order, repeats included.
 
+    Each has a ``field_name`` and a ``value_type``: its JSON type, but ``non_finite`` for NaN and
+    the infinities.
+    """
+    field = struct_of({"field_name": "substr(entry.key, 2)", "value_type": _token_type("entry.value")})
+    return F.expr(f"transform(map_entries(from_json({_TOKENIZED}, 'map<string, string>')), entry -> {field})")
 
-def token_text(token: Column) -> Column:
-    """The text of a key's or a string's token."""
-    return F.substr(token, F.lit(2))
 
+def _token_number(token: str) -> str:
+    return f"try_cast(substring_index({token}, ':', 1) AS DOUBLE)"
 
-def token_type(token: Column) -> Column:
-    """The JSON type of a value's token, with NaN and the infinities set apart as ``non_finite``."""
-    return (
-        F.when(token.startswith(":"), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token == "null:", "null")
-        .when(token.isin("true:", "false:"), "boolean")
-        .otherwise(_number_type(F.substring_index(token, ":", 1).try_cast("double")))
-    )
+
+def _token_type(token: str) -> str:
+    return f"""CASE substr({token}, 1, 1)
+        WHEN ':' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE {_number_type(_token_number(token))} END"""
 
 
-def _number_type(number: Column) -> Column:
-    return F.when(number * 0 == 0, "number").when(number.isNotNull(), "non_finite")
+def _number_type(number: str) -> str:
+    return f"CASE {number} * 0 = 0 WHEN true THEN 'number' WHEN false THEN 'non_finite' END"
 
 
 def _number_column(key: str) -> str:
@@ -127,7 +125,7 @@ def _tokens(keys: Sequence[str]) -> str:
 
 def _from_tokens(keys: Sequence[str]) -> str:
     values = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
-    number = "try_cast(substring_index(token, ':', 1) AS DOUBLE)"
+    number = _token_number("token")
     offender = f"if(key != 'Class' AND token != 'null:' AND {number} IS NULL, key, NULL)"
     fields = {
         "is_record": "tokens IS NOT NULL",
@@ -141,19 +139,14 @@ def _from_tokens(keys: Sequence[str]) -> str:
     return let("numbers", f"transform({values}, token -> {number})", struct_of(fields))
 
 
-def _class_columns(unlabelled_class: int | None) -> dict[str, Column]:
-    number, token, is_record = F.col("class_number"), F.col("class_token"), F.col("is_record")
-    absent = is_record & number.isNull() & token.isNull()
-    converted = (
-        F.when(number.isNotNull(), number.try_cast("int"))
-        .when(token == "true:", 1)
-        .when(token == "false:", 0)
-        .when(token.rlike(_INTEGER_STRING_TOKEN), token_text(token).try_cast("int"))
-    )
-    return {
-        "class_type": F.when(absent, "absent").otherwise(
-            F.coalesce(_number_type(number), token_type(token))
-        ),
-        "tx_class": F.when(absent, F.lit(unlabelled_class).cast("int")).otherwise(converted),
-        "is_typed": (F.size("mistyped") == 0) & (absent | converted.isNotNull()),
-    }
+def _class_columns(unlabelled_class: int | None) -> list[str]:
+    absent = "is_record AND class_number IS NULL AND class_token IS NULL"
+    converted = f"""CASE WHEN class_number IS NOT NULL THEN try_cast(class_number AS INT)
+        WHEN class_token = 'true:' THEN 1 WHEN class_token = 'false:' THEN 0
+        WHEN class_token RLIKE r'{_INTEGER_STRING_TOKEN}' THEN try_cast(substr(class_token, 2) AS INT) END"""
+    json_type = f"coalesce({_number_type('class_number')}, {_token_type('class_token')})"
+    return [
+        f"if({absent}, 'absent', {json_type}) AS class_type",
+        f"if({absent}, {'NULL' if unlabelled_class is None else int(unlabelled_class)}, {converted}) AS tx_class",
+        f"size(mistyped) = 0 AND ({absent} OR {converted} IS NOT NULL) AS is_typed",
+    ]

@@ -138,7 +138,7 @@ class LearningService:
         return retrain_and_promote(rows, self.model, self.recipe)
 
     def daily_report(self, spark: SparkSession) -> DataFrame:
-        """Per archived day and model version: its alerts, and how the archive's labels judge them."""
+        """Per archived day and model version: its alerts, and how many of them the labels bear out."""
         alerts = self.deployment.alerts.read(spark).select(
             *alert_source(), header("model_version", "int"), header("model_name")
         )

@@ -66,6 +66,27 @@ def reconcile_deliveries(reports: DataFrame, messages: DataFrame, topic_name: st
     )
 
 
+def _all_messages(topics: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(messages.withColumn("topic_name", F.lit(name)) for name, messages in topics.items())
+
+
+def summarise_partitions(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """What each partition holds, seen from the topic's side; it shows uneven load and offset gaps."""
+    first, last, messages = F.min("offset_no"), F.max("offset_no"), F.count("*")
+    return (
+        _all_messages(topics)
+        .groupBy("topic_name", "partition_no")
+        .agg(
+            messages.alias("message_count"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first + 1 - messages).alias("skipped_offsets"),
+            F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
+            F.max("sent_at").alias("last_sent_at"),
+        )
+    )
+
+
 def current_commits(commits: DataFrame) -> DataFrame:
     """Where each group stands in each partition: its latest commit, even if that is a rewind."""
     latest = F.max(F.struct("committed_at", "next_offset"))
@@ -83,13 +104,10 @@ def consumer_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFra
     place = ["topic_name", "partition_no"]
     current = current_commits(commits.where(F.col("topic_name").isin(*topics)))
     cuts = current.groupBy(*place).agg(F.collect_set("next_offset").alias("cuts"))
-    messages = union_all(
-        frame.select(F.lit(name).alias("topic_name"), *POSITION, "sent_at")
-        for name, frame in topics.items()
-    )
     stretch_start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset_no")))
     stretches = (
-        messages.join(broadcast_if_small(cuts), place, "left")
+        _all_messages(topics)
+        .join(broadcast_if_small(cuts), place, "left")
         .groupBy(*place, stretch_start.alias("start"))
         .agg(
             F.count("*").alias("messages"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.frames import local_table, union_all
-from cardsift.functions.numbers import array_of, exceeds, is_fraud_label, is_labelled, is_usable, label_at
+from cardsift.functions.numbers import array_of, exceeds, finite_total, is_fraud_label, is_labelled, is_usable, label_at
 from cardsift.functions.times import ingest_day
 from cardsift.operators.alerts import meets_amount_rule
 from cardsift.operators.forest import Forest
@@ -24,25 +24,26 @@ from cardsift.schema import AMOUNT_THRESHOLD, FRAUD_CUTOFF
 
 _CUTOFFS = 100
 _CALIBRATION_BINS = 10
+_RATES = ("precision_rate", "recall_rate")
 
 
-def _rows_where(condition: Column, rows: str = "rows") -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(rows))), F.lit(0))
+def _sum_where(condition: Column, column: str = "rows") -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
 
 
 def compare_rule_and_model(rows: DataFrame, forest: Forest, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
     """Confusion counts of the rule, the model, either of them and both, from one scan."""
-    verdicts = ["by_rule", "by_model", "is_fraud"]
+    verdicts = {"by_rule": meets_amount_rule(threshold), "by_model": is_flagged(), "is_fraud": is_fraud_label()}
     cells = (
         with_probability(rows.where(is_usable()), forest)
-        .groupBy(*map(Column.alias, (meets_amount_rule(threshold), is_flagged(), is_fraud_label()), verdicts))
+        .groupBy(*(verdict.alias(name) for name, verdict in verdicts.items()))
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
     no_rows = local_table(rows.sparkSession, [(0,)], "rows bigint")
     rule, model, fraud, alerts = map(F.col, (*verdicts, "alerts"))
     detectors = {"rule": rule, "model": model, "either": rule | model, "both": rule & model}
     each = F.array(*(F.struct(F.lit(n).alias("detector"), v.alias("alerts")) for n, v in detectors.items()))
-    caught, flagged, frauds = _rows_where(alerts & fraud), _rows_where(alerts), _rows_where(fraud)
+    caught, flagged, frauds = _sum_where(alerts & fraud), _sum_where(alerts), _sum_where(fraud)
     return (
         union_all([cells, no_rows])
         .select("*", F.inline(each))
@@ -51,11 +52,11 @@ def compare_rule_and_model(rows: DataFrame, forest: Forest, threshold: float = A
             caught.alias("true_positives"),
             (flagged - caught).alias("false_positives"),
             (frauds - caught).alias("false_negatives"),
-            _rows_where(~alerts & ~fraud).alias("true_negatives"),
+            _sum_where(~alerts & ~fraud).alias("true_negatives"),
             F.try_divide(caught, flagged).alias("precision_rate"),
             F.try_divide(caught, frauds).alias("recall_rate"),
             F.try_divide(2 * caught, flagged + frauds).alias("f1"),
-            _rows_where(~alerts & fraud, "amount").alias("missed_amount"),
+            _sum_where(~alerts & fraud, "amount").alias("missed_amount"),
         )
     )
 
@@ -67,19 +68,22 @@ def _sweep(rows: DataFrame, blanks: DataFrame, steps: int) -> DataFrame:
     ``blanks`` has one row for each group that must be listed even without rows.
     """
     groups = blanks.drop("rows").columns
-    tallies = rows.groupBy(*groups, "passed", is_fraud_label().alias("is_fraud")).agg(F.count("*").alias("rows"))
+    tallies = rows.groupBy(*groups, "passed", is_fraud_label().alias("is_fraud")).agg(
+        F.count("*").alias("rows"), finite_total("amount").alias("amount")
+    )
     alerts, fraud = F.col("step") < F.col("passed"), F.col("is_fraud")
-    caught = _rows_where(alerts & fraud)
+    caught = _sum_where(alerts & fraud)
     return (
         union_all([tallies, blanks])
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
         .groupBy(*groups, "step")
         .agg(
-            _rows_where(alerts).alias("alert_count"),
+            _sum_where(alerts).alias("alert_count"),
             caught.alias("caught_frauds"),
-            F.try_divide(caught, _rows_where(alerts)).alias("precision_rate"),
-            F.try_divide(caught, _rows_where(fraud)).alias("recall_rate"),
-            F.try_divide(_rows_where(alerts & ~fraud), _rows_where(~fraud)).alias("false_alarm_rate"),
+            F.try_divide(caught, _sum_where(alerts)).alias("precision_rate"),
+            F.try_divide(caught, _sum_where(fraud)).alias("recall_rate"),
+            F.try_divide(_sum_where(alerts & ~fraud), _sum_where(~fraud)).alias("false_alarm_rate"),
+            _sum_where(~alerts & fraud, "amount").alias("missed_amount"),
         )
     )
 
@@ -91,16 +95,28 @@ def sweep_amount_threshold(rows: DataFrame, step: int = 100, highest: int = 10_0
     passed = F.when(exceeds("amount", 0), nearest + (amount > nearest * step).cast("int")).otherwise(0)
     blanks = local_table(rows.sparkSession, [(0,)], "rows bigint")
     swept = _sweep(rows.where(is_labelled()).withColumn("passed", passed), blanks, highest // step + 1)
-    return swept.select((F.col("step") * step).alias("threshold"), *swept.columns[1:-1])
+    return swept.select((F.col("step") * step).alias("threshold"), "alert_count", "caught_frauds", *_RATES)
 
 
 def sweep_cutoff(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """What each model would catch and cost at each whole-percent cutoff."""
+    """What each model would catch, and how often it would alert, at each whole-percent cutoff."""
+    return _sweep_models(rows, forests).drop("missed_amount")
+
+
+def cutoff_costs(rows: DataFrame, forests: Sequence[Forest], review_cost: float) -> DataFrame:
+    """The money lost at each model and cutoff: the frauds that pass, and a review for every alert."""
+    cost = F.col("missed_amount") + F.col("alert_count") * review_cost
+    return _sweep_models(rows, forests).select(
+        "model_name", "cutoff_percent", "alert_count", "missed_amount", cost.alias("total_cost")
+    )
+
+
+def _sweep_models(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     probability = F.col("fraud_probability")
     # Multiplying can be off in the last bit, so the nearest cutoff is compared directly.
     nearest = F.rint(probability * _CUTOFFS).cast("int")
     passed = nearest + (probability > nearest / _CUTOFFS).cast("int")
-    scored = score_with_each(rows.where(is_usable()), forests, "tx_class").withColumn("passed", passed)
+    scored = score_with_each(rows.where(is_usable()), forests, "tx_class", "amount").withColumn("passed", passed)
     blanks = local_table(rows.sparkSession, [(f.name, 0) for f in forests], "model_name string, rows bigint")
     return _sweep(scored, blanks, _CUTOFFS).withColumnRenamed("step", "cutoff_percent")
 
@@ -140,7 +156,7 @@ def ranking_quality(scored: DataFrame, groups: Sequence[str], score: str = "frau
     outranked_by = F.expr("running_rows - running_frauds") - legitimate / 2
     precision = F.col("running_frauds") / F.col("running_rows")
     pairs = F.sum(frauds) * F.sum(legitimate)
-    caught, flagged = _rows_where(is_flagged(score), "frauds"), _rows_where(is_flagged(score))
+    caught, flagged = _sum_where(is_flagged(score), "frauds"), _sum_where(is_flagged(score))
     return ranked.groupBy(*groups).agg(
         F.sum("rows").alias("row_count"),
         F.sum("frauds").alias("fraud_count"),
@@ -185,5 +201,8 @@ def feature_ablation(rows: DataFrame, forest: Forest) -> DataFrame:
         .mapInArrow(tally, schema)
         .unionByName(no_rows)
         .groupBy(label_at(names, "feature_no").alias("feature_name"))
-        .agg(*(F.sum(name).alias(name) for name in counts), F.try_divide(F.sum("change"), F.sum("rows")).alias("mean_change"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("change"), F.sum("rows")).alias("mean_change"),
+        )
     )

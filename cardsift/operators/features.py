@@ -135,7 +135,9 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
     schema = "first int, second int, total double"
     no_products = local_table(rows.sparkSession, zip(first, second, np.zeros(len(first))), schema)
     varying = np.flatnonzero(moments.population_stds).tolist()
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.sum("total"), F.lit(moments.row_count))))
+    both_vary = F.col("first").isin(varying) & F.col("second").isin(varying)
+    mean_product = F.try_divide(F.sum("total"), F.lit(moments.row_count))
+    correlation = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean_product)))
     return (
         usable.select(array_of(moments.scaled(centred=True)).alias("scores"))
         .mapInArrow(sum_products, schema)
@@ -146,6 +148,6 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
             label_at(names, "first").alias("first_name"),
             label_at(names, "second").alias("second_name"),
             F.lit(moments.row_count).cast("bigint").alias("row_count"),
-            F.when(F.col("first").isin(varying) & F.col("second").isin(varying), F.col("correlation")).alias("correlation"),
+            "correlation",
         )
     )

@@ -20,7 +20,7 @@ from cardsift.operators.alerts import meets_amount_rule
 from cardsift.operators.features import feature_name, feature_values
 from cardsift.operators.forest import Forest
 from cardsift.operators.quantiles import Edge, exact_edges
-from cardsift.operators.scoring import with_probability
+from cardsift.operators.scoring import explain_alerts, with_probability
 from cardsift.schema import AMOUNT_THRESHOLD, COMPONENTS, FEATURES, IDENTITY, MESSAGE_KEYS, TRANSACTION
 
 DRIFT_BINS = 10
@@ -134,6 +134,20 @@ def review_queue(lake_rows: DataFrame, forest: Forest, size: int = 10) -> DataFr
     )
 
 
+def alert_reason_trend(lake_rows: DataFrame, forest: Forest) -> DataFrame:
+    """Per day, the model's alerts by the feature that counted most. A new leader hints at new fraud."""
+    rows = lake_rows.withColumn("ingest_day", ingest_day())
+    return (
+        explain_alerts(rows, forest, "ingest_day", "tx_class", reasons=1)
+        .groupBy("ingest_day", "feature_name")
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.count_if(is_fraud_label()).alias("caught_frauds"),
+            F.avg("contribution").alias("mean_contribution"),
+        )
+    )
+
+
 def feature_drift(history: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """The population stability index of each feature and archived day, on the history's deciles."""
     edges = exact_edges(history.where(is_scorable()), DRIFT_BINS)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.numbers import array_of, finite_sql, is_finite, is_scorable
-from cardsift.functions.records import decode, field_tokens, token_text, token_type
+from cardsift.functions.numbers import finite_sql, is_finite, is_scorable
+from cardsift.functions.once import let, struct_of
+from cardsift.functions.records import decode, record_fields
 from cardsift.schema import COLUMN_OF_KEY, FEATURE_KEYS, IDENTITY, MESSAGE_KEYS, POSITION
 
 
@@ -74,44 +75,35 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     colons = F.octet_length("payload") - F.octet_length(F.replace("payload", F.lit(":")))
     is_regular = is_finite(*IDENTITY, "class_number") & (colons == len(MESSAGE_KEYS))
-    known = array_of([f"'{key}'" for key in MESSAGE_KEYS])
-
-    def field(name: Column, value_type: Column) -> Column:
-        return F.struct(name.alias("field_name"), value_type.alias("value_type"))
+    known = f"array({', '.join(map(repr, MESSAGE_KEYS))})"
 
     # Sorted by key and then by place, the last occurrence of a key is followed by another key.
-    by_key = F.sort_array(
-        F.transform(
-            field_tokens(),
-            lambda entry, at: F.struct(
-                token_text(entry["key"]).alias("name"), at.alias("at"), entry["value"].alias("token")
-            ),
-        )
-    )
-    last = F.filter("entries", lambda e, at: ~F.get("entries", at + 1)["name"].eqNullSafe(e["name"]))
-    fields = F.concat(
-        F.transform(last, lambda entry: field(entry["name"], token_type(entry["token"]))),
-        F.transform(F.array_except(known, "entries.name"), lambda key: field(key, F.lit("absent"))),
-    )
-    regular = F.array(field(F.lit(None).cast("string"), F.lit("number")))
-    name = F.col("field_name")
+    by_key = "sort_array(transform(fields, (field, at) -> struct(field.field_name, at, field.value_type)))"
+    last = "filter(sorted, (field, at) -> NOT (get(sorted, at + 1).field_name <=> field.field_name))"
+    found = let("sorted", by_key, f"transform({last}, field -> {_field('field.field_name', 'field.value_type')})")
+    absent = f"transform(array_except({known}, fields.field_name), key -> {_field('key', repr('absent'))})"
+    regular = f"array({_field('NULL', repr('number'))})"
     return (
         decode(messages)
         .where("is_record")
-        .select("sent_at", F.when(~is_regular, by_key).alias("entries"))
-        .select("sent_at", F.inline(F.when(F.col("entries").isNull(), regular).otherwise(fields)))
+        .select("sent_at", F.when(~is_regular, record_fields()).alias("fields"))
+        .selectExpr("sent_at", f"inline(if(fields IS NULL, {regular}, concat({found}, {absent})))")
         .groupBy("field_name", "value_type")
-        .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
-        .withColumn("field_name", F.explode(F.when(name.isNull(), known).otherwise(F.array(name))))
-        .groupBy("field_name", "value_type", name.isin(*MESSAGE_KEYS).alias("in_schema"))
+        .agg(F.count("*").alias("records"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+        .withColumn("field_name", F.expr(f"explode(if(field_name IS NULL, {known}, array(field_name)))"))
+        .groupBy("field_name", "value_type", F.col("field_name").isin(*MESSAGE_KEYS).alias("in_schema"))
         .agg(
-            F.sum("n").alias("message_count"),
+            F.sum("records").alias("message_count"),
             F.min("first").alias("first_sent_at"),
             F.max("last").alias("last_sent_at"),
         )
     )
 
 
+def _field(name: str, value_type: str) -> str:
+    return struct_of({"field_name": name, "value_type": value_type})
+
+
 def label_conversions(messages: DataFrame) -> DataFrame:
     """How ``Class`` arrives, and what the archive makes of each form.
 

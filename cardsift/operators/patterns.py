@@ -52,7 +52,8 @@ def fraud_clusters(rows: DataFrame, clusters: int = 4, seed: int = SEED) -> Data
 
     The best of a few k-means runs is used, and clusters are numbered by their least ``row_id``.
     """
-    frauds = rows.where(is_fraud_label() & is_scorable()).select("row_id", "amount", array_of(COMPONENTS).alias("point"))
+    point = array_of(COMPONENTS).alias("point")
+    frauds = rows.where(is_fraud_label() & is_scorable()).select("row_id", "amount", point)
     centers, found = [np.zeros(len(COMPONENTS))], []
     with cached(frauds):
         if not frauds.isEmpty():

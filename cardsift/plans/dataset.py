@@ -39,6 +39,9 @@ class Dataset:
     def lake_rows(self) -> DataFrame:
         return read_lake(self._spark, self.lake)
 
+    def both_topics(self) -> dict[str, DataFrame]:
+        return {TRANSACTIONS_TOPIC: self.transactions.read(self._spark), ALERTS_TOPIC: self.alerts.read(self._spark)}
+
     def delivery_reports(self) -> DataFrame:
         """The publisher's log, one row per attempt."""
         return self._spark.read.schema(DELIVERY_SCHEMA).parquet(self._table("delivery_reports"))

@@ -1,10 +1,12 @@
-"""Scoring tables with the saved models, and judging them and the amount rule."""
+"""Scoring tables with the saved models, and measuring them and the amount rule."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import evaluation, scoring
+from cardsift.operators import evaluation, lake_reports, scoring
 from cardsift.plans.dataset import Dataset
 
+REVIEW_COST = 10.0
+
 
 def model_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's probability and prediction for each row; null if it is unscorable."""
@@ -30,6 +32,12 @@ def model_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_cutoff(data.typed_history(), data.models.load_all(spark))
 
 
+def cutoff_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved model and cutoff would have cost on the lake, if a review costs 10."""
+    data = Dataset(spark, data_dir)
+    return evaluation.cutoff_costs(data.lake_rows(), data.models.load_all(spark), REVIEW_COST)
+
+
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how well each saved model and the bare amount rank fraud first."""
     data = Dataset(spark, data_dir)
@@ -48,6 +56,12 @@ def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.explain_alerts(data.typed_history(), data.served_model.load(spark), "row_id")
 
 
+def alert_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, which features lead the served model to its alerts on the lake."""
+    data = Dataset(spark, data_dir)
+    return lake_reports.alert_reason_trend(data.lake_rows(), data.served_model.load(spark))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the served model's alerts depend on each single feature."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the plans that score and judge."""
+"""DuckDB SQL for the plans that score rows and measure detectors."""
 
 from cardsift.plans.shared_sql import (
     AMOUNT_RULE,
@@ -55,6 +55,16 @@ FROM history JOIN scores USING (row_key), range(100) steps(step)
 WHERE tx_class IN (0, 1) GROUP BY model_name, step
 """
 
+CUTOFF_COSTS_SQL = f"""
+WITH {SCORED_LAKE}
+SELECT model_name, CAST(step AS INTEGER) AS cutoff_percent,
+    count(*) FILTER (fraud_probability > step / 100) AS alert_count,
+    coalesce(sum(amount) FILTER (fraud_probability <= step / 100 AND tx_class = 1), 0) AS missed_amount,
+    missed_amount + 10 * alert_count AS total_cost
+FROM lake JOIN scores USING (row_key), range(100) steps(step)
+WHERE tx_class IN (0, 1) GROUP BY model_name, step
+"""
+
 RANKING_QUALITY_SQL = f"""
 WITH {SCORED_LAKE},
 scored AS (
@@ -93,18 +103,29 @@ FROM lake JOIN scores USING (row_key) WHERE tx_class IN (0, 1) GROUP BY model_na
 
 _TREE_COUNT = "(SELECT count(*) FROM saved_trees WHERE model_name = 'sampled')"
 
-ALERT_EXPLANATIONS_SQL = f"""
-WITH {SCORED_HISTORY},
+_REASONS = f"""
 credits AS (
-    SELECT row_key AS row_id, credited AS feature, sum(credit) / {_TREE_COUNT} AS credit
+    SELECT row_key, credited AS feature, sum(credit) / {_TREE_COUNT} AS credit
     FROM walks WHERE model_name = 'sampled' GROUP BY row_key, credited
-)
-SELECT row_id,
-    CAST(row_number() OVER (PARTITION BY row_id ORDER BY coalesce(credit, 0) DESC, feature) AS INTEGER)
-        AS reason_rank,
-    feature_name, value AS feature_value, coalesce(credit, 0) AS contribution, fraud_probability
-FROM ({feature_values("served", "row_id, fraud_probability")} WHERE fraud_probability > 0.5)
-LEFT JOIN credits USING (row_id, feature) QUALIFY reason_rank <= 3
+),
+reasons AS (
+    SELECT *, coalesce(credit, 0) AS contribution,
+        CAST(row_number() OVER (PARTITION BY row_key ORDER BY contribution DESC, feature) AS INTEGER) AS reason_rank
+    FROM ({feature_values("served", "*")} WHERE fraud_probability > 0.5)
+    LEFT JOIN credits USING (row_key, feature)
+)"""
+
+ALERT_EXPLANATIONS_SQL = f"""
+WITH {SCORED_HISTORY}, {_REASONS}
+SELECT row_id, reason_rank, feature_name, value AS feature_value, contribution, fraud_probability
+FROM reasons WHERE reason_rank <= 3
+"""
+
+ALERT_REASON_TREND_SQL = f"""
+WITH {SCORED_LAKE}, {_REASONS}
+SELECT ingest_hour[:10] AS ingest_day, feature_name, count(*) AS alert_count,
+    count(*) FILTER (tx_class = 1) AS caught_frauds, avg(contribution) AS mean_contribution
+FROM reasons WHERE reason_rank = 1 GROUP BY ingest_day, feature_name
 """
 
 FEATURE_ABLATION_SQL = f"""

@@ -55,7 +55,11 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     new_files = (
         read_lake(spark, work.output)
         .groupBy("ingest_hour", "file_name")
-        .agg(F.count("*").alias("rows"), F.count_if(is_fraud_label()).alias("frauds"), finite_total("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_fraud_label()).alias("frauds"),
+            finite_total("amount").alias("amount"),
+        )
     )
     return (
         union_all([old_files, new_files])
@@ -90,7 +94,8 @@ def lake_rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake_jobs.backfill_alerts(spark, data.lake, data.served_model, target)
     if last_day := data.lake_rows().agg(F.max(ingest_day())).first()[0]:
         lake_jobs.backfill_alerts(spark, data.lake, data.served_model, target, Hours.of_day(last_day))
-    return read_lake(spark, target).select("ingest_hour", "file_name", "tx_time", "amount", "tx_class", "fraud_probability")
+    alerts = read_lake(spark, target)
+    return alerts.select("ingest_hour", "file_name", "tx_time", "amount", "tx_class", "fraud_probability")
 
 
 def lake_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

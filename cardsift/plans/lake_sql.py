@@ -81,7 +81,7 @@ FROM hours LEFT JOIN lake_rows USING (ingest_hour) GROUP BY ingest_hour
 """
 
 QUALITY_PROFILE_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, [false] || list_transform({FEATURE_VALUES}, lambda x: NOT coalesce(isfinite(x), false))
         || [tx_class NOT IN (0, 1)] AS faults
     FROM lake_rows
@@ -95,7 +95,7 @@ FROM (
     SELECT ingest_hour[:10] AS ingest_day, unnest({MESSAGE_NAMES}) AS column_name,
         unnest([{IDENTITY_LIST}, tx_class]) AS value, unnest(faults) AS at_fault,
         len(list_filter(faults, lambda fault: fault)) AS fault_count
-    FROM judged)
+    FROM checked)
 GROUP BY ingest_day, column_name
 """
 

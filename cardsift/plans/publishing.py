@@ -7,7 +7,7 @@ from cardsift.functions.records import decode
 from cardsift.jobs.publish import PublishReport, load_history, publish_history
 from cardsift.operators import delivery, history, messages
 from cardsift.plans.dataset import Dataset, Workspace
-from cardsift.schema import ALERTS_TOPIC, TRANSACTION, TRANSACTIONS_TOPIC
+from cardsift.schema import TRANSACTION, TRANSACTIONS_TOPIC
 from cardsift.sources.history import open_history
 from cardsift.sources.tables import VersionedTable
 from cardsift.sources.topics import header
@@ -52,8 +52,12 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages that each reader still has before it, per partition of both topics."""
     data = Dataset(spark, data_dir)
-    topics = {TRANSACTIONS_TOPIC: data.transactions.read(spark), ALERTS_TOPIC: data.alerts.read(spark)}
-    return delivery.consumer_lag(data.offset_commits(), topics)
+    return delivery.consumer_lag(data.offset_commits(), data.both_topics())
+
+
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the messages, offsets and bytes in each partition of both topics."""
+    return delivery.summarise_partitions(Dataset(spark, data_dir).both_topics())
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:

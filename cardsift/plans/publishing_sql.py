@@ -48,6 +48,16 @@ SELECT partition_no, offset_no, 'unreported', sent_at
 FROM tx_messages ANTI JOIN acknowledged USING (partition_no, offset_no)
 """
 
+PARTITION_SUMMARY_SQL = """
+SELECT topic_name, partition_no, count(*) AS message_count, min(offset_no) AS first_offset,
+    max(offset_no) AS last_offset, last_offset - first_offset + 1 - message_count AS skipped_offsets,
+    CAST(coalesce(sum(octet_length(payload)), 0) AS BIGINT) AS payload_bytes, max(sent_at) AS last_sent_at
+FROM (
+    SELECT 'transactions' AS topic_name, * REPLACE (encode(payload) AS payload) FROM tx_messages
+    UNION ALL BY NAME SELECT 'fraud_alerts' AS topic_name, * FROM alert_messages)
+GROUP BY topic_name, partition_no
+"""
+
 CURRENT_COMMITS = """
 current_commits AS (
     SELECT * FROM offset_commits

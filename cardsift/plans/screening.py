@@ -43,16 +43,16 @@ def rule_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the amount rule over the topic, and list the alerts that reached the alert topic."""
     work = Workspace(spark, "rule")
     screening.start_rule_alerts(spark, Dataset(spark, data_dir).transactions, work.alerts, work.settings).wait()
-    return decode(work.alerts.read(spark), ["Amount"]).select(*alert_source(), "amount", F.col("payload").alias("alert"))
+    alerts = decode(work.alerts.read(spark), ["Amount"])
+    return alerts.select(*alert_source(), "amount", F.col("payload").alias("alert"))
 
 
 def model_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the served model over the topic, and list the alerts that reached the alert topic."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "model")
     screening.start_model_alerts(spark, data.transactions, work.alerts, data.served_model, work.settings).wait()
-    return decode(work.alerts.read(spark), ["Amount"]).select(
-        *alert_source(), "amount", FRAUD_FLAG, F.col("payload").alias("alert")
-    )
+    alerts = decode(work.alerts.read(spark), ["Amount"])
+    return alerts.select(*alert_source(), "amount", FRAUD_FLAG, F.col("payload").alias("alert"))
 
 
 def alerts_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,8 @@ def scored_stream_multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     screening.start_scoring_with_tap(
         spark, data.transactions, work.alerts, data.served_model, scores, tap, work.settings
     ).wait()
-    alerts = work.alerts.read(spark).select(header("source_sent_at", "timestamp_ntz").alias("sent_at"), header("detector"))
+    sent_at = header("source_sent_at", "timestamp_ntz").alias("sent_at")
+    alerts = work.alerts.read(spark).select(sent_at, header("detector"))
     timed = union_all([scores.read(), alerts]).withColumn("hour_start", hour_start("sent_at"))
     return (
         union_all([tap.read(), timed])

@@ -166,7 +166,7 @@ def start_late_messages(
     """
     timed = decode(source.stream(spark), ["Time"]).where(is_finite("tx_time")).select(*POSITION, "tx_time")
 
-    def judge(messages: DataFrame, batch: Batch) -> None:
+    def find_late(messages: DataFrame, batch: Batch) -> None:
         session = messages.sparkSession
         marks = VersionedTable(session, f"{location}/marks")
         stored = marks.snapshot()
@@ -182,7 +182,7 @@ def start_late_messages(
             late_message_table(session, location).append(late.select(*POSITION, "tx_time", "seconds_late"), batch)
             marks.replace(_advance_marks(rows), batch=batch, base=stored)
 
-    return settings.start(for_each_batch(timed, judge), "late", TABLE_INTERVAL)
+    return settings.start(for_each_batch(timed, find_late), "late", TABLE_INTERVAL)
 
 
 def _advance_marks(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def tables(request, data_root) -> Tables:
 
 @pytest.fixture(scope="session")
 def large_tables(data_root) -> Tables:
-    """Tables with enough frauds to judge a model by."""
+    """Tables with enough frauds to measure a model by."""
     return Tables(data_root / "sf0.1")
 
 

@@ -46,10 +46,12 @@ def test_from_csv_to_alerts_and_back_to_a_model(spark, tmp_path, run):
     assert alerts["wide"] == sum(abs(row["v3"]) >= 2 for row in rows) and alerts["model"] > 0
     assert feed.read_alert_feed(spark, f"{tmp_path}/feed").count() == sum(alerts.values())
     assert feed.read_cases(spark, f"{tmp_path}/cases").groupBy().sum("model_alerts").first()[0] == alerts["model"]
-    assert monitors.read_monitor(spark, f"{tmp_path}/monitors/alert_rate").groupBy().sum("message_count").first()[0] == 400
+    rates = monitors.read_monitor(spark, f"{tmp_path}/monitors/alert_rate")
+    assert rates.groupBy().sum("message_count").first()[0] == 400
     assert read_lake(spark, f"{tmp_path}/compacted").count() == 400
     assert read_training_table(spark, f"{tmp_path}/examples").groupBy("origin").count().collect() == [("both", 400)]
-    assert FolderTopic(f"{tmp_path}/served").read(spark).select(header("model_version")).distinct().collect() == [("2",)]
+    served = FolderTopic(f"{tmp_path}/served").read(spark)
+    assert served.select(header("model_version", "int")).distinct().collect() == [(2,)]
 
 
 def test_a_missing_input_is_a_message_and_a_failure(run, caplog):

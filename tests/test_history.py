@@ -29,7 +29,8 @@ def lines_of(spark, texts):
 
 
 def test_status_and_value_of_odd_lines(spark):
-    good = {"-.5": -0.5, "7.": 7.0, "+1e+05": 1e5, '"1.0E-4"': 1e-4, "": None, '""': None, "NaN": NAN, "-Infinity": -INF}
+    good = {"-.5": -0.5, "7.": 7.0, "+1e+05": 1e5, '"1.0E-4"': 1e-4, "NaN": NAN, "-Infinity": -INF}
+    good |= {"": None, '""': None}
     bad = [" 1", "1 ", "inf", "nan", "+Infinity", "1d", "0x1", ".", "1e", "٣", '"2,450.00"', '""1""', '"1"x', "1\r"]
     cases = [(line(text), "ok", value) for text, value in good.items()]
     cases += [(line(text), "bad_number", None) for text in bad]

@@ -128,16 +128,26 @@ def test_days_can_be_merged_in_any_order_and_more_than_once(spark, work, lake):
 
 def test_alerts_match_transactions_with_nulls_and_nans(spark):
     rows = [{"tx_time": None, "v1": NAN, "amount": amount, "tx_class": 1} for amount in (2500.0, 2600.0, 2600.0, INF)]
-    alerts = [record(Time=..., V1=NAN, Amount=2500), record(Time=None, V1=NAN, Amount=2600, is_fraud=True), record(Amount=7)]
+    alerts = [
+        record(Time=..., V1=NAN, Amount=2500),
+        record(Time=None, V1=NAN, Amount=2600, is_fraud=True),
+        record(Amount=7),
+    ]
     lake_rows, messages = row_frame(spark, rows), message_frame(spark, alerts)
     missed = transactions.missed_rule_alerts(lake_rows, messages).select("amount", "copy_count")
     assert_same_rows(missed.collect(), [(2600.0, 2), (INF, 1)])
     assert_same_rows(
         transactions.alert_outcomes(lake_rows, messages).collect(),
-        [("rule", "fraud", 1, 1, 2500.0), ("model", "fraud", 1, 1, 2600.0), ("none", "fraud", 1, 0, 0.0), ("rule", "not_in_lake", 1, 1, 7.0)],
+        [
+            ("rule", "fraud", 1, 1, 2500.0),
+            ("model", "fraud", 1, 1, 2600.0),
+            ("none", "fraud", 1, 0, 0.0),
+            ("rule", "not_in_lake", 1, 1, 7.0),
+        ],
     )
 
 
 def test_republished_messages_decode_to_the_rows_of_the_lake(spark, tables):
     decoded = plans.lake_republish(spark, tables.folder).drop("payload").collect()
-    assert sorted(map(repr, map(tuple, decoded))) == sorted(map(repr, tables.rows("SELECT * EXCLUDE (file_name) FROM lake_rows")))
+    archived = tables.rows("SELECT * EXCLUDE (file_name) FROM lake_rows")
+    assert sorted(repr(tuple(row)) for row in decoded) == sorted(map(repr, archived))

@@ -26,6 +26,7 @@ PLANS = {
     publishing.publish_audit: publishing_sql.PUBLISH_AUDIT_SQL,
     publishing.publish_reconciliation: publishing_sql.PUBLISH_RECONCILIATION_SQL,
     publishing.consumer_lag: publishing_sql.CONSUMER_LAG_SQL,
+    publishing.topic_partition_summary: publishing_sql.PARTITION_SUMMARY_SQL,
     publishing.rejected_messages: publishing_sql.REJECTED_MESSAGES_SQL,
     publishing.message_field_census: publishing_sql.MESSAGE_FIELD_CENSUS_SQL,
     publishing.label_conversion_audit: publishing_sql.LABEL_CONVERSION_AUDIT_SQL,
@@ -72,9 +73,11 @@ PLANS = {
     evaluation.rule_vs_model_quality: evaluation_sql.RULE_AND_MODEL_QUALITY_SQL,
     evaluation.amount_threshold_sweep: evaluation_sql.AMOUNT_THRESHOLD_SWEEP_SQL,
     evaluation.model_cutoff_sweep: evaluation_sql.CUTOFF_SWEEP_SQL,
+    evaluation.cutoff_cost_curve: evaluation_sql.CUTOFF_COSTS_SQL,
     evaluation.model_ranking_quality: evaluation_sql.RANKING_QUALITY_SQL,
     evaluation.model_calibration: evaluation_sql.CALIBRATION_SQL,
     evaluation.alert_explanations: evaluation_sql.ALERT_EXPLANATIONS_SQL,
+    evaluation.alert_reason_trend: evaluation_sql.ALERT_REASON_TREND_SQL,
     evaluation.feature_ablation: evaluation_sql.FEATURE_ABLATION_SQL,
 }
 

@@ -151,7 +151,8 @@ def test_correlations(spark, count):
     for first, second, row_count, correlation in pairs:
         sides = [[row[columns[name]] for row in rows] for name in (first, second)]
         varies = all(len(set(side)) > 1 for side in sides)
-        assert (row_count, correlation) == (count, pytest.approx(np.corrcoef(sides)[0, 1], abs=1e-6) if varies else None)
+        expected = pytest.approx(np.corrcoef(sides)[0, 1], abs=1e-6) if varies else None
+        assert (row_count, correlation) == (count, expected)
 
 
 def test_ranking_measures_with_ties(spark, many_slices):
@@ -251,8 +252,9 @@ def test_amount_quantiles(spark, large_tables):
 
 
 def test_bin_edges(spark, large_tables):
-    groups = sorted_groups(large_tables, "feature_name", "value", f"({feature_values('card_history')} WHERE {SCORABLE})")
-    assert_quantiles(feature_plans.feature_bin_edges(spark, large_tables.folder).collect(), groups, range(1, 32), 32, 0.001)
+    values = f"({feature_values('card_history')} WHERE {SCORABLE})"
+    estimates = feature_plans.feature_bin_edges(spark, large_tables.folder).collect()
+    assert_quantiles(estimates, sorted_groups(large_tables, "feature_name", "value", values), range(1, 32), 32, 0.001)
 
 
 def test_alert_delays(spark, large_tables):

@@ -159,8 +159,9 @@ def test_the_archive_handles_each_message_exactly_once(spark, work, file_format)
         {"payloads": first},
         {"payloads": ["{}", None], "times": [3600, 0]},
     )
+    rows = archive.rows(spark)
     assert_same_rows(
-        archive.rows(spark).select("ingest_hour", "tx_time", "v1", "v2", "amount", "tx_class", F.expr("v3 > 0")).collect(),
+        rows.select("ingest_hour", "tx_time", "v1", "v2", "amount", "tx_class", F.expr("v3 > 0")).collect(),
         [
             ("2025-03-12--12", None, None, None, None, 0, None),
             ("2025-03-12--12", NAN, None, -INF, INF, 1, True),
@@ -247,8 +248,9 @@ def test_the_resumed_feed_follows_a_rewind_and_reads_nothing_twice(spark, work):
     ]
     send(work.alerts, ["{}"] * 4)
     send(work.alerts, ["{}"], partition_no=1)
+    committed = local_table(spark, commits, COMMIT_SCHEMA)
     for settings in (work.settings, work.settings, work.settings.within("lost")):
-        feed.start_resumed_feed(spark, work.alerts, local_table(spark, commits, COMMIT_SCHEMA), work.output, settings).wait()
+        feed.start_resumed_feed(spark, work.alerts, committed, work.output, settings).wait()
     alerts, saved = feed.resumed_feed_tables(spark, work.output)
     read = alerts.read().select("partition_no", "offset_no", "resumed_from").collect()
     assert_same_rows(read, [(0, 2, 2), (0, 3, 2), (1, 0, None)])
@@ -299,10 +301,11 @@ def test_quality_and_shift_statistics_survive_a_restart(spark, work, model):
 
 
 def test_a_late_alert_joins_two_bursts(spark, work):
+    first = ['{"Amount": 1}', '{"Amount": Infinity}', "{}", '{"is_fraud": true}']
     run_in_two_parts(
         work,
         lambda: monitors.start_alert_bursts(spark, work.transactions, work.output, work.settings),
-        {"payloads": ['{"Amount": 1}', '{"Amount": Infinity}', "{}", '{"is_fraud": true}'], "times": [0, 120, 180.000001, 30]},
+        {"payloads": first, "times": [0, 120, 180.000001, 30]},
         {"payloads": ['{"Amount": 7}'], "times": [60]},
     )
     at = [NOON + timedelta(seconds=seconds) for seconds in (0, 120, 180.000001, 30)]
@@ -348,7 +351,8 @@ def assert_frequent_within_bounds(reported, counts: Counter) -> None:
 def test_frequent_amounts_with_far_more_amounts_than_counters(spark, work):
     random, counts = np.random.default_rng(2), Counter()
     for part in range(3):
-        amounts = [*random.integers(10, 9000, 12_000).tolist(), *[1] * 65, *[2] * 45, *[-0.0, 0] * 40, *[3] * 100 * part]
+        frequent = [1] * 65 + [2] * 45 + [-0.0, 0] * 40 + [3] * 100 * part
+        amounts = random.integers(10, 9000, 12_000).tolist() + frequent
         counts.update(map(float, amounts))
         send(work.transactions, [json.dumps({"Amount": amount}) for amount in [*amounts, NAN]], 20_000 * part)
         time.sleep(0.01)

@@ -1,4 +1,4 @@
-"""Fitted models are judged on rows that they never saw, and against the amount rule."""
+"""Fitted models are measured on rows that they never saw, and against the amount rule."""
 
 from dataclasses import replace
 
@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from cardsift.functions.lines import CSV_HEADER
+from cardsift.functions.numbers import array_of
 from cardsift.jobs import train
 from cardsift.operators import experiments, patterns, training
 from cardsift.operators.forest import LEAF
@@ -44,9 +45,8 @@ def assert_beats_the_rule(tables, scored, probability: str = "fraud_probability"
 
 def test_an_exported_forest_scores_as_mllib_does(spark):
     rows = random_rows(400)
-    examples = row_frame(spark, rows).selectExpr("row_id", f"array({', '.join(FEATURES)}) AS values", "tx_class AS label")
-    examples = examples.withColumn("features", array_to_vector("values"))
-    model = RandomForestClassifier(numTrees=7, maxDepth=8, seed=1).fit(examples)
+    examples = row_frame(spark, rows).withColumn("features", array_to_vector(array_of(FEATURES)))
+    model = RandomForestClassifier(labelCol="tx_class", numTrees=7, maxDepth=8, seed=1).fit(examples)
     exported = replace(stump(), trees=training._export_trees(spark, model))
     expected = [row.probability[1] for row in model.transform(examples).sort("row_id").collect()]
     assert exported.probabilities(matrix(rows)) == pytest.approx(expected, abs=1e-12)
@@ -95,7 +95,8 @@ def test_nothing_is_saved_without_usable_input(spark, work, tmp_path):
 
 
 def test_retraining_reads_only_its_hours(spark, work):
-    rows = [{"ingest_hour": f"2025-03-07--0{hour}"} for hour in range(4)] + [{"ingest_hour": "2025-03-07--01", "v1": NAN}]
+    rows = [{"ingest_hour": f"2025-03-07--0{hour}"} for hour in range(4)]
+    rows.append({"ingest_hour": "2025-03-07--01", "v1": NAN})
     row_frame(spark, rows).write.partitionBy("ingest_hour").parquet(work.output)
     result = train.retrain_from_lake(spark, work.output, work.model, Hours("2025-03-07--01", "2025-03-07--02"))
     assert (result.fit.rows, result.unusable_rows) == (2, 1)
@@ -127,8 +128,8 @@ def test_the_whole_system_accounts_for_every_line(spark, large_tables):
     )
     assert [row[:5] for row in lines] == [(name, no, c is not None, c, ok) for name, no, c, ok, _ in expected]
     assert not any(row.alerted and not row.scorable for row in lines)
-    judged = [(row.alerted, row.tx_class) for row, (*_, usable) in zip(lines, expected) if usable]
-    assert f1(*zip(*judged)) > rule_f1(large_tables, "csv_rows", f"WITH {CSV_ROWS}")
+    verdicts = [(row.alerted, row.tx_class) for row, (*_, usable) in zip(lines, expected) if usable]
+    assert f1(*zip(*verdicts)) > rule_f1(large_tables, "csv_rows", f"WITH {CSV_ROWS}")
 
 
 def test_cross_validation(spark, large_tables):
@@ -147,7 +148,8 @@ def test_cross_validation_cannot_learn_noise_from_copies(spark):
 def test_tuning_validates_on_unseen_transactions(spark, large_tables):
     settings = plans.forest_tuning(spark, large_tables.folder).collect()
     [counts] = large_tables.rows(
-        f"""SELECT count(*), sum(tx_class) FROM (SELECT [{IDENTITY_LIST}] AS key, tx_class FROM lake_rows WHERE {USABLE}) l
+        f"""SELECT count(*), sum(tx_class)
+        FROM (SELECT [{IDENTITY_LIST}] AS key, tx_class FROM lake_rows WHERE {USABLE}) l
         ANTI JOIN (SELECT [{IDENTITY_LIST}] AS key FROM card_history WHERE {USABLE}) h
         ON l.key IS NOT DISTINCT FROM h.key"""
     )
@@ -160,7 +162,8 @@ def test_tuning_validates_on_unseen_transactions(spark, large_tables):
 def test_tuning_without_validation_rows_chooses_the_smallest_forest(spark):
     rows = row_frame(spark, random_rows(60))
     comparison, winner = experiments.tune_forest(rows, rows, (2, 3), (1, 2))
-    assert comparison.select("validation_rows", "roc_area", "chosen").collect() == [(0, None, no == 0) for no in range(4)]
+    expected = [(0, None, no == 0) for no in range(4)]
+    assert comparison.select("validation_rows", "roc_area", "chosen").collect() == expected
     assert len(winner.trees) == 2 and max(map(depth, winner.trees)) == 1
 
 
@@ -190,12 +193,15 @@ def test_daily_retraining_beats_the_rule(spark, large_tables):
     assert [day[:6] for day in days] == expected
     for day in days:
         assert day.model_caught <= min(day.model_alerts, day.test_frauds)
-        assert day.model_caught / (day.model_alerts + day.test_frauds) > day.rule_caught / (day.rule_alerts + day.test_frauds)
+        by_rule = day.rule_caught / (day.rule_alerts + day.test_frauds)
+        assert day.model_caught / (day.model_alerts + day.test_frauds) > by_rule
 
 
 def test_a_challenger_is_measured_on_the_last_day(spark, large_tables):
     [promotion] = plans.retrain_and_promote(spark, large_tables.folder).collect()
-    days = large_tables.rows(f"SELECT ingest_hour[:10], count(*), sum(tx_class) FROM lake_rows WHERE {USABLE} GROUP BY 1 ORDER BY 1")
+    days = large_tables.rows(
+        f"SELECT ingest_hour[:10], count(*), sum(tx_class) FROM lake_rows WHERE {USABLE} GROUP BY 1 ORDER BY 1"
+    )
     assert promotion[:4] == (days[-1][0], sum(rows for _, rows, _ in days[:-1]), *days[-1][1:])
     assert 0.5 <= promotion.challenger_quality <= 1
     assert promotion.promoted == (promotion.challenger_quality > promotion.champion_quality)
@@ -230,8 +236,8 @@ def test_the_logistic_baseline_needs_both_classes_and_ignores_a_constant(spark):
 
 
 def test_fraud_clusters_are_a_good_local_optimum(spark, tables):
-    points = tables.rows(f"SELECT {', '.join(COMPONENTS)} FROM card_history WHERE tx_class = 1 AND {SCORABLE} ORDER BY row_id")
-    points = np.array(points)
+    frauds = f"card_history WHERE tx_class = 1 AND {SCORABLE}"
+    points = np.array(tables.rows(f"SELECT {', '.join(COMPONENTS)} FROM {frauds} ORDER BY row_id"))
     found = feature_plans.fraud_pattern_clusters(spark, tables.folder).sort("row_id").toPandas()
     assert found.cluster_no.unique().tolist() == [0, 1, 2, 3]
     means = np.array([points[found.cluster_no == no].mean(axis=0) for no in range(4)])
@@ -241,7 +247,9 @@ def test_fraud_clusters_are_a_good_local_optimum(spark, tables):
     assert found.squared_distance.sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("values, clusters", [([], 0), ([0.1] * 5, 1), ([1, 1, 2, 3], 3), ([0] * 300 + [1, 2, 3, 1e6], 4)])
+@pytest.mark.parametrize(
+    "values, clusters", [([], 0), ([0.1] * 5, 1), ([1, 1, 2, 3], 3), ([0] * 300 + [1, 2, 3, 1e6], 4)]
+)
 def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, values, clusters):
     found = patterns.fraud_clusters(row_frame(spark, [{"v1": float(v), "tx_class": 1} for v in values])).collect()
     assert len(found) == len(values) and {row.cluster_no for row in found} == set(range(clusters))
