@@ -65,7 +65,7 @@ def parse_old_lake_lines(lines: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame, pattern: str, bare: str, columns: dict[str, str]) -> DataFrame:
     """Add columns from ``fields``: the ``bare`` text of a matching line split at commas, or null."""
     fields = f"if(line RLIKE r'{pattern}', split({bare}, ','), NULL)"
-    return lines.select("*", as_columns(let("fields", fields, struct_of(columns))))
+    return lines.select("*", as_columns(let({"fields": fields}, struct_of(columns))))
 
 
 def _doubles(columns: tuple[str, ...], missing: str) -> dict[str, str]:

@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body``, in which ``name`` stands for ``value``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(values: Mapping[str, str], body: str) -> str:
+    """SQL for ``body``, in which each name stands for its value. A value may use the earlier names."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
 
 def struct_of(fields: Mapping[str, str]) -> str:

@@ -25,6 +25,10 @@ from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed')"""
 
+_IS_PLAIN = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
+    AND octet_length(substring_index(payload, '}', 1)) = octet_length(payload) - 1
+    AND is_valid_utf8(payload)"""
+
 # Every quantifier is possessive, so long notes cost neither backtracking nor stack.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
@@ -52,10 +56,7 @@ def decode(
     * ``tx_class``: its conversion to an integer, ``unlabelled_class`` if it is absent;
     * ``is_typed``: whether nothing is mistyped and the class is absent or converts.
     """
-    decoded = messages.select("*", as_columns(_parse(keys)))
-    if "Class" in keys:
-        decoded = decoded.selectExpr("*", *_class_columns(unlabelled_class))
-    return decoded.drop("class_token")
+    return messages.select("*", as_columns(_parse(keys, unlabelled_class)))
 
 
 def record_fields() -> Column:
@@ -82,28 +83,45 @@ def _number_type(number: str) -> str:
     return f"CASE {number} * 0 = 0 WHEN true THEN 'number' WHEN false THEN 'non_finite' END"
 
 
-def _number_column(key: str) -> str:
-    return "class_number" if key == "Class" else COLUMN_OF_KEY[key]
+def _parse(keys: Sequence[str], unlabelled_class: int | None) -> str:
+    """SQL for a struct of the columns that ``decode`` adds."""
 
+    def columns(is_record: str, mistyped: str, flag: str, numbers: Sequence[str], class_token: str) -> str:
+        fields = {"is_record": is_record, "mistyped": mistyped, FRAUD_FLAG: flag}
+        for key, number in zip(keys, numbers):
+            if key == "Class":
+                fields |= _class_fields(number, class_token, is_record, mistyped, unlabelled_class)
+            else:
+                fields[COLUMN_OF_KEY[key]] = number
+        return struct_of(fields)
 
-def _parse(keys: Sequence[str]) -> str:
-    """SQL for a struct of ``is_record``, ``mistyped``, the flag, the class's token and the numbers."""
-    schema = ", ".join([*(f"{key} double" for key in keys), f"{FRAUD_FLAG} boolean", "malformed string"])
-    is_plain = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
-        AND octet_length(substring_index(payload, '}', 1)) = octet_length(payload) - 1
-        AND is_valid_utf8(payload)"""
-    from_plain = {
-        "is_record": "true",
-        "mistyped": "array()",
-        FRAUD_FLAG: f"plain.{FRAUD_FLAG}",
-        "class_token": "NULL",
-        **{_number_column(key): f"plain.{key}" for key in keys},
-    }
-    return let(
-        "plain",
-        f"from_json(payload, '{schema}', {_STRICT_JSON})",
-        f"if({is_plain}, {struct_of(from_plain)}, {let('tokens', _tokens(keys), _from_tokens(keys))})",
+    values = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
+    offender = f"if(key != 'Class' AND token != 'null:' AND {_token_number('token')} IS NULL, key, NULL)"
+    offenders = f"zip_with(array({', '.join(map(repr, keys))}), {values}, (key, token) -> {offender})"
+    from_tokens = let(
+        {
+            "tokens": _tokens(keys),
+            "numbers": f"transform({values}, token -> {_token_number('token')})",
+            "offenders": f"filter({offenders}, key -> key IS NOT NULL)",
+        },
+        columns(
+            is_record="tokens IS NOT NULL",
+            mistyped="offenders",
+            flag=f"CASE tokens.`:{FRAUD_FLAG}` WHEN 'true:' THEN true WHEN 'false:' THEN false END",
+            numbers=[f"numbers[{index}]" for index in range(len(keys))],
+            class_token="tokens.`:Class`",
+        ),
+    )
+    from_plain = columns(
+        is_record="true",
+        mistyped="array()",
+        flag=f"plain.{FRAUD_FLAG}",
+        numbers=[f"plain.{key}" for key in keys],
+        class_token="CAST(NULL AS STRING)",
     )
+    schema = ", ".join([*(f"{key} double" for key in keys), f"{FRAUD_FLAG} boolean", "malformed string"])
+    plain = f"from_json(payload, '{schema}', {_STRICT_JSON})"
+    return let({"plain": plain}, f"if({_IS_PLAIN}, {from_plain}, {from_tokens})")
 
 
 def _tokens(keys: Sequence[str]) -> str:
@@ -116,37 +134,20 @@ def _tokens(keys: Sequence[str]) -> str:
     text = f"""concat('{{"items":[', {_TOKENIZED}, ',{{"end":""}}]}}')"""
     schema = f"items array<struct<{fields}, `end` string>>, malformed string"
     return let(
-        "list",
-        f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {_STRICT_JSON}), NULL)",
+        {"list": f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {_STRICT_JSON}), NULL)"},
         """if(list.malformed IS NULL AND size(list.items) = 2 AND get(list.items, 1).`end` IS NOT NULL,
             get(list.items, 0), NULL)""",
     )
 
 
-def _from_tokens(keys: Sequence[str]) -> str:
-    values = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
-    number = _token_number("token")
-    offender = f"if(key != 'Class' AND token != 'null:' AND {number} IS NULL, key, NULL)"
-    fields = {
-        "is_record": "tokens IS NOT NULL",
-        "mistyped": f"""filter(
-            zip_with(array({", ".join(map(repr, keys))}), {values}, (key, token) -> {offender}),
-            key -> key IS NOT NULL)""",
-        FRAUD_FLAG: f"CASE tokens.`:{FRAUD_FLAG}` WHEN 'true:' THEN true WHEN 'false:' THEN false END",
-        "class_token": "tokens.`:Class`",
-        **{_number_column(key): f"numbers[{index}]" for index, key in enumerate(keys)},
+def _class_fields(number: str, token: str, is_record: str, mistyped: str, unlabelled: int | None) -> dict[str, str]:
+    absent = f"{is_record} AND {number} IS NULL AND {token} IS NULL"
+    converted = f"""CASE WHEN {number} IS NOT NULL THEN try_cast({number} AS INT)
+        WHEN {token} = 'true:' THEN 1 WHEN {token} = 'false:' THEN 0
+        WHEN {token} RLIKE r'{_INTEGER_STRING_TOKEN}' THEN try_cast(substr({token}, 2) AS INT) END"""
+    return {
+        "class_number": number,
+        "class_type": f"if({absent}, 'absent', coalesce({_number_type(number)}, {_token_type(token)}))",
+        "tx_class": f"if({absent}, {'NULL' if unlabelled is None else int(unlabelled)}, {converted})",
+        "is_typed": f"size({mistyped}) = 0 AND ({absent} OR {converted} IS NOT NULL)",
     }
-    return let("numbers", f"transform({values}, token -> {number})", struct_of(fields))
-
-
-def _class_columns(unlabelled_class: int | None) -> list[str]:
-    absent = "is_record AND class_number IS NULL AND class_token IS NULL"
-    converted = f"""CASE WHEN class_number IS NOT NULL THEN try_cast(class_number AS INT)
-        WHEN class_token = 'true:' THEN 1 WHEN class_token = 'false:' THEN 0
-        WHEN class_token RLIKE r'{_INTEGER_STRING_TOKEN}' THEN try_cast(substr(class_token, 2) AS INT) END"""
-    json_type = f"coalesce({_number_type('class_number')}, {_token_type('class_token')})"
-    return [
-        f"if({absent}, 'absent', {json_type}) AS class_type",
-        f"if({absent}, {'NULL' if unlabelled_class is None else int(unlabelled_class)}, {converted}) AS tx_class",
-        f"size(mistyped) = 0 AND ({absent} OR {converted} IS NOT NULL) AS is_typed",
-    ]

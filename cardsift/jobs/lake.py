@@ -103,7 +103,7 @@ def compact_lake(
     comes out the same when a lost task is run again.
     """
     compacted = _output(spark, lake, target)
-    rows = read_lake(spark, lake, hours)
+    rows = read_lake(spark, lake, hours, name_files=True)
     sizes = _hour_sizes(rows)
     files = {hour: math.ceil(size / rows_per_file) for hour, size in sizes.items()}
     plan = F.broadcast(local_table(spark, files.items(), "ingest_hour string, files int"))
@@ -149,6 +149,6 @@ def backfill_alerts(spark: SparkSession, lake: str, model: ModelSource, target:
 
     They replace all earlier alerts of those hours, also where the model now finds none.
     """
-    scored = with_probability(read_lake(spark, lake, hours), model.load(spark))
+    scored = with_probability(read_lake(spark, lake, hours, name_files=True), model.load(spark))
     alerts = _by_hour(scored.where(is_flagged()))
     _output(spark, lake, target).replace(alerts, "ingest_hour", scope=hours.covers, options=_FILE_OPTIONS)

@@ -80,7 +80,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     # Sorted by key and then by place, the last occurrence of a key is followed by another key.
     by_key = "sort_array(transform(fields, (field, at) -> struct(field.field_name, at, field.value_type)))"
     last = "filter(sorted, (field, at) -> NOT (get(sorted, at + 1).field_name <=> field.field_name))"
-    found = let("sorted", by_key, f"transform({last}, field -> {_field('field.field_name', 'field.value_type')})")
+    found = let({"sorted": by_key}, f"transform({last}, field -> {_field('field.field_name', 'field.value_type')})")
     absent = f"transform(array_except({known}, fields.field_name), key -> {_field('key', repr('absent'))})"
     regular = f"array({_field('NULL', repr('number'))})"
     return (

@@ -51,9 +51,10 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake, and give each hour's files before and after beside its new totals."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "compaction")
     lake_jobs.compact_lake(spark, data.lake, work.output)
-    old_files = data.lake_rows().select("ingest_hour", F.col("file_name").alias("old_file")).distinct()
+    old_rows = read_lake(spark, data.lake, name_files=True)
+    old_files = old_rows.select("ingest_hour", F.col("file_name").alias("old_file")).distinct()
     new_files = (
-        read_lake(spark, work.output)
+        read_lake(spark, work.output, name_files=True)
         .groupBy("ingest_hour", "file_name")
         .agg(
             F.count("*").alias("rows"),

@@ -50,10 +50,10 @@ class Hours:
 ALL_HOURS = Hours()
 
 
-def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> DataFrame:
+def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name_files: bool = False) -> DataFrame:
     """A lake written by the archive or by a maintenance job, or any Parquet table like it.
 
-    ``file_name`` is the row's file, unless the table has recorded an earlier one.
+    With ``name_files``, ``file_name`` is the row's file, unless the table has recorded another.
     """
     connect_object_store(spark, location)
     path = require(spark, location, "lake")
@@ -63,12 +63,11 @@ def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> D
         rows = table.read(hours.covers, snapshot)
     else:
         rows = hours.select(spark.read.schema(LAKE_SCHEMA).parquet(path.location))
-    if "file_name" not in rows.columns:
-        rows = rows.withColumn("file_name", F.lit(None).cast("string"))
-    if snapshot.version and not rows.inputFiles():
-        return rows
-    file_name = F.coalesce("file_name", "_metadata.file_name")
-    return spread(rows.withColumn("file_name", file_name), path, F.col("ingest_hour"))
+    if name_files:
+        recorded = F.col("file_name") if "file_name" in rows.columns else F.lit(None)
+        actual = F.lit(None).cast("string") if rows.isLocal() else F.col("_metadata.file_name")
+        rows = rows.withColumn("file_name", F.coalesce(recorded, actual))
+    return spread(rows, path, F.col("ingest_hour"))
 
 
 def read_text_lake(spark: SparkSession, location: str) -> DataFrame:

@@ -62,7 +62,8 @@ def test_compaction_keeps_every_row_and_shares_out_a_huge_hour(spark, work, lake
     for _ in range(2):
         jobs.compact_lake(spark, lake, work.output, rows_per_file=100)
     assert_same_rows(content(spark, work.output), content(spark, lake))
-    files = dict(read_lake(spark, work.output).groupBy("ingest_hour").agg(F.collect_set("file_name")).collect())
+    compacted = read_lake(spark, work.output, name_files=True)
+    files = dict(compacted.groupBy("ingest_hour").agg(F.collect_set("file_name")).collect())
     assert 1 < len(files[EARLY]) <= 5 and len(files[LATE]) == len(files[NEXT_DAY]) == 1
     assert all(name.startswith("tx") and name.endswith(".parquet") for names in files.values() for name in names)
 
@@ -91,7 +92,7 @@ def test_a_backfill_replaces_its_hours_even_where_it_finds_nothing(spark, work,
     jobs.backfill_alerts(spark, lake, work.model, work.output, Hours.of_day("2025-03-07"))
     assert read_lake(spark, work.output).select("ingest_hour", "v1").collect() == [(NEXT_DAY, 3.0)]
     jobs.backfill_alerts(spark, lake, work.model, work.output)
-    assert read_lake(spark, work.output).isEmpty()
+    assert read_lake(spark, work.output, name_files=True).isEmpty()
 
 
 def test_migration_reads_text_from_files_named_parquet(spark, work, tmp_path):
