@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cardsift.session import scratch_folder
 
 SMALL_TABLE_ROWS = 200_000
+_MERGE_LANES = 512
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,6 +52,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def merge_lane() -> Column:
+    """An extra grouping key for sketches, which are large even after the map side has combined them.
+
+    Without it, the sketches that all tasks made for one group would be merged by a single task.
+    """
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for several passes. Blocks lost with an executor are computed again."""

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import local_table, union_all
+from cardsift.frames import local_table, merge_lane, union_all
 from cardsift.functions.numbers import (
     finite_sql,
     finite_total,
@@ -99,9 +99,10 @@ def quality_profile(lake_rows: DataFrame) -> DataFrame:
 
 def estimate_distinct_transactions(lake_rows: DataFrame) -> DataFrame:
     """Rows and distinct transactions per day and for ``all`` days, shuffling only sketches."""
-    days = lake_rows.groupBy(ingest_day()).agg(
+    lanes = lake_rows.groupBy(ingest_day(), merge_lane()).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(row_hash(IDENTITY), _SKETCH_BITS).alias("sketch")
     )
+    days = lanes.groupBy("ingest_day").agg(F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch"))
     day_and_all = days.withColumn("ingest_day", F.explode(F.array("ingest_day", F.lit("all"))))
     no_rows = local_table(lake_rows.sparkSession, [("all", 0)], "ingest_day string, rows bigint")
     return (

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import broadcast_if_small
+from cardsift.frames import broadcast_if_small, merge_lane
 from cardsift.functions.numbers import is_finite, is_scorable
 from cardsift.functions.records import decode
 from cardsift.functions.times import day_name, ingest_day, seconds_since
@@ -19,45 +19,59 @@ from cardsift.operators.features import feature_name, feature_values
 from cardsift.operators.ordered import running_sums
 from cardsift.schema import TIME_ORIGIN
 
-# A sketch's estimate is off by at most one position in this many values.
-SKETCH_ACCURACY = 10_000
+# A KLL sketch of size k misses a rank by about 1.2 / k of the values, as one standard deviation.
+# These sizes put errors of 0.05% and 0.1% of the values some seven deviations away.
+FINE_SKETCH, COARSE_SKETCH = 16_384, 8_192
 _BUCKETS_PER_DOUBLING = 64
 # Doubles reach down to 2 ** -1074, so this keeps the buckets of all magnitudes above 0.
 _DOUBLINGS_BELOW_ONE = 1100
 
 
 def estimate_quantiles(
-    rows: DataFrame, groups: Sequence[str | Column], value: str, steps: Sequence[int], of: int
+    rows: DataFrame, groups: Sequence[str], value: str, steps: Sequence[int], of: int, sketch_size: int
 ) -> DataFrame:
-    """Per group and ``step``: ``value_count`` and an ``estimate`` of the quantile ``step / of``."""
-    sketch = F.percentile_approx(value, [step / of for step in steps], SKETCH_ACCURACY)
-    sketched = rows.groupBy(*groups).agg(F.count(value).alias("value_count"), sketch.alias("estimate"))
-    pairs = F.arrays_zip(F.lit(list(steps)).alias("step"), F.col("estimate"))
-    return sketched.select(*sketched.columns[:-1], F.inline(pairs))
+    """Per group and ``step``: ``value_count`` and an ``estimate`` of the quantile ``step / of``.
+
+    An estimate is one of the group's values, and is exact while these fit into the sketch.
+    """
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([step / of for step in steps]))
+    return (
+        rows.groupBy(*groups, merge_lane())
+        .agg(F.count(value).alias("values"), F.kll_sketch_agg_double(value, sketch_size).alias("sketch"))
+        .groupBy(*groups)
+        .agg(F.sum("values").alias("value_count"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumns({"step": F.lit(list(steps)), "estimate": estimates})
+        .select(*groups, "value_count", F.inline(F.arrays_zip("step", "estimate")))
+    )
 
 
 def amount_quantiles(lake_rows: DataFrame, per_mille: Sequence[int] = (500, 900, 950, 990, 999)) -> DataFrame:
     """Percentiles of the finite amounts per archived day and class, for choosing a threshold."""
-    finite = lake_rows.where(is_finite("amount"))
-    return estimate_quantiles(finite, [ingest_day(), "tx_class"], "amount", per_mille, 1000).selectExpr(
-        "ingest_day", "tx_class", "step AS per_mille", "value_count", "estimate AS amount"
-    )
+    amounts = lake_rows.where(is_finite("amount")).select(ingest_day(), "tx_class", "amount")
+    estimates = estimate_quantiles(amounts, ["ingest_day", "tx_class"], "amount", per_mille, 1000, FINE_SKETCH)
+    return estimates.selectExpr("ingest_day", "tx_class", "step AS per_mille", "value_count", "estimate AS amount")
 
 
 def feature_bin_edges(rows: DataFrame, bins: int = 32) -> DataFrame:
     """The edges of equally filled bins for each feature: the thresholds that a forest tries."""
     values = feature_values(rows.where(is_scorable()))
-    return estimate_quantiles(values, ["feature_no"], "value", range(1, bins), bins).select(
+    return estimate_quantiles(values, ["feature_no"], "value", range(1, bins), bins, COARSE_SKETCH).select(
         feature_name(), F.col("step").alias("edge_no"), "value_count", F.col("estimate").alias("edge_value")
     )
 
 
 def alert_delay_quantiles(alert_messages: DataFrame, per_mille: Sequence[int] = (500, 950, 990)) -> DataFrame:
     """Percentiles, per detector and day, of the seconds from a transaction to its alert."""
-    delay = seconds_since(TIME_ORIGIN, "sent_at").cast("double") - F.col("tx_time")
-    delays = decode(alert_messages, ["Time"]).where(is_finite("tx_time")).withColumn("delay", delay)
-    groups = [detector_of_alert().alias("detector"), day_name("sent_at").alias("sent_day")]
-    return estimate_quantiles(delays, groups, "delay", per_mille, 1000).selectExpr(
+    delays = (
+        decode(alert_messages, ["Time"])
+        .where(is_finite("tx_time"))
+        .select(
+            detector_of_alert().alias("detector"),
+            day_name("sent_at").alias("sent_day"),
+            (seconds_since(TIME_ORIGIN, "sent_at").cast("double") - F.col("tx_time")).alias("delay"),
+        )
+    )
+    return estimate_quantiles(delays, ["detector", "sent_day"], "delay", per_mille, 1000, COARSE_SKETCH).selectExpr(
         "detector", "sent_day", "step AS per_mille", "value_count AS alert_count", "estimate AS delay_seconds"
     )
 

@@ -85,9 +85,10 @@ walks AS (
     FROM {rows}, nodes WHERE {SCORABLE} AND node = 0
     UNION ALL
     SELECT w.row_key, child.*, w.feature, child.share - w.share
-    FROM walks w JOIN scaled s USING (row_key, model_name, feature)
-    JOIN nodes child ON child.tree_id = w.tree_id
-        AND child.node = CASE WHEN s.z <= w.threshold THEN w.left_node ELSE w.right_node END
+    FROM (
+        SELECT walks.*, if(z <= threshold, left_node, right_node) AS next_node
+        FROM walks LEFT JOIN scaled USING (row_key, model_name, feature) WHERE feature > 0) w
+    JOIN nodes child ON child.tree_id = w.tree_id AND child.node = w.next_node
 ),
 scores AS MATERIALIZED (
     SELECT row_key, model_name, sum(share) / count(*) AS fraud_probability

@@ -67,7 +67,7 @@ def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name
         recorded = F.col("file_name") if "file_name" in rows.columns else F.lit(None)
         actual = F.lit(None).cast("string") if rows.isLocal() else F.col("_metadata.file_name")
         rows = rows.withColumn("file_name", F.coalesce(recorded, actual))
-    return spread(rows, path, F.col("ingest_hour"))
+    return spread(rows, path)
 
 
 def read_text_lake(spark: SparkSession, location: str) -> DataFrame:

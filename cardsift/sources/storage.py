@@ -2,9 +2,10 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_SPREAD_FROM_BYTES = 4 * 2**20
+_SPREAD_FROM_BYTES = 2 * 2**20
 _SPREAD_UP_TO_BYTES = 2**30
 
 
@@ -70,13 +71,13 @@ class Path:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"another writer has created {target.location}")
 
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file."""
+    def row_counts(self) -> tuple[int, int]:
+        """The numbers of row groups and of rows in this Parquet file."""
         source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
         parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         reader = parquet.open(source.fromPath(self._path, self._hadoop))
         try:
-            return reader.getRowGroups().size()
+            return reader.getRowGroups().size(), reader.getRecordCount()
         finally:
             reader.close()
 
@@ -96,16 +97,16 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"the output {target} must lie apart from the input {source}")
 
 
-def spread(
-    frame: DataFrame, source: Path, key: Column | None = None, from_bytes: int = _SPREAD_FROM_BYTES
-) -> DataFrame:
+def spread(scan: DataFrame, source: Path) -> DataFrame:
     """Share a lone, modest Parquet file among the cores, if its row groups are too few for that.
 
-    Folders and large files come with enough splits, and are never shuffled for this.
+    Each core gets an equal run of neighbouring rows, so hours stay together. Folders and large
+    files come with enough splits, and are never shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not source.is_file() or not from_bytes <= source.size() <= _SPREAD_UP_TO_BYTES:
-        return frame
-    if 2 * source.row_groups() > cores:
-        return frame
-    return frame.repartition(cores) if key is None else frame.repartition(cores, key)
+    if not source.is_file() or not _SPREAD_FROM_BYTES <= source.size() <= _SPREAD_UP_TO_BYTES:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    row_groups, rows = source.row_counts()
+    if 2 * row_groups > cores:
+        return scan
+    return scan.repartitionById(cores, F.expr(f"CAST(_metadata.row_index * {cores} DIV {rows} AS INT)"))

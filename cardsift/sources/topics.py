@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.times import hour_start, utc_timestamp
+from cardsift.functions.times import utc_timestamp
 from cardsift.schema import POSITION_SCHEMA
 from cardsift.sources.storage import Path, require, spread
 from cardsift.sources.tables import Batch
@@ -120,7 +120,7 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         path = require(spark, self.location, "topic")
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return spread(reader.parquet(path.location), path, hour_start("sent_at"))
+        return spread(reader.parquet(path.location), path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         path = require(spark, self.location, "topic")
@@ -131,7 +131,7 @@ class FolderTopic:
         if path.is_file():
             # Spark streams from folders and patterns only.
             source = f"{source[:-1]}[{source[-1]}]"
-        return spread(reader.parquet(source), path, hour_start("sent_at"))
+        return spread(reader.parquet(source), path)
 
     def prepare(self, spark: SparkSession) -> None:
         Path(spark, self.location).make_folder()

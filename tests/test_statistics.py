@@ -245,6 +245,14 @@ def sorted_groups(tables, keys: str, value: str, source: str, prefix: str = "")
     return {row[:-1]: row[-1] for row in rows}
 
 
+def test_sketches_of_many_tasks_merge_within_their_error(spark):
+    count = 2_000_000
+    values = spark.range(count, numPartitions=40).selectExpr("0 AS one", f"CAST(id * 7919 % {count} AS DOUBLE) AS x")
+    estimates = quantiles.estimate_quantiles(values, ["one"], "x", range(1, 100), 100, quantiles.FINE_SKETCH)
+    rows = estimates.select("one", "step", "value_count", "estimate").collect()
+    assert_quantiles(rows, {(0,): np.arange(count)}, range(1, 100), 100, 0.0005)
+
+
 def test_amount_quantiles(spark, large_tables):
     groups = sorted_groups(large_tables, "ingest_hour[:10], tx_class", "amount", "lake_rows WHERE isfinite(amount)")
     estimates = lake_plans.amount_quantiles(spark, large_tables.folder).collect()

@@ -4,12 +4,16 @@ from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, collect_small, local_table
 from cardsift.functions import times
 from cardsift.session import scratch_folder
+from cardsift.sources import storage
 from cardsift.sources.object_store import object_store_settings
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
 from cardsift.sources.topics import FolderTopic, KafkaTopic, from_kafka, headers, open_topic, to_kafka
@@ -99,6 +103,16 @@ def test_a_folder_topic_gives_each_message_a_position_of_its_own(spark, tmp_path
     assert stored.where("headers.no = payload").count() == 400
 
 
+def test_a_file_of_one_row_group_is_shared_evenly_among_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    count = cores * 300_000
+    pq.write_table(pa.table({"x": np.random.default_rng(0).random(count)}), tmp_path / "one.parquet", count)
+    for location, shared in [(f"{tmp_path}/one.parquet", True), (str(tmp_path), False)]:
+        rows = storage.spread(spark.read.parquet(location), storage.Path(spark, location))
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sizes == ([300_000] * cores if shared else [count])
+
+
 def test_kafka_addresses_become_connector_options():
     topic = open_topic("kafka://one:9092,two:9092/transactions?minPartitions=64&kafka.acks=all")
     assert topic == KafkaTopic("one:9092,two:9092", "transactions", {"minPartitions": "64", "kafka.acks": "all"})
