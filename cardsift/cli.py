@@ -22,7 +22,7 @@ from cardsift.schema import AMOUNT_THRESHOLD, SEED
 from cardsift.session import build_session
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import Hours, read_lake
-from cardsift.sources.models import ModelCatalog, SavedModel
+from cardsift.sources.models import MllibPipeline, ModelCatalog, SavedModel
 from cardsift.sources.topics import open_topic
 from cardsift.streaming import feed, monitors
 from cardsift.streaming import screening as screening_jobs
@@ -52,6 +52,7 @@ OPTIONS = {
     "scalers": dict(required=True, help="a Parquet table with one scaler per model"),
     "trees": dict(required=True, help="a Parquet table with one row per tree"),
     "name": dict(required=True, help="the model's name in these tables"),
+    "pipeline": dict(required=True, help="a PipelineModel saved by MLlib"),
     "rule": dict(action="append", required=True, metavar="NAME=SQL", help="a condition; may be repeated"),
     "threshold": dict(type=float, default=AMOUNT_THRESHOLD, help="alert above this amount (%(default)s)"),
     "once": dict(action="store_true", help="alert on each transaction only the first time"),
@@ -220,6 +221,12 @@ def _import_model(spark, scalers, trees, name, model):
     model.save(spark, ModelCatalog(scalers, trees)[name].load(spark))
 
 
+@command
+def _import_pipeline(spark, pipeline, model):
+    """Save an MLlib pipeline of assembler, scaler and forest, so that the jobs can load it."""
+    model.save(spark, MllibPipeline(pipeline).load(spark))
+
+
 @command
 def _create_training_table(spark, csv, output):
     """Start a table with one labelled row per transaction from the CSV history."""

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from cardsift.frames import local_table
 from cardsift.functions.encoding import encode_transaction
+from cardsift.functions.headers import headers
 from cardsift.functions.lines import is_good_csv_line, parse_csv_lines
 from cardsift.operators.delivery import DELIVERY_SCHEMA
 from cardsift.operators.history import LINE_ID
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
-from cardsift.sources.topics import Topic, headers
+from cardsift.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import union_all
+from cardsift.functions.headers import header
 from cardsift.functions.numbers import is_fraud_label, is_scorable
 from cardsift.functions.records import decode
 from cardsift.functions.times import ingest_day
@@ -18,7 +19,7 @@ from cardsift.operators.training import SAMPLED, Recipe
 from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, FRAUD_FLAG, POSITION
 from cardsift.sources.lake import read_lake
 from cardsift.sources.models import ModelSource, SavedModel
-from cardsift.sources.topics import Topic, header
+from cardsift.sources.topics import Topic
 from cardsift.streaming.archive import Archive, start_archive
 from cardsift.streaming.feed import read_alert_feed, start_alert_feed
 from cardsift.streaming.runtime import Job, StreamSettings

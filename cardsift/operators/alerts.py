@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.encoding import flag_as_fraud
+from cardsift.functions.headers import header, headers
 from cardsift.functions.numbers import exceeds
 from cardsift.functions.records import decode
 from cardsift.operators.forest import Forest
 from cardsift.operators.scoring import is_flagged, with_probability
 from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, FRAUD_FLAG, IDENTITY, NUMBER_KEYS
-from cardsift.sources.topics import header, headers
 
 
 def meets_amount_rule(threshold: float = AMOUNT_THRESHOLD) -> Column:

@@ -113,11 +113,11 @@ def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recip
         F.col("label").alias("label", metadata=BINARY_LABEL),
         weight.alias("weight"),
     )
-    return _export_trees(rows.sparkSession, classifier.fit(examples))
+    return export_trees(rows.sparkSession, classifier.fit(examples))
 
 
-def _export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> tuple[Tree, ...]:
-    """MLlib shows the class counts of its nodes only in the table that it saves."""
+def export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> tuple[Tree, ...]:
+    """An MLlib forest's trees as arrays. It shows its nodes' class counts only in the table it saves."""
     location = scratch_folder(spark, "forest")
     model.write().session(spark).save(location)
     stored = """treeID int, nodeData struct<id int, impurityStats array<double>, leftChild int,

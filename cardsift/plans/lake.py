@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import union_all
+from cardsift.functions.headers import header
 from cardsift.functions.numbers import finite_total, is_fraud_label
 from cardsift.functions.records import decode
 from cardsift.functions.times import ingest_day
@@ -15,7 +16,6 @@ from cardsift.operators import lake_reports, quantiles
 from cardsift.plans.dataset import Dataset, Workspace
 from cardsift.schema import POSITION, TRANSACTION
 from cardsift.sources.lake import Hours, read_lake
-from cardsift.sources.topics import header
 from cardsift.streaming.archive import start_archive
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.headers import header
 from cardsift.functions.records import decode
 from cardsift.jobs.publish import PublishReport, load_history, publish_history
 from cardsift.operators import delivery, history, messages
@@ -10,7 +11,6 @@ from cardsift.plans.dataset import Dataset, Workspace
 from cardsift.schema import TRANSACTION, TRANSACTIONS_TOPIC
 from cardsift.sources.history import open_history
 from cardsift.sources.tables import VersionedTable
-from cardsift.sources.topics import header
 
 
 def publish_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import union_all
+from cardsift.functions.headers import header
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_start
 from cardsift.jobs.system import Deployment, count_screened, start_screening, train_publish_and_screen
@@ -14,7 +15,6 @@ from cardsift.operators.forest import Scaler
 from cardsift.plans.dataset import SERVED_MODEL, SHADOW_MODEL, Dataset, Workspace
 from cardsift.schema import COMPONENTS, FRAUD_FLAG, IDENTITY, NUMBER_KEYS
 from cardsift.sources.tables import BatchTable
-from cardsift.sources.topics import header
 from cardsift.streaming import screening
 
 DEVIATION_SCHEMA = "score double, top_feature string"

@@ -6,11 +6,15 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import collect_small, local_table
 from cardsift.operators.forest import BrokenModel, Forest, Scaler, Tree
+from cardsift.operators.training import export_trees
 from cardsift.schema import FEATURE_KEYS
 from cardsift.sources.storage import require
 from cardsift.sources.tables import VersionedTable
@@ -104,6 +108,28 @@ class CatalogModel:
         return self.catalog.load_scalers(spark, self.name)[self.name]
 
 
+@dataclass(frozen=True)
+class MllibPipeline:
+    """A ``PipelineModel`` saved by MLlib: a vector assembler, a standard scaler and a random forest."""
+
+    location: str
+
+    def load(self, spark: SparkSession) -> Forest:
+        stages = PipelineModel.load(require(spark, self.location, "MLlib pipeline").location).stages
+        if list(map(type, stages)) != [VectorAssembler, StandardScalerModel, RandomForestClassificationModel]:
+            raise BrokenModel(f"{self.location} is not an assembler, a standard scaler and a forest")
+        assembler, scaler, forest = stages
+        if forest.numClasses != 2:
+            raise BrokenModel(f"{self.location} tells {forest.numClasses} classes apart, not two")
+        deviations = scaler.std.toArray() * scaler.getWithStd()
+        stored = {
+            "feature_names": assembler.getInputCols(),
+            "centers": scaler.mean.toArray() * scaler.getWithMean(),
+            "scales": np.where(deviations > 0, deviations, 1.0),
+        }
+        return Forest(self.location.rstrip("/").rpartition("/")[2], _scaler(stored), export_trees(spark, forest))
+
+
 def _catalog_table(spark: SparkSession, location: str, schema: str, name: str | None) -> DataFrame:
     if require(spark, location, "model table").size() > _MAX_CATALOG_BYTES:
         raise BrokenModel(f"{location} is too large to hold models that tasks can receive")

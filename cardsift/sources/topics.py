@@ -1,9 +1,8 @@
 """Message topics: Kafka, or a folder of Parquet files that stands in for it.
 
 Both are read as the same five columns: ``partition_no``, ``offset_no``, ``sent_at`` (UTC),
-``payload`` and ``headers``. The payload holds the message's bytes unchecked; the headers say where
-a message came from without changing its text. Both publish unkeyed messages from a DataFrame of
-``payload`` and ``headers``.
+``payload`` and ``headers``. The payload holds the message's bytes, valid UTF-8 or not. Both publish
+unkeyed messages from a DataFrame of ``payload`` and ``headers``.
 """
 
 import uuid
@@ -170,17 +169,5 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name, dict(pair.split("=", 1) for pair in query.split("&") if pair))
 
 
-def headers(**values: str | Column) -> Column:
-    """The ``headers`` column of outgoing messages, from columns or column names."""
-    entries = [(F.lit(key), F.col(v) if isinstance(v, str) else v) for key, v in values.items()]
-    pairs = [part for key, value in entries for part in (key, value.cast("string"))]
-    return F.create_map(*pairs).alias("headers")
-
-
-def header(key: str, data_type: str = "string") -> Column:
-    """One header of incoming messages, null where it is missing."""
-    return F.col("headers")[key].try_cast(data_type).alias(key)
-
-
 def _bigint(value: int) -> Column:
     return F.lit(value).cast("bigint")

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
@@ -53,13 +54,14 @@ def start_archive(
     Both outputs use Spark's file sink, so a restart neither loses nor repeats rows. Files close
     with each micro-batch, by default after a minute, or sooner to stay below 1 GiB. A message
     without a class is stored as legitimate; pass ``unlabelled_class=None`` to store null instead,
-    which keeps it out of training.
+    which keeps it out of training. Progress reports count the messages under ``archive``.
     """
     connect_object_store(spark, archive.root)
     messages = source.stream(spark)
     position = POSITION if archive.file_format == "parquet" else ()
     rows = (
         decode(messages, unlabelled_class=unlabelled_class)
+        .observe("archive", F.count("*").alias("messages"), F.count_if("is_typed").alias("archived"))
         .where("is_typed")
         .select(*position, *TRANSACTION, hour_name("sent_at").alias("ingest_hour"))
     )

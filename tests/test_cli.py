@@ -3,10 +3,11 @@
 import pytest
 
 from cardsift import cli
+from cardsift.functions.headers import header
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs.train import read_training_table
 from cardsift.sources.lake import read_lake
-from cardsift.sources.topics import FolderTopic, header
+from cardsift.sources.topics import FolderTopic
 from cardsift.streaming import feed, monitors
 from tests.support import random_rows
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.frames import local_table
+from cardsift.functions.headers import header
 from cardsift.functions.lines import CSV_HEADER, parse_csv_lines
 from cardsift.functions.records import decode
 from cardsift.jobs.publish import PublishReport, load_history, publish_history
@@ -16,7 +17,6 @@ from cardsift.plans.shared_sql import CSV_ROWS
 from cardsift.schema import MESSAGE_KEYS
 from cardsift.sources.history import open_history
 from cardsift.sources.lines import LINE_SCHEMA
-from cardsift.sources.topics import header
 from tests.support import INF, NAN, assert_same_rows
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, collect_small, local_table
 from cardsift.functions import times
+from cardsift.functions.headers import headers
 from cardsift.session import scratch_folder
 from cardsift.sources import storage
 from cardsift.sources.object_store import object_store_settings
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
-from cardsift.sources.topics import FolderTopic, KafkaTopic, from_kafka, headers, open_topic, to_kafka
+from cardsift.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 
 SCHEMA = "day string, n bigint"
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardsift.frames import local_table
+from cardsift.functions.headers import header
 from cardsift.functions.records import decode
 from cardsift.jobs.system import Deployment, LearningService, count_screened, start_screening
 from cardsift.operators.alerts import alert_source
@@ -22,7 +23,6 @@ from cardsift.plans import monitoring
 from cardsift.plans.shared_sql import TRANSACTIONS
 from cardsift.schema import FEATURE_KEYS, FEATURES
 from cardsift.sources.tables import BatchTable
-from cardsift.sources.topics import header
 from cardsift.streaming import feed, monitors, screening
 from cardsift.streaming.archive import start_archive
 from tests.support import INF, NAN, NOON, assert_same_rows, random_rows, record, send, stump
@@ -179,7 +179,9 @@ def test_the_archive_handles_each_message_exactly_once(spark, work, file_format)
 
 def test_an_archive_of_rejects_only_reads_as_empty(spark, work):
     send(work.transactions, ["broken"])
-    start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    job = start_archive(spark, work.transactions, work.archive, work.settings)
+    job.wait()
+    assert job.queries[0].lastProgress.observedMetrics["archive"] == (1, 0)
     assert (work.archive.rows(spark).count(), work.archive.rejects(spark).count()) == (0, 1)
 
 

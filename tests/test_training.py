@@ -4,11 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from cardsift.functions.lines import CSV_HEADER
-from cardsift.functions.numbers import array_of
 from cardsift.jobs import train
 from cardsift.operators import experiments, patterns, training
 from cardsift.operators.forest import LEAF
@@ -17,8 +17,9 @@ from cardsift.plans import features as feature_plans
 from cardsift.plans import screening as screening_plans
 from cardsift.plans import training as plans
 from cardsift.plans.shared_sql import CSV_ROWS, IDENTITY_LIST, SCORABLE, USABLE
-from cardsift.schema import COMPONENTS, FEATURES
+from cardsift.schema import COMPONENTS, FEATURE_KEYS, FEATURES
 from cardsift.sources.lake import Hours
+from cardsift.sources.models import MllibPipeline
 from tests.support import NAN, f1, random_rows, roc_area, row_frame, stump
 
 
@@ -43,13 +44,20 @@ def assert_beats_the_rule(tables, scored, probability: str = "fraud_probability"
     assert f1(labelled[probability] > 0.5, labelled.tx_class) > rule_f1(tables)
 
 
-def test_an_exported_forest_scores_as_mllib_does(spark):
-    rows = random_rows(400)
-    examples = row_frame(spark, rows).withColumn("features", array_to_vector(array_of(FEATURES)))
-    model = RandomForestClassifier(labelCol="tx_class", numTrees=7, maxDepth=8, seed=1).fit(examples)
-    exported = replace(stump(), trees=training._export_trees(spark, model))
-    expected = [row.probability[1] for row in model.transform(examples).sort("row_id").collect()]
-    assert exported.probabilities(matrix(rows)) == pytest.approx(expected, abs=1e-12)
+@pytest.mark.parametrize("centred", [False, True])
+def test_an_imported_pipeline_scores_as_mllib_does(spark, work, centred):
+    rows = [{**row, "v1": 5 + 3 * row["v1"], "v3": 7.0} for row in random_rows(800)]
+    frame = row_frame(spark, rows).withColumnsRenamed(dict(zip(FEATURES, FEATURE_KEYS)))
+    stages = [
+        VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol="values"),
+        StandardScaler(inputCol="values", outputCol="features", withMean=centred),
+        RandomForestClassifier(labelCol="tx_class", numTrees=7, maxDepth=8, seed=1),
+    ]
+    pipeline = Pipeline(stages=stages).fit(frame)
+    pipeline.save(work.output)
+    expected = [row.probability[1] for row in pipeline.transform(frame).sort("row_id").collect()]
+    imported = MllibPipeline(work.output).load(spark)
+    assert imported.probabilities(matrix(rows)) == pytest.approx(expected, abs=1e-12)
 
 
 def test_the_two_recipes_scale_and_grow_differently(spark):
