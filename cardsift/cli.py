@@ -63,7 +63,7 @@ OPTIONS = {
     "seed": dict(type=int, default=SEED, help="the seed of sample and forest (%(default)s)"),
     "earlier_lake": dict(action="append", default=[], help="another lake to learn from"),
     "retrain_seconds": dict(type=float, default=86_400, help="the pause between retrainings"),
-    "plan": dict(choices=sorted(PLANS), required=True, metavar="NAME", help="one of: %(choices)s"),
+    "plan": dict(choices=sorted(PLANS), required=True, metavar="NAME", help="one of the plans below"),
     "data": dict(required=True, help="the folder of exported tables"),
     "save_to": dict(help="a new Parquet folder for the result; otherwise its first rows are printed"),
     "checkpoint": dict(required=True, help="where progress is saved"),
@@ -289,6 +289,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(function):
             for option in OPTION_GROUPS[parameter][1] if parameter in OPTION_GROUPS else [parameter]:
                 subparser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+    report = commands.choices["report"]
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "plans:\n" + "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in PLANS.items())
     return parser
 
 

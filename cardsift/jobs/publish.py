@@ -14,7 +14,7 @@ from cardsift.functions.encoding import encode_transaction
 from cardsift.functions.headers import headers
 from cardsift.functions.lines import is_good_csv_line, parse_csv_lines
 from cardsift.operators.delivery import DELIVERY_SCHEMA
-from cardsift.operators.history import LINE_ID
+from cardsift.operators.history import LINE_ID, good_rows
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
@@ -47,18 +47,17 @@ def publish_history(
     anything is sent. Returns the numbers of ``published`` and ``unpublished`` lines.
     """
     lines = open_history(spark, locations).lines
-    is_good, counts = F.col("status") == "ok", Observation()
-    messages = (
-        parse_csv_lines(lines)
-        .observe(counts, F.count_if(is_good).alias("published"), F.count_if(~is_good).alias("unpublished"))
-        .where(is_good)
-        .select(encode_transaction(missing="NaN").alias("payload"), headers(**dict(zip(LINE_ID, LINE_ID))))
-    )
-    _deliver(messages, topic, report)
-    bad_lines = parse_csv_lines(lines.where(~is_good_csv_line())).select(*LINE_ID, "status", "line")
-    report.unpublished_lines(spark).replace(bad_lines if counts.get["unpublished"] else bad_lines.limit(0))
-    log.info("%(published)d lines published, %(unpublished)d left out", counts.get)
-    return counts.get
+    payload = encode_transaction(missing="NaN").alias("payload")
+    _deliver(good_rows(lines).select(payload, headers(file_name="file_name", line_no="line_no")), topic, report)
+
+    # The lines are counted in this pass, because Kafka's writer does not report observed counts.
+    seen, bad_lines = Observation(), report.unpublished_lines(spark)
+    not_good = lines.observe(seen, F.count("*").alias("lines")).where(~is_good_csv_line())
+    bad_lines.replace(parse_csv_lines(not_good).select(*LINE_ID, "status", "line"))
+    unpublished = bad_lines.read().count()
+    published = seen.get["lines"] - unpublished
+    log.info("%d lines published; %d left out, see %s", published, unpublished, bad_lines.location)
+    return {"published": published, "unpublished": unpublished}
 
 
 def republish_lake(

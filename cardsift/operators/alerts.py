@@ -5,7 +5,7 @@ Each function returns ``payload`` and ``headers``, ready to publish; the headers
 and the message that caused the alert.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def rule_alerts(messages: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> Dat
     return as_rule_alerts(decode(messages, ["Amount"]).where(meets_amount_rule(threshold)))
 
 
-def score_messages(messages: DataFrame, forest: Forest, keys=FEATURE_KEYS) -> DataFrame:
+def score_messages(messages: DataFrame, forest: Forest, keys: Sequence[str] = FEATURE_KEYS) -> DataFrame:
     """Decode and score messages; ``fraud_probability`` is null for those that cannot be scored."""
     return with_probability(decode(messages, keys), forest)
 

@@ -85,9 +85,13 @@ def tune_forest(
 
 
 def compare_class_weights(training: DataFrame, rows: DataFrame, *keep: str) -> DataFrame:
-    """Score the scorable ``rows`` with a plain forest, and with one that weights both classes alike."""
+    """Score the scorable ``rows`` with a plain forest, and with one that weights both classes alike.
+
+    Weights change the verdict only of a leaf that holds both classes. So that a rare fraud is not
+    given a leaf of its own, both forests keep at least five rows in each.
+    """
     usable = training.where(is_usable()).select(*FEATURES, "tx_class")
-    recipes = [FULL, replace(FULL, name="balanced", balanced=True)]
+    recipes = [Recipe("plain", least_leaf_rows=5), Recipe("balanced", least_leaf_rows=5, balanced=True)]
     plain, weighted = concurrently(rows.sparkSession, lambda recipe: fit_forest(usable, recipe), recipes)
     fraud_weight = balancing_weight(plain.rows, plain.frauds) if plain.frauds else None
     return rows.where(is_scorable()).select(

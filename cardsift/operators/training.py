@@ -30,6 +30,7 @@ class Recipe:
     tree_count: int = 20
     max_depth: int = 5
     bins: int = 32
+    least_leaf_rows: int = 1
     features_per_split: str = "sqrt"
     centred: bool = False
     balanced: bool = False
@@ -104,6 +105,7 @@ def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recip
         impurity="gini",
         bootstrap=True,
         weightCol="weight",
+        minInstancesPerNode=recipe.least_leaf_rows,
         minWeightFractionPerNode=least_leaf_share,
         cacheNodeIds=recipe.max_depth > FULL.max_depth,
         seed=recipe.seed,

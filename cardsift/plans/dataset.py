@@ -17,7 +17,14 @@ SHADOW_MODEL = "full"
 
 
 class Dataset:
-    """A folder of Parquet tables, each a file or a folder named ``<table>.parquet``."""
+    """A folder of Parquet tables, each a file or a folder named ``<table>.parquet``.
+
+    * ``tx_messages`` and ``alert_messages``: the two topics, with position, time and payload;
+    * ``delivery_reports`` and ``offset_commits``: the publisher's log and the readers' positions;
+    * ``history_lines``: the numbered lines of the CSV history; ``card_history``: a typed export;
+    * ``lake_rows``: the lake; ``lake_text_lines``: the numbered lines of an old text lake;
+    * ``saved_models`` and ``saved_trees``: the served model and its shadow.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark

@@ -128,7 +128,10 @@ def start_alert_bursts(spark: SparkSession, source: Topic, location: str, settin
 
 
 def read_alert_bursts(spark: SparkSession, location: str) -> DataFrame:
-    """One row per run of alerts without a pause longer than the gap; the last may still grow."""
+    """One row per run of alerts without a pause longer than the gap; the last may still grow.
+
+    The window reads slots, not alerts: at most one per detector and minute, whatever the traffic.
+    """
     in_order = Window.partitionBy("detector").orderBy("window_start")
     previous_end = F.lag(seconds_since(UNIX_EPOCH, "last_sent_at")).over(in_order)
     pause = seconds_since(UNIX_EPOCH, "first_sent_at") - previous_end

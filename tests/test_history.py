@@ -109,6 +109,13 @@ def test_publishing_sends_good_lines_and_reports_the_rest(spark, work, csv_file)
     assert report.unpublished_lines(spark).read().collect() == [("history.csv", 3, "field_count", "oops")]
 
 
+def test_publishing_counts_lines_also_when_none_is_bad_or_good(spark, work, tmp_path):
+    for lines, counts in [([line()], (1, 0)), ([], (0, 0))]:
+        (tmp_path / "history.csv").write_text("\n".join([CSV_HEADER, *lines]))
+        result = publish_history(spark, str(tmp_path / "history.csv"), work.transactions, PublishReport(work.output))
+        assert tuple(result.values()) == counts
+
+
 def test_a_missing_history_publishes_nothing(spark, work):
     with pytest.raises(FileNotFoundError):
         publish_history(spark, work.location("absent.csv"), work.transactions, PublishReport(work.output))
