@@ -14,6 +14,7 @@ number, and gives null for an absent key, a null and a mistyped value alike. So
   becomes ``":1.5"``, so a value's JSON type survives being read as a string.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,19 @@ def decode(
     return messages.select("*", as_columns(_parse(keys, unlabelled_class)))
 
 
+def may_exceed(key: str, threshold: float) -> Column:
+    """A test of the raw ``payload`` that every record passes whose ``key`` is above ``threshold``.
+
+    Searching costs a fraction of parsing. A message is ruled out if it has no escape that could
+    hide the key, and the key is only ever followed by a negative number or one of too few digits.
+    """
+    if not 10 <= threshold < math.inf:
+        return F.lit(True)
+    too_small = rf"-|[0-9]{{1,{len(str(int(threshold))) - 1}}}+(?:\.[0-9]++)?+(?![0-9eE])"
+    payload = F.col("payload")
+    return payload.rlike(rf'"{key}"\s*+:\s*+(?!{too_small})') | payload.contains("\\")
+
+
 def record_fields() -> Column:
     """The top-level fields of a record's ``payload`` in order, repeats included.
 

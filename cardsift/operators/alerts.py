@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.encoding import flag_as_fraud
 from cardsift.functions.headers import header, headers
 from cardsift.functions.numbers import exceeds
-from cardsift.functions.records import decode
+from cardsift.functions.records import decode, may_exceed
 from cardsift.operators.forest import Forest
 from cardsift.operators.scoring import is_flagged, with_probability
 from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, FRAUD_FLAG, IDENTITY, NUMBER_KEYS
@@ -66,9 +66,14 @@ def as_model_alerts(scored: DataFrame, model_name: str, **extra: str | Column) -
     )
 
 
+def large_amounts(messages: DataFrame, threshold: float, keys: Sequence[str] = ("Amount",)) -> DataFrame:
+    """The messages that meet the amount rule, decoded. Most others are dropped without parsing."""
+    return decode(messages.where(may_exceed("Amount", threshold)), keys).where(meets_amount_rule(threshold))
+
+
 def rule_alerts(messages: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
     """Alerts for large amounts. No other key is examined, so a bad one cannot hide an alert."""
-    return as_rule_alerts(decode(messages, ["Amount"]).where(meets_amount_rule(threshold)))
+    return as_rule_alerts(large_amounts(messages, threshold))
 
 
 def score_messages(messages: DataFrame, forest: Forest, keys: Sequence[str] = FEATURE_KEYS) -> DataFrame:

@@ -12,7 +12,7 @@ from cardsift.functions.records import decode
 from cardsift.functions.times import hour_start
 from cardsift.operators import alerts
 from cardsift.operators.scoring import Scorer, fraud_probability, is_flagged, score_with_custom
-from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, IDENTITY, POSITION, POSITION_SCHEMA
+from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, IDENTITY, MESSAGE_KEYS, POSITION, POSITION_SCHEMA
 from cardsift.sources.models import ModelSource, SavedModel
 from cardsift.sources.tables import Batch, BatchTable
 from cardsift.sources.topics import Topic
@@ -137,7 +137,7 @@ def start_first_time_alerts(
     The state holds the transactions alerted so far. A flood of one transaction is first thinned
     out under many salts, so that no single task receives it.
     """
-    large = decode(source.stream(spark)).where(F.col("is_typed") & alerts.meets_amount_rule(threshold))
+    large = alerts.large_amounts(source.stream(spark), threshold, MESSAGE_KEYS).where("is_typed")
     # State keys are compared as bytes; adding zero makes -0.0 equal to 0.0.
     keyed = large.selectExpr(
         *POSITION,

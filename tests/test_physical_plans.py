@@ -53,6 +53,7 @@ def test_the_hot_paths_are_short_enough_for_the_jvm_to_compile(spark, topic):
     lines = spark.read.schema(LINE_SCHEMA).parquet(topic.inputFiles()[0])
     for frame in (
         decode(topic).where("is_typed").where(is_scorable()),
+        alerts.rule_alerts(topic),
         alerts.model_alerts(topic, stump()),
         messages.archive_rejects(topic),
         history.usable_rows(history.good_rows(lines)),

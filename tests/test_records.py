@@ -6,12 +6,14 @@ import random
 import re
 import struct
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardsift.functions.encoding import encode_transaction, flag_as_fraud
 from cardsift.functions.records import decode
+from cardsift.operators.alerts import large_amounts
 from cardsift.operators.messages import archive_rejects, field_census, label_conversions, rejected_messages
 from cardsift.schema import IDENTITY, MESSAGE_KEYS, NUMBER_KEYS, TRANSACTION
 from tests.support import INF, NAN, assert_same_rows, message_frame, record, row_frame
@@ -146,6 +148,16 @@ def test_asking_for_fewer_keys_changes_nothing_about_them(spark):
     assert_same_rows(decode(messages, ["Amount"]).select(columns).collect(), decode(messages).select(columns).collect())
 
 
+@pytest.mark.parametrize("threshold", [-5, 0, 9.5, 10, 999.5, 1000, 2000, 1e20, INF])
+def test_the_search_before_parsing_hides_no_large_amount(spark, threshold):
+    amounts = "-1 0 9.9 10 10.5 99 999.9 999.99999999999999999 1000.1 2000.5 3e3 0.3E+4 25000e-1 1e21 Infinity".split()
+    forms = ['{{"Amount":{}}}', '{{"Amount" \n:\t{} }}', '{{"Amount": 1, "a": {{"Amount": 1}}, "Amount": {}, "b": 1}}']
+    payloads = [*ODD_PAYLOADS, *(form.format(amount) for form in forms for amount in amounts)]
+    numbers = [(parse(payload) or {}).get("Amount") for payload in payloads]
+    expected = {offset for offset, number in enumerate(numbers) if isinstance(number, float) and number > threshold}
+    assert {row.offset_no for row in large_amounts(message_frame(spark, payloads), threshold).collect()} == expected
+
+
 def test_unlabelled_messages_can_stay_unlabelled(spark):
     rows = decode(message_frame(spark, ["{}", '{"Class": null}']), unlabelled_class=None)
     assert [(row.is_typed, row.tx_class) for row in rows.sort("offset_no").collect()] == [(True, None), (False, None)]
