@@ -32,7 +32,8 @@ from cardsift.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_COMPACTED_FILE = 2_000_000
+# About 250 MB, which leaves room for an uneven deal below the limit of a file.
+ROWS_PER_COMPACTED_FILE = 1_000_000
 _FILE_OPTIONS = {"maxRecordsPerFile": MAX_ROWS_PER_FILE["parquet"], "mapreduce.output.basename": "tx"}
 
 

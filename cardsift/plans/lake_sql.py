@@ -1,5 +1,6 @@
 """DuckDB SQL for the lake plans."""
 
+from cardsift.jobs.lake import ROWS_PER_COMPACTED_FILE
 from cardsift.plans.shared_sql import (
     AMOUNT_RULE,
     FEATURE_VALUES,
@@ -49,7 +50,7 @@ WHERE NOT starts_with(file_name, '.') AND starts_with(line, '+I[') AND ends_with
 
 COMPACTED_HOURS_SQL = f"""
 SELECT ingest_hour, count(DISTINCT file_name) AS files_before,
-    CAST(ceil(count(*) / 2000000) AS BIGINT) AS files_after, count(*) AS row_count,
+    CAST(ceil(count(*) / {ROWS_PER_COMPACTED_FILE}) AS BIGINT) AS files_after, count(*) AS row_count,
     count(*) FILTER (tx_class = 1) AS fraud_count, {FINITE_TOTAL} AS amount_total
 FROM lake_rows GROUP BY ingest_hour
 """
