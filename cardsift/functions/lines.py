@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.schema import IDENTITY, MESSAGE_KEYS, TRANSACTION
 
-NUMBER_TEXT = (
-    r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|-?Infinity)"
-)
+NUMBER_TEXT = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|-?Infinity)"
 CSV_HEADER = ",".join(MESSAGE_KEYS)
 
 _CSV_FIELD = f'(?:{NUMBER_TEXT}|"{NUMBER_TEXT}?+")?+'
@@ -49,7 +47,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
     The status is ``ok``, ``field_count`` or ``bad_number``; only ``ok`` lines have values.
     """
-    bare = """replace(trim(TRAILING char(13) FROM line), '"')"""
+    bare = """replace(replace(line, char(13)), '"')"""
     status = f"""CASE WHEN fields IS NOT NULL THEN 'ok'
         WHEN size({_CSV_FIELDS}) = {len(MESSAGE_KEYS)} THEN 'bad_number' ELSE 'field_count' END"""
     return _parse(lines, _GOOD_CSV_LINE, bare, {"status": status, **_doubles(TRANSACTION, missing="")})
@@ -57,7 +55,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
 def parse_old_lake_lines(lines: DataFrame) -> DataFrame:
     """Add the typed transaction of each ``+I[...]`` line; ``tx_class`` is null for other lines."""
-    bare = "replace(substr(line, 4, octet_length(line) - 4), ' ')"
+    bare = "replace(replace(replace(line, '+I['), ']'), ' ')"
     label = f"try_cast(fields[{len(IDENTITY)}] AS INT)"
     return _parse(lines, _OLD_LAKE_LINE, bare, {**_doubles(IDENTITY, missing="null"), "tx_class": label})
 

@@ -8,7 +8,7 @@ key wins.
 number, and gives null for an absent key, a null and a mistyped value alike. So there are two paths:
 
 * Nearly every message is *plain*: one flat object that holds ordinary numbers in the wanted keys.
-  A single ``from_json`` reads it, and two byte searches rule out trailing text and nulls.
+  A single ``from_json`` reads it, and two text searches rule out trailing text and nulls.
 * In any other message, each key and scalar is first rewritten as a *token*, the JSON string
   ``"<bare text>:<quoted text>"``. The number ``1.5`` becomes ``"1.5:"`` and the string ``"1.5"``
   becomes ``":1.5"``, so a value's JSON type survives being read as a string.
@@ -26,9 +26,11 @@ from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed')"""
 
+# The first closing brace must end the text. Counting bytes is several times faster than characters.
 _IS_PLAIN = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
-    AND octet_length(substring_index(payload, '}', 1)) = octet_length(payload) - 1
-    AND is_valid_utf8(payload)"""
+    AND octet_length(payload) - octet_length(substring_index(payload, '}', 1)) = CASE
+        WHEN endswith(payload, '}') THEN 1 WHEN endswith(payload, '}\n') THEN 2 WHEN endswith(payload, '}\r\n') THEN 3
+    END AND is_valid_utf8(payload)"""
 
 # Every quantifier is possessive, so long notes cost neither backtracking nor stack.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'

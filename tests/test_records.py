@@ -34,6 +34,9 @@ ODD_PAYLOADS = [
     '{"Class": " 1 "}',
     '{"Class": "\\t1"}',
     '{"Class": "1\\n"}',
+    '{"Amount": 2500}\n',
+    '{"Amount": 2500}\r\n',
+    '{"Amount": 2500}\n\f',
     '{"amount": 2500, "Amount ": 1}',
     '{"\\u0041mount": 2500}',
     '{"Amount": 1, "Amount": 2500}',

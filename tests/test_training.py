@@ -10,6 +10,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs import train
+from cardsift.jobs.system import Deployment, train_publish_and_screen
 from cardsift.operators import experiments, patterns, training
 from cardsift.operators.forest import LEAF
 from cardsift.operators.training import FULL, SAMPLED, fit_forest
@@ -140,6 +141,19 @@ def test_the_whole_system_accounts_for_every_line(spark, large_tables):
     assert f1(*zip(*verdicts)) > rule_f1(large_tables, "csv_rows", f"WITH {CSV_ROWS}")
 
 
+def test_the_whole_system_on_a_few_odd_lines(spark, work, tmp_path):
+    endings = ["1,0"] * 20 + [",1.9", "1,", "1,3e10", "1,oops"]
+    (tmp_path / "history.csv").write_text("\n".join([CSV_HEADER, *("0," * 29 + ending for ending in endings)]))
+    deployment = Deployment(work.transactions, work.alerts, work.archive, work.settings)
+    lines = train_publish_and_screen(spark, str(tmp_path / "history.csv"), deployment, work.model, work.output)
+    assert lines.sort("line_no").drop("file_name").collect() == [
+        *((line_no, True, 0, True, False) for line_no in range(2, 22)),
+        (22, True, 1, False, False),
+        (23, False, None, True, False),
+        (24, False, None, True, False),
+    ]
+
+
 def test_cross_validation(spark, large_tables):
     scored = plans.forest_cross_validation(spark, large_tables.folder).toPandas()
     assert scored.fold_no.value_counts(normalize=True).between(0.15, 0.25).sum() == 5
@@ -184,6 +198,28 @@ def test_weighting_frauds_up_catches_more_of_them(spark, large_tables):
     assert (frauds.weighted_probability > 0.5).sum() > (frauds.plain_probability > 0.5).sum()
 
 
+def test_without_training_frauds_there_is_no_weight_and_no_alert(spark):
+    training_rows = row_frame(spark, [{"v1": 1.0}, {"v1": 2.0}, {"v1": NAN, "tx_class": 1}])
+    test_rows = row_frame(spark, [{"tx_class": 1}, {"tx_class": 0}, {"v2": None}])
+    compared = experiments.compare_class_weights(training_rows, test_rows, "row_id")
+    assert sorted(compared.collect()) == [(0, None, 0.0, 0.0), (1, None, 0.0, 0.0)]
+    curve = experiments.sample_size_curve(training_rows.where("row_id < 2"), ["row_id"], test_rows, (5, 50))
+    assert curve.collect() == [(5, 0, 0, 2, 0.5, 0.0), (50, 1, 0, 2, 0.5, 0.0)]
+
+
+def test_a_backtest_day_is_tested_with_what_earlier_days_taught(spark):
+    def day(date: str, fraud_value: float) -> list[dict]:
+        """Half of the rows are fraud, and all features give it away."""
+        rows = [{**dict.fromkeys(FEATURES, fraud_value * (2 * label - 1)), "tx_class": label} for label in [0, 1] * 20]
+        return [{**row, "ingest_hour": f"{date}--23"} for row in [*rows, {"v1": NAN}, {"tx_class": 2}]]
+
+    lake_rows = row_frame(spark, day("2025-03-07", 1.0) + day("2025-03-08", 1.0) + day("2025-03-10", -1.0) * 9)
+    assert experiments.backtest_daily_retraining(lake_rows).collect() == [
+        ("2025-03-08", 40, 40, 20, 0, 0, 20, 20),
+        ("2025-03-10", 80, 360, 180, 0, 0, 180, 0),
+    ]
+
+
 def test_sample_size_curve(spark, large_tables):
     [(usable,)] = large_tables.rows(f"WITH {CSV_ROWS} SELECT count(*) FROM csv_rows WHERE {USABLE}")
     curve = plans.sample_size_curve(spark, large_tables.folder).collect()
