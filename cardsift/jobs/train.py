@@ -14,7 +14,7 @@ from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
 from cardsift.operators.sampling import Draw
-from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest
+from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_once
 from cardsift.operators.transactions import merge_examples, training_examples
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
@@ -38,7 +38,7 @@ class Training:
 def train_full(spark: SparkSession, locations: str | Sequence[str], model: SavedModel) -> Training:
     """Fit the small forest on every usable line of the first readable CSV history."""
     lines = open_history(spark, locations).lines
-    fit = fit_forest(usable_rows(good_rows(lines)), FULL)
+    fit = fit_once(usable_rows(good_rows(lines)), FULL)
     return _save(spark, fit, lines.count(), fit.rows, model)
 
 
@@ -55,13 +55,13 @@ def train_sampled(
         draw = Draw(labels, share, LINE_ID, recipe.seed)
     # Only the lines that can be in the sample are parsed a second time.
     sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
-    return _save(spark, fit_forest(sample, recipe), lines.count(), draw.population, model)
+    return _save(spark, fit_once(sample, recipe), lines.count(), draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:
     """Fit the small forest on every usable row that was archived in ``hours``."""
     rows = read_lake(spark, lake, hours)
-    fit = fit_forest(usable_rows(rows), FULL)
+    fit = fit_once(usable_rows(rows), FULL)
     return _save(spark, fit, rows.count(), fit.rows, model)
 
 
@@ -110,7 +110,7 @@ def retrain_and_promote(lake_rows: DataFrame, served: SavedModel, recipe: Recipe
     if not days:
         return None
     is_earlier = F.col("ingest_hour") < days[-1]
-    fit = fit_forest(usable.where(is_earlier), replace(recipe, name=f"retrained-before-{days[-1]}"))
+    fit = fit_once(usable.where(is_earlier), replace(recipe, name=f"retrained-before-{days[-1]}"))
     old, new = measure(as_tallies(usable.where(~is_earlier)), [champion, fit.forest])
     quality = new.average_precision if fit.has_both_classes else None
     promoted = quality is not None and quality > old.average_precision

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsift.frames import cached, collect_small, concurrently, local_table
+from cardsift.frames import collect_small, concurrently, local_table
 from cardsift.functions.numbers import is_fraud_label, is_scorable, is_usable
 from cardsift.functions.times import ingest_day
 from cardsift.operators.alerts import meets_amount_rule
@@ -22,7 +23,7 @@ from cardsift.operators.scoring import (
     score_with_each,
     with_probability,
 )
-from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest
+from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest, fit_once, kept_for_training
 from cardsift.operators.transactions import unseen_transactions
 from cardsift.schema import FEATURES
 
@@ -44,7 +45,7 @@ def cross_validate(rows: DataFrame, *keep: str, folds: int = 5, recipe: Recipe =
     """
     fold = F.expr(f"CAST(pmod(xxhash64({recipe.seed}L, {', '.join(FEATURES)}), {folds}) AS INT)")
     folded = rows.where(is_usable()).withColumn("fold_no", fold)
-    with cached(folded.select(*FEATURES, "tx_class", "fold_no")) as examples:
+    with kept_for_training(folded, "fold_no") as examples:
         forests = concurrently(
             rows.sparkSession,
             lambda fold_no: fit_forest(examples.where(F.col("fold_no") != fold_no), recipe).forest,
@@ -67,7 +68,7 @@ def tune_forest(
     and is the only one fitted. The best average precision wins, and the smaller forest on a tie.
     """
     training, settings = training.where(is_usable()), list(product(sorted(tree_counts), sorted(depths)))
-    fit = fit_forest(training, Recipe("tuned", tree_count=max(tree_counts), max_depth=max(depths)))
+    fit = fit_once(training, Recipe("tuned", tree_count=max(tree_counts), max_depth=max(depths)))
     forests = [fit.forest.part(*setting) for setting in settings]
     results = measure(unseen_transactions(validation.where(is_usable()), training), forests)
     precisions = [None if result.roc_area is None else result.average_precision for result in results]
@@ -90,9 +91,9 @@ def compare_class_weights(training: DataFrame, rows: DataFrame, *keep: str) -> D
     Weights change the verdict only of a leaf that holds both classes. So that a rare fraud is not
     given a leaf of its own, both forests keep at least five rows in each.
     """
-    usable = training.where(is_usable()).select(*FEATURES, "tx_class")
     recipes = [Recipe("plain", least_leaf_rows=5), Recipe("balanced", least_leaf_rows=5, balanced=True)]
-    plain, weighted = concurrently(rows.sparkSession, lambda recipe: fit_forest(usable, recipe), recipes)
+    with kept_for_training(training.where(is_usable())) as usable:
+        plain, weighted = concurrently(rows.sparkSession, lambda recipe: fit_forest(usable, recipe), recipes)
     fraud_weight = balancing_weight(plain.rows, plain.frauds) if plain.frauds else None
     return rows.where(is_scorable()).select(
         *keep,
@@ -107,10 +108,10 @@ def sample_size_curve(
 ) -> DataFrame:
     """The quality of forests fitted on ever larger stratified samples of the same rows."""
     spark = test.sparkSession
-    with cached(usable_rows):
+    with kept_for_training(usable_rows, *id_columns) as rows:
         fits = concurrently(
             spark,
-            lambda percent: fit_forest(stratified_sample(usable_rows, Fraction(percent, 100), id_columns), FULL),
+            lambda percent: fit_forest(stratified_sample(rows, Fraction(percent, 100), id_columns), FULL),
             percents,
         )
     results = measure(as_tallies(test.where(is_usable())), [fit.forest for fit in fits])
@@ -133,7 +134,6 @@ def archived_days(usable_lake_rows: DataFrame) -> list[str]:
 
 def backtest_daily_retraining(lake_rows: DataFrame, recipe: Recipe = FULL) -> DataFrame:
     """For each day but the first: what a model fitted on all earlier days catches, and the rule."""
-    usable = lake_rows.where(is_usable())
     rule, model, fraud = meets_amount_rule(), is_flagged(), is_fraud_label()
     counts = {
         "test_rows": F.lit(True),
@@ -144,11 +144,12 @@ def backtest_daily_retraining(lake_rows: DataFrame, recipe: Recipe = FULL) -> Da
         "model_caught": model & fraud,
     }
 
-    def replay(day: str) -> tuple:
+    def replay(usable: DataFrame, day: str) -> tuple:
         fit = fit_forest(usable.where(F.col("ingest_hour") < day), recipe)
         tested = with_probability(usable.where(F.col("ingest_hour").startswith(day)), fit.forest)
         return day, fit.rows, *tested.agg(*map(F.count_if, counts.values())).first()
 
     schema = ", ".join(["ingest_day string", *(f"{name} bigint" for name in ("training_rows", *counts))])
     spark = lake_rows.sparkSession
-    return local_table(spark, concurrently(spark, replay, archived_days(usable)[1:]), schema)
+    with kept_for_training(lake_rows.where(is_usable()), "ingest_hour") as rows:
+        return local_table(spark, concurrently(spark, partial(replay, rows), archived_days(rows)[1:]), schema)

@@ -1,6 +1,7 @@
 """Fitting a scaler and a random forest as one model, with MLlib."""
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,27 +61,37 @@ def balancing_weight(rows: int, class_rows: int) -> float:
     return rows / (2 * class_rows)
 
 
+def kept_for_training(usable_rows: DataFrame, *also: str) -> AbstractContextManager[DataFrame]:
+    """Cache the columns that fitting needs. A fit takes four passes, and several fits can share it."""
+    return cached(usable_rows.select(*FEATURES, "tx_class", *also))
+
+
 def fit_forest(usable_rows: DataFrame, recipe: Recipe) -> Fit:
     """Fit scaler and forest on rows that are all usable.
 
     With one class only, the model always predicts that class; without rows, it never alerts. As
     always with MLlib, the trees depend on how the rows are partitioned as well as on the seed.
     """
-    with cached(usable_rows.selectExpr(*FEATURES, "CAST(tx_class AS DOUBLE) AS label")) as rows:
-        moments = Moments(rows, (*FEATURES, "label"))
-        scaler = moments.scaler(recipe.centred)
-        count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
-        if frauds in (0, count):
-            trees = (_constant_tree(1.0 if frauds else 0.0),)
-        else:
-            weight = F.lit(1.0)
-            if recipe.balanced:
-                fraud, legitimate = (balancing_weight(count, n) for n in (frauds, count - frauds))
-                weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
-            trees = _grow_trees(with_enough_tasks(rows, count), scaled_features(scaler), weight, recipe)
+    rows = usable_rows.selectExpr(*FEATURES, "CAST(tx_class AS DOUBLE) AS label")
+    moments = Moments(rows, (*FEATURES, "label"))
+    scaler = moments.scaler(recipe.centred)
+    count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
+    if frauds in (0, count):
+        return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
+    weight = F.lit(1.0)
+    if recipe.balanced:
+        fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
+        weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
+    trees = _grow_trees(with_enough_tasks(rows, count), scaled_features(scaler), weight, recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 
+def fit_once(usable_rows: DataFrame, recipe: Recipe) -> Fit:
+    """``fit_forest`` for rows that no other fit needs."""
+    with kept_for_training(usable_rows) as rows:
+        return fit_forest(rows, recipe)
+
+
 def with_enough_tasks(rows: DataFrame, row_count: int) -> DataFrame:
     """Split rows for an iterative fit, if they come in too few partitions to occupy the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
