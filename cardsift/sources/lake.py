@@ -1,5 +1,6 @@
 """The lake: typed transactions in one folder per ``ingest_hour`` (``yyyy-MM-dd--HH``)."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ class Hours:
     first: str | None = None
     last: str | None = None
 
+    def __post_init__(self):
+        for bound in filter(None, (self.first, self.last)):
+            if not re.fullmatch(r"\d{4}-\d\d-\d\d--\d\d", bound):
+                raise ValueError(f"expected an hour as yyyy-MM-dd--HH, got {bound}")
+
     @classmethod
     def of_day(cls, day: str) -> "Hours":
         return cls(f"{day}--00", f"{day}--23")

@@ -6,7 +6,7 @@ from cardsift import cli
 from cardsift.functions.headers import header
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs.train import read_training_table
-from cardsift.sources.lake import read_lake
+from cardsift.sources.lake import Hours, read_lake
 from cardsift.sources.topics import FolderTopic
 from cardsift.streaming import feed, monitors
 from tests.support import random_rows
@@ -55,6 +55,46 @@ def test_from_csv_to_alerts_and_back_to_a_model(spark, tmp_path, run):
     assert served.select(header("model_version", "int")).distinct().collect() == [(2,)]
 
 
+def test_jobs_and_maintenance_on_exported_tables(spark, tmp_path, run, data_root):
+    data, stream = data_root / "sf0.001", "--checkpoint @progress --drain"
+    lake = f"--lake {data}/lake_rows.parquet --last-hour 2025-03-07--23"
+    for line in [
+        f"import-model --scalers {data}/saved_models.parquet --trees {data}/saved_trees.parquet --name full --model @m",
+        f"copy-lake {lake} --bucket @bucket",
+        f"backfill-alerts {lake} --model @m --output @backfill",
+        f"promote {lake} --model @m",
+        "republish --lake @bucket/raw/transactions --sink @replay",
+        f"rule-alerts --source @replay --sink @alerts --threshold 50 --once {stream}",
+        f"model-alerts --source @replay --sink @alerts --model @m {stream}",
+        f"archive --source @replay --bucket @again --keep-unlabelled {stream}",
+        "deduplicate-lake --lake @again/raw/transactions --output @distinct",
+        f"resume-feed --source @alerts --commits {data}/offset_commits.parquet --output @feed {stream}",
+        f"monitor-alerts --source @alerts --output @bursts {stream}",
+        f"migrate-lake --lake {data}/lake_text_lines.parquet --output @migrated --report @unconverted",
+        "load-history --csv @history.csv --output @typed",
+    ]:
+        assert run(line) == 0, line
+    first_day = read_lake(spark, f"{data}/lake_rows.parquet", Hours.of_day("2025-03-07"))
+    distinct = read_lake(spark, f"{tmp_path}/distinct")
+    assert distinct.groupBy().sum("copy_count").first()[0] == first_day.count()
+    bursts = monitors.read_alert_bursts(spark, f"{tmp_path}/bursts").groupBy("detector").sum("alert_count")
+    alerts = {"model": 0, **dict(bursts.collect())}
+    assert alerts["rule"] == distinct.where("amount > 50 AND NOT isnan(amount)").count()
+    assert alerts["model"] == read_lake(spark, f"{tmp_path}/backfill").count()
+    assert feed.resumed_feed_tables(spark, f"{tmp_path}/feed")[0].read().count() == sum(alerts.values())
+
+
+def test_one_command_runs_every_stage(run, capsys):
+    places = "--source @transactions --sink @alerts --bucket @bucket --model @model --report @report"
+    assert run(f"run-all --csv @history.csv {places} --checkpoint @progress") == 0
+    assert "alerted" in capsys.readouterr().out
+
+
+def test_a_day_is_not_taken_for_an_hour(run, caplog):
+    assert run("compact-lake --lake @lake --output @compacted --last-hour 2025-03-07") == 1
+    assert "yyyy-MM-dd--HH" in caplog.text
+
+
 def test_a_missing_input_is_a_message_and_a_failure(run, caplog):
     assert run("train-full --csv @absent.csv --model @model") == 1
     assert "no history can be read" in caplog.text
