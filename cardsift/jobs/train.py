@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import cached, local_table
+from cardsift.functions.lines import parse_csv_lines
 from cardsift.functions.numbers import is_usable
 from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
 from cardsift.operators.sampling import Draw
-from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_once
+from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, fit_once, kept_for_training
 from cardsift.operators.transactions import merge_examples, training_examples
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
@@ -37,9 +38,10 @@ class Training:
 
 def train_full(spark: SparkSession, locations: str | Sequence[str], model: SavedModel) -> Training:
     """Fit the small forest on every usable line of the first readable CSV history."""
-    lines = open_history(spark, locations).lines
-    fit = fit_once(usable_rows(good_rows(lines)), FULL)
-    return _save(spark, fit, lines.count(), fit.rows, model)
+    # Unusable lines are kept too, so that counting them does not read the files again.
+    with kept_for_training(parse_csv_lines(open_history(spark, locations).lines)) as rows:
+        fit = fit_forest(usable_rows(rows), FULL)
+        return _save(spark, fit, rows.count(), fit.rows, model)
 
 
 def train_sampled(
@@ -51,11 +53,12 @@ def train_sampled(
 ) -> Training:
     """Fit the deep forest on a stratified sample of the usable lines."""
     lines = open_history(spark, locations).lines
-    with cached(usable_rows(good_rows(lines)).select(*LINE_ID, "tx_class")) as labels:
-        draw = Draw(labels, share, LINE_ID, recipe.seed)
+    label = F.when(is_usable(), F.col("tx_class").cast("int")).alias("tx_class")
+    with cached(parse_csv_lines(lines).select(*LINE_ID, label)) as labels:
+        draw, line_count = Draw(labels, share, LINE_ID, recipe.seed), labels.count()
     # Only the lines that can be in the sample are parsed a second time.
     sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
-    return _save(spark, fit_once(sample, recipe), lines.count(), draw.population, model)
+    return _save(spark, fit_once(sample, recipe), line_count, draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:

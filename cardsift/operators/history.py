@@ -17,7 +17,8 @@ def good_rows(lines: DataFrame) -> DataFrame:
 
 def usable_rows(rows: DataFrame) -> DataFrame:
     """The rows from which a model can learn, with an integer class."""
-    return rows.where(is_usable()).withColumn("tx_class", F.col("tx_class").cast("int"))
+    # A later filter on the class may be evaluated first, when NaN has not been ruled out yet.
+    return rows.where(is_usable()).withColumn("tx_class", F.col("tx_class").try_cast("int"))
 
 
 def count_rows(lines: DataFrame) -> DataFrame:

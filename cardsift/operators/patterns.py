@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.frames import cached, concurrently, local_table
 from cardsift.functions.numbers import array_of, double_literal, is_fraud_label, is_scorable, is_usable
 from cardsift.operators.features import Moments
-from cardsift.operators.training import BINARY_LABEL, with_enough_tasks
+from cardsift.operators.training import BINARY_LABEL, kept_for_training, with_enough_tasks
 from cardsift.schema import COMPONENTS, FEATURE_KEYS, FEATURES, SEED
 
 _MAX_ITERATIONS = 500
@@ -27,7 +27,7 @@ def logistic_baseline(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
     there is no minimum, and no rows are returned.
     """
     terms = []
-    with cached(rows.where(is_usable()).select(*FEATURES, "tx_class")) as usable:
+    with kept_for_training(rows.where(is_usable())) as usable:
         moments = Moments(usable, (*FEATURES, "tx_class"))
         if moments.population_stds[-1] > 0:
             examples = with_enough_tasks(usable, moments.row_count).select(

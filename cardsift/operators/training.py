@@ -61,9 +61,9 @@ def balancing_weight(rows: int, class_rows: int) -> float:
     return rows / (2 * class_rows)
 
 
-def kept_for_training(usable_rows: DataFrame, *also: str) -> AbstractContextManager[DataFrame]:
+def kept_for_training(rows: DataFrame, *also: str) -> AbstractContextManager[DataFrame]:
     """Cache the columns that fitting needs. A fit takes four passes, and several fits can share it."""
-    return cached(usable_rows.select(*FEATURES, "tx_class", *also))
+    return cached(rows.select(*FEATURES, "tx_class", *also))
 
 
 def fit_forest(usable_rows: DataFrame, recipe: Recipe) -> Fit:

@@ -135,7 +135,7 @@ def training_examples(rows: DataFrame, origin: str) -> DataFrame:
     """The usable rows of the ``history`` or the ``lake`` in the form of the training table."""
     last_hour = F.col("ingest_hour") if origin == "lake" else F.lit(None).cast("string")
     return rows.where(is_usable()).select(
-        *IDENTITY, F.col("tx_class").cast("int"), F.lit(origin).alias("origin"), last_hour.alias("last_hour")
+        *IDENTITY, F.col("tx_class").try_cast("int"), F.lit(origin).alias("origin"), last_hour.alias("last_hour")
     )
 
 

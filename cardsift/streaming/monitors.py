@@ -219,6 +219,7 @@ def start_frequent_amounts(
             .orderBy(*largest_first)
             .limit(AMOUNT_COUNTERS + 2)
         )
+        # This window sees only the limited rows: the total, the counters, and the first one too many.
         whole = Window.orderBy(*largest_first).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         surplus = F.coalesce(F.nth_value(count, AMOUNT_COUNTERS + 2).over(whole), F.lit(0))
         reduced = top.withColumn("messages", F.when(amount.isNull(), count).otherwise(count - surplus))

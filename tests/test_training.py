@@ -1,6 +1,7 @@
 """Fitted models are measured on rows that they never saw, and against the amount rule."""
 
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -94,6 +95,13 @@ def test_training_falls_back_and_counts_what_it_leaves_out(spark, work, tmp_path
     assert (result.fit.rows, result.unusable_rows, work.model.version(spark)) == (1, 3, 1)
 
 
+def test_a_sample_is_drawn_from_the_usable_lines_only(spark, work, tmp_path):
+    endings = ["1,0"] * 30 + ["1,1"] * 10 + ["1,NaN", "1,3e10", "Infinity,1", "oops,1"] * 5
+    (tmp_path / "history.csv").write_text("\n".join([CSV_HEADER, *("0," * 29 + ending for ending in endings)]))
+    result = train.train_sampled(spark, str(tmp_path / "history.csv"), work.model, Fraction(1, 2), FULL)
+    assert (result.fit.rows, result.fit.frauds, result.unusable_rows) == (20, 5, 20)
+
+
 def test_nothing_is_saved_without_usable_input(spark, work, tmp_path):
     (tmp_path / "empty.csv").write_text(CSV_HEADER)
     with pytest.raises(FileNotFoundError):
