@@ -26,7 +26,6 @@ from cardsift.sources.lake import (
     read_old_lake_lines,
 )
 from cardsift.sources.models import ModelSource
-from cardsift.sources.object_store import connect_object_store
 from cardsift.sources.storage import require_apart
 from cardsift.sources.tables import VersionedTable
 
@@ -38,7 +37,6 @@ _FILE_OPTIONS = {"maxRecordsPerFile": MAX_ROWS_PER_FILE["parquet"], "mapreduce.o
 
 
 def _output(spark: SparkSession, source: str, target: str) -> VersionedTable:
-    connect_object_store(spark, source, target)
     require_apart(spark, source, target)
     return VersionedTable(spark, target)
 
@@ -68,6 +66,7 @@ def _hour_digests(rows: DataFrame) -> dict[str, str]:
 def copy_lake(spark: SparkSession, lake: str, bucket: str, hours: Hours = ALL_HOURS) -> str:
     """Copy the lake below ``raw/transactions`` in a bucket or folder, and return that location.
 
+    For an ``s3a://`` bucket, endpoint and keys come from the environment (see ``object_store``).
     Only hours that differ from the last copy are written, without a shuffle. They are read back
     and compared with the source before they count.
     """

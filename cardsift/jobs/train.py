@@ -1,4 +1,7 @@
-"""Jobs that fit a model and save it where the model alert job loads it."""
+"""Jobs that fit a model and save it where the model alert job loads it.
+
+Inputs and models may lie in an object store, whose endpoint and keys come from the environment.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -20,7 +23,6 @@ from cardsift.operators.transactions import merge_examples, training_examples
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.models import SavedModel
-from cardsift.sources.object_store import connect_object_store
 from cardsift.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -73,7 +75,6 @@ def _save(spark: SparkSession, fit: Fit, rows: int, usable: int, model: SavedMod
         raise ValueError(f"none of the {rows} rows is usable; {model.location} is left as it was")
     if not fit.has_both_classes:
         log.warning("the training rows lack a class, so the model always predicts the other")
-    connect_object_store(spark, model.location)
     model.save(spark, fit.forest)
     log.info("saved a model of %d rows (%d frauds); %d were not usable", fit.rows, fit.frauds, rows - usable)
     return Training(fit, rows - usable)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.sources.lines import read_line_table, read_text_lines
-from cardsift.sources.object_store import connect_object_store
 from cardsift.sources.storage import Path, require
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,6 @@ def open_history(spark: SparkSession, locations: str | Sequence[str]) -> History
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
-    connect_object_store(spark, location)
     path = require(spark, location, "CSV history")
     if path.location.endswith(".parquet"):
         lines = read_line_table(spark, path)

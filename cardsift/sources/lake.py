@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardsift.schema import POSITION_SCHEMA, TRANSACTION_SCHEMA
 from cardsift.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
-from cardsift.sources.object_store import connect_object_store
 from cardsift.sources.storage import require, spread
 from cardsift.sources.tables import VersionedTable
 
@@ -61,7 +60,6 @@ def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name
 
     With ``name_files``, ``file_name`` is the row's file, unless the table has recorded another.
     """
-    connect_object_store(spark, location)
     path = require(spark, location, "lake")
     table = VersionedTable(spark, location)
     snapshot = table.snapshot()
@@ -93,7 +91,6 @@ def read_old_lake_lines(spark: SparkSession, location: str) -> DataFrame:
     The location holds ``<hour>/<file>``; if its own name ends in ``.parquet``, it is a table of
     those lines instead. Files whose names start with a dot were never finished.
     """
-    connect_object_store(spark, location)
     path = require(spark, location, "old lake")
     if path.location.endswith(".parquet"):
         lines = read_line_table(spark, path, f"ingest_hour string, {LINE_SCHEMA}")

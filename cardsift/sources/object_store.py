@@ -29,9 +29,9 @@ def object_store_settings(environment: Mapping[str, str] = os.environ) -> dict[s
     return {**settings, "fs.s3a.path.style.access": "true"}
 
 
-def connect_object_store(spark: SparkSession, *locations: str) -> None:
-    """Give a running session the store's settings if any of the locations needs them."""
-    if any(location.startswith("s3a://") for location in locations):
+def connect_object_store(spark: SparkSession, location: str) -> None:
+    """Give a running session the store's settings if the location needs them."""
+    if location.startswith("s3a://"):
         hadoop = spark.sparkContext._jsc.hadoopConfiguration()
         for setting, value in object_store_settings().items():
             hadoop.set(setting, value)

@@ -5,14 +5,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.sources.object_store import connect_object_store
+
 _SPREAD_FROM_BYTES = 2 * 2**20
 _SPREAD_UP_TO_BYTES = 2**30
 
 
 class Path:
-    """A file or folder on the file system that its URI names."""
+    """A file or folder on the file system that its URI names. An object store is set up on the way."""
 
     def __init__(self, spark: SparkSession, location: str):
+        connect_object_store(spark, location)
         self._spark = spark
         self.location = location.rstrip("/")
         self._path = self._java("org.apache.hadoop.fs.Path")(self.location)

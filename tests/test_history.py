@@ -93,6 +93,19 @@ def test_the_first_readable_location_is_used(spark, tmp_path):
         open_history(spark, locations[:2])
 
 
+def test_a_store_that_cannot_be_reached_is_passed_over(spark, csv_file, monkeypatch):
+    # The endpoint is made up for the test, and the file system's class is made not to exist.
+    monkeypatch.setenv("AWS_ENDPOINT_URL", "http://store.invalid")
+    spark.conf.set("fs.s3a.impl", "no.such.FileSystem")
+    try:
+        history = open_history(spark, ["s3a://bucket/history.csv", csv_file])
+    finally:
+        spark.conf.unset("fs.s3a.impl")
+    assert history.location == csv_file and "no.such.FileSystem" in history.passed_over["s3a://bucket/history.csv"]
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    assert (hadoop.get("fs.s3a.endpoint"), hadoop.get("fs.s3a.path.style.access")) == ("http://store.invalid", "true")
+
+
 @pytest.fixture
 def csv_file(tmp_path) -> str:
     path = tmp_path / "history.csv"
