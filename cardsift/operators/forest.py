@@ -12,6 +12,7 @@ import numpy as np
 # Tasks receive the whole model, at 28 bytes a node.
 MAX_NODES = 8_000_000
 LEAF = -1
+_ROWS_WORTH_SPLITTING = 128
 
 
 class BrokenModel(ValueError):
@@ -64,34 +65,39 @@ class Tree:
     def child(self, nodes: np.ndarray, values: np.ndarray | float) -> np.ndarray:
         return np.where(values <= self.thresholds[nodes], self.left_nodes[nodes], self.right_nodes[nodes])
 
-    def steps(self, scaled: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Walk all transactions down together: ``(rows, nodes, features, children)`` per level."""
-        rows = np.arange(scaled.shape[1] if self.split_features[0] != LEAF else 0)
-        nodes = np.zeros_like(rows)
-        while len(rows):
+    def steps(self, scaled: np.ndarray, starts: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Walk all transactions down together, from the root or each from its own node.
+
+        Yields ``(rows, nodes, features, children)`` for those that move, level by level.
+        """
+        rows = np.arange(scaled.shape[1])
+        nodes = np.zeros_like(rows) if starts is None else starts
+        while (inner := self.split_features[nodes] != LEAF).any():
+            rows, nodes = rows[inner], nodes[inner]
             features = self.split_features[nodes]
             children = self.child(nodes, scaled[features, rows])
             yield rows, nodes, features, children
-            inner = self.split_features[children] != LEAF
-            rows, nodes = rows[inner], children[inner]
+            nodes = children
 
     def leaf_shares(self, scaled: np.ndarray) -> np.ndarray:
         """The fraud share of the leaf that each transaction reaches.
 
-        This is the hot path, so it splits the row numbers node by node, which takes half the
-        look-ups of ``steps``.
+        This is the hot path. Where many rows pass one node, splitting them there takes half the
+        look-ups of ``steps``, which then finishes all the small groups at once.
         """
-        shares = np.empty(scaled.shape[1])
-        pending = [(0, np.arange(len(shares)))]
+        reached = np.empty(scaled.shape[1], dtype=int)
+        pending = [(0, np.arange(len(reached)))]
         while pending:
             node, rows = pending.pop()
             feature = self.split_features[node]
-            if feature == LEAF:
-                shares[rows] = self.fraud_shares[node]
-            elif len(rows):
+            if feature == LEAF or len(rows) < _ROWS_WORTH_SPLITTING:
+                reached[rows] = node
+            else:
                 left = scaled[feature].take(rows) <= self.thresholds[node]
                 pending += (self.left_nodes[node], rows[left]), (self.right_nodes[node], rows[~left])
-        return shares
+        for rows, _, _, children in self.steps(scaled, reached):
+            reached[rows] = children
+        return self.fraud_shares[reached]
 
     def cut(self, depth: int) -> "Tree":
         """The tree as it was when it had grown to ``depth``."""

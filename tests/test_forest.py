@@ -43,7 +43,7 @@ def case():
     random = np.random.default_rng(5)
     scaler = Scaler(stump().scaler.feature_names, np.arange(29.0), np.full(29, 2.0))
     model = Forest("random", scaler, tuple(random_tree(random, depth) for depth in (0, 1, 3, 6, 7, 12, 12)))
-    scaled = random.integers(-10, 11, size=(200, 29)) / 4
+    scaled = random.integers(-10, 11, size=(1000, 29)) / 4
     return model, scaled * scaler.scales + scaler.centers, scaled
 
 
