@@ -26,11 +26,14 @@ from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed')"""
 
-# The first closing brace must end the text. Counting bytes is several times faster than characters.
+# The first closing brace must end the text, but for a line break. Bytes are counted because that
+# is several times faster than counting characters.
 _IS_PLAIN = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT contains(payload, 'null')
     AND octet_length(payload) - octet_length(substring_index(payload, '}', 1)) = CASE
-        WHEN endswith(payload, '}') THEN 1 WHEN endswith(payload, '}\n') THEN 2 WHEN endswith(payload, '}\r\n') THEN 3
-    END AND is_valid_utf8(payload)"""
+        WHEN endswith(payload, '}') THEN 1
+        WHEN endswith(CAST(payload AS BINARY), X'7D0A') THEN 2
+        WHEN endswith(CAST(payload AS BINARY), X'7D0D0A') THEN 3 END
+    AND is_valid_utf8(payload)"""
 
 # Every quantifier is possessive, so long notes cost neither backtracking nor stack.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'
