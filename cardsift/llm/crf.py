@@ -28,7 +28,7 @@ class ChainModel:
         labels, label = [], on > off
         for sources in reversed(came_from_on):
             labels.append(label)
-            label = sources[label]
+            label = sources[int(label)]
         return labels[::-1]
 
 
