@@ -24,6 +24,7 @@ from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '2147483647', 'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'malformed')"""
 
 # The first closing brace must end the text, but for a line break. Bytes are counted because that
@@ -39,7 +40,13 @@ _IS_PLAIN = """plain.malformed IS NULL AND startswith(payload, '{') AND NOT cont
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE = rf"(?<![\w.+-])({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)"
-_TOKENIZED = f"""regexp_replace(payload, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
+# The JSON parser refuses keys of over 50,000 bytes, and no option lifts that. Such a key is none of
+# ours, so a valid one is cut short.
+_KEY_CHAR = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_KEY = rf'("{_KEY_CHAR}{{8000}}+){_KEY_CHAR}*+("\s*+:)'
+_SHORT_KEYS = f"""if(octet_length(payload) < 40000, payload,
+    regexp_replace(payload, r'(?s){_LONG_KEY}|({_QUOTED})', '$1$2$3'))"""
+_TOKENIZED = f"""regexp_replace({_SHORT_KEYS}, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
 _INTEGER_STRING_TOKEN = r"\A: *+[+-]?[0-9]++ *+\z"
 
 
@@ -82,10 +89,12 @@ def record_fields() -> Column:
     """The top-level fields of a record's ``payload`` in order, repeats included.
 
     Each has a ``field_name`` and a ``value_type``: its JSON type, but ``non_finite`` for NaN and
-    the infinities.
+    the infinities. In a long message, a name is cut after 8,000 characters.
     """
     field = struct_of({"field_name": "substr(entry.key, 2)", "value_type": _token_type("entry.value")})
-    return F.expr(f"transform(map_entries(from_json({_TOKENIZED}, 'map<string, string>')), entry -> {field})")
+    return F.expr(
+        f"transform(map_entries(from_json({_TOKENIZED}, 'map<string, string>', {_STRICT_JSON})), entry -> {field})"
+    )
 
 
 def _token_number(token: str) -> str:

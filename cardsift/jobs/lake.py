@@ -1,45 +1,39 @@
-"""Jobs that maintain the lake. Each writes beside its input, which it leaves as it is.
+"""Jobs that maintain the lake. All but the correction of labels write beside their input.
 
-A run takes effect only when it is complete, and replaces just the hours in its range. So any of
-these jobs can be stopped and run again. Read the results with ``read_lake``.
+Their results are plain folders of Parquet files, one per hour. A run replaces just the hours in its
+range, each as a whole, so any of these jobs can be stopped and run again.
 """
 
 import logging
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import collect_small, local_table
+from cardsift.frames import collect_small, materialize
 from cardsift.functions.lines import parse_old_lake_lines
+from cardsift.functions.numbers import is_labelled
 from cardsift.operators.lake_reports import row_hash
 from cardsift.operators.scoring import is_flagged, with_probability
 from cardsift.operators.transactions import deduplicate
-from cardsift.schema import TRANSACTION
+from cardsift.schema import IDENTITY, TRANSACTION
+from cardsift.sources.folders import recover
 from cardsift.sources.lake import (
     ALL_HOURS,
-    MAX_ROWS_PER_FILE,
+    ROWS_PER_FILE,
     TRANSACTIONS_FOLDER,
     Hours,
+    hour_sizes,
+    in_files,
     read_lake,
     read_old_lake_lines,
+    replace_hours,
 )
 from cardsift.sources.models import ModelSource
-from cardsift.sources.storage import require_apart
-from cardsift.sources.tables import VersionedTable
+from cardsift.sources.storage import Path, require, require_apart
 
 log = logging.getLogger(__name__)
 
-# About 250 MB, which leaves room for an uneven deal below the limit of a file.
-ROWS_PER_COMPACTED_FILE = 1_000_000
-_FILE_OPTIONS = {"maxRecordsPerFile": MAX_ROWS_PER_FILE["parquet"], "mapreduce.output.basename": "tx"}
-
-
-def _output(spark: SparkSession, source: str, target: str) -> VersionedTable:
-    require_apart(spark, source, target)
-    return VersionedTable(spark, target)
-
 
 def _by_hour(rows: DataFrame) -> DataFrame:
     """Gather each hour's rows for writing; Spark shares an outsized hour among several tasks."""
@@ -52,10 +46,6 @@ def _require_equal(expected: Mapping, written: Mapping, target: str) -> None:
         raise RuntimeError(f"{len(wrong)} hours of {target} differ from their source, first {wrong[0]}")
 
 
-def _hour_sizes(rows: DataFrame) -> dict[str, int]:
-    return dict(collect_small(rows.groupBy("ingest_hour").count(), "hours"))
-
-
 def _hour_digests(rows: DataFrame) -> dict[str, str]:
     """Per hour, its row count and a checksum that does not depend on the order of the rows."""
     checksum = F.sum(row_hash(TRANSACTION).cast("decimal(38, 0)"))
@@ -67,72 +57,54 @@ def copy_lake(spark: SparkSession, lake: str, bucket: str, hours: Hours = ALL_HO
     """Copy the lake below ``raw/transactions`` in a bucket or folder, and return that location.
 
     For an ``s3a://`` bucket, endpoint and keys come from the environment (see ``object_store``).
-    Only hours that differ from the last copy are written, without a shuffle. They are read back
-    and compared with the source before they count.
+    Only hours in which the copy differs are written, without a shuffle. They are read back and
+    compared with the source before they count.
     """
-    copy = _output(spark, lake, f"{bucket.rstrip('/')}/{TRANSACTIONS_FOLDER}")
-    rows, before = read_lake(spark, lake, hours), copy.snapshot()
+    copy = f"{bucket.rstrip('/')}/{TRANSACTIONS_FOLDER}"
+    require_apart(spark, lake, copy)
+    rows = read_lake(spark, lake, hours)
     digests = _hour_digests(rows)
-    unchanged = {hour for hour, digest in digests.items() if before.notes.get(hour) == digest}
+    copied = _hour_digests(read_lake(spark, copy, hours)) if Path(spark, copy).exists() else {}
+    unchanged = {hour for hour, digest in digests.items() if copied.get(hour) == digest}
     changed = {hour: digest for hour, digest in digests.items() if hour not in unchanged}
-    outside = {hour: digest for hour, digest in before.notes.items() if not hours.covers(hour)}
-    copy.replace(
+    replace_hours(
         rows.where(F.col("ingest_hour").isin(list(changed))) if unchanged else rows,
-        "ingest_hour",
-        scope=lambda hour: hours.covers(hour) and hour not in unchanged,
-        audit=lambda written: _require_equal(changed, _hour_digests(written), copy.location),
-        options=_FILE_OPTIONS,
-        notes=outside | digests,
-        base=before,
+        copy,
+        replaces=lambda hour: hours.covers(hour) and hour not in unchanged,
+        audit=lambda written: _require_equal(changed, _hour_digests(written), copy),
     )
-    log.info("copied %d hours to %s; %d were there already", len(changed), copy.location, len(unchanged))
-    return copy.location
+    log.info("copied %d hours to %s; %d were there already", len(changed), copy, len(unchanged))
+    return copy
 
 
 def compact_lake(
-    spark: SparkSession,
-    lake: str,
-    target: str,
-    hours: Hours = ALL_HOURS,
-    rows_per_file: int = ROWS_PER_COMPACTED_FILE,
-) -> None:
-    """Rewrite each hour as few, large files, and check its row count before the result counts.
-
-    An hour is dealt out over as many files as it needs, so a huge one is written by many tasks.
-    A row's file follows from its values and its source task: that parts identical rows too, and
-    comes out the same when a lost task is run again.
-    """
-    compacted = _output(spark, lake, target)
+    spark: SparkSession, lake: str, target: str, hours: Hours = ALL_HOURS, rows_per_file: int = ROWS_PER_FILE
+) -> dict[str, int]:
+    """Rewrite each hour as few, large files, checking its row count first; return its number of old files."""
+    require_apart(spark, lake, target)
     rows = read_lake(spark, lake, hours, name_files=True)
-    sizes = _hour_sizes(rows)
-    files = {hour: math.ceil(size / rows_per_file) for hour, size in sizes.items()}
-    plan = F.broadcast(local_table(spark, files.items(), "ingest_hour string, files int"))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / rows_per_file))
-    dealt = (
-        rows.withColumn("lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(plan, "ingest_hour")
-        .repartition(tasks, "ingest_hour", F.pmod("lot", "files"))
-        .drop("lot", "files", "file_name")
-    )
-    compacted.replace(
-        dealt,
-        "ingest_hour",
-        scope=hours.covers,
-        audit=lambda written: _require_equal(sizes, _hour_sizes(written), target),
-        options=_FILE_OPTIONS,
+    per_file = rows.groupBy("ingest_hour", "file_name").count()
+    old = collect_small(per_file.groupBy("ingest_hour").agg(F.sum("count"), F.count("*")), "hours")
+    sizes = {hour: size for hour, size, _ in old}
+    replace_hours(
+        in_files(rows.drop("file_name"), sizes, rows_per_file),
+        target,
+        hours.covers,
+        audit=lambda written: _require_equal(sizes, hour_sizes(written), target),
     )
+    return {hour: files for hour, _, files in old}
 
 
 def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> None:
-    """Write a lake with one row per transaction, which replaces any earlier result as a whole."""
-    rows = _by_hour(deduplicate(read_lake(spark, lake)))
-    _output(spark, lake, target).replace(rows, "ingest_hour", options=_FILE_OPTIONS)
+    """Write a lake with one row per transaction and its ``copy_count``, in place of any earlier result."""
+    require_apart(spark, lake, target)
+    replace_hours(_by_hour(deduplicate(read_lake(spark, lake))), target)
 
 
 def migrate_text_lake(spark: SparkSession, old_lake: str, target: str, rejects: str, hours: Hours = ALL_HOURS) -> None:
     """Convert a lake whose ``.parquet`` files hold ``+I[...]`` text into real Parquet.
 
-    Rows keep their old file and line number, and so do the lines that do not convert.
+    Rows keep their old ``file_name`` and ``line_no``, and so do the lines that do not convert.
     """
     lines = parse_old_lake_lines(hours.select(read_old_lake_lines(spark, old_lake)))
     converts = F.col("tx_class").isNotNull()
@@ -140,15 +112,52 @@ def migrate_text_lake(spark: SparkSession, old_lake: str, target: str, rejects:
         rejects: lines.where(~converts).drop(*TRANSACTION),
         target: lines.where(converts).drop("line"),
     }.items():
-        table = _output(spark, old_lake, location)
-        table.replace(_by_hour(rows), "ingest_hour", scope=hours.covers, options=_FILE_OPTIONS)
+        require_apart(spark, old_lake, location)
+        replace_hours(_by_hour(rows), location, hours.covers)
 
 
 def backfill_alerts(spark: SparkSession, lake: str, model: ModelSource, target: str, hours: Hours = ALL_HOURS) -> None:
-    """Store the alerts that the model would have raised in ``hours``.
+    """Store the alerts that the model would have raised in ``hours``, each with its ``fraud_probability``.
 
     They replace all earlier alerts of those hours, also where the model now finds none.
     """
+    require_apart(spark, lake, target)
     scored = with_probability(read_lake(spark, lake, hours, name_files=True), model.load(spark))
-    alerts = _by_hour(scored.where(is_flagged()))
-    _output(spark, lake, target).replace(alerts, "ingest_hour", scope=hours.covers, options=_FILE_OPTIONS)
+    replace_hours(_by_hour(scored.where(is_flagged())), target, hours.covers)
+
+
+def _transaction() -> Column:
+    """A join key under which null equals null and NaN equals NaN."""
+    return F.struct(*IDENTITY).alias("transaction")
+
+
+def correct_labels(spark: SparkSession, lake: str, labels: str, hours: Hours = ALL_HOURS) -> dict[str, int]:
+    """Give every copy of a confirmed transaction its confirmed class, in place; return the changes per hour.
+
+    ``labels`` is a Parquet table of transactions; those of class 0 or 1 count, and 1 wins over 0. A
+    corrected row keeps the class it was archived with as ``previous_class``. Hours in which no class
+    changes are not touched. Leave out the hours that the archive is still writing to.
+    """
+    recover(require(spark, lake, "lake"))
+    confirmed = read_lake(spark, labels).where(is_labelled()).groupBy(_transaction())
+    confirmed = materialize(confirmed.agg(F.max("tx_class").alias("confirmed")), "labels")
+    rows = read_lake(spark, lake, hours)
+    new_class, first_class = F.coalesce("confirmed", "tx_class"), F.coalesce("previous_class", "tx_class")
+    labelled = rows.select("*", _transaction()).join(confirmed, "transaction", "left")
+    changes = hour_sizes(
+        labelled.where(F.col("confirmed").isNotNull() & ~F.col("confirmed").eqNullSafe(F.col("tx_class")))
+    )
+    if changes:
+        affected = F.col("ingest_hour").isin(list(changes))
+        sizes = hour_sizes(rows.where(affected))
+        corrected = labelled.where(affected).withColumns(
+            {"tx_class": new_class, "previous_class": F.nullif(first_class, new_class)}
+        )
+        replace_hours(
+            _by_hour(corrected.select(*rows.columns)),
+            lake,
+            changes.__contains__,
+            audit=lambda written: _require_equal(sizes, hour_sizes(written), lake),
+        )
+    log.info("corrected %d classes in %d hours of %s", sum(changes.values()), len(changes), lake)
+    return changes

@@ -15,13 +15,15 @@ from cardsift.functions.times import ingest_day
 from cardsift.jobs.publish import PublishReport, publish_history
 from cardsift.jobs.train import Promotion, retrain_and_promote, train_sampled
 from cardsift.operators.alerts import alert_source
+from cardsift.operators.delivery import consumer_lag
 from cardsift.operators.training import SAMPLED, Recipe
-from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, FRAUD_FLAG, POSITION
+from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, FRAUD_FLAG, POSITION, TRANSACTIONS_TOPIC
 from cardsift.sources.lake import read_lake
 from cardsift.sources.models import ModelSource, SavedModel
 from cardsift.sources.topics import Topic
 from cardsift.streaming.archive import Archive, start_archive
 from cardsift.streaming.feed import read_alert_feed, start_alert_feed
+from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.runtime import Job, StreamSettings
 from cardsift.streaming.screening import (
     start_latest_model_alerts,
@@ -31,26 +33,60 @@ from cardsift.streaming.screening import (
 
 log = logging.getLogger(__name__)
 
+SCREENING_JOBS = ("model", "rule", "archive")
+
 
 @dataclass(frozen=True)
 class Deployment:
-    """The two topics, the archive and the saved progress that the screening jobs share."""
+    """The two topics, the archive and the saved progress that the screening jobs share.
+
+    If ``positions`` names a folder, each job records there how far it has read.
+    """
 
     transactions: Topic
     alerts: Topic
     archive: Archive
     settings: StreamSettings
+    positions: str | None = None
+
+    def group(self, name: str) -> ReaderGroup | None:
+        return ReaderGroup(name, self.positions) if self.positions else None
 
 
 def start_screening(
-    spark: SparkSession, deployment: Deployment, model: ModelSource, threshold: float = AMOUNT_THRESHOLD
+    spark: SparkSession,
+    deployment: Deployment,
+    model: ModelSource,
+    threshold: float = AMOUNT_THRESHOLD,
+    jobs: Sequence[str] = SCREENING_JOBS,
 ) -> Job:
-    """Start the rule, model and archive jobs. Each sees every message and keeps its own progress."""
-    source, sink, settings = deployment.transactions, deployment.alerts, deployment.settings
-    return Job.of(
-        lambda: start_model_alerts(spark, source, sink, model, settings),
-        lambda: start_rule_alerts(spark, source, sink, settings, threshold),
-        lambda: start_archive(spark, source, deployment.archive, settings),
+    """Start the model, rule and archive jobs, or some of them. Each sees every message and keeps its own progress."""
+    source, sink, settings, group = deployment.transactions, deployment.alerts, deployment.settings, deployment.group
+    starters = {
+        "model": lambda: start_model_alerts(spark, source, sink, model, settings, group=group("model")),
+        "rule": lambda: start_rule_alerts(spark, source, sink, settings, threshold, group("rule")),
+        "archive": lambda: start_archive(spark, source, deployment.archive, settings, group=group("archive")),
+    }
+    return Job.of(*(starters[name] for name in jobs))
+
+
+def job_backlogs(spark: SparkSession, deployment: Deployment) -> DataFrame:
+    """Per job and partition: its recorded position, the messages still to read, and the rows it has written.
+
+    The jobs need not be running. One that has recorded nothing has the whole topic before it.
+    """
+    if not deployment.positions:
+        raise ValueError("the jobs of this deployment record no positions")
+    commits = union_all(deployment.group(name).commits(spark) for name in SCREENING_JOBS)
+    readers = [(name, TRANSACTIONS_TOPIC) for name in SCREENING_JOBS]
+    lag = consumer_lag(commits, {TRANSACTIONS_TOPIC: deployment.transactions.read(spark)}, readers)
+    archived = deployment.archive.rows(spark).select("partition_no", F.lit("archive").alias("group_name"))
+    alerts = deployment.alerts.read(spark).select(alert_source()[0], header("detector").alias("group_name"))
+    outputs = union_all([archived, alerts]).groupBy("group_name", "partition_no").count()
+    return lag.join(outputs, ["group_name", "partition_no"], "left").select(
+        "group_name", "partition_no", "next_offset", "pending_count", F.coalesce(
+            "count", F.lit(0)
+        ).alias("output_count")
     )
 
 
@@ -139,18 +175,25 @@ class LearningService:
         return retrain_and_promote(rows, self.model, self.recipe)
 
     def daily_report(self, spark: SparkSession) -> DataFrame:
-        """Per archived day and model version: its alerts, and how many of them the labels bear out."""
+        """Per day and model version: its alerts, how many the labels bear out, and how many have no lake row.
+
+        An alert on a rejected message counts on the day of the reject. One that is ahead of the archive has no day yet.
+        """
         alerts = self.deployment.alerts.read(spark).select(
             *alert_source(), header("model_version", "int"), header("model_name")
         )
+        archive = self.deployment.archive
+        archived = archive.rows(spark).select(*POSITION, "ingest_hour", "tx_class", F.lit(True).alias("archived"))
+        handled = union_all([archived, archive.rejects(spark).select(*POSITION, "ingest_hour")])
         return (
             alerts.where(F.col("model_version").isNotNull())
-            .join(self.deployment.archive.rows(spark), list(POSITION))
+            .join(handled, list(POSITION), "left")
             .groupBy(ingest_day(), "model_version", "model_name")
             .agg(
                 F.count("*").alias("alert_count"),
                 F.count_if(is_fraud_label()).alias("caught_frauds"),
                 F.count_if(F.col("tx_class") == 0).alias("false_alarms"),
+                F.count_if(F.col("archived").isNull()).alias("unarchived_alerts"),
             )
         )
 

@@ -1,11 +1,11 @@
 """Did messages reach the topic, and how far have its readers got?"""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import broadcast_if_small, union_all
+from cardsift.frames import broadcast_if_small, local_table, union_all
 from cardsift.schema import POSITION, POSITION_SCHEMA
 
 DELIVERY_SCHEMA = (
@@ -95,11 +95,14 @@ def current_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:
+def consumer_lag(
+    commits: DataFrame, topics: Mapping[str, DataFrame], readers: Iterable[tuple[str, str]] = ()
+) -> DataFrame:
     """The messages that each group has yet to read in each partition of the topics it reads.
 
     Offsets have gaps, so messages are counted. One scan serves all groups: the commits cut each
     partition into stretches, and a group's backlog is the stretches from its own commit on.
+    ``readers`` names pairs of group and topic to report even if they have no commit.
     """
     place = ["topic_name", "partition_no"]
     current = current_commits(commits.where(F.col("topic_name").isin(*topics)))
@@ -116,8 +119,9 @@ def consumer_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFra
         )
     )
     pending = F.col("next_offset").isNull() | (F.col("start") >= F.col("next_offset"))
+    named = local_table(commits.sparkSession, readers, "group_name string, topic_name string")
     return (
-        stretches.join(current.select("group_name", "topic_name").distinct(), "topic_name")
+        stretches.join(current.select(*named.columns).union(named).distinct(), "topic_name")
         .join(current, ["group_name", *place], "left")
         .groupBy("group_name", *place, "next_offset")
         .agg(

@@ -19,24 +19,15 @@ def _archive_offender() -> Column:
     return F.when(F.col("is_record") & ~F.col("is_typed"), F.coalesce(F.get("mistyped", 0), F.lit("Class")))
 
 
-def archive_rejects(messages: DataFrame) -> DataFrame:
-    """The messages that are no typed records, each with its reason and its bytes.
-
-    Only a value that starts like a string, boolean, array or object can be mistyped. Messages
-    without one are judged by their syntax and class alone, which spares converting 30 numbers.
-    """
-    is_suspect = ~F.col("is_typed") | F.col("payload").rlike(r':\s*+["tf\[{]')
-    suspects = decode(messages, ["Class"]).where(is_suspect).select(*messages.columns)
-    return (
-        decode(suspects)
-        .where(~F.col("is_typed"))
-        .select(
-            *POSITION,
-            "sent_at",
-            _reject_reason().alias("reason"),
-            _archive_offender().alias("field_name"),
-            F.col("payload").cast("binary"),
-        )
+def archive_rejects(decoded: DataFrame, *keep: str) -> DataFrame:
+    """Of decoded messages, those that are no typed records, each with its reason and its bytes."""
+    return decoded.where(~F.col("is_typed")).select(
+        *POSITION,
+        "sent_at",
+        _reject_reason().alias("reason"),
+        _archive_offender().alias("field_name"),
+        F.col("payload").cast("binary"),
+        *keep,
     )
 
 

@@ -21,8 +21,7 @@ def alert_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the alert reader's work from its committed offsets, and list what was left to read."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "resumed-feed")
     feed.start_resumed_feed(spark, data.alerts, data.offset_commits(), work.output, work.settings).wait()
-    alert_table, _ = feed.resumed_feed_tables(spark, work.output)
-    return alert_table.read().select(*POSITION, "resumed_from", "alert_kind")
+    return feed.resumed_feed_table(spark, work.output).read().select(*POSITION, "resumed_from", "alert_kind")
 
 
 def alert_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

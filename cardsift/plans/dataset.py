@@ -7,7 +7,7 @@ from cardsift.schema import ALERTS_TOPIC, TRANSACTION_SCHEMA, TRANSACTIONS_TOPIC
 from cardsift.session import scratch_folder
 from cardsift.sources.lake import read_lake
 from cardsift.sources.models import ModelCatalog, SavedModel
-from cardsift.sources.storage import require, spread
+from cardsift.sources.storage import require
 from cardsift.sources.topics import FolderTopic
 from cardsift.streaming.archive import Archive
 from cardsift.streaming.runtime import StreamSettings
@@ -33,6 +33,7 @@ class Dataset:
         self.alerts = FolderTopic(self._table("alert_messages"))
         self.history_lines = self._table("history_lines")
         self.lake = self._table("lake_rows")
+        self.confirmed_labels = self._table("card_history")
         self.old_lake = self._table("lake_text_lines")
         self.models = ModelCatalog(self._table("saved_models"), self._table("saved_trees"))
         self.served_model = self.models[SERVED_MODEL]
@@ -41,7 +42,7 @@ class Dataset:
         """A labelled export that is already typed, with a unique ``row_id``."""
         path = require(self._spark, self._table("card_history"), "typed history")
         schema = f"row_id bigint, {TRANSACTION_SCHEMA}"
-        return spread(self._spark.read.schema(schema).parquet(path.location), path)
+        return self._spark.read.schema(schema).parquet(path.location)
 
     def lake_rows(self) -> DataFrame:
         return read_lake(self._spark, self.lake)

@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import union_all
+from cardsift.frames import local_table
 from cardsift.functions.headers import header
-from cardsift.functions.numbers import finite_total, is_fraud_label
+from cardsift.functions.numbers import finite_total, is_fraud_label, is_usable
 from cardsift.functions.records import decode
 from cardsift.functions.times import ingest_day
 from cardsift.jobs import lake as lake_jobs
@@ -26,6 +26,14 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.archive.rows(spark).select(*POSITION, "ingest_hour", *TRANSACTION)
 
 
+def unlabelled_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic with a null class for unlabelled messages, and mark the rows that retraining takes."""
+    work, topic = Workspace(spark, "unlabelled-archive"), Dataset(spark, data_dir).transactions
+    start_archive(spark, topic, work.archive, work.settings, unlabelled_class=None).wait()
+    usable = F.coalesce(is_usable(), F.lit(False)).alias("usable")
+    return work.archive.rows(spark).select(*POSITION, "ingest_hour", *TRANSACTION, usable)
+
+
 def archive_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as CSV lines, and parse them back without loss."""
     work = Workspace(spark, "text-archive")
@@ -44,30 +52,27 @@ def lake_text_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the old text lake to Parquet, and read the new lake back."""
     work = Workspace(spark, "migration")
     lake_jobs.migrate_text_lake(spark, Dataset(spark, data_dir).old_lake, work.output, work.location("rejects"))
-    return read_lake(spark, work.output).select("ingest_hour", "file_name", "line_no", *TRANSACTION)
+    rows = read_lake(spark, work.output, further="line_no bigint")
+    return rows.select("ingest_hour", "file_name", "line_no", *TRANSACTION)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake, and give each hour's files before and after beside its new totals."""
-    data, work = Dataset(spark, data_dir), Workspace(spark, "compaction")
-    lake_jobs.compact_lake(spark, data.lake, work.output)
-    old_rows = read_lake(spark, data.lake, name_files=True)
-    old_files = old_rows.select("ingest_hour", F.col("file_name").alias("old_file")).distinct()
-    new_files = (
-        read_lake(spark, work.output, name_files=True)
-        .groupBy("ingest_hour", "file_name")
-        .agg(
+    target = Workspace(spark, "compaction").output
+    old_files = lake_jobs.compact_lake(spark, Dataset(spark, data_dir).lake, target)
+    per_file = read_lake(spark, target, name_files=True).groupBy("ingest_hour", "file_name")
+    return (
+        per_file.agg(
             F.count("*").alias("rows"),
             F.count_if(is_fraud_label()).alias("frauds"),
             finite_total("amount").alias("amount"),
         )
-    )
-    return (
-        union_all([old_files, new_files])
-        .groupBy("ingest_hour")
+        .join(
+            F.broadcast(local_table(spark, old_files.items(), "ingest_hour string, files_before bigint")), "ingest_hour"
+        )
+        .groupBy("ingest_hour", "files_before")
         .agg(
-            F.count("old_file").alias("files_before"),
-            F.count("file_name").alias("files_after"),
+            F.count("*").alias("files_after"),
             F.sum("rows").alias("row_count"),
             F.sum("frauds").alias("fraud_count"),
             F.sum("amount").alias("amount_total"),
@@ -75,11 +80,19 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_label_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the lake, write the typed history's confirmed labels into the copy, and read it back."""
+    data = Dataset(spark, data_dir)
+    lake = lake_jobs.copy_lake(spark, data.lake, Workspace(spark, "correction").output)
+    lake_jobs.correct_labels(spark, lake, data.confirmed_labels)
+    return read_lake(spark, lake).select("ingest_hour", *TRANSACTION, "previous_class")
+
+
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a lake without retries and replays, and read it back."""
     target = Workspace(spark, "deduplication").output
     lake_jobs.deduplicate_lake(spark, Dataset(spark, data_dir).lake, target)
-    return read_lake(spark, target).select(*TRANSACTION, "ingest_hour", "copy_count")
+    return read_lake(spark, target, further="copy_count bigint").select(*TRANSACTION, "ingest_hour", "copy_count")
 
 
 def lake_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +108,7 @@ def lake_rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake_jobs.backfill_alerts(spark, data.lake, data.served_model, target)
     if last_day := data.lake_rows().agg(F.max(ingest_day())).first()[0]:
         lake_jobs.backfill_alerts(spark, data.lake, data.served_model, target, Hours.of_day(last_day))
-    alerts = read_lake(spark, target)
+    alerts = read_lake(spark, target, further="fraud_probability double")
     return alerts.select("ingest_hour", "file_name", "tx_time", "amount", "tx_class", "fraud_probability")
 
 

@@ -1,6 +1,5 @@
 """DuckDB SQL for the lake plans."""
 
-from cardsift.jobs.lake import ROWS_PER_COMPACTED_FILE
 from cardsift.plans.shared_sql import (
     AMOUNT_RULE,
     FEATURE_VALUES,
@@ -14,6 +13,7 @@ from cardsift.plans.shared_sql import (
     feature_values,
 )
 from cardsift.schema import COMPONENTS, IDENTITY
+from cardsift.sources.lake import ROWS_PER_FILE
 
 _HOUR = "'%Y-%m-%d--%H'"
 
@@ -23,6 +23,25 @@ SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {IDEN
 FROM messages WHERE is_typed
 """
 
+UNLABELLED_ARCHIVE_SQL = f"""
+WITH {TRANSACTIONS}
+SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {IDENTITY_LIST},
+    if(class_kind IS NULL, NULL, tx_class) AS tx_class,
+    class_kind IS NOT NULL AND {SCORABLE} AND messages.tx_class IN (0, 1) AS usable
+FROM messages WHERE is_typed
+"""
+
+_SAME_TRANSACTION = " AND ".join(f"lake.{column} IS NOT DISTINCT FROM labels.{column}" for column in IDENTITY)
+
+CORRECTED_ROWS_SQL = f"""
+WITH labels AS (
+    SELECT {IDENTITY_LIST}, max(tx_class) AS confirmed FROM card_history WHERE tx_class IN (0, 1) GROUP BY ALL
+)
+SELECT lake.* EXCLUDE (file_name, tx_class), coalesce(confirmed, lake.tx_class) AS tx_class,
+    if(confirmed != lake.tx_class, lake.tx_class, NULL) AS previous_class
+FROM lake_rows lake LEFT JOIN labels ON {_SAME_TRANSACTION}
+"""
+
 ARCHIVED_LINES_SQL = f"SELECT * EXCLUDE (partition_no, offset_no) FROM ({ARCHIVED_ROWS_SQL})"
 
 HOURLY_CELLS_SQL = f"""
@@ -50,7 +69,7 @@ WHERE NOT starts_with(file_name, '.') AND starts_with(line, '+I[') AND ends_with
 
 COMPACTED_HOURS_SQL = f"""
 SELECT ingest_hour, count(DISTINCT file_name) AS files_before,
-    CAST(ceil(count(*) / {ROWS_PER_COMPACTED_FILE}) AS BIGINT) AS files_after, count(*) AS row_count,
+    CAST(ceil(count(*) / {ROWS_PER_FILE}) AS BIGINT) AS files_after, count(*) AS row_count,
     count(*) FILTER (tx_class = 1) AS fraud_count, {FINITE_TOTAL} AS amount_total
 FROM lake_rows GROUP BY ingest_hour
 """

@@ -1,8 +1,10 @@
 """The Spark session of the command-line jobs, and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +40,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsift-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/cardsift/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='cardsift-')}"

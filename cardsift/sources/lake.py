@@ -1,21 +1,25 @@
 """The lake: typed transactions in one folder per ``ingest_hour`` (``yyyy-MM-dd--HH``)."""
 
+import math
 import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.frames import collect_small, local_table
 from cardsift.schema import POSITION_SCHEMA, TRANSACTION_SCHEMA
+from cardsift.sources.folders import FILE_PREFIX, new_draft, recover, swap_in
 from cardsift.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
-from cardsift.sources.storage import require, spread
-from cardsift.sources.tables import VersionedTable
+from cardsift.sources.storage import Path, require
 
 # Where the archive puts transactions and rejected messages, below the bucket or root folder.
 TRANSACTIONS_FOLDER = "raw/transactions"
 REJECTS_FOLDER = "rejected/transactions"
 
-LAKE_SCHEMA = f"{POSITION_SCHEMA}, {TRANSACTION_SCHEMA}, file_name string, ingest_hour string"
+LAKE_SCHEMA = f"{POSITION_SCHEMA}, {TRANSACTION_SCHEMA}, file_name string, previous_class int, ingest_hour string"
 REJECT_SCHEMA = (
     f"{POSITION_SCHEMA}, sent_at timestamp_ntz, reason string, field_name string, payload binary"
 )
@@ -23,6 +27,8 @@ REJECT_SCHEMA = (
 # Files stay below 1 GiB even if nothing compresses: a row has 33 numbers of 8 bytes in Parquet,
 # or 31 of at most 25 characters as text.
 MAX_ROWS_PER_FILE = {"parquet": 3_000_000, "csv": 1_300_000}
+# About 250 MB, which leaves room for an uneven deal below that limit.
+ROWS_PER_FILE = 1_000_000
 CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
@@ -55,23 +61,67 @@ class Hours:
 ALL_HOURS = Hours()
 
 
-def read_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name_files: bool = False) -> DataFrame:
+def read_lake(
+    spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name_files: bool = False, further: str = ""
+) -> DataFrame:
     """A lake written by the archive or by a maintenance job, or any Parquet table like it.
 
     With ``name_files``, ``file_name`` is the row's file, unless the table has recorded another.
+    ``further`` declares columns beyond those of ``LAKE_SCHEMA``, as in ``copy_count bigint``.
     """
-    path = require(spark, location, "lake")
-    table = VersionedTable(spark, location)
-    snapshot = table.snapshot()
-    if snapshot.version:
-        rows = table.read(hours.covers, snapshot)
-    else:
-        rows = hours.select(spark.read.schema(LAKE_SCHEMA).parquet(path.location))
-    if name_files:
-        recorded = F.col("file_name") if "file_name" in rows.columns else F.lit(None)
-        actual = F.lit(None).cast("string") if rows.isLocal() else F.col("_metadata.file_name")
-        rows = rows.withColumn("file_name", F.coalesce(recorded, actual))
-    return spread(rows, path)
+    schema = f"{further}, {LAKE_SCHEMA}" if further else LAKE_SCHEMA
+    rows = hours.select(spark.read.schema(schema).parquet(require(spark, location, "lake").location))
+    return rows.withColumn("file_name", F.coalesce("file_name", "_metadata.file_name")) if name_files else rows
+
+
+def hour_sizes(rows: DataFrame) -> dict[str, int]:
+    return dict(collect_small(rows.groupBy("ingest_hour").count(), "hours"))
+
+
+def in_files(rows: DataFrame, sizes: Mapping[str, int], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange rows, of which each hour has ``sizes``, so that an hour is written as no more files than it needs.
+
+    The files are numbered and dealt to the tasks in turn, so a huge hour is written by many. A row's file
+    follows from its values and its source task: that parts identical rows too, and comes out the same
+    when a lost task is run again.
+    """
+    spark = rows.sparkSession
+    files = [math.ceil(size / rows_per_file) for size in sizes.values()]
+    plan = local_table(spark, zip(sizes, files, accumulate(files)), "hour string, files int, files_so_far int")
+    busy_tasks = max(spark.sparkContext.defaultParallelism, 2 * math.ceil(sum(sizes.values()) / rows_per_file))
+    return (
+        rows.withColumn("lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        .join(F.broadcast(plan), F.col("ingest_hour").eqNullSafe(F.col("hour")))
+        .repartitionById(
+            max(min(sum(files), busy_tasks), 1), (F.col("files_so_far") - F.pmod("lot", "files")).cast("int")
+        )
+        .select(*rows.columns)
+    )
+
+
+def replace_hours(
+    rows: DataFrame,
+    location: str,
+    replaces: Callable[[str], bool] = ALL_HOURS.covers,
+    audit: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Make ``rows`` the content of the hours that ``replaces`` names; such an hour without rows disappears.
+
+    ``audit`` gets the rows as read back from the new files, and may raise to leave the lake as it was.
+    Hours then change one by one, each as a whole, and a rerun completes what a stop has left.
+    """
+    root = Path(rows.sparkSession, location)
+    draft = new_draft(root)
+    options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE["parquet"], "mapreduce.output.basename": FILE_PREFIX}
+    rows.write.options(**options).partitionBy("ingest_hour").parquet(draft.location)
+    written = set(draft.glob("ingest_hour=*"))
+    if not all(replaces(folder.partition("=")[2]) for folder in written):
+        raise ValueError(f"rows for {location} lie outside the hours to replace")
+    if audit:
+        audit(rows.sparkSession.read.schema(rows.schema).parquet(draft.location))
+    recover(root)
+    stored = {folder for folder in root.glob("ingest_hour=*") if replaces(folder.partition("=")[2])}
+    swap_in(root, draft, sorted(written | stored))
 
 
 def read_text_lake(spark: SparkSession, location: str) -> DataFrame:
@@ -82,7 +132,8 @@ def read_text_lake(spark: SparkSession, location: str) -> DataFrame:
 
 def read_rejects(spark: SparkSession, location: str) -> DataFrame:
     """The messages that the archive could not store, each with its reason and its bytes."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(require(spark, location, "reject table").location)
+    path = require(spark, location, "reject table")
+    return spark.read.schema(f"{REJECT_SCHEMA}, ingest_hour string").parquet(path.location)
 
 
 def read_old_lake_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small
-from cardsift.sources.storage import Path, spread
+from cardsift.sources.storage import Path
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 # One short row per split: enough for 250 TB of text in splits of the default size.
@@ -13,7 +13,7 @@ _SPLITS_TO_BROADCAST = 2_000_000
 
 def read_line_table(spark: SparkSession, path: Path, schema: str = LINE_SCHEMA) -> DataFrame:
     """Lines that have already been numbered and stored as a Parquet table."""
-    return spread(spark.read.schema(schema).parquet(path.location), path)
+    return spark.read.schema(schema).parquet(path.location)
 
 
 def read_text_lines(spark: SparkSession, path: Path) -> DataFrame:

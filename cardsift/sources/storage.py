@@ -1,32 +1,31 @@
 """The few file-system operations that the DataFrame API lacks, for any Hadoop URI."""
 
+import copy
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from cardsift.sources.object_store import connect_object_store
 
-_SPREAD_FROM_BYTES = 2 * 2**20
-_SPREAD_UP_TO_BYTES = 2**30
-
 
 class Path:
     """A file or folder on the file system that its URI names. An object store is set up on the way."""
 
     def __init__(self, spark: SparkSession, location: str):
         connect_object_store(spark, location)
-        self._spark = spark
         self.location = location.rstrip("/")
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.location)
-        self._hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path.getFileSystem(self._hadoop)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(self.location)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Path":
-        return Path(self._spark, f"{self.location}/{name}")
+        return self._at(f"{self.location}/{name}")
 
-    def _java(self, name: str):
-        return getattr(self._spark._jvm, name)
+    def _at(self, location: str) -> "Path":
+        """Another place on the same file system."""
+        other = copy.copy(self)
+        other.location, other._path = location, self._hadoop_path(location)
+        return other
 
     def qualified(self) -> str:
         """The full URI, with scheme and absolute path."""
@@ -61,7 +60,7 @@ class Path:
     def create_text(self, text: str) -> None:
         """Create the file with its whole content in one step; fail if it exists."""
         folder, _, name = self.location.rpartition("/")
-        draft = Path(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft = self._at(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -70,20 +69,14 @@ class Path:
         draft.move_to(self)
 
     def move_to(self, target: "Path") -> None:
-        """Give something just written its final name; fail if that name is taken."""
+        """Give this file or folder another name; fail if that name is taken.
+
+        An object store cannot check and rename in one step, so two writers must not race there.
+        """
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"another writer has created {target.location}")
 
-    def row_counts(self) -> tuple[int, int]:
-        """The numbers of row groups and of rows in this Parquet file."""
-        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-        parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-        reader = parquet.open(source.fromPath(self._path, self._hadoop))
-        try:
-            return reader.getRowGroups().size(), reader.getRecordCount()
-        finally:
-            reader.close()
-
 
 def require(spark: SparkSession, location: str, what: str) -> Path:
     """The path of an input that must exist."""
@@ -98,18 +91,3 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (f"{Path(spark, location).qualified()}/" for location in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the output {target} must lie apart from the input {source}")
-
-
-def spread(scan: DataFrame, source: Path) -> DataFrame:
-    """Share a lone, modest Parquet file among the cores, if its row groups are too few for that.
-
-    Each core gets an equal run of neighbouring rows, so hours stay together. Folders and large
-    files come with enough splits, and are never shuffled for this.
-    """
-    if not source.is_file() or not _SPREAD_FROM_BYTES <= source.size() <= _SPREAD_UP_TO_BYTES:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    row_groups, rows = source.row_counts()
-    if 2 * row_groups > cores:
-        return scan
-    return scan.repartitionById(cores, F.expr(f"CAST(_metadata.row_index * {cores} DIV {rows} AS INT)"))

@@ -1,7 +1,7 @@
 """Parquet result tables that survive a stop in mid-write, also on an object store.
 
-A write goes to a new folder and counts only once a small marker file says so. Readers therefore
-see the old content or the new, never a mixture, and a retry has nothing to clean up first.
+They hold the library's own state, such as models, cases and monitors. Lakes, which any Parquet
+reader must be able to read, are plain folders instead (see ``lake``).
 """
 
 import json
@@ -11,12 +11,16 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.frames import cached, collect_small, local_table
+from cardsift.sources.folders import append_once
 from cardsift.sources.storage import Path
 
 PartitionFilter = Callable[[str], bool]
+# An hour of batches at five seconds each.
+_BATCHES_PER_FOLDER = 720
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class VersionedTable:
 
     Each write makes a folder ``run=<id>``, an ordinary Parquet dataset. The highest-numbered file
     in ``_versions`` lists the folders that make up the table now. There is one writer at a time;
-    a second one fails instead of losing the first one's rows.
+    where renames are atomic, a second one fails instead of losing the first one's rows.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -165,9 +169,9 @@ class VersionedTable:
 
 
 class BatchTable:
-    """An append-only table that takes each micro-batch once, however often it is replayed.
+    """An append-only Parquet table that takes each micro-batch once, however often it is replayed.
 
-    Every attempt at a batch has a folder of its own, and Spark's ``_SUCCESS`` file is the marker.
+    Many batches share a folder, so a long-running job adds a few folders a day.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
@@ -176,16 +180,13 @@ class BatchTable:
         self._schema = schema
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        if not self._root.glob(f"{batch.name}/*/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self._root.location}/{batch.name}/{uuid.uuid4().hex}")
+        grouped = rows.withColumn("batch_group", F.lit(batch.number // _BATCHES_PER_FOLDER))
+        append_once(self._root, batch.name, grouped.write.format("parquet").partitionBy("batch_group"))
 
     def read(self) -> DataFrame:
-        attempts = dict(marker.split("/")[:2] for marker in self._root.glob("*/*/_SUCCESS"))
-        if not attempts:
+        if not self._root.exists():
             return local_table(self._spark, [], self._schema)
-        paths = [f"{self._root.location}/{batch}/{attempt}" for batch, attempt in attempts.items()]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(self._root.location).drop("batch_group")
 
 
 def _partition_of(folder: str) -> str:

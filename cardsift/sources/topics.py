@@ -5,10 +5,11 @@ Both are read as the same five columns: ``partition_no``, ``offset_no``, ``sent_
 unkeyed messages from a DataFrame of ``payload`` and ``headers``.
 """
 
+import json
 import uuid
 import zlib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.times import utc_timestamp
 from cardsift.schema import POSITION_SCHEMA
-from cardsift.sources.storage import Path, require, spread
+from cardsift.sources.storage import Path, require
 from cardsift.sources.tables import Batch
 
 MESSAGE_SCHEMA = (
@@ -33,6 +34,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which a new reader starts at the earliest offset."""
 
+    def seeking(self, spark: SparkSession, offsets: Mapping[int, int]) -> "Topic":
+        """This topic, for a new reader that has no use for messages below these offsets of their partitions."""
+
     def prepare(self, spark: SparkSession) -> None:
         """Make the topic ready for readers before anything has been published."""
 
@@ -71,6 +75,27 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
+    def seeking(self, spark: SparkSession, offsets: Mapping[int, int]) -> "KafkaTopic":
+        return self.starting_at(offsets, self.partitions(spark)) if offsets else self
+
+    def starting_at(self, offsets: Mapping[int, int], partitions: Iterable[int]) -> "KafkaTopic":
+        """The connector wants an offset for every partition, and takes -2 for the earliest."""
+        starts = {self.name: {str(partition): offsets.get(partition, -2) for partition in partitions}}
+        return replace(self, options={**self.options, "startingOffsets": json.dumps(starts)})
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The partition numbers, from the Kafka client that comes with the connector."""
+        settings = spark._jvm.java.util.Properties()
+        for key, value in self.writer_options().items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            described = admin.describeTopics([self.name]).allTopicNames().get()
+            return [info.partition() for info in described[self.name].partitions()]
+        finally:
+            admin.close()
+
     def prepare(self, spark: SparkSession) -> None:
         """Kafka topics are created by whoever runs the broker."""
 
@@ -119,7 +144,7 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         path = require(spark, self.location, "topic")
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return spread(reader.parquet(path.location), path)
+        return reader.parquet(path.location)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         path = require(spark, self.location, "topic")
@@ -130,7 +155,11 @@ class FolderTopic:
         if path.is_file():
             # Spark streams from folders and patterns only.
             source = f"{source[:-1]}[{source[-1]}]"
-        return spread(reader.parquet(source), path)
+        return reader.parquet(source)
+
+    def seeking(self, spark: SparkSession, offsets: Mapping[int, int]) -> "FolderTopic":
+        """Files cannot be entered at an offset, so the reader has to filter."""
+        return self
 
     def prepare(self, spark: SparkSession) -> None:
         Path(spark, self.location).make_folder()

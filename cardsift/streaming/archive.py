@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.frames import cached, collect_small
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
 from cardsift.operators.messages import archive_rejects
 from cardsift.schema import POSITION, TRANSACTION
 from cardsift.sources import lake
-from cardsift.sources.object_store import connect_object_store
+from cardsift.sources.folders import append_once
+from cardsift.sources.storage import Path
+from cardsift.sources.tables import Batch
 from cardsift.sources.topics import Topic
-from cardsift.streaming.runtime import TABLE_INTERVAL, Job, StreamSettings, to_files
+from cardsift.streaming.groups import ReaderGroup
+from cardsift.streaming.runtime import TABLE_INTERVAL, Job, StreamSettings, for_each_batch, print_payloads
 
 
 @dataclass(frozen=True)
@@ -42,36 +46,54 @@ class Archive:
         return lake.read_rejects(spark, self.rejects_location)
 
 
+def _append_hours(rows: DataFrame, sizes: dict[str, int], location: str, file_format: str, batch: Batch) -> None:
+    if sizes:
+        writer = lake.in_files(rows, sizes).write.format(file_format).partitionBy("ingest_hour")
+        writer = writer.option("maxRecordsPerFile", lake.MAX_ROWS_PER_FILE[file_format])
+        append_once(Path(rows.sparkSession, location), batch.name, writer)
+
+
 def start_archive(
     spark: SparkSession,
     source: Topic,
     archive: Archive,
     settings: StreamSettings,
     unlabelled_class: int | None = 0,
+    echo: bool = False,
+    group: ReaderGroup | None = None,
 ) -> Job:
     """Store every typed record in the folder of its hour, and every other message as a reject.
 
-    Both outputs use Spark's file sink, so a restart neither loses nor repeats rows. Files close
-    with each micro-batch, by default after a minute, or sooner to stay below 1 GiB. A message
-    without a class is stored as legitimate; pass ``unlabelled_class=None`` to store null instead,
-    which keeps it out of training. Progress reports count the messages under ``archive``.
+    Each message is read and parsed once, and a restart neither loses nor repeats rows. A micro-batch,
+    by default a minute, adds one file per hour and million rows, however many tasks read it. A message
+    without a class is stored as legitimate; pass ``unlabelled_class=None`` to store null instead, which
+    keeps it out of training. ``echo`` prints every message, and ``group`` records the job's positions.
+    Progress reports count the messages under ``archive``.
     """
-    connect_object_store(spark, archive.root)
-    messages = source.stream(spark)
-    position = POSITION if archive.file_format == "parquet" else ()
-    rows = (
-        decode(messages, unlabelled_class=unlabelled_class)
-        .observe("archive", F.count("*").alias("messages"), F.count_if("is_typed").alias("archived"))
-        .where("is_typed")
-        .select(*position, *TRANSACTION, hour_name("sent_at").alias("ingest_hour"))
-    )
-    to_lake = (
-        to_files(rows, archive.lake_location, archive.file_format)
-        .partitionBy("ingest_hour")
-        .option("maxRecordsPerFile", lake.MAX_ROWS_PER_FILE[archive.file_format])
-    )
-    to_rejects = to_files(archive_rejects(messages), archive.rejects_location)
-    return Job.of(
-        lambda: settings.start(to_lake, "archive", TABLE_INTERVAL),
-        lambda: settings.start(to_rejects, "archive-rejects", TABLE_INTERVAL),
+    for location in (archive.lake_location, archive.rejects_location):
+        Path(spark, location).make_folder()
+    is_typed, position = F.col("is_typed"), POSITION if archive.file_format == "parquet" else ()
+    decoded = (
+        decode(source.stream(spark), unlabelled_class=unlabelled_class)
+        .observe("archive", F.count("*").alias("messages"), F.count_if(is_typed).alias("archived"))
+        .withColumns(
+            {"ingest_hour": hour_name("sent_at"), "payload": F.when(~is_typed | F.lit(echo), F.col("payload"))}
+        )
+        .select(*POSITION, "sent_at", "ingest_hour", *TRANSACTION, "is_typed", "is_record", "mistyped", "payload")
     )
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            counts = collect_small(rows.groupBy("is_typed", "ingest_hour").count(), "hours")
+            typed, rejected = (
+                {hour: size for kind, hour, size in counts if kind == wanted} for wanted in (True, False)
+            )
+            transactions = rows.where(is_typed).select(*position, *TRANSACTION, "ingest_hour")
+            _append_hours(transactions, typed, archive.lake_location, archive.file_format, batch)
+            _append_hours(archive_rejects(rows, "ingest_hour"), rejected, archive.rejects_location, "parquet", batch)
+            if echo:
+                print_payloads(rows)
+            if group:
+                group.record(rows, batch)
+
+    return settings.start(for_each_batch(decoded, store), "archive", TABLE_INTERVAL)

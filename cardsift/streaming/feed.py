@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import broadcast_if_small, cached
+from cardsift.frames import cached, collect_small, local_table
 from cardsift.functions.records import decode
-from cardsift.functions.times import utc_timestamp
 from cardsift.operators.alerts import detector_of_alert
-from cardsift.operators.delivery import COMMIT_SCHEMA, current_commits
+from cardsift.operators.delivery import current_commits
 from cardsift.operators.transactions import merge_cases, typed_alerts
 from cardsift.schema import ALERTS_TOPIC, FRAUD_FLAG, POSITION, POSITION_SCHEMA
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
 from cardsift.sources.topics import Topic
+from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.runtime import (
     ALERT_INTERVAL,
     TABLE_INTERVAL,
@@ -62,12 +62,14 @@ def read_alert_feed(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(location)
 
 
-def resumed_feed_tables(spark: SparkSession, location: str) -> tuple[BatchTable, BatchTable]:
-    """The alerts and the saved positions of ``start_resumed_feed``."""
-    return (
-        BatchTable(spark, f"{location}/alerts", RESUMED_FEED_SCHEMA),
-        BatchTable(spark, f"{location}/commits", COMMIT_SCHEMA),
-    )
+def resumed_feed_table(spark: SparkSession, location: str) -> BatchTable:
+    """The alerts of ``start_resumed_feed``."""
+    return BatchTable(spark, f"{location}/alerts", RESUMED_FEED_SCHEMA)
+
+
+def resumed_feed_group(location: str, group_name: str = "feed", topic_name: str = ALERTS_TOPIC) -> ReaderGroup:
+    """The positions of ``start_resumed_feed``."""
+    return ReaderGroup(group_name, f"{location}/commits", topic_name)
 
 
 def start_resumed_feed(
@@ -84,29 +86,22 @@ def start_resumed_feed(
     New positions are saved in the same form as those commits, so lag reports can use them and even
     a run that has lost its checkpoint reads nothing again.
     """
-    alert_table, saved_commits = resumed_feed_tables(spark, location)
+    alert_table, group = resumed_feed_table(spark, location), resumed_feed_group(location, group_name, topic_name)
     ours = (F.col("group_name") == group_name) & (F.col("topic_name") == topic_name)
-    starts = current_commits(commits.unionByName(saved_commits.read()).where(ours)).select(
-        "partition_no", F.col("next_offset").alias("resumed_from")
-    )
+    current = current_commits(commits.unionByName(group.commits(spark)).where(ours))
+    offsets = dict(collect_small(current.select("partition_no", "next_offset"), "partitions"))
+    starts = local_table(spark, offsets.items(), "partition_no bigint, resumed_from bigint")
     unread = (
-        source.stream(spark)
-        .join(broadcast_if_small(starts), "partition_no", "left")
+        source.seeking(spark, offsets)
+        .stream(spark)
+        .join(F.broadcast(starts), "partition_no", "left")
         .where(F.coalesce(F.col("offset_no") >= F.col("resumed_from"), F.lit(True)))
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        positions = rows.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
-        new_commits = positions.select(
-            F.lit(group_name).alias("group_name"),
-            F.lit(topic_name).alias("topic_name"),
-            "partition_no",
-            "next_offset",
-            utc_timestamp("current_timestamp()").alias("committed_at"),
-        )
         with cached(rows):
             alert_table.append(rows, batch)
-            saved_commits.append(new_commits, batch)
+            group.record(rows, batch)
 
     writer = for_each_batch(feed_rows(unread, "resumed_from"), write)
     return settings.start(writer, "resumed-feed", ALERT_INTERVAL)

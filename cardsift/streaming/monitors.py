@@ -6,10 +6,10 @@ by the calendar, the number of partitions or a fixed size instead, never by the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import cached, local_table, union_all
+from cardsift.frames import cached, collect_small, local_table, union_all
 from cardsift.functions.numbers import finite_value, is_finite, is_scorable, label_at
 from cardsift.functions.records import decode
 from cardsift.functions.times import UNIX_EPOCH, day_name, hour_start, seconds_since
@@ -127,29 +127,40 @@ def start_alert_bursts(spark: SparkSession, source: Topic, location: str, settin
     return _keep_table(_by_window_start(slots), ["window_start", "detector"], location, settings, "bursts")
 
 
-def read_alert_bursts(spark: SparkSession, location: str) -> DataFrame:
-    """One row per run of alerts without a pause longer than the gap; the last may still grow.
-
-    The window reads slots, not alerts: at most one per detector and minute, whatever the traffic.
-    """
-    in_order = Window.partitionBy("detector").orderBy("window_start")
+def _join_runs(pieces: DataFrame, *within: Column) -> DataFrame:
+    """Join each detector's pieces of bursts wherever the pause between them is short enough."""
+    in_order = Window.partitionBy("detector", *within).orderBy("first_sent_at")
     previous_end = F.lag(seconds_since(UNIX_EPOCH, "last_sent_at")).over(in_order)
     pause = seconds_since(UNIX_EPOCH, "first_sent_at") - previous_end
     return (
-        read_monitor(spark, location)
-        .withColumn("starts_burst", pause > BURST_GAP_SECONDS)
+        pieces.withColumn("starts_burst", pause > BURST_GAP_SECONDS)
         .withColumn("burst_no", F.count_if("starts_burst").over(in_order))
-        .groupBy("detector", "burst_no")
+        .groupBy("detector", *within, "burst_no")
         .agg(
             F.min("first_sent_at").alias("first_sent_at"),
             F.max("last_sent_at").alias("last_sent_at"),
             F.sum("alert_count").alias("alert_count"),
             F.max("amount_max").alias("amount_max"),
         )
-        .drop("burst_no")
     )
 
 
+def read_alert_bursts(spark: SparkSession, location: str) -> DataFrame:
+    """One row per run of alerts without a pause longer than the gap; the last may still grow.
+
+    Slots are joined day by day. Only a day's first and last run can reach into another day, so just
+    those meet again: two rows per detector and day, whatever the traffic.
+    """
+    day = F.col("day")
+    runs = _join_runs(read_monitor(spark, location).withColumn("day", F.to_date("window_start")), day)
+    at_edge = (F.col("burst_no") == 0) | (
+        F.col("burst_no") == F.max("burst_no").over(Window.partitionBy("detector", day))
+    )
+    runs = runs.withColumn("at_edge", at_edge)
+    joined = _join_runs(runs.where("at_edge")).drop("burst_no")
+    return joined.unionByName(runs.where("NOT at_edge").select(*joined.columns))
+
+
 def late_message_table(spark: SparkSession, location: str) -> BatchTable:
     """The messages that ``start_late_messages`` has found."""
     return BatchTable(spark, f"{location}/late", _LATE_SCHEMA)
@@ -182,8 +193,10 @@ def start_late_messages(
                 .withColumn("seconds_late", F.col("mark") - F.col("tx_time"))
                 .where(F.col("is_new") & (F.col("seconds_late") > late_seconds))
             )
+            # Advancing the marks checks the order of the offsets, before anything is stored.
+            advanced = local_table(session, collect_small(_advance_marks(rows), "partitions"), _MARK_SCHEMA)
             late_message_table(session, location).append(late.select(*POSITION, "tx_time", "seconds_late"), batch)
-            marks.replace(_advance_marks(rows), batch=batch, base=stored)
+            marks.replace(advanced.coalesce(1), batch=batch, base=stored)
 
     return settings.start(for_each_batch(timed, find_late), "late", TABLE_INTERVAL)
 

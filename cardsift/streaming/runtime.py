@@ -5,11 +5,12 @@ import math
 import time
 import zlib
 from collections.abc import Callable
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsift.frames import cached
@@ -114,18 +115,23 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, Batch], None])
     return rows.writeStream.foreachBatch(identify)
 
 
-def to_topic(messages: DataFrame, topic: Topic, echo: bool = False) -> DataStreamWriter:
-    """Publish a stream; with ``echo``, also print the first messages of each micro-batch."""
-    topic.prepare(messages.sparkSession)
+def print_payloads(messages: DataFrame) -> None:
+    """Print every message, fetching one partition at a time."""
+    for (payload,) in messages.select(F.make_valid_utf8("payload")).toLocalIterator():
+        print(payload)
+
 
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        if not topic.publish(rows, batch):
+def publish_batch(messages: DataFrame, topic: Topic, batch: Batch, echo: bool = False) -> None:
+    """Publish one micro-batch; with ``echo``, also print all of it."""
+    with cached(messages) if echo else nullcontext():
+        if not topic.publish(messages, batch):
             # Stateful operators save their state only when their output is read to its end.
-            rows.write.format("noop").mode("append").save()
+            messages.write.format("noop").mode("append").save()
+        if echo:
+            print_payloads(messages)
 
-    def publish_and_print(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            publish(rows, batch)
-            rows.select("payload").show(truncate=False)
 
-    return for_each_batch(messages, publish_and_print if echo else publish)
+def to_topic(messages: DataFrame, topic: Topic, echo: bool = False) -> DataStreamWriter:
+    """Publish a stream; with ``echo``, also print it."""
+    topic.prepare(messages.sparkSession)
+    return for_each_batch(messages, lambda rows, batch: publish_batch(rows, topic, batch, echo))

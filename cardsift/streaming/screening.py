@@ -1,11 +1,12 @@
 """Jobs that screen the transactions topic and raise alerts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.frames import cached
 from cardsift.functions.records import decode
@@ -16,11 +17,13 @@ from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, IDENTITY, MESSAGE_KE
 from cardsift.sources.models import ModelSource, SavedModel
 from cardsift.sources.tables import Batch, BatchTable
 from cardsift.sources.topics import Topic
+from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.runtime import (
     ALERT_INTERVAL,
     Job,
     StreamSettings,
     for_each_batch,
+    publish_batch,
     to_files,
     to_topic,
 )
@@ -32,16 +35,35 @@ TAP_SCHEMA = "hour_start timestamp_ntz, seen_count bigint, skipped_count bigint"
 _REPEAT_SALTS = 1024
 
 
+def _alerting(
+    messages: DataFrame, detect: Callable[
+        [DataFrame], DataFrame
+    ], sink: Topic, group: ReaderGroup | None, echo: bool = False
+) -> DataStreamWriter:
+    """Publish the alerts of each micro-batch, and only then let the group record its positions."""
+    if not group:
+        return to_topic(detect(messages), sink, echo)
+    sink.prepare(messages.sparkSession)
+
+    def screen(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            publish_batch(detect(rows), sink, batch, echo)
+            group.record(rows, batch)
+
+    return for_each_batch(messages, screen)
+
+
 def start_rule_alerts(
     spark: SparkSession,
     source: Topic,
     sink: Topic,
     settings: StreamSettings,
     threshold: float = AMOUNT_THRESHOLD,
+    group: ReaderGroup | None = None,
 ) -> Job:
     """Raise an alert for every message whose amount is above the threshold."""
-    raised = alerts.rule_alerts(source.stream(spark), threshold)
-    return settings.start(to_topic(raised, sink), "rule", ALERT_INTERVAL)
+    writer = _alerting(source.stream(spark), lambda messages: alerts.rule_alerts(messages, threshold), sink, group)
+    return settings.start(writer, "rule", ALERT_INTERVAL)
 
 
 def start_model_alerts(
@@ -51,13 +73,15 @@ def start_model_alerts(
     model: ModelSource,
     settings: StreamSettings,
     echo: bool = False,
+    group: ReaderGroup | None = None,
 ) -> Job:
-    """Raise an alert for every message that the model flags.
+    """Raise an alert for every message that the model flags; with ``echo``, print each one too.
 
     The model is loaded once, here. One saved later takes effect when the job is restarted.
     """
-    raised = alerts.model_alerts(source.stream(spark), model.load(spark))
-    return settings.start(to_topic(raised, sink, echo), "model", ALERT_INTERVAL)
+    forest = model.load(spark)
+    writer = _alerting(source.stream(spark), lambda messages: alerts.model_alerts(messages, forest), sink, group, echo)
+    return settings.start(writer, "model", ALERT_INTERVAL)
 
 
 def start_latest_model_alerts(

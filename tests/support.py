@@ -1,5 +1,6 @@
 """Builders of small made-up inputs, and comparisons of results."""
 
+import itertools
 import json
 import math
 import uuid
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.frames import local_table
 from cardsift.operators.forest import Forest, Scaler, Tree
 from cardsift.schema import FEATURE_KEYS, FEATURES, IDENTITY, TRANSACTION_SCHEMA
+from cardsift.sources import storage
 from cardsift.sources.topics import MESSAGE_SCHEMA, FolderTopic
 
 NAN, INF = math.nan, math.inf
@@ -160,3 +162,15 @@ def roc_area(scores, labels) -> float:
 def f1(alerts, labels) -> float:
     alerts, frauds = np.asarray(alerts, bool), np.asarray(labels) == 1
     return 2 * (alerts & frauds).sum() / (alerts.sum() + frauds.sum())
+
+
+def stop_at_move(monkeypatch, number: int) -> None:
+    """Make the job fail in place of its ``number``-th move of a file or folder."""
+    move, moves = storage.Path.move_to, itertools.count(1)
+
+    def stopping(path, target):
+        if next(moves) == number:
+            raise OSError("stopped")
+        move(path, target)
+
+    monkeypatch.setattr(storage.Path, "move_to", stopping)

@@ -11,8 +11,7 @@ from cardsift.operators import transactions
 from cardsift.plans import lake as plans
 from cardsift.schema import FEATURES, TRANSACTION
 from cardsift.sources.lake import Hours, read_lake
-from cardsift.sources.tables import VersionedTable
-from tests.support import INF, NAN, assert_same_rows, message_frame, record, row_frame, stump
+from tests.support import INF, NAN, assert_same_rows, message_frame, record, row_frame, stop_at_move, stump
 
 EARLY, LATE, NEXT_DAY = "2025-03-07--00", "2025-03-07--23", "2025-03-08--05"
 ROWS = [
@@ -30,7 +29,14 @@ def write_lake(spark, location: str, rows: list[dict]) -> str:
 
 
 def content(spark, location: str) -> list:
-    return read_lake(spark, location).select("ingest_hour", *TRANSACTION).collect()
+    """The rows as any Parquet reader sees them."""
+    rows = spark.read.parquet(location)
+    assert "run" not in rows.columns
+    return rows.select("ingest_hour", *TRANSACTION).collect()
+
+
+def files(location: str) -> set[Path]:
+    return set(Path(location.removeprefix("file:")).glob("ingest_hour=*/*.parquet"))
 
 
 @pytest.fixture
@@ -40,21 +46,51 @@ def lake(spark, work) -> str:
 
 def test_a_second_copy_writes_only_the_hours_that_changed(spark, work, lake):
     copy = jobs.copy_lake(spark, lake, work.output)
-    first = VersionedTable(spark, copy).snapshot().folders
+    first = files(copy)
     jobs.copy_lake(spark, lake, work.output)
-    assert copy.endswith("/raw/transactions") and VersionedTable(spark, copy).snapshot().folders == first
+    assert copy.endswith("/raw/transactions") and files(copy) == first
     write_lake(spark, lake, [{"ingest_hour": LATE}])
     jobs.copy_lake(spark, lake, work.output, Hours.of_day("2025-03-07"))
-    assert len(set(first) - set(VersionedTable(spark, copy).snapshot().folders)) == 1
+    assert {file.parent.name for file in first ^ files(copy)} == {f"ingest_hour={LATE}"}
     assert_same_rows(content(spark, copy), content(spark, lake))
 
 
 def test_a_copy_that_differs_from_its_source_never_counts(spark, work, lake, monkeypatch):
-    scan = VersionedTable._scan
-    monkeypatch.setattr(VersionedTable, "_scan", lambda *arguments: scan(*arguments).fillna(0.0))
+    replace_hours = jobs.replace_hours
+    monkeypatch.setattr(
+        jobs, "replace_hours", lambda rows, *more, **named: replace_hours(rows.fillna(0.0), *more, **named)
+    )
     with pytest.raises(RuntimeError, match="differ"):
         jobs.copy_lake(spark, lake, work.output)
-    assert VersionedTable(spark, f"{work.output}/raw/transactions").version() == 0
+    assert not files(f"{work.output}/raw/transactions")
+
+
+@pytest.mark.parametrize("move", [2, 3])
+def test_a_stop_between_two_folders_shows_no_row_twice_and_a_rerun_completes(spark, work, lake, monkeypatch, move):
+    jobs.compact_lake(spark, lake, work.output)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, move)
+        jobs.compact_lake(spark, lake, work.output)
+    assert len(content(spark, work.output)) in (len(ROWS), len(ROWS) - 3)
+    jobs.compact_lake(spark, lake, work.output)
+    assert_same_rows(content(spark, work.output), content(spark, lake))
+
+
+def test_confirmed_labels_change_only_their_hours_even_across_a_stop(spark, work, lake, monkeypatch):
+    labels = [
+        {"v1": 2.0, "tx_time": None, "tx_class": label} for label in (0, 1)
+    ] + [{"v1": 3.0, "tx_class": 2}, {"v1": 8.0}]
+    row_frame(spark, labels).write.parquet(work.output)
+    before = files(lake)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, 2)
+        jobs.correct_labels(spark, lake, work.output)
+    assert [jobs.correct_labels(spark, lake, work.output) for _ in range(2)] == [{EARLY: 3}, {}]
+    assert {file.parent.name for file in before ^ files(lake)} == {f"ingest_hour={EARLY}"}
+    assert len(content(spark, lake)) == len(ROWS)
+    assert read_lake(spark, lake).where("previous_class = 0").select(
+        "ingest_hour", "tx_class"
+    ).collect() == [(EARLY, 1)] * 3
 
 
 def test_compaction_keeps_every_row_and_shares_out_a_huge_hour(spark, work, lake):
@@ -63,9 +99,9 @@ def test_compaction_keeps_every_row_and_shares_out_a_huge_hour(spark, work, lake
         jobs.compact_lake(spark, lake, work.output, rows_per_file=100)
     assert_same_rows(content(spark, work.output), content(spark, lake))
     compacted = read_lake(spark, work.output, name_files=True)
-    files = dict(compacted.groupBy("ingest_hour").agg(F.collect_set("file_name")).collect())
-    assert 1 < len(files[EARLY]) <= 5 and len(files[LATE]) == len(files[NEXT_DAY]) == 1
-    assert all(name.startswith("tx") and name.endswith(".parquet") for names in files.values() for name in names)
+    names = dict(compacted.groupBy("ingest_hour").agg(F.collect_set("file_name")).collect())
+    assert 1 < len(names[EARLY]) <= 5 and len(names[LATE]) == len(names[NEXT_DAY]) == 1
+    assert all(name.startswith("tx") and name.endswith(".parquet") for of_hour in names.values() for name in of_hour)
 
 
 def test_no_job_writes_into_its_own_input(spark, lake):
@@ -79,7 +115,7 @@ def test_deduplication_prefers_fraud_and_replaces_its_earlier_result(spark, work
     write_lake(spark, lake, [{"ingest_hour": EARLY, "v1": 3.0, "v5": -0.0}])
     jobs.deduplicate_lake(spark, lake, work.output)
     assert_same_rows(
-        read_lake(spark, work.output).select("v1", "tx_class", "ingest_hour", "copy_count").collect(),
+        spark.read.parquet(work.output).select("v1", "tx_class", "ingest_hour", "copy_count").collect(),
         [(2.0, 1, EARLY, 4), (0.0, 2, LATE, 2), (3.0, 0, EARLY, 2)],
     )
 
@@ -90,7 +126,7 @@ def test_a_backfill_replaces_its_hours_even_where_it_finds_nothing(spark, work,
     assert read_lake(spark, work.output).count() == 5
     work.model.save(spark, stump(5))
     jobs.backfill_alerts(spark, lake, work.model, work.output, Hours.of_day("2025-03-07"))
-    assert read_lake(spark, work.output).select("ingest_hour", "v1").collect() == [(NEXT_DAY, 3.0)]
+    assert spark.read.parquet(work.output).select("ingest_hour", "v1").collect() == [(NEXT_DAY, 3.0)]
     jobs.backfill_alerts(spark, lake, work.model, work.output)
     assert read_lake(spark, work.output, name_files=True).isEmpty()
 
@@ -108,10 +144,12 @@ def test_migration_reads_text_from_files_named_parquet(spark, work, tmp_path):
     for _ in range(2):
         jobs.migrate_text_lake(spark, str(tmp_path), work.output, work.location("rejects"))
     assert_same_rows(
-        read_lake(spark, work.output).drop(*FEATURES[2:-1]).collect(),
+        spark.read.parquet(work.output).select(
+            "ingest_hour", "file_name", "line_no", *TRANSACTION
+        ).drop(*FEATURES[2:-1]).collect(),
         [(EARLY, "tx-0.parquet", no, None, NAN, -INF, 1e-4, label) for no, label in [(1, 0), (len(bad) + 2, -(2**31))]],
     )
-    rejects = VersionedTable(spark, work.location("rejects")).read().sort("line_no")
+    rejects = spark.read.parquet(work.location("rejects")).sort("line_no")
     assert rejects.select("line_no", "line").collect() == list(enumerate(bad, 2))
     assert sorted(path.name for path in Path(hour).iterdir()) == [".tx-1.parquet.inprogress", "tx-0.parquet"]
 

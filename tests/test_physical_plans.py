@@ -7,10 +7,10 @@ import pytest
 from cardsift.functions.numbers import is_scorable
 from cardsift.functions.records import decode
 from cardsift.operators import alerts, evaluation, history, lake_reports, messages, transactions
+from cardsift.plans.dataset import Dataset
 from cardsift.sources.lake import Hours, read_lake
 from cardsift.sources.lines import LINE_SCHEMA
-from cardsift.sources.topics import MESSAGE_SCHEMA
-from tests.support import record, row_frame, send, stump
+from tests.support import row_frame, stump
 
 JIT_LIMIT_BYTES = 8000
 
@@ -26,9 +26,8 @@ def longest_generated_method(frame) -> int:
 
 
 @pytest.fixture
-def topic(spark, work):
-    send(work.transactions, [record()])
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(work.transactions.location)
+def topic(spark, large_tables):
+    return Dataset(spark, large_tables.folder).transactions.read(spark)
 
 
 @pytest.fixture
@@ -55,7 +54,7 @@ def test_the_hot_paths_are_short_enough_for_the_jvm_to_compile(spark, topic):
         decode(topic).where("is_typed").where(is_scorable()),
         alerts.rule_alerts(topic),
         alerts.model_alerts(topic, stump()),
-        messages.archive_rejects(topic),
+        messages.archive_rejects(decode(topic)),
         history.usable_rows(history.good_rows(lines)),
     ):
         assert longest_generated_method(frame) < JIT_LIMIT_BYTES
@@ -80,3 +79,12 @@ def test_the_review_queue_is_cut_down_before_its_first_shuffle(spark, lake):
 def test_alerts_meet_the_lake_in_one_combining_shuffle(spark, lake, topic):
     plan = plan_of(transactions.missed_rule_alerts(read_lake(spark, lake), topic))
     assert "Join" not in plan and plan.count("Exchange") == 1 and "partial_count" in plan
+
+
+def test_the_training_audit_shuffles_the_features_once(spark, lake):
+    shuffles = [
+        step
+        for step in plan_of(transactions.audit_training_rows(read_lake(spark, lake))).splitlines()
+        if "Exchange" in step
+    ]
+    assert sum("v1#" in step for step in shuffles) == 1

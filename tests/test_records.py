@@ -201,7 +201,7 @@ def test_each_job_rejects_for_its_own_reasons(spark):
 
 def test_the_archive_rejects_exactly_what_it_does_not_store(spark):
     payloads = [*ODD_PAYLOADS, *(f'{{"V9":\n {value}}}' for value in VALUES)]
-    rejected = archive_rejects(message_frame(spark, payloads)).collect()
+    rejected = archive_rejects(decode(message_frame(spark, payloads))).collect()
     assert {row.offset_no for row in rejected} == {n for n, text in enumerate(payloads) if not expected_row(text)[1]}
 
 
@@ -228,3 +228,17 @@ def test_label_forms(spark):
             *((form, None, 1, 0.1) for form in ("null", "whole", "non_finite", "nested")),
         ],
     )
+
+
+def test_no_extra_key_hides_an_amount_however_long_or_deep(spark):
+    # Made-up hostile messages.
+    extras = [
+        f'"{"k" * 60_000}": 1', f'"{"日" * 30_000}": {{"{"k" * 60_000}": []}}', f'"deep": {"[" * 5000}{"]" * 5000}'
+    ]
+    extras += ['"deep": ' + '{"a":' * 3000 + "null" + "}" * 3000, f'"long": {"1" * 5000}']
+    broken = [f'"{"k" * 60_000}\\q": 1', f'"deep": {"[" * 5000}{"]" * 4999}}}']
+    payloads = [f'{{{extra}, "Amount": 5000}}' for extra in extras + broken]
+    rows = decode(message_frame(spark, payloads)).sort("offset_no").select("is_typed", "amount").collect()
+    assert [
+        (bool(typed), amount) for typed, amount in rows
+    ] == [(True, 5000.0)] * len(extras) + [(False, None)] * len(broken)

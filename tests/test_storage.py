@@ -1,12 +1,10 @@
 """Result tables, topics and the object store's settings."""
 
+import json
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from cardsift.frames import broadcast_if_small, collect_small, local_table
 from cardsift.functions import times
 from cardsift.functions.headers import headers
 from cardsift.session import scratch_folder
-from cardsift.sources import storage
 from cardsift.sources.object_store import object_store_settings
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
 from cardsift.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
@@ -86,12 +83,12 @@ def test_an_upsert_takes_each_batch_once_and_rewrites_only_its_partitions(spark,
 def test_a_batch_table_ignores_replays_and_unfinished_attempts(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     assert content(table) == []
-    table.append(days(spark, ("lost", 0)), Batch("q", 0))
-    marker = next(tmp_path.glob("*/*/_SUCCESS"))
-    marker.rename(marker.with_name("_NOT_YET"))
+    with pytest.raises(Exception, match="stopped"):
+        table.append(days(spark, ("lost", 0)).where("raise_error('stopped') IS NULL"), Batch("q", 0))
     for rows, number in [(("a", 1), 0), (("a", 9), 0), (("b", 2), 1)]:
         table.append(days(spark, rows), Batch("q", number))
     assert content(table) == [("a", 1), ("b", 2)]
+    assert [folder.name for folder in tmp_path.glob("[!_]*")] == ["batch_group=0"]
 
 
 def test_a_folder_topic_gives_each_message_a_position_of_its_own(spark, tmp_path):
@@ -104,14 +101,9 @@ def test_a_folder_topic_gives_each_message_a_position_of_its_own(spark, tmp_path
     assert stored.where("headers.no = payload").count() == 400
 
 
-def test_a_file_of_one_row_group_is_shared_evenly_among_the_cores(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    count = cores * 300_000
-    pq.write_table(pa.table({"x": np.random.default_rng(0).random(count)}), tmp_path / "one.parquet", count)
-    for location, shared in [(f"{tmp_path}/one.parquet", True), (str(tmp_path), False)]:
-        rows = storage.spread(spark.read.parquet(location), storage.Path(spark, location))
-        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-        assert sizes == ([300_000] * cores if shared else [count])
+def test_a_resumed_kafka_reader_starts_at_its_commits():
+    topic = KafkaTopic("broker:9092", "alerts").starting_at({1: 2**40}, range(3))
+    assert json.loads(topic.reader_options()["startingOffsets"]) == {"alerts": {"0": -2, "1": 2**40, "2": -2}}
 
 
 def test_kafka_addresses_become_connector_options():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsift.frames import local_table
 from cardsift.functions.headers import header
 from cardsift.functions.records import decode
-from cardsift.jobs.system import Deployment, LearningService, count_screened, start_screening
+from cardsift.jobs.system import Deployment, LearningService, count_screened, job_backlogs, start_screening
 from cardsift.operators.alerts import alert_source
 from cardsift.operators.delivery import COMMIT_SCHEMA
 from cardsift.operators.training import FULL
@@ -25,7 +25,7 @@ from cardsift.schema import FEATURE_KEYS, FEATURES
 from cardsift.sources.tables import BatchTable
 from cardsift.streaming import feed, monitors, screening
 from cardsift.streaming.archive import start_archive
-from tests.support import INF, NAN, NOON, assert_same_rows, random_rows, record, send, stump
+from tests.support import INF, NAN, NOON, assert_same_rows, random_rows, record, send, stop_at_move, stump
 
 
 def alerted(spark, work, *columns) -> list:
@@ -173,10 +173,55 @@ def test_the_archive_handles_each_message_exactly_once(spark, work, file_format)
         ("bad_field", "Class", first[3].encode()),
         ("not_a_record", None, None),
     ]
-    files = Path(archive.lake_location.removeprefix("file:")).glob("ingest_hour=*/part*")
+    files = Path(archive.lake_location.removeprefix("file:")).glob("ingest_hour=*/tx*")
     assert {file.suffix for file in files} == {f".{file_format}"}
 
 
+def test_the_archive_reads_once_and_writes_one_file_per_hour(spark, work, capsys):
+    for part in range(6):
+        send(work.transactions, [record(), record(), "broken"], partition_no=part, times=[0, 3600, 0])
+    job = start_archive(spark, work.transactions, work.archive, work.settings, echo=True)
+    job.wait()
+    [query] = job.queries
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 18
+    assert len(capsys.readouterr().out.splitlines()) == 18
+    assert len(list(Path(work.archive.lake_location.removeprefix("file:")).glob("ingest_hour=*/tx*.parquet"))) == 2
+
+
+def test_an_archive_that_stops_between_two_files_repeats_neither(spark, work, monkeypatch):
+    send(work.transactions, [record(), record(), "broken"], times=[0, 3600, 0])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        stop_at_move(patch, 3)
+        start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    assert spark.read.parquet(work.archive.lake_location).count() == 1
+    start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    assert (spark.read.parquet(work.archive.lake_location).count(), work.archive.rejects(spark).count()) == (2, 1)
+
+
+def test_every_alert_is_printed(spark, work, model, capsys):
+    send(work.transactions, [record(V1=2 + number) for number in range(100)])
+    screening.start_model_alerts(spark, work.transactions, work.alerts, model, work.settings, echo=True).wait()
+    assert len(set(capsys.readouterr().out.splitlines())) == 100
+
+
+def test_a_job_that_never_ran_has_the_whole_topic_before_it(spark, work, model):
+    deployment = Deployment(work.transactions, work.alerts, work.archive, work.settings, work.location("positions"))
+    send(work.transactions, [record(V1=2, Amount=2500), None], first_offset=7)
+    start_screening(spark, deployment, model, jobs=["rule", "archive"]).wait()
+    assert_same_rows(
+        job_backlogs(spark, deployment).collect(),
+        [("rule", 0, 9, 0, 1), ("archive", 0, 9, 0, 1), ("model", 0, None, 2, 0)],
+    )
+
+
+def test_alerts_on_rejected_messages_are_reported_apart(spark, work):
+    work.model.save(spark, stump())
+    send(work.transactions, [record(V1=2, Class=1), record(V1=2, Class=None), record()])
+    service = LearningService(Deployment(work.transactions, work.alerts, work.archive, work.settings), work.model)
+    service.start(spark).wait()
+    assert service.daily_report(spark).collect() == [("2025-03-12", 1, "stump", 2, 1, 0, 1)]
+
+
 def test_an_archive_of_rejects_only_reads_as_empty(spark, work):
     send(work.transactions, ["broken"])
     job = start_archive(spark, work.transactions, work.archive, work.settings)
@@ -253,10 +298,10 @@ def test_the_resumed_feed_follows_a_rewind_and_reads_nothing_twice(spark, work):
     committed = local_table(spark, commits, COMMIT_SCHEMA)
     for settings in (work.settings, work.settings, work.settings.within("lost")):
         feed.start_resumed_feed(spark, work.alerts, committed, work.output, settings).wait()
-    alerts, saved = feed.resumed_feed_tables(spark, work.output)
+    alerts, saved = feed.resumed_feed_table(spark, work.output), feed.resumed_feed_group(work.output)
     read = alerts.read().select("partition_no", "offset_no", "resumed_from").collect()
     assert_same_rows(read, [(0, 2, 2), (0, 3, 2), (1, 0, None)])
-    assert_same_rows(saved.read().select("partition_no", "next_offset").collect(), [(0, 4), (1, 1)])
+    assert_same_rows(saved.commits(spark).select("partition_no", "next_offset").collect(), [(0, 4), (1, 1)])
 
 
 def test_cases_are_opened_and_updated_but_never_counted_twice(spark, work):
