@@ -43,7 +43,7 @@ def train_full(spark: SparkSession, locations: str | Sequence[str], model: Saved
     # Unusable lines are kept too, so that counting them does not read the files again.
     with kept_for_training(parse_csv_lines(open_history(spark, locations).lines)) as rows:
         fit = fit_forest(usable_rows(rows), FULL)
-        return _save(spark, fit, rows.count(), fit.rows, model)
+        return save_fit(spark, fit, rows.count(), fit.rows, model)
 
 
 def train_sampled(
@@ -60,17 +60,18 @@ def train_sampled(
         draw, line_count = Draw(labels, share, LINE_ID, recipe.seed), labels.count()
     # Only the lines that can be in the sample are parsed a second time.
     sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
-    return _save(spark, fit_once(sample, recipe), line_count, draw.population, model)
+    return save_fit(spark, fit_once(sample, recipe), line_count, draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:
     """Fit the small forest on every usable row that was archived in ``hours``."""
     rows = read_lake(spark, lake, hours)
     fit = fit_once(usable_rows(rows), FULL)
-    return _save(spark, fit, rows.count(), fit.rows, model)
+    return save_fit(spark, fit, rows.count(), fit.rows, model)
 
 
-def _save(spark: SparkSession, fit: Fit, rows: int, usable: int, model: SavedModel) -> Training:
+def save_fit(spark: SparkSession, fit: Fit, rows: int, usable: int, model: SavedModel) -> Training:
+    """Save a model that learned from ``usable`` of ``rows`` rows, unless there were none."""
     if not usable:
         raise ValueError(f"none of the {rows} rows is usable; {model.location} is left as it was")
     if not fit.has_both_classes:

@@ -23,7 +23,7 @@ from cardsift.operators.scoring import (
     score_with_each,
     with_probability,
 )
-from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest, fit_once, kept_for_training
+from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest, kept_for_training
 from cardsift.operators.transactions import unseen_transactions
 from cardsift.schema import FEATURES
 
@@ -64,19 +64,30 @@ def tune_forest(
 ) -> tuple[DataFrame, Forest]:
     """Compare forest sizes and depths on unseen transactions; return the comparison and the winner.
 
-    Trees grow independently and from the top down, so the largest forest contains all the others,
-    and is the only one fitted. The best average precision wins, and the smaller forest on a tie.
+    All forests are fitted side by side on one cache. The best average precision wins, and the smaller
+    forest on a tie.
     """
     training, settings = training.where(is_usable()), list(product(sorted(tree_counts), sorted(depths)))
-    fit = fit_once(training, Recipe("tuned", tree_count=max(tree_counts), max_depth=max(depths)))
-    forests = [fit.forest.part(*setting) for setting in settings]
+    with kept_for_training(training) as rows:
+        fits = concurrently(
+            training.sparkSession, lambda setting: fit_forest(rows, Recipe("tuned", *setting)), settings
+        )
+    forests = [fit.forest for fit in fits]
     results = measure(unseen_transactions(validation.where(is_usable()), training), forests)
     precisions = [None if result.roc_area is None else result.average_precision for result in results]
     winner = max(range(len(settings)), key=lambda no: precisions[no] or 0)
     comparison = local_table(
         training.sparkSession,
         [
-            (*setting, fit.rows, result.row_count, result.fraud_count, result.roc_area, precisions[no], no == winner)
+            (
+                *setting,
+                fits[no].rows,
+                result.row_count,
+                result.fraud_count,
+                result.roc_area,
+                precisions[no],
+                no == winner,
+            )
             for no, (setting, result) in enumerate(zip(settings, results))
         ],
         "tree_count int, max_depth int, training_rows bigint, validation_rows bigint, "
@@ -85,13 +96,13 @@ def tune_forest(
     return comparison, forests[winner]
 
 
-def compare_class_weights(training: DataFrame, rows: DataFrame, *keep: str) -> DataFrame:
+def compare_class_weights(training: DataFrame, rows: DataFrame, *keep: str, least_leaf_rows: int = 1) -> DataFrame:
     """Score the scorable ``rows`` with a plain forest, and with one that weights both classes alike.
 
-    Weights change the verdict only of a leaf that holds both classes. So that a rare fraud is not
-    given a leaf of its own, both forests keep at least five rows in each.
+    Weights change the verdict only of a leaf that holds both classes, so they matter more with larger leaves.
     """
-    recipes = [Recipe("plain", least_leaf_rows=5), Recipe("balanced", least_leaf_rows=5, balanced=True)]
+    plain_recipe = Recipe("plain", least_leaf_rows=least_leaf_rows)
+    recipes = [plain_recipe, replace(plain_recipe, name="balanced", balanced=True)]
     with kept_for_training(training.where(is_usable())) as usable:
         plain, weighted = concurrently(rows.sparkSession, lambda recipe: fit_forest(usable, recipe), recipes)
     fraud_weight = balancing_weight(plain.rows, plain.frauds) if plain.frauds else None

@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +50,12 @@ def assemble_features(rows: DataFrame, id_column: str = "row_id") -> DataFrame:
 
 def feature_moments(rows: DataFrame) -> DataFrame:
     """Count, mean, both standard deviations and range of each feature over the scorable rows."""
-    moments = _moments(rows.where(is_scorable()), FEATURES)
-    return moments.select(feature_name(), *moments.columns[1:])
-
-
-def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # One null per feature, which no aggregate counts, keeps the feature listed if there are no rows.
-    blanks = local_table(
-        rows.sparkSession, [(no, None) for no in range(len(columns))], "feature_no int, value double"
-    )
+    blanks = local_table(rows.sparkSession, [(no, None) for no in range(len(FEATURES))], "feature_no int, value double")
     # Merging partial means can leave rounding noise in the deviation of a constant feature.
     varies = (F.min("value") != F.max("value")).cast("int")
-    return (
-        feature_values(rows, columns=columns)
+    moments = (
+        feature_values(rows.where(is_scorable()))
         .unionByName(blanks)
         .groupBy("feature_no")
         .agg(
@@ -72,18 +67,24 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+    return moments.select(feature_name(), *moments.columns[1:])
 
 
 class Moments:
-    """The moments of finite columns, collected in one pass: a number per column and statistic."""
+    """The moments of finite columns, from one pass in which each task keeps one running summary."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str] = FEATURES):
-        stats = sorted(_moments(rows, columns).collect())
+        vectors = array_to_vector(array_of(columns).cast("array<double>"))
+        summary = Summarizer.metrics("count", "mean", "std", "min", "max").summary(vectors)
+        # A summary of no rows fails, and with a grouping key there is none.
+        found = rows.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
         self.columns = tuple(columns)
-        self.row_count: int = stats[0].row_count
-        self.means = np.array([row.mean_value or 0.0 for row in stats])
-        self.population_stds = np.array([row.population_std or 0.0 for row in stats])
-        self.sample_stds = np.array([row.sample_std or 0.0 for row in stats])
+        self.row_count: int = found.summary["count"] if found else 0
+        self.means, std, lowest, highest = (
+            found.summary[name].toArray() if found else np.zeros(len(columns)) for name in ("mean", "std", "min", "max")
+        )
+        self.sample_stds = np.where(lowest == highest, 0.0, std)
+        self.population_stds = self.sample_stds * np.sqrt(1 - 1 / max(self.row_count, 1))
 
     def _terms(self, centred: bool) -> tuple[np.ndarray, np.ndarray]:
         if centred:
@@ -100,10 +101,10 @@ class Moments:
             for column, center, scale in zip(self.columns, *self._terms(centred))
         ]
 
-    def scaler(self, centred: bool) -> Scaler:
-        """The same scaling of the features, for a model. No tree splits on a constant feature."""
-        centers, scales = (terms[: len(FEATURES)] for terms in self._terms(centred))
-        return Scaler(FEATURE_KEYS, centers, np.where(scales > 0, scales, 1.0))
+    def scaler(self, centred: bool, names: Sequence[str] = FEATURE_KEYS) -> Scaler:
+        """The same scaling of the first columns, under these names, for a model. No tree splits on a constant one."""
+        centers, scales = (terms[: len(names)] for terms in self._terms(centred))
+        return Scaler(tuple(names), centers, np.where(scales > 0, scales, 1.0))
 
 
 def scale_features(rows: DataFrame, *keep: str, centred: bool) -> DataFrame:

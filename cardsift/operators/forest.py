@@ -5,7 +5,7 @@ Spark expressions are no alternative: a deep forest has far more branches than S
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,6 +19,14 @@ class BrokenModel(ValueError):
     """A model that cannot be applied. Scoring with it would look like an absence of fraud."""
 
 
+def require_few_nodes(nodes: int, what: str) -> None:
+    """Call this before nodes are collected or sent."""
+    if nodes > MAX_NODES:
+        raise BrokenModel(
+            f"{what}: {nodes} nodes are too many for a task, which takes {MAX_NODES}; train on fewer rows"
+        )
+
+
 @dataclass(frozen=True, eq=False)
 class Scaler:
     """Maps feature ``i`` to ``(value - centers[i]) / scales[i]``."""
@@ -99,25 +107,6 @@ class Tree:
             reached[rows] = children
         return self.fraud_shares[reached]
 
-    def cut(self, depth: int) -> "Tree":
-        """The tree as it was when it had grown to ``depth``."""
-        kept = [np.zeros(1, dtype=int)]
-        for _ in range(depth):
-            inner = kept[-1][self.split_features[kept[-1]] != LEAF]
-            kept.append(np.concatenate([self.left_nodes[inner], self.right_nodes[inner]]))
-        nodes = np.concatenate(kept)
-        renumbered = np.full(len(self.thresholds), LEAF, dtype=np.int32)
-        renumbered[nodes] = np.arange(len(nodes))
-        is_leaf = self.split_features[nodes] == LEAF
-        is_leaf[len(nodes) - len(kept[-1]) :] = True
-        return Tree(
-            np.where(is_leaf, LEAF, self.split_features[nodes]),
-            self.thresholds[nodes],
-            np.where(is_leaf, LEAF, renumbered[self.left_nodes[nodes]]),
-            np.where(is_leaf, LEAF, renumbered[self.right_nodes[nodes]]),
-            self.fraud_shares[nodes],
-        )
-
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -130,15 +119,14 @@ class Forest:
     def __post_init__(self):
         if not self.trees:
             raise BrokenModel(f"model {self.name} has no trees")
-        if sum(len(tree.thresholds) for tree in self.trees) > MAX_NODES:
-            raise BrokenModel(f"model {self.name} has over {MAX_NODES} nodes, too many for a task")
+        require_few_nodes(self.node_count, f"model {self.name}")
         features = np.concatenate([tree.split_features for tree in self.trees])
         if features.min() < LEAF or features.max() >= len(self.scaler.feature_names):
             raise BrokenModel(f"model {self.name} splits on a feature that its scaler lacks")
 
-    def part(self, tree_count: int, depth: int) -> "Forest":
-        """The smaller forest inside this one: its first trees, cut at ``depth``."""
-        return replace(self, trees=tuple(tree.cut(depth) for tree in self.trees[:tree_count]))
+    @property
+    def node_count(self) -> int:
+        return sum(len(tree.thresholds) for tree in self.trees)
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The mean over the trees of the leaves' fraud shares."""

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from cardsift.frames import cached, concurrently, local_table
 from cardsift.functions.numbers import array_of, double_literal, is_fraud_label, is_scorable, is_usable
 from cardsift.operators.features import Moments
-from cardsift.operators.training import BINARY_LABEL, kept_for_training, with_enough_tasks
+from cardsift.operators.training import BINARY_LABEL, kept_for_training
 from cardsift.schema import COMPONENTS, FEATURE_KEYS, FEATURES, SEED
 
 _MAX_ITERATIONS = 500
 _RESTARTS = 3
+_STEPS_PER_RESTART = 20
+# Clusters have settled when at most this share of the points lies nearer to another mean.
+_UNSETTLED_SHARE = 0.005
 
 
 def logistic_baseline(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -30,7 +33,7 @@ def logistic_baseline(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
     with kept_for_training(rows.where(is_usable())) as usable:
         moments = Moments(usable, (*FEATURES, "tx_class"))
         if moments.population_stds[-1] > 0:
-            examples = with_enough_tasks(usable, moments.row_count).select(
+            examples = usable.select(
                 array_to_vector(array_of(moments.scaled(centred=True)[:-1])).alias("features"),
                 F.col("tx_class").cast("double").alias("label", metadata=BINARY_LABEL),
             )
@@ -39,6 +42,8 @@ def logistic_baseline(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
                 regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=_MAX_ITERATIONS
             )
             model = regression.fit(examples)
+            if model.summary.totalIterations >= _MAX_ITERATIONS:
+                raise RuntimeError(f"the regression did not converge within {_MAX_ITERATIONS} steps")
             terms = zip((*FEATURE_KEYS, "intercept"), (*model.coefficients, model.intercept))
     return local_table(
         rows.sparkSession,
@@ -61,7 +66,7 @@ def fraud_clusters(rows: DataFrame, clusters: int = 4, seed: int = SEED) -> Data
 
             def run(restart: int) -> tuple[float, list[np.ndarray]]:
                 # The block solver fails if there are fewer distinct points than clusters.
-                k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, solver="row", seed=seed + restart)
+                k_means = KMeans(k=clusters, maxIter=_STEPS_PER_RESTART, solver="row", seed=seed + restart)
                 model = k_means.fit(vectors)
                 return model.summary.trainingCost, model.clusterCenters()
 
@@ -93,10 +98,10 @@ def _nearest(centers: Sequence[Sequence[float]]) -> Column:
 
 
 def _settle(points: DataFrame, centers: list, clusters: int) -> tuple[list, list[Row]]:
-    """Centers that are the means of their points, and a summary of each cluster.
+    """Centers under which almost no point lies nearer to another cluster's mean, and a summary of each cluster.
 
     MLlib's result normally passes at once. On few points it can leave clusters unused; then a
-    cluster that holds different points is split, and the means are moved until they rest.
+    cluster that holds different points is split, and the means are moved until they settle.
     """
     means = array_of([f"avg(point[{at}])" for at in range(len(COMPONENTS))])
     for _ in range(_MAX_ITERATIONS):
@@ -113,8 +118,10 @@ def _settle(points: DataFrame, centers: list, clusters: int) -> tuple[list, list
         mixed = next((cluster for cluster in found if cluster.low != cluster.high), None)
         if len(found) < clusters and mixed:
             centers = [c.mean for c in found if c is not mixed] + [mixed.low, mixed.high]
-        elif all(np.allclose(c.mean, centers[c.nearest], rtol=1e-9, atol=1e-9) for c in found):
+            continue
+        moved = [cluster.mean for cluster in found]
+        stays = F.lit([cluster.nearest for cluster in found])[_nearest(moved)] == _nearest(centers)
+        if points.agg(F.avg((~stays).cast("int"))).first()[0] <= _UNSETTLED_SHARE:
             return centers, found
-        else:
-            centers = [cluster.mean for cluster in found]
+        centers = moved
     raise RuntimeError(f"the clusters did not settle within {_MAX_ITERATIONS} steps")

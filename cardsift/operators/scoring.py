@@ -3,31 +3,34 @@
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import array_of, double_literal, is_scorable, label_at
-from cardsift.operators.forest import Forest, Scaler
+from cardsift.operators.forest import Forest, Scaler, require_few_nodes
 from cardsift.schema import COLUMN_OF_KEY, FEATURE_KEYS, FRAUD_CUTOFF
 
 MAX_RESOURCE_BYTES = 256 * 2**20
 
 Scorer = Callable[[pd.DataFrame, Any], pd.DataFrame]
 
+_broadcasts: WeakKeyDictionary[Forest, tuple[SparkContext, Broadcast]] = WeakKeyDictionary()
+
 
 def feature_columns(scaler: Scaler) -> list[str]:
     """The columns that a model reads, in the model's own order."""
     return [COLUMN_OF_KEY[name] for name in scaler.feature_names]
 
 
-def scaled_features(scaler: Scaler) -> Column:
-    """The row's features after scaling, as an array."""
-    terms = zip(feature_columns(scaler), scaler.centers, scaler.scales)
+def scaled_features(scaler: Scaler, columns: Sequence[str]) -> Column:
+    """The row's features, which stand in these columns, after scaling and as an array."""
+    terms = zip(columns, scaler.centers, scaler.scales)
     return array_of(
         [f"({column} - {double_literal(c)}) / {double_literal(s)}" for column, c, s in terms]
     )
@@ -38,33 +41,56 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fraud_probability(forest: Forest) -> Column:
-    """The row's fraud probability, or null if one of its features is not finite."""
-    width = len(forest.scaler.feature_names)
+def _shipped(forest: Forest) -> Callable[[], Forest]:
+    """A handle by which tasks get the forest. It is broadcast once, however many batches and plans use it."""
+    context = SparkContext.getOrCreate()
+    if _broadcasts.get(forest, (None,))[0] is not context:
+        _broadcasts[forest] = context, context.broadcast(cloudpickle.dumps(forest))
+    packed, loaded = _broadcasts[forest][1], []
+
+    def load() -> Forest:
+        if not loaded:
+            loaded.append(pickle.loads(packed.value))
+        return loaded[0]
+
+    return load
+
+
+def fraud_probability(forest: Forest, columns: Sequence[str] | None = None) -> Column:
+    """The row's fraud probability, or null if one of its features is not finite.
+
+    ``columns`` hold the model's features, by default under the names of a typed transaction.
+    """
+    columns, model = columns or feature_columns(forest.scaler), _shipped(forest)
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
-        values = as_matrix(features, width)
+        values = as_matrix(features, len(columns))
         scorable = np.isfinite(values).all(axis=1)
         probabilities = np.zeros(len(values))
-        probabilities[scorable] = forest.probabilities(values[scorable])
+        probabilities[scorable] = model().probabilities(values[scorable])
         return pa.array(probabilities, mask=~scorable)
 
     # Unless marked like this, Catalyst scores once for a filter and once more for the output.
-    return score.asNondeterministic()(array_of(feature_columns(forest.scaler)))
+    return score.asNondeterministic()(array_of(columns))
+
+
+def _require_room_for(forests: Sequence[Forest]) -> None:
+    require_few_nodes(sum(forest.node_count for forest in forests), "these models together")
 
 
 def fraud_probability_by(choice: str, forests: Sequence[Forest]) -> Column:
     """A scorable row's probability under the forest whose position the column ``choice`` holds."""
-    columns = feature_columns(forests[0].scaler)
+    _require_room_for(forests)
+    columns, models = feature_columns(forests[0].scaler), list(map(_shipped, forests))
 
     @F.arrow_udf("double")
     def score(choices: pa.Array, features: pa.Array) -> pa.Array:
         values = as_matrix(features, len(columns))
         probabilities = np.zeros(len(values))
-        for position, forest in enumerate(forests):
+        for position, model in enumerate(models):
             chosen = choices.to_numpy() == position
-            probabilities[chosen] = forest.probabilities(values[chosen])
+            probabilities[chosen] = model().probabilities(values[chosen])
         return pa.array(probabilities)
 
     return score.asNondeterministic()(choice, array_of(columns))
@@ -92,6 +118,7 @@ def score_with_each(
 
     ``also`` names further scores to list beside the models'.
     """
+    _require_room_for(forests)
     scores = [*((f.name, fraud_probability(f)) for f in forests), *(also or {}).items()]
     scored = rows.select(*keep, *(score.alias(f"score_{no}") for no, (_, score) in enumerate(scores)))
     pairs = [

@@ -1,6 +1,7 @@
 """Fitting a scaler and a random forest as one model, with MLlib."""
 
 import math
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -13,19 +14,28 @@ from pyspark.sql import functions as F
 
 from cardsift.frames import cached
 from cardsift.operators.features import Moments
-from cardsift.operators.forest import LEAF, MAX_NODES, Forest, Tree
+from cardsift.operators.forest import LEAF, Forest, Tree, require_few_nodes
 from cardsift.operators.scoring import scaled_features
-from cardsift.schema import FEATURES, SEED
+from cardsift.schema import FEATURE_KEYS, FEATURES, SEED
 from cardsift.session import scratch_folder
 
 # Telling MLlib the number of classes spares it a pass over the rows.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+TRANSACTION_FEATURES = dict(zip(FEATURE_KEYS, FEATURES))
+
 _ROWS_WORTH_A_TASK = 2_000
+_TASKS_FOR_FEW_ROWS = 8
+_ROWS_PER_TASK = 500_000
+_COPIES_PER_LOT = 1_000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to fit a model. All forests use Gini impurity and bootstrap samples."""
+    """How to fit a model. All forests use Gini impurity and bootstrap samples.
+
+    A deep forest grows with its rows, and a fit fails if it outgrows what a task can receive. For such
+    inputs, ``max_rows`` makes the trees learn from a seeded sample of about that many; by default from all.
+    """
 
     name: str
     tree_count: int = 20
@@ -36,6 +46,7 @@ class Recipe:
     centred: bool = False
     balanced: bool = False
     seed: int = SEED
+    max_rows: int | None = None
 
 
 # A small forest on unit-variance features, and a deep one on z-scores (30 is MLlib's limit).
@@ -66,15 +77,19 @@ def kept_for_training(rows: DataFrame, *also: str) -> AbstractContextManager[Dat
     return cached(rows.select(*FEATURES, "tx_class", *also))
 
 
-def fit_forest(usable_rows: DataFrame, recipe: Recipe) -> Fit:
-    """Fit scaler and forest on rows that are all usable.
+def fit_forest(usable_rows: DataFrame, recipe: Recipe, features: Mapping[str, str] = TRANSACTION_FEATURES) -> Fit:
+    """Fit scaler and forest on rows that are all usable. ``features`` maps the model's names to columns.
 
-    With one class only, the model always predicts that class; without rows, it never alerts. As
-    always with MLlib, the trees depend on how the rows are partitioned as well as on the seed.
+    With one class only, the model always predicts that class; without rows, it never alerts. The same
+    rows and recipe give the same trees, however the rows are partitioned and on any cluster.
     """
-    rows = usable_rows.selectExpr(*FEATURES, "CAST(tx_class AS DOUBLE) AS label")
-    moments = Moments(rows, (*FEATURES, "label"))
-    scaler = moments.scaler(recipe.centred)
+    columns = list(features.values())
+    rows = usable_rows.selectExpr(*columns, "CAST(tx_class AS DOUBLE) AS label")
+    moments = Moments(rows, rows.columns)
+    if recipe.max_rows and moments.row_count > recipe.max_rows:
+        rows = rows.where(F.pmod(F.xxhash64(F.lit(recipe.seed), *rows.columns), moments.row_count) < recipe.max_rows)
+        moments = Moments(rows, rows.columns)
+    scaler = moments.scaler(recipe.centred, list(features))
     count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
     if frauds in (0, count):
         return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
@@ -82,7 +97,7 @@ def fit_forest(usable_rows: DataFrame, recipe: Recipe) -> Fit:
     if recipe.balanced:
         fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
         weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
-    trees = _grow_trees(with_enough_tasks(rows, count), scaled_features(scaler), weight, recipe)
+    trees = _grow_trees(in_fixed_order(rows, count), scaled_features(scaler, columns), weight, recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 
@@ -92,11 +107,19 @@ def fit_once(usable_rows: DataFrame, recipe: Recipe) -> Fit:
         return fit_forest(rows, recipe)
 
 
-def with_enough_tasks(rows: DataFrame, row_count: int) -> DataFrame:
-    """Split rows for an iterative fit, if they come in too few partitions to occupy the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, math.ceil(row_count / _ROWS_WORTH_A_TASK))
-    return rows.repartition(wanted) if rows.rdd.getNumPartitions() < wanted else rows
+def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in partitions and an order that follow from their values alone, since MLlib draws by position.
+
+    Identical rows travel as counted lots, so that even a flood of them is spread over the tasks.
+    """
+    tasks = max(
+        min(_TASKS_FOR_FEW_ROWS, math.ceil(row_count / _ROWS_WORTH_A_TASK)), math.ceil(row_count / _ROWS_PER_TASK)
+    )
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    lots = counted.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))))
+    ordered = lots.repartition(tasks, *rows.columns, "earlier").sortWithinPartitions(*rows.columns, "earlier")
+    in_lot = F.least(F.col("copies") - F.col("earlier"), F.lit(_COPIES_PER_LOT)).cast("int")
+    return ordered.withColumn("copy", F.explode(F.array_repeat(F.lit(0), in_lot))).select(*rows.columns)
 
 
 def _constant_tree(fraud_share: float) -> Tree:
@@ -105,9 +128,6 @@ def _constant_tree(fraud_share: float) -> Tree:
 
 
 def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recipe) -> tuple[Tree, ...]:
-    # A deep tree would grow with the data. Demanding a least share of the rows for each leaf keeps
-    # the forest within what a task can receive, with a margin for the size of a bootstrap sample.
-    least_leaf_share = min(2.2 * recipe.tree_count / MAX_NODES, 0.49)
     classifier = RandomForestClassifier(
         numTrees=recipe.tree_count,
         maxDepth=recipe.max_depth,
@@ -117,7 +137,6 @@ def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recip
         bootstrap=True,
         weightCol="weight",
         minInstancesPerNode=recipe.least_leaf_rows,
-        minWeightFractionPerNode=least_leaf_share,
         cacheNodeIds=recipe.max_depth > FULL.max_depth,
         seed=recipe.seed,
     )
@@ -131,6 +150,7 @@ def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recip
 
 def export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> tuple[Tree, ...]:
     """An MLlib forest's trees as arrays. It shows its nodes' class counts only in the table it saves."""
+    require_few_nodes(model.totalNumNodes, "the fitted forest")
     location = scratch_folder(spark, "forest")
     model.write().session(spark).save(location)
     stored = """treeID int, nodeData struct<id int, impurityStats array<double>, leftChild int,

@@ -12,6 +12,7 @@ from cardsift.frames import union_all
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_scorable, is_usable
 from cardsift.functions.records import decode
 from cardsift.operators.alerts import detector_of_alert, meets_amount_rule
+from cardsift.operators.lake_reports import row_hash
 from cardsift.schema import AMOUNT_THRESHOLD, IDENTITY
 
 _SECONDS_PER_DAY = 86_400
@@ -41,16 +42,27 @@ def deduplicate(lake_rows: DataFrame) -> DataFrame:
 
 
 def audit_training_rows(rows: DataFrame) -> DataFrame:
-    """Per class: its rows, and how many are scorable, distinct, or labelled otherwise elsewhere."""
-    copies, same_transaction = F.col("copies"), Window.partitionBy(*IDENTITY)
+    """Per class: its rows, and how many are scorable, distinct, or labelled otherwise elsewhere.
+
+    The features are shuffled once. Whether a transaction's classes conflict is then settled by a 128-bit
+    hash of it, so the second shuffle carries a few numbers a row.
+    """
+    copies, same_transaction = F.col("copies"), Window.partitionBy("first_hash", "second_hash")
     counts = (
         rows.groupBy(*IDENTITY, "tx_class")
         .agg(F.count("*").alias("copies"))
+        .select(
+            row_hash(IDENTITY).alias("first_hash"),
+            row_hash(IDENTITY[::-1]).alias("second_hash"),
+            "tx_class",
+            copies,
+            is_scorable().alias("scorable"),
+        )
         .withColumn("conflicts", F.count("tx_class").over(same_transaction) > 1)
         .groupBy("tx_class")
         .agg(
             F.sum(copies).alias("row_count"),
-            F.sum(F.when(is_scorable(), copies).otherwise(0)).alias("scorable_rows"),
+            F.sum(F.when(F.col("scorable"), copies).otherwise(0)).alias("scorable_rows"),
             F.count("*").alias("transaction_count"),
             F.sum(F.when(F.col("conflicts"), copies).otherwise(0)).alias("conflicting_rows"),
         )

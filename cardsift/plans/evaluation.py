@@ -1,9 +1,16 @@
 """Scoring tables with the saved models, and measuring them and the amount rule."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsift.frames import union_all
+from cardsift.functions.numbers import is_scorable
 from cardsift.operators import evaluation, lake_reports, scoring
-from cardsift.plans.dataset import Dataset
+from cardsift.plans.dataset import Dataset, Workspace
+from cardsift.schema import FEATURE_KEYS, FEATURES
+from cardsift.sources.mllib_export import export_pipeline
 
 REVIEW_COST = 10.0
 
@@ -66,3 +73,20 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the served model's alerts depend on each single feature."""
     data = Dataset(spark, data_dir)
     return evaluation.feature_ablation(data.typed_history(), data.served_model.load(spark))
+
+
+def model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each saved model as an MLlib pipeline, and score the typed history with the reloaded exports."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "export")
+    rows = data.typed_history().where(is_scorable()).select("row_id", *FEATURES).toDF("row_id", *FEATURE_KEYS)
+    scored = []
+    for number, forest in enumerate(data.models.load_all(spark)):
+        location = work.location(f"model-{number}")
+        export_pipeline(spark, forest, location)
+        scored.append(PipelineModel.load(location).transform(rows).withColumn("model_name", F.lit(forest.name)))
+    return union_all(scored).select(
+        "row_id",
+        "model_name",
+        vector_to_array("probability")[1].alias("fraud_probability"),
+        F.col("prediction").cast("int"),
+    )

@@ -15,6 +15,8 @@ SELECT row_id, model_name, fraud_probability, CAST(fraud_probability > 0.5 AS IN
 FROM history CROSS JOIN saved_models LEFT JOIN scores USING (row_key, model_name)
 """
 
+EXPORTED_SCORES_SQL = f"SELECT * FROM ({BATCH_SCORES_SQL}) WHERE fraud_probability IS NOT NULL"
+
 RULE_AND_MODEL_QUALITY_SQL = f"""
 WITH {SCORED_HISTORY},
 verdicts AS (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import collect_small, local_table
-from cardsift.operators.forest import BrokenModel, Forest, Scaler, Tree
+from cardsift.operators.forest import BrokenModel, Forest, Scaler, Tree, require_few_nodes
 from cardsift.operators.training import export_trees
 from cardsift.schema import FEATURE_KEYS
 from cardsift.sources.storage import require
@@ -59,13 +59,15 @@ class SavedModel:
         """How often a model has been saved here."""
         return VersionedTable(spark, self.location).version()
 
-    def load(self, spark: SparkSession, version: int | None = None) -> Forest:
+    def load(self, spark: SparkSession, version: int | None = None, any_features: bool = False) -> Forest:
+        """The latest version or an earlier one. Unless ``any_features``, it must fit transactions."""
         table = VersionedTable(spark, self.location)
         snapshot = table.snapshot(version)
         if not snapshot.version:
             raise FileNotFoundError(f"no model at {self.location}")
-        trees = _trees(table.read(snapshot=snapshot).toArrow())
-        return Forest(snapshot.notes["model_name"], _scaler(snapshot.notes), trees)
+        stored = table.read(snapshot=snapshot)
+        require_few_nodes(stored.agg(F.sum(F.size("split_features"))).first()[0] or 0, self.location)
+        return Forest(snapshot.notes["model_name"], _scaler(snapshot.notes, any_features), _trees(stored.toArrow()))
 
 
 @dataclass(frozen=True)
@@ -137,9 +139,9 @@ def _catalog_table(spark: SparkSession, location: str, schema: str, name: str |
     return rows if name is None else rows.where(F.col("model_name") == name)
 
 
-def _scaler(stored: dict) -> Scaler:
+def _scaler(stored: dict, any_features: bool = False) -> Scaler:
     names = tuple(stored["feature_names"])
-    if unknown := set(names) - set(FEATURE_KEYS):
+    if not any_features and (unknown := set(names) - set(FEATURE_KEYS)):
         raise BrokenModel(f"the model needs features that transactions lack: {sorted(unknown)}")
     return Scaler(names, np.array(stored["centers"], float), np.array(stored["scales"], float))
 

@@ -75,13 +75,6 @@ def test_neutralising_equals_scoring_again(case):
         assert (neutral[:, feature] == model.probabilities(changed)).all()
 
 
-@pytest.mark.parametrize("tree_count, depth", [(7, 0), (7, 2), (4, 5), (7, 30)])
-def test_a_part_stops_where_it_is_cut(case, tree_count, depth):
-    model, values, scaled = case
-    expected = [walk(model.trees[:tree_count], row, depth) for row in scaled]
-    assert model.part(tree_count, depth).probabilities(values).tolist() == expected
-
-
 @pytest.mark.parametrize(
     "nodes",
     [

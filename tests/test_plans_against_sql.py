@@ -50,6 +50,9 @@ PLANS = {
     monitoring.stream_alert_bursts: monitoring_sql.ALERT_BURSTS_SQL,
     monitoring.stream_late_messages: monitoring_sql.LATE_MESSAGES_SQL,
     lake.archive_job: lake_sql.ARCHIVED_ROWS_SQL,
+    lake.unlabelled_archive_job: lake_sql.UNLABELLED_ARCHIVE_SQL,
+    lake.lake_label_correction_job: lake_sql.CORRECTED_ROWS_SQL,
+    evaluation.model_export_job: evaluation_sql.EXPORTED_SCORES_SQL,
     lake.archive_text_job: lake_sql.ARCHIVED_LINES_SQL,
     lake.object_store_copy: lake_sql.HOURLY_CELLS_SQL,
     lake.lake_text_migration: lake_sql.MIGRATED_ROWS_SQL,

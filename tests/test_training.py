@@ -5,14 +5,15 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs import train
 from cardsift.jobs.system import Deployment, train_publish_and_screen
-from cardsift.operators import experiments, patterns, training
+from cardsift.operators import experiments, patterns
+from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.forest import LEAF
 from cardsift.operators.training import FULL, SAMPLED, fit_forest
 from cardsift.plans import features as feature_plans
@@ -21,6 +22,7 @@ from cardsift.plans import training as plans
 from cardsift.plans.shared_sql import CSV_ROWS, IDENTITY_LIST, SCORABLE, USABLE
 from cardsift.schema import COMPONENTS, FEATURE_KEYS, FEATURES
 from cardsift.sources.lake import Hours
+from cardsift.sources.mllib_export import export_pipeline
 from cardsift.sources.models import MllibPipeline
 from tests.support import NAN, f1, random_rows, roc_area, row_frame, stump
 
@@ -74,11 +76,52 @@ def test_the_two_recipes_scale_and_grow_differently(spark):
     assert (deep.probabilities(values) == again.probabilities(values)).all()
 
 
-def test_a_forest_stays_within_the_size_that_tasks_can_receive(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_NODES", 100)
-    noise = [{**row, "tx_class": number % 2} for number, row in enumerate(random_rows(2000))]
-    forest = fit_forest(row_frame(spark, noise), replace(SAMPLED, tree_count=4)).forest
-    assert 20 < sum(len(tree.thresholds) for tree in forest.trees) <= 100
+def test_a_deep_forest_on_many_rows_still_grows_leaves_of_one_row(spark):
+    # The only fraud is the only row of its kind, and every split value is common enough to be tried.
+    kinds = "double(id % 2) AS v1", "double(id % 2 = 0 OR id = 1) AS v2", "int(id = 1) AS tx_class"
+    fit = fit_forest(
+        spark.range(120_000).selectExpr(*kinds), replace(SAMPLED, features_per_split="all"), {"V1": "v1", "V2": "v2"}
+    )
+    assert (fit.rows, fit.frauds) == (120_000, 1)
+    assert sum(tree.fraud_shares.max() == 1 for tree in fit.forest.trees) > 50
+
+
+def test_a_forest_too_large_for_a_task_fails_unless_its_rows_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr("cardsift.operators.forest.MAX_NODES", 600)
+    noise = row_frame(spark, [{**row, "tx_class": number % 2} for number, row in enumerate(random_rows(2000))])
+    with pytest.raises(ValueError, match="the fitted forest"):
+        fit_forest(noise, replace(SAMPLED, tree_count=4))
+    assert 150 < fit_forest(noise, replace(SAMPLED, tree_count=4, max_rows=200)).rows < 250
+
+
+def test_the_same_rows_give_the_same_forest_in_any_partitioning(spark):
+    rows = random_rows(3000)
+    frame = row_frame(spark, rows + rows[:1] * 2500)
+    one, eight = (fit_forest(parts, FULL) for parts in (frame.coalesce(1), frame.repartition(8)))
+    assert one.rows == eight.rows == 5500
+    assert (one.forest.probabilities(matrix(rows)) == eight.forest.probabilities(matrix(rows))).all()
+
+
+def test_the_saved_winner_of_a_tuning_has_the_reported_precision(spark, work):
+    known, later = (row_frame(spark, random_rows(400, seed)) for seed in (1, 2))
+    comparison, winner = experiments.tune_forest(known, later, tree_counts=(3, 6), depths=(2, 6))
+    work.model.save(spark, winner)
+    [chosen], [again] = comparison.where("chosen").collect(), experiments.measure(
+        as_tallies(later), [work.model.load(spark)]
+    )
+    assert len(winner.trees) == chosen.tree_count and again.average_precision == pytest.approx(chosen.average_precision)
+
+
+def test_an_exported_pipeline_scores_as_the_model_does_and_replaces_an_earlier_one(spark, work):
+    rows = [{**row, "v1": 5 + 3 * row["v1"]} for row in random_rows(600)]
+    frame = row_frame(spark, rows)
+    forest = fit_forest(frame, replace(SAMPLED, tree_count=6)).forest
+    for model in (stump(), forest):
+        export_pipeline(spark, model, work.output)
+    scored = PipelineModel.load(work.output).transform(frame.withColumnsRenamed(dict(zip(FEATURES, FEATURE_KEYS))))
+    expected = forest.probabilities(matrix(rows))
+    assert [row.probability[1] for row in scored.sort("row_id").collect()] == pytest.approx(expected, abs=1e-12)
+    assert MllibPipeline(work.output).load(spark).probabilities(matrix(rows)) == pytest.approx(expected, abs=1e-12)
 
 
 @pytest.mark.parametrize("labels, probability", [([0, 0], 0.0), ([1, 1], 1.0), ([], 0.0)])
