@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.jobs import exports as export_jobs
 from cardsift.jobs import lake as lake_jobs
 from cardsift.jobs import publish, system, train
 from cardsift.operators import history as history_rows
@@ -22,11 +23,13 @@ from cardsift.schema import AMOUNT_THRESHOLD, SEED
 from cardsift.session import build_session
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import Hours, read_lake
+from cardsift.sources.mllib_export import export_pipeline
 from cardsift.sources.models import MllibPipeline, ModelCatalog, SavedModel
 from cardsift.sources.topics import open_topic
 from cardsift.streaming import feed, monitors
 from cardsift.streaming import screening as screening_jobs
 from cardsift.streaming.archive import Archive, start_archive
+from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.runtime import Job, StreamSettings
 
 log = logging.getLogger(__name__)
@@ -56,7 +59,11 @@ OPTIONS = {
     "rule": dict(action="append", required=True, metavar="NAME=SQL", help="a condition; may be repeated"),
     "threshold": dict(type=float, default=AMOUNT_THRESHOLD, help="alert above this amount (%(default)s)"),
     "once": dict(action="store_true", help="alert on each transaction only the first time"),
-    "echo": dict(action="store_true", help="also print alerts"),
+    "echo": dict(action="store_true", help="also print every message that is passed on"),
+    "positions": dict(help="a folder in which each job records how far it has read"),
+    "exports": dict(required=True, help="a CSV file or a folder of them, each with its own header"),
+    "labels": dict(required=True, help="a Parquet table of transactions with confirmed classes"),
+    "max_rows": dict(type=int, help="grow the trees on about this many rows at most"),
     "file_format": dict(choices=("parquet", "csv"), default="parquet", help="the lake's format"),
     "keep_unlabelled": dict(action="store_true", help="store a missing class as null, not as 0"),
     "share": dict(type=Fraction, default=train.SAMPLE_SHARE, help="the sample's share (%(default)s)"),
@@ -86,6 +93,14 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def _saved_or_shown(result: DataFrame, save_to: str | None) -> DataFrame | None:
+    return result.write.parquet(save_to) if save_to else result
+
+
+def _group(name: str, positions: str | None) -> ReaderGroup | None:
+    return ReaderGroup(name, positions) if positions else None
+
+
 @command
 def _publish(spark, csv, sink, report):
     """Publish the CSV history to a topic, one JSON message per line."""
@@ -105,10 +120,13 @@ def _load_history(spark, csv, output):
 
 
 @command
-def _rule_alerts(spark, source, sink, threshold, once, settings):
+def _rule_alerts(spark, source, sink, threshold, once, positions, settings):
     """Raise an alert for every large amount."""
-    start = screening_jobs.start_first_time_alerts if once else screening_jobs.start_rule_alerts
-    return start(spark, source, sink, settings, threshold)
+    if once and positions:
+        raise ValueError("--once cannot record positions")
+    if once:
+        return screening_jobs.start_first_time_alerts(spark, source, sink, settings, threshold)
+    return screening_jobs.start_rule_alerts(spark, source, sink, settings, threshold, _group("rule", positions))
 
 
 @command
@@ -119,25 +137,34 @@ def _custom_alerts(spark, source, sink, rule, settings):
 
 
 @command
-def _model_alerts(spark, source, sink, model, echo, settings):
+def _model_alerts(spark, source, sink, model, echo, positions, settings):
     """Raise an alert for every message that the saved model flags."""
-    return screening_jobs.start_model_alerts(spark, source, sink, model, settings, echo)
+    return screening_jobs.start_model_alerts(spark, source, sink, model, settings, echo, _group("model", positions))
 
 
 @command
-def _archive(spark, source, bucket, file_format, keep_unlabelled, settings):
+def _archive(spark, source, bucket, file_format, keep_unlabelled, echo, positions, settings):
     """Archive a topic to an hourly lake."""
     archive = Archive(bucket, file_format)
-    return start_archive(spark, source, archive, settings, None if keep_unlabelled else 0)
+    return start_archive(
+        spark, source, archive, settings, None if keep_unlabelled else 0, echo, _group("archive", positions)
+    )
 
 
 @command
-def _screen(spark, source, sink, bucket, model, threshold, settings):
+def _screen(spark, source, sink, bucket, model, threshold, positions, settings):
     """Run the rule, model and archive jobs side by side."""
-    deployment = system.Deployment(source, sink, Archive(bucket), settings)
+    deployment = system.Deployment(source, sink, Archive(bucket), settings, positions)
     return system.start_screening(spark, deployment, model, threshold)
 
 
+@command
+def _backlog(spark, source, sink, bucket, positions, checkpoint, save_to):
+    """Show what the rule, model and archive jobs have yet to read, whether or not they are running."""
+    deployment = system.Deployment(source, sink, Archive(bucket), StreamSettings(checkpoint), positions)
+    return _saved_or_shown(system.job_backlogs(spark, deployment), save_to)
+
+
 @command
 def _serve(spark, source, sink, bucket, model, earlier_lake, retrain_seconds, settings):
     """Archive and score a topic, retrain now and then, and switch to each better model."""
@@ -198,9 +225,9 @@ def _train_full(spark, csv, model):
 
 
 @command
-def _train_sampled(spark, csv, model, share, seed):
+def _train_sampled(spark, csv, model, share, seed, max_rows):
     """Train the deep forest on a stratified sample of the CSV history."""
-    train.train_sampled(spark, csv, model, share, replace(train.SAMPLED, seed=seed))
+    train.train_sampled(spark, csv, model, share, replace(train.SAMPLED, seed=seed, max_rows=max_rows))
 
 
 @command
@@ -210,9 +237,9 @@ def _retrain(spark, lake, model, hours):
 
 
 @command
-def _promote(spark, lake, model, hours):
+def _promote(spark, lake, model, max_rows, hours):
     """Train the deep forest on the lake, and save it only if it beats the saved model."""
-    train.retrain_and_promote(read_lake(spark, lake, hours), model)
+    train.retrain_and_promote(read_lake(spark, lake, hours), model, replace(train.SAMPLED, max_rows=max_rows))
 
 
 @command
@@ -227,6 +254,36 @@ def _import_pipeline(spark, pipeline, model):
     model.save(spark, MllibPipeline(pipeline).load(spark))
 
 
+@command
+def _export_pipeline(spark, model, pipeline):
+    """Write a saved model as an MLlib pipeline, which any Spark application can load."""
+    export_pipeline(spark, model.load(spark, any_features=True), pipeline)
+
+
+@command
+def _load_exports(spark, exports, output):
+    """Load CSV files into one typed table, taking each file's columns from its own header."""
+    export_jobs.load_exports(spark, exports, export_jobs.LoadedExports(output))
+
+
+@command
+def _train_on_export(spark, exports, model):
+    """Train the small forest on every column of a CSV export but Time and Class."""
+    export_jobs.train_on_export(spark, exports, model)
+
+
+@command
+def _score_export(spark, exports, model, save_to):
+    """Score a CSV export by the column names that were saved with the model."""
+    return _saved_or_shown(export_jobs.score_export(spark, exports, model), save_to)
+
+
+@command
+def _correct_labels(spark, lake, labels, hours):
+    """Write confirmed labels into the lake."""
+    lake_jobs.correct_labels(spark, lake, labels, hours)
+
+
 @command
 def _create_training_table(spark, csv, output):
     """Start a table with one labelled row per transaction from the CSV history."""
@@ -273,8 +330,7 @@ def _backfill_alerts(spark, lake, model, output, hours):
 @command
 def _report(spark, plan, data, save_to):
     """Run one of the ready-made plans on a folder of exported tables."""
-    result = PLANS[plan](spark, data)
-    return result.write.parquet(save_to) if save_to else result
+    return _saved_or_shown(PLANS[plan](spark, data), save_to)
 
 
 def _parameters(function: Callable) -> list[str]:

@@ -15,6 +15,7 @@ CSV_HEADER = ",".join(MESSAGE_KEYS)
 
 _CSV_FIELD = f'(?:{NUMBER_TEXT}|"{NUMBER_TEXT}?+")?+'
 _GOOD_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(IDENTITY)}}}+\r?\z"
+_BARE_CSV_LINE = """replace(replace(line, char(13)), '"')"""
 _OLD_LAKE_LINE = rf"\A\+I\[(?:(?:{NUMBER_TEXT}|null), ){{{len(IDENTITY)}}}+-?[0-9]++\]\z"
 
 # Any CSV line cut at the commas outside quotes. The fields keep their quotes.
@@ -27,6 +28,12 @@ def with_csv_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", as_columns(struct_of({"fields": _CSV_FIELDS})))
 
 
+def csv_numbers() -> tuple[str, str]:
+    """SQL for the bare fields of any ``line``, null unless each is empty or a number; and for their count."""
+    all_numbers = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z"
+    return f"if(line RLIKE r'{all_numbers}', split({_BARE_CSV_LINE}, ','), NULL)", f"size({_CSV_FIELDS})"
+
+
 def csv_field_kind(field: Column) -> Column:
     """``empty``, ``integer``, ``decimal`` or ``text``, ignoring one pair of enclosing quotes."""
     return (
@@ -47,10 +54,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
     The status is ``ok``, ``field_count`` or ``bad_number``; only ``ok`` lines have values.
     """
-    bare = """replace(replace(line, char(13)), '"')"""
     status = f"""CASE WHEN fields IS NOT NULL THEN 'ok'
         WHEN size({_CSV_FIELDS}) = {len(MESSAGE_KEYS)} THEN 'bad_number' ELSE 'field_count' END"""
-    return _parse(lines, _GOOD_CSV_LINE, bare, {"status": status, **_doubles(TRANSACTION, missing="")})
+    return _parse(lines, _GOOD_CSV_LINE, _BARE_CSV_LINE, {"status": status, **_doubles(TRANSACTION, missing="")})
 
 
 def parse_old_lake_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The labelled history: CSV files with a header and the 31 fields of a transaction."""
 
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.sources.lines import read_line_table, read_text_lines
-from cardsift.sources.storage import Path, require
+from cardsift.sources.storage import require
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +50,18 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if path.location.endswith(".parquet"):
         lines = read_line_table(spark, path)
     else:
-        _check_header(spark, path)
         lines = read_text_lines(spark, path)
+        _check_headers(lines)
     return lines.where(F.col("line_no") > 1)
 
 
-def _check_header(spark: SparkSession, path: Path) -> None:
-    """Fields are taken by position, so other columns or another order would go unnoticed."""
-    first = spark.read.option("recursiveFileLookup", "true").text(path.location).first()
-    if first is None:
+def _check_headers(lines: DataFrame) -> None:
+    """Fields are taken by position here, so every file must have the usual columns in the usual order."""
+    is_usual = F.lower(F.regexp_replace("line", r"[^\w,]", "")) == CSV_HEADER.lower()
+    files, other = lines.where(F.col("line_no") == 1).agg(
+        F.count("*"), F.min(F.when(~is_usual, F.col("file_name")))
+    ).first()
+    if not files:
         raise ValueError("it holds no lines")
-    if re.sub(r"[^\w,]", "", first.value).lower() != CSV_HEADER.lower():
-        raise ValueError(f"its files do not start with the header {CSV_HEADER}")
+    if other is not None:
+        raise ValueError(f"{other} does not start with the header {CSV_HEADER}; load-exports takes any columns")

@@ -81,7 +81,7 @@ def test_jobs_and_maintenance_on_exported_tables(spark, tmp_path, run, data_root
     alerts = {"model": 0, **dict(bursts.collect())}
     assert alerts["rule"] == distinct.where("amount > 50 AND NOT isnan(amount)").count()
     assert alerts["model"] == read_lake(spark, f"{tmp_path}/backfill").count()
-    assert feed.resumed_feed_tables(spark, f"{tmp_path}/feed")[0].read().count() == sum(alerts.values())
+    assert feed.resumed_feed_table(spark, f"{tmp_path}/feed").read().count() == sum(alerts.values())
 
 
 def test_one_command_runs_every_stage(run, capsys):
