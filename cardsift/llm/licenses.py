@@ -90,7 +90,7 @@ def scan_licenses(
 
     ``catalogue`` has the columns ``license`` and ``text`` and replaces ``known_licenses``; wordings that are
     null or have no words are left out, and one that several licences share matches them all. Offsets are
-    code points. A null or empty text has no licence, and a long one is searched to its end. Rows that share
+    code points, and a text that matches as a whole has no other matches. A null or empty text has no licence, and a long one is searched to its end. Rows that share
     an id, null included, are reported as one. Other columns are ignored, and no rows give no rows.
     Of the digests only the matches and one row per document are shuffled.
     """
@@ -101,8 +101,8 @@ def scan_licenses(
     rows = documents.select(documents[id_column].alias("id"), F.inline(hashed)).join(broadcast_if_small(known), "digest", "left")
     match = F.when(F.col("license").isNotNull(), F.struct("start", "end", "scope", "license"))
     found = rows.where(match.isNotNull() | (F.col("scope") == "document")).groupBy("id").agg(F.collect_set(match).alias("matches"))
-    return found.select(
-        F.col("id").alias(id_column),
-        F.array_sort(F.array_distinct("matches.license")).alias("licenses"),
-        F.array_sort("matches").alias("matches"),
-    )
+    # Within a text that is a licence as a whole, a line such as "All rights reserved." is no statement of its own.
+    whole = F.filter("matches", lambda match: match.scope == "document")
+    found = found.withColumn("matches", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))))
+    licenses = F.array_sort(F.array_distinct("matches.license"))
+    return found.select(F.col("id").alias(id_column), licenses.alias("licenses"), "matches")
