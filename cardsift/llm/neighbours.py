@@ -20,6 +20,7 @@ from cardsift.frames import materialize
 from cardsift.llm.buckets import whole_groups, with_block_count
 from cardsift.llm.hilbert import Curve, fit_curves
 from cardsift.llm.ordering import with_total_before
+from cardsift.llm.sampling import smallest_lots
 from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, usual_length
 
 _SHORTLISTS = "probe long, ids array<long>, scores array<double>"
@@ -191,7 +192,7 @@ def nearest_neighbours(
 
     sample = directions(sample_vectors(pool, dimensions, sample_rows, seed))
     positions = _positions(points, fit_curves(sample, curves, curve_dimensions, seed), dimensions)
-    trial = probes.select("id", "vector").orderBy("id").limit(sample_queries).toArrow()
+    trial = smallest_lots(probes.select("id", "vector"), F.col("id"), sample_queries).toArrow()
     pool_rows = pool.count() if len(trial) else 0
     window = _window_for(_true_neighbours(trial, pool, dimensions, size), positions, recall) if pool_rows else 0
     placed = positions.join(points.select("point", "vector"), "point").where(F.lit(pool_rows > 0))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardsift.frames import materialize
+from cardsift.llm.sampling import smallest_lots
 from cardsift.llm.simhash import shingle_hashes
 from cardsift.llm.texts import per_text
 from cardsift.llm.toxicity_grammar import INSULT_WEIGHT, INSULTS, TOKEN, ClauseScorer, normalised
@@ -59,7 +60,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
         hashes = shingle_hashes(text.encode(), 5).view(np.int64)
         return (int(hashes.min()), int(hashes.max())) if len(hashes) else (0, 0)
 
-    drawn = labels.orderBy(F.xxhash64("id"), "toxic").limit(max_rows)
+    drawn = smallest_lots(labels, F.xxhash64("id", "toxic"), max_rows)
     rows = documents.join(F.broadcast(drawn), "id").withColumn("hashes", per_text(extremes, "low long, high long", F.col("text")))
     rows = rows.select("text", "toxic", "hashes.*", F.xxhash64("id", "text", "toxic").alias("lot"))
     rows = materialize(rows, "toxicity-sample")

@@ -1,11 +1,13 @@
-"""Embedding columns: which vectors can be compared, and how tasks and the driver read them."""
+"""Embedding columns: which vectors can be compared, and how to read them as matrices."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The driver holds samples of vectors and a few square matrices of this side.
+from cardsift.llm.sampling import smallest_lots
+
+# Fitting holds a sample of the vectors, and a few square matrices of this side, in one process.
 MAX_DIMENSIONS = 8192
 
 
@@ -44,5 +46,5 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 def sample_vectors(rows: DataFrame, dimensions: int, sample_rows: int, seed: int) -> np.ndarray:
     """At most ``sample_rows`` values of ``vector``, the same ones under any partitioning."""
-    sample = rows.select("vector").orderBy(F.xxhash64(F.lit(seed), "vector")).limit(sample_rows)
+    sample = smallest_lots(rows.select("vector"), F.xxhash64(F.lit(seed), "vector"), sample_rows)
     return matrix(sample.toArrow()["vector"].combine_chunks(), dimensions)

@@ -10,6 +10,7 @@ from cardsift.llm.buckets import into_tiles, tile_pairs, whole_groups
 from cardsift.llm.components import connected_components, unite
 from cardsift.llm.hash_filter import HashFilter
 from cardsift.llm.ordering import with_total_before
+from cardsift.llm.sampling import smallest_lots
 from cardsift.llm.texts import mask
 from tests.llm.support import smallest_reachable
 
@@ -66,5 +67,11 @@ def test_the_hash_filter_passes_all_its_keys_and_few_others(spark):
     assert len(bloom.passing([f"other{number}" for number in range(2000)])) < 20
 
 
+def test_a_sample_holds_the_smallest_lots(spark):
+    rows, lot = spark.range(5000), F.xxhash64("id")
+    assert smallest_lots(rows, lot, 30).collect() == rows.orderBy(lot).limit(30).collect()
+    assert smallest_lots(rows.limit(10), lot, 30).count() == 10
+
+
 def test_overlapping_spans_are_masked_together():
     assert mask("0123456789", [(4, 7, "b"), (1, 5, "a"), (7, 8, "c")]) == "0ac89"
