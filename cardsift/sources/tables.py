@@ -134,6 +134,7 @@ class VersionedTable:
         partition_by: str,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``merge(stored, changes)``.
 
@@ -143,14 +144,14 @@ class VersionedTable:
         if base.includes(batch):
             return
         if not base.folders:
-            self.replace(changes.hint("rebalance", partition_by), partition_by, batch=batch, base=base)
+            self.replace(changes.hint("rebalance", partition_by), partition_by, notes=notes, batch=batch, base=base)
             return
         with cached(changes):
             values = collect_small(changes.select(partition_by).distinct(), "partitions")
             touched = {str(value) for (value,) in values}.__contains__
-            if values:
+            if values or notes:
                 merged = merge(self.read(touched, base), changes).hint("rebalance", partition_by)
-                self.replace(merged, partition_by, scope=touched, batch=batch, base=base)
+                self.replace(merged, partition_by, scope=touched, notes=notes, batch=batch, base=base)
 
     def unused_runs(self) -> list[str]:
         """Run folders that the current version does not need, for a retention job to expire."""

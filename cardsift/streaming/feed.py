@@ -8,7 +8,7 @@ from cardsift.functions.records import decode
 from cardsift.operators.alerts import detector_of_alert
 from cardsift.operators.delivery import current_commits
 from cardsift.operators.transactions import merge_cases, typed_alerts
-from cardsift.schema import ALERTS_TOPIC, FRAUD_FLAG, POSITION, POSITION_SCHEMA
+from cardsift.schema import ALERTS_TOPIC, FRAUD_FLAG, IDENTITY_SCHEMA, POSITION, POSITION_SCHEMA
 from cardsift.sources.tables import Batch, BatchTable, VersionedTable
 from cardsift.sources.topics import Topic
 from cardsift.streaming.groups import ReaderGroup
@@ -27,6 +27,10 @@ FEED_SCHEMA = (
     "alert_kind string, unreadable_payload binary"
 )
 RESUMED_FEED_SCHEMA = f"{FEED_SCHEMA}, resumed_from bigint"
+CASE_SCHEMA = (
+    f"{IDENTITY_SCHEMA}, rule_alerts bigint, model_alerts bigint, "
+    "first_alert_at timestamp_ntz, last_alert_at timestamp_ntz"
+)
 
 
 def feed_rows(alert_messages: DataFrame, *keep: str) -> DataFrame:
@@ -107,21 +111,36 @@ def start_resumed_feed(
     return settings.start(writer, "resumed-feed", ALERT_INTERVAL)
 
 
-def start_case_table(spark: SparkSession, source: Topic, location: str, settings: StreamSettings) -> Job:
+def _case_changes(spark: SparkSession, location: str, period: str | None) -> BatchTable:
+    return BatchTable(spark, f"{location}/changes/{period}", CASE_SCHEMA)
+
+
+def start_case_table(
+    spark: SparkSession, source: Topic, location: str, settings: StreamSettings, batches_per_fold: int = 360
+) -> Job:
     """Keep a table with one case per alerted transaction, however late its alerts come.
 
-    The table is the only state. A micro-batch rewrites the transaction days that it touches, and
-    one that is handled again after a stop is recognised and not counted twice.
+    A micro-batch only appends its own changes, once however often it is replayed. After ``batches_per_fold``
+    of them, by default six hours, they are folded into the transaction days that they touch. The same
+    step notes where the next changes go, so a stop at any point counts nothing twice.
     """
 
     def merge(alerts: DataFrame, batch: Batch) -> None:
-        cases = VersionedTable(alerts.sparkSession, location)
-        cases.upsert(merge_cases(alerts), "tx_day", merge_cases, batch)
+        session, period = alerts.sparkSession, f"{batch.writer}-{batch.number // batches_per_fold}"
+        cases = VersionedTable(session, location)
+        open_period = cases.snapshot().notes.get("open_period")
+        if open_period != period:
+            changes = merge_cases(_case_changes(session, location, open_period).read())
+            cases.upsert(changes, "tx_day", merge_cases, notes={"open_period": period})
+        _case_changes(session, location, period).append(merge_cases(alerts).drop("tx_day").hint("rebalance"), batch)
 
     writer = for_each_batch(typed_alerts(source.stream(spark)), merge)
     return settings.start(writer, "cases", TABLE_INTERVAL)
 
 
 def read_cases(spark: SparkSession, location: str) -> DataFrame:
-    """The table of ``start_case_table``."""
-    return VersionedTable(spark, location).read().drop("tx_day")
+    """The table of ``start_case_table``, with the changes that have not been folded in yet."""
+    cases = VersionedTable(spark, location)
+    snapshot = cases.snapshot()
+    changes = _case_changes(spark, location, snapshot.notes.get("open_period")).read()
+    return merge_cases(cases.read(snapshot=snapshot), changes).drop("tx_day")

@@ -75,7 +75,7 @@ def test_jobs_and_maintenance_on_exported_tables(spark, tmp_path, run, data_root
     ]:
         assert run(line) == 0, line
     first_day = read_lake(spark, f"{data}/lake_rows.parquet", Hours.of_day("2025-03-07"))
-    distinct = read_lake(spark, f"{tmp_path}/distinct")
+    distinct = read_lake(spark, f"{tmp_path}/distinct", further="copy_count bigint")
     assert distinct.groupBy().sum("copy_count").first()[0] == first_day.count()
     bursts = monitors.read_alert_bursts(spark, f"{tmp_path}/bursts").groupBy("detector").sum("alert_count")
     alerts = {"model": 0, **dict(bursts.collect())}
@@ -84,6 +84,25 @@ def test_jobs_and_maintenance_on_exported_tables(spark, tmp_path, run, data_root
     assert feed.resumed_feed_table(spark, f"{tmp_path}/feed").read().count() == sum(alerts.values())
 
 
+def test_exports_positions_and_corrections(spark, tmp_path, run):
+    places = "--source @transactions --sink @alerts --bucket @bucket --positions @positions --checkpoint @progress"
+    for line in [
+        "load-exports --exports @history.csv --output @loaded",
+        "train-on-export --exports @history.csv --model @model",
+        "score-export --exports @history.csv --model @model --save-to @scores",
+        "export-pipeline --model @model --pipeline @pipeline",
+        "publish --csv @history.csv --sink @transactions --report @report",
+        f"screen {places} --model @model --drain",
+        f"backlog {places} --save-to @backlog",
+        "correct-labels --lake @bucket/raw/transactions --labels @bucket/raw/transactions",
+    ]:
+        assert run(line) == 0, line
+    flagged = spark.read.parquet(f"{tmp_path}/scores").where("prediction = 1").count()
+    backlog = spark.read.parquet(f"{tmp_path}/backlog").groupBy("group_name").sum("pending_count", "output_count")
+    assert sorted(backlog.collect()) == [("archive", 0, 400), ("model", 0, flagged), ("rule", 0, 0)]
+    assert spark.read.parquet(f"{tmp_path}/loaded/rows").count() == 400
+
+
 def test_one_command_runs_every_stage(run, capsys):
     places = "--source @transactions --sink @alerts --bucket @bucket --model @model --report @report"
     assert run(f"run-all --csv @history.csv {places} --checkpoint @progress") == 0

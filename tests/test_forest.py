@@ -25,16 +25,16 @@ def random_tree(random, depth: int):
     return tree(*nodes)
 
 
-def path(one_tree, scaled, depth: int = 99) -> list[int]:
+def path(one_tree, scaled) -> list[int]:
     nodes = [0]
-    while (feature := one_tree.split_features[nodes[-1]]) >= 0 and len(nodes) <= depth:
+    while (feature := one_tree.split_features[nodes[-1]]) >= 0:
         goes_left = scaled[feature] <= one_tree.thresholds[nodes[-1]]
         nodes.append((one_tree.left_nodes if goes_left else one_tree.right_nodes)[nodes[-1]])
     return nodes
 
 
-def walk(trees, scaled, depth: int = 99) -> float:
-    return sum(t.fraud_shares[path(t, scaled, depth)[-1]] for t in trees) / len(trees)
+def walk(trees, scaled) -> float:
+    return sum(t.fraud_shares[path(t, scaled)[-1]] for t in trees) / len(trees)
 
 
 @pytest.fixture(scope="module")

@@ -304,11 +304,12 @@ def test_the_resumed_feed_follows_a_rewind_and_reads_nothing_twice(spark, work):
     assert_same_rows(saved.commits(spark).select("partition_no", "next_offset").collect(), [(0, 4), (1, 1)])
 
 
-def test_cases_are_opened_and_updated_but_never_counted_twice(spark, work):
+@pytest.mark.parametrize("batches_per_fold", [1, 360])
+def test_cases_are_opened_and_updated_but_never_counted_twice(spark, work, batches_per_fold):
     one, other = {"Time": None, "V1": NAN}, {"Time": 1e300}
     run_in_two_parts(
         work,
-        lambda: feed.start_case_table(spark, work.transactions, work.output, work.settings),
+        lambda: feed.start_case_table(spark, work.transactions, work.output, work.settings, batches_per_fold),
         {"payloads": [record(**one), record(**other), "broken"], "times": [10, 10, 10]},
         {"payloads": [record(**one, is_fraud=True, Class=1), record(Time=86_400.0 * 3)], "times": [0, 20]},
     )
@@ -317,6 +318,8 @@ def test_cases_are_opened_and_updated_but_never_counted_twice(spark, work):
         feed.read_cases(spark, work.output).drop(*FEATURES).collect(),
         [(None, 1, 1, at[0], at[1]), (1e300, 1, 0, at[1], at[1]), (259_200.0, 1, 0, at[2], at[2])],
     )
+    rewritten_days = list(Path(work.output.removeprefix("file:")).glob("run=*/tx_day=*"))
+    assert bool(rewritten_days) == (batches_per_fold == 1)
 
 
 def test_window_counts_survive_a_restart_and_take_late_messages(spark, work, model):
@@ -384,6 +387,7 @@ def test_marks_carry_over_slices_batches_and_restarts(spark, work):
     send(work.transactions, at(1.0), first_offset=7)
     with pytest.raises(StreamingQueryException, match="out of order"):
         start().wait()
+    assert not monitors.late_message_table(spark, work.output).read().where("offset_no = 7").count()
 
 
 def assert_frequent_within_bounds(reported, counts: Counter) -> None:
