@@ -36,6 +36,11 @@ class HashFilter:
         words = self.words[hashes & (len(self.words) - 1)]
         return np.bitwise_and.reduce([words >> (hashes >> shift & 63) & 1 for shift in _SHIFTS]).astype(bool)
 
+    def holds(self, value: int) -> bool:
+        """``passes`` for a single hash."""
+        word = int(self.words[value & (len(self.words) - 1)])
+        return all(word >> (value >> shift & 63) & 1 for shift in _SHIFTS)
+
     def passing(self, terms: Collection[str]) -> list[str]:
         """The strings that may be in a filter of the ``xxhash64`` of a string column."""
         hashes = map(xxhash.xxh64_intdigest, map(str.encode, terms), repeat(_SPARK_HASH_SEED))

@@ -186,12 +186,16 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     rows = documents.select(text.alias("text"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("row"))
     revealing = materialize(revealing_terms(documents, policy, text_column).select("term").distinct(), "revealing-terms")
     affected = materialize(_revealing_by_text(rows, revealing, policy), "affected-texts")
-    may_be_affected = HashFilter.of(affected, F.col("text_hash")).may_hold(F.col("text_hash"))
-    with_terms = rows.drop("text").where(may_be_affected).join(affected, "text_hash", "left")
-    rows = with_terms.unionByName(rows.drop("text").where(~may_be_affected), allowMissingColumns=True)
+    suspects = HashFilter.of(affected, F.col("text_hash"))
 
-    text = rows["row"][text_column]
-    result = per_text(lambda content, terms: _sanitised(content, terms, policy), _SANITISED, text, rows["terms"])
-    rows = rows.select("row", result.alias("result"))
+    def unless_suspect(content: str, text_hash: int) -> tuple | None:
+        return None if suspects.holds(text_hash) else _sanitised(content, None, policy)
+
+    # Each stage runs one Python function, so that an executor needs no more workers than cores.
+    plain = per_text(unless_suspect, _SANITISED, rows["text"], rows["text_hash"])
+    plain = rows.select("row", plain.alias("result")).where(F.col("result").isNotNull())
+    joined = rows.drop("text").where(suspects.may_hold(F.col("text_hash"))).join(affected.hint("merge"), "text_hash", "left")
+    with_terms = per_text(lambda content, terms: _sanitised(content, terms, policy), _SANITISED, joined["row"][text_column], joined["terms"])
+    rows = plain.union(joined.select("row", with_terms))
     changed = rows["row"].withField(f"`{text_column}`", F.coalesce("result.text", rows["row"][text_column]))
     return rows.select(changed.withField("personal_data", F.col("result.spans")).alias("row")).select("row.*")
