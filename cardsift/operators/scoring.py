@@ -28,9 +28,9 @@ def feature_columns(scaler: Scaler) -> list[str]:
     return [COLUMN_OF_KEY[name] for name in scaler.feature_names]
 
 
-def scaled_features(scaler: Scaler, columns: Sequence[str]) -> Column:
-    """The row's features, which stand in these columns, after scaling and as an array."""
-    terms = zip(columns, scaler.centers, scaler.scales)
+def scaled_features(scaler: Scaler, columns: Sequence[str] | None = None) -> Column:
+    """The row's features, by default those of a typed transaction, after scaling and as an array."""
+    terms = zip(columns or feature_columns(scaler), scaler.centers, scaler.scales)
     return array_of(
         [f"({column} - {double_literal(c)}) / {double_literal(s)}" for column, c, s in terms]
     )
