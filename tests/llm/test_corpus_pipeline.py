@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ro
 
 
 def write_tables(spark, folder, rows):
-    documents = [(doc_id, text, None, source, text and len(text), "x", "y") for doc_id, text, source in rows]
+    documents = [(doc_id, text, None, source, len(text or ""), "x", "y") for doc_id, text, source in rows]
     spark.createDataFrame(documents, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
