@@ -12,8 +12,8 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,7 +27,8 @@ from cardsift.llm.texts import mask, per_text, strings, utf8
 REMOVED = "[REDACTED]"
 
 _WORD = re.compile(r"\w+")
-_CHARS_AT_ONCE = 4_000_000
+_TEXTS_AT_ONCE = 1_000
+_TERMS_PER_TASK = 500_000
 _MENTIONS = "array<struct<entity: long, context: long, terms: array<string>>>"
 _SANITISED = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
@@ -56,10 +57,10 @@ class Policy:
             raise ValueError("strictness must be at least 1")
 
     def generalisations(self, term: str) -> list[str]:
-        chain = [term]
-        while (wider := self.broader.get(chain[-1])) and wider not in chain:
-            chain.append(wider)
-        return chain[1:]
+        path = [term]
+        while (wider := self.broader.get(path[-1])) and wider not in path:
+            path.append(wider)
+        return path[1:]
 
     def with_broader(self, terms: set[str]) -> set[str]:
         """A use of a term is also a use of all broader ones."""
@@ -108,18 +109,20 @@ def _mentions(text: str, policy: Policy) -> list[tuple[int, int, list[str]]]:
 def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> DataFrame:
     """The number of ``term_documents`` of each ``term`` that passes the filter; tasks add up before they send."""
 
+    def report(totals: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["term", "uses"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> pa.RecordBatch:
-            terms = wanted.passing(counts)
-            return pa.record_batch({"term": pa.array(terms, pa.string()), "uses": np.fromiter(map(counts.get, terms), np.int64)})
-
-        counts, room = Counter(), _CHARS_AT_ONCE
-        for text in (text for batch in batches for text in strings(batch["text"])):
-            counts.update(policy.terms(text))
-            if (room := room - len(text)) < 0:
-                yield report()
-                counts, room = Counter(), _CHARS_AT_ONCE
-        yield report()
+        totals = Counter()
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = strings(batch["text"].slice(start, _TEXTS_AT_ONCE))
+                counts = Counter(chain.from_iterable(map(policy.terms, part)))
+                totals.update({term: counts[term] for term in wanted.passing(counts)})
+                if len(totals) > _TERMS_PER_TASK:
+                    yield report(totals)
+                    totals = Counter()
+        yield report(totals)
 
     return texts.mapInArrow(count, "term string, uses long").groupBy("term").agg(F.sum("uses").alias("term_documents"))
 
