@@ -169,6 +169,8 @@ def drop_near_duplicates(
     """
     firsts = _grouped(documents, shingle_words, ring, id_column, text_column)
     firsts = firsts.where(F.col("key.id").eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy("root").agg(F.min("key").alias("key")).select("key")
+    kept = firsts.groupBy("root").agg(F.min("key").alias("kept_key")).select("kept_key")
     rows = documents.select(_row_key(documents, id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # The join leaves the rows partitioned by ``kept_key``, so dropping repeats by it needs no shuffle.
+    joined = rows.join(kept.hint("shuffle_hash"), F.col("key") == F.col("kept_key"))
+    return joined.dropDuplicates(["kept_key"]).select("row.*")

@@ -10,7 +10,7 @@ import xxhash
 from cardsift.llm import queries
 from cardsift.llm.components import connected_components
 from cardsift.llm.simhash import Ring, drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.support import bag, read_rows, smallest_reachable
+from tests.llm.support import bag, plan_of, read_rows, smallest_reachable
 
 
 def plain_fingerprint(text):
@@ -63,6 +63,8 @@ def test_one_row_of_each_group_stays(make_documents):
     text = " ".join(f"word{number}" for number in range(2000))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, ""), (None, "all alone here")]
     documents = make_documents(rows)
-    assert bag(drop_near_duplicates(documents)) == bag(make_documents([rows[1], rows[4], rows[6]]))
+    kept = drop_near_duplicates(documents)
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_first", plan_of(kept))
+    assert bag(kept) == bag(make_documents([rows[1], rows[4], rows[6]]))
     assert drop_near_duplicates(documents.limit(0)).columns == documents.columns
     assert near_duplicate_groups(documents.limit(0)).count() == 0
