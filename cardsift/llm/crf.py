@@ -72,7 +72,9 @@ def fit_chains(
             cell = position * len(chains) + chain
             uses += [(cell, numbers.setdefault(name, len(numbers))) for name in features]
             ties += [(cell, numbers.setdefault(bond, len(numbers)))] * (position > 0)
-    (use_cells, use_names), (tie_cells, tie_names) = (np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (uses, ties))
+    (use_cells, use_names), (tie_cells, tie_names) = (
+        np.array(pairs, np.int64).reshape(-1, 2).T for pairs in (uses, ties)
+    )
     kept = labels == np.roll(labels, 1, axis=0)
     positions = sum(len(answers) for _, answers in chains)
     centre = np.array([prior.get(name, 0.0) for name in numbers])

@@ -111,7 +111,9 @@ def near_duplicate_vectors(
     rows = embeddings.select(embeddings[id_column].alias("id"), label.alias("label"), vector.alias("vector"))
     comparable = F.col("label").isNotNull() & usable(F.col("vector"), dimensions)
 
-    nodes = rows.where(comparable).groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = rows.where(comparable).groupBy("label", "vector").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("copies")
+    )
     nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label")})
     nodes = materialize(nodes, "distinct-vectors")
     # Keys grow with the table, so that an even bucket holds no more than about a hundred entries.

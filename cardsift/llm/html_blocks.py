@@ -15,7 +15,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 UNSEEN = frozenset("template svg select button object audio video canvas datalist".split())
 # The open elements that a start tag closes, because their end tags are optional.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+CLOSES = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # What tags, and the words of a class, id or role, say about everything inside an element.
 TAG_REGIONS = {
     "article": "article", "main": "article", "nav": "menu", "menu": "menu", "header": "header", "footer": "footer",
@@ -37,7 +44,9 @@ BOILERPLATE = frozenset(WORD_REGIONS) - {"story"}
 _REGION_OF_WORD = {word: region for region, words in WORD_REGIONS.items() for word in words.split()}
 # Every branch may end with the page, so an unfinished tag costs one scan and not one for each ``<``.
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")

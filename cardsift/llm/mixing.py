@@ -69,7 +69,9 @@ def _targets(units: DataFrame, recipe: Recipe) -> DataFrame:
     numbered = with_total_before(sizes, "all", [F.col("source").asc_nulls_last()], "one", "source_no")
     weight = recipe.weight(F.col("source"), F.col("source_no"))
     sources = materialize(numbered.select("source", "source_no", "source_size", weight.alias("weight")), "sources")
-    target = F.least(F.col("source_size") * float(recipe.max_epochs), F.col("weight") * _words_per_weight(sources, recipe))
+    target = F.least(
+        F.col("source_size") * float(recipe.max_epochs), F.col("weight") * _words_per_weight(sources, recipe)
+    )
     return sources.withColumn("target", target)
 
 

@@ -28,7 +28,9 @@ _PAGE_VALUES = 1 << 22
 _SCORES_AT_ONCE = 1 << 21
 
 
-def _shortlists(probes: np.ndarray, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, size: int) -> pa.RecordBatch:
+def _shortlists(
+    probes: np.ndarray, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, size: int
+) -> pa.RecordBatch:
     """The best ``size`` distinct ids for each of the ``probes``, whose row numbers are the ``owners``."""
     order = np.lexsort((-scores, ids, owners))
     order = order[np.append(True, (np.diff(owners[order]) != 0) | (np.diff(ids[order]) != 0))]
@@ -107,7 +109,9 @@ def _positions(points: DataFrame, curves: Sequence[Curve], dimensions: int) -> D
 def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
     """The distance within which the share ``recall`` of the true pairs lie on at least one curve."""
     is_candidate = F.col("is_candidate") == 1
-    of_probes = positions.where(~is_candidate).select(F.col("id").alias("probe"), "curve", F.col("position").alias("centre"))
+    of_probes = positions.where(~is_candidate).select(
+        F.col("id").alias("probe"), "curve", F.col("position").alias("centre")
+    )
     pairs = of_probes.join(F.broadcast(truth.select("probe", F.explode("ids").alias("id"))), "probe")
     placed = positions.where(is_candidate).join(F.broadcast(pairs), ["id", "curve"])
     gaps = placed.groupBy("probe", "id").agg(F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap"))
@@ -118,7 +122,9 @@ def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions:
     """Cut the curves into pages, and search each page for the probes whose windows reach into it."""
     page_rows = max(min(max(window // 2, 256), _PAGE_VALUES // dimensions), 1)
     reach = F.lit(window) * (1 - F.col("is_candidate"))
-    first, last = F.greatest(F.col("position") - reach, F.lit(0)), F.least(F.col("position") + reach, F.lit(pool_rows - 1))
+    first, last = F.greatest(F.col("position") - reach, F.lit(0)), F.least(
+        F.col("position") + reach, F.lit(pool_rows - 1)
+    )
     visits = placed.withColumn("page", F.explode(F.sequence(F.floor(first / page_rows), F.floor(last / page_rows))))
     visits = visits.select(F.xxhash64("curve", "page").alias("bucket"), "is_candidate", "id", "vector")
     # A page that very many probes visit is copied, and they are dealt among the copies.
@@ -144,7 +150,9 @@ def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions:
                 for _, part in parts:
                     yield from _search(part["id"].to_numpy(), matrix(part["vector"], dimensions), ids, candidates, size)
 
-    return visits.repartition("page").sortWithinPartitions("page", F.desc("is_candidate")).mapInArrow(search, _SHORTLISTS)
+    return visits.repartition("page").sortWithinPartitions(
+        "page", F.desc("is_candidate")
+    ).mapInArrow(search, _SHORTLISTS)
 
 
 def nearest_neighbours(
@@ -183,7 +191,9 @@ def nearest_neighbours(
 
     asked = taking_part(queries)
     copy_no = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    pool = taking_part(candidates).withColumn("copy_no", copy_no).where(F.col("copy_no") <= size).drop("copy_no").distinct()
+    pool = taking_part(candidates).withColumn("copy_no", copy_no).where(
+        F.col("copy_no") <= size
+    ).drop("copy_no").distinct()
     # Queries with equal vectors share one probe, whose shortlist has a spare place for the query itself.
     probes = asked.select("vector").distinct().withColumn("id", F.xxhash64("vector"))
     points = pool.withColumn("is_candidate", F.lit(1)).unionByName(probes.withColumn("is_candidate", F.lit(0)))

@@ -103,14 +103,18 @@ def _mentions(text: str, policy: Policy) -> list[tuple[int, int, list[str]]]:
         terms, pairs = around.setdefault(_hash(f"{kind}:{name}"), (set(), set()))
         terms.update(near)
         pairs.update(_hash(f"{first} {second}") for first, second in zip(near, near[1:]))
-    return [(entity, min(pairs, default=0), list(policy.with_broader(terms))) for entity, (terms, pairs) in around.items()]
+    return [
+        (entity, min(pairs, default=0), list(policy.with_broader(terms))) for entity, (terms, pairs) in around.items()
+    ]
 
 
 def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> DataFrame:
     """The number of ``term_documents`` of each ``term`` that passes the filter; tasks add up before they send."""
 
     def report(totals: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["term", "uses"])
+        return pa.record_batch(
+            [pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["term", "uses"]
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = Counter()
@@ -172,7 +176,9 @@ def _sanitised(text: str, revealing: list[str] | None, policy: Policy) -> tuple[
             return f"[{kind.upper()}]"
         return next((wider for wider in policy.generalisations(found.lower()) if wider not in unsafe), REMOVED)
 
-    return spans, mask(text, [(start, end, replacement(kind, text[start:end])) for kind, start, end in spans]) if spans else None
+    return spans, mask(
+        text, [(start, end, replacement(kind, text[start:end])) for kind, start, end in spans]
+    ) if spans else None
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
@@ -187,7 +193,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     """
     text = documents[text_column]
     rows = documents.select(text.alias("text"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("row"))
-    revealing = materialize(revealing_terms(documents, policy, text_column).select("term").distinct(), "revealing-terms")
+    revealing = materialize(
+        revealing_terms(documents, policy, text_column).select("term").distinct(), "revealing-terms"
+    )
     affected = materialize(_revealing_by_text(rows, revealing, policy), "affected-texts")
     suspects = HashFilter.of(affected, F.col("text_hash"))
 
@@ -197,8 +205,16 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     # Each stage runs one Python function, so that an executor needs no more workers than cores.
     plain = per_text(unless_suspect, _SANITISED, rows["text"], rows["text_hash"])
     plain = rows.select("row", plain.alias("result")).where(F.col("result").isNotNull())
-    joined = rows.drop("text").where(suspects.may_hold(F.col("text_hash"))).join(affected.hint("merge"), "text_hash", "left")
-    with_terms = per_text(lambda content, terms: _sanitised(content, terms, policy), _SANITISED, joined["row"][text_column], joined["terms"])
+    joined = rows.drop("text").where(suspects.may_hold(F.col("text_hash"))).join(
+        affected.hint("merge"), "text_hash", "left"
+    )
+    with_terms = per_text(
+        lambda content,
+        terms: _sanitised(content, terms, policy),
+        _SANITISED,
+        joined["row"][text_column],
+        joined["terms"],
+    )
     rows = plain.union(joined.select("row", with_terms))
     changed = rows["row"].withField(f"`{text_column}`", F.coalesce("result.text", rows["row"][text_column]))
     return rows.select(changed.withField("personal_data", F.col("result.spans")).alias("row")).select("row.*")

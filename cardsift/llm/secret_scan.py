@@ -94,7 +94,9 @@ PLAIN_RULES = (
 )
 # Published token formats that embed a checksum.
 CHECKSUM_RULES = (
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), checksum=ends_in_base62_crc32),
+    Rule(
+        "github", r"gh[pousr]_[A-Za-z0-9]{36}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), checksum=ends_in_base62_crc32
+    ),
     Rule("npm", r"npm_[A-Za-z0-9]{36}", ("npm_",), checksum=ends_in_base62_crc32),
     Rule("grafana", r"glsa_[A-Za-z0-9]{32}_[0-9a-f]{8}", ("glsa_",), checksum=ends_in_hex_crc32),
     Rule("age", rf"AGE-SECRET-KEY-1[{_BECH32.upper()}]{{58}}", ("age-secret-key-1",), checksum=is_bech32),

@@ -61,7 +61,9 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
         return (int(hashes.min()), int(hashes.max())) if len(hashes) else (0, 0)
 
     drawn = smallest_lots(labels, F.xxhash64("id", "toxic"), max_rows)
-    rows = documents.join(F.broadcast(drawn), "id").withColumn("hashes", per_text(extremes, "low long, high long", F.col("text")))
+    rows = documents.join(F.broadcast(drawn), "id").withColumn(
+        "hashes", per_text(extremes, "low long, high long", F.col("text"))
+    )
     rows = rows.select("text", "toxic", "hashes.*", F.xxhash64("id", "text", "toxic").alias("lot"))
     rows = materialize(rows, "toxicity-sample")
     distinct = rows.select("toxic", "low", "high", "lot")
@@ -87,7 +89,9 @@ def _term_counts(sample: DataFrame, max_terms: int) -> tuple[dict[str, np.ndarra
     terms = counts.withColumn("term", F.explode(F.array(word, *stems))).where(F.col("term").isNotNull())
     clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
     usual_odds = (totals[:, 1].sum() + 1) / (totals[:, 0].sum() + 1)
-    leaning = terms.groupBy("term").agg(*sums).where((toxic >= 3) & (toxic >= clean * float(usual_odds * _MIN_LIFT / 2)))
+    leaning = terms.groupBy("term").agg(*sums).where(
+        (toxic >= 3) & (toxic >= clean * float(usual_odds * _MIN_LIFT / 2))
+    )
     rows = leaning.orderBy(toxic.desc(), "term").limit(max_terms).collect()
     return {row.term: np.array(row[1:]).reshape(_FOLDS, 2) for row in rows}, totals
 
@@ -165,7 +169,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     scorer, (constant, *weights) = ClauseScorer(model.insults), model.curve
 
     def probability(text: str) -> float:
-        return float(_logistic(constant + sum(weight * figure for weight, figure in zip(weights, evidence(text, scorer)))))
+        return float(
+            _logistic(constant + sum(weight * figure for weight, figure in zip(weights, evidence(text, scorer))))
+        )
 
     return documents.withColumn("toxicity", per_text(probability, "double", documents[text_column]))
 

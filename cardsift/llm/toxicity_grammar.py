@@ -21,7 +21,8 @@ WORD_CLASSES = {
     "NOT": "not no never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't won't wouldn't ain't",
     "SAY": "said says wrote writes called calls calling told tells claimed claims shouted yelled posted quoted accused",
     "LINK": "a an the is are am was were be get to such so really very complete total utter just all of that bunch",
-    "HARM": "kill killed murder murdered stab stabbed shoot shot strangle choke hurt beat beaten punch drown torture hang",
+    "HARM": "kill killed murder murdered stab stabbed shoot shot strangle choke hurt beat beaten punch "
+    "drown torture hang",
 }
 # English insults that count before any label has been seen.
 INSULTS = (
@@ -73,7 +74,8 @@ def _target(state: str, symbol: str) -> Iterator[Arc]:
 def _negation(negated: bool, symbol: str) -> Iterator[Arc]:
     """A negation reaches over function words only, and a second one lifts it."""
     reaches = symbol in ("LINK", "INTENT", "PERSON", "SAY")
-    yield symbol, 0.05 if negated and symbol == "ATTACK" else 1.0, not negated if symbol == "NOT" else negated and reaches
+    following = not negated if symbol == "NOT" else negated and reaches
+    yield symbol, 0.05 if negated and symbol == "ATTACK" else 1.0, following
 
 
 def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:

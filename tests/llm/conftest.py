@@ -7,8 +7,7 @@ def make_documents(spark):
 
     def make(rows):
         table = [(*row, "web")[:3] + ("kept",) * 5 for row in rows]
-        return spark.createDataFrame(
-            table, "doc_id long, text string, source string, key string, row string, node string, copies string, `a.b` string"
-        )
+        others = "key string, row string, node string, copies string, `a.b` string"
+        return spark.createDataFrame(table, f"doc_id long, text string, source string, {others}")
 
     return make

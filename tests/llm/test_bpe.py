@@ -51,7 +51,9 @@ def test_any_text_in_any_shards(vocabulary, library, texts):
 
 
 def test_long_runs_and_special_names(vocabulary, library):
-    texts = ["a" * 5001, " " * 3000 + "x", "ab" * 2000, "=" * 4097, "<|endoftext|>", "a\x1c\x1d b\x85\x85c", "", "9" * 999]
+    texts = [
+        "a" * 5001, " " * 3000 + "x", "ab" * 2000, "=" * 4097, "<|endoftext|>", "a\x1c\x1d b\x85\x85c", "", "9" * 999
+    ]
     assert encode(vocabulary, texts) == list(map(library.encode_ordinary, texts))
 
 

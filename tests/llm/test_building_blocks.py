@@ -17,7 +17,9 @@ from tests.llm.support import smallest_reachable
 
 def test_components_of_chains_stars_and_loops(spark):
     shuffled = random.Random(1).sample(range(100, 160), 60)
-    links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(200, 260)), (7, 7)]
+    links = [
+        *zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(200, 260)), (7, 7)
+    ]
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert dict(connected_components(spark.createDataFrame(links * 2, "node long, other long")).collect()) == expected
 
@@ -49,7 +51,9 @@ def test_groups_are_not_divided_between_batches():
 
 
 def test_running_totals_cross_ranges(spark):
-    rows = spark.range(900).select((F.col("id") % 10 == 0).cast("int").alias("part"), "id", (F.col("id") % 7).alias("amount"))
+    rows = spark.range(900).select(
+        (F.col("id") % 10 == 0).cast("int").alias("part"), "id", (F.col("id") % 7).alias("amount")
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         found = with_total_before(rows, "part", ["id"], "amount", "before").sort("id").collect()

@@ -18,7 +18,9 @@ def write_tables(spark, folder, rows):
 
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     long_text = " ".join(f"word{number}" for number in range(50_000))
-    rows = [(1, None, None), (2, "", "a"), (3, "you stupid idiot", "a"), (4, long_text, "a"), (5, long_text + " more", "b")]
+    rows = [
+        (1, None, None), (2, "", "a"), (3, "you stupid idiot", "a"), (4, long_text, "a"), (5, long_text + " more", "b")
+    ]
     rows += [(6, "write to ann@example.org", None), (7, "said twice", "b"), (7, "said twice", "b")]
     docs, kept = write_tables(spark, tmp_path, rows), {}
     columns = docs.dtypes

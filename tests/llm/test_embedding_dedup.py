@@ -22,7 +22,9 @@ def test_groups_equal_brute_force(spark):
     base = directions(rng.normal(size=(400, 64)))
     step = at_cosine(base[:100], 0.985, rng)
     crowd = at_cosine(np.repeat(base[:1], 300, axis=0), 0.99, rng)
-    vectors = np.vstack([base, step, at_cosine(step, 0.985, rng) * 7, at_cosine(base[100:200], 0.979, rng), crowd, step[:5], step[:5]])
+    vectors = np.vstack(
+        [base, step, at_cosine(step, 0.985, rng) * 7, at_cosine(base[100:200], 0.979, rng), crowd, step[:5], step[:5]]
+    )
     vectors, labels = vectors.astype(np.float32), (rng.random(len(vectors)) < 0.2).astype(int)
     unit = directions(vectors.astype(float))
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
@@ -52,9 +54,15 @@ def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     alone = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [(number, vector, 0) for number, vector in enumerate(alone * 2)] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
-    linking = [(31, [1.0, 1.0], 0), (31, [1.0, 1.0], 0), (30, [3e38, 3e38], 0), (None, [1e-40, 1e-40], 0), (32, [1.0, 1.0], 1)]
+    rows = [
+        (number, vector, 0) for number, vector in enumerate(alone * 2)
+    ] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
+    linking = [
+        (31, [1.0, 1.0], 0), (31, [1.0, 1.0], 0), (30, [3e38, 3e38], 0), (None, [1e-40, 1e-40], 0), (32, [1.0, 1.0], 1)
+    ]
     table = spark.createDataFrame(rows + linking, SCHEMA).selectExpr("*", "1 AS node", "2 AS vector", "3 AS n_links")
-    expected = [(row[0], 0, row[0], True) for row in rows + linking[4:]] + [(row[0], 3, 30, row[0] == 30) for row in linking[:4]]
+    expected = [
+        (row[0], 0, row[0], True) for row in rows + linking[4:]
+    ] + [(row[0], 3, 30, row[0] == 30) for row in linking[:4]]
     assert bag(near_duplicate_vectors(table)) == Counter(expected)
     assert near_duplicate_vectors(table.limit(0)).count() == 0

@@ -16,15 +16,20 @@ from cardsift.llm.html_extraction import extract_main_text, fit_extractor, main_
 from tests.llm.support import read_rows
 
 FIRST = "The river rose overnight and the lower town was closed to traffic until the morning, the council said."
-SECOND = "Engineers will inspect the old bridge today before buses are allowed to cross it again, and schools stay shut."
+SECOND = (
+    "Engineers will inspect the old bridge today before buses are allowed to cross it again, and schools stay shut."
+)
 OTHER = "This is a long piece of text that looks like prose, but it belongs to something else on the page entirely."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
 LAYOUTS = [
-    f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Flood</h1><div>By a reporter</div></header><p>{FIRST}"
+    f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Flood</h1>"
+    f"<div>By a reporter</div></header><p>{FIRST}"
     f'<aside><p>{OTHER}</aside><div class="ad-slot">{OTHER}</div><p>{SECOND}<section id="comments"><article><p>{OTHER}'
     f"<p>{OTHER}</article></section></article></main><footer><p>{OTHER}</footer>",
-    f'<body class="has-sidebar"><div id="topMenu">{MENU}</div><div class="cookie-notice">{OTHER}</div><div class="post"><h1>Flood</h1>'
-    f'<div>{FIRST}</div><div>{SECOND}</div></div><div class="sidebar"><p>{OTHER}</div><form><label>{OTHER}</label></form>',
+    f'<body class="has-sidebar"><div id="topMenu">{MENU}</div><div class="cookie-notice">{OTHER}</div>'
+    '<div class="post"><h1>Flood</h1>'
+    f'<div>{FIRST}</div><div>{SECOND}</div></div><div class="sidebar"><p>{OTHER}</div>'
+    f'<form><label>{OTHER}</label></form>',
     f"<div>{MENU}</div><div><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>© A made-up paper</div>",
     f"<form><main><h1>Flood</h1><p>{FIRST}</p><p hidden>{OTHER}</p><ul><li>{SECOND}</ul></main></form><p>{OTHER}",
 ]
@@ -54,8 +59,13 @@ def test_given_labels_teach_what_the_markup_does_not(spark):
     rng = random.Random(1)
 
     def labelled_page():
-        wanted, unwanted = ([" ".join(rng.choices(FIRST.split(), k=rng.randint(3, 20))) for _ in range(4)] for _ in range(2))
-        parts = [f"<div>{''.join(f'<{tag}>{text}</{tag}>' for text in texts)}</div>" for tag, texts in (("pre", wanted), ("p", unwanted))]
+        wanted, unwanted = (
+            [" ".join(rng.choices(FIRST.split(), k=rng.randint(3, 20))) for _ in range(4)] for _ in range(2)
+        )
+        parts = [
+            f"<div>{''.join(f'<{tag}>{text}</{tag}>' for text in texts)}</div>"
+            for tag, texts in (("pre", wanted), ("p", unwanted))
+        ]
         return "".join(rng.sample(parts, 2)), "\n\n".join(wanted)
 
     pages = spark.createDataFrame([labelled_page() for _ in range(60)], "html string, expected string")
@@ -69,14 +79,23 @@ def test_viterbi_and_marginals_equal_enumeration():
     for scores, bonds in rng.normal(0, 2, (50, 2, 6)):
         kept = paths[:, 1:] == paths[:, :-1]
         chances = np.exp(paths @ scores + kept @ bonds[1:])
-        weights = {f"{kind}{place}": value for kind, values in (("f", scores), ("b", bonds)) for place, value in enumerate(values)}
-        assert ChainModel(weights).decode(([f"f{place}"], f"b{place}") for place in range(6)) == list(paths[chances.argmax()])
+        weights = {
+            f"{kind}{place}": value
+            for kind, values in (("f", scores), ("b", bonds))
+            for place, value in enumerate(values)
+        }
+        assert ChainModel(weights).decode(
+            ([f"f{place}"], f"b{place}") for place in range(6)
+        ) == list(paths[chances.argmax()])
         on, same = marginals(scores[:, None], bonds[:, None])
-        assert np.allclose(on[:, 0], chances @ paths / chances.sum()) and np.allclose(same[1:, 0], chances @ kept / chances.sum())
+        assert np.allclose(on[:, 0], chances @ paths / chances.sum()) and np.allclose(
+            same[1:, 0], chances @ kept / chances.sum()
+        )
 
 
 def test_blocks_follow_browser_rules():
-    page = """<title>a<p></title><script>"</p><p>no"</script><!-- <p>no --><P title="a>b">x &amp;lt; <b>y</b>z<br>1&nbsp;<2
+    page = """<title>a<p></title><script>"</p><p>no"</script><!-- <p>no -->
+        <P title="a>b">x &amp;lt; <b>y</b>z<br>1&nbsp;<2
         <p>caf&eacute; &#x1F600;</span></div><svg><text>no</text></svg><table><td>a<td>b</table>end<a href="cut"""
     assert [block.text for block in leaf_blocks(page)] == ["x &lt; yz 1 <2", "café 😀", "a", "b", "end"]
 

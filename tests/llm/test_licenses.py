@@ -39,12 +39,16 @@ def test_no_two_licences_share_a_digest():
 def test_form_does_not_matter_but_substance_does(make_documents):
     mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
     british = mit.replace("sublicense", "sub-licence").replace('"', "“").lower()
-    bulleted = bsd.replace("1.", "*").replace("2.", "*").replace("3.", "(c)").replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER ")
+    bulleted = bsd.replace("1.", "*").replace("2.", "*").replace("3.", "(c)").replace(
+        "COPYRIGHT HOLDER ", "COPYRIGHT OWNER "
+    )
     texts = {
         f"The MIT Licence (MIT)\r\n\r\nCopyright © 2020 A. Nobody\r\n\r\n{rewrapped(british, 50)}": ["MIT"],
         rewrapped(f"Copyright (c) 1999 Nobody Ltd\n\nAll rights reserved.\n{bulleted}", 61, " * "): ["BSD-3-Clause"],
         f"# Copyright 2024 Nobody\n#\n{rewrapped(FILE_NOTICES['Apache-2.0'], 70, '# ')}\n#\nimport os": ["Apache-2.0"],
-        "int x;\n// SPDX-License-Identifier: GPL-2.0-or-later\nDISTRIBUTED UNDER THE TERMS OF THE ISC LICENCE": ["GPL-2.0-or-later", "ISC"],
+        "int x;\n// SPDX-License-Identifier: GPL-2.0-or-later\nDISTRIBUTED UNDER THE TERMS OF THE ISC LICENCE": [
+            "GPL-2.0-or-later", "ISC"
+        ],
         mit.replace("free of charge", "for a fee"): [],
         "This is not released under the MIT License.": [],
     }
@@ -53,10 +57,20 @@ def test_form_does_not_matter_but_substance_does(make_documents):
 
 
 def test_odd_rows_and_an_own_catalogue(spark, make_documents):
-    catalogue = [("Own", "Use it, kindly."), ("Own", "use it kindly"), ("Twin", "USE IT KINDLY"), ("Blank", "..."), ("Null", None)]
+    catalogue = [
+        ("Own", "Use it, kindly."),
+        ("Own", "use it kindly"),
+        ("Twin", "USE IT KINDLY"),
+        ("Blank", "..."),
+        ("Null", None),
+    ]
     catalogue = spark.createDataFrame(catalogue, "license string, text string")
-    documents = make_documents([(1, None), (2, ""), (None, "line\n" * 50_000 + "use it kindly"), (4, "use it kindly"), (4, "use it kindly")])
+    documents = make_documents(
+        [(1, None), (2, ""), (None, "line\n" * 50_000 + "use it kindly"), (4, "use it kindly"), (4, "use it kindly")]
+    )
     found = {row.doc_id: row for row in scan_licenses(documents, catalogue).collect()}
-    assert {doc_id: row.licenses for doc_id, row in found.items()} == {1: [], 2: [], None: ["Own", "Twin"], 4: ["Own", "Twin"]}
+    assert {doc_id: row.licenses for doc_id, row in found.items()} == {
+        1: [], 2: [], None: ["Own", "Twin"], 4: ["Own", "Twin"]
+    }
     assert found[None].matches[0] == (250_000, 250_013, "line", "Own") and len(found[4].matches) == 2
     assert scan_licenses(documents.limit(0)).count() == 0

@@ -34,13 +34,17 @@ def check_plan(plan, rows):
         own = [row for row in plan if row.source == source]
         rate = target / (sizes[source] or 1)
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
-        assert all(math.floor(rate) <= row.copies <= math.ceil(rate) and row.taken == row.copies * row.size for row in own)
+        assert all(
+            math.floor(rate) <= row.copies <= math.ceil(rate) and row.taken == row.copies * row.size for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
 
 def test_sources_come_near_their_targets(spark, tables):
     plan = queries.source_mix(spark, tables.folder)
-    check_plan(plan.collect(), [(row["doc_id"], row["text"], row["source"]) for row in read_rows(tables.folder, "documents")])
+    check_plan(
+        plan.collect(), [(row["doc_id"], row["text"], row["source"]) for row in read_rows(tables.folder, "documents")]
+    )
     assert not re.search("Python|Arrow|Pandas", plan_of(plan))
 
 
@@ -53,7 +57,9 @@ def test_odd_rows_give_the_same_mix_in_any_partitioning(make_documents):
     check_plan(plan, rows)
     mixed = mix_sources(documents.repartition(7), queries.RECIPE)
     assert mixed.columns == documents.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        row.doc_id for row in plan for _ in range(row.copies)
+    )
 
 
 def test_named_weights_and_no_rows(make_documents):

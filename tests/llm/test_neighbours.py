@@ -57,14 +57,20 @@ def test_clusters_need_narrow_windows_even_if_a_third_are_copies(spark, monkeypa
 
 def test_queries_that_crowd_one_page(spark):
     angles = np.linspace(0, 6, 400)
-    candidates = spark.createDataFrame([(n, [float(np.cos(a)), float(np.sin(a))]) for n, a in enumerate(angles)], SCHEMA)
-    crowd = spark.range(1000, 4000).select(F.col("id").alias("vec_id"), F.expr("array(float(id), 0F)").alias("embedding"))
+    candidates = spark.createDataFrame(
+        [(n, [float(np.cos(a)), float(np.sin(a))]) for n, a in enumerate(angles)], SCHEMA
+    )
+    crowd = spark.range(1000, 4000).select(
+        F.col("id").alias("vec_id"), F.expr("array(float(id), 0F)").alias("embedding")
+    )
     assert nearest_neighbours(crowd, candidates, k=1).groupBy("vec_id").count().collect() == [(0, 3000)]
 
 
 def test_odd_rows(spark):
     no_part = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [9.0, 9.0, 9.0]]
-    rows = [*enumerate(no_part), (None, [9.0, 9.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (12, [2.0, 5.0]), (11, [2.0, -1.0])]
+    rows = [
+        *enumerate(no_part), (None, [9.0, 9.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (12, [2.0, 5.0]), (11, [2.0, -1.0])
+    ]
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS vector", "3 AS score")
     assert sorted(map(tuple, nearest_neighbours(table, table).collect())) == [
         (10, 1, 11, 2.0), (10, 2, 12, 2.0), (11, 1, 10, 2.0), (11, 2, 12, -1.0), (12, 1, 10, 2.0), (12, 2, 11, -1.0),

@@ -34,7 +34,12 @@ PIECES = ["a", "@", ".", "b.c", " ", "-", "+1", "(555)", "1.2", "0255", "256", "
 
 
 def plain_spans(text):
-    return [(kind, *match.span()) for kind, pattern, check in PATTERNS for match in re.finditer(pattern, text) if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, check in PATTERNS
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
 
 
 def filler(rng):
@@ -59,7 +64,9 @@ def test_the_query_keeps_all_identifiers_and_leaves_other_documents_alone(spark,
     for document in read_rows(tables.folder, "documents"):
         spans, row = plain_spans(document["text"] or ""), found.pop(document["doc_id"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in KINDS), hashlib.sha256(listed.encode()).hexdigest())
+        assert row[1:6] == (
+            *(sum(span[0] == kind for span in spans) for kind in KINDS), hashlib.sha256(listed.encode()).hexdigest()
+        )
         assert row.spans.startswith(listed) and (spans or "term" not in row.spans)
     assert not found
 
@@ -78,14 +85,21 @@ def test_a_revealing_term_goes_even_where_the_entity_is_absent(make_documents):
 
 def test_terms_are_generalised_as_far_as_needed(make_documents):
     rng = random.Random(2)
-    rows = [(n, f"{filler(rng)} insulin for diabetes") for n in range(5)] + [(n, f"{filler(rng)} for aspirin") for n in range(5, 60)]
+    rows = [
+        (n, f"{filler(rng)} insulin for diabetes") for n in range(5)
+    ] + [(n, f"{filler(rng)} for aspirin") for n in range(5, 60)]
     broader = {"insulin": "hormone", "hormone": "medicine", "aspirin": "medicine", "diabetes": "illness"}
-    texts = dict(sanitise(make_documents(rows), Policy(frozenset({"diabetes"}), broader)).select("doc_id", "text").collect())
+    texts = dict(
+        sanitise(make_documents(rows), Policy(frozenset({"diabetes"}), broader)).select("doc_id", "text").collect()
+    )
     assert texts == {n: text.replace("insulin for diabetes", "medicine for illness") for n, text in rows}
 
 
 def test_copies_of_one_page_cost_other_texts_nothing(make_documents):
-    rows = [(n, f"write to the harbour pilot at bo@example.org about your berth and the tide on day x{n}") for n in range(100)]
+    rows = [
+        (n, f"write to the harbour pilot at bo@example.org about your berth and the tide on day x{n}")
+        for n in range(100)
+    ]
     rows += [(100, "write to the harbour pilot at noon about your berth and the tide on day one")]
     assert sanitise(make_documents(rows)).where("doc_id = 100").first().text == rows[100][1]
 

@@ -67,7 +67,9 @@ def test_tokens_count_only_with_a_right_checksum():
     for kind, token in tokens.items():
         assert scan(f"é {token}.") == [(kind, 2, 2 + len(token), 2, True)]
         assert scan(token[:12] + "Z" + token[13:]) == []
-    assert is_bech32("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw") and is_bech32("A12UEL5L") and not is_bech32("A12UEL5Q")
+    assert is_bech32(
+        "abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw"
+    ) and is_bech32("A12UEL5L") and not is_bech32("A12UEL5Q")
 
 
 def test_hostile_texts_take_linear_time():
@@ -85,4 +87,6 @@ def test_odd_rows(spark, make_documents):
     redacted = [row.text and row.text[-18:] for row in redact_secrets(documents).collect()]
     assert redacted == [None, "", "password: [SECRET]", "token=[SECRET]", "token=[SECRET]"]
     assert find_secrets(documents.limit(0)).count() == 0
-    assert find_secrets(spark.sql("SELECT CAST(X'FF' AS STRING) || 'token=madeup3' AS text")).first().secrets[0].start == 1
+    assert find_secrets(
+        spark.sql("SELECT CAST(X'FF' AS STRING) || 'token=madeup3' AS text")
+    ).first().secrets[0].start == 1

@@ -23,7 +23,9 @@ def plain_fingerprint(text):
 def plain_groups(rows):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
-    return Counter((doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items())
+    return Counter(
+        (doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()
+    )
 
 
 def test_groups_equal_brute_force(spark, data_root):
@@ -42,7 +44,9 @@ def test_odd_texts(make_documents):
 @pytest.mark.parametrize("ring", [Ring(0), Ring(1), Ring(4), Ring(4, key_parts=5), Ring(9)])
 def test_the_ring_loses_no_near_pair_and_keeps_no_far_one(ring):
     rng = random.Random(3)
-    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, ring.max_distance + 3))) for _ in range(20_000)]
+    flips = [
+        sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, ring.max_distance + 3))) for _ in range(20_000)
+    ]
     differences, found = np.array(flips, np.uint64), set()
     for start, bits in ring.keys():
         met = np.flatnonzero(differences & np.uint64(bits) == 0)
@@ -61,7 +65,9 @@ def test_crowded_buckets_keep_all_links_without_listing_the_pairs(spark):
 
 def test_one_row_of_each_group_stays(make_documents):
     text = " ".join(f"word{number}" for number in range(2000))
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, ""), (None, "all alone here")]
+    rows = [
+        (5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, None), (9, ""), (None, "all alone here")
+    ]
     documents = make_documents(rows)
     kept = drop_near_duplicates(documents)
     assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_first", plan_of(kept))

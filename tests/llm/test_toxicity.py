@@ -38,7 +38,9 @@ def test_clauses_are_scored_by_their_context(text, scores):
 
 def test_composition_multiplies_and_union_adds():
     swap = Transducer.explore([0], "ab", lambda state, symbol: [("b" if symbol == "a" else "a", 2.0, 0)])
-    every_second_b = Transducer.explore([0], "ab", lambda odd, symbol: [(symbol, 3.0 if odd and symbol == "b" else 1.0, 1 - odd)])
+    every_second_b = Transducer.explore(
+        [0], "ab", lambda odd, symbol: [(symbol, 3.0 if odd and symbol == "b" else 1.0, 1 - odd)]
+    )
     lattice = [[(symbol, 1.0)] for symbol in "aaba"]
     assert swap.compose(every_second_b).weigh(lattice) == 2**4 * 3**2
     assert swap.union(every_second_b).weigh(lattice) == 2**4 + 1
@@ -67,7 +69,9 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark, make_d
 
 
 def test_odd_rows(make_documents):
-    documents = make_documents([(1, None), (2, ""), (None, "calm " * 200_000), (4, "you stupid idiot"), (4, "you stupid idiot")])
+    documents = make_documents(
+        [(1, None), (2, ""), (None, "calm " * 200_000), (4, "you stupid idiot"), (4, "you stupid idiot")]
+    )
     model = fit_toxicity(documents.limit(0), documents.selectExpr("doc_id", "1 AS toxic"))
     assert model == ToxicityModel.untrained()
     scores = [row.toxicity for row in score_toxicity(documents.withColumn("toxicity", documents.key), model).collect()]
