@@ -32,6 +32,23 @@ _NO_MERGE = _WORD_END = MAX_TOKENS
 _MERGED_AWAY = -1
 
 
+class _Partners:
+    """For each token, the tokens that it merges with on one side, and the ranks of those merges."""
+
+    def __init__(self, own: np.ndarray, partners: np.ndarray, ranks: np.ndarray, size: int):
+        order = np.argsort(own)
+        self._partners, self._ranks = partners[order], ranks[order]
+        self._starts = np.searchsorted(own[order], np.arange(size + 1)).tolist()
+
+    def merge_ranks(self, token: int, neighbours: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The rank of the merge with each neighbour. ``table`` is all ``_NO_MERGE``, and is left so."""
+        own = slice(self._starts[token], self._starts[token + 1])
+        table[self._partners[own]] = self._ranks[own]
+        ranks = table[neighbours]
+        table[self._partners[own]] = _NO_MERGE
+        return ranks
+
+
 class Vocabulary:
     """Tokens and their ranks. A token's rank is its id, and the priority of the merge that makes it."""
 
@@ -44,14 +61,17 @@ class Vocabulary:
         self.splitter = regex.compile(split_pattern)
         self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = sorted(
+        merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        left, right, merged = np.array([*merges, (_WORD_END, _WORD_END, _NO_MERGE)], np.int64).T
-        self._pairs, self._merged = left << 32 | right, merged.astype(np.int32)
+        ]
+        left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self.to_the_right = _Partners(left, right, merged, len(self.tokens))
+        self.to_the_left = _Partners(right, left, merged, len(self.tokens))
+        pairs = (bytes([first, second]) for first in range(256) for second in range(256))
+        self.byte_pair_ranks = np.array([ranks.get(pair, _NO_MERGE) for pair in pairs], np.int32).reshape(256, 256)
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -60,12 +80,6 @@ class Vocabulary:
         fields = (line.split() for line in lines if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in fields}, split_pattern)
 
-    def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The token that each pair of tokens merges into, if there is one."""
-        pairs = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._merged[found], np.int32(_NO_MERGE))
-
 
 class _PairIndex:
     """The positions of the pairs that can merge, by rank. Entries that a merge outdates are skipped later."""
@@ -77,23 +91,27 @@ class _PairIndex:
 
     def put(self, positions: np.ndarray, ranks: np.ndarray) -> None:
         self.rank_at[positions] = ranks
-        order = np.flatnonzero(ranks != _NO_MERGE)
-        if len(order):
-            order = order[np.argsort(ranks[order])]
-            positions, ranks = positions[order], ranks[order]
-            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
-            for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
+        mergeable = ranks != _NO_MERGE
+        entries = ranks[mergeable].astype(np.int64) << 32 | positions[mergeable]
+        if len(entries):
+            entries.sort()
+            positions, ranks = entries & 0xFFFFFFFF, entries >> 32
+            ends = [*((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
+            starts = [0, *ends[:-1]]
+            for rank, start, end in zip(ranks[starts].tolist(), starts, ends):
                 if rank not in self._positions:
                     heapq.heappush(self._queue, rank)
-                self._positions.setdefault(rank, []).append(positions[start:end])
+                    self._positions[rank] = []
+                self._positions[rank].append(positions[start:end])
 
     def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
         while self._queue:
             rank = heapq.heappop(self._queue)
             positions = np.concatenate(self._positions.pop(rank))
-            positions = np.sort(positions[self.rank_at[positions] == rank])
+            positions = positions[self.rank_at[positions] == rank]
             if len(positions):
-                yield rank, positions[np.append(True, positions[1:] != positions[:-1])]
+                positions.sort()
+                yield rank, positions
 
 
 def _every_other(positions: np.ndarray, partners: np.ndarray) -> np.ndarray:
@@ -106,46 +124,54 @@ def _every_other(positions: np.ndarray, partners: np.ndarray) -> np.ndarray:
     return positions[(numbers - run_start) % 2 == 0]
 
 
-def _replay(vocabulary: Vocabulary, symbols: np.ndarray) -> None:
-    """Apply all merges to a row of words that begins with a word end and has one after each word."""
-    everywhere = np.arange(len(symbols), dtype=np.int32)
-    following, preceding, word_no = everywhere + 1, everywhere - 1, np.cumsum(symbols == _WORD_END, dtype=np.int32)
+def _replay(vocabulary: Vocabulary, symbols: np.ndarray, pair_ranks: np.ndarray) -> None:
+    """Apply all merges to a row of words with a word end before and after each, whose pairs have these ranks."""
+    everywhere = np.arange(len(symbols))
+    following, preceding = everywhere + 1, everywhere - 1
+    word_ends, table = np.flatnonzero(symbols == _WORD_END), np.full(_WORD_END + 1, _NO_MERGE, np.int32)
     index = _PairIndex(len(symbols))
-    index.put(everywhere[:-1], vocabulary.merge_ranks(symbols[:-1], symbols[1:]))
+    index.put(everywhere, pair_ranks)
     for rank, waiting in index:
         places = _every_other(waiting, following[waiting])
-        words = word_no[places]
-        if (words[1:] == words[:-1]).any():
+        partners, before = following[places], preceding[places]
+        after = following[partners]
+        # A merge that directly follows another has that one's result as its left neighbour.
+        adjacent = (after[:-1] == places[1:]).nonzero()[0]
+        left_symbols, before[adjacent + 1] = symbols[before], places[adjacent]
+        left_symbols[adjacent + 1] = rank
+        left_ranks = vocabulary.to_the_left.merge_ranks(rank, left_symbols, table)
+        right_ranks = vocabulary.to_the_right.merge_ranks(rank, symbols[after], table)
+        opens_lower = np.minimum(left_ranks, right_ranks) < rank
+        if opens_lower.any():
             # Within a word, merges go from left to right. In a hand-made vocabulary one of them may open
             # a merge of lower rank, and then those to its right have to wait.
-            merged, after = np.full(len(places), rank), following[following[places]]
-            before = np.where(np.append(False, after[:-1] == places[1:]), rank, symbols[preceding[places]])
-            opens = np.minimum(vocabulary.merge_ranks(before, merged), vocabulary.merge_ranks(merged, symbols[after]))
-            if (opens < rank).any():
-                earlier = np.cumsum(opens < rank) - (opens < rank)
-                places = places[earlier == earlier[np.searchsorted(words, words)]]
-                index.put(waiting, index.rank_at[waiting])
-        partners = following[places]
+            words, earlier = np.searchsorted(word_ends, places), np.cumsum(opens_lower) - opens_lower
+            now = earlier == earlier[np.searchsorted(words, words)]
+            places, partners, before, after = places[now], partners[now], before[now], after[now]
+            left_ranks, right_ranks = left_ranks[now], right_ranks[now]
+            adjacent = (after[:-1] == places[1:]).nonzero()[0]
+            index.put(waiting, index.rank_at[waiting])
         symbols[places], symbols[partners], index.rank_at[partners] = rank, _MERGED_AWAY, _NO_MERGE
-        following[places] = following[partners]
-        preceding[following[places]] = places
-        touched = np.concatenate([preceding[places], places])
-        index.put(touched, vocabulary.merge_ranks(symbols[touched], symbols[following[touched]]))
+        following[places], preceding[after] = after, places
+        right_ranks[adjacent] = _NO_MERGE
+        index.put(places, right_ranks)
+        index.put(before, left_ranks)
 
 
 def _encode_words(vocabulary: Vocabulary, words: Iterable[str]) -> pa.ListArray:
     """The token ids of each word. A word that is a token itself is not taken apart."""
     encoded = [word.encode() for word in words]
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ends = np.cumsum(lengths)
-    symbols = vocabulary.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+    ends, content = np.cumsum(lengths), np.frombuffer(b"".join(encoded), np.uint8)
+    symbols, pair_ranks = vocabulary.byte_ids[content], vocabulary.byte_pair_ranks[content, np.roll(content, -1)]
     own_id = pc.index_in(pa.array(encoded, pa.large_binary()), vocabulary.tokens).fill_null(-1).to_numpy()
     whole = (own_id >= 0) & (lengths > 0)
-    symbols[np.repeat(whole, lengths)] = _MERGED_AWAY
+    in_whole = np.repeat(whole, lengths)
+    symbols[in_whole], pair_ranks[in_whole], pair_ranks[ends[lengths > 0] - 1] = _MERGED_AWAY, _NO_MERGE, _NO_MERGE
     symbols[(ends - lengths)[whole]] = own_id[whole]
-    symbols = np.insert(symbols, np.append(0, ends), _WORD_END)
-    symbols = symbols[symbols != _MERGED_AWAY]
-    _replay(vocabulary, symbols)
+    symbols, pair_ranks = np.insert(symbols, np.append(0, ends), _WORD_END), np.insert(pair_ranks, np.append(0, ends), _NO_MERGE)
+    symbols, pair_ranks = symbols[symbols != _MERGED_AWAY], pair_ranks[symbols != _MERGED_AWAY]
+    _replay(vocabulary, symbols, pair_ranks)
     symbols = symbols[symbols != _MERGED_AWAY]
     offsets = np.flatnonzero(symbols == _WORD_END) - np.arange(len(encoded) + 1)
     return pa.ListArray.from_arrays(offsets, symbols[symbols != _WORD_END])
