@@ -10,7 +10,7 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import count
 from pathlib import Path
 
@@ -27,9 +27,11 @@ from cardsift.llm.texts import strings, utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A vocabulary travels to every task, so its size is bounded.
 MAX_TOKENS = 1 << 20
+SHARD_CHARS = 8_000_000
 
 _NO_MERGE = _WORD_END = MAX_TOKENS
 _MERGED_AWAY = -1
+_PAIRS_AT_ONCE = 1 << 18
 
 
 class _Partners:
@@ -80,6 +82,19 @@ class Vocabulary:
         fields = (line.split() for line in lines if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in fields}, split_pattern)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list stands for; null if it is null or holds an id that is null or unknown."""
+
+        def spell(part: pa.ListArray) -> pa.Array:
+            first, last = part.offsets[0].as_py(), part.offsets[-1].as_py()
+            values = part.values.slice(first, last - first)
+            known = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(self.tokens))), values, None)
+            offsets = pa.array(part.offsets.to_numpy() - first)
+            pieces = pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=part.is_null())
+            return pc.binary_join(pieces, pa.scalar(b"", self.tokens.type)).cast(pa.binary())
+
+        return pa.concat_arrays([spell(ids.slice(start, 128)) for start in range(0, len(ids) or 1, 128)])
+
 
 class _PairIndex:
     """The positions of the pairs that can merge, by rank. Entries that a merge outdates are skipped later."""
@@ -95,7 +110,7 @@ class _PairIndex:
         entries = ranks[mergeable].astype(np.int64) << 32 | positions[mergeable]
         if len(entries):
             entries.sort()
-            positions, ranks = entries & 0xFFFFFFFF, entries >> 32
+            positions, ranks = entries.astype(np.int32), entries >> 32
             ends = [*((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
             starts = [0, *ends[:-1]]
             for rank, start, end in zip(ranks[starts].tolist(), starts, ends):
@@ -107,7 +122,7 @@ class _PairIndex:
     def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
         while self._queue:
             rank = heapq.heappop(self._queue)
-            positions = np.concatenate(self._positions.pop(rank))
+            positions = np.concatenate(self._positions.pop(rank), dtype=np.intp)
             positions = positions[self.rank_at[positions] == rank]
             if len(positions):
                 positions.sort()
@@ -126,11 +141,12 @@ def _every_other(positions: np.ndarray, partners: np.ndarray) -> np.ndarray:
 
 def _replay(vocabulary: Vocabulary, symbols: np.ndarray, pair_ranks: np.ndarray) -> None:
     """Apply all merges to a row of words with a word end before and after each, whose pairs have these ranks."""
-    everywhere = np.arange(len(symbols))
-    following, preceding = everywhere + 1, everywhere - 1
+    following, preceding = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
     word_ends, table = np.flatnonzero(symbols == _WORD_END), np.full(_WORD_END + 1, _NO_MERGE, np.int32)
     index = _PairIndex(len(symbols))
-    index.put(everywhere, pair_ranks)
+    for start in range(0, len(symbols), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        index.put(preceding[part] + 1, pair_ranks[part])
     for rank, waiting in index:
         places = _every_other(waiting, following[waiting])
         partners, before = following[places], preceding[places]
@@ -158,71 +174,84 @@ def _replay(vocabulary: Vocabulary, symbols: np.ndarray, pair_ranks: np.ndarray)
         index.put(before, left_ranks)
 
 
-def _encode_words(vocabulary: Vocabulary, words: Iterable[str]) -> pa.ListArray:
-    """The token ids of each word. A word that is a token itself is not taken apart."""
-    encoded = [word.encode() for word in words]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ends, content = np.cumsum(lengths), np.frombuffer(b"".join(encoded), np.uint8)
+def _spelled_out(vocabulary: Vocabulary, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The words in a row, byte by byte, and the rank of each pair. A word that is a token is not taken apart."""
+    lengths = pc.binary_length(words).to_numpy()
+    ends = np.cumsum(lengths)
+    content = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
     symbols, pair_ranks = vocabulary.byte_ids[content], vocabulary.byte_pair_ranks[content, np.roll(content, -1)]
-    own_id = pc.index_in(pa.array(encoded, pa.large_binary()), vocabulary.tokens).fill_null(-1).to_numpy()
+    own_id = pc.index_in(words, vocabulary.tokens).fill_null(-1).to_numpy()
     whole = (own_id >= 0) & (lengths > 0)
     in_whole = np.repeat(whole, lengths)
     symbols[in_whole], pair_ranks[in_whole], pair_ranks[ends[lengths > 0] - 1] = _MERGED_AWAY, _NO_MERGE, _NO_MERGE
     symbols[(ends - lengths)[whole]] = own_id[whole]
     symbols, pair_ranks = np.insert(symbols, np.append(0, ends), _WORD_END), np.insert(pair_ranks, np.append(0, ends), _NO_MERGE)
-    symbols, pair_ranks = symbols[symbols != _MERGED_AWAY], pair_ranks[symbols != _MERGED_AWAY]
+    return symbols[symbols != _MERGED_AWAY], pair_ranks[symbols != _MERGED_AWAY]
+
+
+def _encode_words(vocabulary: Vocabulary, words: pa.LargeBinaryArray) -> pa.ListArray:
+    """The token ids of each word."""
+    symbols, pair_ranks = _spelled_out(vocabulary, words)
     _replay(vocabulary, symbols, pair_ranks)
     symbols = symbols[symbols != _MERGED_AWAY]
-    offsets = np.flatnonzero(symbols == _WORD_END) - np.arange(len(encoded) + 1)
+    offsets = np.flatnonzero(symbols == _WORD_END) - np.arange(len(words) + 1)
     return pa.ListArray.from_arrays(offsets, symbols[symbols != _WORD_END])
 
 
+def _encode_shard(vocabulary: Vocabulary, texts: Iterator[str], shard_chars: int) -> pa.ListArray | None:
+    """The token ids of the next texts, up to the one that fills the shard; None at the end."""
+    word_numbers: dict[str, int] = defaultdict(count().__next__)
+    shard, room = [], shard_chars
+    for text in texts:
+        shard.append(np.fromiter(map(word_numbers.__getitem__, vocabulary.splitter.findall(text)), np.int32))
+        if (room := room - len(text) - 64) <= 0:
+            break
+    if not shard:
+        return None
+    words = pa.array(list(word_numbers), pa.large_binary())
+    word_numbers.clear()
+    encoded = _encode_words(vocabulary, words).take(np.concatenate(shard))
+    return pa.ListArray.from_arrays(encoded.offsets.take(np.cumsum([0, *map(len, shard)])), encoded.values)
+
+
 def encode_texts(vocabulary: Vocabulary, texts: Iterable[str], shard_chars: int) -> Iterator[pa.ListArray]:
-    """The token ids of each text, shard by shard. A shard closes with the text that fills it."""
+    """The token ids of each text, shard by shard."""
     texts = iter(texts)
-    while True:
-        word_numbers: dict[str, int] = defaultdict(count().__next__)
-        shard, room = [], shard_chars
-        for text in texts:
-            shard.append(np.fromiter(map(word_numbers.__getitem__, vocabulary.splitter.findall(text)), np.int32))
-            if (room := room - len(text) - 64) <= 0:
-                break
-        if not shard:
-            return
-        words = _encode_words(vocabulary, word_numbers).take(np.concatenate(shard))
-        text_starts = np.cumsum([0, *map(len, shard)])
-        yield pa.ListArray.from_arrays(words.offsets.take(text_starts), words.values)
-
-
-def encode(
-    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text", shard_chars: int = 8_000_000
-) -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text. Special tokens' names are ordinary text.
+    while (ids := _encode_shard(vocabulary, texts, shard_chars)) is not None:
+        yield ids
 
-    Of two places for one merge the left goes first. Null and empty texts have no tokens, and a text longer
-    than ``shard_chars`` is a shard of its own; the shards never change the result. Repeated rows stay
-    repeated and no rows give no rows. Other columns are kept, but one named ``token_ids`` is replaced.
-    """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from encode_texts(vocabulary, (text for batch in batches for text in strings(batch)), shard_chars)
+def per_encoding(
+    work: Callable[[pa.ListArray], pa.Array], result: str, text: Column, vocabulary: Vocabulary, shard_chars: int = SHARD_CHARS
+) -> Column:
+    """What ``work`` makes of the token ids of the texts, in the same Python worker that encodes them."""
+
+    @F.arrow_udf(result)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(work, encode_texts(vocabulary, (text for batch in batches for text in strings(batch)), shard_chars))
+        # The worker outlives the task, and would keep the memory of its largest shard.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return apply.asNondeterministic()(utf8(text))
+
 
-    return documents.withColumn("token_ids", token_ids(utf8(documents[text_column])))
+def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text", shard_chars: int = SHARD_CHARS) -> DataFrame:
+    """Add ``token_ids``, the encoding of each whole text. Special tokens' names are ordinary text.
+
+    Of two places for one merge the left goes first. Null and empty texts have no tokens, and a shard always
+    takes a long text whole; the shards never change the result. Repeated rows stay repeated and no rows
+    give no rows. Other columns are kept, but one named ``token_ids`` is replaced.
+    """
+    token_ids = per_encoding(lambda ids: ids, "array<int>", documents[text_column], vocabulary, shard_chars)
+    return documents.withColumn("token_ids", token_ids)
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each array of ids stands for; null if it is null or holds an id that is null or unknown."""
-    tokens = vocabulary.tokens
-
-    def spell(ids: pa.ListArray) -> pa.Array:
-        values = ids.values.slice(ids.offsets[0].as_py(), ids.offsets[-1].as_py() - ids.offsets[0].as_py())
-        known = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(tokens))), values, None)
-        pieces = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens.take(known), mask=ids.is_null())
-        return pc.binary_join(pieces, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
     @F.arrow_udf("binary")
     def content(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(ids.slice(start, 512)) for start in range(0, len(ids) or 1, 512)])
+        return vocabulary.decode(ids)
 
     return content(token_ids.cast("array<int>"))

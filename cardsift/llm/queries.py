@@ -100,27 +100,27 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_token_digests(documents: DataFrame) -> DataFrame:
-    """Encode and decode the texts: ``doc_id``, ``n_tokens``, digests of the ids and the decoded bytes, ``token_ids``."""
+def token_report(documents: DataFrame, keep_ids: bool) -> DataFrame:
+    """Encode and decode: ``doc_id``, ``n_tokens``, digests of the ids and of the decoded bytes, and maybe the ids."""
+    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
+    def report(ids: pa.ListArray) -> pa.Array:
+        values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(values[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])],
+            "decoded_sha256": [hashlib.sha256(text.as_py()).hexdigest() for text in vocabulary.decode(ids)],
+        }
+        return pa.record_batch(columns | ({"token_ids": ids} if keep_ids else {})).to_struct_array()
 
-    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.encode(documents.select("doc_id", "text"), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    result = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    reports = bpe.per_encoding(report, result, documents["text"], vocabulary)
+    return documents.select("doc_id", reports.alias("report")).select("doc_id", "report.*")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests that prove the encoding and its way back."""
-    return with_token_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
+    return token_report(read_table(spark, data_dir, "documents"), keep_ids=False)
 
 
 def _held_out() -> Column:

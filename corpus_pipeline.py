@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, with digests of them and of their decoding. Null is empty."""
-    return queries.with_token_digests(docs)
+    return queries.token_report(docs, keep_ids=True)
 
 
 STAGES = [
