@@ -132,7 +132,7 @@ def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> Da
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
-    """Each ``term`` that discloses too much of an ``entity`` (a hash), with ``disclosure`` and ``information`` in bits."""
+    """Each ``term`` that discloses too much of a hashed ``entity``: its ``disclosure`` and ``information`` in bits."""
     texts = documents.select(utf8(documents[text_column]).alias("text"))
     mentions = texts.select(F.inline(per_text(lambda text: _mentions(text, policy), _MENTIONS, texts["text"])))
     mentions = materialize(mentions, "mentions")
