@@ -98,13 +98,16 @@ def scan_licenses(
     known = catalogue.select("license", per_text(canonical_digest, "binary", catalogue["text"]).alias("digest"))
     known = known.where(F.col("license").isNotNull() & (F.col("digest") != F.lit(canonical_digest("")))).distinct()
     hashed = per_text(lambda text: list(passages(text)), _PASSAGES, documents[text_column])
-    rows = documents.select(
-        documents[id_column].alias("id"), F.inline(hashed)
-    ).join(broadcast_if_small(known), "digest", "left")
+    rows = (
+        documents.select(documents[id_column].alias("id"), F.inline(hashed))
+        .join(broadcast_if_small(known), "digest", "left")
+    )
     match = F.when(F.col("license").isNotNull(), F.struct("start", "end", "scope", "license"))
-    found = rows.where(
-        match.isNotNull() | (F.col("scope") == "document")
-    ).groupBy("id").agg(F.collect_set(match).alias("matches"))
+    found = (
+        rows.where(match.isNotNull() | (F.col("scope") == "document"))
+        .groupBy("id")
+        .agg(F.collect_set(match).alias("matches"))
+    )
     # Within a text that is a licence as a whole, a line such as "All rights reserved." is no statement of its own.
     whole = F.filter("matches", lambda match: match.scope == "document")
     found = found.withColumn("matches", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))))

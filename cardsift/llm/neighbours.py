@@ -122,9 +122,8 @@ def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions:
     """Cut the curves into pages, and search each page for the probes whose windows reach into it."""
     page_rows = max(min(max(window // 2, 256), _PAGE_VALUES // dimensions), 1)
     reach = F.lit(window) * (1 - F.col("is_candidate"))
-    first, last = F.greatest(F.col("position") - reach, F.lit(0)), F.least(
-        F.col("position") + reach, F.lit(pool_rows - 1)
-    )
+    first = F.greatest(F.col("position") - reach, F.lit(0))
+    last = F.least(F.col("position") + reach, F.lit(pool_rows - 1))
     visits = placed.withColumn("page", F.explode(F.sequence(F.floor(first / page_rows), F.floor(last / page_rows))))
     visits = visits.select(F.xxhash64("curve", "page").alias("bucket"), "is_candidate", "id", "vector")
     # A page that very many probes visit is copied, and they are dealt among the copies.
@@ -150,9 +149,11 @@ def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions:
                 for _, part in parts:
                     yield from _search(part["id"].to_numpy(), matrix(part["vector"], dimensions), ids, candidates, size)
 
-    return visits.repartition("page").sortWithinPartitions(
-        "page", F.desc("is_candidate")
-    ).mapInArrow(search, _SHORTLISTS)
+    return (
+        visits.repartition("page")
+        .sortWithinPartitions("page", F.desc("is_candidate"))
+        .mapInArrow(search, _SHORTLISTS)
+    )
 
 
 def nearest_neighbours(
@@ -191,9 +192,13 @@ def nearest_neighbours(
 
     asked = taking_part(queries)
     copy_no = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    pool = taking_part(candidates).withColumn("copy_no", copy_no).where(
-        F.col("copy_no") <= size
-    ).drop("copy_no").distinct()
+    pool = (
+        taking_part(candidates)
+        .withColumn("copy_no", copy_no)
+        .where(F.col("copy_no") <= size)
+        .drop("copy_no")
+        .distinct()
+    )
     # Queries with equal vectors share one probe, whose shortlist has a spare place for the query itself.
     probes = asked.select("vector").distinct().withColumn("id", F.xxhash64("vector"))
     points = pool.withColumn("is_candidate", F.lit(1)).unionByName(probes.withColumn("is_candidate", F.lit(0)))
