@@ -51,9 +51,10 @@ def cross_validate(rows: DataFrame, *keep: str, folds: int = 5, recipe: Recipe =
             lambda fold_no: fit_forest(examples.where(F.col("fold_no") != fold_no), recipe).forest,
             range(folds),
         )
-    return folded.select(
-        *keep, "fold_no", fraud_probability_by("fold_no", forests).alias("fraud_probability")
-    ).withColumn("prediction", is_flagged().cast("int"))
+    return (
+        folded.select(*keep, "fold_no", fraud_probability_by("fold_no", forests).alias("fraud_probability"))
+        .withColumn("prediction", is_flagged().cast("int"))
+    )
 
 
 def tune_forest(

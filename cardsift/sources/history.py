@@ -58,9 +58,11 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
 def _check_headers(lines: DataFrame) -> None:
     """Fields are taken by position here, so every file must have the usual columns in the usual order."""
     is_usual = F.lower(F.regexp_replace("line", r"[^\w,]", "")) == CSV_HEADER.lower()
-    files, other = lines.where(F.col("line_no") == 1).agg(
-        F.count("*"), F.min(F.when(~is_usual, F.col("file_name")))
-    ).first()
+    files, other = (
+        lines.where(F.col("line_no") == 1)
+        .agg(F.count("*"), F.min(F.when(~is_usual, F.col("file_name"))))
+        .first()
+    )
     if not files:
         raise ValueError("it holds no lines")
     if other is not None:
