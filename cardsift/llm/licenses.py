@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical form.
 
-Case, punctuation, list markers, comment signs, copyright lines and equivalent spellings are taken out of a
-text, and what remains is hashed and joined to the digests of known wordings. A whole document, each of its
-paragraphs and each of its lines is such a text, so a licence file, a file header and a one-line notice
-are all found. A wording that was changed in substance, or is only quoted within a sentence, is not.
+Case, punctuation, list markers, comment signs, copyright lines, the holder's name and equivalent spellings are
+taken out of a text, and what remains is hashed and joined to the digests of known wordings. A whole document,
+each of its paragraphs and each of its lines is such a text, so a licence file, a file header and a one-line
+notice are all found. A wording that was changed in substance, or is only quoted within a sentence, is not.
 """
 
 import hashlib
@@ -30,7 +30,12 @@ EQUIVALENT_PHRASES = {
     "share alike": "sharealike", "under terms of": "under",
     **{f"this {thing} is licensed": "licensed" for thing in ("work", "project", "software", "code", "file", "page")},
 }
+# The canonical words before and after each place in which a licence lets its holder put their own name.
+HOLDER_SLOTS = {"neither name of": "nor names of", "software is provided by": "as is", "in no event shall": "be liable"}
+MAX_NAME_WORDS = 12
 
+_NAME = rf"(?:\w+ ){{1,{MAX_NAME_WORDS}}}?"
+_NAMED_HOLDERS = {before: re.compile(f"({before} ){_NAME}({after})") for before, after in HOLDER_SLOTS.items()}
 _WORD = re.compile(r"[^\W_]+|&")
 _LIST_MARKER = re.compile(r"[\W_]{0,20}(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 _COPYRIGHT_LINE = re.compile(r"[\W_]{0,20}?(?:©|(?:copyright|\(c\))[\s:]{0,9}(?:©|\(c\)|[0-9]{4}|[<\[]))")
@@ -50,6 +55,9 @@ def _digest(words: str) -> bytes:
     for phrase, same in EQUIVALENT_PHRASES.items():
         if phrase in words:
             words = f" {words} ".replace(f" {phrase} ", f" {same} ").strip()
+    for before, named_holder in _NAMED_HOLDERS.items():
+        if before in words:
+            words = named_holder.sub(r"\1\2", words)
     # A reservation of rights above a licence belongs to the copyright line.
     return hashlib.sha256(words.replace("all rights reserved ", "", 1).encode()).digest()[:16]
 

@@ -1,4 +1,4 @@
-"""The copyright lines here are made up for the test."""
+"""The copyright lines and holders here are made up for the test."""
 
 import textwrap
 
@@ -56,6 +56,30 @@ def test_form_does_not_matter_but_substance_does(make_documents):
     assert [row.licenses for row in found] == list(texts.values())
 
 
+def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
+    def named(license_id, holder):
+        text = FULL_TEXTS[license_id]
+        for usual in (
+            "THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+            "THE COPYRIGHT HOLDER OR CONTRIBUTORS",
+            "THE AUTHORS OR\nCOPYRIGHT HOLDERS",
+            "the copyright holder",
+        ):
+            text = text.replace(usual, holder)
+        assert holder in text
+        return rewrapped(text, 60)
+
+    texts = {
+        named("BSD-3-Clause", "Nobody & Søn, Inc."): ["BSD-3-Clause"],
+        named("BSD-2-Clause", "THE TRUSTEES OF THE UNIVERSITY OF NOWHERE"): ["BSD-2-Clause"],
+        named("MIT", "A. Nobody"): ["MIT"],
+        named("MIT", "A. Nobody").replace("IN NO EVENT", "IN ANY EVENT"): [],
+        named("MIT", "Nobody, unless you have paid for support and have told us of each fault in good time,"): [],
+    }
+    found = scan_licenses(make_documents(enumerate(texts))).sort("doc_id").collect()
+    assert [row.licenses for row in found] == list(texts.values())
+
+
 def test_odd_rows_and_an_own_catalogue(spark, make_documents):
     catalogue = [
         ("Own", "Use it, kindly."),
