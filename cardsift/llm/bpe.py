@@ -185,9 +185,8 @@ def _spelled_out(vocabulary: Vocabulary, words: pa.LargeBinaryArray) -> tuple[np
     in_whole = np.repeat(whole, lengths)
     symbols[in_whole], pair_ranks[in_whole], pair_ranks[ends[lengths > 0] - 1] = _MERGED_AWAY, _NO_MERGE, _NO_MERGE
     symbols[(ends - lengths)[whole]] = own_id[whole]
-    symbols, pair_ranks = np.insert(symbols, np.append(0, ends), _WORD_END), np.insert(
-        pair_ranks, np.append(0, ends), _NO_MERGE
-    )
+    borders = np.append(0, ends)
+    symbols, pair_ranks = np.insert(symbols, borders, _WORD_END), np.insert(pair_ranks, borders, _NO_MERGE)
     return symbols[symbols != _MERGED_AWAY], pair_ranks[symbols != _MERGED_AWAY]
 
 
@@ -224,17 +223,18 @@ def encode_texts(vocabulary: Vocabulary, texts: Iterable[str], shard_chars: int)
 
 
 def per_encoding(
-    work: Callable[
-        [pa.ListArray], pa.Array
-    ], result: str, text: Column, vocabulary: Vocabulary, shard_chars: int = SHARD_CHARS
+    work: Callable[[pa.ListArray], pa.Array],
+    result: str,
+    text: Column,
+    vocabulary: Vocabulary,
+    shard_chars: int = SHARD_CHARS,
 ) -> Column:
     """What ``work`` makes of the token ids of the texts, in the same Python worker that encodes them."""
 
     @F.arrow_udf(result)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(
-            work, encode_texts(vocabulary, (text for batch in batches for text in strings(batch)), shard_chars)
-        )
+        texts = (text for batch in batches for text in strings(batch))
+        yield from map(work, encode_texts(vocabulary, texts, shard_chars))
         # The worker outlives the task, and would keep the memory of its largest shard.
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()

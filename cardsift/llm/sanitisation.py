@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -176,9 +177,8 @@ def _sanitised(text: str, revealing: list[str] | None, policy: Policy) -> tuple[
             return f"[{kind.upper()}]"
         return next((wider for wider in policy.generalisations(found.lower()) if wider not in unsafe), REMOVED)
 
-    return spans, mask(
-        text, [(start, end, replacement(kind, text[start:end])) for kind, start, end in spans]
-    ) if spans else None
+    replacements = [(start, end, replacement(kind, text[start:end])) for kind, start, end in spans]
+    return spans, mask(text, replacements) if spans else None
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
@@ -205,16 +205,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     # Each stage runs one Python function, so that an executor needs no more workers than cores.
     plain = per_text(unless_suspect, _SANITISED, rows["text"], rows["text_hash"])
     plain = rows.select("row", plain.alias("result")).where(F.col("result").isNotNull())
-    joined = rows.drop("text").where(suspects.may_hold(F.col("text_hash"))).join(
-        affected.hint("merge"), "text_hash", "left"
-    )
-    with_terms = per_text(
-        lambda content,
-        terms: _sanitised(content, terms, policy),
-        _SANITISED,
-        joined["row"][text_column],
-        joined["terms"],
-    )
+    suspected = rows.drop("text").where(suspects.may_hold(F.col("text_hash")))
+    joined = suspected.join(affected.hint("merge"), "text_hash", "left")
+    with_terms = per_text(partial(_sanitised, policy=policy), _SANITISED, joined["row"][text_column], joined["terms"])
     rows = plain.union(joined.select("row", with_terms))
     changed = rows["row"].withField(f"`{text_column}`", F.coalesce("result.text", rows["row"][text_column]))
     return rows.select(changed.withField("personal_data", F.col("result.spans")).alias("row")).select("row.*")
