@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.lines import CSV_HEADER
-from cardsift.sources.lines import read_line_table, read_text_lines
+from cardsift.sources.lines import OtherHeader, read_line_table, read_text_lines
 from cardsift.sources.storage import require
 
 log = logging.getLogger(__name__)
@@ -50,20 +50,9 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if path.location.endswith(".parquet"):
         lines = read_line_table(spark, path)
     else:
-        lines = read_text_lines(spark, path)
-        _check_headers(lines)
+        # Fields are taken by position here, so every file must have the usual columns in the usual order.
+        try:
+            lines = read_text_lines(spark, path, CSV_HEADER)
+        except OtherHeader as error:
+            raise ValueError(f"{error}; load-exports takes any columns") from None
     return lines.where(F.col("line_no") > 1)
-
-
-def _check_headers(lines: DataFrame) -> None:
-    """Fields are taken by position here, so every file must have the usual columns in the usual order."""
-    is_usual = F.lower(F.regexp_replace("line", r"[^\w,]", "")) == CSV_HEADER.lower()
-    files, other = (
-        lines.where(F.col("line_no") == 1)
-        .agg(F.count("*"), F.min(F.when(~is_usual, F.col("file_name"))))
-        .first()
-    )
-    if not files:
-        raise ValueError("it holds no lines")
-    if other is not None:
-        raise ValueError(f"{other} does not start with the header {CSV_HEADER}; load-exports takes any columns")

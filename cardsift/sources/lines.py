@@ -1,9 +1,12 @@
 """Reading text files as numbered lines, so that a bad line can be reported by file and number."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from contextlib import nullcontext
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import broadcast_if_small
+from cardsift.frames import broadcast_if_small, cached
 from cardsift.sources.storage import Path
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -11,17 +14,23 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 _SPLITS_TO_BROADCAST = 2_000_000
 
 
+class OtherHeader(ValueError):
+    """A file does not start with the header that was asked for."""
+
+
 def read_line_table(spark: SparkSession, path: Path, schema: str = LINE_SCHEMA) -> DataFrame:
     """Lines that have already been numbered and stored as a Parquet table."""
     return spark.read.schema(schema).parquet(path.location)
 
 
-def read_text_lines(spark: SparkSession, path: Path) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: Path, header: str | None = None) -> DataFrame:
     """``file_name`` (relative to ``path``), ``line_no`` (from 1) and ``line`` of text files.
 
     Large files stay split among tasks. A first pass counts the lines of each split, and a line's
     number is its place in its split plus the lines of the splits before. Spark skips files whose
     names start with a dot or an underscore.
+
+    Given a ``header``, the same pass makes sure that there are lines and that every file starts with it.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     folder_depth = path.qualified().count("/") + (0 if path.is_file() else 1)
@@ -34,16 +43,36 @@ def read_text_lines(spark: SparkSession, path: Path) -> DataFrame:
     )
     lines = _with_fixed_splits(scan)
     earlier = Window.partitionBy("file_name").orderBy("split")
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_name", "split", (F.sum("lines").over(earlier) - F.col("last_id")).alias("shift"))
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"),
+        F.max("row_id").alias("last_id"),
+        F.min_by(_is_header(header) if header else F.lit(True), "row_id").alias("has_header"),
     )
-    return lines.join(broadcast_if_small(shifts, _SPLITS_TO_BROADCAST), ["file_name", "split"]).select(
+    shifts = splits.select("file_name", "split", (F.sum("lines").over(earlier) - F.col("last_id")).alias("shift"))
+    with cached(splits) if header else nullcontext():
+        if header:
+            _check_headers(splits, header)
+        shifts = broadcast_if_small(shifts, _SPLITS_TO_BROADCAST)
+    return lines.join(shifts, ["file_name", "split"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
 
 
+def _is_header(header: str) -> Column:
+    """Whether ``line`` holds these names, in any case and whatever the quotes, blanks and byte order marks."""
+    ignored = r"[^\w,]*+"
+    return F.col("line").rlike(rf"(?i)\A{ignored}{ignored.join(map(re.escape, header))}{ignored}\z")
+
+
+def _check_headers(splits: DataFrame, header: str) -> None:
+    first_splits = splits.where(F.col("split") == 0)
+    files, other = first_splits.agg(F.count("*"), F.min(F.when(~F.col("has_header"), F.col("file_name")))).first()
+    if not files:
+        raise ValueError("it holds no lines")
+    if other is not None:
+        raise OtherHeader(f"{other} does not start with the header {header}")
+
+
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     """The same rows from a scan that is planned once.
 

@@ -165,3 +165,23 @@ def test_published_messages_equal_the_good_lines(spark, tables):
     assert_same_rows([(row.file_name, row.line_no, *json.loads(row.payload).values()) for row in rows], expected)
     assert_same_rows([row[:2] + row[3:] for row in rows], [(*row[:3], *row[-2:]) for row in expected])
     assert decode(messages.select("payload"), ["Time"]).where("NOT is_record").isEmpty()
+
+
+def test_one_pass_numbers_the_lines_and_checks_the_headers(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    quoted = ",".join(f'"{name.lower()}"' for name in CSV_HEADER.split(","))
+    lines = (",".join(["1.5"] * 31) + "\n") * 5000
+    (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\n{lines}")
+    (tmp_path / "b.csv").write_text(f"\ufeff{quoted}\r\n{lines}")
+    spark.read.text(str(tmp_path)).count()
+    before = bytes_read()
+    history = open_history(spark, str(tmp_path))
+    assert 2 * len(lines) <= bytes_read() - before < 3 * len(lines)
+    assert history.lines.count() == 10_000
+
+    (tmp_path / "c.csv").write_text(f"{lines}{CSV_HEADER}\n")
+    with pytest.raises(FileNotFoundError, match="c.csv does not start with the header"):
+        open_history(spark, str(tmp_path))
