@@ -36,9 +36,11 @@ _REPEAT_SALTS = 1024
 
 
 def _alerting(
-    messages: DataFrame, detect: Callable[
-        [DataFrame], DataFrame
-    ], sink: Topic, group: ReaderGroup | None, echo: bool = False
+    messages: DataFrame,
+    detect: Callable[[DataFrame], DataFrame],
+    sink: Topic,
+    group: ReaderGroup | None,
+    echo: bool = False,
 ) -> DataStreamWriter:
     """Publish the alerts of each micro-batch, and only then let the group record its positions."""
     if not group:
