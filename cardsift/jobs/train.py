@@ -18,7 +18,7 @@ from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
 from cardsift.operators.sampling import Draw
-from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, fit_once, kept_for_training
+from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, kept_for_training
 from cardsift.operators.transactions import merge_examples, training_examples
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
@@ -59,14 +59,15 @@ def train_sampled(
     with cached(parse_csv_lines(lines).select(*LINE_ID, label)) as labels:
         draw, line_count = Draw(labels, share, LINE_ID, recipe.seed), labels.count()
     # Only the lines that can be in the sample are parsed a second time.
-    sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
-    return save_fit(spark, fit_once(sample, recipe), line_count, draw.population, model)
+    with kept_for_training(draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))) as sample:
+        fit = fit_forest(sample, recipe)
+    return save_fit(spark, fit, line_count, draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:
     """Fit the small forest on every usable row that was archived in ``hours``."""
     rows = read_lake(spark, lake, hours)
-    fit = fit_once(usable_rows(rows), FULL)
+    fit = fit_forest(usable_rows(rows), FULL)
     return save_fit(spark, fit, rows.count(), fit.rows, model)
 
 
@@ -115,7 +116,7 @@ def retrain_and_promote(lake_rows: DataFrame, served: SavedModel, recipe: Recipe
     if not days:
         return None
     is_earlier = F.col("ingest_hour") < days[-1]
-    fit = fit_once(usable.where(is_earlier), replace(recipe, name=f"retrained-before-{days[-1]}"))
+    fit = fit_forest(usable.where(is_earlier), replace(recipe, name=f"retrained-before-{days[-1]}"))
     old, new = measure(as_tallies(usable.where(~is_earlier)), [champion, fit.forest])
     quality = new.average_precision if fit.has_both_classes else None
     promoted = quality is not None and quality > old.average_precision

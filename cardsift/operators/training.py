@@ -73,7 +73,7 @@ def balancing_weight(rows: int, class_rows: int) -> float:
 
 
 def kept_for_training(rows: DataFrame, *also: str) -> AbstractContextManager[DataFrame]:
-    """Cache the columns that fitting needs. A fit takes four passes, and several fits can share it."""
+    """Cache the columns that fitting needs, for rows that are costly to make or that several fits share."""
     return cached(rows.select(*FEATURES, "tx_class", *also))
 
 
@@ -81,7 +81,8 @@ def fit_forest(usable_rows: DataFrame, recipe: Recipe, features: Mapping[str, st
     """Fit scaler and forest on rows that are all usable. ``features`` maps the model's names to columns.
 
     With one class only, the model always predicts that class; without rows, it never alerts. The same
-    rows and recipe give the same trees, however the rows are partitioned and on any cluster.
+    rows and recipe give the same trees, however the rows are partitioned and on any cluster. The rows are
+    read twice, for the scaler and for the trees.
     """
     columns = list(features.values())
     rows = usable_rows.selectExpr(*columns, "CAST(tx_class AS DOUBLE) AS label")
@@ -97,16 +98,12 @@ def fit_forest(usable_rows: DataFrame, recipe: Recipe, features: Mapping[str, st
     if recipe.balanced:
         fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
         weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
-    trees = _grow_trees(in_fixed_order(rows, count), scaled_features(scaler, columns), weight, recipe)
+    # MLlib plans its input four times, and each plan would run the shuffles of the ordering anew.
+    with cached(in_fixed_order(rows, count)) as ordered:
+        trees = _grow_trees(ordered, scaled_features(scaler, columns), weight, recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 
-def fit_once(usable_rows: DataFrame, recipe: Recipe) -> Fit:
-    """``fit_forest`` for rows that no other fit needs."""
-    with kept_for_training(usable_rows) as rows:
-        return fit_forest(rows, recipe)
-
-
 def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
     """The rows in partitions and an order that follow from their values alone, since MLlib draws by position.
 

@@ -102,6 +102,21 @@ def test_the_same_rows_give_the_same_forest_in_any_partitioning(spark):
     assert (one.forest.probabilities(matrix(rows)) == eight.forest.probabilities(matrix(rows))).all()
 
 
+def test_a_fit_reads_its_rows_twice_and_leaves_nothing_cached(spark):
+    frame, rows_read = row_frame(spark, random_rows(300)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    usable = frame.mapInArrow(counted, frame.schema)
+    assert fit_forest(usable, replace(FULL, tree_count=2)).rows == 300
+    assert rows_read.value == 600
+    fit_forest(usable, replace(FULL, tree_count=2))
+    assert rows_read.value == 1200
+
+
 def test_the_saved_winner_of_a_tuning_has_the_reported_precision(spark, work):
     known, later = (row_frame(spark, random_rows(400, seed)) for seed in (1, 2))
     comparison, winner = experiments.tune_forest(known, later, tree_counts=(3, 6), depths=(2, 6))
