@@ -40,6 +40,8 @@ WORD_REGIONS = {
     "comments": "comment comments discussion disqus replies reply respond",
 }
 BOILERPLATE = frozenset(WORD_REGIONS) - {"story"}
+# Layouts put a whole page in one form, or in an element with a name such as ``content-sidebar-wrap``.
+WRAPPERS = frozenset({"form", "sidebar"})
 
 _REGION_OF_WORD = {word: region for region, words in WORD_REGIONS.items() for word in words.split()}
 # Every branch may end with the page, so an unfinished tag costs one scan and not one for each ``<``.
@@ -58,11 +60,15 @@ _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(frozen=True)
 class _Element:
+    """An open element. ``own_regions`` are those opened by its nearest ``article`` or within that."""
+
     tag: str
     number: int
     parent: int
     regions: frozenset[str]
     seen: bool
+    article: int = 0
+    own_regions: frozenset[str] = frozenset()
 
 
 @dataclass
@@ -83,6 +89,7 @@ class _Reader:
     stack: list[_Element] = field(default_factory=lambda: [_Element("body", 0, -1, frozenset(), True)])
     open_tags: Counter = field(default_factory=Counter)
     blocks: list[Block] = field(default_factory=list)
+    holders: list[_Element] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
     in_link: bool = False
@@ -97,6 +104,7 @@ class _Reader:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             holder = self.stack[-1]
             self.blocks.append(Block(text, holder.tag, holder.parent, holder.regions, self.link_chars / len(text)))
+            self.holders.append(holder)
         self.pieces, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str, position: int) -> None:
@@ -113,7 +121,11 @@ class _Reader:
                 regions, shown = _described(tag, attributes)
                 inherited = frozenset() if tag == "main" else outer.regions
                 seen = outer.seen and shown and tag not in UNSEEN
-                self.stack.append(_Element(tag, position + 1, outer.number, inherited | regions, seen))
+                number = position + 1
+                article, own = (number, frozenset()) if tag == "article" else (outer.article, outer.own_regions)
+                self.stack.append(
+                    _Element(tag, number, outer.number, inherited | regions, seen, article, own | regions)
+                )
                 self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -127,6 +139,18 @@ class _Reader:
                 self.open_tags[closed] -= 1
             self.open_tags[tag] -= 1
 
+    def unwrap_article(self) -> None:
+        """Free an article from the ``WRAPPERS`` around it, if it has a title and most of the page's text."""
+        sizes, titled = Counter(), set()
+        for block, holder in zip(self.blocks, self.holders):
+            sizes[holder.article] += len(block.text)
+            if block.tag == "h1" and holder.article and (holder.regions - holder.own_regions) & BOILERPLATE <= WRAPPERS:
+                titled.add(holder.article)
+        total = sizes.total()
+        for block, holder in zip(self.blocks, self.holders):
+            if holder.article in titled and 2 * sizes[holder.article] > total:
+                block.regions = holder.own_regions
+
 
 def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
     """The regions that an element opens, and whether it is shown."""
@@ -157,6 +181,8 @@ def leaf_blocks(page: str) -> list[Block]:
             reader.start(tag, attributes, position)
     reader.text(page[position:])
     reader.end_block()
+    if not any(map(is_marked_as_main_text, reader.blocks)):
+        reader.unwrap_article()
     return reader.blocks
 
 

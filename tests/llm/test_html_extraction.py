@@ -55,6 +55,20 @@ def test_layouts_that_training_never_saw(model, page):
     assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("start, end", [("<form>", "</form>"), ('<div class="content-sidebar-wrap">', "</div>")])
+def test_an_article_counts_although_the_layout_wraps_the_whole_page(model, start, end):
+    article = f"<article><h1>Flood</h1><p>{FIRST}<form><p>Your vote</form><p>{SECOND}</article>"
+    page = f"{start}<nav>{MENU}</nav>{article}<aside><article><h1>More</h1><p>{OTHER}</article></aside>{end}"
+    assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_teasers_comments_and_forms_do_not_pass_for_a_wrapped_article(model):
+    teaser, story = f"<article><h1>More</h1><p>{OTHER}</article>", f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}"
+    assert main_text(f"<div>{story}</div><aside>{teaser}</aside>", model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+    assert main_text(f'<div id="comments">{teaser}</div>', model) == ""
+    assert main_text(f"<form><h1>Sign in</h1><p>{OTHER}</form>", model) == ""
+
+
 def test_given_labels_teach_what_the_markup_does_not(spark):
     rng = random.Random(1)
 
