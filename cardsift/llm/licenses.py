@@ -2,18 +2,23 @@
 
 Case, punctuation, list markers, comment signs, copyright lines, the holder's name and equivalent spellings are
 taken out of a text, and what remains is hashed and joined to the digests of known wordings. A whole document,
-each of its paragraphs and each of its lines is such a text, so a licence file, a file header and a one-line
-notice are all found. A wording that was changed in substance, or is only quoted within a sentence, is not.
+each of its paragraphs and each of its lines is such a text, and so is a *section*: a run of paragraphs that opens
+and closes as some known wording does. Thus a licence file, a file header and a one-line notice are all found.
+A wording that was changed in substance, or is only quoted within a sentence, is not.
 """
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, local_table
+from cardsift.llm.hash_filter import HashFilter
 from cardsift.llm.license_texts import known_wordings
 from cardsift.llm.texts import per_text
 
@@ -40,6 +45,11 @@ _WORD = re.compile(r"[^\W_]+|&")
 _LIST_MARKER = re.compile(r"[\W_]{0,20}(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 _COPYRIGHT_LINE = re.compile(r"[\W_]{0,20}?(?:©|(?:copyright|\(c\))[\s:]{0,9}(?:©|\(c\)|[0-9]{4}|[<\[]))")
 _PASSAGES = "array<struct<scope: string, start: long, end: long, digest: binary>>"
+_RESERVATION = "all rights reserved"
+_EDGE_WORDS = 3
+
+# The start, the end and the canonical words of a line or a paragraph.
+Stretch = tuple[int, int, str]
 
 
 def _canonical_words(line: str) -> list[str] | None:
@@ -59,12 +69,11 @@ def _digest(words: str) -> bytes:
         if before in words:
             words = named_holder.sub(r"\1\2", words)
     # A reservation of rights above a licence belongs to the copyright line.
-    return hashlib.sha256(words.replace("all rights reserved ", "", 1).encode()).digest()[:16]
+    return hashlib.sha256(words.replace(f"{_RESERVATION} ", "", 1).encode()).digest()[:16]
 
 
-def passages(text: str) -> Iterator[tuple[str, int, int, bytes]]:
-    """The ``(scope, start, end, digest)`` of the whole text, and of each different paragraph and line in it."""
-    paragraphs: list[list[tuple[int, int, str]]] = [[]]
+def _lines_by_paragraph(text: str) -> list[list[Stretch]]:
+    paragraphs: list[list[Stretch]] = [[]]
     start = 0
     for line in text.split("\n"):
         if words := _canonical_words(line):
@@ -72,13 +81,67 @@ def passages(text: str) -> Iterator[tuple[str, int, int, bytes]]:
         elif paragraphs[-1] and not _WORD.search(line):
             paragraphs.append([])
         start += len(line) + 1
-    paragraphs = list(filter(None, paragraphs))
-    yield "document", 0, len(text), _digest(" ".join(words for lines in paragraphs for _, _, words in lines))
-    for lines in paragraphs:
-        if len(paragraphs) > 1:
-            yield "paragraph", lines[0][0], lines[-1][1], _digest(" ".join(words for _, _, words in lines))
-        if len(lines) > 1:
-            yield from (("line", start, end, _digest(words)) for start, end, words in lines)
+    return list(filter(None, paragraphs))
+
+
+def _joined(stretches: list[Stretch]) -> Stretch:
+    return stretches[0][0], stretches[-1][1], " ".join(words for _, _, words in stretches)
+
+
+def _opening(words: str) -> str:
+    return "<" + " ".join(words.removeprefix(f"{_RESERVATION} ").split(" ", _EDGE_WORDS)[:_EDGE_WORDS])
+
+
+def _closing(words: str) -> str:
+    return " ".join(words.rsplit(" ", _EDGE_WORDS)[-_EDGE_WORDS:]) + ">"
+
+
+@dataclass(frozen=True)
+class Outlines:
+    """How the known wordings of several paragraphs open and close, and how long a section may be."""
+
+    edges: HashFilter
+    max_chars: int
+
+    @classmethod
+    def of(cls, catalogue: DataFrame) -> "Outlines":
+        def outline(text: str) -> tuple[list[str], int]:
+            parts = [_joined(lines)[2] for lines in _lines_by_paragraph(text)]
+            return ([_opening(parts[0]), _closing(parts[-1])], sum(map(len, parts))) if len(parts) > 1 else ([], 0)
+
+        outlines = catalogue.select(per_text(outline, "edges array<string>, chars long", catalogue["text"]).alias("of"))
+        edges = outlines.select(F.explode("of.edges").alias("edge"))
+        # Twice the longest wording leaves room for the holder's name.
+        return cls(HashFilter.of(edges, F.xxhash64("edge")), 2 * (outlines.agg(F.max("of.chars")).first()[0] or 0))
+
+    def sections(self, paragraphs: list[Stretch]) -> Iterator[Stretch]:
+        """The runs of two or more paragraphs that may be a known wording, with a reservation of rights above it."""
+        parts = [words for _, _, words in paragraphs]
+        openings = list(map(_opening, parts[:-1]))
+        if known := set(self.edges.passing(openings)):
+            closings = list(map(_closing, parts))
+            known.update(self.edges.passing(closings))
+            before = [0, *accumulate(map(len, parts))]
+            for first in (number for number, opening in enumerate(openings) if opening in known):
+                start = first - 1 if first and parts[first - 1] == _RESERVATION else first
+                for last in range(first + 1, bisect_right(before, before[first] + self.max_chars) - 1):
+                    if closings[last] in known:
+                        yield _joined(paragraphs[start : last + 1])
+
+
+def passages(text: str, outlines: Outlines | None = None) -> Iterator[tuple[str, int, int, bytes]]:
+    """The ``(scope, start, end, digest)`` of the whole text, and of each different section, paragraph and line."""
+    lines_by_paragraph = _lines_by_paragraph(text)
+    paragraphs = list(map(_joined, lines_by_paragraph))
+    yield "document", 0, len(text), _digest(" ".join(words for _, _, words in paragraphs))
+    several = len(paragraphs) > 1
+    scopes = {
+        "section": outlines.sections(paragraphs) if outlines and several else (),
+        "paragraph": paragraphs if several else (),
+        "line": (line for lines in lines_by_paragraph if len(lines) > 1 for line in lines),
+    }
+    for scope, stretches in scopes.items():
+        yield from ((scope, start, end, _digest(words)) for start, end, words in stretches)
 
 
 def canonical_digest(text: str) -> bytes:
@@ -91,6 +154,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return local_table(spark, known_wordings(), "license string, text string")
 
 
+def _lies_within(match: Column, sections: Column) -> Column:
+    def holds(section: Column) -> Column:
+        longer = section.end - section.start > match.end - match.start
+        return longer & (section.start <= match.start) & (match.end <= section.end)
+
+    return F.exists(sections, holds)
+
+
 def scan_licenses(
     documents: DataFrame, catalogue: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -98,26 +169,30 @@ def scan_licenses(
 
     ``catalogue`` has the columns ``license`` and ``text`` and replaces ``known_licenses``; wordings that are
     null or have no words are left out, and one that several licences share matches them all. Offsets are
-    code points, and a text that matches as a whole has no other matches. A null or empty text has no licence,
-    and a long one is searched to its end. Rows that share an id, null included, are reported as one. Other
-    columns are ignored, and no rows give no rows. Only the matches and one row per document are shuffled.
+    code points, and a text or section that matches as a whole has no other matches within it. A null or empty
+    text has no licence, and a long one is searched to its end. Rows that share an id, null included, are
+    reported as one. Other columns are ignored, and no rows give no rows. Only the matches and one row per
+    document are shuffled.
     """
     catalogue = known_licenses(documents.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license", per_text(canonical_digest, "binary", catalogue["text"]).alias("digest"))
     known = known.where(F.col("license").isNotNull() & (F.col("digest") != F.lit(canonical_digest("")))).distinct()
-    hashed = per_text(lambda text: list(passages(text)), _PASSAGES, documents[text_column])
+    outlines = Outlines.of(catalogue)
+    hashed = per_text(lambda text: list(passages(text, outlines)), _PASSAGES, documents[text_column])
     rows = (
         documents.select(documents[id_column].alias("id"), F.inline(hashed))
         .join(broadcast_if_small(known), "digest", "left")
     )
     match = F.when(F.col("license").isNotNull(), F.struct("start", "end", "scope", "license"))
+    section = F.when(F.col("scope") == "section", match)
     found = (
         rows.where(match.isNotNull() | (F.col("scope") == "document"))
         .groupBy("id")
-        .agg(F.collect_set(match).alias("matches"))
+        .agg(F.collect_set(match).alias("matches"), F.collect_set(section).alias("sections"))
     )
     # Within a text that is a licence as a whole, a line such as "All rights reserved." is no statement of its own.
     whole = F.filter("matches", lambda match: match.scope == "document")
-    found = found.withColumn("matches", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))))
+    outermost = F.filter("matches", lambda match: ~_lies_within(match, F.col("sections")))
+    found = found.withColumn("matches", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(outermost)))
     licenses = F.array_sort(F.array_distinct("matches.license"))
     return found.select(F.col("id").alias(id_column), licenses.alias("licenses"), "matches")

@@ -56,6 +56,22 @@ def test_form_does_not_matter_but_substance_does(make_documents):
     assert [row.licenses for row in found] == list(texts.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(make_documents):
+    mit, bsd, isc = (FULL_TEXTS[name].strip() for name in ("MIT", "BSD-3-Clause", "ISC"))
+    header = rewrapped(f"All rights reserved.\n\n{bsd}", 70, " * ")
+    titled = f"MIT License\n\nCopyright 2020 A. Nobody\n\n{mit}"
+    texts = {
+        f"/*\n * Copyright (c) 1999 Nobody Ltd\n{header}\n */\nint x;": [("BSD-3-Clause", header)],
+        f"How to use it.\n\n{titled}\n\nThanks to all.\n\nLicense: CC0": [("MIT", titled), ("CC0-1.0", "License: CC0")],
+        "\n\nThe next package\n\n".join([mit, isc, mit]): [("MIT", mit), ("ISC", isc), ("MIT", mit)],
+        f"How to use it.\n\n{mit}".replace("\n\nThe above", "\n\nNo use for profit.\n\nThe above"): [],
+    }
+    found = scan_licenses(make_documents(enumerate(texts))).sort("doc_id").collect()
+    assert [
+        [(match.license, text[match.start : match.end]) for match in row.matches] for text, row in zip(texts, found)
+    ] == list(texts.values())
+
+
 def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
     def named(license_id, holder):
         text = FULL_TEXTS[license_id]
