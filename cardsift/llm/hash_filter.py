@@ -41,6 +41,10 @@ class HashFilter:
         word = int(self.words[value & (len(self.words) - 1)])
         return all(word >> (value >> shift & 63) & 1 for shift in _SHIFTS)
 
+    def holds_bytes(self, value: bytes) -> bool:
+        """Whether the value may be in a filter of the ``xxhash64`` of a binary column."""
+        return self.holds(xxhash.xxh64_intdigest(value, _SPARK_HASH_SEED))
+
     def passing(self, terms: Collection[str]) -> list[str]:
         """The strings that may be in a filter of the ``xxhash64`` of a string column."""
         hashes = map(xxhash.xxh64_intdigest, map(str.encode, terms), repeat(_SPARK_HASH_SEED))

@@ -171,28 +171,32 @@ def scan_licenses(
     null or have no words are left out, and one that several licences share matches them all. Offsets are
     code points, and a text or section that matches as a whole has no other matches within it. A null or empty
     text has no licence, and a long one is searched to its end. Rows that share an id, null included, are
-    reported as one. Other columns are ignored, and no rows give no rows. Only the matches and one row per
-    document are shuffled.
+    reported as one. Other columns are ignored, and no rows give no rows. Only the ids and the matches are shuffled.
     """
     catalogue = known_licenses(documents.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license", per_text(canonical_digest, "binary", catalogue["text"]).alias("digest"))
     known = known.where(F.col("license").isNotNull() & (F.col("digest") != F.lit(canonical_digest("")))).distinct()
-    outlines = Outlines.of(catalogue)
-    hashed = per_text(lambda text: list(passages(text, outlines)), _PASSAGES, documents[text_column])
-    rows = (
-        documents.select(documents[id_column].alias("id"), F.inline(hashed))
-        .join(broadcast_if_small(known), "digest", "left")
-    )
-    match = F.when(F.col("license").isNotNull(), F.struct("start", "end", "scope", "license"))
+    outlines, digests = Outlines.of(catalogue), HashFilter.of(known, F.xxhash64("digest"))
+
+    def candidates(text: str) -> list[tuple[str, int, int, bytes]]:
+        return [passage for passage in passages(text, outlines) if digests.holds_bytes(passage[-1])]
+
+    hashed = per_text(candidates, _PASSAGES, documents[text_column])
+    rows = documents.select(documents[id_column].alias("id"), F.inline(hashed))
+    match = F.struct("start", "end", "scope", "license")
     section = F.when(F.col("scope") == "section", match)
     found = (
-        rows.where(match.isNotNull() | (F.col("scope") == "document"))
+        rows.join(broadcast_if_small(known), "digest")
         .groupBy("id")
         .agg(F.collect_set(match).alias("matches"), F.collect_set(section).alias("sections"))
     )
     # Within a text that is a licence as a whole, a line such as "All rights reserved." is no statement of its own.
     whole = F.filter("matches", lambda match: match.scope == "document")
     outermost = F.filter("matches", lambda match: ~_lies_within(match, F.col("sections")))
-    found = found.withColumn("matches", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(outermost)))
+    found = found.select("id", F.array_sort(F.when(F.size(whole) > 0, whole).otherwise(outermost)).alias("matches"))
+
+    ids = documents.select(documents[id_column].alias("document")).distinct()
+    reported = ids.join(found, F.col("document").eqNullSafe(F.col("id")), "left")
+    reported = reported.withColumn("matches", F.coalesce("matches", F.array()))
     licenses = F.array_sort(F.array_distinct("matches.license"))
-    return found.select(F.col("id").alias(id_column), licenses.alias("licenses"), "matches")
+    return reported.select(F.col("document").alias(id_column), licenses.alias("licenses"), "matches")
