@@ -30,7 +30,7 @@ REMOVED = "[REDACTED]"
 _WORD = re.compile(r"\w+")
 _TEXTS_AT_ONCE = 1_000
 _TERMS_PER_TASK = 500_000
-_MENTIONS = "array<struct<entity: long, context: long, terms: array<string>>>"
+_EVIDENCE = "mentions array<struct<entity: long, context: long>>, terms array<string>"
 _SANITISED = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
 
@@ -39,11 +39,12 @@ class Policy:
     """What to protect, and how strictly.
 
     ``protected`` are lower-case words to treat like identifiers, and ``broader`` leads from a lower-case word
-    to a more general term. A term occurs with an entity if it stands within ``window`` words of it, and must
+    to a more general term. A term occurs with an entity if one document holds both, however far apart, and must
     do so in ``min_documents`` documents, since a document is no evidence against itself. A term that
     never occurs without the entity discloses all of it. Partial disclosure counts from IC / ``strictness``
     on, and also costs texts without the entity a word; so it must show in ``min_contexts`` effectively
-    different passages, which copies of one page cannot provide.
+    different passages, which copies of one page cannot provide. A passage is the ``window`` words on each
+    side of the entity.
     """
 
     protected: frozenset[str] = frozenset()
@@ -92,21 +93,25 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) >> 1
 
 
-def _mentions(text: str, policy: Policy) -> list[tuple[int, int, list[str]]]:
-    """Each entity of a text as a hash, a MinHash of the word pairs around it, and the terms around it."""
-    spans = policy.entities(text)
-    words = list(_WORD.finditer(_searchable(text, spans))) if spans else []
-    around: dict[int, tuple[set[str], set[int]]] = {}
-    for kind, start, end in spans:
-        name = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        place = bisect_left(words, start, key=re.Match.start)
+def _entity(text: str, span: Span) -> int:
+    kind, start, end = span
+    name = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+    return _hash(f"{kind}:{name}")
+
+
+def _evidence(text: str, policy: Policy) -> tuple[list[tuple[int, int]], list[str]] | None:
+    """Each entity of a text as a hash with a MinHash of the word pairs around it, and all terms of the text."""
+    if not (spans := policy.entities(text)):
+        return None
+    words = list(_WORD.finditer(_searchable(text, spans)))
+    around: dict[int, set[int]] = {}
+    for span in spans:
+        place = bisect_left(words, span[1], key=re.Match.start)
         near = [word[0] for word in words[max(place - policy.window, 0) : place + policy.window]]
-        terms, pairs = around.setdefault(_hash(f"{kind}:{name}"), (set(), set()))
-        terms.update(near)
+        pairs = around.setdefault(_entity(text, span), set())
         pairs.update(_hash(f"{first} {second}") for first, second in zip(near, near[1:]))
-    return [
-        (entity, min(pairs, default=0), list(policy.with_broader(terms))) for entity, (terms, pairs) in around.items()
-    ]
+    mentions = [(entity, min(pairs, default=0)) for entity, pairs in around.items()]
+    return mentions, list(policy.with_broader({word[0] for word in words}))
 
 
 def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> DataFrame:
@@ -135,10 +140,19 @@ def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> Da
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
     """Each ``term`` that discloses too much of a hashed ``entity``: its ``disclosure`` and ``information`` in bits."""
     texts = documents.select(utf8(documents[text_column]).alias("text"))
-    mentions = texts.select(F.inline(per_text(lambda text: _mentions(text, policy), _MENTIONS, texts["text"])))
-    mentions = materialize(mentions, "mentions")
+    holders = texts.select(per_text(partial(_evidence, policy=policy), _EVIDENCE, texts["text"]).alias("evidence"))
+    holders = holders.where(F.col("evidence").isNotNull())
+    holders = materialize(holders.select(F.monotonically_increasing_id().alias("document"), "evidence.*"), "mentions")
+    mentions = holders.select("document", F.inline("mentions"))
+    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("entity_documents"))
+    entity_counts = materialize(entity_counts.where(F.col("entity_documents") >= policy.min_documents), "entities")
+
+    # Only entities with enough documents are paired with terms, and a document's terms travel once for all of them.
+    recurring = mentions.join(entity_counts, "entity", "left_semi").groupBy("document")
+    recurring = recurring.agg(F.collect_list(F.struct("entity", "context")).alias("mentions"))
     uses, together = F.col("uses"), F.col("together")
-    by_context = mentions.select("entity", "context", F.explode("terms").alias("term"))
+    by_context = holders.drop("mentions").join(recurring, "document").select(F.inline("mentions"), "terms")
+    by_context = by_context.select("entity", "context", F.explode("terms").alias("term"))
     by_context = by_context.groupBy("entity", "term", "context").agg(F.count("*").alias("uses"))
     # The effective number of contexts is the inverse of the chance that two mentions share theirs.
     pairs = by_context.groupBy("entity", "term").agg(
@@ -146,7 +160,6 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column
     )
     pairs = materialize(pairs.where(together >= policy.min_documents), "entity-terms")
     term_counts = _document_counts(texts, HashFilter.of(pairs, F.xxhash64("term")), policy)
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("entity_documents"))
     counted = pairs.join(entity_counts, "entity").join(materialize(term_counts, "term-counts"), "term")
 
     information = F.log2(float(texts.count()) / F.col("entity_documents"))

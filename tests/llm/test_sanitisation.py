@@ -83,6 +83,21 @@ def test_a_revealing_term_goes_even_where_the_entity_is_absent(make_documents):
     assert bag(sanitise(documents).drop("personal_data")) == bag(make_documents(expected))
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(make_documents):
+    rng = random.Random(3)
+
+    def body():
+        return " ".join(filler(rng) for _ in range(40))
+
+    rows = [(n, f"Dear Dr Zither, {body()} ann@example.org") for n in range(50)]
+    rows += [(n, f"Dear Dr {body()}") for n in range(50, 200)]
+    documents = make_documents(rows)
+    [revealing] = revealing_terms(documents).collect()
+    assert (revealing.term, revealing.disclosure) == ("zither", pytest.approx(math.log2(200 / 50)))
+    expected = [(n, text.replace("Zither", "[REDACTED]").replace("ann@example.org", "[EMAIL]")) for n, text in rows]
+    assert bag(sanitise(documents).drop("personal_data")) == bag(make_documents(expected))
+
+
 def test_terms_are_generalised_as_far_as_needed(make_documents):
     rng = random.Random(2)
     rows = [
