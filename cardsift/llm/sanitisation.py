@@ -30,6 +30,8 @@ REMOVED = "[REDACTED]"
 _WORD = re.compile(r"\w+")
 _TEXTS_AT_ONCE = 1_000
 _TERMS_PER_TASK = 500_000
+# Stands for an entity that every text holds. The hash of a real one is never negative.
+_ANY_ENTITY = -1
 _EVIDENCE = "mentions array<struct<entity: long, context: long>>, terms array<string>"
 _SANITISED = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
@@ -41,10 +43,9 @@ class Policy:
     ``protected`` are lower-case words to treat like identifiers, and ``broader`` leads from a lower-case word
     to a more general term. A term occurs with an entity if one document holds both, however far apart, and must
     do so in ``min_documents`` documents, since a document is no evidence against itself. A term that
-    never occurs without the entity discloses all of it. Partial disclosure counts from IC / ``strictness``
-    on, and also costs texts without the entity a word; so it must show in ``min_contexts`` effectively
-    different passages, which copies of one page cannot provide. A passage is the ``window`` words on each
-    side of the entity.
+    discloses IC / ``strictness`` or more always goes from the texts that hold the entity. It goes from all other
+    texts too if it occurs with the entity in ``min_contexts`` different passages, a number that copies of a
+    page neither raise nor lower. A passage is the ``window`` words on each side of the entity.
     """
 
     protected: frozenset[str] = frozenset()
@@ -74,9 +75,10 @@ class Policy:
             spans += [("protected", *word.span()) for word in _WORD.finditer(text) if word[0].lower() in self.protected]
         return spans
 
-    def terms(self, text: str) -> set[str]:
+    def terms(self, text: str, entities: list[Span] | None = None) -> set[str]:
         """The distinct terms of a text, outside its entities."""
-        return self.with_broader(set(_WORD.findall(_searchable(text, self.entities(text)))))
+        entities = self.entities(text) if entities is None else entities
+        return self.with_broader(set(_WORD.findall(_searchable(text, entities))))
 
 
 def _searchable(text: str, entities: list[Span]) -> str:
@@ -138,7 +140,10 @@ def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> Da
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
-    """Each ``term`` that discloses too much of a hashed ``entity``: its ``disclosure`` and ``information`` in bits."""
+    """Each ``term`` that discloses too much of a hashed ``entity``: its ``disclosure`` and ``information`` in bits.
+
+    ``everywhere`` says whether the term also goes from the texts without that entity.
+    """
     texts = documents.select(utf8(documents[text_column]).alias("text"))
     holders = texts.select(per_text(partial(_evidence, policy=policy), _EVIDENCE, texts["text"]).alias("evidence"))
     holders = holders.where(F.col("evidence").isNotNull())
@@ -150,32 +155,37 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column
     # Only entities with enough documents are paired with terms, and a document's terms travel once for all of them.
     recurring = mentions.join(entity_counts, "entity", "left_semi").groupBy("document")
     recurring = recurring.agg(F.collect_list(F.struct("entity", "context")).alias("mentions"))
-    uses, together = F.col("uses"), F.col("together")
+    together = F.col("together")
     by_context = holders.drop("mentions").join(recurring, "document").select(F.inline("mentions"), "terms")
     by_context = by_context.select("entity", "context", F.explode("terms").alias("term"))
     by_context = by_context.groupBy("entity", "term", "context").agg(F.count("*").alias("uses"))
-    # The effective number of contexts is the inverse of the chance that two mentions share theirs.
-    pairs = by_context.groupBy("entity", "term").agg(
-        F.sum(uses).alias("together"), (F.pow(F.sum(uses), 2) / F.sum(F.pow(uses, 2))).alias("contexts")
-    )
+    pairs = by_context.groupBy("entity", "term").agg(F.sum("uses").alias("together"), F.count("*").alias("contexts"))
     pairs = materialize(pairs.where(together >= policy.min_documents), "entity-terms")
     term_counts = _document_counts(texts, HashFilter.of(pairs, F.xxhash64("term")), policy)
     counted = pairs.join(entity_counts, "entity").join(materialize(term_counts, "term-counts"), "term")
 
     information = F.log2(float(texts.count()) / F.col("entity_documents"))
     disclosure = information + F.log2(together / F.col("term_documents"))
-    in_full = together == F.col("term_documents")
-    in_part = (disclosure * policy.strictness >= information) & (F.col("contexts") >= policy.min_contexts)
-    return counted.where((information > 0) & (in_full | in_part)).select(
-        "term", "entity", disclosure.alias("disclosure"), information.alias("information")
+    everywhere = (F.col("contexts") >= policy.min_contexts).alias("everywhere")
+    return counted.where((information > 0) & (disclosure * policy.strictness >= information)).select(
+        "term", "entity", disclosure.alias("disclosure"), information.alias("information"), everywhere
     )
 
 
 def _revealing_by_text(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """The revealing ``terms`` of each ``text_hash`` that has any."""
-    suspects = HashFilter.of(revealing, F.xxhash64("term"))
-    found = per_text(lambda text: suspects.passing(policy.terms(text)), "array<string>", texts["text"])
-    uses = texts.select("text_hash", F.explode(found).alias("term")).join(revealing, "term", "left_semi")
+    """The revealing ``terms`` of each ``text_hash`` that has any: those whose ``entity`` the text holds."""
+    suspects, revealed = HashFilter.of(revealing, F.xxhash64("term")), HashFilter.of(revealing, F.col("entity"))
+
+    def candidates(text: str) -> tuple[list[int], list[str]]:
+        spans = policy.entities(text)
+        entities = filter(revealed.holds, {_entity(text, span) for span in spans})
+        return [_ANY_ENTITY, *entities], suspects.passing(policy.terms(text, spans))
+
+    found = per_text(candidates, "entities array<long>, terms array<string>", texts["text"])
+    uses = texts.select("text_hash", found.alias("found"))
+    uses = uses.select("text_hash", F.explode("found.entities").alias("entity"), "found.terms")
+    uses = uses.select("text_hash", "entity", F.explode("terms").alias("term"))
+    uses = uses.join(revealing, ["entity", "term"], "left_semi")
     return uses.groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
 
 
@@ -206,9 +216,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     """
     text = documents[text_column]
     rows = documents.select(text.alias("text"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("row"))
-    revealing = materialize(
-        revealing_terms(documents, policy, text_column).select("term").distinct(), "revealing-terms"
-    )
+    entity = F.when(F.col("everywhere"), F.lit(_ANY_ENTITY)).otherwise(F.col("entity")).alias("entity")
+    revealing = revealing_terms(documents, policy, text_column).select("term", entity)
+    revealing = materialize(revealing.distinct(), "revealing-terms")
     affected = materialize(_revealing_by_text(rows, revealing, policy), "affected-texts")
     suspects = HashFilter.of(affected, F.col("text_hash"))
 

@@ -98,6 +98,25 @@ def test_a_term_counts_however_far_it_stands_from_the_entity(make_documents):
     assert bag(sanitise(documents).drop("personal_data")) == bag(make_documents(expected))
 
 
+def test_copies_of_one_passage_do_not_outweigh_the_others(make_documents):
+    rng = random.Random(1)
+    pages = [f"{filler(rng)} Zither ann@example.org {filler(rng)}" for _ in range(9)]
+    texts = [*pages, *pages[:1] * 10, "Zither", *(filler(rng) for _ in range(200))]
+    expected = [text.replace("Zither", "[REDACTED]").replace("ann@example.org", "[EMAIL]") for text in texts]
+    assert [row.text for row in sanitise(make_documents(enumerate(texts))).sort("doc_id").collect()] == expected
+
+
+def test_a_term_of_one_fixed_passage_goes_from_the_texts_that_hold_its_entity(make_documents):
+    rng = random.Random(4)
+    signature = f"{filler(rng)} Zither ann@example.org {filler(rng)}"
+    signed = [f"{filler(rng)} {signature}" for _ in range(30)]
+    others = ["Zither", "Zither bo@example.org", *(filler(rng) for _ in range(300))]
+    expected = [text.replace("Zither ann@example.org", "[REDACTED] [EMAIL]") for text in signed]
+    expected += [text.replace("bo@example.org", "[EMAIL]") for text in others]
+    sanitised = sanitise(make_documents(enumerate(signed + others))).sort("doc_id")
+    assert [row.text for row in sanitised.collect()] == expected
+
+
 def test_terms_are_generalised_as_far_as_needed(make_documents):
     rng = random.Random(2)
     rows = [
