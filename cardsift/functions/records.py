@@ -41,12 +41,16 @@ _QUOTED = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE = rf"(?<![\w.+-])({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)"
 # The JSON parser refuses keys of over 50,000 bytes, and no option lifts that. Such a key is none of
-# ours, so a valid one is cut short.
+# ours, so ``decode`` cuts a valid one short.
+_IS_SHORT = "octet_length(payload) < 40000"
 _KEY_CHAR = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _LONG_KEY = rf'("{_KEY_CHAR}{{8000}}+){_KEY_CHAR}*+("\s*+:)'
-_SHORT_KEYS = f"""if(octet_length(payload) < 40000, payload,
+_SHORT_KEYS = f"""if({_IS_SHORT}, payload,
     regexp_replace(payload, r'(?s){_LONG_KEY}|({_QUOTED})', '$1$2$3'))"""
-_TOKENIZED = f"""regexp_replace({_SHORT_KEYS}, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
+# Values have no such limit, so ``"key": 1`` becomes ``"":"key","": 1`` where whole names are needed.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})\s*+:'
+_KEYS_AS_VALUES = f"""regexp_replace(payload, r'(?s){_NEXT_KEY}', '$1"":$2,"":')"""
 _INTEGER_STRING_TOKEN = r"\A: *+[+-]?[0-9]++ *+\z"
 
 
@@ -89,12 +93,25 @@ def record_fields() -> Column:
     """The top-level fields of a record's ``payload`` in order, repeats included.
 
     Each has a ``field_name`` and a ``value_type``: its JSON type, but ``non_finite`` for NaN and
-    the infinities. In a long message, a name is cut after 8,000 characters.
+    the infinities. Names are whole, however long.
     """
-    field = struct_of({"field_name": "substr(entry.key, 2)", "value_type": _token_type("entry.value")})
-    return F.expr(
-        f"transform(map_entries(from_json({_TOKENIZED}, 'map<string, string>', {_STRICT_JSON})), entry -> {field})"
+
+    def entries(text: str) -> str:
+        return f"map_entries(from_json({_tokenized(text)}, 'map<string, string>', {_STRICT_JSON}))"
+
+    def field(name: str, value: str) -> str:
+        return struct_of({"field_name": f"substr({name}, 2)", "value_type": _token_type(value)})
+
+    short = f"transform({entries('payload')}, entry -> {field('entry.key', 'entry.value')})"
+    long = let(
+        {"parts": f"{entries(_KEYS_AS_VALUES)}.value", "names": "filter(parts, (part, at) -> at % 2 = 0)"},
+        f"transform(names, (name, at) -> {field('name', 'parts[2 * at + 1]')})",
     )
+    return F.expr(f"if({_IS_SHORT}, {short}, {long})")
+
+
+def _tokenized(text: str) -> str:
+    return f"""regexp_replace({text}, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
 
 
 def _token_number(token: str) -> str:
@@ -159,7 +176,7 @@ def _tokens(keys: Sequence[str]) -> str:
     forge the ``end`` that the second item must have, and any text after its object is noticed.
     """
     fields = ", ".join(f"`:{key}` string" for key in sorted({*keys, "Class", FRAUD_FLAG}))
-    text = f"""concat('{{"items":[', {_TOKENIZED}, ',{{"end":""}}]}}')"""
+    text = f"""concat('{{"items":[', {_tokenized(_SHORT_KEYS)}, ',{{"end":""}}]}}')"""
     schema = f"items array<struct<{fields}, `end` string>>, malformed string"
     return let(
         {"list": f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {_STRICT_JSON}), NULL)"},

@@ -242,3 +242,16 @@ def test_no_extra_key_hides_an_amount_however_long_or_deep(spark):
     assert [
         (bool(typed), amount) for typed, amount in rows
     ] == [(True, 5000.0)] * len(extras) + [(False, None)] * len(broken)
+
+
+def test_the_census_reports_long_keys_whole(spark):
+    # Made-up hostile messages.
+    key, huge = "k" * 10_000, "日" * 60_000
+    nested = {"note": '": {\\' * 10_000, "list": ["a", {huge: "b"}], "inner": {"c": ":"}, "": None}
+    messages = [{key: 1}, {key: 2, **nested}, {f"{huge}a": True, f"{huge}b": NAN}]
+    payloads = [json.dumps(message, separators=(" , ", " : ")) for message in messages]
+    census = field_census(message_frame(spark, payloads)).where("NOT in_schema").collect()
+    assert {(row.field_name, row.value_type): row.message_count for row in census} == {
+        (key, "number"): 2, ("note", "string"): 1, ("list", "array"): 1, ("inner", "object"): 1, ("", "null"): 1,
+        (f"{huge}a", "boolean"): 1, (f"{huge}b", "non_finite"): 1,
+    }
