@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import materialize
+from cardsift.frames import materialize, union_all
 from cardsift.llm.buckets import by_tile, into_tiles, tile_pairs, whole_groups
 from cardsift.llm.components import unite, with_components
 from cardsift.llm.quantisation import Quantiser
-from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, usual_length
+from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, vector_lengths
 
 _VALUES_AT_ONCE = 1 << 20
 
@@ -99,31 +99,35 @@ def near_duplicate_vectors(
     right at it is missed with a chance of about ``miss_rate``, a closer one far less often. The rotations
     are learned from at most ``sample_rows`` vectors, and all rows are indexed.
 
-    A row links with nothing if its label or vector is null, or if the vector is zero, holds a null or
-    non-finite component, or has not the table's usual length. Equal vectors always link, so repeated rows
-    link with each other, and each gets its row. A row with a null id is never kept. Other columns are
-    ignored, and an empty table gives an empty result.
+    A row links with nothing if its label or vector is null, or if the vector is zero or holds a null or
+    non-finite component. Each length of vector has an index of its own, and vectors of different lengths
+    never link. Equal vectors always link, so repeated rows link with each other, and each gets its row. A row
+    with a null id is never kept. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
-    dimensions = usual_length(embeddings, vector_column)
     label, vector = embeddings[label_column] if label_column else F.lit(0), embeddings[vector_column]
     rows = embeddings.select(embeddings[id_column].alias("id"), label.alias("label"), vector.alias("vector"))
-    comparable = F.col("label").isNotNull() & usable(F.col("vector"), dimensions)
+    comparable = F.col("label").isNotNull() & usable(F.col("vector"))
 
     nodes = rows.where(comparable).groupBy("label", "vector").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label")})
     nodes = materialize(nodes, "distinct-vectors")
-    # Keys grow with the table, so that an even bucket holds no more than about a hundred entries.
-    key_bits = max(16, math.ceil(math.log2(nodes.count() + 1)) - 7)
-    sample = directions(sample_vectors(nodes, dimensions, sample_rows, seed))
-    quantiser = Quantiser.fit(sample, threshold, key_bits, miss_rate, iterations, seed)
-
-    coded = materialize(_with_codes(nodes, quantiser), "codes")
-    candidates = _retrieve(coded, quantiser, block_rows).join(coded.drop("sketch_low", "sketch_high"), "node")
-    links = materialize(_rerank(candidates, quantiser, threshold), "vector-links")
+
+    def links_within(dimensions: int) -> DataFrame:
+        indexed = nodes.where(F.size("vector") == dimensions)
+        # Keys grow with the table, so that an even bucket holds no more than about a hundred entries.
+        key_bits = max(16, math.ceil(math.log2(indexed.count() + 1)) - 7)
+        sample = directions(sample_vectors(indexed, dimensions, sample_rows, seed))
+        quantiser = Quantiser.fit(sample, threshold, key_bits, miss_rate, iterations, seed)
+
+        coded = materialize(_with_codes(indexed, quantiser), "codes")
+        candidates = _retrieve(coded, quantiser, block_rows).join(coded.drop("sketch_low", "sketch_high"), "node")
+        return materialize(_rerank(candidates, quantiser, threshold), "vector-links")
+
+    links = union_all(map(links_within, vector_lengths(nodes)))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(nodes, links).join(degrees, "node", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"

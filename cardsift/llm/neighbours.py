@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.frames import materialize
+from cardsift.frames import materialize, union_all
 from cardsift.llm.buckets import whole_groups, with_block_count
 from cardsift.llm.hilbert import Curve, fit_curves
 from cardsift.llm.ordering import with_total_before
 from cardsift.llm.sampling import smallest_lots
-from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, usual_length
+from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, vector_lengths
 
 _SHORTLISTS = "probe long, ids array<long>, scores array<double>"
 _PAGE_VALUES = 1 << 22
@@ -177,18 +177,18 @@ def nearest_neighbours(
     ``sample_queries`` queries; every candidate is searched for, except copies of a vector beyond its
     ``k + 1`` smallest ids, which no query could return.
 
-    Rows take no part if the id or the vector is null, or if the vector is zero, holds a null or non-finite
-    component, or has not the candidates' usual length. Repeated rows count once, and an id with several
-    vectors counts with its best as a candidate and gets a ranking for each as a query. Other columns are
-    ignored. Without queries or candidates the result is empty.
+    Rows take no part if the id or the vector is null, or if the vector is zero or holds a null or non-finite
+    component. A query is ranked against the candidates of its own length, and each length has its own curves.
+    Repeated rows count once, and an id with several vectors counts with its best as a candidate and gets a
+    ranking for each as a query. Other columns are ignored. Without queries or candidates the result is empty.
     """
     if k < 1 or curves < 1 or not 0 < recall <= 1:
         raise ValueError("k and curves must be positive, and recall must lie between 0 and 1")
-    dimensions, size = usual_length(candidates, vector_column), k + 1
+    size = k + 1
 
     def taking_part(rows: DataFrame) -> DataFrame:
         rows = rows.select(rows[id_column].cast("long").alias("id"), rows[vector_column].alias("vector"))
-        return rows.where(F.col("id").isNotNull() & usable(F.col("vector"), dimensions))
+        return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
 
     asked = taking_part(queries)
     copy_no = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
@@ -203,15 +203,20 @@ def nearest_neighbours(
     probes = asked.select("vector").distinct().withColumn("id", F.xxhash64("vector"))
     points = pool.withColumn("is_candidate", F.lit(1)).unionByName(probes.withColumn("is_candidate", F.lit(0)))
     points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
-    pool, probes = points.where(F.col("is_candidate") == 1), points.where(F.col("is_candidate") == 0)
-
-    sample = directions(sample_vectors(pool, dimensions, sample_rows, seed))
-    positions = _positions(points, fit_curves(sample, curves, curve_dimensions, seed), dimensions)
-    trial = smallest_lots(probes.select("id", "vector"), F.col("id"), sample_queries).toArrow()
-    pool_rows = pool.count() if len(trial) else 0
-    window = _window_for(_true_neighbours(trial, pool, dimensions, size), positions, recall) if pool_rows else 0
-    placed = positions.join(points.select("point", "vector"), "point").where(F.lit(pool_rows > 0))
-    found = _merge_shortlists(_search_windows(placed, max(window, size), pool_rows, dimensions, size), size)
+    is_candidate = F.col("is_candidate") == 1
+
+    def shortlists_within(dimensions: int) -> DataFrame:
+        indexed = points.where(F.size("vector") == dimensions)
+        pool, probes = indexed.where(is_candidate), indexed.where(~is_candidate)
+        sample = directions(sample_vectors(pool, dimensions, sample_rows, seed))
+        positions = _positions(indexed, fit_curves(sample, curves, curve_dimensions, seed), dimensions)
+        trial = smallest_lots(probes.select("id", "vector"), F.col("id"), sample_queries).toArrow()
+        pool_rows = pool.count() if len(trial) else 0
+        window = _window_for(_true_neighbours(trial, pool, dimensions, size), positions, recall) if pool_rows else 0
+        placed = positions.join(indexed.select("point", "vector"), "point").where(F.lit(pool_rows > 0))
+        return _merge_shortlists(_search_windows(placed, max(window, size), pool_rows, dimensions, size), size)
+
+    found = union_all(map(shortlists_within, vector_lengths(points.where(~is_candidate))))
 
     others = F.filter(F.arrays_zip("ids", "scores"), lambda hit: hit["ids"] != F.col("id"))
     answered = asked.distinct().join(found, F.xxhash64("vector") == F.col("probe"))

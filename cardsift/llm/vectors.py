@@ -18,19 +18,17 @@ def _has_direction(vector: Column) -> Column:
     return complete & (highest < infinity) & (lowest > -infinity) & ((highest != 0) | (lowest != 0))
 
 
-def usable(vector: Column, dimensions: int) -> Column:
-    """Whether a vector has this length, only finite components, and is not zero. Never null."""
-    return F.coalesce(_has_direction(vector) & (F.size(vector) == dimensions), F.lit(False))
-
-
-def usual_length(rows: DataFrame, vector_column: str) -> int:
-    """The most common length of the finite vectors other than zero; the smaller of equals, and 1 without any."""
-    vector = rows[vector_column]
-    lengths = rows.where(_has_direction(vector)).groupBy(F.size(vector).alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    if usual and usual.length > MAX_DIMENSIONS:
-        raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} components, not {usual.length}")
-    return usual.length if usual else 1
+def usable(vector: Column) -> Column:
+    """Whether a vector has only finite components, and is not zero. Never null."""
+    return F.coalesce(_has_direction(vector), F.lit(False))
+
+
+def vector_lengths(rows: DataFrame) -> list[int]:
+    """Every length that ``vector`` has among these usable rows, in order; just 1 without any."""
+    lengths = sorted(row[0] for row in rows.select(F.size("vector")).distinct().collect())
+    if lengths and lengths[-1] > MAX_DIMENSIONS:
+        raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} components, not {lengths[-1]}")
+    return lengths or [1]
 
 
 def matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

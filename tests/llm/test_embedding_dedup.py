@@ -51,12 +51,21 @@ def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     assert np.abs((data @ rotation > 0).mean(axis=0) - 0.5).max() < 0.05
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [-1.0, 0.0], [1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [1.0, 0.01, 0.0]]
+    table = spark.createDataFrame([(number, vector, 0) for number, vector in enumerate(vectors)], SCHEMA)
+    assert sorted(map(tuple, near_duplicate_vectors(table).collect())) == [
+        (0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True),
+        (4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False),
+    ]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
-    alone = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 1.0, 1.0]]
+    alone = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
     rows = [
         (number, vector, 0) for number, vector in enumerate(alone * 2)
-    ] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
+    ] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 1.0], 0)]
     linking = [
         (31, [1.0, 1.0], 0), (31, [1.0, 1.0], 0), (30, [3e38, 3e38], 0), (None, [1e-40, 1e-40], 0), (32, [1.0, 1.0], 1)
     ]

@@ -66,6 +66,14 @@ def test_queries_that_crowd_one_page(spark):
     assert nearest_neighbours(crowd, candidates, k=1).groupBy("vec_id").count().collect() == [(0, 3000)]
 
 
+def test_queries_of_every_length_are_answered(spark):
+    vectors = [[1.0, 0.0], [2.0, 1.0], [0.0, 3.0], [1.0, 0.0, 2.0], [1.0, 5.0, 2.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), SCHEMA)
+    assert sorted(map(tuple, nearest_neighbours(table, table, k=1).collect())) == [
+        (0, 1, 1, 2.0), (1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0),
+    ]
+
+
 def test_odd_rows(spark):
     no_part = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [9.0, 9.0, 9.0]]
     rows = [
