@@ -1,6 +1,8 @@
 """The wording of common public licences and of their standard notices, by SPDX identifier."""
 
+import re
 from collections.abc import Iterator
+from importlib import resources
 
 _ISC_DISCLAIMER = """
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
@@ -98,10 +100,22 @@ NAMES = {
 }
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What follows the terms is advice on applying them, which many copies leave out.
+_END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS|(?=ADDENDUM: How to use)|(?=Exhibit A - )|(?=EXHIBIT A -)")
+
+
+def long_texts() -> dict[str, str]:
+    """The verbatim texts of the long licences. Only a notice can add "or later" to a GNU licence, not its text."""
+    files = sorted((resources.files(__package__) / "license_files").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+
 
 def known_wordings() -> Iterator[tuple[str, str]]:
-    """Every ``(license, text)`` that the library knows: full texts with and without a title, and notices."""
+    """Every ``(license, text)`` that the library knows: texts with and without title or appendix, and notices."""
     yield from (*FULL_TEXTS.items(), *FILE_NOTICES.items(), (ALL_RIGHTS_RESERVED, "All rights reserved."))
+    for license_id, text in long_texts().items():
+        end = _END_OF_TERMS.search(text)
+        yield from ((license_id, text[:length]) for length in sorted({len(text), *(end.span() if end else ())}))
     for license_id, text in FULL_TEXTS.items():
         for title in NAMES[license_id]:
             yield from ((license_id, f"{heading}\n{text}") for heading in (title, f"{title} ({license_id})"))

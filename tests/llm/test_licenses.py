@@ -3,7 +3,7 @@
 import textwrap
 
 from cardsift.llm import queries
-from cardsift.llm.license_texts import FILE_NOTICES, FULL_TEXTS, known_wordings
+from cardsift.llm.license_texts import FILE_NOTICES, FULL_TEXTS, known_wordings, long_texts
 from cardsift.llm.licenses import canonical_digest, scan_licenses
 from tests.llm.support import read_rows
 
@@ -72,6 +72,21 @@ def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(make_docu
     ] == list(texts.values())
 
 
+def test_long_licences_are_known_by_their_whole_text(make_documents):
+    long = long_texts()
+    terms, end, _ = long["Apache-2.0"].partition("END OF TERMS AND CONDITIONS")
+    texts = {
+        **{text: [name] for name, text in long.items()},
+        terms: ["Apache-2.0"],
+        terms + end: ["Apache-2.0"],
+        f"How to use it.\n\n{long['LGPL-3.0-only']}\n\n{long['GPL-3.0-only']}": ["GPL-3.0-only", "LGPL-3.0-only"],
+        terms.replace("royalty-free", "paid"): [],
+    }
+    found = scan_licenses(make_documents(enumerate(texts))).sort("doc_id").collect()
+    assert {"CC0-1.0", "GPL-2.0-only", "MPL-2.0"} <= long.keys()
+    assert [row.licenses for row in found] == list(texts.values())
+
+
 def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
     def named(license_id, holder):
         text = FULL_TEXTS[license_id]
