@@ -74,7 +74,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     return rows.join(F.broadcast(chosen), "lot", "left_semi").withColumn("fold", F.pmod("low", F.lit(_FOLDS)))
 
 
-def _term_counts(sample: DataFrame, max_terms: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _term_counts(sample: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Uses by (fold, label) of the words and stems that lean toxic, and of all words. A document uses a word once."""
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
     words = per_text(lambda text: list(set(TOKEN.findall(normalised(text)))), "array<string>", F.col("text"))
@@ -92,8 +92,9 @@ def _term_counts(sample: DataFrame, max_terms: int) -> tuple[dict[str, np.ndarra
     leaning = terms.groupBy("term").agg(*sums).where(
         (toxic >= 3) & (toxic >= clean * float(usual_odds * _MIN_LIFT / 2))
     )
-    rows = leaning.orderBy(toxic.desc(), "term").limit(max_terms).collect()
-    return {row.term: np.array(row[1:]).reshape(_FOLDS, 2) for row in rows}, totals
+    table = leaning.toArrow()
+    figures = np.column_stack([table[cell].to_numpy() for cell in cells]).reshape(-1, _FOLDS, 2)
+    return dict(zip(table["term"].to_pylist(), figures)), totals
 
 
 def _lexicon(counts: Mapping[str, np.ndarray], totals: np.ndarray, folds: list[int]) -> dict[str, float]:
@@ -112,7 +113,8 @@ def _lexicon(counts: Mapping[str, np.ndarray], totals: np.ndarray, folds: list[i
         lift = toxic / (max(clean, 0) + 0.5) / usual_odds
         if lift >= _MIN_LIFT and log_likelihood >= _MIN_LOG_LIKELIHOOD:
             insults[term] = max(math.log(lift), insults.get(term, 0.0))
-            for stem in {f"{term.rstrip('*')[:size]}*" for size in _STEM_LENGTHS} & unexplained.keys() - {term}:
+            stems = {f"{term.rstrip('*')[:size]}*" for size in _STEM_LENGTHS} - {term}
+            for stem in filter(unexplained.__contains__, stems):
                 unexplained[stem] = unexplained[stem] - uses
     return insults
 
@@ -135,13 +137,13 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 50_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from at most ``max_rows`` labelled documents, picked by a hash of the id, up to ``max_terms`` insults.
+    """Learn from at most ``max_rows`` labelled documents, picked by a hash of the id.
 
+    That sample is the only bound: every insult that it supports enters the lexicon.
     Labels other than 0 and 1, and rows with a null id, are left out. Copies and near copies teach once.
     Unless both labels occur, the result is the untrained model, which knows English only.
     """
@@ -149,7 +151,7 @@ def fit_toxicity(
     labels = labels.select(labels[id_column].alias("id"), labels[label_column].try_cast("double").alias("toxic"))
     labels = labels.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
     sample = _labelled_sample(documents, labels, max_rows)
-    counts, totals = _term_counts(sample, max_terms)
+    counts, totals = _term_counts(sample)
     if not totals.sum(axis=0).all():
         return ToxicityModel.untrained()
     folds = list(range(_FOLDS))
@@ -177,6 +179,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
+    """The rows, with all their columns under any names, that score below ``threshold``.
+
+    Texts of any length are scored whole, and null and empty ones score lowest. Repeated rows share their fate,
+    and no rows give no rows.
+    """
     rows = documents.select(documents[text_column].alias("text"), F.struct("*").alias("row"))
     return score_toxicity(rows, model).where(F.col("toxicity") < threshold).select("row.*")

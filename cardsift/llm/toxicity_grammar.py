@@ -32,10 +32,12 @@ INSULTS = (
 INSULT_WEIGHT = 5.0
 THREAT_WEIGHT = 12.0
 
-TOKEN = re.compile(r"""\w+(?:'\w+)?|["“”«»]""")
-_CLAUSE = re.compile(r"[^.!?;\n]+|\n")
 _QUOTES = "\"“”«»"
-_CONTEXT = ("PERSON", "SELF", "INTENT", "NOT", "SAY", "LINK", "QUOTE", "WORD")
+_PAUSES = (",", ":", "–", "—", " - ")
+TOKEN = re.compile(rf"\w+(?:'\w+)?|[{_QUOTES}]|{'|'.join(_PAUSES)}")
+_CLAUSE = re.compile(r"[^.!?;\n]+|\n")
+_CONTEXT = ("PERSON", "SELF", "INTENT", "NOT", "SAY", "LINK", "PAUSE", "QUOTE", "WORD")
+_FILLERS = ("LINK", "PAUSE")
 _MARKED = (*_CONTEXT, "ATTACK")
 
 
@@ -48,11 +50,11 @@ def _insult(marked: bool, symbol: str) -> Iterator[Arc]:
 
 def _threat(state: str, symbol: str) -> Iterator[Arc]:
     """Harm that is announced for a person ("will hurt you"), wished on one ("you should be shot") or only named."""
-    passes = symbol in ("LINK", "NOT")
+    passes = symbol in (*_FILLERS, "NOT")
     if state == "done":
         yield from [(symbol, 1.0, "done")] * (symbol != "HARM")
     elif state == "needs a victim":
-        yield from [(symbol, 1.0, "done" if symbol == "PERSON" else state)] * (symbol in ("PERSON", "LINK"))
+        yield from [(symbol, 1.0, "done" if symbol == "PERSON" else state)] * (symbol in ("PERSON", *_FILLERS))
     elif symbol == "HARM":
         yield "ATTACK", {"intent": 1.0, "wish": 0.6}.get(state, 0.15), "done" if state == "wish" else "needs a victim"
     elif symbol == "INTENT":
@@ -66,13 +68,14 @@ def _target(state: str, symbol: str) -> Iterator[Arc]:
     if symbol == "ATTACK":
         yield symbol, {"PERSON": 1.5, "SELF": 0.2}.get(state, 1.0), "unaimed" if state == "open" else "done"
     elif state in ("unaimed", "done"):
-        yield symbol, 1.5 if (state, symbol) == ("unaimed", "PERSON") else 1.0, state if symbol == "LINK" else "done"
+        yield symbol, 1.5 if (state, symbol) == ("unaimed", "PERSON") else 1.0, state if symbol in _FILLERS else "done"
     else:
-        yield symbol, 1.0, symbol if symbol in ("PERSON", "SELF") else state if symbol in ("LINK", "NOT") else "open"
+        passed = state if symbol in (*_FILLERS, "NOT") else "open"
+        yield symbol, 1.0, symbol if symbol in ("PERSON", "SELF") else passed
 
 
 def _negation(negated: bool, symbol: str) -> Iterator[Arc]:
-    """A negation reaches over function words only, and a second one lifts it."""
+    """A negation reaches over function words only, ends at a comma or other pause, and a second one lifts it."""
     reaches = symbol in ("LINK", "INTENT", "PERSON", "SAY")
     following = not negated if symbol == "NOT" else negated and reaches
     yield symbol, 0.05 if negated and symbol == "ATTACK" else 1.0, following
@@ -89,14 +92,20 @@ def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:
     yield symbol, {"reported": 0.1, "quoted": 0.3}.get(state, 1.0) if symbol == "ATTACK" else 1.0, following
 
 
-def clause_grammar() -> Transducer:
-    """The five transducers as one."""
+def grammar_parts() -> tuple[Transducer, ...]:
+    """The transducers for insult, threat, target, negation and reported speech."""
     insult = Transducer.explore([False], (*_CONTEXT, "INSULT"), _insult, float)
     threat = Transducer.explore(["open"], (*_CONTEXT, "HARM"), _threat, lambda state: float(state == "done"))
     target = Transducer.explore(["open"], _MARKED, _target)
     negation = Transducer.explore([False], _MARKED, _negation)
     reported_speech = Transducer.explore(["own"], _MARKED, _reported_speech)
-    return reduce(Transducer.compose, (target, negation, reported_speech), insult.union(threat))
+    return insult, threat, target, negation, reported_speech
+
+
+def clause_grammar() -> Transducer:
+    """The five transducers as one."""
+    insult, threat, *contexts = grammar_parts()
+    return reduce(Transducer.compose, contexts, insult.union(threat))
 
 
 def normalised(text: str) -> str:
@@ -110,6 +119,7 @@ class ClauseScorer:
         self._grammar = clause_grammar()
         self._offers = {word: [(symbol, 1.0)] for symbol, words in WORD_CLASSES.items() for word in words.split()}
         self._offers |= {quote: [("QUOTE", 1.0)] for quote in _QUOTES}
+        self._offers |= {pause: [("PAUSE", 1.0)] for pause in _PAUSES}
         attacks = dict.fromkeys(WORD_CLASSES["HARM"].split(), ("HARM", THREAT_WEIGHT))
         attacks |= {term: ("INSULT", weight) for term, weight in insults.items() if term not in self._offers}
         self._attacks = ahocorasick.Automaton()

@@ -1,13 +1,17 @@
 """The abusive sentences here are made up for the test."""
 
+import itertools
+import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardsift.llm import queries
 from cardsift.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from cardsift.llm.toxicity_grammar import ClauseScorer
+from cardsift.llm.toxicity_grammar import THREAT_WEIGHT, ClauseScorer, grammar_parts
 from cardsift.llm.transducers import Transducer
 
 
@@ -21,6 +25,10 @@ from cardsift.llm.transducers import Transducer
         ("you are not an idiot", [0.075]),
         ("you aren’t a blorty idiot", [3 * 0.075]),
         ("not today, idiot", [1]),
+        ("No, you are an idiot", [1.5]),
+        ("No - you are an idiot", [1.5]),
+        ("No, you are not an idiot", [0.075]),
+        ("No, I will kill you", [18]),
         ("he said you are an idiot", [0.15]),
         ("I said you are an idiot", [1.5]),
         ('She wrote: "Go away. You idiot."\nIdiot!', [0.45, 1]),
@@ -36,6 +44,41 @@ def test_clauses_are_scored_by_their_context(text, scores):
     assert ClauseScorer({"idiot": 1.0, "blort*": 2.0})(text) == pytest.approx(scores)
 
 
+SYMBOLS = {"you": "PERSON", "i": "SELF", "will": "INTENT", "not": "NOT", "said": "SAY", "a": "LINK"}
+SYMBOLS |= {",": "PAUSE", '"': "QUOTE", "cat": "WORD"}
+OFFERS = {
+    **{word: [(symbol, 1.0)] for word, symbol in SYMBOLS.items()},
+    "idiot": [("INSULT", 2.0), ("LINK", 1.0)],
+    "kill": [("HARM", THREAT_WEIGHT), ("LINK", 1.0)],
+}
+PARTS, SCORER = grammar_parts(), ClauseScorer({"idiot": 2.0})
+
+
+def paths(transducer, symbols, weight):
+    """What each path of one transducer writes for these symbols, with its weight."""
+    partial = [((), weight, start) for start in transducer.starts]
+    for symbol in symbols:
+        partial = [
+            ((*output, written), so_far * step, target)
+            for output, so_far, state in partial
+            for written, step, target in transducer.arcs.get((state, symbol), ())
+        ]
+    return [(output, so_far * transducer.final[state]) for output, so_far, state in partial]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(sorted(OFFERS)), max_size=9))
+def test_a_clause_scores_the_sum_of_all_paths_through_the_separate_transducers(words):
+    insult, threat, *contexts = PARTS
+    readings = []
+    for choice in itertools.product(*map(OFFERS.get, words)):
+        symbols, weight = [symbol for symbol, _ in choice], math.prod(weight for _, weight in choice)
+        readings += paths(insult, symbols, weight) + paths(threat, symbols, weight)
+    for context in contexts:
+        readings = [path for reading in readings for path in paths(context, *reading)]
+    assert sum(SCORER(" ".join(words))) == pytest.approx(sum(weight for _, weight in readings))
+
+
 def test_composition_multiplies_and_union_adds():
     swap = Transducer.explore([0], "ab", lambda state, symbol: [("b" if symbol == "a" else "a", 2.0, 0)])
     every_second_b = Transducer.explore(
@@ -68,6 +111,18 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark, make_d
     assert [row.doc_id for row in drop_toxic(unseen, model, 0.3).collect()] == [2]
 
 
+@pytest.mark.parametrize("size", [2_000, 52_000])
+def test_the_lexicon_takes_every_insult_that_the_sample_supports(make_documents, size):
+    def pairs(first, count):
+        return [chr(first + number // 300) + chr(0x4E00 + number % 300) for number in range(count)]
+
+    rng, insults = random.Random(5), pairs(0x5000, size)
+    rows = [(n, " ".join(rng.sample(insults, size))) for n in range(12)]
+    rows += [(n, " ".join(rng.sample(pairs(0x6000, size), size))) for n in range(12, 32)]
+    documents = make_documents(rows)
+    assert fit_toxicity(documents, documents.selectExpr("doc_id", "doc_id < 12 AS toxic")).insults.keys() > {*insults}
+
+
 def test_odd_rows(make_documents):
     documents = make_documents(
         [(1, None), (2, ""), (None, "calm " * 200_000), (4, "you stupid idiot"), (4, "you stupid idiot")]
