@@ -56,3 +56,12 @@ class HashFilter:
             return pa.array(self.passes(values.to_numpy()))
 
         return passes(hashes)
+
+    def filter_strings(self, lists: Column) -> Column:
+        """``passing`` for each array of strings in a column."""
+
+        @F.arrow_udf("array<string>")
+        def passing(values: pa.Array) -> pa.Array:
+            return pa.array([self.passing(terms.as_py()) for terms in values], pa.list_(pa.string()))
+
+        return passing(lists)

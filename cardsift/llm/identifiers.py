@@ -57,7 +57,7 @@ def find_identifiers(text: str) -> list[Span]:
         spans += [("ip", *ip.span()) for ip in _IP.finditer(text, start) if all(map(_is_byte, ip[0].split(".")))]
         spans += [("card", *card.span()) for card in cards if is_card_number(digits_of(card[0]))]
         spans += [("phone", *phone.span()) for phone in phones if 9 <= len(digits_of(phone[0])) <= 15]
-        run_on = [phone.span() for phone in phones if 15 < len(digits_of(phone[0])) <= 50]
+        run_on = [phone.span() for phone in phones if len(digits_of(phone[0])) > 15]
         for card in cards:
             if not is_card_number(digits_of(card[0])):
                 run_on += [run.span() for run in _DIGITS.finditer(text, *card.span()) if is_card_number(run[0])]

@@ -1,39 +1,33 @@
 """Removing personal data, and the terms that give it away (Sánchez and Batet, 2016).
 
 The direct identifiers in a corpus, and any words named as protected, are the *entities*. Masking an entity
-is not enough if other terms point to it. A term t discloses PMI(c; t) = log p(c | t) / p(c) bits about
-an entity c, whose whole information is IC(c) = -log p(c). Both are estimated from document counts over
-the whole corpus. A term that discloses at least IC(c) / strictness is replaced by the nearest broader
-term that does not, or else removed.
+is not enough if other terms point to it. How much a term discloses is estimated from counts over all distinct
+texts (see ``disclosure``). One that discloses too much is replaced by the nearest broader term that does not,
+or else removed.
 """
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain
 
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.frames import materialize
+from cardsift.llm.disclosure import Disclosures, Thresholds, measure_disclosure
 from cardsift.llm.hash_filter import HashFilter
 from cardsift.llm.identifiers import Span, digits_of, find_identifiers
-from cardsift.llm.texts import mask, per_text, strings, utf8
+from cardsift.llm.joins import join_lookup
+from cardsift.llm.texts import mask, per_text, utf8
 
 REMOVED = "[REDACTED]"
 
 _WORD = re.compile(r"\w+")
-_TEXTS_AT_ONCE = 1_000
-_TERMS_PER_TASK = 500_000
-# Stands for an entity that every text holds. The hash of a real one is never negative.
-_ANY_ENTITY = -1
-_EVIDENCE = "mentions array<struct<entity: long, context: long>>, terms array<string>"
-_SANITISED = "spans array<struct<kind: string, start: long, end: long>>, text string"
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_EVIDENCE = f"spans {_SPANS}, mentions array<struct<entity: long, context: long>>, terms array<string>"
 
 
 @dataclass(frozen=True)
@@ -41,8 +35,8 @@ class Policy:
     """What to protect, and how strictly.
 
     ``protected`` are lower-case words to treat like identifiers, and ``broader`` leads from a lower-case word
-    to a more general term. A term occurs with an entity if one document holds both, however far apart, and must
-    do so in ``min_documents`` documents, since a document is no evidence against itself. A term that
+    to a more general term. A term occurs with an entity if one text holds both, however far apart, and must do
+    so in ``min_documents`` different texts, since neither a text nor its copies are evidence against it. A term that
     discloses IC / ``strictness`` or more always goes from the texts that hold the entity. It goes from all other
     texts too if it occurs with the entity in ``min_contexts`` different passages, a number that copies of a
     page neither raise nor lower. A passage is the ``window`` words on each side of the entity.
@@ -75,9 +69,8 @@ class Policy:
             spans += [("protected", *word.span()) for word in _WORD.finditer(text) if word[0].lower() in self.protected]
         return spans
 
-    def terms(self, text: str, entities: list[Span] | None = None) -> set[str]:
-        """The distinct terms of a text, outside its entities."""
-        entities = self.entities(text) if entities is None else entities
+    def terms(self, text: str, entities: list[Span]) -> set[str]:
+        """The distinct terms of a text, outside these entities."""
         return self.with_broader(set(_WORD.findall(_searchable(text, entities))))
 
 
@@ -101,8 +94,8 @@ def _entity(text: str, span: Span) -> int:
     return _hash(f"{kind}:{name}")
 
 
-def _evidence(text: str, policy: Policy) -> tuple[list[tuple[int, int]], list[str]] | None:
-    """Each entity of a text as a hash with a MinHash of the word pairs around it, and all terms of the text."""
+def _evidence(text: str, policy: Policy) -> tuple[list[Span], list[tuple[int, int]], list[str]] | None:
+    """A text's entities as spans, and as hashes with a MinHash of the word pairs around them; and all its terms."""
     if not (spans := policy.entities(text)):
         return None
     words = list(_WORD.finditer(_searchable(text, spans)))
@@ -113,85 +106,51 @@ def _evidence(text: str, policy: Policy) -> tuple[list[tuple[int, int]], list[st
         pairs = around.setdefault(_entity(text, span), set())
         pairs.update(_hash(f"{first} {second}") for first, second in zip(near, near[1:]))
     mentions = [(entity, min(pairs, default=0)) for entity, pairs in around.items()]
-    return mentions, list(policy.with_broader({word[0] for word in words}))
+    return spans, mentions, list(policy.with_broader({word[0] for word in words}))
 
 
-def _document_counts(texts: DataFrame, wanted: HashFilter, policy: Policy) -> DataFrame:
-    """The number of ``term_documents`` of each ``term`` that passes the filter; tasks add up before they send."""
+def _document(text: Column) -> Column:
+    """The name under which a text and all its copies are counted."""
+    return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32)).alias("document")
 
-    def report(totals: Counter) -> pa.RecordBatch:
-        return pa.record_batch(
-            [pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())], ["term", "uses"]
-        )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = Counter()
-        for batch in batches:
-            for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = strings(batch["text"].slice(start, _TEXTS_AT_ONCE))
-                counts = Counter(chain.from_iterable(map(policy.terms, part)))
-                totals.update({term: counts[term] for term in wanted.passing(counts)})
-                if len(totals) > _TERMS_PER_TASK:
-                    yield report(totals)
-                    totals = Counter()
-        yield report(totals)
+def _once_per_text(findings: DataFrame, column: str) -> DataFrame:
+    return findings.groupBy("document").agg(F.count("*").alias("copies"), F.first(column).alias(column))
 
-    return texts.mapInArrow(count, "term string, uses long").groupBy("term").agg(F.sum("uses").alias("term_documents"))
+
+def _study(documents: DataFrame, policy: Policy, text_column: str) -> tuple[DataFrame, Disclosures]:
+    """The distinct texts that hold entities, and what the terms of the corpus disclose about those."""
+    texts = documents.select(_document(documents[text_column]), documents[text_column].alias("text"))
+    evidence = per_text(partial(_evidence, policy=policy), _EVIDENCE, F.col("text"))
+    holders = texts.select("document", evidence.alias("evidence")).where(F.col("evidence").isNotNull())
+    holders = materialize(_once_per_text(holders, "evidence").select("document", "copies", "evidence.*"), "holders")
+
+    def find_uses(wanted: HashFilter) -> DataFrame:
+        """Texts are read as if they had no entity; for those that have one, the stored terms count instead."""
+        terms = per_text(lambda text: wanted.passing(policy.terms(text, [])), "array<string>", F.col("text"))
+        found = _once_per_text(texts.select("document", terms.alias("terms")).where(F.size("terms") > 0), "terms")
+        stored = holders.select("document", "copies", wanted.filter_strings(F.col("terms")).alias("terms"))
+        return found.join(holders, "document", "left_anti").unionByName(stored)
+
+    thresholds = Thresholds(policy.strictness, policy.min_documents, policy.min_contexts)
+    return holders, measure_disclosure(holders, find_uses, texts.select("document").distinct().count(), thresholds)
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
     """Each ``term`` that discloses too much of a hashed ``entity``: its ``disclosure`` and ``information`` in bits.
 
-    ``everywhere`` says whether the term also goes from the texts without that entity.
+    ``everywhere`` says whether the term also goes from the texts without that entity. This report spells out
+    every pair; ``sanitise`` never does.
     """
-    texts = documents.select(utf8(documents[text_column]).alias("text"))
-    holders = texts.select(per_text(partial(_evidence, policy=policy), _EVIDENCE, texts["text"]).alias("evidence"))
-    holders = holders.where(F.col("evidence").isNotNull())
-    holders = materialize(holders.select(F.monotonically_increasing_id().alias("document"), "evidence.*"), "mentions")
-    mentions = holders.select("document", F.inline("mentions"))
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("entity_documents"))
-    entity_counts = materialize(entity_counts.where(F.col("entity_documents") >= policy.min_documents), "entities")
-
-    # Only entities with enough documents are paired with terms, and a document's terms travel once for all of them.
-    recurring = mentions.join(entity_counts, "entity", "left_semi").groupBy("document")
-    recurring = recurring.agg(F.collect_list(F.struct("entity", "context")).alias("mentions"))
-    together = F.col("together")
-    by_context = holders.drop("mentions").join(recurring, "document").select(F.inline("mentions"), "terms")
-    by_context = by_context.select("entity", "context", F.explode("terms").alias("term"))
-    by_context = by_context.groupBy("entity", "term", "context").agg(F.count("*").alias("uses"))
-    pairs = by_context.groupBy("entity", "term").agg(F.sum("uses").alias("together"), F.count("*").alias("contexts"))
-    pairs = materialize(pairs.where(together >= policy.min_documents), "entity-terms")
-    term_counts = _document_counts(texts, HashFilter.of(pairs, F.xxhash64("term")), policy)
-    counted = pairs.join(entity_counts, "entity").join(materialize(term_counts, "term-counts"), "term")
-
-    information = F.log2(float(texts.count()) / F.col("entity_documents"))
-    disclosure = information + F.log2(together / F.col("term_documents"))
-    everywhere = (F.col("contexts") >= policy.min_contexts).alias("everywhere")
-    return counted.where((information > 0) & (disclosure * policy.strictness >= information)).select(
-        "term", "entity", disclosure.alias("disclosure"), information.alias("information"), everywhere
-    )
-
-
-def _revealing_by_text(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """The revealing ``terms`` of each ``text_hash`` that has any: those whose ``entity`` the text holds."""
-    suspects, revealed = HashFilter.of(revealing, F.xxhash64("term")), HashFilter.of(revealing, F.col("entity"))
-
-    def candidates(text: str) -> tuple[list[int], list[str]]:
-        spans = policy.entities(text)
-        entities = filter(revealed.holds, {_entity(text, span) for span in spans})
-        return [_ANY_ENTITY, *entities], suspects.passing(policy.terms(text, spans))
-
-    found = per_text(candidates, "entities array<long>, terms array<string>", texts["text"])
-    uses = texts.select("text_hash", found.alias("found"))
-    uses = uses.select("text_hash", F.explode("found.entities").alias("entity"), "found.terms")
-    uses = uses.select("text_hash", "entity", F.explode("terms").alias("term"))
-    uses = uses.join(revealing, ["entity", "term"], "left_semi")
-    return uses.groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
-
-
-def _sanitised(text: str, revealing: list[str] | None, policy: Policy) -> tuple[list[Span], str | None]:
-    """The spans of one text, and its new form if there are any."""
-    spans, unsafe = policy.entities(text), {*(revealing or ()), *policy.protected}
+    return _study(documents, policy, text_column)[1].pairs()
+
+
+def _sanitised(
+    text: str, entities: list[dict] | None, revealing: list[str] | None, policy: Policy
+) -> tuple[list[Span], str | None]:
+    """All spans of one text, and its new form if there are any."""
+    spans = [(span["kind"], span["start"], span["end"]) for span in entities or ()]
+    unsafe = {*(revealing or ()), *policy.protected}
     if revealing:
         spans += [("term", *word.span()) for word in _WORD.finditer(_searchable(text, spans)) if word[0] in unsafe]
 
@@ -210,27 +169,20 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     A span has a ``kind``, and a ``start`` and ``end`` in code points. They come by kind (``email``, ``ip``,
     ``card``, ``phone``, ``number``, ``protected``, ``term``) and then by start. An identifier becomes its
     kind, as in ``[EMAIL]``; spans that overlap are masked together. A text without spans, null or empty
-    too, stays as it is. Repeated rows stay repeated and each counts as a document; no rows give no rows.
-    Other columns are kept, but one named ``personal_data`` is replaced. Only the texts that may hold a
-    revealing term are shuffled.
+    too, stays as it is. Repeated rows stay repeated, but equal texts count once; no rows give no rows.
+    Other columns are kept, but one named ``personal_data`` is replaced. Only the texts that change are shuffled.
     """
-    text = documents[text_column]
-    rows = documents.select(text.alias("text"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("row"))
-    entity = F.when(F.col("everywhere"), F.lit(_ANY_ENTITY)).otherwise(F.col("entity")).alias("entity")
-    revealing = revealing_terms(documents, policy, text_column).select("term", entity)
-    revealing = materialize(revealing.distinct(), "revealing-terms")
-    affected = materialize(_revealing_by_text(rows, revealing, policy), "affected-texts")
-    suspects = HashFilter.of(affected, F.col("text_hash"))
-
-    def unless_suspect(content: str, text_hash: int) -> tuple | None:
-        return None if suspects.holds(text_hash) else _sanitised(content, None, policy)
-
-    # Each stage runs one Python function, so that an executor needs no more workers than cores.
-    plain = per_text(unless_suspect, _SANITISED, rows["text"], rows["text_hash"])
-    plain = rows.select("row", plain.alias("result")).where(F.col("result").isNotNull())
-    suspected = rows.drop("text").where(suspects.may_hold(F.col("text_hash")))
-    joined = suspected.join(affected.hint("merge"), "text_hash", "left")
-    with_terms = per_text(partial(_sanitised, policy=policy), _SANITISED, joined["row"][text_column], joined["terms"])
-    rows = plain.union(joined.select("row", with_terms))
-    changed = rows["row"].withField(f"`{text_column}`", F.coalesce("result.text", rows["row"][text_column]))
-    return rows.select(changed.withField("personal_data", F.col("result.spans")).alias("row")).select("row.*")
+    holders, disclosures = _study(documents, policy, text_column)
+    changes = holders.select("document", "copies", "spans")
+    changes = materialize(changes.join(disclosures.terms_to_mask(), ["document", "copies"], "full"), "changes")
+    may_change = HashFilter.of(changes, F.xxhash64("document")).may_hold(F.xxhash64("document"))
+
+    rows = documents.select(_document(documents[text_column]), F.struct("*").alias("row"))
+    row, text = F.col("row"), F.col("row")[text_column]
+    untouched = rows.where(~may_change).select(row.withField("personal_data", F.array().cast(_SPANS)).alias("row"))
+    rewrite = partial(_sanitised, policy=policy)
+    result = per_text(rewrite, f"spans {_SPANS}, text string", text, F.col("spans"), F.col("terms"))
+    touched = join_lookup(rows.where(may_change), changes.hint("merge"), "document", "copies", "left")
+    changed = row.withField(f"`{text_column}`", F.coalesce("result.text", text))
+    touched = touched.withColumn("result", result).select(changed.withField("personal_data", F.col("result.spans")))
+    return untouched.union(touched).select("row.*")

@@ -5,12 +5,13 @@ import math
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardsift.llm import queries
+from cardsift.llm import queries, sanitisation
 from cardsift.llm.identifiers import KINDS, find_identifiers
 from cardsift.llm.sanitisation import Policy, revealing_terms, sanitise
 from tests.llm.support import bag, read_rows
@@ -138,6 +139,68 @@ def test_copies_of_one_page_cost_other_texts_nothing(make_documents):
     assert sanitise(make_documents(rows)).where("doc_id = 100").first().text == rows[100][1]
 
 
+def test_copies_of_a_text_are_no_evidence_against_it(make_documents):
+    rng = random.Random(6)
+    letter = "the harbour pilot guides the tanker at dawn, write to bo@example.org"
+    texts = [*[letter] * 1500, *(filler(rng) for _ in range(98))]
+    sanitised = sanitise(make_documents(enumerate(texts))).sort("doc_id")
+    assert [row.text for row in sanitised.collect()] == [text.replace("bo@example.org", "[EMAIL]") for text in texts]
+
+
+@pytest.mark.parametrize("min_contexts", [1, math.inf])
+def test_term_spans_equal_a_count_of_all_pairs(make_documents, min_contexts):
+    rng = random.Random(7)
+
+    def text():
+        people = rng.sample(range(40), rng.choice([0, 0, 1, 1, 2, 4]))
+        words = [f"p{person}@example.org" for person in people] + [f"q{person // 2}@example.org" for person in people]
+        words += [f"n{person}{form}" for person in people for form in "ab" if rng.random() < 0.7]
+        words += [f"n{rng.randrange(40)}a", f"r{rng.randrange(300)}", *filler(rng).split()]
+        return " ".join(rng.sample(words, len(words)))
+
+    texts = [text() for _ in range(300)]
+    texts += texts[:40] * 2
+    entities = {text: {word for word in text.split() if "@" in word} for text in texts}
+    terms = {text: set(text.split()) - entities[text] for text in entities}
+    alone = Counter(word for text in entities for word in set(text.split()))
+    together = Counter((entity, term) for text in entities for entity in entities[text] for term in terms[text])
+    revealed = {}
+    for (entity, term), count in together.items():
+        information = math.log2(len(entities) / alone[entity])
+        if count >= 2 and information + math.log2(count / alone[term]) >= information / 1.3:
+            revealed.setdefault(term, set()).add(entity)
+
+    def expected(text):
+        gone = {term for term in terms[text] & revealed.keys() if min_contexts == 1 or revealed[term] & entities[text]}
+        return [word.span() for word in re.finditer(r"\S+", text) if word[0] in gone]
+
+    rows = sanitise(make_documents(enumerate(texts)), Policy(strictness=1.3, min_contexts=min_contexts)).collect()
+    assert len(revealed) > 40 and len(rows) == len(texts)
+    for row in rows:
+        assert [span[1:] for span in row.personal_data if span.kind == "term"] == expected(texts[row.doc_id])
+
+
+def test_a_recurring_list_of_addresses_is_not_paired_name_by_address(make_documents, monkeypatch):
+    measure, measured = sanitisation.measure_disclosure, []
+
+    def recording(*arguments):
+        measured.append(measure(*arguments))
+        return measured[-1]
+
+    monkeypatch.setattr(sanitisation, "measure_disclosure", recording)
+    rng, listing = random.Random(8), " ".join(f"name{n} user{n}@example.org" for n in range(5000))
+    texts = [*(f"{filler(rng)} {listing}" for _ in range(3)), *(filler(rng) for _ in range(100))]
+    first = sanitise(make_documents(enumerate(texts))).where("doc_id = 0").first()
+    assert first.text == texts[0].replace(listing, " ".join(["[REDACTED] [EMAIL]"] * 5000))
+    assert measured[0].meetings.count() < 50 and measured[0].occurrences.count() == 3 * 5000
+
+
+@pytest.mark.parametrize("following", [10, 25, 5000])
+def test_a_phone_number_is_masked_however_many_numbers_follow(following):
+    text = "+1 555 555 0100" + " 12" * following
+    assert find_identifiers(text) == [("number", 0, len(text))]
+
+
 def test_odd_rows(make_documents):
     long_text, run_on = "word " * 200_000, "+1 (555) 555-0100 4111111111111111"
     rows = [(1, None), (2, ""), (None, long_text + "10.0.0.1"), (4, "10.0.0.2"), (4, "10.0.0.2"), (5, run_on)]
