@@ -17,17 +17,29 @@ from cardsift.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.3 or more. Null and empty texts stay; without labels, English is still judged."""
+    """Drop the documents that score 0.3 or more; without labels, English is still judged.
+
+    Null and empty texts stay, long ones are scored whole, and repeated rows share their fate. Further columns
+    pass through under any name, nulls too, and no rows give no rows.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir), queries.TOXICITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each SimHash group. Null and blank texts form one group."""
+    """Keep one row, the one with the smallest id, of each SimHash group; so also one of repeated rows.
+
+    Null and blank texts form one group, and long ones are hashed whole. Further columns pass through under any
+    name, nulls too, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.RING)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. Every row stays, and ``n_chars`` follows a changed text."""
+    """Mask identifiers and the terms that reveal them. Every row stays, and ``n_chars`` follows a changed text.
+
+    Null and empty texts stay as they are, long ones are searched whole, and repeated texts count once as
+    evidence. Further columns pass through under any name, nulls too, and no rows give no rows.
+    """
     sanitised = sanitise(docs.select("text", F.struct("*").alias("row")))
     n_chars = F.when(F.size("personal_data") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -35,12 +47,20 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. A repeat keeps its id."""
+    """Repeat or leave out documents until the sources have their target weights. A repeat keeps its id.
+
+    A null text has no words, a long one is taken whole or not at all, and the null source is a source of its own.
+    Repeated rows are drawn one by one. Further columns pass through under any name, and no rows give no rows.
+    """
     return mix_sources(docs, queries.RECIPE)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with digests of them and of their decoding. Null is empty."""
+    """The token ids of every row, repeats included, with digests of them and of their decoding.
+
+    A null text is empty and has no tokens, and a long one is encoded whole. Of the other columns only ``doc_id``
+    is kept, null or not, so no name can clash. No rows give no rows.
+    """
     return queries.token_report(docs, keep_ids=True)
 
 
