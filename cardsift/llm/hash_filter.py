@@ -1,6 +1,6 @@
 """A Bloom filter of bounded size, to keep rows that cannot match out of an exact join."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import compress, repeat
 
@@ -47,8 +47,15 @@ class HashFilter:
 
     def passing(self, terms: Collection[str]) -> list[str]:
         """The strings that may be in a filter of the ``xxhash64`` of a string column."""
-        hashes = map(xxhash.xxh64_intdigest, map(str.encode, terms), repeat(_SPARK_HASH_SEED))
-        return list(compress(terms, self.passes(np.fromiter(hashes, np.uint64, len(terms)).view(np.int64))))
+        return list(compress(terms, self._each_passes(map(str.encode, terms))))
+
+    def passing_bytes(self, values: Collection[bytes]) -> list[bytes]:
+        """The values that may be in a filter of the ``xxhash64`` of a binary column."""
+        return list(compress(values, self._each_passes(values)))
+
+    def _each_passes(self, values: Iterable[bytes]) -> list[bool]:
+        hashes = map(xxhash.xxh64_intdigest, values, repeat(_SPARK_HASH_SEED))
+        return self.passes(np.fromiter(hashes, np.uint64).view(np.int64)).tolist()
 
     def may_hold(self, hashes: Column) -> Column:
         @F.arrow_udf("boolean")

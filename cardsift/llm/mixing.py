@@ -141,7 +141,8 @@ def mix_sources(
 ) -> DataFrame:
     """The documents with all their columns, each as often as the ``mixing_plan`` says.
 
-    The texts are shuffled once, and are repeated only after that.
+    The texts are shuffled once, and are repeated only after that. Nulls, long texts, repeated rows and an empty
+    table fare as in the plan, and the other columns may have any names.
     """
     drawn = _draw(documents, recipe, id_column, text_column, source_column).where(F.col("copies") > 0)
     key = _unit_key(documents, id_column, text_column, source_column)

@@ -11,16 +11,17 @@ from cardsift.llm.sampling import smallest_lots
 MAX_DIMENSIONS = 8192
 
 
-def _has_direction(vector: Column) -> Column:
-    highest, lowest, infinity = F.array_max(vector), F.array_min(vector), float("inf")
+def finite(vector: Column) -> Column:
+    """Whether a vector has components, and only finite ones. Never null."""
+    infinity = float("inf")
     # The search for NaN gives null, not false, if the vector holds a null.
     complete = F.array_contains(vector, float("nan")).eqNullSafe(False)
-    return complete & (highest < infinity) & (lowest > -infinity) & ((highest != 0) | (lowest != 0))
+    return F.coalesce(complete & (F.array_max(vector) < infinity) & (F.array_min(vector) > -infinity), F.lit(False))
 
 
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, and is not zero. Never null."""
-    return F.coalesce(_has_direction(vector), F.lit(False))
+    return finite(vector) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
 
 
 def vector_lengths(rows: DataFrame) -> list[int]:
