@@ -6,19 +6,23 @@ Locations are Hadoop URIs. A topic is ``kafka://host:port/name`` or a folder.
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.frames import union_all
+from cardsift.functions.fields import Field
 from cardsift.jobs import exports as export_jobs
 from cardsift.jobs import lake as lake_jobs
-from cardsift.jobs import publish, system, train
+from cardsift.jobs import publish, recovery, system, train
 from cardsift.operators import history as history_rows
 from cardsift.operators.delivery import COMMIT_SCHEMA
-from cardsift.plans import alerts, evaluation, features, lake, monitoring, publishing, screening, training
+from cardsift.operators.quarantine import GuardedScorer
+from cardsift.plans import alerts, custom, evaluation, features, lake, monitoring, publishing, screening, training
 from cardsift.schema import AMOUNT_THRESHOLD, SEED
 from cardsift.session import build_session
 from cardsift.sources.history import open_history
@@ -26,21 +30,36 @@ from cardsift.sources.lake import Hours, read_lake
 from cardsift.sources.mllib_export import export_pipeline
 from cardsift.sources.models import MllibPipeline, ModelCatalog, SavedModel
 from cardsift.sources.topics import open_topic
+from cardsift.streaming import custom as custom_jobs
 from cardsift.streaming import feed, monitors
 from cardsift.streaming import screening as screening_jobs
 from cardsift.streaming.archive import Archive, start_archive
 from cardsift.streaming.groups import ReaderGroup
+from cardsift.streaming.memory import audit_memory
+from cardsift.streaming.progress import ProgressLog, throughput
 from cardsift.streaming.runtime import Job, StreamSettings
 
 log = logging.getLogger(__name__)
 
 PLANS = {
     name: plan
-    for module in (publishing, screening, alerts, monitoring, lake, features, training, evaluation)
+    for module in (publishing, screening, custom, alerts, monitoring, lake, features, training, evaluation)
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if list(inspect.signature(plan).parameters) == ["spark", "data_dir"]
 }
 
+
+def _field(text: str) -> tuple[str, Column]:
+    """``os=text:device/os`` as a name and its lookup. A step of digits is a position in a list."""
+    name, _, lookup = text.partition("=")
+    form, _, path = lookup.partition(":")
+    if form not in ("number", "text", "boolean", "json_type"):
+        raise argparse.ArgumentTypeError(f"{form} is not number, text, boolean or json_type")
+    return name, getattr(Field(*(int(step) if step.isdigit() else step for step in path.split("/"))), form)
+
+
+_OWN_CODE = dict(type=pkgutil.resolve_name, metavar="MODULE:NAME")
+
 # A command's options are its function's parameters, looked up here by name.
 OPTIONS = {
     "source": dict(type=open_topic, required=True, metavar="TOPIC", help="the topic to read"),
@@ -55,12 +74,24 @@ OPTIONS = {
     "scalers": dict(required=True, help="a Parquet table with one scaler per model"),
     "trees": dict(required=True, help="a Parquet table with one row per tree"),
     "name": dict(required=True, help="the model's name in these tables"),
-    "pipeline": dict(required=True, help="a PipelineModel saved by MLlib"),
+    "pipeline": dict(required=True, help="the location of a model in MLlib's format"),
     "rule": dict(action="append", required=True, metavar="NAME=SQL", help="a condition; may be repeated"),
     "threshold": dict(type=float, default=AMOUNT_THRESHOLD, help="alert above this amount (%(default)s)"),
     "once": dict(action="store_true", help="alert on each transaction only the first time"),
     "echo": dict(action="store_true", help="also print every message that is passed on"),
     "positions": dict(help="a folder in which each job records how far it has read"),
+    "progress_log": dict(help="a folder in which each job logs its micro-batches"),
+    "logs": dict(required=True, help="the folder that the jobs were given as --progress-log"),
+    "period": dict(default="1 hour", help="the period to sum over (%(default)s)"),
+    "field": dict(type=_field, action="append", required=True, metavar="NAME=TYPE:PATH", help="as os=text:device/os"),
+    "stage": dict(_OWN_CODE, action="append", default=[], help="what makes a pipeline stage; may be repeated"),
+    "scorer": dict(_OWN_CODE, required=True, help="a function from features and a resource to scores"),
+    "function": dict(_OWN_CODE, required=True, help="a function from a record to any number of rows"),
+    "repair": dict(_OWN_CODE, default=recovery.unquote_numbers, help="a function of a payload; by default unquoting"),
+    "columns": dict(required=True, help="the columns that your function returns, as in 'score double'"),
+    "alert_when": dict(required=True, metavar="SQL", help="a condition on these columns"),
+    "scores": dict(help="a folder in which to store every score"),
+    "single_line": dict(action="store_true", help="no field holds a line break, so large files may be split"),
     "exports": dict(required=True, help="a CSV file or a folder of them, each with its own header"),
     "labels": dict(required=True, help="a Parquet table of transactions with confirmed classes"),
     "max_rows": dict(type=int, help="grow the trees on about this many rows at most"),
@@ -97,8 +128,16 @@ def _saved_or_shown(result: DataFrame, save_to: str | None) -> DataFrame | None:
     return result.write.parquet(save_to) if save_to else result
 
 
-def _group(name: str, positions: str | None) -> ReaderGroup | None:
-    return ReaderGroup(name, positions) if positions else None
+def _records(name: str, positions: str | None, progress_log: str | None) -> dict:
+    """The arguments that make a job record its positions and log its batches, as far as that is asked for."""
+    return {
+        "group": ReaderGroup(name, positions) if positions else None,
+        "progress": ProgressLog(name, progress_log) if progress_log else None,
+    }
+
+
+def _rules(texts: Sequence[str]) -> dict[str, Column]:
+    return {name: F.expr(condition) for name, condition in (text.split("=", 1) for text in texts)}
 
 
 @command
@@ -107,6 +146,12 @@ def _publish(spark, csv, sink, report):
     publish.publish_history(spark, csv, sink, publish.PublishReport(report))
 
 
+@command
+def _publish_export(spark, exports, sink, report, single_line):
+    """Publish a CSV export of any columns to a topic, under the names in its header."""
+    publish.publish_export(spark, exports, sink, publish.PublishReport(report), not single_line)
+
+
 @command
 def _republish(spark, lake, sink, hours):
     """Replay the lake onto a topic."""
@@ -120,44 +165,81 @@ def _load_history(spark, csv, output):
 
 
 @command
-def _rule_alerts(spark, source, sink, threshold, once, positions, settings):
+def _rule_alerts(spark, source, sink, threshold, once, positions, progress_log, settings):
     """Raise an alert for every large amount."""
-    if once and positions:
-        raise ValueError("--once cannot record positions")
+    if once and (positions or progress_log):
+        raise ValueError("--once cannot record positions or log its batches")
     if once:
         return screening_jobs.start_first_time_alerts(spark, source, sink, settings, threshold)
-    return screening_jobs.start_rule_alerts(spark, source, sink, settings, threshold, _group("rule", positions))
+    records = _records("rule", positions, progress_log)
+    return screening_jobs.start_rule_alerts(spark, source, sink, settings, threshold, **records)
+
+
+@command
+def _audit_memory(spark, source, checkpoint, save_to):
+    """List the transactions that rule-alerts --once remembers, beside their alerts on the topic it wrote."""
+    return _saved_or_shown(audit_memory(spark, checkpoint, source), save_to)
 
 
 @command
 def _custom_alerts(spark, source, sink, rule, settings):
     """Raise alerts by your own SQL conditions on tx_time, v1 .. v28 and amount."""
-    rules = {name: F.expr(condition) for name, condition in (text.split("=", 1) for text in rule)}
-    return screening_jobs.start_named_rule_alerts(spark, source, sink, rules, settings)
+    return screening_jobs.start_named_rule_alerts(spark, source, sink, _rules(rule), settings)
+
+
+@command
+def _field_alerts(spark, source, sink, field, rule, settings):
+    """Raise alerts by your own SQL conditions on fields at any path of a message."""
+    return custom_jobs.start_field_rule_alerts(spark, source, sink, _rules(rule), settings, dict(field))
+
+
+@command
+def _scorer_alerts(spark, source, sink, scorer, columns, alert_when, output, settings):
+    """Raise alerts by your own scorer, and set aside the messages on which it raises an error."""
+    guarded, condition = GuardedScorer(scorer, columns), F.expr(alert_when)
+    return custom_jobs.start_guarded_scorer_alerts(spark, source, sink, guarded, condition, output, settings)
+
+
+@command
+def _map_records(spark, source, function, columns, output, settings):
+    """Append the rows that your own function makes of each message to a table."""
+    return custom_jobs.start_record_map(spark, source, function, columns, output, settings)
 
 
 @command
-def _model_alerts(spark, source, sink, model, echo, positions, settings):
+def _model_alerts(spark, source, sink, model, echo, positions, progress_log, settings):
     """Raise an alert for every message that the saved model flags."""
-    return screening_jobs.start_model_alerts(spark, source, sink, model, settings, echo, _group("model", positions))
+    records = _records("model", positions, progress_log)
+    return screening_jobs.start_model_alerts(spark, source, sink, model, settings, echo, **records)
 
 
 @command
-def _archive(spark, source, bucket, file_format, keep_unlabelled, echo, positions, settings):
+def _pipeline_alerts(spark, source, sink, pipeline, scores, settings):
+    """Raise an alert wherever a model of any kind, saved by MLlib, predicts fraud."""
+    return custom_jobs.start_classifier_alerts(spark, source, sink, pipeline, settings, scores)
+
+
+@command
+def _archive(spark, source, bucket, file_format, keep_unlabelled, echo, positions, progress_log, settings):
     """Archive a topic to an hourly lake."""
-    archive = Archive(bucket, file_format)
-    return start_archive(
-        spark, source, archive, settings, None if keep_unlabelled else 0, echo, _group("archive", positions)
-    )
+    archive, records = Archive(bucket, file_format), _records("archive", positions, progress_log)
+    return start_archive(spark, source, archive, settings, None if keep_unlabelled else 0, echo, **records)
 
 
 @command
-def _screen(spark, source, sink, bucket, model, threshold, positions, settings):
+def _screen(spark, source, sink, bucket, model, threshold, positions, progress_log, settings):
     """Run the rule, model and archive jobs side by side."""
-    deployment = system.Deployment(source, sink, Archive(bucket), settings, positions)
+    deployment = system.Deployment(source, sink, Archive(bucket), settings, positions, progress_log)
     return system.start_screening(spark, deployment, model, threshold)
 
 
+@command
+def _throughput(spark, logs, period, save_to):
+    """Show the messages, output and time of the rule, model and archive jobs, from their logs."""
+    entries = union_all(ProgressLog(name, logs).batches(spark).read() for name in system.SCREENING_JOBS)
+    return _saved_or_shown(throughput(entries, period), save_to)
+
+
 @command
 def _backlog(spark, source, sink, bucket, positions, checkpoint, save_to):
     """Show what the rule, model and archive jobs have yet to read, whether or not they are running."""
@@ -242,6 +324,18 @@ def _promote(spark, lake, model, max_rows, hours):
     train.retrain_and_promote(read_lake(spark, lake, hours), model, replace(train.SAMPLED, max_rows=max_rows))
 
 
+@command
+def _train_pipeline(spark, lake, pipeline, stage):
+    """Train your own stages with scaler and forest on a lake or typed table, and save them as one pipeline."""
+    train.train_pipeline(spark, lake, pipeline, [make() for make in stage])
+
+
+@command
+def _train_baseline(spark, lake, pipeline):
+    """Train a logistic regression on a lake or typed table, and save it as a pipeline."""
+    train.train_baseline(spark, lake, pipeline)
+
+
 @command
 def _import_model(spark, scalers, trees, name, model):
     """Save a model that was fitted elsewhere, so that the jobs can load it."""
@@ -266,6 +360,12 @@ def _load_exports(spark, exports, output):
     export_jobs.load_exports(spark, exports, export_jobs.LoadedExports(output))
 
 
+@command
+def _load_inferred(spark, exports, output, single_line):
+    """Load CSV files with text and number columns into one table, inferring the types from all rows."""
+    export_jobs.load_inferred(spark, exports, output, not single_line)
+
+
 @command
 def _train_on_export(spark, exports, model):
     """Train the small forest on every column of a CSV export but Time and Class."""
@@ -284,6 +384,13 @@ def _correct_labels(spark, lake, labels, hours):
     lake_jobs.correct_labels(spark, lake, labels, hours)
 
 
+@command
+def _recover_rejects(spark, bucket, repair, keep_unlabelled, hours):
+    """Pass the archive's rejects through a repair, and move those that now fit to the lake."""
+    archive, unlabelled_class = Archive(bucket), None if keep_unlabelled else 0
+    recovery.recover_rejects(spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class)
+
+
 @command
 def _create_training_table(spark, csv, output):
     """Start a table with one labelled row per transaction from the CSV history."""

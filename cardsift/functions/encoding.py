@@ -4,6 +4,9 @@
 cast to text is already a JSON number, or one of the three bare words, and parses back unchanged.
 """
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,23 @@ def encode_transaction(missing: str = "null") -> Column:
     return F.expr(f"concat({', '.join(pieces)}, '}}')")
 
 
+def encode_fields(types: Mapping[str, str]) -> Column:
+    """The texts in the array ``fields`` as a JSON object with these keys, in order. A null becomes a bare NaN.
+
+    An ``integer`` keeps all its digits, a ``double`` its value, and a ``string`` every character.
+    """
+    spellings = {
+        "integer": r"regexp_replace({}, r'\A\+?(-?)0*(?=[0-9])', '$1')",
+        "double": "CAST(CAST({} AS DOUBLE) AS STRING)",
+        "string": "nvl2({0}, btrim(to_json(array({0})), '[]'), NULL)",
+    }
+    pieces = []
+    for place, (key, value_type) in enumerate(types.items()):
+        value = spellings[value_type].format(f"fields[{place}]")
+        pieces += F.lit(f"{', ' if place else '{'}{json.dumps(key)}: "), F.expr(f"coalesce({value}, 'NaN')")
+    return F.concat(*pieces, F.lit("}"))
+
+
 def flag_as_fraud(record: Column) -> Column:
     """A record that has at least one key, with ``"is_fraud": true`` added as its last key.
 

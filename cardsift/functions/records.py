@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.schema import COLUMN_OF_KEY, FRAUD_FLAG, MESSAGE_KEYS
 
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxNestingDepth', '2147483647', 'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'malformed')"""
 
@@ -97,10 +97,10 @@ def record_fields() -> Column:
     """
 
     def entries(text: str) -> str:
-        return f"map_entries(from_json({_tokenized(text)}, 'map<string, string>', {_STRICT_JSON}))"
+        return f"map_entries(from_json({_tokenized(text)}, 'map<string, string>', {STRICT_JSON}))"
 
     def field(name: str, value: str) -> str:
-        return struct_of({"field_name": f"substr({name}, 2)", "value_type": _token_type(value)})
+        return struct_of({"field_name": f"substr({name}, 2)", "value_type": token_type(value)})
 
     short = f"transform({entries('payload')}, entry -> {field('entry.key', 'entry.value')})"
     long = let(
@@ -114,14 +114,18 @@ def _tokenized(text: str) -> str:
     return f"""regexp_replace({text}, r'(?s){_QUOTED}|{_BARE}', '"$2:$1"')"""
 
 
-def _token_number(token: str) -> str:
+# SQL for the ``payload`` of a record with every key and scalar as a token.
+RECORD_TOKENS = _tokenized(_SHORT_KEYS)
+
+
+def token_number(token: str) -> str:
     return f"try_cast(substring_index({token}, ':', 1) AS DOUBLE)"
 
 
-def _token_type(token: str) -> str:
+def token_type(token: str) -> str:
     return f"""CASE substr({token}, 1, 1)
         WHEN ':' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE {_number_type(_token_number(token))} END"""
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE {_number_type(token_number(token))} END"""
 
 
 def _number_type(number: str) -> str:
@@ -141,12 +145,12 @@ def _parse(keys: Sequence[str], unlabelled_class: int | None) -> str:
         return struct_of(fields)
 
     values = f"array({', '.join(f'tokens.`:{key}`' for key in keys)})"
-    offender = f"if(key != 'Class' AND token != 'null:' AND {_token_number('token')} IS NULL, key, NULL)"
+    offender = f"if(key != 'Class' AND token != 'null:' AND {token_number('token')} IS NULL, key, NULL)"
     offenders = f"zip_with(array({', '.join(map(repr, keys))}), {values}, (key, token) -> {offender})"
     from_tokens = let(
         {
             "tokens": _tokens(keys),
-            "numbers": f"transform({values}, token -> {_token_number('token')})",
+            "numbers": f"transform({values}, token -> {token_number('token')})",
             "offenders": f"filter({offenders}, key -> key IS NOT NULL)",
         },
         columns(
@@ -165,7 +169,7 @@ def _parse(keys: Sequence[str], unlabelled_class: int | None) -> str:
         class_token="CAST(NULL AS STRING)",
     )
     schema = ", ".join([*(f"{key} double" for key in keys), f"{FRAUD_FLAG} boolean", "malformed string"])
-    plain = f"from_json(payload, '{schema}', {_STRICT_JSON})"
+    plain = f"from_json(payload, '{schema}', {STRICT_JSON})"
     return let({"plain": plain}, f"if({_IS_PLAIN}, {from_plain}, {from_tokens})")
 
 
@@ -176,10 +180,10 @@ def _tokens(keys: Sequence[str]) -> str:
     forge the ``end`` that the second item must have, and any text after its object is noticed.
     """
     fields = ", ".join(f"`:{key}` string" for key in sorted({*keys, "Class", FRAUD_FLAG}))
-    text = f"""concat('{{"items":[', {_tokenized(_SHORT_KEYS)}, ',{{"end":""}}]}}')"""
+    text = f"""concat('{{"items":[', {RECORD_TOKENS}, ',{{"end":""}}]}}')"""
     schema = f"items array<struct<{fields}, `end` string>>, malformed string"
     return let(
-        {"list": f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {_STRICT_JSON}), NULL)"},
+        {"list": f"if(is_valid_utf8(payload), from_json({text}, '{schema}', {STRICT_JSON}), NULL)"},
         """if(list.malformed IS NULL AND size(list.items) = 2 AND get(list.items, 1).`end` IS NOT NULL,
             get(list.items, 0), NULL)""",
     )
@@ -192,7 +196,7 @@ def _class_fields(number: str, token: str, is_record: str, mistyped: str, unlabe
         WHEN {token} RLIKE r'{_INTEGER_STRING_TOKEN}' THEN try_cast(substr({token}, 2) AS INT) END"""
     return {
         "class_number": number,
-        "class_type": f"if({absent}, 'absent', coalesce({_number_type(number)}, {_token_type(token)}))",
+        "class_type": f"if({absent}, 'absent', coalesce({_number_type(number)}, {token_type(token)}))",
         "tx_class": f"if({absent}, {'NULL' if unlabelled is None else int(unlabelled)}, {converted})",
         "is_typed": f"size({mistyped}) = 0 AND ({absent} OR {converted} IS NOT NULL)",
     }

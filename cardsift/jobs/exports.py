@@ -16,10 +16,11 @@ from cardsift.operators.history import LINE_ID
 from cardsift.operators.scoring import fraud_probability, is_flagged
 from cardsift.operators.training import FULL, Recipe, fit_forest
 from cardsift.schema import COLUMN_OF_KEY, MESSAGE_KEYS
-from cardsift.sources.folders import replace_table
+from cardsift.sources.csv_tables import open_csv_table
 from cardsift.sources.lines import read_text_lines
 from cardsift.sources.models import SavedModel
 from cardsift.sources.storage import Path, require, require_apart
+from cardsift.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,18 @@ def load_exports(spark: SparkSession, folder: str, target: LoadedExports) -> Non
     replace_table(exports.differences(MESSAGE_KEYS), root, "files")
 
 
+def load_inferred(spark: SparkSession, folder: str, target: str, multi_line: bool = True) -> DataFrame:
+    """Load files with text and number columns into the table ``rows`` below ``target``, and return that table.
+
+    Each column has the narrowest type that holds its values in all files (see ``open_csv_table``). Rows with a
+    wrong number of fields go to ``bad_lines``. Both tables replace those of an earlier load.
+    """
+    require_apart(spark, folder, target)
+    table, root = open_csv_table(spark, folder, multi_line), Path(spark, target)
+    replace_table(table.bad_rows(), root, "bad_lines")
+    return replace_table(table.typed_rows(), root, "rows")
+
+
 def train_on_export(spark: SparkSession, location: str, model: SavedModel, recipe: Recipe = FULL) -> Training:
     """Fit a model on every column of an export but ``Time`` and ``Class``, and save it with their names.
 

@@ -1,7 +1,8 @@
 """Jobs that maintain the lake. All but the correction of labels write beside their input.
 
 Their results are plain folders of Parquet files, one per hour. A run replaces just the hours in its
-range, each as a whole, so any of these jobs can be stopped and run again.
+range, each as a whole, so any of these jobs can be stopped and run again. Hours may differ in their further
+columns: a job keeps every column that it finds, with its name and type.
 """
 
 import logging
@@ -10,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import collect_small, materialize
+from cardsift.frames import broadcast_if_small, collect_small, materialize
+from cardsift.functions.columns import content_hash
 from cardsift.functions.lines import parse_old_lake_lines
 from cardsift.functions.numbers import is_labelled
 from cardsift.operators.lake_reports import row_hash
@@ -23,10 +25,14 @@ from cardsift.sources.lake import (
     ROWS_PER_FILE,
     TRANSACTIONS_FOLDER,
     Hours,
+    by_hour,
+    file_name,
+    hour_files,
     hour_sizes,
     in_files,
     read_lake,
     read_old_lake_lines,
+    read_whole_lake,
     replace_hours,
 )
 from cardsift.sources.models import ModelSource
@@ -34,10 +40,7 @@ from cardsift.sources.storage import Path, require, require_apart
 
 log = logging.getLogger(__name__)
 
-
-def _by_hour(rows: DataFrame) -> DataFrame:
-    """Gather each hour's rows for writing; Spark shares an outsized hour among several tasks."""
-    return rows.hint("rebalance", "ingest_hour")
+_COPY_SALTS = 256
 
 
 def _require_equal(expected: Mapping, written: Mapping, target: str) -> None:
@@ -46,11 +49,15 @@ def _require_equal(expected: Mapping, written: Mapping, target: str) -> None:
         raise RuntimeError(f"{len(wrong)} hours of {target} differ from their source, first {wrong[0]}")
 
 
-def _hour_digests(rows: DataFrame) -> dict[str, str]:
-    """Per hour, its row count and a checksum that does not depend on the order of the rows."""
-    checksum = F.sum(row_hash(TRANSACTION).cast("decimal(38, 0)"))
-    digests = rows.groupBy("ingest_hour").agg(F.concat_ws(":", F.count("*"), checksum))
-    return dict(collect_small(digests, "hours"))
+def _checksum(rows: DataFrame) -> Column:
+    """Aggregate: a checksum over every column that does not depend on the order of the rows."""
+    return F.sum(content_hash(rows).cast("decimal(38, 0)")).alias("checksum")
+
+
+def _hour_digests(rows: DataFrame) -> dict[str, tuple]:
+    """Each hour's row count and checksum."""
+    digests = collect_small(rows.groupBy("ingest_hour").agg(F.count("*"), _checksum(rows)), "hours")
+    return {hour: (size, checksum) for hour, size, checksum in digests}
 
 
 def copy_lake(spark: SparkSession, lake: str, bucket: str, hours: Hours = ALL_HOURS) -> str:
@@ -58,13 +65,13 @@ def copy_lake(spark: SparkSession, lake: str, bucket: str, hours: Hours = ALL_HO
 
     For an ``s3a://`` bucket, endpoint and keys come from the environment (see ``object_store``).
     Only hours in which the copy differs are written, without a shuffle. They are read back and
-    compared with the source before they count.
+    compared with the source, over all columns, before they count.
     """
     copy = f"{bucket.rstrip('/')}/{TRANSACTIONS_FOLDER}"
     require_apart(spark, lake, copy)
-    rows = read_lake(spark, lake, hours)
+    rows = read_whole_lake(spark, lake, hours)
     digests = _hour_digests(rows)
-    copied = _hour_digests(read_lake(spark, copy, hours)) if Path(spark, copy).exists() else {}
+    copied = _hour_digests(read_whole_lake(spark, copy, hours)) if Path(spark, copy).exists() else {}
     unchanged = {hour for hour, digest in digests.items() if copied.get(hour) == digest}
     changed = {hour: digest for hour, digest in digests.items() if hour not in unchanged}
     replace_hours(
@@ -80,25 +87,25 @@ def copy_lake(spark: SparkSession, lake: str, bucket: str, hours: Hours = ALL_HO
 def compact_lake(
     spark: SparkSession, lake: str, target: str, hours: Hours = ALL_HOURS, rows_per_file: int = ROWS_PER_FILE
 ) -> dict[str, int]:
-    """Rewrite each hour as few, large files, checking its row count first; return its number of old files."""
+    """Rewrite each hour as few, large files, checking all its cells first; return its number of old files."""
     require_apart(spark, lake, target)
-    rows = read_lake(spark, lake, hours, name_files=True)
-    per_file = rows.groupBy("ingest_hour", "file_name").count()
-    old = collect_small(per_file.groupBy("ingest_hour").agg(F.sum("count"), F.count("*")), "hours")
-    sizes = {hour: size for hour, size, _ in old}
+    rows = read_whole_lake(spark, lake, hours)
+    per_file = rows.groupBy("ingest_hour", file_name(rows)).agg(F.count("*").alias("rows"), _checksum(rows))
+    old = collect_small(per_file.groupBy("ingest_hour").agg(F.sum("rows"), F.sum("checksum"), F.count("*")), "hours")
+    digests = {hour: (size, checksum) for hour, size, checksum, _ in old}
     replace_hours(
-        in_files(rows.drop("file_name"), sizes, rows_per_file),
+        in_files(rows, {hour: size for hour, size, _, _ in old}, rows_per_file),
         target,
         hours.covers,
-        audit=lambda written: _require_equal(sizes, hour_sizes(written), target),
+        audit=lambda written: _require_equal(digests, _hour_digests(written), target),
     )
-    return {hour: files for hour, _, files in old}
+    return {hour: files for hour, _, _, files in old}
 
 
 def deduplicate_lake(spark: SparkSession, lake: str, target: str) -> None:
     """Write a lake with one row per transaction and its ``copy_count``, in place of any earlier result."""
     require_apart(spark, lake, target)
-    replace_hours(_by_hour(deduplicate(read_lake(spark, lake))), target)
+    replace_hours(by_hour(deduplicate(read_whole_lake(spark, lake))), target)
 
 
 def migrate_text_lake(spark: SparkSession, old_lake: str, target: str, rejects: str, hours: Hours = ALL_HOURS) -> None:
@@ -113,7 +120,7 @@ def migrate_text_lake(spark: SparkSession, old_lake: str, target: str, rejects:
         target: lines.where(converts).drop("line"),
     }.items():
         require_apart(spark, old_lake, location)
-        replace_hours(_by_hour(rows), location, hours.covers)
+        replace_hours(by_hour(rows), location, hours.covers)
 
 
 def backfill_alerts(spark: SparkSession, lake: str, model: ModelSource, target: str, hours: Hours = ALL_HOURS) -> None:
@@ -122,13 +129,20 @@ def backfill_alerts(spark: SparkSession, lake: str, model: ModelSource, target:
     They replace all earlier alerts of those hours, also where the model now finds none.
     """
     require_apart(spark, lake, target)
-    scored = with_probability(read_lake(spark, lake, hours, name_files=True), model.load(spark))
-    replace_hours(_by_hour(scored.where(is_flagged())), target, hours.covers)
+    rows = read_whole_lake(spark, lake, hours)
+    scored = with_probability(rows.withColumn("file_name", file_name(rows)), model.load(spark))
+    replace_hours(by_hour(scored.where(is_flagged())), target, hours.covers)
+
 
+def _match_keys() -> list[Column]:
+    """A transaction as a 64-bit ``hash``, and as a join key under which null equals null and NaN equals NaN."""
+    return [row_hash(IDENTITY).alias("hash"), F.struct(*IDENTITY).alias("transaction")]
 
-def _transaction() -> Column:
-    """A join key under which null equals null and NaN equals NaN."""
-    return F.struct(*IDENTITY).alias("transaction")
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Each stored ``row`` with its keys, and a ``salt`` that parts the copies of one transaction."""
+    salt = (F.col("_metadata.row_index") % _COPY_SALTS).alias("salt")
+    return rows.select(F.struct("*").alias("row"), "ingest_hour", "tx_class", *_match_keys(), salt)
 
 
 def correct_labels(spark: SparkSession, lake: str, labels: str, hours: Hours = ALL_HOURS) -> dict[str, int]:
@@ -136,28 +150,38 @@ def correct_labels(spark: SparkSession, lake: str, labels: str, hours: Hours = A
 
     ``labels`` is a Parquet table of transactions; those of class 0 or 1 count, and 1 wins over 0. A
     corrected row keeps the class it was archived with as ``previous_class``. Hours in which no class
-    changes are not touched. Leave out the hours that the archive is still writing to.
+    changes are not touched: a join on hashes finds the others, and only those are matched in full. If rows
+    are appended to such an hour meanwhile, the job fails before it replaces that hour.
     """
     recover(require(spark, lake, "lake"))
-    confirmed = read_lake(spark, labels).where(is_labelled()).groupBy(_transaction())
-    confirmed = materialize(confirmed.agg(F.max("tx_class").alias("confirmed")), "labels")
-    rows = read_lake(spark, lake, hours)
-    new_class, first_class = F.coalesce("confirmed", "tx_class"), F.coalesce("previous_class", "tx_class")
-    labelled = rows.select("*", _transaction()).join(confirmed, "transaction", "left")
-    changes = hour_sizes(
-        labelled.where(F.col("confirmed").isNotNull() & ~F.col("confirmed").eqNullSafe(F.col("tx_class")))
+    confirmed = read_lake(spark, labels).where(is_labelled()).groupBy(*_match_keys())
+    confirmed = confirmed.agg(F.max("tx_class").alias("confirmed"))
+    differs = F.col("confirmed").isNotNull() & ~F.col("confirmed").eqNullSafe(F.col("tx_class"))
+    sightings = _keyed(read_lake(spark, lake, hours)).select("hash", "salt", "ingest_hour", "tx_class").distinct()
+    suspects = materialize(sightings.join(confirmed, "hash").where(differs), "label-changes")
+    suspect_hours = sorted(hour_sizes(suspects))
+    if not suspect_hours:
+        return {}
+
+    files = hour_files(spark, lake, suspect_hours)
+    rows = read_whole_lake(spark, lake, Hours(suspect_hours[0], suspect_hours[-1]))
+    matches = broadcast_if_small(suspects.drop("ingest_hour", "tx_class").distinct())
+    labelled = _keyed(rows.where(F.col("ingest_hour").isin(suspect_hours)))
+    labelled = labelled.join(matches, ["hash", "salt", "transaction"], "left")
+    changes = hour_sizes(labelled.where(differs))
+    affected, new_class = F.col("ingest_hour").isin(list(changes)), F.coalesce("confirmed", "tx_class")
+    first_class = F.coalesce("row.previous_class", "tx_class") if "previous_class" in rows.columns else "tx_class"
+    row = F.col("row").withField("tx_class", new_class).withField("previous_class", F.nullif(first_class, new_class))
+
+    def other_cells(table: DataFrame) -> dict[str, tuple]:
+        return _hour_digests(table.where(affected).drop("tx_class", "previous_class"))
+
+    replace_hours(
+        by_hour(labelled.where(affected).select(row.alias("row")).select("row.*")),
+        lake,
+        changes.__contains__,
+        audit=lambda written: _require_equal(other_cells(rows), other_cells(written), lake),
+        files_read=files,
     )
-    if changes:
-        affected = F.col("ingest_hour").isin(list(changes))
-        sizes = hour_sizes(rows.where(affected))
-        corrected = labelled.where(affected).withColumns(
-            {"tx_class": new_class, "previous_class": F.nullif(first_class, new_class)}
-        )
-        replace_hours(
-            _by_hour(corrected.select(*rows.columns)),
-            lake,
-            changes.__contains__,
-            audit=lambda written: _require_equal(sizes, hour_sizes(written), lake),
-        )
     log.info("corrected %d classes in %d hours of %s", sum(changes.values()), len(changes), lake)
     return changes

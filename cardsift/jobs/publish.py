@@ -9,15 +9,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import local_table
-from cardsift.functions.encoding import encode_transaction
+from cardsift.frames import local_table, union_all
+from cardsift.functions.encoding import encode_fields, encode_transaction
 from cardsift.functions.headers import headers
 from cardsift.functions.lines import is_good_csv_line, parse_csv_lines
 from cardsift.operators.delivery import DELIVERY_SCHEMA
 from cardsift.operators.history import LINE_ID, good_rows
+from cardsift.sources.csv_tables import Layout, open_csv_table
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
-from cardsift.sources.tables import Batch, BatchTable, VersionedTable
+from cardsift.sources.storage import Path
+from cardsift.sources.tables import Batch, BatchTable, read_table, replace_partitions, replace_table
 from cardsift.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -29,9 +31,12 @@ class PublishReport:
 
     location: str
 
-    def unpublished_lines(self, spark: SparkSession) -> VersionedTable:
+    def unpublished_lines(self, spark: SparkSession) -> DataFrame:
         """The latest run's bad lines, with their text and status."""
-        return VersionedTable(spark, f"{self.location}/unpublished")
+        return spark.read.parquet(f"{self.location}/unpublished")
+
+    def replace_unpublished(self, lines: DataFrame) -> DataFrame:
+        return replace_table(lines, Path(lines.sparkSession, self.location), "unpublished")
 
     def failed_deliveries(self, spark: SparkSession) -> BatchTable:
         """One delivery report for each run that the topic did not accept."""
@@ -51,15 +56,33 @@ def publish_history(
     _deliver(good_rows(lines).select(payload, headers(file_name="file_name", line_no="line_no")), topic, report)
 
     # The lines are counted in this pass, because Kafka's writer does not report observed counts.
-    seen, bad_lines = Observation(), report.unpublished_lines(spark)
+    seen = Observation()
     not_good = lines.observe(seen, F.count("*").alias("lines")).where(~is_good_csv_line())
-    bad_lines.replace(parse_csv_lines(not_good).select(*LINE_ID, "status", "line"))
-    unpublished = bad_lines.read().count()
+    unpublished = report.replace_unpublished(parse_csv_lines(not_good).select(*LINE_ID, "status", "line")).count()
     published = seen.get["lines"] - unpublished
-    log.info("%d lines published; %d left out, see %s", published, unpublished, bad_lines.location)
+    log.info("%d lines published; %d left out, see %s", published, unpublished, report.location)
     return {"published": published, "unpublished": unpublished}
 
 
+def publish_export(
+    spark: SparkSession, location: str, topic: Topic, report: PublishReport, multi_line: bool = True
+) -> None:
+    """Publish each row of any CSV export as one message, with just the names in its file's header as keys.
+
+    A column is sent as numbers only if all its values in all files are numbers. Empty fields are sent as NaN, and
+    rows with a wrong number of fields are reported. A missing export raises before anything is sent.
+    """
+    table = open_csv_table(spark, location, multi_line)
+
+    def messages(layout: Layout) -> DataFrame:
+        payload = encode_fields({name: table.kinds[name].name for name in layout.header})
+        return layout.good_rows().select(payload.alias("payload"), headers(file_name="file_name"))
+
+    _deliver(union_all(map(messages, table.layouts)), topic, report)
+    unpublished = report.replace_unpublished(table.bad_rows()).count()
+    log.info("published %s; %d rows left out, see %s", location, unpublished, report.location)
+
+
 def republish_lake(
     spark: SparkSession, lake: str, topic: Topic, hours: Hours = ALL_HOURS, report: PublishReport | None = None
 ) -> None:
@@ -89,6 +112,5 @@ def load_history(spark: SparkSession, locations: str | Sequence[str], target: st
     """
     parsed = parse_csv_lines(open_history(spark, locations).lines)
     rows = parsed.withColumn("bad_line", F.when(F.col("status") != "ok", F.col("line"))).drop("line")
-    table = VersionedTable(spark, target)
-    table.replace(rows, "status")
-    return table.read()
+    replace_partitions(rows, target, "status")
+    return read_table(spark, target, rows.schema).select(*rows.columns)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from cardsift.sources.topics import Topic
 from cardsift.streaming.archive import Archive, start_archive
 from cardsift.streaming.feed import read_alert_feed, start_alert_feed
 from cardsift.streaming.groups import ReaderGroup
+from cardsift.streaming.progress import ProgressLog
 from cardsift.streaming.runtime import Job, StreamSettings
 from cardsift.streaming.screening import (
     start_latest_model_alerts,
@@ -40,7 +42,8 @@ SCREENING_JOBS = ("model", "rule", "archive")
 class Deployment:
     """The two topics, the archive and the saved progress that the screening jobs share.
 
-    If ``positions`` names a folder, each job records there how far it has read.
+    If ``positions`` names a folder, each job records there how far it has read; if ``progress_log`` does, each
+    job logs its micro-batches there.
     """
 
     transactions: Topic
@@ -48,10 +51,14 @@ class Deployment:
     archive: Archive
     settings: StreamSettings
     positions: str | None = None
+    progress_log: str | None = None
 
     def group(self, name: str) -> ReaderGroup | None:
         return ReaderGroup(name, self.positions) if self.positions else None
 
+    def progress(self, name: str) -> ProgressLog | None:
+        return ProgressLog(name, self.progress_log) if self.progress_log else None
+
 
 def start_screening(
     spark: SparkSession,
@@ -61,13 +68,15 @@ def start_screening(
     jobs: Sequence[str] = SCREENING_JOBS,
 ) -> Job:
     """Start the model, rule and archive jobs, or some of them. Each sees every message and keeps its own progress."""
-    source, sink, settings, group = deployment.transactions, deployment.alerts, deployment.settings, deployment.group
+    source, sink, settings = deployment.transactions, deployment.alerts, deployment.settings
     starters = {
-        "model": lambda: start_model_alerts(spark, source, sink, model, settings, group=group("model")),
-        "rule": lambda: start_rule_alerts(spark, source, sink, settings, threshold, group("rule")),
-        "archive": lambda: start_archive(spark, source, deployment.archive, settings, group=group("archive")),
+        "model": partial(start_model_alerts, spark, source, sink, model, settings),
+        "rule": partial(start_rule_alerts, spark, source, sink, settings, threshold),
+        "archive": partial(start_archive, spark, source, deployment.archive, settings),
     }
-    return Job.of(*(starters[name] for name in jobs))
+    return Job.of(
+        *(partial(starters[name], group=deployment.group(name), progress=deployment.progress(name)) for name in jobs)
+    )
 
 
 def job_backlogs(spark: SparkSession, deployment: Deployment) -> DataFrame:

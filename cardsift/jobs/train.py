@@ -4,26 +4,31 @@ Inputs and models may lie in an object store, whose endpoint and keys come from
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import cached, local_table
 from cardsift.functions.lines import parse_csv_lines
-from cardsift.functions.numbers import is_usable
+from cardsift.functions.numbers import is_fraud_label, is_usable
 from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
+from cardsift.operators.pipelines import Stage, as_examples, forest_pipeline, logistic_pipeline
 from cardsift.operators.sampling import Draw
-from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, kept_for_training
+from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, in_fixed_order, kept_for_training
 from cardsift.operators.transactions import merge_examples, training_examples
+from cardsift.schema import TRANSACTION_SCHEMA
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.models import SavedModel
-from cardsift.sources.tables import VersionedTable
+from cardsift.sources.pipelines import save_pipeline
+from cardsift.sources.storage import require
+from cardsift.sources.tables import merge_partitions, read_table, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +87,52 @@ def save_fit(spark: SparkSession, fit: Fit, rows: int, usable: int, model: Saved
     return Training(fit, rows - usable)
 
 
+@dataclass(frozen=True)
+class PipelineTraining:
+    """The pipeline that a job saved, the rows and frauds from which it learned, and the rows that it left out."""
+
+    model: PipelineModel
+    rows: int
+    frauds: int
+    unusable_rows: int
+
+
+def _fit_and_save(spark: SparkSession, table: str, location: str, build: Callable[[int], Pipeline]) -> PipelineTraining:
+    rows = read_lake(spark, table)
+    counts = F.count_if(is_usable()), F.count_if(is_usable() & is_fraud_label()), F.count("*")
+    usable, frauds, total = rows.agg(*counts).first()
+    if not usable:
+        raise ValueError(f"none of the {total} rows is usable; {location} is left as it was")
+    with cached(in_fixed_order(as_examples(usable_rows(rows)), usable)) as examples:
+        model = build(usable).fit(examples)
+    save_pipeline(spark, model, location)
+    log.info("saved a pipeline of %d rows (%d frauds); %d were not usable", usable, frauds, total - usable)
+    return PipelineTraining(model, usable, frauds, total - usable)
+
+
+def train_pipeline(
+    spark: SparkSession,
+    table: str,
+    location: str,
+    stages: Sequence[Stage],
+    features: Sequence[str] | None = None,
+    recipe: Recipe = FULL,
+) -> PipelineTraining:
+    """Fit the caller's stages, learning or fixed, with scaler and forest as one pipeline, and save it.
+
+    ``table`` is a lake or any Parquet table of typed transactions, of which every usable row counts. The forest
+    learns from the usual features and what the stages add, unless ``features`` names the columns.
+    """
+    if recipe.balanced or recipe.max_rows:
+        raise ValueError("a pipeline learns from all rows, with equal weights")
+    return _fit_and_save(spark, table, location, lambda _: forest_pipeline(stages, recipe, features))
+
+
+def train_baseline(spark: SparkSession, table: str, location: str) -> PipelineTraining:
+    """Fit z-scores and a logistic regression on a table's usable rows, and save them as one pipeline."""
+    return _fit_and_save(spark, table, location, logistic_pipeline)
+
+
 @dataclass(frozen=True)
 class Promotion:
     """How a newly fitted model did against the served one, by average precision on the last day."""
@@ -130,18 +181,19 @@ def retrain_and_promote(lake_rows: DataFrame, served: SavedModel, recipe: Recipe
 def create_training_table(history: DataFrame, location: str) -> None:
     """Start a table with one labelled row per transaction, from the typed history."""
     examples = merge_examples(training_examples(history, "history"))
-    VersionedTable(history.sparkSession, location).replace(examples.hint("rebalance", "tx_day"), "tx_day")
+    replace_partitions(examples.hint("rebalance", "tx_day"), location, "tx_day")
 
 
 def merge_into_training_table(spark: SparkSession, lake: str, location: str, hours: Hours = ALL_HOURS) -> None:
     """Insert the new transactions of the archived ``hours`` and update the known ones.
 
-    Hours may be merged in any order and more than once. Until the merge is complete, readers see
-    the table as it was.
+    Hours may be merged in any order and more than once. After a stop, each day of transactions is as it was or
+    wholly merged, and a rerun does the rest.
     """
     changes = merge_examples(training_examples(read_lake(spark, lake, hours), "lake"))
-    VersionedTable(spark, location).upsert(changes, "tx_day", merge_examples)
+    merge_partitions(changes, location, "tx_day", merge_examples)
 
 
 def read_training_table(spark: SparkSession, location: str) -> DataFrame:
-    return VersionedTable(spark, location).read().drop("tx_day")
+    schema = f"{TRANSACTION_SCHEMA}, origin string, last_hour string, tx_day int"
+    return read_table(spark, require(spark, location, "training table").location, schema).drop("tx_day")

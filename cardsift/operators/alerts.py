@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.encoding import flag_as_fraud
+from cardsift.functions.fields import open_records
 from cardsift.functions.headers import header, headers
 from cardsift.functions.numbers import exceeds
 from cardsift.functions.records import decode, may_exceed
@@ -53,9 +54,11 @@ def as_rule_alerts(messages: DataFrame) -> DataFrame:
     return messages.select("payload", alert_headers(F.lit("rule")))
 
 
-def as_model_alerts(scored: DataFrame, model_name: str, **extra: str | Column) -> DataFrame:
-    """The flagged ones among scored messages, as alerts with ``is_fraud`` set."""
-    return scored.where(is_flagged()).select(
+def as_model_alerts(
+    scored: DataFrame, model_name: str, flagged: Column | None = None, **extra: str | Column
+) -> DataFrame:
+    """The ``flagged`` ones among scored messages, by default by their probability, as alerts with ``is_fraud`` set."""
+    return scored.where(is_flagged() if flagged is None else flagged).select(
         flag_as_fraud(F.col("payload")).alias("payload"),
         alert_headers(
             F.lit("model"),
@@ -104,8 +107,6 @@ def named_rule_alerts(messages: DataFrame, rules: Mapping[str, Column]) -> DataF
     A rule is a boolean column over ``tx_time``, ``v1`` .. ``v28`` and ``amount``. These are null
     unless the key holds a number other than NaN, so a comparison with such a key never holds.
     """
-    if not rules:
-        raise ValueError("give at least one rule")
     records = decode(messages, NUMBER_KEYS).where("is_record")
     comparable = records.selectExpr(
         *messages.columns, *(f"nanvl({column}, NULL) AS {column}" for column in IDENTITY)
@@ -113,6 +114,17 @@ def named_rule_alerts(messages: DataFrame, rules: Mapping[str, Column]) -> DataF
     return _per_match(comparable, rules).select("payload", alert_headers(F.col("detector")))
 
 
+def field_rule_alerts(messages: DataFrame, rules: Mapping[str, Column], details: Mapping[str, Column]) -> DataFrame:
+    """One alert for each record and each rule that it meets, with the ``details`` as further headers.
+
+    Both are columns over ``Field`` values, which may name any key at any depth. A rule may use a detail by its name.
+    """
+    matches = _per_match(open_records(messages).withColumns(dict(details)), rules)
+    return matches.select("payload", alert_headers(F.col("detector"), **details))
+
+
 def _per_match(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    if not conditions:
+        raise ValueError("give at least one rule")
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
     return rows.withColumn("detector", F.explode(names)).where(F.col("detector").isNotNull())

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import array_of, double_literal, is_scorable, label_at
@@ -128,20 +128,26 @@ def score_with_each(
     return scored.select(*keep, F.inline(F.array(*pairs)))
 
 
+def shared_resource(spark: SparkSession, resource: Any) -> Callable[[], Any]:
+    """Broadcast a scorer's resource, unless it is too large, and return the function by which a task loads it."""
+    packed = cloudpickle.dumps(resource)
+    if len(packed) > MAX_RESOURCE_BYTES:
+        raise ValueError(f"a scorer's resource may have at most {MAX_RESOURCE_BYTES} bytes")
+    shared = spark.sparkContext.broadcast(packed)
+    return lambda: pickle.loads(shared.value)
+
+
 def score_with_custom(rows: DataFrame, scorer: Scorer, resource: Any, schema: str) -> DataFrame:
     """Add the columns ``schema`` that the caller's scorer computes for the scorable rows.
 
     ``scorer(features, resource)`` gets a batch with the columns ``V1`` .. ``V28`` and ``Amount`` and
     returns one row for each of its rows. The resource is broadcast, and loaded once when a task starts.
     """
-    packed = cloudpickle.dumps(resource)
-    if len(packed) > MAX_RESOURCE_BYTES:
-        raise ValueError(f"a scorer's resource may have at most {MAX_RESOURCE_BYTES} bytes")
-    shared = rows.sparkSession.sparkContext.broadcast(packed)
+    load = shared_resource(rows.sparkSession, resource)
 
     @F.pandas_udf(schema)
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loaded = pickle.loads(shared.value)
+        loaded = load()
         for features in batches:
             yield scorer(features, loaded)
 

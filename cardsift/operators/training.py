@@ -124,19 +124,23 @@ def _constant_tree(fraud_share: float) -> Tree:
     return Tree(leaf, np.zeros(1), leaf, leaf, np.array([fraud_share]))
 
 
-def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recipe) -> tuple[Tree, ...]:
-    classifier = RandomForestClassifier(
+def random_forest(recipe: Recipe) -> RandomForestClassifier:
+    """MLlib's estimator for a recipe. It learns ``label`` from the vector ``features``."""
+    return RandomForestClassifier(
         numTrees=recipe.tree_count,
         maxDepth=recipe.max_depth,
         maxBins=recipe.bins,
         featureSubsetStrategy=recipe.features_per_split,
         impurity="gini",
         bootstrap=True,
-        weightCol="weight",
         minInstancesPerNode=recipe.least_leaf_rows,
         cacheNodeIds=recipe.max_depth > FULL.max_depth,
         seed=recipe.seed,
     )
+
+
+def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recipe) -> tuple[Tree, ...]:
+    classifier = random_forest(recipe).setWeightCol("weight")
     examples = rows.select(
         array_to_vector(features).alias("features"),
         F.col("label").alias("label", metadata=BINARY_LABEL),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.frames import union_all
+from cardsift.functions.columns import comparable, named
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_scorable, is_usable
 from cardsift.functions.records import decode
 from cardsift.operators.alerts import detector_of_alert, meets_amount_rule
@@ -30,15 +31,22 @@ def day_bucket() -> Column:
 
 
 def deduplicate(lake_rows: DataFrame) -> DataFrame:
-    """One row per transaction, in the hour of its first copy.
+    """One row per transaction, in the hour of its first copy, with its ``copy_count``. Earlier counts add up.
 
-    Fraud wins over other classes, because a copy without a label was archived as legitimate.
+    Fraud wins over other classes, because a copy without a label was archived as legitimate. All further columns
+    come from one copy in that hour: the least, taking the columns by name and values before nulls.
     """
-    return lake_rows.groupBy(*IDENTITY).agg(
+    settled = (*IDENTITY, "tx_class", "ingest_hour", "copy_count")
+    further = sorted((field for field in lake_rows.schema if field.name not in settled), key=lambda field: field.name)
+    order = (part for field in further for part in (named(field.name).isNull(), comparable(field)))
+    first = F.struct("ingest_hour", *(named(field.name) for field in further))
+    copies = F.coalesce("copy_count", F.lit(1)) if "copy_count" in lake_rows.columns else F.lit(1)
+    transactions = lake_rows.groupBy(*IDENTITY).agg(
         F.when(F.bool_or(is_fraud_label()), 1).otherwise(F.max("tx_class")).alias("tx_class"),
-        F.min("ingest_hour").alias("ingest_hour"),
-        F.count("*").alias("copy_count"),
+        F.min_by(first, F.struct("ingest_hour", *order)).alias("first"),
+        F.sum(copies).alias("copy_count"),
     )
+    return transactions.select(*IDENTITY, "tx_class", "first.*", "copy_count")
 
 
 def audit_training_rows(rows: DataFrame) -> DataFrame:

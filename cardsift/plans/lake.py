@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import local_table
+from cardsift.frames import local_table, materialize, union_all
 from cardsift.functions.headers import header
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_usable
 from cardsift.functions.records import decode
 from cardsift.functions.times import ingest_day
 from cardsift.jobs import lake as lake_jobs
 from cardsift.jobs.publish import republish_lake
+from cardsift.jobs.recovery import recover_rejects, unquote_numbers
 from cardsift.operators import lake_reports, quantiles
 from cardsift.plans.dataset import Dataset, Workspace
 from cardsift.schema import POSITION, TRANSACTION
@@ -42,6 +43,19 @@ def archive_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.rows(spark).select("ingest_hour", *TRANSACTION)
 
 
+def rejected_messages_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, recover the rejects whose numbers were only quoted, and tell what became of each reject."""
+    work = Workspace(spark, "recovery")
+    archive = work.archive
+    start_archive(spark, Dataset(spark, data_dir).transactions, archive, work.settings).wait()
+    first_rejected = materialize(archive.rejects(spark).select(*POSITION), "first-rejected")
+    recover_rejects(spark, archive.rejects_location, archive.lake_location, unquote_numbers)
+    recovered = archive.rows(spark).join(first_rejected, list(POSITION), "left_semi")
+    outcomes = {"recovered": recovered, "rejected": archive.rejects(spark).select(*POSITION)}
+    messages = union_all(rows.withColumn("status", F.lit(status)) for status, rows in outcomes.items())
+    return messages.select(*POSITION, "status", "ingest_hour", *TRANSACTION)
+
+
 def object_store_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the lake to a bucket, for which a folder stands in, and describe each hour of the copy."""
     copy = lake_jobs.copy_lake(spark, Dataset(spark, data_dir).lake, Workspace(spark, "copy").output)
@@ -60,7 +74,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake, and give each hour's files before and after beside its new totals."""
     target = Workspace(spark, "compaction").output
     old_files = lake_jobs.compact_lake(spark, Dataset(spark, data_dir).lake, target)
-    per_file = read_lake(spark, target, name_files=True).groupBy("ingest_hour", "file_name")
+    per_file = read_lake(spark, target).groupBy("ingest_hour", "_metadata.file_name")
     return (
         per_file.agg(
             F.count("*").alias("rows"),

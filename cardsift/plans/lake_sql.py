@@ -7,12 +7,13 @@ from cardsift.plans.shared_sql import (
     IDENTITY_LIST,
     MESSAGE_NAMES,
     NUMBER_TEXT,
+    NUMBER_TEXT,
     SCORABLE,
     SCORED_LAKE,
     TRANSACTIONS,
     feature_values,
 )
-from cardsift.schema import COMPONENTS, IDENTITY
+from cardsift.schema import COLUMN_OF_KEY, COMPONENTS, IDENTITY, NUMBER_KEYS
 from cardsift.sources.lake import ROWS_PER_FILE
 
 _HOUR = "'%Y-%m-%d--%H'"
@@ -42,6 +43,31 @@ SELECT lake.* EXCLUDE (file_name, tx_class), coalesce(confirmed, lake.tx_class)
 FROM lake_rows lake LEFT JOIN labels ON {_SAME_TRANSACTION}
 """
 
+_MENDED_NUMBERS = ", ".join(f"max(mended) FILTER (key = '{key}') AS {COLUMN_OF_KEY[key]}" for key in NUMBER_KEYS)
+
+RECOVERED_MESSAGES_SQL = f"""
+WITH {TRANSACTIONS},
+repairs AS (
+    SELECT *, if(kind = 'string' AND regexp_full_match(content, '{NUMBER_TEXT}'), CAST(content AS DOUBLE), number)
+        AS mended,
+        CASE WHEN mended IS NOT NULL THEN TRY_CAST(trunc(mended) AS INTEGER)
+            WHEN kind = 'boolean' THEN CAST(content = 'true' AS INTEGER)
+            WHEN kind = 'string' AND regexp_full_match(content, ' *[+-]?[0-9]+ *') THEN TRY_CAST(content AS INTEGER)
+        END AS whole
+    FROM fields WHERE key IN {MESSAGE_NAMES}
+),
+recovered AS (
+    SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {_MENDED_NUMBERS},
+        coalesce(max(whole) FILTER (key = 'Class'), 0) AS tx_class
+    FROM repairs GROUP BY partition_no, offset_no, sent_at
+    HAVING bool_and(if(key = 'Class', whole IS NOT NULL, mended IS NOT NULL OR kind = 'null'))
+)
+SELECT partition_no, offset_no, if(ingest_hour IS NULL, 'rejected', 'recovered') AS status,
+    recovered.* EXCLUDE (partition_no, offset_no)
+FROM (SELECT partition_no, offset_no FROM messages WHERE NOT is_typed)
+LEFT JOIN recovered USING (partition_no, offset_no)
+"""
+
 ARCHIVED_LINES_SQL = f"SELECT * EXCLUDE (partition_no, offset_no) FROM ({ARCHIVED_ROWS_SQL})"
 
 HOURLY_CELLS_SQL = f"""

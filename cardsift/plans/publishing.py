@@ -10,7 +10,8 @@ from cardsift.operators import delivery, history, messages
 from cardsift.plans.dataset import Dataset, Workspace
 from cardsift.schema import TRANSACTION, TRANSACTIONS_TOPIC
 from cardsift.sources.history import open_history
-from cardsift.sources.tables import VersionedTable
+from cardsift.sources.storage import Path
+from cardsift.sources.tables import replace_table
 
 
 def publish_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +63,8 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the messages that the rule, model and archive jobs each cannot use."""
-    table = VersionedTable(spark, Workspace(spark, "rejects").output)
-    table.replace(messages.rejected_messages(Dataset(spark, data_dir).transactions.read(spark)))
-    return table.read()
+    rejects = messages.rejected_messages(Dataset(spark, data_dir).transactions.read(spark))
+    return replace_table(rejects, Path(spark, Workspace(spark, "rejects").output), "rejects")
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,82 @@
-"""Writing to plain partitioned folders so that any reader sees each row once, whenever a job stops.
+"""Moving files into plain partitioned folders so that any reader sees each row once, whenever a job stops.
 
 New files are written below ``_staging`` and then moved into place; what they replace moves below
 ``_superseded``. Readers of Parquet folders skip both. Nothing is deleted: expire those two with a
-lifecycle rule. There is one writer at a time.
+lifecycle rule. One job at a time replaces folders, while another may go on appending.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from cardsift.sources.storage import Path
 
 FILE_PREFIX = "tx"
 
 
+class ChangedMeanwhile(RuntimeError):
+    """A folder gained files after they were read, so replacing it would lose rows."""
+
+
 def new_draft(root: Path) -> Path:
     return root / f"_staging/{uuid.uuid4().hex}"
 
 
+def retire(root: Path, name: str) -> None:
+    """Move a file or folder of ``root`` out of its readers' sight."""
+    (root / name).move_to(root / f"_superseded/{uuid.uuid4().hex}-{name.rpartition('/')[2]}")
+
+
+def data_files(folder: Path) -> list[str]:
+    return folder.glob("[^_.]*")
+
+
+def set_aside(root: Path) -> list[str]:
+    """The folders, relative to ``root``, that a stopped ``swap_in`` has taken out but not yet replaced."""
+    return [name for name in root.glob("_outgoing/*") if (root / f"_incoming/{name.partition('/')[2]}").exists()]
+
+
 def recover(root: Path) -> None:
-    """Put back any folder that a stopped ``swap_in`` had taken out but not yet replaced."""
-    for taken_out in root.glob("_swapping/*"):
-        name = taken_out.partition("/")[2]
-        home = root / name
-        (root / taken_out).move_to(root / f"_superseded/{uuid.uuid4().hex}/{name}" if home.exists() else home)
+    """Undo the swap in which ``swap_in`` was stopped, unless the new folder is in place already."""
+    for taken_out in set_aside(root):
+        old, home = root / taken_out, root / taken_out.partition("/")[2]
+        if home.exists():
+            # An appending job has made the folder anew.
+            for file in data_files(old):
+                (old / file).move_to(home / file)
+        else:
+            old.move_to(home)
+    for leftover in root.glob("{_outgoing,_incoming}/*"):
+        retire(root, leftover)
+
 
+def swap_in(root: Path, draft: Path, names: Iterable[str], files_read: Mapping[str, list[str]] | None = None) -> None:
+    """Replace the named folders of ``root`` by those of ``draft``. One that the draft lacks just goes.
 
-def swap_in(root: Path, draft: Path, names: Iterable[str]) -> None:
-    """Replace the named folders of ``root`` by those of ``draft``. One that the draft lacks just goes."""
+    A folder that no longer has just its ``files_read`` stays, and the job fails. They are compared once the
+    folder is out of any appender's reach.
+    """
     recover(root)
-    superseded = root / f"_superseded/{uuid.uuid4().hex}"
     for name in names:
         current, new = root / name, draft / name
         if not current.exists():
             new.move_to(current)
-        elif not new.exists():
-            current.move_to(superseded / name)
+            continue
+        incoming, outgoing, has_rows = root / f"_incoming/{name}", root / f"_outgoing/{name}", new.exists()
+        if has_rows:
+            new.move_to(incoming)
         else:
-            taken_out = root / f"_swapping/{name}"
-            current.move_to(taken_out)
-            new.move_to(current)
-            taken_out.move_to(superseded / name)
-
-
-def replace_table(rows: DataFrame, root: Path, name: str) -> None:
-    """Make ``rows`` the Parquet table in the folder ``name``."""
-    draft = new_draft(root)
-    rows.write.parquet((draft / name).location)
-    swap_in(root, draft, [name])
+            incoming.make_folder()
+        current.move_to(outgoing)
+        if current.exists() or (files_read and data_files(outgoing) != files_read[name]):
+            recover(root)
+            raise ChangedMeanwhile(f"{current.location} was appended to during the run and is unchanged; run again")
+        if has_rows:
+            incoming.move_to(current)
+        else:
+            retire(root, f"_incoming/{name}")
+        retire(root, f"_outgoing/{name}")
 
 
 def append_once(root: Path, batch_name: str, writer: DataFrameWriter) -> None:

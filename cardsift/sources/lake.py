@@ -2,18 +2,20 @@
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import collect_small, local_table
-from cardsift.schema import POSITION_SCHEMA, TRANSACTION_SCHEMA
-from cardsift.sources.folders import FILE_PREFIX, new_draft, recover, swap_in
+from cardsift.schema import POSITION_SCHEMA, TRANSACTION, TRANSACTION_SCHEMA
+from cardsift.sources.folders import FILE_PREFIX, append_once, data_files
 from cardsift.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
 from cardsift.sources.storage import Path, require
+from cardsift.sources.tables import Batch, replace_partitions
 
 # Where the archive puts transactions and rejected messages, below the bucket or root folder.
 TRANSACTIONS_FOLDER = "raw/transactions"
@@ -61,17 +63,51 @@ class Hours:
 ALL_HOURS = Hours()
 
 
+def _scan(reader: DataFrameReader, root: Path, hours: Hours) -> DataFrame:
+    """The rows of these hours. Of a lake, no other hour's files are even listed."""
+    folders = [] if hours == ALL_HOURS else root.glob("ingest_hour=*")
+    # Where no hour is wanted, any one serves to give the columns.
+    wanted = [folder for folder in folders if hours.covers(folder.partition("=")[2])] or folders[:1]
+    if wanted:
+        reader = reader.option("basePath", root.location)
+    return hours.select(reader.parquet(*[(root / folder).location for folder in wanted] or [root.location]))
+
+
 def read_lake(
     spark: SparkSession, location: str, hours: Hours = ALL_HOURS, name_files: bool = False, further: str = ""
 ) -> DataFrame:
-    """A lake written by the archive or by a maintenance job, or any Parquet table like it.
+    """The usual columns of a lake written by the archive or by a maintenance job, or of any Parquet table like it.
 
     With ``name_files``, ``file_name`` is the row's file, unless the table has recorded another.
     ``further`` declares columns beyond those of ``LAKE_SCHEMA``, as in ``copy_count bigint``.
     """
     schema = f"{further}, {LAKE_SCHEMA}" if further else LAKE_SCHEMA
-    rows = hours.select(spark.read.schema(schema).parquet(require(spark, location, "lake").location))
-    return rows.withColumn("file_name", F.coalesce("file_name", "_metadata.file_name")) if name_files else rows
+    rows = _scan(spark.read.schema(schema), require(spark, location, "lake"), hours)
+    return rows.withColumn("file_name", file_name(rows)) if name_files else rows
+
+
+def read_whole_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> DataFrame:
+    """Every column that any file of these hours stores; it is null in the rows of the other files.
+
+    That takes a pass over the files' footers. A name that is stored with two different types is an error.
+    """
+    try:
+        return _scan(spark.read.option("mergeSchema", "true"), require(spark, location, "lake"), hours)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_lake(spark, location, hours)
+
+
+def file_name(rows: DataFrame) -> Column:
+    """The file that a row was read from, unless the table has recorded another."""
+    return F.coalesce(*{"file_name"} & {*rows.columns}, "_metadata.file_name").alias("file_name")
+
+
+def hour_files(spark: SparkSession, location: str, hours: Iterable[str]) -> dict[str, list[str]]:
+    """The files of these hours' folders. List them before reading the rows that ``replace_hours`` is to replace."""
+    root = Path(spark, location)
+    return {f"ingest_hour={hour}": data_files(root / f"ingest_hour={hour}") for hour in hours}
 
 
 def hour_sizes(rows: DataFrame) -> dict[str, int]:
@@ -90,38 +126,40 @@ def in_files(rows: DataFrame, sizes: Mapping[str, int], rows_per_file: int = ROW
     plan = local_table(spark, zip(sizes, files, accumulate(files)), "hour string, files int, files_so_far int")
     busy_tasks = max(spark.sparkContext.defaultParallelism, 2 * math.ceil(sum(sizes.values()) / rows_per_file))
     return (
-        rows.withColumn("lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(F.broadcast(plan), F.col("ingest_hour").eqNullSafe(F.col("hour")))
+        rows.select(F.struct("*").alias("row"), F.xxhash64(F.spark_partition_id(), *TRANSACTION).alias("lot"))
+        .join(F.broadcast(plan), F.col("row.ingest_hour").eqNullSafe(F.col("hour")))
         .repartitionById(
             max(min(sum(files), busy_tasks), 1), (F.col("files_so_far") - F.pmod("lot", "files")).cast("int")
         )
-        .select(*rows.columns)
+        .select("row.*")
     )
 
 
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Gather each hour's rows for writing; Spark shares an outsized hour among several tasks."""
+    return rows.hint("rebalance", "ingest_hour")
+
+
+def append_hours(rows: DataFrame, location: str, batch: Batch, file_format: str = "parquet") -> None:
+    """Add rows to the folders of their hours, as few files and only once for this batch."""
+    writer = by_hour(rows).write.format(file_format).partitionBy("ingest_hour")
+    writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE[file_format])
+    append_once(Path(rows.sparkSession, location), batch.name, writer)
+
+
 def replace_hours(
     rows: DataFrame,
     location: str,
     replaces: Callable[[str], bool] = ALL_HOURS.covers,
     audit: Callable[[DataFrame], None] | None = None,
+    files_read: Mapping[str, list[str]] | None = None,
 ) -> None:
-    """Make ``rows`` the content of the hours that ``replaces`` names; such an hour without rows disappears.
+    """Make ``rows`` the content of the hours that ``replaces`` names (see ``replace_partitions``).
 
-    ``audit`` gets the rows as read back from the new files, and may raise to leave the lake as it was.
-    Hours then change one by one, each as a whole, and a rerun completes what a stop has left.
+    A job that rewrites its own input gives its ``hour_files``, so that rows appended meanwhile cannot be lost.
     """
-    root = Path(rows.sparkSession, location)
-    draft = new_draft(root)
     options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE["parquet"], "mapreduce.output.basename": FILE_PREFIX}
-    rows.write.options(**options).partitionBy("ingest_hour").parquet(draft.location)
-    written = set(draft.glob("ingest_hour=*"))
-    if not all(replaces(folder.partition("=")[2]) for folder in written):
-        raise ValueError(f"rows for {location} lie outside the hours to replace")
-    if audit:
-        audit(rows.sparkSession.read.schema(rows.schema).parquet(draft.location))
-    recover(root)
-    stored = {folder for folder in root.glob("ingest_hour=*") if replaces(folder.partition("=")[2])}
-    swap_in(root, draft, sorted(written | stored))
+    replace_partitions(rows, location, "ingest_hour", replaces, audit, files_read, options)
 
 
 def read_text_lake(spark: SparkSession, location: str) -> DataFrame:
@@ -130,10 +168,10 @@ def read_text_lake(spark: SparkSession, location: str) -> DataFrame:
     return reader.option("mode", "FAILFAST").csv(require(spark, location, "lake").location)
 
 
-def read_rejects(spark: SparkSession, location: str) -> DataFrame:
+def read_rejects(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> DataFrame:
     """The messages that the archive could not store, each with its reason and its bytes."""
     path = require(spark, location, "reject table")
-    return spark.read.schema(f"{REJECT_SCHEMA}, ingest_hour string").parquet(path.location)
+    return _scan(spark.read.schema(f"{REJECT_SCHEMA}, ingest_hour string"), path, hours)
 
 
 def read_old_lake_lines(spark: SparkSession, location: str) -> DataFrame:

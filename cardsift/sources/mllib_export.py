@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cardsift.frames import local_table
 from cardsift.operators.forest import LEAF, Forest, Tree
-from cardsift.sources.folders import new_draft, swap_in
+from cardsift.sources.folders import new_draft
+from cardsift.sources.pipelines import install_pipeline
 from cardsift.sources.storage import Path
 
 _FOREST_SETTINGS = {"featuresCol": "features", "impurity": "gini"}
@@ -113,4 +114,4 @@ def export_pipeline(spark: SparkSession, forest: Forest, location: str) -> None:
     _write_forest(spark, forest, folders[2])
     pipeline = _metadata(spark, "PipelineModel", f"pipeline_{run}", {"stageUids": list(stages)})
     (draft / "metadata/part-00000").create_text(pipeline)
-    swap_in(root, draft, ["stages", "metadata"])
+    install_pipeline(root, draft)

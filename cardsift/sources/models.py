@@ -6,6 +6,8 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
@@ -16,8 +18,8 @@ from cardsift.frames import collect_small, local_table
 from cardsift.operators.forest import BrokenModel, Forest, Scaler, Tree, require_few_nodes
 from cardsift.operators.training import export_trees
 from cardsift.schema import FEATURE_KEYS
-from cardsift.sources.storage import require
-from cardsift.sources.tables import VersionedTable
+from cardsift.sources.folders import new_draft, retire
+from cardsift.sources.storage import Path, require
 
 SCALER_SCHEMA = (
     "model_name string, feature_names array<string>, centers array<double>, scales array<double>"
@@ -26,6 +28,7 @@ TREE_SCHEMA = (
     "tree_id bigint, split_features array<int>, thresholds array<double>, "
     "left_nodes array<int>, right_nodes array<int>, fraud_shares array<double>"
 )
+_MODEL_SCHEMA = f"{SCALER_SCHEMA}, {TREE_SCHEMA}"
 _TREE_ARRAYS = ("split_features", "thresholds", "left_nodes", "right_nodes", "fraud_shares")
 _MAX_CATALOG_BYTES = 256 * 2**20
 
@@ -37,37 +40,48 @@ class ModelSource(Protocol):
 
 @dataclass(frozen=True)
 class SavedModel:
-    """The location of one model. Saving swaps scaler and trees together, or not at all."""
+    """The location of one model: a Parquet table with a row per tree, each with the scaler, in ``version=<n>``.
+
+    A new model's folder appears in one step before the old one goes, so there is always a whole model to load.
+    """
 
     location: str
 
     def save(self, spark: SparkSession, forest: Forest) -> None:
+        scaler = forest.name, forest.scaler.feature_names, forest.scaler.centers, forest.scaler.scales
         trees = [
-            (tree_id, *(getattr(tree, array) for array in _TREE_ARRAYS))
+            (*scaler, tree_id, *(getattr(tree, array) for array in _TREE_ARRAYS))
             for tree_id, tree in enumerate(forest.trees)
         ]
-        scaler = {
-            "model_name": forest.name,
-            "feature_names": list(forest.scaler.feature_names),
-            "centers": forest.scaler.centers.tolist(),
-            "scales": forest.scaler.scales.tolist(),
-        }
-        rows = local_table(spark, trees, TREE_SCHEMA).coalesce(1)
-        VersionedTable(spark, self.location).replace(rows, notes=scaler)
+        root = Path(spark, self.location)
+        draft, earlier = new_draft(root), root.glob("version=*")
+        local_table(spark, trees, _MODEL_SCHEMA).coalesce(1).write.parquet(draft.location)
+        draft.move_to(root / f"version={self.version(spark) + 1}")
+        for folder in earlier:
+            retire(root, folder)
 
     def version(self, spark: SparkSession) -> int:
         """How often a model has been saved here."""
-        return VersionedTable(spark, self.location).version()
-
-    def load(self, spark: SparkSession, version: int | None = None, any_features: bool = False) -> Forest:
-        """The latest version or an earlier one. Unless ``any_features``, it must fit transactions."""
-        table = VersionedTable(spark, self.location)
-        snapshot = table.snapshot(version)
-        if not snapshot.version:
-            raise FileNotFoundError(f"no model at {self.location}")
-        stored = table.read(snapshot=snapshot)
-        require_few_nodes(stored.agg(F.sum(F.size("split_features"))).first()[0] or 0, self.location)
-        return Forest(snapshot.notes["model_name"], _scaler(snapshot.notes, any_features), _trees(stored.toArrow()))
+        return max((int(name.partition("=")[2]) for name in Path(spark, self.location).glob("version=*")), default=0)
+
+    def load(self, spark: SparkSession, any_features: bool = False) -> Forest:
+        """The model. Unless ``any_features``, it must fit transactions."""
+        return self.load_with_version(spark, any_features)[1]
+
+    def load_with_version(self, spark: SparkSession, any_features: bool = False) -> tuple[int, Forest]:
+        """The model and its version. If it is replaced while being read, its successor is read."""
+        while version := self.version(spark):
+            try:
+                stored = spark.read.schema(_MODEL_SCHEMA).parquet(f"{self.location}/version={version}")
+                require_few_nodes(stored.agg(F.sum(F.size("split_features"))).first()[0] or 0, self.location)
+                trees = stored.toArrow()
+                [scaler] = trees.drop_columns(list(_TREE_ARRAYS)).slice(0, 1).to_pylist()
+            except (Py4JError, PySparkException, ValueError):
+                if self.version(spark) == version:
+                    raise
+            else:
+                return version, Forest(scaler["model_name"], _scaler(scaler, any_features), _trees(trees))
+        raise FileNotFoundError(f"no model at {self.location}")
 
 
 @dataclass(frozen=True)

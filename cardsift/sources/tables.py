@@ -1,13 +1,7 @@
-"""Parquet result tables that survive a stop in mid-write, also on an object store.
+"""Result tables as plain Parquet folders, which any reader can open and a rerun does not double."""
 
-They hold the library's own state, such as models, cases and monitors. Lakes, which any Parquet
-reader must be able to read, are plain folders instead (see ``lake``).
-"""
-
-import json
-import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.frames import cached, collect_small, local_table
-from cardsift.sources.folders import append_once
+from cardsift.sources.folders import append_once, new_draft, recover, set_aside, swap_in
 from cardsift.sources.storage import Path
 
-PartitionFilter = Callable[[str], bool]
 # An hour of batches at five seconds each.
-_BATCHES_PER_FOLDER = 720
+BATCHES_PER_FOLDER = 720
 
 
 @dataclass(frozen=True)
@@ -35,160 +28,111 @@ class Batch:
         return f"{self.writer}-{self.number:010d}"
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table: its folders, the last batch of each writer, and free notes."""
+def read_table(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
+    """A table's rows, none before its first write. A partition that a stopped swap has set aside is included."""
+    root = Path(spark, location)
+    if not root.exists():
+        return local_table(spark, [], schema)
+    rows = spark.read.schema(schema).parquet(root.location)
+    for folder in set_aside(root):
+        place = (root / folder).location
+        rows = rows.unionByName(spark.read.schema(schema).option("basePath", place.rpartition("/")[0]).parquet(place))
+    return rows
+
+
+def replace_table(rows: DataFrame, root: Path, name: str) -> DataFrame:
+    """Make ``rows`` the table in the folder ``name``, as a whole, and return that table."""
+    draft = new_draft(root)
+    rows.write.parquet((draft / name).location)
+    swap_in(root, draft, [name])
+    return rows.sparkSession.read.schema(rows.schema).parquet((root / name).location)
+
+
+def replace_partitions(
+    rows: DataFrame,
+    location: str,
+    column: str,
+    replaces: Callable[[str], bool] = lambda value: True,
+    audit: Callable[[DataFrame], None] | None = None,
+    files_read: Mapping[str, list[str]] | None = None,
+    options: Mapping[str, str | int] | None = None,
+) -> None:
+    """Make ``rows`` the content of the partitions whose value ``replaces`` names; one without rows disappears.
+
+    ``audit`` gets the rows as read back from the new files, and may raise to leave the table as it was.
+    Partitions then change one by one, each as a whole, and a rerun completes what a stop has left.
+    """
 
-    version: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
+    def is_replaced(folder: str) -> bool:
+        return replaces(unquote(folder.partition("=")[2]))
 
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+    root = Path(rows.sparkSession, location)
+    draft = new_draft(root)
+    rows.write.options(**(options or {})).partitionBy(column).parquet(draft.location)
+    written = draft.glob(f"{column}=*")
+    if not all(map(is_replaced, written)):
+        raise ValueError(f"rows for {location} lie outside the partitions to replace")
+    if audit:
+        audit(rows.sparkSession.read.schema(rows.schema).parquet(draft.location))
+    recover(root)
+    swap_in(root, draft, sorted({*written, *filter(is_replaced, root.glob(f"{column}=*"))}), files_read)
 
 
-class VersionedTable:
-    """A table whose content, or some partitions of it, is replaced in one step.
+def merge_partitions(
+    changes: DataFrame, location: str, column: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Rewrite only the partitions that ``changes`` touch, as ``merge(stored, changes)``.
 
-    Each write makes a folder ``run=<id>``, an ordinary Parquet dataset. The highest-numbered file
-    in ``_versions`` lists the folders that make up the table now. There is one writer at a time;
-    where renames are atomic, a second one fails instead of losing the first one's rows.
+    A stop may leave some of them merged, so merging the same changes again must do no harm.
     """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._root = Path(spark, location)
-        self.location = self._root.location
-
-    def version(self) -> int:
-        """The current version, 0 before the first write; found without listing them all."""
-        known, beyond = 0, 1
-        while self._marker(beyond).exists():
-            known, beyond = beyond, 2 * beyond
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if self._marker(middle).exists() else (known, middle)
-        return known
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        version = self.version() if version is None else version
-        return Snapshot(**json.loads(self._marker(version).read_text())) if version else Snapshot()
-
-    def read(
-        self, partitions: PartitionFilter | None = None, snapshot: Snapshot | None = None
-    ) -> DataFrame:
-        """The current rows, or those of the partitions whose value passes the filter."""
-        snapshot = snapshot or self.snapshot()
-        if not snapshot.version:
-            raise FileNotFoundError(f"no table at {self.location}")
-        folders = [f for f in snapshot.folders if not partitions or partitions(_partition_of(f))]
-        return self._scan(StructType.fromJson(snapshot.schema), folders)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        *,
-        scope: PartitionFilter | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-        options: Mapping[str, str | int] | None = None,
-        notes: Mapping | None = None,
-        batch: Batch | None = None,
-        base: Snapshot | None = None,
-    ) -> None:
-        """Make ``rows`` the content of the table, or of the partitions in ``scope``.
-
-        ``audit`` gets the rows as read back from the new files and may raise to keep them from
-        becoming current. ``base`` is the snapshot from which the rows were derived, if any.
-        """
-        base = base or self.snapshot()
-        if base.includes(batch):
-            return
-        run = f"run={base.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.options(**(options or {}))
-        if partition_by:
-            writer.partitionBy(partition_by).parquet(f"{self.location}/{run}")
-            written = self._root.glob(f"{run}/{partition_by}=*")
-        else:
-            writer.parquet(f"{self.location}/{run}")
-            written = [run]
-        if scope and not all(scope(_partition_of(folder)) for folder in written):
-            raise ValueError(f"rows for {self.location} lie outside the partitions to replace")
-        if audit:
-            audit(self._scan(rows.schema, written))
-        kept = [folder for folder in base.folders if scope and not scope(_partition_of(folder))]
-        snapshot = Snapshot(
-            version=base.version + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + written,
-            batches={**base.batches, **({batch.writer: batch.number} if batch else {})},
-            notes=dict(base.notes if notes is None else notes),
-        )
-        self._marker(snapshot.version).create_text(json.dumps(asdict(snapshot)))
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        partition_by: str,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-        notes: Mapping | None = None,
-    ) -> None:
-        """Rewrite only the partitions that ``changes`` touch, as ``merge(stored, changes)``.
-
-        An empty table simply takes the changes. A batch that is already in is not merged again.
-        """
-        base = self.snapshot()
-        if base.includes(batch):
-            return
-        if not base.folders:
-            self.replace(changes.hint("rebalance", partition_by), partition_by, notes=notes, batch=batch, base=base)
-            return
-        with cached(changes):
-            values = collect_small(changes.select(partition_by).distinct(), "partitions")
-            touched = {str(value) for (value,) in values}.__contains__
-            if values or notes:
-                merged = merge(self.read(touched, base), changes).hint("rebalance", partition_by)
-                self.replace(merged, partition_by, scope=touched, notes=notes, batch=batch, base=base)
-
-    def unused_runs(self) -> list[str]:
-        """Run folders that the current version does not need, for a retention job to expire."""
-        used = {folder.split("/")[0] for folder in self.snapshot().folders}
-        return [f"{self.location}/{run}" for run in self._root.glob("run=*") if run not in used]
-
-    def _marker(self, version: int) -> Path:
-        return self._root / f"_versions/{version:010d}.json"
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.location)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+    spark, root = changes.sparkSession, Path(changes.sparkSession, location)
+    recover(root)
+    if not root.glob(f"{column}=*"):
+        replace_partitions(changes.hint("rebalance", column), location, column)
+        return
+    with cached(changes):
+        if touched := [value for (value,) in collect_small(changes.select(column).distinct(), "partitions")]:
+            stored = read_table(spark, location, changes.schema).where(F.col(column).isin(touched))
+            merged = merge(stored, changes).hint("rebalance", column)
+            replace_partitions(merged, location, column, set(map(str, touched)).__contains__)
+
+
+def advance_summary(
+    spark: SparkSession, root: Path, name: str, schema: str, batch: Batch, advance: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace a small table by ``advance`` of it. Its rows name their ``batch``, so a replay changes nothing."""
+    recover(root)
+    stored = read_table(spark, (root / name).location, f"{schema}, batch string")
+    if stored.where(F.col("batch") == batch.name).isEmpty():
+        replace_table(advance(stored.drop("batch")).withColumn("batch", F.lit(batch.name)), root, name)
 
 
 class BatchTable:
-    """An append-only Parquet table that takes each micro-batch once, however often it is replayed.
+    """An append-only table that takes each micro-batch once, however often it is replayed.
 
-    Many batches share a folder, so a long-running job adds a few folders a day.
+    Many batches share a folder. When the next folder is begun, its small files are rewritten as a few large
+    ones, so the number of files follows the data and not the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, batches_per_folder: int = BATCHES_PER_FOLDER
+    ):
         self._spark = spark
         self._root = Path(spark, location)
         self._schema = schema
+        self._batches_per_folder = batches_per_folder
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        grouped = rows.withColumn("batch_group", F.lit(batch.number // _BATCHES_PER_FOLDER))
+        group, place = divmod(batch.number, self._batches_per_folder)
+        if group and not place:
+            self._compact(f"batch_group={group - 1}")
+        grouped = rows.withColumn("batch_group", F.lit(group))
         append_once(self._root, batch.name, grouped.write.format("parquet").partitionBy("batch_group"))
 
     def read(self) -> DataFrame:
-        if not self._root.exists():
-            return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._root.location).drop("batch_group")
-
+        return read_table(self._spark, self._root.location, f"{self._schema}, batch_group int").drop("batch_group")
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    def _compact(self, folder: str) -> None:
+        recover(self._root)
+        closed = read_table(self._spark, (self._root / folder).location, self._schema)
+        replace_table(closed.hint("rebalance"), self._root, folder)

@@ -1,21 +1,22 @@
 """The job that archives the transactions topic to an hourly lake."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import cached, collect_small
+from cardsift.frames import cached
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
 from cardsift.operators.messages import archive_rejects
 from cardsift.schema import POSITION, TRANSACTION
 from cardsift.sources import lake
-from cardsift.sources.folders import append_once
 from cardsift.sources.storage import Path
 from cardsift.sources.tables import Batch
 from cardsift.sources.topics import Topic
 from cardsift.streaming.groups import ReaderGroup
+from cardsift.streaming.progress import ProgressLog
 from cardsift.streaming.runtime import TABLE_INTERVAL, Job, StreamSettings, for_each_batch, print_payloads
 
 
@@ -46,13 +47,6 @@ class Archive:
         return lake.read_rejects(spark, self.rejects_location)
 
 
-def _append_hours(rows: DataFrame, sizes: dict[str, int], location: str, file_format: str, batch: Batch) -> None:
-    if sizes:
-        writer = lake.in_files(rows, sizes).write.format(file_format).partitionBy("ingest_hour")
-        writer = writer.option("maxRecordsPerFile", lake.MAX_ROWS_PER_FILE[file_format])
-        append_once(Path(rows.sparkSession, location), batch.name, writer)
-
-
 def start_archive(
     spark: SparkSession,
     source: Topic,
@@ -61,14 +55,16 @@ def start_archive(
     unlabelled_class: int | None = 0,
     echo: bool = False,
     group: ReaderGroup | None = None,
+    progress: ProgressLog | None = None,
 ) -> Job:
     """Store every typed record in the folder of its hour, and every other message as a reject.
 
     Each message is read and parsed once, and a restart neither loses nor repeats rows. A micro-batch,
-    by default a minute, adds one file per hour and million rows, however many tasks read it. A message
-    without a class is stored as legitimate; pass ``unlabelled_class=None`` to store null instead, which
-    keeps it out of training. ``echo`` prints every message, and ``group`` records the job's positions.
-    Progress reports count the messages under ``archive``.
+    by default a minute, adds one file per hour however many tasks read it, and more only for an hour that
+    outgrows Spark's advisory partition size. A message without a class is stored as legitimate; pass
+    ``unlabelled_class=None`` to store null instead, which keeps it out of training. ``echo`` prints every
+    message, ``group`` records the job's positions and ``progress`` logs its batches. Spark's own progress
+    reports count the messages under ``archive``.
     """
     for location in (archive.lake_location, archive.rejects_location):
         Path(spark, location).make_folder()
@@ -81,19 +77,19 @@ def start_archive(
         )
         .select(*POSITION, "sent_at", "ingest_hour", *TRANSACTION, "is_typed", "is_record", "mistyped", "payload")
     )
+    run = progress and progress.start_run(spark)
 
     def store(rows: DataFrame, batch: Batch) -> None:
+        began = time.monotonic()
         with cached(rows):
-            counts = collect_small(rows.groupBy("is_typed", "ingest_hour").count(), "hours")
-            typed, rejected = (
-                {hour: size for kind, hour, size in counts if kind == wanted} for wanted in (True, False)
-            )
             transactions = rows.where(is_typed).select(*position, *TRANSACTION, "ingest_hour")
-            _append_hours(transactions, typed, archive.lake_location, archive.file_format, batch)
-            _append_hours(archive_rejects(rows, "ingest_hour"), rejected, archive.rejects_location, "parquet", batch)
+            lake.append_hours(transactions, archive.lake_location, batch, archive.file_format)
+            lake.append_hours(archive_rejects(rows, "ingest_hour"), archive.rejects_location, batch)
             if echo:
                 print_payloads(rows)
             if group:
                 group.record(rows, batch)
+            if run:
+                run.record(rows, transactions, batch, began)
 
     return settings.start(for_each_batch(decoded, store), "archive", TABLE_INTERVAL)

@@ -1,5 +1,7 @@
 """Jobs that read the alert topic into tables."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from cardsift.operators.alerts import detector_of_alert
 from cardsift.operators.delivery import current_commits
 from cardsift.operators.transactions import merge_cases, typed_alerts
 from cardsift.schema import ALERTS_TOPIC, FRAUD_FLAG, IDENTITY_SCHEMA, POSITION, POSITION_SCHEMA
-from cardsift.sources.tables import Batch, BatchTable, VersionedTable
+from cardsift.sources.folders import recover, retire
+from cardsift.sources.storage import Path
+from cardsift.sources.tables import Batch, BatchTable, read_table, replace_partitions
 from cardsift.sources.topics import Topic
 from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.runtime import (
@@ -111,36 +115,55 @@ def start_resumed_feed(
     return settings.start(writer, "resumed-feed", ALERT_INTERVAL)
 
 
-def _case_changes(spark: SparkSession, location: str, period: str | None) -> BatchTable:
-    return BatchTable(spark, f"{location}/changes/{period}", CASE_SCHEMA)
+def _case_changes(spark: SparkSession, location: str) -> BatchTable:
+    return BatchTable(spark, f"{location}/changes", f"{CASE_SCHEMA}, tx_day int, writer string, batch_no bigint")
+
+
+def _folded_cases(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, f"{location}/cases", f"{CASE_SCHEMA}, folded map<string, bigint>, tx_day int")
+
+
+def _not_folded(changes: DataFrame, cases: DataFrame) -> DataFrame:
+    """The changes that came after the last batch which the cases of their day have taken in."""
+    days = cases.groupBy("tx_day").agg(F.first("folded").alias("folded"))
+    return changes.join(days, "tx_day", "left").where("batch_no > coalesce(folded[writer], -1)")
+
+
+def _fold_cases(spark: SparkSession, location: str) -> None:
+    recover(Path(spark, f"{location}/cases"))
+    changes = _case_changes(spark, location).read()
+    latest = collect_small(changes.groupBy("tx_day", "writer").agg(F.max("batch_no").alias("last")), "days")
+    days, last = {row.tx_day for row in latest}, dict(sorted((row.writer, row.last) for row in latest))
+    stored = _folded_cases(spark, location).where(F.col("tx_day").isin(days))
+    folded = F.create_map(*map(F.lit, chain(*last.items()))).cast("map<string, bigint>")
+    merged = merge_cases(stored, _not_folded(changes, stored)).withColumn("folded", folded)
+    replace_partitions(merged.hint("rebalance", "tx_day"), f"{location}/cases", "tx_day", lambda day: int(day) in days)
+    retire(Path(spark, location), "changes")
 
 
 def start_case_table(
-    spark: SparkSession, source: Topic, location: str, settings: StreamSettings, batches_per_fold: int = 360
+    spark: SparkSession, source: Topic, location: str, settings: StreamSettings, batches_per_fold: int | None = None
 ) -> Job:
-    """Keep a table with one case per alerted transaction, however late its alerts come.
+    """Keep the table ``cases`` below ``location``, with one case per alerted transaction, however late its alerts come.
 
-    A micro-batch only appends its own changes, once however often it is replayed. After ``batches_per_fold``
-    of them, by default six hours, they are folded into the transaction days that they touch. The same
-    step notes where the next changes go, so a stop at any point counts nothing twice.
+    A micro-batch appends its own ``changes``. Every ``batches_per_fold`` batches they are folded into the
+    transaction days that they touch: by default every six hours, but at once if the job only drains the topic.
+    Each case says up to which batch its day is ``folded``, so a stop at any point counts nothing twice.
     """
+    batches_per_fold = batches_per_fold or (1 if settings.drain else 360)
 
     def merge(alerts: DataFrame, batch: Batch) -> None:
-        session, period = alerts.sparkSession, f"{batch.writer}-{batch.number // batches_per_fold}"
-        cases = VersionedTable(session, location)
-        open_period = cases.snapshot().notes.get("open_period")
-        if open_period != period:
-            changes = merge_cases(_case_changes(session, location, open_period).read())
-            cases.upsert(changes, "tx_day", merge_cases, notes={"open_period": period})
-        _case_changes(session, location, period).append(merge_cases(alerts).drop("tx_day").hint("rebalance"), batch)
+        origin = {"writer": F.lit(batch.writer), "batch_no": F.lit(batch.number).cast("bigint")}
+        changes = merge_cases(alerts).withColumns(origin).hint("rebalance")
+        _case_changes(alerts.sparkSession, location).append(changes, batch)
+        if (batch.number + 1) % batches_per_fold == 0:
+            _fold_cases(alerts.sparkSession, location)
 
     writer = for_each_batch(typed_alerts(source.stream(spark)), merge)
     return settings.start(writer, "cases", TABLE_INTERVAL)
 
 
 def read_cases(spark: SparkSession, location: str) -> DataFrame:
-    """The table of ``start_case_table``, with the changes that have not been folded in yet."""
-    cases = VersionedTable(spark, location)
-    snapshot = cases.snapshot()
-    changes = _case_changes(spark, location, snapshot.notes.get("open_period")).read()
-    return merge_cases(cases.read(snapshot=snapshot), changes).drop("tx_day")
+    """The cases of ``start_case_table``, with the changes that have not been folded in yet."""
+    cases = _folded_cases(spark, location)
+    return merge_cases(cases, _not_folded(_case_changes(spark, location).read(), cases)).drop("tx_day")

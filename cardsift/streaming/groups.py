@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import local_table, union_all
 from cardsift.functions.times import utc_timestamp
 from cardsift.operators.delivery import COMMIT_SCHEMA
 from cardsift.schema import TRANSACTIONS_TOPIC
-from cardsift.sources.tables import Batch, VersionedTable
+from cardsift.sources.tables import Batch, BatchTable
 
 
 @dataclass(frozen=True)
@@ -24,19 +23,20 @@ class ReaderGroup:
     topic_name: str = TRANSACTIONS_TOPIC
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        """One commit for each partition that the job has read from."""
-        table = VersionedTable(spark, f"{self.location}/{self.name}")
-        return table.read() if table.version() else local_table(spark, [], COMMIT_SCHEMA)
+        """The furthest commit for each partition that the job has read from."""
+        partitions = self._table(spark).read().groupBy("group_name", "topic_name", "partition_no")
+        return partitions.agg(F.max("next_offset").alias("next_offset"), F.max("committed_at").alias("committed_at"))
 
     def record(self, messages: DataFrame, batch: Batch) -> None:
         """Move past these messages. Call it once their output is written."""
-        spark = messages.sparkSession
-        handled = messages.select(
-            "partition_no",
-            (F.col("offset_no") + 1).alias("next_offset"),
+        furthest = messages.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
+        commits = furthest.select(
+            F.lit(self.name).alias("group_name"),
+            F.lit(self.topic_name).alias("topic_name"),
+            "*",
             utc_timestamp("current_timestamp()").alias("committed_at"),
         )
-        furthest = union_all([handled, self.commits(spark)]).groupBy("partition_no")
-        commits = furthest.agg(F.max("next_offset").alias("next_offset"), F.max("committed_at").alias("committed_at"))
-        named = commits.select(F.lit(self.name).alias("group_name"), F.lit(self.topic_name).alias("topic_name"), "*")
-        VersionedTable(spark, f"{self.location}/{self.name}").replace(named.repartition(1), batch=batch)
+        self._table(messages.sparkSession).append(commits.coalesce(1), batch)
+
+    def _table(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.location}/{self.name}", COMMIT_SCHEMA)

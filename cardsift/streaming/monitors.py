@@ -4,10 +4,12 @@ None of them uses a watermark, so no message is ever dropped for being late. The
 by the calendar, the number of partitions or a fixed size instead, never by the traffic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.frames import cached, collect_small, local_table, union_all
 from cardsift.functions.numbers import finite_value, is_finite, is_scorable, label_at
@@ -19,7 +21,8 @@ from cardsift.operators.ordered import with_earlier_maximum
 from cardsift.operators.scoring import is_flagged, scaled_features
 from cardsift.schema import AMOUNT_THRESHOLD, FEATURE_KEYS, POSITION, POSITION_SCHEMA
 from cardsift.sources.models import ModelSource
-from cardsift.sources.tables import Batch, BatchTable, VersionedTable
+from cardsift.sources.storage import Path, require
+from cardsift.sources.tables import Batch, BatchTable, advance_summary, merge_partitions, read_table, replace_table
 from cardsift.sources.topics import Topic
 from cardsift.streaming.runtime import TABLE_INTERVAL, Job, StreamSettings, for_each_batch
 
@@ -31,11 +34,15 @@ FREQUENT_SHARE = 0.005
 
 _LATE_SCHEMA = f"{POSITION_SCHEMA}, tx_time double, seconds_late double"
 _MARK_SCHEMA = "partition_no bigint, offset_no bigint, tx_time double"
+_COUNTER_SCHEMA = "amount double, messages bigint"
+# The partition of the null day. Its file has no rows, but gives readers the columns before the first message.
+_NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
 
 
 def read_monitor(spark: SparkSession, location: str) -> DataFrame:
-    """The table that one of the windowed monitors keeps."""
-    return VersionedTable(spark, location).read().drop("day")
+    """The table that one of the windowed monitors keeps, with a folder per day."""
+    schema = spark.read.parquet((require(spark, location, "monitor") / _NO_DAY).location).schema
+    return read_table(spark, location, schema.add("day", "string")).drop("day")
 
 
 def start_alert_rate(
@@ -180,13 +187,8 @@ def start_late_messages(
     """
     timed = decode(source.stream(spark), ["Time"]).where(is_finite("tx_time")).select(*POSITION, "tx_time")
 
-    def find_late(messages: DataFrame, batch: Batch) -> None:
+    def find_late(messages: DataFrame, batch: Batch, earlier: DataFrame) -> DataFrame:
         session = messages.sparkSession
-        marks = VersionedTable(session, f"{location}/marks")
-        stored = marks.snapshot()
-        if stored.includes(batch):
-            return
-        earlier = marks.read(snapshot=stored) if stored.version else local_table(session, [], _MARK_SCHEMA)
         with cached(union_all([messages.withColumn("is_new", F.lit(True)), earlier])) as rows:
             late = (
                 with_earlier_maximum(rows, "tx_time", "mark")
@@ -196,9 +198,9 @@ def start_late_messages(
             # Advancing the marks checks the order of the offsets, before anything is stored.
             advanced = local_table(session, collect_small(_advance_marks(rows), "partitions"), _MARK_SCHEMA)
             late_message_table(session, location).append(late.select(*POSITION, "tx_time", "seconds_late"), batch)
-            marks.replace(advanced.coalesce(1), batch=batch, base=stored)
+        return advanced.coalesce(1)
 
-    return settings.start(for_each_batch(timed, find_late), "late", TABLE_INTERVAL)
+    return settings.start(_summarising(timed, location, "marks", _MARK_SCHEMA, find_late), "late", TABLE_INTERVAL)
 
 
 def _advance_marks(rows: DataFrame) -> DataFrame:
@@ -221,12 +223,10 @@ def start_frequent_amounts(
     amount, count = F.col("amount"), F.col("messages")
     largest_first = [amount.isNotNull(), count.desc(), amount]
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        table = VersionedTable(rows.sparkSession, location)
-        stored = table.snapshot()
+    def merge(rows: DataFrame, _: Batch, counters: DataFrame) -> DataFrame:
         counted = rows.select(F.explode(F.array(amount + 0, F.lit(None))).alias("amount"), F.lit(1).alias("messages"))
         top = (
-            union_all([counted, table.read(snapshot=stored)] if stored.version else [counted])
+            union_all([counted, counters])
             .groupBy("amount")
             .agg(F.sum(count).alias("messages"))
             .orderBy(*largest_first)
@@ -236,15 +236,16 @@ def start_frequent_amounts(
         whole = Window.orderBy(*largest_first).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         surplus = F.coalesce(F.nth_value(count, AMOUNT_COUNTERS + 2).over(whole), F.lit(0))
         reduced = top.withColumn("messages", F.when(amount.isNull(), count).otherwise(count - surplus))
-        table.replace(reduced.where(count > 0), batch=batch, base=stored)
+        return reduced.where(count > 0)
 
-    return settings.start(for_each_batch(amounts.select("amount"), merge), "amounts", TABLE_INTERVAL)
+    writer = _summarising(amounts.select("amount"), location, "counters", _COUNTER_SCHEMA, merge)
+    return settings.start(writer, "amounts", TABLE_INTERVAL)
 
 
 def read_frequent_amounts(spark: SparkSession, location: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """Every amount with at least ``share`` of the messages, and none much rarer than that."""
     amount, count = F.col("amount"), F.col("messages")
-    counters = VersionedTable(spark, location).read()
+    counters = read_table(spark, (require(spark, location, "monitor") / "counters").location, _COUNTER_SCHEMA)
     total = counters.where(amount.isNull()).agg(F.max(count)).scalar()
     return (
         counters.where(amount.isNotNull())
@@ -253,6 +254,18 @@ def read_frequent_amounts(spark: SparkSession, location: str, share: float = FRE
     )
 
 
+def _summarising(
+    messages: DataFrame, location: str, name: str, schema: str, advance: Callable[..., DataFrame]
+) -> DataStreamWriter:
+    """Replace the small table ``name`` by ``advance(rows, batch, table)``, once for each micro-batch."""
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        spark = rows.sparkSession
+        advance_summary(spark, Path(spark, location), name, schema, batch, partial(advance, rows, batch))
+
+    return for_each_batch(messages, handle)
+
+
 def _by_window_start(windows: DataFrame) -> DataFrame:
     return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
@@ -267,7 +280,10 @@ def _keep_table(
 
     def write(changes: DataFrame, _: Batch) -> None:
         # Writing a row again changes nothing, so a replayed micro-batch needs no special care.
-        VersionedTable(changes.sparkSession, location).upsert(changes, "day", overlay)
+        merge_partitions(changes, location, "day", overlay)
 
+    root = Path(aggregates.sparkSession, location)
+    if not (root / _NO_DAY).exists():
+        replace_table(local_table(aggregates.sparkSession, [], aggregates.schema), root, _NO_DAY)
     writer = for_each_batch(aggregates.withColumn("day", day_name(keys[0])), write)
     return settings.start(writer.outputMode("update"), name, TABLE_INTERVAL)

@@ -1,7 +1,9 @@
 """Jobs that screen the transactions topic and raise alerts."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,7 @@ from cardsift.sources.models import ModelSource, SavedModel
 from cardsift.sources.tables import Batch, BatchTable
 from cardsift.sources.topics import Topic
 from cardsift.streaming.groups import ReaderGroup
+from cardsift.streaming.progress import ProgressLog
 from cardsift.streaming.runtime import (
     ALERT_INTERVAL,
     Job,
@@ -32,6 +35,7 @@ log = logging.getLogger(__name__)
 
 SCORE_SCHEMA = f"{POSITION_SCHEMA}, sent_at timestamp_ntz, fraud_probability double"
 TAP_SCHEMA = "hour_start timestamp_ntz, seen_count bigint, skipped_count bigint"
+FIRST_TIME_JOB = "first-time"
 _REPEAT_SALTS = 1024
 
 
@@ -40,17 +44,23 @@ def _alerting(
     detect: Callable[[DataFrame], DataFrame],
     sink: Topic,
     group: ReaderGroup | None,
+    progress: ProgressLog | None,
     echo: bool = False,
 ) -> DataStreamWriter:
-    """Publish the alerts of each micro-batch, and only then let the group record its positions."""
-    if not group:
+    """Publish the alerts of each micro-batch, and only then record its positions and log it."""
+    if not (group or progress):
         return to_topic(detect(messages), sink, echo)
     sink.prepare(messages.sparkSession)
+    run = progress and progress.start_run(messages.sparkSession)
 
     def screen(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            publish_batch(detect(rows), sink, batch, echo)
-            group.record(rows, batch)
+        began = time.monotonic()
+        with cached(rows), cached(detect(rows)) as raised:
+            publish_batch(raised, sink, batch, echo)
+            if group:
+                group.record(rows, batch)
+            if run:
+                run.record(rows, raised, batch, began)
 
     return for_each_batch(messages, screen)
 
@@ -62,9 +72,10 @@ def start_rule_alerts(
     settings: StreamSettings,
     threshold: float = AMOUNT_THRESHOLD,
     group: ReaderGroup | None = None,
+    progress: ProgressLog | None = None,
 ) -> Job:
     """Raise an alert for every message whose amount is above the threshold."""
-    writer = _alerting(source.stream(spark), lambda messages: alerts.rule_alerts(messages, threshold), sink, group)
+    writer = _alerting(source.stream(spark), partial(alerts.rule_alerts, threshold=threshold), sink, group, progress)
     return settings.start(writer, "rule", ALERT_INTERVAL)
 
 
@@ -76,14 +87,14 @@ def start_model_alerts(
     settings: StreamSettings,
     echo: bool = False,
     group: ReaderGroup | None = None,
+    progress: ProgressLog | None = None,
 ) -> Job:
     """Raise an alert for every message that the model flags; with ``echo``, print each one too.
 
     The model is loaded once, here. One saved later takes effect when the job is restarted.
     """
-    forest = model.load(spark)
-    writer = _alerting(source.stream(spark), lambda messages: alerts.model_alerts(messages, forest), sink, group, echo)
-    return settings.start(writer, "model", ALERT_INTERVAL)
+    detect = partial(alerts.model_alerts, forest=model.load(spark))
+    return settings.start(_alerting(source.stream(spark), detect, sink, group, progress, echo), "model", ALERT_INTERVAL)
 
 
 def start_latest_model_alerts(
@@ -93,14 +104,13 @@ def start_latest_model_alerts(
 
     Each alert's ``model_version`` header tells which model raised it.
     """
-    version = model.version(spark)
-    forest = model.load(spark, version)
+    version, forest = model.load_with_version(spark)
     sink.prepare(spark)
 
     def screen(messages: DataFrame, batch: Batch) -> None:
         nonlocal version, forest
-        if (latest := model.version(spark)) != version:
-            version, forest = latest, model.load(spark, latest)
+        if model.version(spark) != version:
+            version, forest = model.load_with_version(spark)
             log.info("serving version %d of %s", version, model.location)
         scored = alerts.score_messages(messages, forest)
         sink.publish(alerts.as_model_alerts(scored, forest.name, model_version=F.lit(version)), batch)
@@ -173,7 +183,7 @@ def start_first_time_alerts(
         *(f"{column} + 0 AS {column}" for column in IDENTITY),
     )
     first = keyed.dropDuplicates([*IDENTITY, "salt"]).dropDuplicates(list(IDENTITY))
-    return settings.start(to_topic(alerts.as_rule_alerts(first), sink), "first-time", ALERT_INTERVAL)
+    return settings.start(to_topic(alerts.as_rule_alerts(first), sink), FIRST_TIME_JOB, ALERT_INTERVAL)
 
 
 def start_shadow_comparison(

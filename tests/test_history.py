@@ -119,7 +119,7 @@ def test_publishing_sends_good_lines_and_reports_the_rest(spark, work, csv_file)
     sent = dict(work.transactions.read(spark).select(header("line_no", "int"), "payload").collect())
     assert sorted(sent) == [2, 4, 5] and sent[4] == sent[5]
     assert sent[2].endswith('"Amount": NaN, "Class": 1.0}')
-    assert report.unpublished_lines(spark).read().collect() == [("history.csv", 3, "field_count", "oops")]
+    assert report.unpublished_lines(spark).collect() == [("history.csv", 3, "field_count", "oops")]
 
 
 def test_publishing_counts_lines_also_when_none_is_bad_or_good(spark, work, tmp_path):

@@ -10,7 +10,8 @@ from cardsift.jobs import train
 from cardsift.operators import transactions
 from cardsift.plans import lake as plans
 from cardsift.schema import FEATURES, TRANSACTION
-from cardsift.sources.lake import Hours, read_lake
+from cardsift.sources.folders import ChangedMeanwhile
+from cardsift.sources.lake import Hours, read_lake, read_whole_lake
 from tests.support import INF, NAN, assert_same_rows, message_frame, record, row_frame, stop_at_move, stump
 
 EARLY, LATE, NEXT_DAY = "2025-03-07--00", "2025-03-07--23", "2025-03-08--05"
@@ -23,8 +24,9 @@ ROWS = [
 ]
 
 
-def write_lake(spark, location: str, rows: list[dict]) -> str:
-    row_frame(spark, rows).drop("row_id", "file_name").write.mode("append").partitionBy("ingest_hour").parquet(location)
+def write_lake(spark, location: str, rows: list[dict], *further: str) -> str:
+    stored = row_frame(spark, rows).drop("row_id", "file_name").selectExpr("*", *further)
+    stored.write.mode("append").partitionBy("ingest_hour").parquet(location)
     return location
 
 
@@ -104,6 +106,57 @@ def test_compaction_keeps_every_row_and_shares_out_a_huge_hour(spark, work, lake
     assert all(name.startswith("tx") and name.endswith(".parquet") for of_hour in names.values() for name in of_hour)
 
 
+def test_hours_with_different_columns_keep_every_cell_through_all_maintenance(spark, work):
+    lake, distinct, compacted = map(work.location, ("lake", "distinct", "compacted"))
+    write_lake(spark, lake, [{"v1": 1.0}], "'b' AS `pos.id`", "7 AS row")
+    write_lake(spark, lake, [{"v1": 1.0}], "'a' AS `pos.id`", "9 AS row")
+    write_lake(spark, lake, [{"v1": 1.0}])
+    write_lake(spark, lake, [{"ingest_hour": LATE, "v1": v1} for v1 in (1.0, NAN)], "map('k', v1) AS hash")
+    row_frame(spark, [{"v1": NAN, "tx_class": 1}]).write.parquet(work.location("labels"))
+    for _ in range(2):
+        jobs.deduplicate_lake(spark, lake, distinct)
+        assert jobs.correct_labels(spark, distinct, work.location("labels")) == {LATE: 1}
+        jobs.compact_lake(spark, distinct, compacted)
+        copy = read_whole_lake(spark, jobs.copy_lake(spark, compacted, work.output))
+    assert dict(copy.dtypes).items() >= {"pos.id": "string", "row": "int", "hash": "map<string,double>"}.items()
+    assert_same_rows(
+        copy.select("ingest_hour", "tx_class", "previous_class", "copy_count", "`pos.id`", "row", "hash.k").collect(),
+        [(EARLY, 0, None, 4, "a", 9, None), (LATE, 1, 0, 1, None, None, NAN)],
+    )
+
+
+@pytest.mark.parametrize("job", [jobs.copy_lake, jobs.compact_lake])
+def test_the_audits_notice_a_lost_further_column(spark, work, lake, monkeypatch, job):
+    write_lake(spark, lake, [{}], "true AS refund")
+    replace_hours = jobs.replace_hours
+    monkeypatch.setattr(
+        jobs, "replace_hours", lambda rows, *more, **named: replace_hours(rows.drop("refund"), *more, **named)
+    )
+    with pytest.raises(RuntimeError, match=f"1 hours .* differ .* {EARLY}"):
+        job(spark, lake, work.output)
+
+
+def test_a_row_appended_during_a_correction_survives(spark, work, lake, monkeypatch):
+    row_frame(spark, [{"v1": 3.0, "tx_class": 1}]).write.parquet(work.output)
+    replace_hours = jobs.replace_hours
+
+    def after_an_append(*arguments, **named):
+        write_lake(spark, lake, [{"ingest_hour": NEXT_DAY, "v1": 3.0}])
+        replace_hours(*arguments, **named)
+
+    with monkeypatch.context() as patch, pytest.raises(ChangedMeanwhile):
+        patch.setattr(jobs, "replace_hours", after_an_append)
+        jobs.correct_labels(spark, lake, work.output)
+    assert len(content(spark, lake)) == len(ROWS) + 1
+    assert jobs.correct_labels(spark, lake, work.output) == {NEXT_DAY: 2}
+
+
+def test_a_range_of_hours_lists_only_its_own_folders(spark, lake):
+    listed = read_lake(spark, lake, Hours(LATE, LATE)).inputFiles()
+    assert {Path(file).parent.name for file in listed} == {f"ingest_hour={LATE}"}
+    assert read_whole_lake(spark, lake, Hours.of_day("2030-01-01")).isEmpty()
+
+
 def test_no_job_writes_into_its_own_input(spark, lake):
     for target in (lake, f"{lake}/compacted", lake.rpartition("/")[0]):
         with pytest.raises(ValueError, match="apart"):

@@ -5,6 +5,8 @@ import pytest
 from cardsift.plans import (
     alerts,
     alerts_sql,
+    custom,
+    custom_sql,
     evaluation,
     evaluation_sql,
     features,
@@ -82,6 +84,9 @@ PLANS = {
     evaluation.alert_explanations: evaluation_sql.ALERT_EXPLANATIONS_SQL,
     evaluation.alert_reason_trend: evaluation_sql.ALERT_REASON_TREND_SQL,
     evaluation.feature_ablation: evaluation_sql.FEATURE_ABLATION_SQL,
+    lake.rejected_messages_recovery_job: lake_sql.RECOVERED_MESSAGES_SQL,
+    custom.scorer_failure_quarantine: custom_sql.QUARANTINE_VERDICTS_SQL,
+    custom.custom_map_stream: custom_sql.OUTLYING_COMPONENTS_SQL,
 }
 
 

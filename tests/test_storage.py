@@ -13,8 +13,9 @@ from cardsift.functions import times
 from cardsift.functions.headers import headers
 from cardsift.session import scratch_folder
 from cardsift.sources.object_store import object_store_settings
-from cardsift.sources.tables import Batch, BatchTable, VersionedTable
+from cardsift.sources.tables import Batch, BatchTable, merge_partitions, read_table, replace_partitions
 from cardsift.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tests.support import stop_at_move
 
 SCHEMA = "day string, n bigint"
 
@@ -27,57 +28,67 @@ def content(table) -> list:
     return sorted(map(tuple, table.read().collect()))
 
 
-def add_up(stored, changes):
-    return stored.union(changes).groupBy("day").agg(F.sum("n").alias("n"))
+def plain(spark, folder) -> list:
+    return sorted(map(tuple, spark.read.schema(SCHEMA).parquet(str(folder)).select("day", "n").collect()))
+
+
+def highest(stored, changes):
+    return stored.unionByName(changes).groupBy("day").agg(F.max("n").alias("n"))
 
 
 def test_replacing_some_partitions_keeps_the_others_and_can_empty_one(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(days(spark, ("a", 1), ("b", 2), ("c", 3)), "day")
-    table.replace(days(spark, ("b", 20)), "day", scope=lambda day: day >= "b")
-    assert content(table) == [("a", 1), ("b", 20)]
+    replace_partitions(days(spark, ("a", 1), ("b", 2), ("c", 3)), str(tmp_path), "day")
+    replace_partitions(days(spark, ("b", 20)), str(tmp_path), "day", lambda day: day >= "b")
+    assert plain(spark, tmp_path) == [("a", 1), ("b", 20)]
     with pytest.raises(ValueError, match="outside"):
-        table.replace(days(spark, ("a", 9)), "day", scope=lambda day: day == "b")
-    table.replace(days(spark), "day")
-    assert content(table) == [] and table.version() == 3
-    assert len(table.unused_runs()) == 4
+        replace_partitions(days(spark, ("a", 9)), str(tmp_path), "day", lambda day: day == "b")
+    replace_partitions(days(spark), str(tmp_path), "day")
+    assert plain(spark, tmp_path) == []
 
 
 def test_a_failed_write_or_audit_leaves_the_table_as_it_was(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(days(spark, ("a", 1)), "day")
+    replace_partitions(days(spark, ("a", 1)), str(tmp_path), "day")
 
     def refuse(written):
-        assert written.collect() == [("a", 2)]
+        assert written.select("day", "n").collect() == [("a", 2)]
         raise RuntimeError("refused")
 
     with pytest.raises(RuntimeError, match="refused"):
-        table.replace(days(spark, ("a", 2)), "day", audit=refuse)
+        replace_partitions(days(spark, ("a", 2)), str(tmp_path), "day", audit=refuse)
     with pytest.raises(Exception, match="broken row"):
-        table.upsert(days(spark, ("a", 2)), "day", lambda stored, _: stored.where(F.raise_error("broken row").isNull()))
-    assert content(table) == [("a", 1)]
-
-
-def test_of_two_writers_from_one_version_the_second_fails(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    base = table.snapshot()
-    table.replace(days(spark, ("a", 1)), base=base)
-    with pytest.raises(FileExistsError):
-        table.replace(days(spark, ("a", 2)), base=base)
-    assert content(table) == [("a", 1)]
+        broken = F.raise_error("broken row").isNull()
+        merge_partitions(days(spark, ("a", 2)), str(tmp_path), "day", lambda stored, _: stored.where(broken))
+    assert plain(spark, tmp_path) == [("a", 1)]
 
 
-def test_an_upsert_takes_each_batch_once_and_rewrites_only_its_partitions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.upsert(days(spark, ("a", 1), ("b", 1)), "day", add_up, Batch("q", 0))
-    untouched = table.snapshot().folders[0]
+def test_a_merge_rewrites_only_its_partitions(spark, tmp_path):
+    merge_partitions(days(spark, ("a", 1), ("b", 1)), str(tmp_path), "day", highest)
+    untouched = list(tmp_path.glob("day=a/*"))
     for _ in range(2):
-        table.upsert(days(spark, ("b", 1), ("c", 1)), "day", add_up, Batch("q", 1))
-    table.upsert(days(spark, ("c", 1)), "day", add_up, Batch("fresh", 0))
-    assert content(table) == [("a", 1), ("b", 2), ("c", 2)]
-    assert untouched in table.snapshot().folders
+        merge_partitions(days(spark, ("b", 2), ("c", 1)), str(tmp_path), "day", highest)
+    assert plain(spark, tmp_path) == [("a", 1), ("b", 2), ("c", 1)]
+    assert list(tmp_path.glob("day=a/*")) == untouched
+
+
+@pytest.mark.parametrize("move", [1, 2, 3, 4])
+def test_a_stopped_swap_is_readable_and_loses_nothing_to_a_later_append(spark, tmp_path, monkeypatch, move):
+    replace_partitions(days(spark, ("a", 1)), str(tmp_path), "day")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, move)
+        replace_partitions(days(spark, ("a", 2)), str(tmp_path), "day")
+    survivor = ("a", 2 if move == 4 else 1)
+    assert read_table(spark, str(tmp_path), SCHEMA).select("day", "n").collect() == [survivor]
+    days(spark, ("a", 7)).write.mode("append").partitionBy("day").parquet(str(tmp_path))
+    merge_partitions(days(spark, ("b", 1)), str(tmp_path), "day", highest)
+    assert plain(spark, tmp_path) == [survivor, ("a", 7), ("b", 1)]
+
+
+def test_a_closed_group_of_batches_becomes_one_file(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, batches_per_folder=3)
+    for number in (0, 1, 2, 3, 3, 4):
+        table.append(days(spark, ("a", number)), Batch("q", number))
+    assert content(table) == plain(spark, tmp_path) == [("a", number) for number in range(5)]
+    assert [len(list(tmp_path.glob(f"batch_group={group}/*.parquet"))) for group in (0, 1)] == [1, 2]
 
 
 def test_a_batch_table_ignores_replays_and_unfinished_attempts(spark, tmp_path):

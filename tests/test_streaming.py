@@ -318,10 +318,27 @@ def test_cases_are_opened_and_updated_but_never_counted_twice(spark, work, batch
         feed.read_cases(spark, work.output).drop(*FEATURES).collect(),
         [(None, 1, 1, at[0], at[1]), (1e300, 1, 0, at[1], at[1]), (259_200.0, 1, 0, at[2], at[2])],
     )
-    rewritten_days = list(Path(work.output.removeprefix("file:")).glob("run=*/tx_day=*"))
+    rewritten_days = list(Path(work.output.removeprefix("file:")).glob("cases/tx_day=*"))
     assert bool(rewritten_days) == (batches_per_fold == 1)
 
 
+@pytest.mark.parametrize("move", [5, 7, 11])
+def test_a_stop_within_a_fold_counts_no_alert_twice(spark, work, monkeypatch, move):
+    def run():
+        feed.start_case_table(spark, work.transactions, work.output, work.settings).wait()
+
+    two_days = [record(), record(Time=86_400.0)]
+    send(work.transactions, two_days)
+    run()
+    send(work.transactions, two_days, first_offset=2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_at_move(patch, move)
+        run()
+    assert feed.read_cases(spark, work.output).select("rule_alerts").collect() == [(2,), (2,)]
+    run()
+    assert spark.read.parquet(f"{work.output}/cases").select("rule_alerts").collect() == [(2,), (2,)]
+
+
 def test_window_counts_survive_a_restart_and_take_late_messages(spark, work, model):
     run_in_two_parts(
         work,
@@ -334,6 +351,7 @@ def test_window_counts_survive_a_restart_and_take_late_messages(spark, work, mod
         (NOON + timedelta(minutes=15), 1, 1, 0, 0, 0.0),
         (NOON + timedelta(days=30), 1, 1, 0, 0, 0.0),
     ]
+    assert spark.read.parquet(work.output).count() == 3
 
 
 def test_quality_and_shift_statistics_survive_a_restart(spark, work, model):
