@@ -1,15 +1,16 @@
-"""The leaf blocks of an HTML page, and the features by which a model tells main text from the rest."""
+"""The leaf blocks of an HTML page, each with the elements around it and what their names suggest."""
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-# Elements by their effect on the text. All others, such as ``div`` and ``p``, start and end a block.
-INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+# The elements that start and end a block. All others, unknown ones too, lie within one.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
@@ -23,10 +24,10 @@ CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# What tags, and the words of a class, id or role, say about everything inside an element.
+# The region of a page that a tag, or a word of a class, id or role, may stand for. A model weighs these hints.
 TAG_REGIONS = {
-    "article": "article", "main": "article", "nav": "menu", "menu": "menu", "header": "header", "footer": "footer",
-    "aside": "sidebar", "form": "form", "dialog": "notice",
+    "nav": "menu", "menu": "menu", "header": "header", "footer": "footer", "aside": "sidebar", "form": "form",
+    "search": "form", "dialog": "notice",
 }
 WORD_REGIONS = {
     "story": "article content entry main post story articlebody",
@@ -39,11 +40,14 @@ WORD_REGIONS = {
     "form": "form login search",
     "comments": "comment comments discussion disqus replies reply respond",
 }
-BOILERPLATE = frozenset(WORD_REGIONS) - {"story"}
-# Layouts put a whole page in one form, or in an element with a name such as ``content-sidebar-wrap``.
-WRAPPERS = frozenset({"form", "sidebar"})
+# Words that say where a region is or what shape it has, as in ``ad-slot``. Any other word may be a subject.
+LAYOUT_WORDS = (
+    "area bar block body bottom box container inner item left links list page panel posts right section site slot "
+    "top wrap wrapper"
+).split()
 
 _REGION_OF_WORD = {word: region for region, words in WORD_REGIONS.items() for word in words.split()}
+_KNOWN_WORDS = frozenset([*_REGION_OF_WORD, *LAYOUT_WORDS])
 # Every branch may end with the page, so an unfinished tag costs one scan and not one for each ``<``.
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -55,118 +59,133 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 # A name such as ``has-sidebar`` or ``tag-social`` describes the element's surroundings or subject.
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(frozen=True)
-class _Element:
-    """An open element. ``own_regions`` are those opened by its nearest ``article`` or within that."""
+class Hint(NamedTuple):
+    """A ``word`` that suggests a ``region``. Its ``source`` is a ``tag``, ``class`` or ``id``, or a ``class-part``
+    or ``id-part`` if the name has other words too, as ``binary-search`` has."""
+
+    region: str
+    source: str
+    word: str
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, and the nearest block element and ``article`` or ``main`` among it and its ancestors."""
 
     tag: str
-    number: int
-    parent: int
-    regions: frozenset[str]
-    seen: bool
-    article: int = 0
-    own_regions: frozenset[str] = frozenset()
+    parent: "Element | None"
+    hints: frozenset[Hint] = frozenset()
+    seen: bool = True
+    holder: "Element" = field(init=False)
+    article: "Element | None" = field(init=False)
 
+    def __post_init__(self):
+        self.holder = self if self.tag in BLOCK_TAGS or not self.parent else self.parent.holder
+        self.article = self if self.tag in ("article", "main") else self.parent and self.parent.article
 
-@dataclass
+
+@dataclass(slots=True)
 class Block:
-    """A run of text with no block element inside it."""
+    """A run of text with no block element inside it, and the innermost element that holds all of it."""
 
     text: str
-    tag: str
-    parent: int
-    regions: frozenset[str]
+    element: Element
     link_share: float
 
+    @property
+    def tag(self) -> str:
+        return self.element.holder.tag
+
 
 @dataclass
+class Page:
+    """The visible ``blocks`` in page order, and the ``elements``, each after its parent."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def _name_hints(name: str, source: str) -> set[Hint]:
+    words = [] if _DESCRIPTIVE_NAME.match(name) else [word.lower() for word in _NAME_WORD.findall(name)]
+    source += "" if _KNOWN_WORDS.issuperset(words) else "-part"
+    return {Hint(_REGION_OF_WORD[word], source, word) for word in words if word in _REGION_OF_WORD}
+
+
+def _described(tag: str, attributes: str) -> tuple[frozenset[Hint], bool]:
+    """An element's hints, and whether it is shown."""
+    hints, shown = _name_hints(tag, "class") if "-" in tag else set(), tag not in UNSEEN
+    if tag in TAG_REGIONS:
+        hints.add(Hint(TAG_REGIONS[tag], "tag", tag))
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role", "itemprop"):
+            hints.update(*(_name_hints(part, "id" if name == "id" else "class") for part in value.strip("\"'").split()))
+        shown &= name != "hidden" and not (name == "style" and "display:none" in value.lower().replace(" ", ""))
+    # An advert within a paragraph cannot be labelled apart from it, so it is left out here.
+    inline_advert = tag not in BLOCK_TAGS and any(hint[:2] == ("advert", "class") for hint in hints)
+    return frozenset(hints), shown and not inline_advert
+
+
 class _Reader:
     """Follows the open elements as a browser would, forgiving missing and stray end tags."""
 
-    stack: list[_Element] = field(default_factory=lambda: [_Element("body", 0, -1, frozenset(), True)])
-    open_tags: Counter = field(default_factory=Counter)
-    blocks: list[Block] = field(default_factory=list)
-    holders: list[_Element] = field(default_factory=list)
-    pieces: list[str] = field(default_factory=list)
-    link_chars: int = 0
-    in_link: bool = False
+    def __init__(self):
+        self.top = Element("body", None)
+        self.page, self.open_tags = Page([], [self.top]), Counter()
+        self.pieces, self.owner, self.link_chars, self.in_link = [], None, 0, False
 
     def text(self, raw: str) -> None:
-        if self.stack[-1].seen:
+        if self.top.seen:
             piece = html.unescape(_HUGE_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self.pieces.append(piece)
-            self.link_chars += len(piece.strip()) * self.in_link
+            if visible := len(piece.strip()):
+                self.link_chars += visible * self.in_link
+                self.owner = self.top if self.owner in (None, self.top) else self.top.holder
 
     def end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            holder = self.stack[-1]
-            self.blocks.append(Block(text, holder.tag, holder.parent, holder.regions, self.link_chars / len(text)))
-            self.holders.append(holder)
-        self.pieces, self.link_chars = [], 0
-
-    def start(self, tag: str, attributes: str, position: int) -> None:
-        if tag in INLINE:
-            self.in_link |= tag == "a" and "href" in attributes.lower()
-            self.text(" " * (tag == "br"))
-        elif tag not in ("html", "head", "body"):
-            if tag not in UNSEEN:
+        if self.owner:
+            text = " ".join("".join(self.pieces).split())
+            self.page.blocks.append(Block(text, self.owner, self.link_chars / len(text)))
+        self.pieces, self.owner, self.link_chars = [], None, 0
+
+    def close(self, tag: str) -> None:
+        closed = None
+        while closed != tag:
+            closed, self.top = self.top.tag, self.top.parent
+            self.open_tags[closed] -= 1
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in BLOCK_TAGS:
+            while self.top.tag not in UNSEEN and self.top.holder.tag in ("p", *CLOSES.get(tag, ())):
+                self.close(self.top.holder.tag)
+            if self.top.seen:
                 self.end_block()
-                while self.stack[-1].tag == "p" or self.stack[-1].tag in CLOSES.get(tag, ()):
-                    self.open_tags[self.stack.pop().tag] -= 1
-            if tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
-                outer = self.stack[-1]
-                regions, shown = _described(tag, attributes)
-                inherited = frozenset() if tag == "main" else outer.regions
-                seen = outer.seen and shown and tag not in UNSEEN
-                number = position + 1
-                article, own = (number, frozenset()) if tag == "article" else (outer.article, outer.own_regions)
-                self.stack.append(
-                    _Element(tag, number, outer.number, inherited | regions, seen, article, own | regions)
-                )
-                self.open_tags[tag] += 1
+        elif tag == "br":
+            self.text(" ")
+        self.in_link |= tag == "a" and "href" in attributes.lower()
+        if tag in VOID or tag in ("html", "head", "body") or (tag not in BLOCK_TAGS and attributes.endswith("/")):
+            return
+        hints, shown = _described(tag, attributes)
+        # An inline element is followed only if it matters, or if its end tag could be taken for that of one that does.
+        if tag in BLOCK_TAGS or hints or not shown or self.open_tags[tag]:
+            self.top = Element(tag, self.top, hints, self.top.seen and shown)
+            self.page.elements.append(self.top)
+            self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in INLINE:
-            self.in_link &= tag != "a"
-        elif self.open_tags[tag]:
-            if tag not in UNSEEN:
+        self.in_link &= tag != "a" and tag not in BLOCK_TAGS
+        if self.open_tags[tag]:
+            self.close(tag)
+            if tag in BLOCK_TAGS and self.top.seen:
                 self.end_block()
-            self.in_link = False
-            while (closed := self.stack.pop().tag) != tag:
-                self.open_tags[closed] -= 1
-            self.open_tags[tag] -= 1
-
-    def unwrap_article(self) -> None:
-        """Free an article from the ``WRAPPERS`` around it, if it has a title and most of the page's text."""
-        sizes, titled = Counter(), set()
-        for block, holder in zip(self.blocks, self.holders):
-            sizes[holder.article] += len(block.text)
-            if block.tag == "h1" and holder.article and (holder.regions - holder.own_regions) & BOILERPLATE <= WRAPPERS:
-                titled.add(holder.article)
-        total = sizes.total()
-        for block, holder in zip(self.blocks, self.holders):
-            if holder.article in titled and 2 * sizes[holder.article] > total:
-                block.regions = holder.own_regions
-
-
-def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
-    """The regions that an element opens, and whether it is shown."""
-    regions, shown = {TAG_REGIONS[tag]} if tag in TAG_REGIONS else set(), True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop") and tag != "main":
-            names = " ".join(part for part in value.strip("\"'").split() if not _DESCRIPTIVE_NAME.match(part))
-            words = re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)
-            regions.update(filter(None, (_REGION_OF_WORD.get(word.lower()) for word in words)))
-        shown &= name != "hidden" and not (name == "style" and "display:none" in value.lower().replace(" ", ""))
-    return regions, shown
 
 
-def leaf_blocks(page: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space collapsed."""
+def read_page(page: str) -> Page:
+    """A page's blocks, with character references decoded and white space collapsed."""
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -178,38 +197,7 @@ def leaf_blocks(page: str) -> list[Block]:
         elif tag in RAW_TEXT:
             position = _RAW_TEXT_END[tag].search(page, position).end()
         elif tag:
-            reader.start(tag, attributes, position)
+            reader.start(tag, attributes)
     reader.text(page[position:])
     reader.end_block()
-    if not any(map(is_marked_as_main_text, reader.blocks)):
-        reader.unwrap_article()
-    return reader.blocks
-
-
-def is_marked_as_main_text(block: Block) -> bool:
-    """Whether the page's own markup puts the block in its article and in none of the other regions."""
-    others = block.regions & BOILERPLATE
-    return "article" in block.regions and (not others or (others == {"header"} and block.tag == "h1"))
-
-
-def block_features(blocks: list[Block], with_markup: bool = True) -> Iterator[list[str]]:
-    """The names of the features of each block; without markup, those that any layout would have."""
-    prose = Counter()
-    for block in blocks:
-        if not (with_markup and block.regions & BOILERPLATE):
-            prose[block.parent] += len(block.text) * (1 - min(block.link_share, 1))
-    all_prose = max(prose.total(), 1)
-    has_article = any(map(is_marked_as_main_text, blocks))
-    for block in blocks:
-        features = [
-            "bias",
-            f"length:{min(len(block.text).bit_length(), 10)}",
-            f"links:{min(int(block.link_share * 3 + 0.5), 3)}",
-            f"parent-share:{min(int(4 * prose[block.parent] / all_prose), 3)}",
-        ]
-        features += ["ends-a-sentence"] * (block.text[-1] in ".!?…。\"”") + ["copyright-sign"] * ("©" in block.text)
-        if with_markup:
-            features += [f"tag:{block.tag}", *(f"in:{region}" for region in sorted(block.regions))]
-            features += ["beside-the-article"] * (has_article and "article" not in block.regions)
-            features += ["article-title"] * (block.tag == "h1" and is_marked_as_main_text(block))
-        yield features
+    return reader.page

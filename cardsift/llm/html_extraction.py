@@ -1,92 +1,90 @@
 """The main text of web pages, picked from their leaf blocks by a conditional random field.
 
-The field learns from a bounded sample of labelled pages. Labels come from a column with the expected
-text or, without one, from pages that mark their own article. Each page is learned a second time with
-its tags and class names hidden, so the model also copes with layouts that carry no such markup.
+The field learns from a bounded sample of labelled pages. Labels come from a column with the expected text. A page
+without one lends only its paragraphs, which are laid out anew in many ways (see ``page_layouts``).
 """
 
+import math
+from functools import partial
+
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.frames import materialize
 from cardsift.llm.crf import ChainModel, Step, fit_chains
-from cardsift.llm.html_blocks import BOILERPLATE, Block, block_features, is_marked_as_main_text, leaf_blocks
+from cardsift.llm.html_blocks import WORD_REGIONS, read_page
+from cardsift.llm.html_features import block_steps
+from cardsift.llm.page_layouts import laid_out
 from cardsift.llm.texts import per_text, utf8
 
 BLOCK_SEPARATOR = "\n\n"
-# Where training starts, and what holds for the regions that the training pages lack.
+# Where training starts, and the model if there is no page to learn from.
 PRIOR_WEIGHTS = {
-    **{f"in:{region}": -14.0 for region in sorted(BOILERPLATE)},
-    "in:article": 5.0,
-    "in:story": 2.0,
-    "beside-the-article": -8.0,
-    "article-title": 14.0,
-    "tag:h1": 3.0,
-    "tag:p": 1.0,
-    "links:2": -2.0,
-    "links:3": -4.0,
-    "copyright-sign": -2.0,
+    **{f"in:{region}": -6.0 for region in WORD_REGIONS if region != "story"},
+    "lead-article": 4.0,
+    "beside-the-article": -4.0,
+    "title": 2.0,
+    "any:tag:p": 1.0,
+    "any:links:2": -2.0,
+    "any:links:3": -4.0,
+    "any:copyright-sign": -2.0,
     "bond:siblings": 1.5,
     "bond:same-region": 0.5,
 }
 
+_PRIOR_STRENGTH = 3e-5
 _CHAIN_BLOCKS = 64
 _CHAINS = "array<struct<steps: array<struct<features: array<string>, bond: string>>, labels: array<boolean>>>"
 
 
-def _steps(blocks: list[Block], with_markup: bool = True) -> list[Step]:
-    def bond(before: Block, block: Block) -> str:
-        if with_markup and before.regions != block.regions:
-            return "bond:other-region"
-        return "bond:siblings" if before.parent == block.parent else "bond:same-region"
-
-    return list(zip(block_features(blocks, with_markup), map(bond, blocks[:1] + blocks, blocks)))
-
-
-def _training_chains(page: str, expected: str | None) -> list[tuple[list[Step], list[bool]]]:
-    """A page's labelled blocks, with and without markup, in chains of a bounded length."""
-    blocks = leaf_blocks(page)
-    if expected is None:
-        labels = list(map(is_marked_as_main_text, blocks))
-        if not any(labels):
-            return []
-    else:
+def _training_chains(html: str, expected: str | None, layouts: int) -> list[tuple[list[Step], list[bool]]]:
+    """The labelled blocks of a page, or of so many layouts of its paragraphs, in chains of a bounded length."""
+    page = read_page(html)
+    if expected is not None:
         wanted = {" ".join(part.split()) for part in expected.split(BLOCK_SEPARATOR)}
-        labels = [block.text in wanted for block in blocks]
+        labelled = [(block_steps(page), [block.text in wanted for block in page.blocks])]
+    else:
+        paragraphs, seed = [block.text for block in page.blocks if not block.link_share], xxhash.xxh64_intdigest(html)
+        made = [laid_out(paragraphs, seed + number) for number in range(layouts if paragraphs else 0)]
+        labelled = [(block_steps(read_page(markup)), list(labels)) for markup, labels in made]
     return [
         (steps[start : start + _CHAIN_BLOCKS], labels[start : start + _CHAIN_BLOCKS])
-        for steps in (_steps(blocks), _steps(blocks, with_markup=False))
-        for start in range(0, len(blocks), _CHAIN_BLOCKS)
+        for steps, labels in labelled
+        for start in range(0, len(steps), _CHAIN_BLOCKS)
     ]
 
 
 def fit_extractor(
     pages: DataFrame,
     expected_column: str | None = None,
-    max_pages: int = 1000,
+    max_pages: int = 1500,
     max_chains: int = 4000,
     html_column: str = "html",
 ) -> ChainModel:
-    """Train on about ``max_pages`` distinct pages, of which at most ``max_chains`` runs of 64 blocks are used.
+    """Train on about ``max_pages`` labelled pages, of which at most ``max_chains`` runs of 64 blocks are used.
 
     ``expected_column`` holds a page's main text, its blocks parted by empty lines. Where that is absent or
-    null, the page's ``article`` or ``main`` element gives the labels, and a page without one teaches nothing.
-    Pages are picked by a hash of their content. With no labelled page the model is ``PRIOR_WEIGHTS``.
+    null, the page's paragraphs are laid out anew, several times if pages are few. Pages are picked by a hash of
+    their content. Without any text to learn from, the model is ``PRIOR_WEIGHTS``.
     """
     expected = pages[expected_column].cast("string") if expected_column else F.lit(None).cast("string")
     rows = pages.select(utf8(pages[html_column]).alias("html"), expected.alias("expected"))
     lots = 1 << 40
     drawn = F.pmod(F.xxhash64("html"), F.lit(lots)) < lots * max_pages // max(rows.count(), 1)
-    sample = rows.where(drawn).distinct()
-    chains = sample.select(F.inline(per_text(_training_chains, _CHAINS, sample["html"], sample["expected"])))
+    sample = materialize(rows.where(drawn).distinct(), "page-sample")
+    chains_of = partial(_training_chains, layouts=math.ceil(0.8 * max_pages / max(sample.count(), 1)))
+    chains = sample.select(F.inline(per_text(chains_of, _CHAINS, sample["html"], sample["expected"])))
     chains = chains.orderBy(F.xxhash64("steps", "labels")).limit(max_chains).toArrow().to_pylist()
     labelled = [([(step["features"], step["bond"]) for step in chain["steps"]], chain["labels"]) for chain in chains]
-    return fit_chains(labelled, PRIOR_WEIGHTS)
+    return fit_chains(labelled, PRIOR_WEIGHTS, _PRIOR_STRENGTH)
 
 
-def main_text(page: str, model: ChainModel) -> str:
+def main_text(html: str, model: ChainModel) -> str:
     """The blocks of one page that the model labels as main text."""
-    blocks = leaf_blocks(page)
-    return BLOCK_SEPARATOR.join(block.text for block, wanted in zip(blocks, model.decode(_steps(blocks))) if wanted)
+    page = read_page(html)
+    labels = model.decode(block_steps(page))
+    return BLOCK_SEPARATOR.join(block.text for block, wanted in zip(page.blocks, labels) if wanted)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "html") -> DataFrame:

@@ -11,8 +11,9 @@ import pytest
 
 from cardsift.llm import queries
 from cardsift.llm.crf import ChainModel, marginals
-from cardsift.llm.html_blocks import leaf_blocks
-from cardsift.llm.html_extraction import extract_main_text, fit_extractor, main_text
+from cardsift.llm.html_blocks import read_page
+from cardsift.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_extractor, main_text
+from cardsift.llm.page_layouts import laid_out
 from tests.llm.support import read_rows
 
 FIRST = "The river rose overnight and the lower town was closed to traffic until the morning, the council said."
@@ -62,6 +63,44 @@ def test_an_article_counts_although_the_layout_wraps_the_whole_page(model, start
     assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("count", [1, 5, 200])
+def test_an_article_in_a_form_counts_however_long_its_comments_are(model, count):
+    comments = f'<div class="comment"><p>{OTHER}</p></div>' * count
+    page = f'<form><article><h1>Flood</h1><p>{FIRST}<p>{SECOND}</article><div id="comments">{comments}</div></form>'
+    assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work", "binary-search", "side-effects", "legal-history"])
+def test_a_section_stays_although_its_name_has_a_word_for_a_region(model, name):
+    page = f'<article><h1>Flood</h1><p>{FIRST}<section id="{name}"><h2>More</h2><p>{SECOND}</section></article>'
+    assert main_text(page, model) == f"Flood\n\n{FIRST}\n\nMore\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("names", ['class="post comments-open"', 'id="social-policy"', 'class="sponsored"'])
+@pytest.mark.parametrize("title", ["h1", "h2"])
+def test_an_article_stays_whatever_its_own_names(model, names, title):
+    page = f"<nav>{MENU}</nav><article {names}><{title}>Flood</{title}><p>{FIRST}<p>{SECOND}</article>"
+    assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_inline_elements_split_no_block_and_may_be_hidden(model):
+    unseen = '<ins class="adsbygoogle">Buy</ins> <span hidden><span>not</span> shown</span>'
+    page = f"<article><p>The <acronym>MP</acronym> <picture><img></picture> {unseen} <my-tag>said</my-tag> so."
+    assert main_text(page, model) == "The MP said so."
+
+
+def test_training_beats_the_prior_on_held_out_layouts(model):
+    pages = [laid_out([FIRST, SECOND, OTHER], seed) for seed in range(400)]
+
+    def expected(markup, labels):
+        return "\n\n".join(block.text for block, label in zip(read_page(markup).blocks, labels, strict=True) if label)
+
+    def exact_share(candidate):
+        return sum(main_text(markup, candidate) == expected(markup, labels) for markup, labels in pages) / len(pages)
+
+    assert exact_share(model) > 0.9 and exact_share(ChainModel(PRIOR_WEIGHTS)) < 0.6
+
+
 def test_teasers_comments_and_forms_do_not_pass_for_a_wrapped_article(model):
     teaser, story = f"<article><h1>More</h1><p>{OTHER}</article>", f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}"
     assert main_text(f"<div>{story}</div><aside>{teaser}</aside>", model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
@@ -111,13 +150,13 @@ def test_blocks_follow_browser_rules():
     page = """<title>a<p></title><script>"</p><p>no"</script><!-- <p>no -->
         <P title="a>b">x &amp;lt; <b>y</b>z<br>1&nbsp;<2
         <p>caf&eacute; &#x1F600;</span></div><svg><text>no</text></svg><table><td>a<td>b</table>end<a href="cut"""
-    assert [block.text for block in leaf_blocks(page)] == ["x &lt; yz 1 <2", "café 😀", "a", "b", "end"]
+    assert [block.text for block in read_page(page).blocks] == ["x &lt; yz 1 <2", "café 😀", "a", "b", "end"]
 
 
 def test_hostile_pages_take_linear_time():
     started = time.process_time()
-    for piece in ("<div>", "<a ", "<!--", '<p a="', "</x>", "<script>", "&#1", "1", "<"):
-        leaf_blocks("&#" + piece * 50_000)
+    for piece in ("<div>", "<a ", "<!--", '<p a="', "</x>", "<script>", "&#1", "1", "<", "<i hidden>", "<nav>x"):
+        main_text("&#" + piece * 50_000, ChainModel(PRIOR_WEIGHTS))
     assert time.process_time() - started < 10
 
 
