@@ -1,16 +1,16 @@
 """Recognising licences by the digest of their canonical form.
 
-Case, punctuation, list markers, comment signs, copyright lines, the holder's name and equivalent spellings are
-taken out of a text, and what remains is hashed and joined to the digests of known wordings. A whole document,
-each of its paragraphs and each of its lines is such a text, and so is a *section*: a run of paragraphs that opens
-and closes as some known wording does. Thus a licence file, a file header and a one-line notice are all found.
+Case, punctuation, list markers, comment signs, copyright statements, the holders that these name and equivalent
+spellings are taken out of a text, and what remains is hashed and joined to the digests of known wordings. A whole
+document, each of its paragraphs and each of its lines is such a text, and so is a *section*: a run of paragraphs that
+opens and closes as some known wording does. Thus a licence file, a file header and a one-line notice are all found.
 A wording that was changed in substance, or is only quoted within a sentence, is not.
 """
 
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, local_table
+from cardsift.llm.copyrights import without_copyright
 from cardsift.llm.hash_filter import HashFilter
 from cardsift.llm.license_texts import known_wordings
 from cardsift.llm.texts import per_text
@@ -37,13 +38,13 @@ EQUIVALENT_PHRASES = {
 }
 # The canonical words before and after each place in which a licence lets its holder put their own name.
 HOLDER_SLOTS = {"neither name of": "nor names of", "software is provided by": "as is", "in no event shall": "be liable"}
-MAX_NAME_WORDS = 12
+# What may stand there besides the words of a name that the text's own copyright statements give.
+HOLDER_WORDS = frozenset("and author authors contributors copyright holder holders its or".split())
 
-_NAME = rf"(?:\w+ ){{1,{MAX_NAME_WORDS}}}?"
-_NAMED_HOLDERS = {before: re.compile(f"({before} ){_NAME}({after})") for before, after in HOLDER_SLOTS.items()}
+_HOLDER_SLOT = re.compile(rf"\b({'|'.join(HOLDER_SLOTS)}) ")
 _WORD = re.compile(r"[^\W_]+|&")
-_LIST_MARKER = re.compile(r"[\W_]{0,20}(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
-_COPYRIGHT_LINE = re.compile(r"[\W_]{0,20}?(?:©|(?:copyright|\(c\))[\s:]{0,9}(?:©|\(c\)|[0-9]{4}|[<\[]))")
+_LIST_MARKER = re.compile(r"[\W_]*(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
+_INNER_MARKER = re.compile(r"[.:;] +[0-9]{1,2}\. ")
 _PASSAGES = "array<struct<scope: string, start: long, end: long, digest: binary>>"
 _RESERVATION = "all rights reserved"
 _EDGE_WORDS = 3
@@ -52,36 +53,52 @@ _EDGE_WORDS = 3
 Stretch = tuple[int, int, str]
 
 
-def _canonical_words(line: str) -> list[str] | None:
-    """The words of one line that count; None for a copyright line."""
-    line = line.lower()
-    if _COPYRIGHT_LINE.match(line):
-        return None
-    words = _WORD.findall(line, marker.end() if (marker := _LIST_MARKER.match(line)) else 0)
+def _canonical_words(lowered: str) -> list[str]:
+    words = _WORD.findall(lowered)
     return list(filter(None, map(EQUIVALENT_WORDS.get, words, words)))
 
 
-def _digest(words: str) -> bytes:
+def _without_holders(words: str, holders: Set[str]) -> str:
+    """Empty each slot that holds nothing but words for a holder."""
+    kept, done, position = [], 0, 0
+    while slot := _HOLDER_SLOT.search(words, position):
+        after, position = HOLDER_SLOTS[slot[1]], slot.end()
+        while not words.startswith(after, position) and (word := _WORD.match(words, position)) and word[0] in holders:
+            position = word.end() + 1
+        if words.startswith(after, position):
+            kept.append(words[done : slot.end()])
+            done = position
+    return "".join([*kept, words[done:]])
+
+
+def _digest(words: str, holders: Set[str]) -> bytes:
     for phrase, same in EQUIVALENT_PHRASES.items():
         if phrase in words:
             words = f" {words} ".replace(f" {phrase} ", f" {same} ").strip()
-    for before, named_holder in _NAMED_HOLDERS.items():
-        if before in words:
-            words = named_holder.sub(r"\1\2", words)
-    # A reservation of rights above a licence belongs to the copyright line.
-    return hashlib.sha256(words.replace(f"{_RESERVATION} ", "", 1).encode()).digest()[:16]
+    if any(before in words for before in HOLDER_SLOTS):
+        words = _without_holders(words, holders)
+    # A reservation of rights above a licence belongs to the copyright statement.
+    return hashlib.sha256(words.replace(f"{_RESERVATION} ", "").encode()).digest()[:16]
 
 
-def _lines_by_paragraph(text: str) -> list[list[Stretch]]:
+def _lines_by_paragraph(text: str) -> tuple[list[list[Stretch]], Set[str]]:
+    """The lines that have words outside a copyright statement, and the words that may stand for a holder."""
     paragraphs: list[list[Stretch]] = [[]]
-    start = 0
+    start, holders, qualifies = 0, set(HOLDER_WORDS), False
     for line in text.split("\n"):
-        if words := _canonical_words(line):
+        lowered, named = line.lower(), ""
+        if "copyright" in lowered or "©" in lowered or "(c)" in lowered:
+            lowered, named = map(str.lower, without_copyright(line))
+            holders.update(_canonical_words(named))
+        marker = _LIST_MARKER.match(lowered)
+        if words := _canonical_words(_INNER_MARKER.sub(" ", lowered[marker.end() :] if marker else lowered)):
             paragraphs[-1].append((start, start + len(line), " ".join(words)))
-        elif paragraphs[-1] and not _WORD.search(line):
+            # What a holder adds to their copyright statement is part of the terms below, even after a blank line.
+            qualifies = bool(named) and paragraphs[-1][-1][2] != _RESERVATION
+        elif paragraphs[-1] and not qualifies and not _WORD.search(line):
             paragraphs.append([])
         start += len(line) + 1
-    return list(filter(None, paragraphs))
+    return list(filter(None, paragraphs)), holders
 
 
 def _joined(stretches: list[Stretch]) -> Stretch:
@@ -106,7 +123,7 @@ class Outlines:
     @classmethod
     def of(cls, catalogue: DataFrame) -> "Outlines":
         def outline(text: str) -> tuple[list[str], int]:
-            parts = [_joined(lines)[2] for lines in _lines_by_paragraph(text)]
+            parts = [_joined(lines)[2] for lines in _lines_by_paragraph(text)[0]]
             return ([_opening(parts[0]), _closing(parts[-1])], sum(map(len, parts))) if len(parts) > 1 else ([], 0)
 
         outlines = catalogue.select(per_text(outline, "edges array<string>, chars long", catalogue["text"]).alias("of"))
@@ -131,9 +148,9 @@ class Outlines:
 
 def passages(text: str, outlines: Outlines | None = None) -> Iterator[tuple[str, int, int, bytes]]:
     """The ``(scope, start, end, digest)`` of the whole text, and of each different section, paragraph and line."""
-    lines_by_paragraph = _lines_by_paragraph(text)
+    lines_by_paragraph, holders = _lines_by_paragraph(text)
     paragraphs = list(map(_joined, lines_by_paragraph))
-    yield "document", 0, len(text), _digest(" ".join(words for _, _, words in paragraphs))
+    yield "document", 0, len(text), _digest(" ".join(words for _, _, words in paragraphs), holders)
     several = len(paragraphs) > 1
     scopes = {
         "section": outlines.sections(paragraphs) if outlines and several else (),
@@ -141,7 +158,7 @@ def passages(text: str, outlines: Outlines | None = None) -> Iterator[tuple[str,
         "line": (line for lines in lines_by_paragraph if len(lines) > 1 for line in lines),
     }
     for scope, stretches in scopes.items():
-        yield from ((scope, start, end, _digest(words)) for start, end, words in stretches)
+        yield from ((scope, start, end, _digest(words, holders)) for start, end, words in stretches)
 
 
 def canonical_digest(text: str) -> bytes:

@@ -1,5 +1,6 @@
 """The copyright lines and holders here are made up for the test."""
 
+import re
 import textwrap
 
 from cardsift.llm import queries
@@ -88,7 +89,7 @@ def test_long_licences_are_known_by_their_whole_text(make_documents):
 
 
 def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
-    def named(license_id, holder):
+    def named(license_id, holder, stated=None):
         text = FULL_TEXTS[license_id]
         for usual in (
             "THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
@@ -98,7 +99,7 @@ def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
         ):
             text = text.replace(usual, holder)
         assert holder in text
-        return rewrapped(text, 60)
+        return f"Copyright 2020 {stated or holder}\n{rewrapped(text, 60)}"
 
     texts = {
         named("BSD-3-Clause", "Nobody & Søn, Inc."): ["BSD-3-Clause"],
@@ -106,11 +107,49 @@ def test_a_holder_may_put_their_own_name_into_the_terms(make_documents):
         named("MIT", "A. Nobody"): ["MIT"],
         named("MIT", "A. Nobody").replace("IN NO EVENT", "IN ANY EVENT"): [],
         named("MIT", "Nobody, unless you have paid for support and have told us of each fault in good time,"): [],
+        named("MIT", "THIS BE USED COMMERCIALLY NOR THE AUTHORS", "A. Nobody"): [],
+        named("MIT", "Somebody Else", "A. Nobody"): [],
+        **{named("MIT", " ".join(f"Name{n}" for n in range(words))): ["MIT"] for words in (12, 13, 300)},
     }
     found = scan_licenses(make_documents(enumerate(texts))).sort("doc_id").collect()
     assert [row.licenses for row in found] == list(texts.values())
 
 
+def test_only_the_copyright_statement_goes_and_not_its_line(make_documents):
+    mit, bsd = FULL_TEXTS["MIT"].strip(), FULL_TEXTS["BSD-2-Clause"].strip()
+    reserved = "Copyright (c) 1999-2004, 2010 Nobody Co., Ltd. and its affiliates. All rights reserved.\n"
+    texts = {
+        "Copyright 2020 Ann Lee. Licensed under the MIT License.": ["MIT"],
+        "© 2020 Dr. A. Lee <ann@example.org>, licensed under the MIT License": ["MIT"],
+        " ".join(f"MIT License Copyright (c) 2020 Ann Lee {mit}".split()): ["MIT"],
+        " ".join(f"Copyright 2020 Ann Lee {bsd}".split()): ["BSD-2-Clause"],
+        f"Copyright Ann Lee\n{mit}": ["MIT"],
+        f"(c) 2020 ann lee\n{mit}": ["MIT"],
+        f"{reserved * 2}\n{bsd}": ["BSD-2-Clause"],
+        f"Copyright 2020 Ann Lee. Commercial use is forbidden.\n{mit}": [],
+        f"Copyright 2020 Ann Lee. Commercial use is forbidden.\n\n{mit}": [],
+        **{rewrapped(f"Copyright 2020 Ann Lee\n\n{bsd}", 70, "#" * signs): ["BSD-2-Clause"] for signs in (20, 21, 90)},
+        **{rewrapped(mit, width): ["MIT"] for width in range(30, 80)},
+    }
+    found = scan_licenses(make_documents(enumerate(texts))).sort("doc_id").collect()
+    assert [row.licenses for row in found] == list(texts.values())
+
+
+def test_the_query_equals_a_comparison_of_every_line_with_every_wording(spark, tables):
+    def plain(text):
+        return re.sub(r"\W+", " ", text.lower().replace("released", "licensed").replace("this work is", "")).split()
+
+    def significant(text):
+        return tuple(word for word in plain(text) if word not in ("the", "version", "v"))
+
+    wordings = [(name, significant(text)) for name, text in known_wordings()]
+    expected = {}
+    for document in read_rows(tables.folder, "documents"):
+        lines = set(map(significant, (document["text"] or "").split("\n")))
+        expected[document["doc_id"]] = ",".join(sorted({name for name, wording in wordings if wording in lines}))
+    assert dict(queries.document_licenses(spark, tables.folder).select("doc_id", "licenses").collect()) == expected
+
+
 def test_odd_rows_and_an_own_catalogue(spark, make_documents):
     catalogue = [
         ("Own", "Use it, kindly."),
