@@ -18,21 +18,23 @@ _LOWER, _UPPER, _BOTH = 0, 1, 2
 _PAIRS_AT_ONCE = 1 << 17
 
 
-def with_block_count(rows: DataFrame, counted: DataFrame, block_rows: int) -> DataFrame:
+def with_block_count(rows: DataFrame, counted: DataFrame, block_rows: int, fine_blocks: int = 1) -> DataFrame:
     """Add ``blocks``: how many blocks of ``block_rows`` the row's ``bucket`` fills in ``counted``.
 
+    A bucket that fills fewer than ``fine_blocks`` is cut finer, down to that share of a block.
     Only the crowded buckets are looked up. They are written down first, so Spark broadcasts them
     if their size allows it, and otherwise can split the join.
     """
-    sizes = counted.groupBy("bucket").count().where(F.col("count") > block_rows)
-    crowded = sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks"))
+    filled = F.col("count") / block_rows
+    blocks = F.ceil(F.greatest(filled, F.least(filled * fine_blocks, F.lit(fine_blocks))))
+    crowded = counted.groupBy("bucket").count().select("bucket", blocks.alias("blocks")).where("blocks > 1")
     return rows.join(materialize(crowded, "crowded-buckets"), "bucket", "left").fillna(1, ["blocks"])
 
 
-def into_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
+def into_tiles(entries: DataFrame, block_rows: int, fine_blocks: int = 1) -> DataFrame:
     """Replace the ``bucket`` of each ``node`` by the ``tile`` and ``side`` of every tile it is in."""
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other_block")
-    dealt = with_block_count(entries, entries, block_rows)
+    dealt = with_block_count(entries, entries, block_rows, fine_blocks)
     dealt = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),

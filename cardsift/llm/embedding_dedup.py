@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from cardsift.frames import materialize, union_all
 from cardsift.llm.buckets import by_tile, into_tiles, tile_pairs, whole_groups
 from cardsift.llm.components import unite, with_components
+from cardsift.llm.joins import join_lookup
 from cardsift.llm.quantisation import Quantiser
 from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, vector_lengths
 
 _VALUES_AT_ONCE = 1 << 20
+# Comparing vectors costs far more than moving them, so even a modest crowd is worth sharing out.
+_FINE_BLOCKS = 8
 
 
 def _with_codes(nodes: DataFrame, quantiser: Quantiser) -> DataFrame:
@@ -49,7 +52,7 @@ def _retrieve(coded: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFr
     entries = coded.select("*", F.posexplode("keys").alias("table", "key")).select(
         F.xxhash64("scope", "table", "key").alias("bucket"), "table", "node", "sketch_low", "sketch_high"
     )
-    tiles = by_tile(into_tiles(entries, block_rows))
+    tiles = by_tile(into_tiles(entries, block_rows, _FINE_BLOCKS))
     return tiles.mapInArrow(with_close_sketch, "tile long, side tinyint, table int, node long")
 
 
@@ -113,7 +116,9 @@ def near_duplicate_vectors(
     nodes = rows.where(comparable).groupBy("label", "vector").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
-    nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label")})
+    # Rows find their node again by a name of 128 bits, so that their vectors are shuffled only once.
+    name = F.concat_ws(":", *(F.xxhash64(F.lit(half), "label", "vector") for half in (0, 1)))
+    nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "name": name, "scope": F.xxhash64("label")})
     nodes = materialize(nodes, "distinct-vectors")
 
     def links_within(dimensions: int) -> DataFrame:
@@ -130,10 +135,11 @@ def near_duplicate_vectors(
     links = union_all(map(links_within, vector_lengths(nodes)))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(nodes, links).join(degrees, "node", "left").select(
-        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+        "name", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
 
-    linked = rows.where(comparable).join(materialize(groups, "vector-groups"), ["label", "vector"])
+    members = rows.where(comparable).select("id", name.alias("name"))
+    linked = join_lookup(members, materialize(groups, "vector-groups"), "name", "copies")
     alone = rows.where(~comparable).select("id", F.lit(0).cast("long"), "id")
     return linked.select("id", "n_links", "component_id").union(alone).select(
         F.col("id").alias(id_column),

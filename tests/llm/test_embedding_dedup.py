@@ -3,10 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cardsift.llm import queries
 from cardsift.llm.embedding_dedup import near_duplicate_vectors
 from cardsift.llm.quantisation import Quantiser, learn_rotation
 from cardsift.llm.vectors import directions
-from tests.llm.support import bag, smallest_reachable
+from tests.llm.support import bag, read_rows, smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -34,6 +35,26 @@ def test_groups_equal_brute_force(spark):
     assert bag(found) == Counter((row, linked[row].sum(), first[row], first[row] == row) for row in first)
 
 
+def test_the_query_equals_brute_force_on_its_table_with_near_copies_added(spark, data_root, tmp_path):
+    table = sorted(read_rows(data_root / "sf0.1", "embeddings"), key=lambda row: row["vec_id"])
+    stored, rng = np.array([row["embedding"] for row in table]), np.random.default_rng(3)
+    added = [at_cosine(directions(stored[:200]), cosine, rng) for cosine in (0.975, 0.981, 0.999)]
+    vectors = np.vstack([stored, *added, *[stored[:1]] * 1200]).astype(np.float32)
+    labels = np.array([row["label"] for row in [*table, *table[:200] * 3, *table[:1] * 1200]])
+    rows = spark.createDataFrame(list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), SCHEMA)
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = directions(vectors.astype(float))
+    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    first = smallest_reachable(range(len(unit)), np.argwhere(np.triu(linked)).tolist())
+    expected = Counter((row, linked[row].sum(), first[row], first[row] == row) for row in first)
+    assert bag(queries.embedding_duplicates(spark, tmp_path)) == expected
+
+
+def test_a_vector_too_long_to_fit_a_rotation_is_an_error(spark):
+    with pytest.raises(ValueError, match="at most 8192"):
+        near_duplicate_vectors(spark.createDataFrame([(1, [1.0] * 8193, 0)], SCHEMA))
+
+
 @pytest.mark.parametrize("dimensions, offset", [(64, 0), (64, 1), (3, 0), (16, 0.3), (200, 0)])
 def test_pairs_at_the_threshold_share_a_table(dimensions, offset):
     rng = np.random.default_rng(2)
