@@ -43,8 +43,13 @@ class Curve:
         return hilbert_index(np.minimum(cells, 2**bits - 1), bits)
 
 
-def fit_curves(sample: np.ndarray, curves: int, curve_dimensions: int, seed: int) -> list[Curve]:
-    """Curves with different shifts, through random projections that lean toward the sample's main directions."""
+def fit_curves(
+    sample: np.ndarray, curves: int, curve_dimensions: int, seed: int, own_axis: int | None = None
+) -> list[Curve]:
+    """Curves with different shifts, through random projections that lean toward the sample's main directions.
+
+    The coordinate ``own_axis``, if any, is not mixed with others but is the first axis of every curve.
+    """
     random, dimensions = np.random.default_rng(seed), sample.shape[1]
     if not len(sample):
         sample = np.eye(1, dimensions)
@@ -53,6 +58,8 @@ def fit_curves(sample: np.ndarray, curves: int, curve_dimensions: int, seed: int
     for number in range(curves):
         axes = random.normal(size=(dimensions, min(curve_dimensions, dimensions, _KEY_BITS // 2)))
         projection = np.linalg.qr(centred.T @ (centred @ axes) + 1e-9 * axes)[0]
+        if own_axis is not None:
+            projection[:, 0] = np.arange(dimensions) == own_axis
         quantiles = np.quantile(sample @ projection, np.linspace(0, 1, _QUANTILES), axis=0).T
         fitted.append(Curve(projection, quantiles, np.full(len(quantiles), (number + 0.5) / curves)))
     return fitted

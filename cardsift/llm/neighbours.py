@@ -2,14 +2,18 @@
 
 Candidates and queries get a key on each curve and are range-partitioned by it, which numbers their
 positions. A query is compared with the candidates in a window around its position on every curve; the
-windows' results are merged and ranked by the true inner product. The width of the windows is measured,
-not guessed: it is the width that holds the wanted share of the true neighbours of a sample of queries.
+windows' results are merged and ranked by the true inner product. A further coordinate for the norm makes
+a large inner product a small distance (Neyshabur and Srebro, 2015). The number of curves and the width of the windows
+are measured, not guessed: they are the cheapest that hold the wanted share of the true neighbours of some queries.
 Clustered embeddings need narrow windows, and vectors without any structure need wide ones.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +23,15 @@ from pyspark.sql import functions as F
 from cardsift.frames import materialize, union_all
 from cardsift.llm.buckets import whole_groups, with_block_count
 from cardsift.llm.hilbert import Curve, fit_curves
+from cardsift.llm.joins import join_lookup
 from cardsift.llm.ordering import with_total_before
 from cardsift.llm.sampling import smallest_lots
 from cardsift.llm.vectors import directions, matrix, sample_vectors, usable, vector_lengths
 
+log = logging.getLogger(__name__)
+
 _SHORTLISTS = "probe long, ids array<long>, scores array<double>"
+_EQUAL_NORMS = 0.05
 _PAGE_VALUES = 1 << 22
 _SCORES_AT_ONCE = 1 << 21
 
@@ -92,30 +100,79 @@ def _true_neighbours(sample: pa.Table, pool: DataFrame, dimensions: int, size: i
     return _merge_shortlists(_merge_shortlists(per_task, size, ("probe", "lane")), size)
 
 
-def _positions(points: DataFrame, curves: Sequence[Curve], dimensions: int) -> DataFrame:
+def _log_norms(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1, initial=0)
+    return np.log(largest) + np.log(np.linalg.norm(vectors / largest[:, None], axis=1))
+
+
+def _lifted(vectors: np.ndarray, is_candidate: np.ndarray | int, log_radius: float) -> np.ndarray:
+    """The vectors on a sphere of one more dimension: queries on its equator, and shorter candidates nearer its pole."""
+    lengths = np.exp(np.minimum(_log_norms(vectors) - log_radius, 0) * is_candidate)[:, None]
+    return np.hstack([directions(vectors) * lengths, np.sqrt(1 - lengths**2)])
+
+
+@dataclass(frozen=True)
+class _Curves:
+    """Curves through the directions alone and, where norms differ, as many that give the norm an axis of its own."""
+
+    by_direction: list[Curve]
+    by_norm: list[Curve]
+    log_radius: float = 0.0
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, curves: int, curve_dimensions: int, seed: int) -> "_Curves":
+        by_direction, log_norms = fit_curves(directions(sample), curves, curve_dimensions, seed), _log_norms(sample)
+        if not len(sample) or log_norms.std() <= _EQUAL_NORMS:
+            return cls(by_direction, [])
+        lifted = _lifted(sample, 1, log_norms.max())
+        return cls(by_direction, fit_curves(lifted, curves, curve_dimensions, seed, sample.shape[1]), log_norms.max())
+
+    def __len__(self) -> int:
+        return len(self.by_direction) + len(self.by_norm)
+
+    def keys(self, vectors: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
+        unit, lifted = directions(vectors), _lifted(vectors, is_candidate, self.log_radius) if self.by_norm else None
+        keys = [curve.keys(unit) for curve in self.by_direction] + [curve.keys(lifted) for curve in self.by_norm]
+        return np.column_stack(keys)
+
+
+def _positions(points: DataFrame, curves: _Curves, dimensions: int) -> DataFrame:
     """Each point's ``position`` on each ``curve``: the number of candidates before it."""
 
     @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        unit = directions(matrix(vectors, dimensions))
-        table = np.column_stack([curve.keys(unit) for curve in curves])
+    def keys(vectors: pa.Array, is_candidate: pa.Array) -> pa.Array:
+        table = curves.keys(matrix(vectors, dimensions), is_candidate.to_numpy())
         return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(curves), table.ravel())
 
-    keyed = points.select("point", "id", "is_candidate", F.posexplode(keys("vector")).alias("curve", "key"))
+    per_curve = F.posexplode(keys("vector", "is_candidate")).alias("curve", "key")
+    keyed = points.select("point", "id", "is_candidate", per_curve)
     placed = with_total_before(keyed, "curve", ["key", "id", "is_candidate"], "is_candidate", "position")
     return materialize(placed.drop("key"), "curve-positions")
 
 
-def _window_for(truth: DataFrame, positions: DataFrame, recall: float) -> int:
-    """The distance within which the share ``recall`` of the true pairs lie on at least one curve."""
+class _Reach(NamedTuple):
+    """A search of some ``curves``, up to ``window`` places to each side of a query."""
+
+    curves: range
+    window: int
+
+    def candidates(self, pool_rows: int) -> int:
+        return len(self.curves) * min(2 * self.window + 1, pool_rows)
+
+
+def _reaches(truth: DataFrame, positions: DataFrame, recall: float, choices: Sequence[range]) -> list[_Reach]:
+    """For each choice of curves, the distance within which the share ``recall`` of the true pairs lie on one."""
     is_candidate = F.col("is_candidate") == 1
     of_probes = positions.where(~is_candidate).select(
         F.col("id").alias("probe"), "curve", F.col("position").alias("centre")
     )
     pairs = of_probes.join(F.broadcast(truth.select("probe", F.explode("ids").alias("id"))), "probe")
     placed = positions.where(is_candidate).join(F.broadcast(pairs), ["id", "curve"])
-    gaps = placed.groupBy("probe", "id").agg(F.min(F.abs(F.col("position") - F.col("centre"))).alias("gap"))
-    return math.ceil(gaps.agg(F.percentile("gap", recall)).first()[0] or 0)
+    gap = F.abs(F.col("position") - F.col("centre"))
+    least = (F.min(F.when(F.col("curve").isin(*curves), gap)) for curves in choices)
+    gaps = placed.groupBy("probe", "id").agg(F.array(*least).alias("gaps"))
+    windows = gaps.agg(*(F.percentile(F.col("gaps")[place], recall) for place in range(len(choices)))).first()
+    return [_Reach(curves, math.ceil(window or 0)) for curves, window in zip(choices, windows)]
 
 
 def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions: int, size: int) -> DataFrame:
@@ -173,9 +230,9 @@ def nearest_neighbours(
 
     Ids are whole numbers, and a candidate with the query's own id is left out. Scores are exact in doubles,
     and ties go to the smaller id. A query gets all candidates if there are fewer than ``k``. The curves are
-    fitted to at most ``sample_rows`` candidates, and the windows to reach ``recall`` on at most
-    ``sample_queries`` queries; every candidate is searched for, except copies of a vector beyond its
-    ``k + 1`` smallest ids, which no query could return.
+    fitted to at most ``sample_rows`` candidates. How many of the ``curves`` are searched, and how far, is chosen
+    to reach ``recall`` on at most ``sample_queries`` queries, and is logged with its cost. Every candidate is
+    searched for, except copies of a vector beyond its ``k + 1`` smallest ids, which no query could return.
 
     Rows take no part if the id or the vector is null, or if the vector is zero or holds a null or non-finite
     component. A query is ranked against the candidates of its own length, and each length has its own curves.
@@ -208,18 +265,27 @@ def nearest_neighbours(
     def shortlists_within(dimensions: int) -> DataFrame:
         indexed = points.where(F.size("vector") == dimensions)
         pool, probes = indexed.where(is_candidate), indexed.where(~is_candidate)
-        sample = directions(sample_vectors(pool, dimensions, sample_rows, seed))
-        positions = _positions(indexed, fit_curves(sample, curves, curve_dimensions, seed), dimensions)
+        sample = sample_vectors(pool, dimensions, sample_rows, seed)
+        fitted = _Curves.fit(sample, curves, curve_dimensions, seed)
+        positions = _positions(indexed, fitted, dimensions)
         trial = smallest_lots(probes.select("id", "vector"), F.col("id"), sample_queries).toArrow()
-        pool_rows = pool.count() if len(trial) else 0
-        window = _window_for(_true_neighbours(trial, pool, dimensions, size), positions, recall) if pool_rows else 0
-        placed = positions.join(indexed.select("point", "vector"), "point").where(F.lit(pool_rows > 0))
-        return _merge_shortlists(_search_windows(placed, max(window, size), pool_rows, dimensions, size), size)
+        pool_rows, reach = pool.count() if len(trial) else 0, _Reach(range(0), 0)
+        if pool_rows:
+            counts = range(min(2, curves), curves + 1)
+            choices = [range(first, first + count) for first in range(0, len(fitted), curves) for count in counts]
+            options = _reaches(_true_neighbours(trial, pool, dimensions, size), positions, recall, choices)
+            reach = min(options, key=lambda option: option.candidates(pool_rows))
+            cost = reach.candidates(pool_rows)
+            log.info("curves %s, window %d: %d of %d candidates a query for recall %s", *reach, cost, pool_rows, recall)
+        placed = positions.where(F.col("curve").isin(*reach.curves)).join(indexed.select("point", "vector"), "point")
+        return _merge_shortlists(_search_windows(placed, max(reach.window, size), pool_rows, dimensions, size), size)
 
     found = union_all(map(shortlists_within, vector_lengths(points.where(~is_candidate))))
 
+    askers = materialize(asked.select("id", F.xxhash64("vector").alias("probe")).distinct(), "queries")
+    found = materialize(found.join(askers.groupBy("probe").count(), "probe"), "shortlists")
     others = F.filter(F.arrays_zip("ids", "scores"), lambda hit: hit["ids"] != F.col("id"))
-    answered = asked.distinct().join(found, F.xxhash64("vector") == F.col("probe"))
+    answered = join_lookup(askers, found, "probe", "count")
     return answered.select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "hit")).select(
         F.col("id").alias("query_id"),
         (F.col("place") + 1).alias("rank"),

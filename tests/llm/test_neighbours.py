@@ -1,3 +1,4 @@
+import logging
 from collections import defaultdict
 from itertools import product
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.llm import neighbours, queries
+from cardsift.llm import queries
 from cardsift.llm.hilbert import hilbert_index
 from cardsift.llm.neighbours import nearest_neighbours
 from tests.llm.support import read_rows
@@ -43,16 +44,35 @@ def test_recall_on_vectors_without_structure(spark, data_root):
     assert measured_recall(found, np.array([row["embedding"] for row in rows])) >= 0.9
 
 
-def test_clusters_need_narrow_windows_even_if_a_third_are_copies(spark, monkeypatch):
-    rng, windows = np.random.default_rng(1), []
+def searched(spark, vectors, caplog):
+    """The recall, the window and the candidates a query of a search with every twentieth vector."""
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).cache()
+    with caplog.at_level(logging.INFO, "cardsift.llm.neighbours"):
+        recall = measured_recall(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows), vectors)
+    return recall, *caplog.records[-1].args[1:3]
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_unequal_norms_make_the_search_cheaper_than_a_full_scan(spark, caplog, count):
+    rng = np.random.default_rng(2)
+    vectors = (rng.normal(size=(count, 32)) * rng.lognormal(0, 0.5, (count, 1))).astype(np.float32).astype(float)
+    recall, _, candidates = searched(spark, vectors, caplog)
+    assert recall >= 0.9 and candidates < count
+
+
+def test_a_vector_too_long_to_fit_a_curve_is_an_error(spark):
+    rows = spark.createDataFrame([(1, [1.0] * 8193)], SCHEMA)
+    with pytest.raises(ValueError, match="at most 8192"):
+        nearest_neighbours(rows, rows)
+
+
+def test_clusters_need_narrow_windows_even_if_a_third_are_copies(spark, caplog):
+    rng = np.random.default_rng(1)
     vectors = rng.normal(size=(200, 32))[rng.integers(0, 200, 12_000)] + 0.1 * rng.normal(size=(12_000, 32))
     vectors[rng.random(len(vectors)) < 1 / 3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
-    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).cache()
-    measure = neighbours._window_for
-    monkeypatch.setattr(neighbours, "_window_for", lambda *arguments: windows.append(measure(*arguments)) or windows[0])
-    assert measured_recall(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows), vectors) >= 0.9
-    assert windows[0] < 200
+    recall, window, _ = searched(spark, vectors, caplog)
+    assert recall >= 0.9 and window < 200
 
 
 def test_queries_that_crowd_one_page(spark):
