@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardsift.frames import materialize
 from cardsift.llm.buckets import by_tile, into_tiles, tile_pairs, whole_groups
 from cardsift.llm.components import unite, with_components
+from cardsift.llm.joins import join_lookup
 from cardsift.llm.texts import utf8
 
 HASH_SEED = 42
@@ -130,9 +131,10 @@ def _grouped(documents: DataFrame, shingle_words: int, ring: Ring, id_column: st
         fingerprint(documents[text_column], shingle_words).alias("node"),
     )
     rows = materialize(rows, "fingerprints")
-    nodes = materialize(rows.groupBy("node").agg(F.min("key.id").alias("first_id")), "distinct-fingerprints")
+    nodes = rows.groupBy("node").agg(F.min("key.id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = materialize(nodes, "distinct-fingerprints")
     groups = with_components(nodes, fingerprint_links(nodes, ring)).drop("first_id")
-    return rows.join(materialize(groups, "fingerprint-groups"), "node")
+    return join_lookup(rows, materialize(groups, "fingerprint-groups"), "node", "copies")
 
 
 def near_duplicate_groups(

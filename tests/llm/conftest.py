@@ -11,3 +11,11 @@ def make_documents(spark):
         return spark.createDataFrame(table, f"doc_id long, text string, source string, {others}")
 
     return make
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging the partitions of a small shuffle."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -24,18 +24,11 @@ def plain_groups(rows, choose):
     )
 
 
-@pytest.fixture
-def many_ranges(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_the_query_equals_its_sql(spark, tables):
     assert_same_table(queries.exact_duplicates(spark, tables.folder), tables.query(EXACT_DUPLICATES_SQL))
 
 
-def test_a_much_copied_text_is_shared_among_ranges_and_stays_one_group(spark, many_ranges):
+def test_a_much_copied_text_is_shared_among_ranges_and_stays_one_group(spark, many_partitions):
     text = F.when(F.col("id") % 10 > 0, F.lit("The Same")).otherwise(F.concat(F.lit("the same "), F.col("id") % 4000))
     documents = spark.range(0, 200_000, 1, 16).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert bag(exact_duplicate_groups(documents, "largest")) == plain_groups(documents.collect(), max)
@@ -44,7 +37,7 @@ def test_a_much_copied_text_is_shared_among_ranges_and_stays_one_group(spark, ma
     assert len({row.range for row in hot.collect() if row.content == b"the same"}) > 2
 
 
-def test_texts_of_one_hash_and_opening_are_still_told_apart(make_documents, many_ranges, monkeypatch):
+def test_texts_of_one_hash_and_opening_are_still_told_apart(make_documents, many_partitions, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda content: F.length(content).cast("long") * 0)
     rng = random.Random(1)
     rows = [(number, f"{'a long common opening, ' * 3}{rng.randrange(30)}") for number in range(500)]
