@@ -20,9 +20,9 @@ from cardsift.operators.experiments import archived_days, measure
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
 from cardsift.operators.pipelines import Stage, as_examples, forest_pipeline, logistic_pipeline
 from cardsift.operators.sampling import Draw
-from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, in_fixed_order, kept_for_training
+from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, in_fixed_order
 from cardsift.operators.transactions import merge_examples, training_examples
-from cardsift.schema import TRANSACTION_SCHEMA
+from cardsift.schema import FEATURES, TRANSACTION_SCHEMA
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.models import SavedModel
@@ -45,10 +45,10 @@ class Training:
 
 def train_full(spark: SparkSession, locations: str | Sequence[str], model: SavedModel) -> Training:
     """Fit the small forest on every usable line of the first readable CSV history."""
-    # Unusable lines are kept too, so that counting them does not read the files again.
-    with kept_for_training(parse_csv_lines(open_history(spark, locations).lines)) as rows:
-        fit = fit_forest(usable_rows(rows), FULL)
-        return save_fit(spark, fit, rows.count(), fit.rows, model)
+    lines = open_history(spark, locations).lines
+    line_count = lines.count()
+    fit = fit_forest(usable_rows(good_rows(lines)), FULL, at_most=line_count)
+    return save_fit(spark, fit, line_count, fit.rows, model)
 
 
 def train_sampled(
@@ -64,16 +64,17 @@ def train_sampled(
     with cached(parse_csv_lines(lines).select(*LINE_ID, label)) as labels:
         draw, line_count = Draw(labels, share, LINE_ID, recipe.seed), labels.count()
     # Only the lines that can be in the sample are parsed a second time.
-    with kept_for_training(draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))) as sample:
-        fit = fit_forest(sample, recipe)
+    sample = draw.take(usable_rows(good_rows(lines.where(draw.may_take()))))
+    fit = fit_forest(sample, recipe, at_most=int(share * draw.population))
     return save_fit(spark, fit, line_count, draw.population, model)
 
 
 def retrain_from_lake(spark: SparkSession, lake: str, model: SavedModel, hours: Hours = ALL_HOURS) -> Training:
     """Fit the small forest on every usable row that was archived in ``hours``."""
     rows = read_lake(spark, lake, hours)
-    fit = fit_forest(usable_rows(rows), FULL)
-    return save_fit(spark, fit, rows.count(), fit.rows, model)
+    row_count = rows.count()
+    fit = fit_forest(usable_rows(rows), FULL, at_most=row_count)
+    return save_fit(spark, fit, row_count, fit.rows, model)
 
 
 def save_fit(spark: SparkSession, fit: Fit, rows: int, usable: int, model: SavedModel) -> Training:
@@ -103,8 +104,8 @@ def _fit_and_save(spark: SparkSession, table: str, location: str, build: Callabl
     usable, frauds, total = rows.agg(*counts).first()
     if not usable:
         raise ValueError(f"none of the {total} rows is usable; {location} is left as it was")
-    with cached(in_fixed_order(as_examples(usable_rows(rows)), usable)) as examples:
-        model = build(usable).fit(examples)
+    with cached(in_fixed_order(usable_rows(rows).select(*FEATURES, "tx_class"), usable)) as ordered:
+        model = build(usable).fit(as_examples(ordered))
     save_pipeline(spark, model, location)
     log.info("saved a pipeline of %d rows (%d frauds); %d were not usable", usable, frauds, total - usable)
     return PipelineTraining(model, usable, frauds, total - usable)

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardsift.frames import cached
+from cardsift.frames import cached, local_table
 from cardsift.operators.features import Moments
 from cardsift.operators.forest import LEAF, Forest, Tree, require_few_nodes
 from cardsift.operators.scoring import scaled_features
@@ -24,9 +25,8 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 TRANSACTION_FEATURES = dict(zip(FEATURE_KEYS, FEATURES))
 
 _ROWS_WORTH_A_TASK = 2_000
-_TASKS_FOR_FEW_ROWS = 8
 _ROWS_PER_TASK = 500_000
-_COPIES_PER_LOT = 1_000
+_MOST_FLOODS = 1_000
 
 
 @dataclass(frozen=True)
@@ -77,46 +77,67 @@ def kept_for_training(rows: DataFrame, *also: str) -> AbstractContextManager[Dat
     return cached(rows.select(*FEATURES, "tx_class", *also))
 
 
-def fit_forest(usable_rows: DataFrame, recipe: Recipe, features: Mapping[str, str] = TRANSACTION_FEATURES) -> Fit:
+def fit_forest(
+    usable_rows: DataFrame,
+    recipe: Recipe,
+    features: Mapping[str, str] = TRANSACTION_FEATURES,
+    at_most: int | None = None,
+) -> Fit:
     """Fit scaler and forest on rows that are all usable. ``features`` maps the model's names to columns.
 
     With one class only, the model always predicts that class; without rows, it never alerts. The same
-    rows and recipe give the same trees, however the rows are partitioned and on any cluster. The rows are
-    read twice, for the scaler and for the trees.
+    rows and arguments give the same trees, however the rows are partitioned and on any cluster. The rows are
+    shuffled and cached once. They are counted first, unless the caller knows that there are ``at_most`` so many.
     """
     columns = list(features.values())
     rows = usable_rows.selectExpr(*columns, "CAST(tx_class AS DOUBLE) AS label")
-    moments = Moments(rows, rows.columns)
-    if recipe.max_rows and moments.row_count > recipe.max_rows:
-        rows = rows.where(F.pmod(F.xxhash64(F.lit(recipe.seed), *rows.columns), moments.row_count) < recipe.max_rows)
-        moments = Moments(rows, rows.columns)
-    scaler = moments.scaler(recipe.centred, list(features))
-    count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
-    if frauds in (0, count):
-        return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
-    weight = F.lit(1.0)
-    if recipe.balanced:
-        fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
-        weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
-    # MLlib plans its input four times, and each plan would run the shuffles of the ordering anew.
-    with cached(in_fixed_order(rows, count)) as ordered:
+    at_most = rows.count() if at_most is None or recipe.max_rows else at_most
+    if recipe.max_rows and at_most > recipe.max_rows:
+        rows = rows.where(F.pmod(F.xxhash64(F.lit(recipe.seed), *rows.columns), at_most) < recipe.max_rows)
+        at_most = rows.count()
+    # MLlib plans its input four times, and each plan would run the shuffle anew.
+    with cached(in_fixed_order(rows, at_most)) as ordered:
+        moments = Moments(ordered, ordered.columns)
+        scaler = moments.scaler(recipe.centred, list(features))
+        count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
+        if frauds in (0, count):
+            return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
+        weight = F.lit(1.0)
+        if recipe.balanced:
+            fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
+            weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
         trees = _grow_trees(ordered, scaled_features(scaler, columns), weight, recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 
-def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
+def in_fixed_order(rows: DataFrame, at_most: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """The rows in partitions and an order that follow from their values alone, since MLlib draws by position.
 
-    Identical rows travel as counted lots, so that even a flood of them is spread over the tasks.
+    One shuffle deals and sorts them by a hash. The copies of a row that would fill a task on their own are
+    numbered first, so that they spread over all tasks.
     """
-    tasks = max(
-        min(_TASKS_FOR_FEW_ROWS, math.ceil(row_count / _ROWS_WORTH_A_TASK)), math.ceil(row_count / _ROWS_PER_TASK)
-    )
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    lots = counted.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))))
-    ordered = lots.repartition(tasks, *rows.columns, "earlier").sortWithinPartitions(*rows.columns, "earlier")
-    in_lot = F.least(F.col("copies") - F.col("earlier"), F.lit(_COPIES_PER_LOT)).cast("int")
-    return ordered.withColumn("copy", F.explode(F.array_repeat(F.lit(0), in_lot))).select(*rows.columns)
+    lot = F.xxhash64(*rows.columns)
+    lots = rows.withColumn("lot", lot)
+    if floods := _floods(rows, at_most, max(rows_per_task, at_most // _MOST_FLOODS)):
+        table = local_table(rows.sparkSession, floods, StructType(rows.schema.fields[:]).add("copies", "long"))
+        runs = table.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(rows_per_task))))
+        numbers = F.sequence("run", F.least(F.col("run") + rows_per_task, "copies") - 1)
+        copies = runs.repartition("run").withColumn("copy", F.explode(numbers))
+        others = lots.join(F.broadcast(table), rows.columns, "left_anti")
+        lots = others.unionByName(copies.select(*rows.columns, F.xxhash64(lot, "copy").alias("lot")))
+    tasks = math.ceil(max(math.sqrt(at_most / _ROWS_WORTH_A_TASK), at_most / rows_per_task, 1))
+    return lots.repartition(tasks, "lot").sortWithinPartitions("lot", rows.columns[0]).drop("lot")
+
+
+def _floods(rows: DataFrame, at_most: int, least_copies: int) -> list[Row]:
+    """Exactly the rows that have over ``least_copies`` copies, with their count. A sketch names the suspects."""
+    if at_most <= least_copies:
+        return []
+    lots = rows.withColumn("lot", F.xxhash64(*rows.columns))
+    [frequent] = lots.agg(F.expr(f"approx_top_k(lot, {2 * _MOST_FLOODS}, {10 * _MOST_FLOODS})")).first()
+    suspects = [lot for lot, estimate in frequent or () if 2 * estimate > least_copies]
+    counted = lots.where(F.col("lot").isin(suspects)).groupBy(*rows.columns).count()
+    return counted.where(F.col("count") > least_copies).collect() if suspects else []
 
 
 def _constant_tree(fraud_share: float) -> Tree:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import functions as F
 
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs import train
@@ -15,7 +16,7 @@ from cardsift.jobs.system import Deployment, train_publish_and_screen
 from cardsift.operators import experiments, patterns
 from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.forest import LEAF
-from cardsift.operators.training import FULL, SAMPLED, fit_forest
+from cardsift.operators.training import FULL, SAMPLED, fit_forest, in_fixed_order
 from cardsift.plans import features as feature_plans
 from cardsift.plans import screening as screening_plans
 from cardsift.plans import training as plans
@@ -102,6 +103,17 @@ def test_the_same_rows_give_the_same_forest_in_any_partitioning(spark):
     assert (one.forest.probabilities(matrix(rows)) == eight.forest.probabilities(matrix(rows))).all()
 
 
+def test_a_flood_of_one_row_is_spread_over_the_tasks_in_the_same_way_every_time(spark):
+    rows = random_rows(600)
+    frame = row_frame(spark, rows + rows[:1] * 1400).select(*FEATURES, "tx_class")
+    one, eight = (
+        in_fixed_order(parts, 2000, rows_per_task=250).withColumn("task", F.spark_partition_id()).collect()
+        for parts in (frame.coalesce(1), frame.repartition(8))
+    )
+    assert one == eight and sorted(row[:-1] for row in one) == sorted(map(tuple, frame.collect()))
+    assert max(np.bincount([row.task for row in one])) < 350
+
+
 def test_a_fit_reads_its_rows_twice_and_leaves_nothing_cached(spark):
     frame, rows_read = row_frame(spark, random_rows(300)), spark.sparkContext.accumulator(0)
 
