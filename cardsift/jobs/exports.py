@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import cached
+from cardsift.frames import local_table
 from cardsift.functions.numbers import is_finite, is_labelled
 from cardsift.jobs.train import Training, save_fit
 from cardsift.operators.exports import Exports
@@ -17,16 +17,17 @@ from cardsift.operators.scoring import fraud_probability, is_flagged
 from cardsift.operators.training import FULL, Recipe, fit_forest
 from cardsift.schema import COLUMN_OF_KEY, MESSAGE_KEYS
 from cardsift.sources.csv_tables import open_csv_table
-from cardsift.sources.lines import read_text_lines
+from cardsift.sources.lines import LINE_SCHEMA, numbered_lines
 from cardsift.sources.models import SavedModel
 from cardsift.sources.storage import Path, require, require_apart
-from cardsift.sources.tables import replace_table
+from cardsift.sources.tables import replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
 
 def open_exports(spark: SparkSession, location: str) -> Exports:
-    return Exports.of(read_text_lines(spark, require(spark, location, "CSV export")))
+    with numbered_lines(spark, require(spark, location, "CSV export")) as (lines, first_lines):
+        return Exports.of(lines, first_lines)
 
 
 def _numbers(columns: list[str]) -> list[str]:
@@ -35,7 +36,7 @@ def _numbers(columns: list[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """Three plain Parquet tables below ``location``: ``rows``, ``bad_lines`` and ``files``.
+    """Two plain Parquet tables below ``location``: ``lines``, with a folder per status, and ``files``.
 
     A further column is stored under the name given in ``renamed``, or else under its own in lower case.
     """
@@ -43,8 +44,15 @@ class LoadedExports:
     location: str
     renamed: Mapping[str, str] = field(default_factory=dict)
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.location}/{name}")
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.location}/lines/status=ok").drop("line")
+
+    def bad_lines(self, spark: SparkSession) -> DataFrame:
+        lines = spark.read.schema(f"{LINE_SCHEMA}, status string").parquet(f"{self.location}/lines")
+        return lines.where("status != 'ok'").select(*LINE_ID, "status", "line")
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.location}/files")
 
     def column_names(self, names: tuple[str, ...]) -> dict[str, str]:
         """A column for every field; names that would clash get a number."""
@@ -52,7 +60,7 @@ class LoadedExports:
         for name in names:
             if name not in columns:
                 column = self.renamed.get(name) or re.sub(r"\W", "_", name.lower()) or "unnamed"
-                while column in (*LINE_ID, *columns.values()):
+                while column in (*LINE_ID, "line", "status", *columns.values()):
                     column = f"{column}_{len(columns)}"
                 columns[name] = column
         return columns
@@ -62,14 +70,17 @@ def load_exports(spark: SparkSession, folder: str, target: LoadedExports) -> Non
     """Load files whose columns differ in order and number into one table of doubles, replacing an earlier load.
 
     Bad lines are kept with their text and reason, and each file is listed with its missing and further columns.
+    The text is scanned twice: for the headers and line numbers, and to parse it.
     """
     require_apart(spark, folder, target.location)
     exports = open_exports(spark, folder)
     columns = target.column_names(exports.names)
     lines, root = exports.parse(list(columns)), Path(spark, target.location)
-    is_good = F.col("status") == "ok"
-    replace_table(lines.where(is_good).selectExpr(*LINE_ID, *_numbers(list(columns.values()))), root, "rows")
-    replace_table(lines.where(~is_good).select(*LINE_ID, "status", "line"), root, "bad_lines")
+    values = _numbers(list(columns.values()))
+    stored = lines.selectExpr(*LINE_ID, *values, "if(status = 'ok', NULL, line) AS line", "status")
+    replace_partitions(stored, (root / "lines").location, "status")
+    if not (root / "lines/status=ok").exists():
+        replace_table(local_table(spark, [], stored.drop("status").schema), root / "lines", "status=ok")
     replace_table(exports.differences(MESSAGE_KEYS), root, "files")
 
 
@@ -96,9 +107,9 @@ def train_on_export(spark: SparkSession, location: str, model: SavedModel, recip
     if not features:
         raise ValueError(f"{location} has no column to learn from")
     parsed = exports.parse([*features, "Class"]).selectExpr(*_numbers([*features.values(), "tx_class"]))
-    with cached(parsed) as rows:
-        fit = fit_forest(rows.where(is_labelled() & is_finite(*features.values())), recipe, features)
-        return save_fit(spark, fit, rows.count(), fit.rows, model)
+    line_count = exports.lines.where(F.col("line_no") > 1).count()
+    fit = fit_forest(parsed.where(is_labelled() & is_finite(*features.values())), recipe, features, line_count)
+    return save_fit(spark, fit, line_count, fit.rows, model)
 
 
 def score_export(spark: SparkSession, location: str, model: SavedModel, id_name: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.frames import broadcast_if_small, collect_small, materialize
+from cardsift.frames import SMALL_TABLE_ROWS, broadcast_if_small, collect_small, materialize
 from cardsift.functions.lines import csv_numbers, with_csv_fields
 from cardsift.functions.once import as_columns, let, struct_of
 
 _MAX_COLUMNS = 2_000
+_PLACES_TO_BROADCAST = 8_000_000
 
 
 def unquoted(field: Column) -> Column:
@@ -29,8 +30,8 @@ class Exports:
     names: tuple[str, ...]
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "Exports":
-        first_lines = lines.where(F.col("line_no") == 1).withColumn("line", F.regexp_replace("line", "\\A\ufeff", ""))
+    def of(cls, lines: DataFrame, first_lines: DataFrame) -> "Exports":
+        first_lines = first_lines.withColumn("line", F.regexp_replace("line", "\\A\ufeff", ""))
         headers = with_csv_fields(first_lines).select("file_name", F.transform("fields", unquoted).alias("header"))
         headers = materialize(headers, "headers")
         places = headers.select("file_name", F.posexplode("header").alias("place", "name"))
@@ -57,7 +58,8 @@ class Exports:
                 WHEN {count} = width THEN 'bad_number' ELSE 'field_count' END""",
             "fields": "if(size(texts) = width, transform(places, place -> nullif(get(texts, place), '')), NULL)",
         }
-        rows = self.lines.where(F.col("line_no") > 1).join(broadcast_if_small(layouts), "file_name")
+        layouts = broadcast_if_small(layouts, min(SMALL_TABLE_ROWS, _PLACES_TO_BROADCAST // max(len(names), 1)))
+        rows = self.lines.where(F.col("line_no") > 1).join(layouts, "file_name")
         parsed = rows.select(*self.lines.columns, as_columns(let({"texts": fields}, struct_of(columns))))
         return parsed.withColumn("numbers", F.col("fields").cast("array<double>"))
 

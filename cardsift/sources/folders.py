@@ -7,12 +7,15 @@ lifecycle rule. One job at a time replaces folders, while another may go on appe
 
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrameWriter
 
 from cardsift.sources.storage import Path
 
 FILE_PREFIX = "tx"
+# On an object store, a move is a copy and takes a while.
+_MOVES_AT_ONCE = 8
 
 
 class ChangedMeanwhile(RuntimeError):
@@ -89,6 +92,10 @@ def append_once(root: Path, batch_name: str, writer: DataFrameWriter) -> None:
         draft = new_draft(root)
         writer.save(draft.location)
         draft.move_to(complete)
-    for file in complete.glob("*=*/part-*"):
+
+    def move(file: str) -> None:
         folder, _, name = file.partition("/")
         (complete / file).move_to(root / f"{folder}/{FILE_PREFIX}-{name.partition('-')[2]}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, complete.glob("*=*/part-*")))

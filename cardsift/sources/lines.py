@@ -1,7 +1,8 @@
 """Reading text files as numbered lines, so that a bad line can be reported by file and number."""
 
 import re
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,36 +27,46 @@ def read_line_table(spark: SparkSession, path: Path, schema: str = LINE_SCHEMA)
 def read_text_lines(spark: SparkSession, path: Path, header: str | None = None) -> DataFrame:
     """``file_name`` (relative to ``path``), ``line_no`` (from 1) and ``line`` of text files.
 
+    Given a ``header``, it makes sure that there are lines and that every file starts with it.
+    """
+    with numbered_lines(spark, path) as (lines, first_lines):
+        if header:
+            _check_headers(first_lines, header)
+        return lines
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, path: Path) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The numbered lines of text files, and each file's first ``line``, which costs no scan within this context.
+
     Large files stay split among tasks. A first pass counts the lines of each split, and a line's
     number is its place in its split plus the lines of the splits before. Spark skips files whose
     names start with a dot or an underscore.
-
-    Given a ``header``, the same pass makes sure that there are lines and that every file starts with it.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     folder_depth = path.qualified().count("/") + (0 if path.is_file() else 1)
-    steps = F.split(F.col("_metadata.file_path"), "/", folder_depth + 1)
+    steps = F.split("file", "/", folder_depth + 1)
+    file_name = F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
     scan = reader.text(path.location).select(
-        F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
     lines = _with_fixed_splits(scan)
-    earlier = Window.partitionBy("file_name").orderBy("split")
-    splits = lines.groupBy("file_name", "split").agg(
+    splits = lines.groupBy("file", "split").agg(
         F.count("*").alias("lines"),
         F.max("row_id").alias("last_id"),
-        F.min_by(_is_header(header) if header else F.lit(True), "row_id").alias("has_header"),
-    )
-    shifts = splits.select("file_name", "split", (F.sum("lines").over(earlier) - F.col("last_id")).alias("shift"))
-    with cached(splits) if header else nullcontext():
-        if header:
-            _check_headers(splits, header)
-        shifts = broadcast_if_small(shifts, _SPLITS_TO_BROADCAST)
-    return lines.join(shifts, ["file_name", "split"]).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
+        F.min_by("line", "row_id").alias("line"),
+        # With a collection among the aggregates Spark hashes the groups; otherwise it would sort all the lines.
+        F.collect_set("split"),
     )
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last_id")
+    with cached(splits):
+        shifts = splits.select("file", "split", file_name, shift.alias("shift"))
+        placed = lines.join(broadcast_if_small(shifts, _SPLITS_TO_BROADCAST), ["file", "split"])
+        numbered = placed.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+        yield numbered, splits.where(F.col("split") == 0).select(file_name, "line")
 
 
 def _is_header(header: str) -> Column:
@@ -64,9 +75,8 @@ def _is_header(header: str) -> Column:
     return F.col("line").rlike(rf"(?i)\A{ignored}{ignored.join(map(re.escape, header))}{ignored}\z")
 
 
-def _check_headers(splits: DataFrame, header: str) -> None:
-    first_splits = splits.where(F.col("split") == 0)
-    files, other = first_splits.agg(F.count("*"), F.min(F.when(~F.col("has_header"), F.col("file_name")))).first()
+def _check_headers(first_lines: DataFrame, header: str) -> None:
+    files, other = first_lines.agg(F.count("*"), F.min(F.when(~_is_header(header), F.col("file_name")))).first()
     if not files:
         raise ValueError("it holds no lines")
     if other is not None:

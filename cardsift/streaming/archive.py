@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import cached
+from cardsift.frames import cached, concurrently
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
 from cardsift.operators.messages import archive_rejects
@@ -83,8 +83,11 @@ def start_archive(
         began = time.monotonic()
         with cached(rows):
             transactions = rows.where(is_typed).select(*position, *TRANSACTION, "ingest_hour")
-            lake.append_hours(transactions, archive.lake_location, batch, archive.file_format)
-            lake.append_hours(archive_rejects(rows, "ingest_hour"), archive.rejects_location, batch)
+            writes = [
+                (transactions, archive.lake_location, batch, archive.file_format),
+                (archive_rejects(rows, "ingest_hour"), archive.rejects_location, batch),
+            ]
+            concurrently(rows.sparkSession, lambda write: lake.append_hours(*write), writes)
             if echo:
                 print_payloads(rows)
             if group:

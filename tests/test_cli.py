@@ -100,7 +100,7 @@ def test_exports_positions_and_corrections(spark, tmp_path, run):
     flagged = spark.read.parquet(f"{tmp_path}/scores").where("prediction = 1").count()
     backlog = spark.read.parquet(f"{tmp_path}/backlog").groupBy("group_name").sum("pending_count", "output_count")
     assert sorted(backlog.collect()) == [("archive", 0, 400), ("model", 0, flagged), ("rule", 0, 0)]
-    assert spark.read.parquet(f"{tmp_path}/loaded/rows").count() == 400
+    assert spark.read.parquet(f"{tmp_path}/loaded/lines").count() == 400
 
 
 def test_one_command_runs_every_stage(run, capsys):

@@ -14,7 +14,7 @@ def test_each_file_is_read_by_its_own_header(spark, work, tmp_path):
     loaded = exports.LoadedExports(work.output)
     for _ in range(2):
         exports.load_exports(spark, str(tmp_path), loaded)
-    rows = loaded.table(spark, "rows")
+    rows = loaded.rows(spark)
     assert_same_rows(
         rows.select("file_name", "line_no", "tx_time", "amount", "v1", *rows.columns[-2:]).collect(),
         [
@@ -24,10 +24,10 @@ def test_each_file_is_read_by_its_own_header(spark, work, tmp_path):
         ],
     )
     assert_same_rows(
-        loaded.table(spark, "bad_lines").collect(),
+        loaded.bad_lines(spark).collect(),
         [("a.csv", 4, "bad_number", "1,x,2\r"), ("a.csv", 5, "field_count", "1,2\r"), ("b.csv", 3, "field_count", "")],
     )
-    files = loaded.table(spark, "files").sort("file_name").collect()
+    files = loaded.files(spark).sort("file_name").collect()
     assert [
         (len(file.missing_columns), file.further_columns) for file in files
     ] == [(29, ["amount"]), (29, ["Shop no"])]

@@ -6,11 +6,16 @@ import pytest
 
 from cardsift.functions.numbers import is_scorable
 from cardsift.functions.records import decode
+from cardsift.jobs import exports
 from cardsift.operators import alerts, evaluation, history, lake_reports, messages, transactions
+from cardsift.operators.training import in_fixed_order
 from cardsift.plans.dataset import Dataset
+from cardsift.schema import FEATURES
+from cardsift.sources import lines as text_lines
 from cardsift.sources.lake import Hours, read_lake
 from cardsift.sources.lines import LINE_SCHEMA
-from tests.support import row_frame, stump
+from cardsift.streaming.archive import start_archive
+from tests.support import record, row_frame, send, stump
 
 JIT_LIMIT_BYTES = 8000
 
@@ -88,3 +93,31 @@ def test_the_training_audit_shuffles_the_features_once(spark, lake):
         if "Exchange" in step
     ]
     assert sum("v1#" in step for step in shuffles) == 1
+
+
+def test_training_rows_are_shuffled_once_and_by_their_hash_alone(spark, lake):
+    plan = plan_of(in_fixed_order(read_lake(spark, lake).select(*FEATURES), 10**7))
+    assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(lot#\d+L, 71\)", plan)
+
+
+def test_loading_exports_scans_their_text_twice(spark, work, tmp_path, monkeypatch):
+    lines_read, fix_splits = spark.sparkContext.accumulator(0), text_lines._with_fixed_splits
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(text_lines, "_with_fixed_splits", lambda it: fix_splits(it.mapInArrow(counted, it.schema)))
+    (tmp_path / "made-up.csv").write_text("Time,Amount\n1,2\noops\n")
+    exports.load_exports(spark, str(tmp_path), exports.LoadedExports(work.output))
+    assert lines_read.value == 2 * 3
+
+
+def test_the_archive_brings_no_counts_to_the_driver_before_it_writes(spark, work, monkeypatch):
+    send(work.transactions, [record(), None])
+    with monkeypatch.context() as patch:
+        for action in ("collect", "count", "toArrow"):
+            patch.setattr(type(spark.range(0)), action, None)
+        start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    assert work.archive.rows(spark).count() == work.archive.rejects(spark).count() == 1
