@@ -12,6 +12,7 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 UNSEEN = frozenset("template svg select button object audio video canvas datalist".split())
@@ -32,7 +33,7 @@ TAG_REGIONS = {
 WORD_REGIONS = {
     "story": "article content entry main post story articlebody",
     "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip toolbar topbar",
-    "header": "banner header masthead",
+    "header": "banner header logo masthead",
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related share sharing side sidebar social tags widget",
     "notice": "alert consent cookie cookies gdpr modal newsletter notice paywall popup signup subscribe",
@@ -40,6 +41,11 @@ WORD_REGIONS = {
     "form": "form login search",
     "comments": "comment comments discussion disqus replies reply respond",
 }
+# The words for regions that an article might also be about.
+EVERYDAY_WORDS = (
+    "advertising alert complementary consent copyright discussion foot form legal navigation notice popular rail "
+    "recommended related reply respond search share sharing side social"
+).split()
 # Words that say where a region is or what shape it has, as in ``ad-slot``. Any other word may be a subject.
 LAYOUT_WORDS = (
     "area bar block body bottom box container inner item left links list page panel posts right section site slot "
@@ -122,7 +128,8 @@ def _described(tag: str, attributes: str) -> tuple[frozenset[Hint], bool]:
         hints.add(Hint(TAG_REGIONS[tag], "tag", tag))
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        # The id of a heading repeats its words, for links to point at.
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in HEADINGS):
             hints.update(*(_name_hints(part, "id" if name == "id" else "class") for part in value.strip("\"'").split()))
         shown &= name != "hidden" and not (name == "style" and "display:none" in value.lower().replace(" ", ""))
     # An advert within a paragraph cannot be labelled apart from it, so it is left out here.
@@ -170,6 +177,8 @@ class _Reader:
         if tag in VOID or tag in ("html", "head", "body") or (tag not in BLOCK_TAGS and attributes.endswith("/")):
             return
         hints, shown = _described(tag, attributes)
+        # Within preformatted text, classes such as ``comment`` only colour program code.
+        hints = frozenset() if self.open_tags["pre"] else hints
         # An inline element is followed only if it matters, or if its end tag could be taken for that of one that does.
         if tag in BLOCK_TAGS or hints or not shown or self.open_tags[tag]:
             self.top = Element(tag, self.top, hints, self.top.seen and shown)

@@ -8,7 +8,7 @@ from collections import Counter
 from typing import NamedTuple
 
 from cardsift.llm.crf import Step
-from cardsift.llm.html_blocks import Block, Element, Hint, Page
+from cardsift.llm.html_blocks import EVERYDAY_WORDS, HEADINGS, Block, Element, Hint, Page
 
 # Hints that layouts put around a whole page or around its title.
 _WRAPPING = {("form", "tag"), ("header", "tag"), ("header", "class"), ("header", "class-part")}
@@ -64,11 +64,21 @@ def _places(page: Page, title: Block | None) -> dict[Element | None, _Place]:
     return places
 
 
+def _standing(article: Element | None, lead: Element | None) -> str:
+    """How a block's nearest article relates to the one that holds the title."""
+    if not article:
+        return "beside-the-article" if lead else "no-article"
+    if article is lead:
+        return "lead-article"
+    return "nested-article" if (outer := article.parent.article) and outer.tag == "article" else "other-article"
+
+
 def _place_features(place: _Place, standing: str) -> list[str]:
     features = {standing, f"{standing}:depth:{min(place.depth, 4)}"}
     for region, source, word in place.within:
         features |= {f"in:{region}", f"in:{region}:{source}", f"in:{source}:{word}"}
-        features |= {f"{standing}:in:{source}"} if region != "story" else set()
+        if region != "story":
+            features |= {f"{standing}:in:{source}", f"{'everyday' if word in EVERYDAY_WORDS else 'technical'}:{source}"}
     told = standing if standing != "no-article" or any(hint.region == "story" for hint in place.around) else "untold"
     for region, _, _ in place.around:
         features |= {f"around:{region}", f"around:{region}:{told}"}
@@ -85,9 +95,8 @@ def block_steps(page: Page) -> list[Step]:
             prose[block.element.holder.parent] += len(block.text) * (1 - min(block.link_share, 1))
     all_prose, order, steps = max(prose.total(), 1), "before-title" if title else "no-title", []
     for before, block in zip(page.blocks[:1] + page.blocks, page.blocks):
-        place, article, parent = places[block.element], block.element.article, block.element.holder.parent
-        standing = ("lead-article" if article is lead else "other-article") if article else "no-article"
-        standing = "beside-the-article" if lead and not article else standing
+        place, parent = places[block.element], block.element.holder.parent
+        standing = _standing(block.element.article, lead)
         if (place, standing) not in named:
             named[place, standing] = _place_features(place, standing)
         # Within the article, what a text looks like counts for little; without one, it is all there is to go by.
@@ -101,6 +110,7 @@ def block_steps(page: Page) -> list[Step]:
             f"{scope}:parent-share:{min(int(4 * prose[parent] / all_prose), 3)}",
             *[f"{scope}:ends-a-sentence"] * (block.text[-1] in ".!?…。\"”"),
             *[f"{scope}:copyright-sign"] * ("©" in block.text),
+            *[f"{scope}:heading-in:{hint.region}" for hint in sorted(place.within) if block.tag in HEADINGS],
             *named[place, standing],
         ]
         bond = "bond:siblings" if before.element.holder.parent is parent else "bond:same-region"

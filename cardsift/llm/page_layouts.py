@@ -9,7 +9,7 @@ import random
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from cardsift.llm.html_blocks import LAYOUT_WORDS, TAG_REGIONS, WORD_REGIONS
+from cardsift.llm.html_blocks import EVERYDAY_WORDS, LAYOUT_WORDS, TAG_REGIONS, WORD_REGIONS
 
 
 class Part(NamedTuple):
@@ -59,7 +59,7 @@ class _Site:
 
     def subject(self) -> str:
         """A name in which a word for a region is only part of a subject, as in ``related-work``."""
-        return "-".join(self.random.sample([self.word(self.one_of(*WORD_REGIONS)), "subject"], 2))
+        return "-".join(self.random.sample([self.one_of(*EVERYDAY_WORDS), "subject"], 2))
 
     def region(self, region: str, *parts: Part) -> Part:
         tags = [tag for tag, meaning in TAG_REGIONS.items() if meaning == region]
@@ -67,7 +67,8 @@ class _Site:
             return _within("div" if self.plain else self.one_of(*tags), *parts)
         word, attribute = self.word(region), self.one_of("class", "class", "id")
         name = self.one_of(word, word, f"{word}-{self.one_of(*LAYOUT_WORDS)}")
-        name = f"brand-{name}" if attribute == "class" and self.chance(0.2) else name
+        if self.chance(0.3) and (attribute == "class" or word not in EVERYDAY_WORDS):
+            name = f"brand-{name}"
         return _within(f'{self.one_of("div", "div", "section")} {attribute}="{name}"', *parts)
 
     def links(self) -> Part:
@@ -129,6 +130,7 @@ class _Site:
         def section() -> Part:
             name = self.one_of(self.subject(), self.subject(), "discussion", "subject")
             heading = self.maybe(0.7, lambda: self.leaf("h2", True, words=4))
+            heading = _within("header", heading) if self.chance(0.2) else heading
             opening = f'{self.one_of("section", "div")} id="{name}"'
             return _within(opening, heading, self.some(lambda: self.leaf(tag, True), 3))
 
@@ -144,7 +146,12 @@ class _Site:
         body = _within(f'div class="{self.word("story")}-body"', body) if self.chance(0.25) else body
         names = self.one_of("", "", f' class="post {self.subject()}"', f' id="{self.subject()}"')
         opening = self.one_of(f"article{names}", f"article{names}", "main", f'div class="{self.word("story")}"')
-        return _within(opening, title, body, self.maybe(0.15, self.footer), self.maybe(0.25, self.comments))
+        ending = self.maybe(0.15, self.footer), self.maybe(0.25, self.comments)
+        if opening.startswith("article") and self.chance(0.1):
+            ending = (_within("section", self.some(lambda: _within("article", self.leaf("p")), 4)),)
+        if opening.startswith("article") and self.chance(0.1):
+            return _within("main", title, _within(opening, body, *ending))
+        return _within(opening, title, body, *ending)
 
     def page(self) -> Part:
         if not self.plain and self.chance(0.06):

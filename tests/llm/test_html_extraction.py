@@ -83,6 +83,23 @@ def test_an_article_stays_whatever_its_own_names(model, names, title):
     assert main_text(page, model) == f"Flood\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "part, kept",
+    [
+        ('<h2 id="navigation">{}</h2>', True),
+        ("<section><header><h2>{}</h2></header></section>", True),
+        ('<pre><span class="comment">{}</span></pre>', True),
+        ('<div id="div-gpt-ad-123">{}</div>', False),
+        ('<div id="user-comments"><div><p>{}</div></div>', False),
+        ('<div id="disqus_thread"><p>{}</div>', False),
+        ("<section><article><p>{}</article></section>", False),
+    ],
+)
+def test_what_belongs_to_an_article_and_what_only_lies_in_it(model, part, kept):
+    page = f"<article><h1>Flood</h1><p>{FIRST}</p>{part.format('The old bridge')}<p>{SECOND}</article>"
+    assert main_text(page, model) == "\n\n".join(["Flood", FIRST, *["The old bridge"] * kept, SECOND])
+
+
 def test_inline_elements_split_no_block_and_may_be_hidden(model):
     unseen = '<ins class="adsbygoogle">Buy</ins> <span hidden><span>not</span> shown</span>'
     page = f"<article><p>The <acronym>MP</acronym> <picture><img></picture> {unseen} <my-tag>said</my-tag> so."
