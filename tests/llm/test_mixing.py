@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.llm import queries
 from cardsift.llm.mixing import Recipe, mix_sources, mixing_plan
@@ -67,3 +68,14 @@ def test_named_weights_and_no_rows(make_documents):
     mixed = mix_sources(documents, Recipe({"a": 3, "b": 1}, volume=0.5))
     assert dict(mixed.groupBy("source").count().collect()) == pytest.approx({"a": 112.5, "b": 37.5}, abs=1)
     assert not bag(mixing_plan(documents.limit(0), queries.RECIPE))
+
+
+def test_each_copy_is_a_boundary_that_the_running_sum_crosses(spark, tables):
+    documents, one = queries.read_table(spark, tables.folder, "documents"), 10**12
+    lots = documents.select("doc_id", F.xxhash64(F.lit(42), "doc_id", "source", F.xxhash64("text")).alias("lot"))
+    plan = queries.source_mix(spark, tables.folder).withColumn("offset", F.xxhash64(F.lit(42), "source"))
+    reached = {}
+    for row in sorted(plan.join(lots, "doc_id").collect(), key=lambda row: (row.size, row.lot)):
+        before = reached.get(row.source, row.offset % one)
+        reached[row.source] = before + (round(row.target / row.source_size * one) if row.source_size else 0)
+        assert row.copies == reached[row.source] // one - before // one
