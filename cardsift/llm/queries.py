@@ -7,12 +7,10 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 import hashlib
 from collections.abc import Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import materialize, union_all
 from cardsift.llm import bpe
 from cardsift.llm.embedding_dedup import near_duplicate_vectors
 from cardsift.llm.exact_dedup import exact_duplicate_groups
@@ -27,8 +25,6 @@ from cardsift.llm.secret_scan import PLAIN_RULES, find_secrets
 from cardsift.llm.simhash import Ring, near_duplicate_groups
 from cardsift.llm.texts import span_list
 from cardsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from cardsift.llm.vectors import finite, vector_lengths
-from cardsift.llm.whitening import fit_whitening, moments, whiten
 
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 SHINGLE_WORDS = 4
@@ -149,46 +145,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _whitening_report(points: DataFrame, dimensions: int) -> DataFrame:
-    distinct = materialize(points.select("vector").distinct(), "distinct-points")
-    model = fit_whitening(distinct, dimensions, components=16, vector_column="vector")
-    entries = distinct.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col")).collect()
-    sums = F.array(*(F.lit(total) for _, total in sorted(entries))).cast("array<long>")
-    count = F.lit(model.count).cast("long")
-    gaps = F.zip_with("vector", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    point = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
-    rows = whiten(points.withColumns({"deviation": deviation, "point": point}), model, "vector")
-    rows = materialize(rows.drop("vector"), "whitened")
-
-    width = len(model.variances)
-    _, _, covariance = moments(rows.select("point", "whitened").dropDuplicates(["point"]), width, "whitened")
-    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
-        "vec_id",
-        (F.col("pos") + 1).alias("component"),
-        count.alias("n"),
-        "deviation",
-        F.col("col").alias("whitened"),
-        F.lit(model.explained)[F.col("pos")].alias("explained"),
-        F.lit(float(np.abs(covariance - np.eye(width)).max(initial=0))).alias("identity_error"),
-    )
-
-
-def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's 16 leading whitened components, after it is put on the grid floor(64 c) + 1,000,000.
-
-    The fit takes each of the ``n`` distinct points once; vectors of different lengths are fitted apart.
-    ``deviation`` is a point's squared distance from the mean times n squared, null beyond 64 bits, and
-    ``identity_error`` says how far the covariance of the whitened points is from the identity. A vector with an
-    entry that is null, not finite or too large for a grid of 64 bits gets no rows.
-    """
-    embedding = F.col("embedding").cast("array<double>")
-    on_grid = finite(embedding) & (F.greatest(F.array_max(embedding), -F.array_min(embedding)) < 2.0**56)
-    vector = F.transform(embedding, lambda entry: F.floor(64 * entry) + 1_000_000).alias("vector")
-    points = materialize(read_table(spark, data_dir, "embeddings").where(on_grid).select("vec_id", vector), "points")
-    return union_all(_whitening_report(points.where(F.size("vector") == size), size) for size in vector_lengths(points))
-
-
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
     items, documents = (read_table(spark, data_dir, name) for name in ("benchmark", "documents"))

@@ -3,17 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from cardsift.llm import queries
 from cardsift.llm.whitening import fit_whitening, whiten
+from cardsift.llm.whitening_report import whitening_report
 from tests.llm.support import read_rows
 
 
-def assert_report_is_right(report, rows):
-    points = {
-        row["vec_id"]: tuple(math.floor(64 * entry) + 1_000_000 for entry in row["embedding"])
-        for row in rows
-        if row["embedding"] and all(entry is not None and math.isfinite(entry) for entry in row["embedding"])
-    }
+def assert_report_is_right(report, points):
+    """Compare a report of 16 components with a single-machine whitening of these tuples, given by their ids."""
     fit = np.array(sorted(set(points.values())))
     count, sums = len(fit), fit.sum(axis=0)
     centred = (count * fit - sums) / count
@@ -31,19 +27,21 @@ def assert_report_is_right(report, rows):
     assert 0 <= got["identity_error"].min() == got["identity_error"].max() < 1e-12
 
 
-def test_the_query_equals_a_single_machine_whitening(spark, tables):
-    assert_report_is_right(queries.whitened_embeddings(spark, tables.folder), read_rows(tables.folder, "embeddings"))
+def test_the_report_equals_a_single_machine_whitening(spark, data_root):
+    rows = read_rows(data_root / "sf0.1", "embeddings")
+    points = {row["vec_id"]: tuple(round(127 * entry) for entry in row["embedding"]) for row in rows}
+    quantised = spark.createDataFrame(list(points.items()), "vec_id long, embedding array<tinyint>")
+    assert_report_is_right(whitening_report(quantised, 16), points)
 
 
-def test_the_query_fits_distinct_points_of_each_length(spark, tmp_path):
+def test_the_report_fits_the_distinct_vectors_of_each_length(spark):
     rng = np.random.default_rng(2)
-    long, short = rng.normal(size=(4, 20)).tolist(), rng.normal(size=(30, 3)).tolist()
-    vectors = [*long, *long[:1] * 50, None, [], [1.0, None, 0.0], [math.nan] * 20, *short]
-    rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)]
-    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
-    report = queries.whitened_embeddings(spark, tmp_path)
-    assert_report_is_right(report.where("vec_id < 58"), rows[:58])
-    assert_report_is_right(report.where("vec_id >= 58"), rows[58:])
+    long, short = ([*map(tuple, rng.integers(10**6, 10**6 + 50, shape).tolist())] for shape in ((4, 20), (30, 3)))
+    first, second = dict(enumerate(long + long[:1] * 50)), dict(enumerate(short, 100))
+    rows = [*first.items(), (97, None), (98, []), (99, [1, None, 0]), *second.items()]
+    report = whitening_report(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), 16)
+    assert_report_is_right(report.where("vec_id < 100"), first)
+    assert_report_is_right(report.where("vec_id >= 100"), second)
 
 
 def test_many_blocks_far_from_zero_give_the_identity(spark):
@@ -58,7 +56,7 @@ def test_many_blocks_far_from_zero_give_the_identity(spark):
     assert model.explained.sum() == pytest.approx(1)
 
 
-def test_odd_rows(spark, tmp_path):
+def test_odd_rows(spark):
     vectors = [[0.0, 0.0], [2.0, 0.0], [2.0, 0.0], [0.0, 0.0], None, [], [1.0], [None, 1.0], [math.inf, 0.0]]
     schema = "vec_id long, embedding array<double>, row string, index string, `a.b` string, whitened string"
     rows = spark.createDataFrame([(None, vector, "r", "i", "d", "w") for vector in vectors], schema)
@@ -66,7 +64,6 @@ def test_odd_rows(spark, tmp_path):
     assert (model.count, model.components.tolist(), model.variances.tolist()) == (4, [[1.0], [0.0]], [1.0])
     expected = [(None, vector, "r", "i", "d", [vector[0] - 1] if n < 4 else None) for n, vector in enumerate(vectors)]
     assert sorted(map(tuple, whiten(rows, model).collect()), key=repr) == sorted(expected, key=repr)
-    rows.limit(0).write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert queries.whitened_embeddings(spark, tmp_path).count() == 0
+    assert whitening_report(rows.limit(0)).count() == whitening_report(rows.limit(1)).count() == 0
     with pytest.raises(ValueError, match="8192"):
         fit_whitening(rows, 8193)
