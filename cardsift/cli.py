@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from fractions import Fraction
 
@@ -36,6 +37,7 @@ from cardsift.streaming import screening as screening_jobs
 from cardsift.streaming.archive import Archive, start_archive
 from cardsift.streaming.groups import ReaderGroup
 from cardsift.streaming.memory import audit_memory
+from cardsift.streaming.phases import phase_timings, recorded_phases
 from cardsift.streaming.progress import ProgressLog, throughput
 from cardsift.streaming.runtime import Job, StreamSettings
 
@@ -81,7 +83,7 @@ OPTIONS = {
     "echo": dict(action="store_true", help="also print every message that is passed on"),
     "positions": dict(help="a folder in which each job records how far it has read"),
     "progress_log": dict(help="a folder in which each job logs its micro-batches"),
-    "logs": dict(required=True, help="the folder that the jobs were given as --progress-log"),
+    "logs": dict(required=True, help="the folder that the jobs were given for this log"),
     "period": dict(default="1 hour", help="the period to sum over (%(default)s)"),
     "field": dict(type=_field, action="append", required=True, metavar="NAME=TYPE:PATH", help="as os=text:device/os"),
     "stage": dict(_OWN_CODE, action="append", default=[], help="what makes a pipeline stage; may be repeated"),
@@ -240,6 +242,12 @@ def _throughput(spark, logs, period, save_to):
     return _saved_or_shown(throughput(entries, period), save_to)
 
 
+@command
+def _phase_timings(spark, logs, save_to):
+    """Show where the streaming jobs that ran with --phase-log spent their time."""
+    return _saved_or_shown(phase_timings(spark, logs), save_to)
+
+
 @command
 def _backlog(spark, source, sink, bucket, positions, checkpoint, save_to):
     """Show what the rule, model and archive jobs have yet to read, whether or not they are running."""
@@ -452,6 +460,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(function):
             for option in OPTION_GROUPS[parameter][1] if parameter in OPTION_GROUPS else [parameter]:
                 subparser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+        if "settings" in _parameters(function):
+            subparser.add_argument("--phase-log", help="a folder for Spark's timings of each micro-batch")
     report = commands.choices["report"]
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "plans:\n" + "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in PLANS.items())
@@ -464,18 +474,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardsift").setLevel(logging.INFO)
     function = COMMANDS[options["command"]]
-    try:
-        for parameter, (build, parts) in OPTION_GROUPS.items():
-            if parameter in _parameters(function):
-                options[parameter] = build(*(options[part] for part in parts))
-        session = spark or build_session(f"cardsift {options['command']}")
-        result = function(session, *(options[parameter] for parameter in _parameters(function)))
-    except (FileNotFoundError, ValueError) as error:
-        log.error("%s", error)
-        return 1
-    if isinstance(result, Job):
-        with result:
-            result.wait()
-    elif isinstance(result, DataFrame):
-        result.show(50)
+    with ExitStack() as running:
+        try:
+            for parameter, (build, parts) in OPTION_GROUPS.items():
+                if parameter in _parameters(function):
+                    options[parameter] = build(*(options[part] for part in parts))
+            session = spark or build_session(f"cardsift {options['command']}")
+            if options.get("phase_log"):
+                running.enter_context(recorded_phases(session, options["phase_log"]))
+            result = function(session, *(options[parameter] for parameter in _parameters(function)))
+        except (FileNotFoundError, ValueError) as error:
+            log.error("%s", error)
+            return 1
+        if isinstance(result, Job):
+            running.enter_context(result).wait()
+        elif isinstance(result, DataFrame):
+            result.show(50)
     return 0

@@ -16,6 +16,7 @@ from cardsift.plans.dataset import SERVED_MODEL, SHADOW_MODEL, Dataset, Workspac
 from cardsift.schema import COMPONENTS, FRAUD_FLAG, IDENTITY, NUMBER_KEYS
 from cardsift.sources.tables import BatchTable
 from cardsift.streaming import screening
+from cardsift.streaming.phases import phase_timings, recorded_phases
 
 DEVIATION_SCHEMA = "score double, top_feature string"
 DEVIATION_LIMIT = 4
@@ -140,6 +141,15 @@ def screening_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_screened(spark, deployment)
 
 
+def stream_phase_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rule, model and archive jobs side by side, and show in which phases of a batch each spends its time."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "phases")
+    deployment = Deployment(data.transactions, work.alerts, work.archive, work.settings)
+    with recorded_phases(spark, work.output), start_screening(spark, deployment, data.served_model) as jobs:
+        jobs.wait()
+    return phase_timings(spark, work.output)
+
+
 def train_publish_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the CSV history, and tell what became of each published line."""
     work = Workspace(spark, "system")

@@ -122,12 +122,16 @@ class BatchTable:
         self._schema = schema
         self._batches_per_folder = batches_per_folder
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch, once: bool = True) -> None:
+        """Add a batch's rows. If a repeat would do no harm, ``once=False`` spares the note that it was added."""
         group, place = divmod(batch.number, self._batches_per_folder)
         if group and not place:
             self._compact(f"batch_group={group - 1}")
-        grouped = rows.withColumn("batch_group", F.lit(group))
-        append_once(self._root, batch.name, grouped.write.format("parquet").partitionBy("batch_group"))
+        writer = rows.withColumn("batch_group", F.lit(group)).write.format("parquet").partitionBy("batch_group")
+        if once:
+            append_once(self._root, batch.name, writer)
+        else:
+            writer.mode("append").save(self._root.location)
 
     def read(self) -> DataFrame:
         return read_table(self._spark, self._root.location, f"{self._schema}, batch_group int").drop("batch_group")

@@ -36,7 +36,7 @@ class ReaderGroup:
             "*",
             utc_timestamp("current_timestamp()").alias("committed_at"),
         )
-        self._table(messages.sparkSession).append(commits.coalesce(1), batch)
+        self._table(messages.sparkSession).append(commits.coalesce(1), batch, once=False)
 
     def _table(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, f"{self.location}/{self.name}", COMMIT_SCHEMA)

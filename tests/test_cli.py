@@ -103,6 +103,40 @@ def test_exports_positions_and_corrections(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/loaded/lines").count() == 400
 
 
+def test_the_commands_that_run_a_users_own_files_models_and_code(spark, tmp_path, run):
+    def table(name):
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    stream, examples = "--source @transactions --checkpoint @progress --drain", "cardsift.plans.custom"
+    (tmp_path / "quoted.csv").write_text("Amount,Till\n2500,web\nlots,web\n")
+    for line in [
+        "publish-export --exports @history.csv --sink @transactions --report @report --single-line",
+        "publish-export --exports @quoted.csv --sink @transactions --report @report",
+        "load-inferred --exports @quoted.csv --output @loaded",
+        f"archive {stream} --bucket @bucket --progress-log @log --phase-log @phases",
+        "recover-rejects --bucket @bucket",
+        "throughput --logs @log --save-to @throughput",
+        "phase-timings --logs @phases --save-to @timings",
+        "train-pipeline --lake @bucket/raw/transactions --pipeline @pipeline --stage cardsift.operators.stages:Oddness",
+        f"pipeline-alerts {stream} --sink @flagged --pipeline @pipeline --scores @scores",
+        f"field-alerts {stream} --sink @alerts --field till=text:Till --rule online=till='web'",
+        f"map-records {stream} --function {examples}:outlying_components --output @outliers "
+        "--columns `name`string,`value`double,`keys`int",
+        f"scorer-alerts {stream} --sink @exposed --scorer {examples}:exposure_score --columns `score`double "
+        "--alert-when score>1 --output @quarantine",
+        f"rule-alerts {stream} --sink @large --once --threshold 1.5",
+        "audit-memory --source @large --checkpoint @progress --save-to @memory",
+    ]:
+        assert run(line) == 0, line
+    amounts = [row["amount"] for row in random_rows(400)]
+    assert [table(name).count() for name in ("loaded/rows", "bucket/raw/transactions", "scores")] == [2, 401, 400]
+    assert table("throughput").select("message_count", "output_count").collect() == [(402, 400)]
+    assert {row.input_rows for row in table("timings").collect()} == {402}
+    assert FolderTopic(f"{tmp_path}/alerts").read(spark).select(header("till")).collect() == [("web",)] * 2
+    assert table("quarantine/rejects").where("status = 'failed'").count() == sum(amount <= 0 for amount in amounts)
+    assert table("memory").where("remembered").count() == sum(amount > 1.5 for amount in amounts)
+
+
 def test_one_command_runs_every_stage(run, capsys):
     places = "--source @transactions --sink @alerts --bucket @bucket --model @model --report @report"
     assert run(f"run-all --csv @history.csv {places} --checkpoint @progress") == 0

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.jobs.system import SCREENING_JOBS, Deployment, start_screening
+from cardsift.plans.screening import stream_phase_timings
 from cardsift.sources.topics import FolderTopic
 from cardsift.streaming import progress, screening
 from cardsift.streaming.memory import audit_memory
+from cardsift.streaming.phases import phase_timings, recorded_phases
 from tests.support import NAN, NOON, assert_same_rows, record, send, stump
 from tests.test_streaming import run_in_two_parts
 
@@ -47,6 +49,26 @@ def test_a_batch_that_stops_before_its_entry_is_logged_by_the_next_run(spark, wo
     assert work.alerts.read(spark).count() == 1
 
 
+def test_sparks_own_reports_are_stored_once_for_a_batch_that_is_handled_again(spark, work):
+    with recorded_phases(spark, work.output):
+        run_in_two_parts(
+            work,
+            lambda: screening.start_first_time_alerts(spark, work.transactions, work.alerts, work.settings),
+            {"payloads": [record(Amount=2500)] * 3},
+            {"payloads": [record(Amount=2600), record()]},
+        )
+    timings = phase_timings(spark, work.output).collect()
+    assert {(row.job_name, row.batch_count, row.input_rows) for row in timings} == {("first-time", 2, 5)}
+    assert max(timings, key=lambda row: row.duration_ms).phase == "addBatch" and timings[0].state_rows > 0
+
+
+def test_the_timed_jobs_have_read_the_whole_topic(spark, tables):
+    [(messages,)] = tables.rows("SELECT count(*) FROM tx_messages")
+    jobs = stream_phase_timings(spark, tables.folder).groupBy("job_name", "input_rows").sum("time_share").collect()
+    assert sorted(row[:2] for row in jobs) == [(name, messages) for name in sorted(SCREENING_JOBS)]
+    assert all(0 < share < 1.05 for _, _, share in jobs)
+
+
 def test_the_memory_comes_from_the_saved_progress_which_stays_as_it_is(spark, work):
     def audit(alerts):
         rows = audit_memory(spark, work.settings.checkpoint, alerts)
