@@ -1,6 +1,6 @@
 """Operators that prepare text and embeddings for training language models.
 
-They extract, scan, sanitise, deduplicate, mix, search and tokenise. Nothing else in the library
+They extract, scan, sanitise, deduplicate, mix, search, whiten and tokenise. Nothing else in the library
 depends on this subpackage. Intermediate tables go to the folder in ``spark.checkpoint.dir``, so a
 lost executor costs no more than its running tasks.
 """

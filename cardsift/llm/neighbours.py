@@ -175,6 +175,13 @@ def _reaches(truth: DataFrame, positions: DataFrame, recall: float, choices: Seq
     return [_Reach(curves, math.ceil(window or 0)) for curves, window in zip(choices, windows)]
 
 
+def _cheapest(options: Sequence[_Reach], pool_rows: int) -> _Reach:
+    """Every curve shuffles all vectors, so further ones have to save more than a tenth of the comparisons."""
+    fewest = min(option.candidates(pool_rows) for option in options)
+    near_best = (option for option in options if option.candidates(pool_rows) <= 1.1 * fewest)
+    return min(near_best, key=lambda option: (len(option.curves), option.window))
+
+
 def _search_windows(placed: DataFrame, window: int, pool_rows: int, dimensions: int, size: int) -> DataFrame:
     """Cut the curves into pages, and search each page for the probes whose windows reach into it."""
     page_rows = max(min(max(window // 2, 256), _PAGE_VALUES // dimensions), 1)
@@ -274,7 +281,7 @@ def nearest_neighbours(
             counts = range(min(2, curves), curves + 1)
             choices = [range(first, first + count) for first in range(0, len(fitted), curves) for count in counts]
             options = _reaches(_true_neighbours(trial, pool, dimensions, size), positions, recall, choices)
-            reach = min(options, key=lambda option: option.candidates(pool_rows))
+            reach = _cheapest(options, pool_rows)
             cost = reach.candidates(pool_rows)
             log.info("curves %s, window %d: %d of %d candidates a query for recall %s", *reach, cost, pool_rows, recall)
         placed = positions.where(F.col("curve").isin(*reach.curves)).join(indexed.select("point", "vector"), "point")

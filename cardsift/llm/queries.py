@@ -1,4 +1,4 @@
-"""Each operator with its production settings, run on a folder of Parquet tables.
+"""The operators with their production settings, run on a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
 ``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
