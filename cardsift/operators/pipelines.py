@@ -20,7 +20,7 @@ from cardsift.frames import local_table
 from cardsift.functions.numbers import is_scorable
 from cardsift.operators.forest import BrokenModel
 from cardsift.operators.training import BINARY_LABEL, TRANSACTION_FEATURES, Recipe, random_forest
-from cardsift.schema import FEATURE_KEYS, IDENTITY, IDENTITY_SCHEMA
+from cardsift.schema import FEATURE_KEYS, FEATURES, IDENTITY, IDENTITY_SCHEMA
 
 Stage = Estimator | Transformer
 
@@ -47,6 +47,13 @@ def _named_columns(stage: Stage, param: str) -> list[str]:
     return [stage.getOrDefault(param)] if stage.hasParam(param) and stage.isDefined(param) else []
 
 
+def _input_vector(model: Transformer) -> str | None:
+    """The single column that a model's first stage reads, unless that is one of the features."""
+    first = next(_leaves(model), model)
+    wanted = _named_columns(first, "featuresCol") or _named_columns(first, "inputCol")
+    return wanted[0] if len(wanted) == 1 and wanted[0].lower() not in FEATURES else None
+
+
 def added_features(stages: Sequence[Stage]) -> list[str]:
     """The columns that these stages declare as output, but for those that a later one takes as input."""
     added: list[str] = []
@@ -87,11 +94,12 @@ class Classifier:
 
     @classmethod
     def of(cls, spark: SparkSession, model: Transformer) -> "Classifier":
-        """Find out how to apply a model, and try it. A bare classifier gets the 29 features as its vector."""
+        """Find out how to apply a model, and try it. One that starts from a vector gets that of the 29 features."""
+        model = getattr(model, "bestModel", model)
         names = {"predictionCol": "prediction", "probabilityCol": "probability"}
         for stage in _leaves(model):
             names |= {param: name for param in names for name in _named_columns(stage, param)}
-        for vector in _named_columns(model, "featuresCol"):
+        if vector := _input_vector(model):
             model = PipelineModel([VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol=vector), model])
         classifier = cls(model, *names.values())
         try:

@@ -54,5 +54,5 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
         try:
             lines = read_text_lines(spark, path, CSV_HEADER)
         except OtherHeader as error:
-            raise ValueError(f"{error}; load-exports takes any columns") from None
+            raise ValueError(f"{error}; load-exports, load-inferred and publish-export take any columns") from None
     return lines.where(F.col("line_no") > 1)

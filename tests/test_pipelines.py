@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import MaxAbsScaler, QuantileDiscretizer, SQLTransformer, VectorAssembler
+from pyspark.ml.tuning import TrainValidationSplit
 
 from cardsift.functions.records import decode
 from cardsift.jobs.train import train_pipeline
@@ -99,12 +101,16 @@ def test_only_the_last_output_of_a_chain_of_stages_is_a_feature(spark):
     assert added_features([Pipeline(stages=chain), Oddness()]) == ["tamed", "oddness"]
 
 
-@pytest.mark.parametrize("kind", ["bare machine", "renamed tree", "exported forest"])
+@pytest.mark.parametrize("kind", ["bare machine", "tuned on vectors", "renamed tree", "exported forest"])
 def test_any_kind_of_model_screens_a_stream_in_the_jvm_once_across_restarts(spark, work, kind):
     examples = as_examples(row_frame(spark, [{"v1": 4.0 * (n % 2) - 1, "tx_class": n % 2} for n in range(8)]))
+    vectors = VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol="x").transform(examples).coalesce(1)
     if kind == "bare machine":
-        vectors = VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol="x").transform(examples)
-        LinearSVC(featuresCol="x", maxIter=5).fit(vectors.coalesce(1)).save(work.output)
+        LinearSVC(featuresCol="x", maxIter=5).fit(vectors).save(work.output)
+    elif kind == "tuned on vectors":
+        pipeline = Pipeline(stages=[MaxAbsScaler(inputCol="x", outputCol="features"), DecisionTreeClassifier()])
+        tuning = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=[{}], evaluator=RegressionEvaluator())
+        tuning.setSeed(1).fit(vectors.union(vectors).union(vectors)).save(work.output)
     elif kind == "renamed tree":
         tree = DecisionTreeClassifier(featuresCol="payload", predictionCol="guess", probabilityCol="odds")
         Pipeline(stages=[VectorAssembler(inputCols=["V1"], outputCol="payload"), tree]).fit(examples).save(work.output)
