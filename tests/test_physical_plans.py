@@ -9,6 +9,7 @@ from cardsift.functions.records import decode
 from cardsift.jobs import exports
 from cardsift.operators import alerts, evaluation, history, lake_reports, messages, transactions
 from cardsift.operators.training import in_fixed_order
+from cardsift.plans.custom import example_field_rules
 from cardsift.plans.dataset import Dataset
 from cardsift.schema import FEATURES
 from cardsift.sources import lines as text_lines
@@ -61,6 +62,7 @@ def test_the_hot_paths_are_short_enough_for_the_jvm_to_compile(spark, topic):
         alerts.model_alerts(topic, stump()),
         messages.archive_rejects(decode(topic)),
         history.usable_rows(history.good_rows(lines)),
+        alerts.field_rule_alerts(topic, example_field_rules(), {}),
     ):
         assert longest_generated_method(frame) < JIT_LIMIT_BYTES
 
