@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from cardsift.frames import collect_small, local_table
+from cardsift.frames import collect_small, concurrently, local_table
 from cardsift.schema import POSITION_SCHEMA, TRANSACTION, TRANSACTION_SCHEMA
 from cardsift.sources.folders import FILE_PREFIX, append_once, data_files
 from cardsift.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
@@ -32,6 +34,13 @@ MAX_ROWS_PER_FILE = {"parquet": 3_000_000, "csv": 1_300_000}
 # About 250 MB, which leaves room for an uneven deal below that limit.
 ROWS_PER_FILE = 1_000_000
 CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+# The types as which Spark reads a stored type without changing any value.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "double"),
+    "smallint": ("int", "bigint", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
 
 
 @dataclass(frozen=True)
@@ -89,14 +98,35 @@ def read_lake(
 def read_whole_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> DataFrame:
     """Every column that any file of these hours stores; it is null in the rows of the other files.
 
-    That takes a pass over the files' footers. A name that is stored with two different types is an error.
+    That takes a pass over the files' footers. A column whose type has grown from one hour to another, such as from
+    ``int`` to ``bigint``, is read with the wider type. Types that no widening reconciles are an error.
     """
+    root = require(spark, location, "lake")
     try:
-        return _scan(spark.read.option("mergeSchema", "true"), require(spark, location, "lake"), hours)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return read_lake(spark, location, hours)
+        return _scan(spark.read.option("mergeSchema", "true"), root, hours)
+    except (AnalysisException, Py4JJavaError) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return read_lake(spark, location, hours)
+        if "CANNOT_MERGE" in str(error) and root.glob("ingest_hour=*"):
+            return _scan(spark.read.schema(_widest_schema(spark, root, hours)), root, hours)
+        raise
+
+
+def _widest_schema(spark: SparkSession, root: Path, hours: Hours) -> StructType:
+    def stored_in(folder: str) -> StructType:
+        return spark.read.option("mergeSchema", "true").parquet((root / folder).location).schema
+
+    folders = [folder for folder in root.glob("ingest_hour=*") if hours.covers(folder.partition("=")[2])]
+    widest: dict[str, StructField] = {}
+    for folder, schema in zip(folders, concurrently(spark, stored_in, folders)):
+        for field in schema:
+            known = widest.setdefault(field.name.lower(), field)
+            old, new = known.dataType.simpleString(), field.dataType.simpleString()
+            if new in _WIDER_TYPES.get(old, ()):
+                widest[field.name.lower()] = field
+            elif old not in (new, *_WIDER_TYPES.get(new, ())):
+                raise ValueError(f"{field.name} is {new} in {root.location}/{folder}, but {old} in an earlier hour")
+    return StructType(list(widest.values())).add("ingest_hour", "string")
 
 
 def file_name(rows: DataFrame) -> Column:

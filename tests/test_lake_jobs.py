@@ -125,6 +125,18 @@ def test_hours_with_different_columns_keep_every_cell_through_all_maintenance(sp
     )
 
 
+def test_a_column_whose_type_has_grown_is_widened_and_another_change_is_named(spark, work, lake):
+    write_lake(spark, lake, [{}], "7 AS till", "0.5D AS fee")
+    write_lake(spark, lake, [{"ingest_hour": LATE}], f"{2**40} AS till", "1.5F AS fee")
+    jobs.compact_lake(spark, lake, work.output)
+    stored = spark.read.parquet(work.output).select("till", "fee").dropna()
+    assert stored.dtypes == [("till", "bigint"), ("fee", "double")]
+    assert sorted(stored.collect()) == [(7, 0.5), (2**40, 1.5)]
+    write_lake(spark, lake, [{"ingest_hour": NEXT_DAY}], "'web' AS till")
+    with pytest.raises(ValueError, match=f"till is string in .*{NEXT_DAY}, but bigint"):
+        jobs.compact_lake(spark, lake, work.output)
+
+
 @pytest.mark.parametrize("job", [jobs.copy_lake, jobs.compact_lake])
 def test_the_audits_notice_a_lost_further_column(spark, work, lake, monkeypatch, job):
     write_lake(spark, lake, [{}], "true AS refund")
