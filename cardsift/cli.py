@@ -202,6 +202,12 @@ def _scorer_alerts(spark, source, sink, scorer, columns, alert_when, output, set
     return custom_jobs.start_guarded_scorer_alerts(spark, source, sink, guarded, condition, output, settings)
 
 
+@command
+def _retry_failures(spark, sink, scorer, columns, alert_when, output):
+    """Score the messages that scorer-alerts has set aside again, with a mended scorer."""
+    custom_jobs.retry_failures(spark, sink, GuardedScorer(scorer, columns), F.expr(alert_when), output)
+
+
 @command
 def _map_records(spark, source, function, columns, output, settings):
     """Append the rows that your own function makes of each message to a table."""

@@ -43,6 +43,11 @@ def exposure_score(features: pd.DataFrame, _: None) -> pd.DataFrame:
     return pd.DataFrame({"score": np.abs(features["V13"].to_numpy()) * np.log(amounts)})
 
 
+def mended_exposure_score(features: pd.DataFrame, resource: None) -> pd.DataFrame:
+    """The example scorer after it has learned that a refund is as large as a charge. Zero is still beyond it."""
+    return exposure_score(features.assign(Amount=features["Amount"].abs()), resource)
+
+
 def example_field_rules() -> dict[str, Column]:
     """Rules as an analyst would supply them, on keys that only some senders add."""
     amount = Field("Amount").number
@@ -82,16 +87,31 @@ def train_custom_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scored_messages(spark: SparkSession, work: Workspace, tables: custom.Quarantine) -> DataFrame:
+    alerts = work.alerts.read(spark).select(*alert_source(), F.lit("alert").alias("status"), header("score", "double"))
+    return union_all([alerts, tables.cleared(spark).read()])
+
+
 def scorer_failure_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the topic with a scorer that raises on some records, and tell what became of every message."""
     topic, work = Dataset(spark, data_dir).transactions, Workspace(spark, "quarantine")
     scorer, too_high = GuardedScorer(exposure_score, "score double"), F.col("score") > EXPOSURE_LIMIT
     custom.start_guarded_scorer_alerts(spark, topic, work.alerts, scorer, too_high, work.output, work.settings).wait()
     tables = custom.Quarantine(work.output, scorer.schema)
-    alerts = work.alerts.read(spark).select(*alert_source(), F.lit("alert").alias("status"), header("score", "double"))
-    return union_all([alerts, tables.cleared(spark).read(), tables.rejects(spark).read()]).select(
-        *POSITION, "status", "score", "error_text"
-    )
+    messages = union_all([_scored_messages(spark, work, tables), tables.rejects(spark).read()])
+    return messages.select(*POSITION, "status", "score", "error_text")
+
+
+def quarantine_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the messages on which the example scorer failed with a mended one, and tell what became of each."""
+    topic, work = Dataset(spark, data_dir).transactions, Workspace(spark, "quarantine-retry")
+    first, mended = (GuardedScorer(scorer, "score double") for scorer in (exposure_score, mended_exposure_score))
+    too_high, tables = F.col("score") > EXPOSURE_LIMIT, custom.Quarantine(work.output, first.schema)
+    custom.start_guarded_scorer_alerts(spark, topic, work.alerts, first, too_high, work.output, work.settings).wait()
+    custom.retry_failures(spark, work.alerts, mended, too_high, work.output)
+    failed = tables.rejects(spark).read().where("status = 'failed'")
+    retried = _scored_messages(spark, work, tables).join(failed, list(POSITION), "left_semi")
+    return union_all([retried, tables.open_failures(spark, work.alerts)]).select(*POSITION, "status", "score")
 
 
 def custom_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,13 @@ SELECT partition_no, offset_no,
 FROM scored
 """
 
+RETRIED_FAILURES_SQL = f"""
+WITH {TRANSACTIONS}
+SELECT partition_no, offset_no,
+    CASE WHEN score IS NULL THEN 'failed' WHEN score > 15 THEN 'alert' ELSE 'clear' END AS status, score
+FROM (SELECT *, abs(v13) * ln(nullif(-amount, 0)) AS score FROM messages WHERE {SCORABLE} AND amount <= 0)
+"""
+
 OUTLYING_COMPONENTS_SQL = f"""
 WITH {TRANSACTIONS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY partition_no, offset_no) AS key_count FROM fields)

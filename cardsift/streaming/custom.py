@@ -1,5 +1,6 @@
 """Jobs that run the caller's own model, scorer, rules or function on the transactions topic."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.frames import cached
+from cardsift.frames import broadcast_if_small, cached, materialize
+from cardsift.functions.headers import header
 from cardsift.functions.numbers import is_scorable
 from cardsift.functions.records import decode
 from cardsift.operators import alerts
@@ -21,6 +23,8 @@ from cardsift.sources.topics import Topic
 from cardsift.streaming.runtime import ALERT_INTERVAL, TABLE_INTERVAL, Job, StreamSettings, for_each_batch, to_topic
 
 _MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, sent_at timestamp_ntz, status string"
+_MESSAGE = (*POSITION, "sent_at", "status")
+_SCORER = "custom"
 
 
 def score_table(spark: SparkSession, location: str) -> BatchTable:
@@ -70,6 +74,32 @@ class Quarantine:
         """The scores of the messages that are ``clear``."""
         return BatchTable(spark, f"{self.location}/cleared", f"{_MESSAGE_SCHEMA}, {self.score_schema}")
 
+    def open_failures(self, spark: SparkSession, alert_topic: Topic) -> DataFrame:
+        """The failed messages that no retry has cleared or alerted on."""
+        failed = self.rejects(spark).read().where("status = 'failed'")
+        alerted = alert_topic.read(spark).where(header("detector") == _SCORER).select(*alerts.alert_source())
+        scored = self.cleared(spark).read().select(*POSITION).union(alerted)
+        settled = scored.join(broadcast_if_small(failed.select(*POSITION)), list(POSITION), "left_semi")
+        return failed.join(settled, list(POSITION), "left_anti")
+
+
+def _judged(messages: DataFrame, scorer: GuardedScorer, alert_when: Column) -> DataFrame:
+    """Each message's ``status``, scores and ``error_text``, and its payload unless it is clear."""
+    trouble = F.when(~is_scorable(), "unscorable").when(F.col("error_text").isNotNull(), "failed")
+    payload = F.when(F.col("status") != "clear", F.col("payload")).alias("payload")
+    return (
+        score_guarded(decode(messages, FEATURE_KEYS), scorer)
+        .withColumn("status", trouble.when(alert_when, "alert").otherwise("clear"))
+        .select(*_MESSAGE, *StructType.fromDDL(scorer.schema).names, "error_text", payload)
+    )
+
+
+def _store_scored(judged: DataFrame, sink: Topic, quarantine: Quarantine, batch: Batch) -> None:
+    scores = StructType.fromDDL(quarantine.score_schema).names
+    headers = alerts.alert_headers(F.lit(_SCORER), **dict(zip(scores, scores)))
+    sink.publish(judged.where("status = 'alert'").select("payload", headers), batch)
+    quarantine.cleared(judged.sparkSession).append(judged.where("status = 'clear'").select(*_MESSAGE, *scores), batch)
+
 
 def start_guarded_scorer_alerts(
     spark: SparkSession,
@@ -86,26 +116,30 @@ def start_guarded_scorer_alerts(
     once, so a stop between two writes does no harm.
     """
     sink.prepare(spark)
-    quarantine, scores = Quarantine(location, scorer.schema), StructType.fromDDL(scorer.schema).names
-    verdict = F.when(~is_scorable(), "unscorable").when(F.col("error_text").isNotNull(), "failed")
-    message, status, payload = (*POSITION, "sent_at", "status"), F.col("status"), F.col("payload")
-    judged = (
-        score_guarded(decode(source.stream(spark), FEATURE_KEYS), scorer)
-        .withColumn("status", verdict.when(alert_when, "alert").otherwise("clear"))
-        .select(*message, *scores, "error_text", F.when(status != "clear", payload).alias("payload"))
-    )
+    quarantine = Quarantine(location, scorer.schema)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            headers = alerts.alert_headers(F.lit("custom"), **dict(zip(scores, scores)))
-            sink.publish(rows.where(status == "alert").select(payload, headers), batch)
-            rejects = rows.where(status.isin("unscorable", "failed"))
-            quarantine.rejects(spark).append(rejects.select(*message, "error_text", payload.cast("binary")), batch)
-            quarantine.cleared(spark).append(rows.where(status == "clear").select(*message, *scores), batch)
+            _store_scored(rows, sink, quarantine, batch)
+            rejects = rows.where("status IN ('unscorable', 'failed')")
+            rejects = rejects.select(*_MESSAGE, "error_text", F.col("payload").cast("binary"))
+            quarantine.rejects(spark).append(rejects, batch)
 
+    judged = _judged(source.stream(spark), scorer, alert_when)
     return settings.start(for_each_batch(judged, write), "guarded-scorer", ALERT_INTERVAL)
 
 
+def retry_failures(spark: SparkSession, sink: Topic, scorer: GuardedScorer, alert_when: Column, location: str) -> None:
+    """Score the ``open_failures`` of a quarantine with a mended scorer, and raise their alerts late but once.
+
+    The reject table keeps the first error of each as a record. A rerun takes only those that are still open.
+    """
+    quarantine = Quarantine(location, scorer.schema)
+    messages = quarantine.open_failures(spark, sink).select(*POSITION, "sent_at", F.col("payload").cast("string"))
+    judged = materialize(_judged(messages, scorer, alert_when), "retried")
+    _store_scored(judged, sink, quarantine, Batch(uuid.uuid4().hex))
+
+
 def mapped_table(spark: SparkSession, location: str, columns: str) -> BatchTable:
     """The rows of ``start_record_map``."""
     return BatchTable(spark, location, mapped_schema(columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.mapping import map_records, parse_json
 from cardsift.operators.quarantine import GuardedScorer, score_guarded
-from cardsift.plans.custom import exposure_score
+from cardsift.plans.custom import exposure_score, mended_exposure_score
 from cardsift.schema import FEATURE_KEYS
 from cardsift.streaming import custom
 from tests.support import NAN, assert_same_rows, message_frame, record, row_frame, send, stop_at_move
@@ -54,6 +54,21 @@ def test_a_stop_between_the_outputs_loses_and_repeats_nothing(spark, work, monke
     ]
 
 
+def test_a_retry_settles_each_failure_once_although_it_is_stopped(spark, work, monkeypatch):
+    send(work.transactions, [record(V13=9, Amount=-100), record(Amount=-1), record(Amount=0), record(Amount=1)])
+    screen(spark, work).wait()
+    retry = spark, work.alerts, GuardedScorer(mended_exposure_score, "score double"), F.col("score") > 15, work.output
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, 3)
+        custom.retry_failures(*retry)
+    for _ in range(2):
+        custom.retry_failures(*retry)
+    tables = custom.Quarantine(work.output, EXPOSURE.schema)
+    assert alerted(spark, work) == [0]
+    assert sorted(tables.cleared(spark).read().select("offset_no").collect()) == [(1,), (3,)]
+    assert tables.open_failures(spark, work.alerts).select("offset_no").collect() == [(2,)]
+
+
 def test_a_batch_of_only_faulty_records_is_no_broken_scorer(spark, work):
     send(work.transactions, [record(Amount=0)] * 5)
     screen(spark, work).wait()

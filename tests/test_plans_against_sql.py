@@ -86,6 +86,7 @@ PLANS = {
     evaluation.feature_ablation: evaluation_sql.FEATURE_ABLATION_SQL,
     lake.rejected_messages_recovery_job: lake_sql.RECOVERED_MESSAGES_SQL,
     custom.scorer_failure_quarantine: custom_sql.QUARANTINE_VERDICTS_SQL,
+    custom.quarantine_retry_job: custom_sql.RETRIED_FAILURES_SQL,
     custom.custom_map_stream: custom_sql.OUTLYING_COMPONENTS_SQL,
 }
 
