@@ -164,12 +164,12 @@ def f1(alerts, labels) -> float:
     return 2 * (alerts & frauds).sum() / (alerts.sum() + frauds.sum())
 
 
-def stop_at_move(monkeypatch, number: int) -> None:
-    """Make the job fail in place of its ``number``-th move of a file or folder."""
+def stop_at_move(monkeypatch, number: int, within: str = "") -> None:
+    """Make the job fail in place of its ``number``-th move of a file or folder, counting those ``within`` a folder."""
     move, moves = storage.Path.move_to, itertools.count(1)
 
     def stopping(path, target):
-        if next(moves) == number:
+        if path.location.startswith(within) and next(moves) == number:
             raise OSError("stopped")
         move(path, target)
 

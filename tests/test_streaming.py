@@ -191,7 +191,7 @@ def test_the_archive_reads_once_and_writes_one_file_per_hour(spark, work, capsys
 def test_an_archive_that_stops_between_two_files_repeats_neither(spark, work, monkeypatch):
     send(work.transactions, [record(), record(), "broken"], times=[0, 3600, 0])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        stop_at_move(patch, 3)
+        stop_at_move(patch, 3, within=work.archive.lake_location)
         start_archive(spark, work.transactions, work.archive, work.settings).wait()
     assert spark.read.parquet(work.archive.lake_location).count() == 1
     start_archive(spark, work.transactions, work.archive, work.settings).wait()
