@@ -1,23 +1,28 @@
 """Columns whose names and types come from the data, and so may be anything."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, VariantType
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, whatever dots and quotes it holds."""
-    return F.col(f"`{name.replace('`', '``')}`")
+def quoted(name: str) -> str:
+    """SQL for the column or field of exactly this name, whatever dots and quotes it holds."""
+    return f"`{name.replace('`', '``')}`"
 
 
-def comparable(field: StructField) -> Column:
-    """The column in a form that can be hashed and sorted, which a map, for one, cannot."""
+def comparable(field: StructField) -> str:
+    """SQL for the column in a form that can be hashed and sorted, which a map, for one, cannot."""
     plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    return named(field.name) if plain else F.to_json(F.array(named(field.name)))
+    return quoted(field.name) if plain else f"to_json(array({quoted(field.name)}))"
 
 
 def content_hash(rows: DataFrame) -> Column:
     """A hash of each value of a row with its column's name and type. A null counts like an absent column."""
-    fields = sorted(rows.schema, key=lambda field: field.name)
-    cells = ((named(field.name), F.xxhash64(F.lit(field.simpleString()), comparable(field))) for field in fields)
-    return F.xxhash64(*(F.when(value.isNotNull(), cell) for value, cell in cells))
+
+    def cell(field: StructField) -> str:
+        column = zlib.crc32(field.simpleString().encode())
+        return f"if({quoted(field.name)} IS NULL, NULL, xxhash64({column}L, {comparable(field)}))"
+
+    return F.expr(f"xxhash64({', '.join(map(cell, sorted(rows.schema, key=lambda field: field.name)))})")

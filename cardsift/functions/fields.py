@@ -8,6 +8,7 @@ so that a value which a lookup does not name never changes what it finds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.columns import quoted
 from cardsift.functions.once import as_columns, let, struct_of
 from cardsift.functions.records import RECORD_TOKENS, STRICT_JSON, decode, token_number, token_type
 
@@ -22,20 +23,16 @@ def open_records(messages: DataFrame) -> DataFrame:
     return records.select("*", as_columns(let({"parsed": "try_parse_json(payload)"}, forms)))
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def _variant_step(step: str | int) -> str:
     if isinstance(step, int):
         return f"try_variant_get(parent, '$[{step}]')"
-    return f"try_cast(parent AS STRUCT<{_quoted(step)}: VARIANT>).{_quoted(step)}"
+    return f"try_cast(parent AS STRUCT<{quoted(step)}: VARIANT>).{quoted(step)}"
 
 
 def _token_step(step: str | int) -> str:
     if isinstance(step, int):
         return f"if(startswith(parent, '['), get(from_json(parent, 'array<string>', {STRICT_JSON}), {step}), NULL)"
-    key = _quoted(f":{step}")
+    key = quoted(f":{step}")
     schema = f"{key} string".replace("\\", "\\\\").replace("'", "\\'")
     return rf"if(parent RLIKE r'\A\s*+\{{', from_json(parent, '{schema}', {STRICT_JSON}).{key}, NULL)"
 

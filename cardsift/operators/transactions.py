@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.frames import union_all
-from cardsift.functions.columns import comparable, named
+from cardsift.functions.columns import comparable, quoted
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_scorable, is_usable
 from cardsift.functions.records import decode
 from cardsift.operators.alerts import detector_of_alert, meets_amount_rule
@@ -38,8 +38,8 @@ def deduplicate(lake_rows: DataFrame) -> DataFrame:
     """
     settled = (*IDENTITY, "tx_class", "ingest_hour", "copy_count")
     further = sorted((field for field in lake_rows.schema if field.name not in settled), key=lambda field: field.name)
-    order = (part for field in further for part in (named(field.name).isNull(), comparable(field)))
-    first = F.struct("ingest_hour", *(named(field.name) for field in further))
+    order = (F.expr(part) for field in further for part in (f"{quoted(field.name)} IS NULL", comparable(field)))
+    first = F.struct("ingest_hour", *(quoted(field.name) for field in further))
     copies = F.coalesce("copy_count", F.lit(1)) if "copy_count" in lake_rows.columns else F.lit(1)
     transactions = lake_rows.groupBy(*IDENTITY).agg(
         F.when(F.bool_or(is_fraud_label()), 1).otherwise(F.max("tx_class")).alias("tx_class"),
