@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cardsift.session import scratch_folder
 
 SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_BYTES = 256 << 20
 _MERGE_LANES = 512
 
 Item = TypeVar("Item")
@@ -39,10 +40,12 @@ def collect_small(frame: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast a join side of at most ``limit`` rows; leave a larger one to a shuffle join."""
+def broadcast_if_small(
+    frame: DataFrame, limit: int = SMALL_TABLE_ROWS, max_bytes: int = SMALL_TABLE_BYTES
+) -> DataFrame:
+    """Broadcast a join side of at most ``limit`` rows and ``max_bytes``; return a larger one as it is."""
     head = frame.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
+    if head.num_rows > limit or head.nbytes > max_bytes:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 

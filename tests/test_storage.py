@@ -173,7 +173,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_small_frames_are_broadcast_or_collected(spark):
     numbers = spark.range(10)
     assert "broadcast" in broadcast_if_small(numbers, 10)._jdf.queryExecution().analyzed().toString()
-    assert broadcast_if_small(numbers, 9) is numbers
+    assert broadcast_if_small(numbers, 9) is numbers and broadcast_if_small(numbers, 10, max_bytes=79) is numbers
     with pytest.raises(ValueError, match="at most 9 numbers"):
         collect_small(numbers, "numbers", 9)
 
