@@ -1,12 +1,11 @@
 """CSV files (RFC 4180, UTF-8) of any columns, with names from each file's header and types from all their rows.
 
 Spark's own inference takes the header of one file for all, and reads spellings such as ``1d`` as numbers. So its
-CSV source only cuts the fields here. One pass finds each file's header and the widest kind of value in each column.
+CSV parser only cuts the fields here, from records that ``csv_records`` has found with many tasks for each file.
 """
 
 import csv
 import io
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,14 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import collect_small, materialize, union_all
+from cardsift.frames import union_all
+from cardsift.sources.csv_records import cut_records
 from cardsift.sources.storage import require
 
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity"
-_PROFILE = "file string, header array<string>, has_width boolean, kinds array<int>, bad_rows bigint"
-_MAX_LAYOUTS = 10_000
-# Spark lists the files on the driver as well.
-_MAX_FILES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -64,88 +60,39 @@ def _widened(kind: int, fields: pa.Array) -> int:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each split of a file, whose records arrive in order. Only a file's first split has a header."""
-    splits: dict[tuple, dict] = {}
+    """The widest ``kind`` of value that a task finds at each ``place`` of its rows."""
+    kinds: dict[int, int] = {}
     for batch in batches:
-        for split in pa.table(batch.select(["file", "start"])).group_by(["file", "start"]).aggregate([]).to_pylist():
-            key = split["file"], split["start"]
-            part = batch.filter((pc.field("file") == key[0]) & (pc.field("start") == key[1]))
-            fields, bad = part.columns[3:], part["bad"]
-            if key not in splits:
-                splits[key] = {"file": key[0], "kinds": [0] * len(fields), "bad_rows": 0}
-                if not split["start"]:
-                    splits[key] |= {"header": [column[0].as_py() for column in fields], "has_width": not bad[0].as_py()}
-                    fields, bad = [column[1:] for column in fields], bad[1:]
-            seen, good = splits[key], pc.invert(bad)
-            seen["kinds"] = [_widened(kind, column.filter(good)) for kind, column in zip(seen["kinds"], fields)]
-            seen["bad_rows"] += bad.true_count
-    types = [pa.string(), pa.list_(pa.string()), pa.bool_(), pa.list_(pa.int32()), pa.int64()]
-    schema = pa.schema(zip(("file", "header", "has_width", "kinds", "bad_rows"), types))
-    yield pa.RecordBatch.from_pylist(list(splits.values()), schema)
-
-
-@dataclass(frozen=True)
-class _Files:
-    """The files at a location, or only those with these ``paths``."""
-
-    spark: SparkSession
-    location: str
-    multi_line: bool
-    paths: tuple[str, ...] | None = None
-
-    def _chosen(self, rows: DataFrame) -> DataFrame:
-        return rows if self.paths is None else rows.where(F.col("_metadata.file_path").isin(*self.paths))
-
-    def among(self, profile: DataFrame) -> "_Files":
-        paths = collect_small(profile.select("file"), "CSV files", _MAX_FILES)
-        return _Files(self.spark, self.location, self.multi_line, tuple(path for (path,) in paths))
-
-    def records(self, width: int, header: bool) -> DataFrame:
-        """``field_0`` and so on, null where empty, and the text of a ``bad_row`` that has another number of fields."""
-        schema = ", ".join([*(f"field_{place} string" for place in range(width)), "bad_row string"])
-        reader = self.spark.read.schema(schema).options(
-            header=header, multiLine=self.multi_line, escape='"', recursiveFileLookup=True
-        )
-        return self._chosen(reader.option("columnNameOfCorruptRecord", "bad_row").csv(self.location))
-
-    def some_width(self) -> int | None:
-        """The number of names in one file's header; None if all files are empty."""
-        if first := self.records(1, header=False).first():
-            return len(next(csv.reader(io.StringIO((first.bad_row or "name").lstrip("\ufeff\r\n"), newline=""))))
-        return None
-
-    def profile(self, width: int) -> DataFrame:
-        """Each file's ``header``, whether that ``has_width``, the ``kinds`` of its splits, and its ``bad_rows``."""
-        records = self.records(width, header=False).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS start",
-            "bad_row IS NOT NULL AS bad",
-            *(f"field_{place}" for place in range(width)),
-        )
-        files = records.mapInArrow(_profile, _PROFILE).groupBy("file")
-        summary = (F.max(name).alias(name) for name in ("header", "has_width", "bad_rows"))
-        return materialize(files.agg(*summary, F.collect_set("kinds").alias("kinds")), "csv-profile")
+        kinds = {place: _widened(kinds.get(place, 0), fields) for place, fields in enumerate(batch.columns)}
+    yield pa.record_batch({"place": pa.array(kinds.keys(), pa.int32()), "kind": pa.array(kinds.values(), pa.int32())})
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The files that have one ``header``, and for each name the position of its widest kind in ``KINDS``."""
+    """The names in one ``header``, and the ``records`` of all files that have it."""
 
     header: tuple[str, ...]
-    files: _Files
-    first_file: str
-    widest: tuple[int, ...]
-    has_bad_rows: bool
-
-    def rows(self) -> DataFrame:
-        """Every record below a header: its ``file_name``, its ``fields``, and its text if it is a ``bad_row``."""
-        fields = ", ".join(f"field_{place}" for place in range(len(self.header)))
-        # Spark would parse only the fields that are selected later, and then overlook a wrong number of them.
-        whole = f"inline(array(named_struct('fields', array({fields}), 'bad_row', bad_row)))"
-        return self.files.records(len(self.header), header=True).selectExpr("_metadata.file_name", whole)
+    records: DataFrame
+
+    @property
+    def _fields(self) -> list[str]:
+        return [f"field_{place}" for place in range(len(self.header))]
+
+    def _parsed(self) -> DataFrame:
+        """The records with their fields, null where empty. ``misfit`` is set if there are too many or too few."""
+        schema = ", ".join(f"{name} string" for name in [*self._fields, "misfit"])
+        parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+        return self.records.select("file_name", "record", F.inline(F.array(parsed)))
 
     def good_rows(self) -> DataFrame:
-        return self.rows().where("bad_row IS NULL")
+        """The ``file_name`` and ``fields`` of each record that has as many fields as the header."""
+        return self._parsed().where("misfit IS NULL").select("file_name", F.array(*self._fields).alias("fields"))
+
+    def bad_rows(self) -> DataFrame:
+        return self._parsed().where("misfit IS NOT NULL").select("file_name", "record")
+
+    def profile(self) -> DataFrame:
+        return self._parsed().where("misfit IS NULL").select(self._fields).mapInArrow(_profile, "place int, kind int")
 
 
 @dataclass(frozen=True)
@@ -171,47 +118,34 @@ class CsvTable:
 
     def bad_rows(self) -> DataFrame:
         """The ``file_name`` and ``line`` of each record that has another number of fields than its header."""
-        rows = union_all(layout.rows().where(F.lit(layout.has_bad_rows)) for layout in self.layouts)
-        return rows.where("bad_row IS NOT NULL").selectExpr("file_name", "'field_count' AS status", "bad_row AS line")
-
-
-def _names(header: Sequence[str | None]) -> tuple[str, ...]:
-    """A header's names. A byte order mark keeps the parser from seeing the quotes around the first."""
-    first, *others = (name or "" for name in header)
-    return tuple(distinct_names([re.sub(r'(?s)\A\ufeff(?:"(.*)"\Z)?', r"\1", first), *others]))
-
-
-def _layouts(files: _Files) -> Iterator[Layout]:
-    """Profile all files at the width of one of them, and then those that turn out to have another."""
-    while width := files.some_width():
-        profile = files.profile(width)
-        by_header = profile.withColumn("kinds", F.explode("kinds")).groupBy("has_width", "header")
-        summaries = by_header.agg(F.min("file"), F.collect_set("kinds"), F.max("bad_rows") > 0)
-        groups = collect_small(summaries, "different headers", _MAX_LAYOUTS)
-        fitting = [group[1:] for group in groups if group.has_width]
-        if not fitting:
-            raise ValueError(f"the headers in {files.location} cannot be read")
-        for header, first_file, kinds, has_bad_rows in fitting:
-            same = F.col("has_width") & (F.col("header") == F.lit(header).cast("array<string>"))
-            own = files.among(profile.where(same)) if len(groups) > 1 else files
-            yield Layout(_names(header), own, first_file, tuple(map(max, zip(*kinds))), has_bad_rows)
-        if len(fitting) == len(groups):
-            return
-        files = files.among(profile.where("NOT has_width"))
+        rows = union_all(layout.bad_rows() for layout in self.layouts)
+        return rows.selectExpr("file_name", "'field_count' AS status", "record AS line")
+
+
+def _names(header: str) -> tuple[str, ...]:
+    names, *further_lines = csv.reader(io.StringIO(header, newline=""))
+    if any(further_lines):
+        raise ValueError(f"lines must end in LF or CRLF, but the header {','.join(names)} ends in a lone CR")
+    return tuple(distinct_names(names))
 
 
 def open_csv_table(spark: SparkSession, location: str, multi_line: bool = True) -> CsvTable:
     """Find the names and types of a CSV file or a folder of them. Blank lines are skipped.
 
     A column is ``integer`` if all its values are digits with an optional sign, else ``double`` if all are numbers,
-    NaN or infinities, else ``string``. Files of other widths take a further pass each. A file that may have line
-    breaks within quotes is read by one task; without ``multi_line``, large files are split.
+    NaN or infinities, else ``string``. Large files are split among tasks, also if their fields hold line breaks.
+    Without ``multi_line``, a line break ends a record even within quotes.
     """
-    files = _Files(spark, require(spark, location, "CSV export").location, multi_line)
-    layouts = sorted(_layouts(files), key=lambda layout: layout.first_file)
-    if not layouts:
+    records = cut_records(spark, require(spark, location, "CSV export"), multi_line)
+    if not records.headers:
         raise FileNotFoundError(f"no CSV file with a header at {location}")
-    widest: dict[str, int] = {}
-    for layout in layouts:
-        widest |= {name: max(widest.get(name, 0), kind) for name, kind in zip(layout.header, layout.widest)}
+    layouts = [
+        Layout(_names(header), records.rows.where(F.col("header_no") == number))
+        for number, header in enumerate(records.headers)
+    ]
+    profiles = union_all(layout.profile().withColumn("number", F.lit(number)) for number, layout in enumerate(layouts))
+    widest = {name: 0 for layout in layouts for name in layout.header}
+    for number, place, kind in profiles.groupBy("number", "place").agg(F.max("kind")).collect():
+        name = layouts[number].header[place]
+        widest[name] = max(widest[name], kind)
     return CsvTable(layouts, {name: KINDS[kind] for name, kind in widest.items()})

@@ -12,7 +12,7 @@ from cardsift.sources.storage import Path
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 # One short row per split: enough for 250 TB of text in splits of the default size.
-_SPLITS_TO_BROADCAST = 2_000_000
+SPLITS_TO_BROADCAST = 2_000_000
 
 
 class OtherHeader(ValueError):
@@ -43,17 +43,10 @@ def numbered_lines(spark: SparkSession, path: Path) -> Iterator[tuple[DataFrame,
     number is its place in its split plus the lines of the splits before. Spark skips files whose
     names start with a dot or an underscore.
     """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     folder_depth = path.qualified().count("/") + (0 if path.is_file() else 1)
     steps = F.split("file", "/", folder_depth + 1)
     file_name = F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    scan = reader.text(path.location).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
-    lines = _with_fixed_splits(scan)
+    lines = split_lines(spark, path)
     splits = lines.groupBy("file", "split").agg(
         F.count("*").alias("lines"),
         F.max("row_id").alias("last_id"),
@@ -64,7 +57,7 @@ def numbered_lines(spark: SparkSession, path: Path) -> Iterator[tuple[DataFrame,
     shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last_id")
     with cached(splits):
         shifts = splits.select("file", "split", file_name, shift.alias("shift"))
-        placed = lines.join(broadcast_if_small(shifts, _SPLITS_TO_BROADCAST), ["file", "split"])
+        placed = lines.join(broadcast_if_small(shifts, SPLITS_TO_BROADCAST), ["file", "split"])
         numbered = placed.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
         yield numbered, splits.where(F.col("split") == 0).select(file_name, "line")
 
@@ -83,6 +76,18 @@ def _check_headers(first_lines: DataFrame, header: str) -> None:
         raise OtherHeader(f"{other} does not start with the header {header}")
 
 
+def split_lines(spark: SparkSession, path: Path) -> DataFrame:
+    """Each ``line`` of text files with its ``file``, the start of its ``split``, and a rising ``row_id``."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    scan = reader.text(path.location).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+    return _with_fixed_splits(scan)
+
+
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     """The same rows from a scan that is planned once.
 

@@ -52,7 +52,7 @@ def test_the_last_row_of_a_long_file_counts_for_the_types(spark, work, tmp_path,
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")] and table.count() == 30_001
-    assert (len(table.inputFiles()) == 1) == multi_line
+    assert len(table.inputFiles()) > 1
 
 
 def test_any_text_survives_loading_and_publishing(spark, work, tmp_path):
@@ -81,6 +81,12 @@ def test_each_row_is_published_under_its_own_header(spark, work, tmp_path):
     assert report.unpublished_lines(spark).collect() == [("a.csv", "field_count", "oops")]
 
 
+def test_lines_that_end_in_a_lone_carriage_return_are_refused(spark, work, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r")
+    with pytest.raises(ValueError, match="LF or CRLF"):
+        load_inferred(spark, str(tmp_path), work.output)
+
+
 @pytest.mark.parametrize("name", ["absent", ""])
 def test_without_an_export_nothing_is_published(spark, work, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="no CSV"):
