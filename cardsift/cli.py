@@ -93,7 +93,7 @@ OPTIONS = {
     "columns": dict(required=True, help="the columns that your function returns, as in 'score double'"),
     "alert_when": dict(required=True, metavar="SQL", help="a condition on these columns"),
     "scores": dict(help="a folder in which to store every score"),
-    "single_line": dict(action="store_true", help="no field holds a line break, so large files may be split"),
+    "single_line": dict(action="store_true", help="a line break ends a record even within quotes"),
     "exports": dict(required=True, help="a CSV file or a folder of them, each with its own header"),
     "labels": dict(required=True, help="a Parquet table of transactions with confirmed classes"),
     "max_rows": dict(type=int, help="grow the trees on about this many rows at most"),
@@ -405,6 +405,16 @@ def _recover_rejects(spark, bucket, repair, keep_unlabelled, hours):
     recovery.recover_rejects(spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class)
 
 
+@command
+def _recover_and_screen(spark, bucket, sink, model, threshold, repair, keep_unlabelled, hours):
+    """Recover the archive's rejects, and raise the rule and model alerts that their faults had hidden."""
+    archive, unlabelled_class = Archive(bucket), None if keep_unlabelled else 0
+    detectors = recovery.LateScreening(sink, model, threshold)
+    recovery.recover_rejects(
+        spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class, detectors
+    )
+
+
 @command
 def _create_training_table(spark, csv, output):
     """Start a table with one labelled row per transaction from the CSV history."""

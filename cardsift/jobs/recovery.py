@@ -4,14 +4,17 @@ import json
 import logging
 import re
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, materialize
+from cardsift.functions.headers import header
 from cardsift.functions.records import decode
+from cardsift.operators.alerts import alert_source, rule_and_model_alerts
 from cardsift.operators.mapping import Repair, parse_json, repaired
-from cardsift.schema import MESSAGE_KEYS, POSITION, TRANSACTION
+from cardsift.schema import AMOUNT_THRESHOLD, MESSAGE_KEYS, POSITION, TRANSACTION
 from cardsift.sources.csv_tables import NUMBER
 from cardsift.sources.folders import recover
 from cardsift.sources.lake import (
@@ -25,27 +28,58 @@ from cardsift.sources.lake import (
     read_rejects,
     replace_hours,
 )
+from cardsift.sources.models import ModelSource
 from cardsift.sources.storage import require
 from cardsift.sources.tables import Batch
+from cardsift.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 _MESSAGE = ["ingest_hour", *POSITION]
+_ALERT = [*POSITION, "detector"]
 
 
 def unquote_numbers(payload: bytes | None) -> bytes | str | None:
-    """A repair for senders that quote their numbers: ``"2500"`` becomes 2500 in the known keys of a record."""
+    """A repair for senders that quote their numbers: ``"2500"`` becomes 2500 in the known keys of a record.
+
+    The numbers are added as the last keys, which win over the quoted ones. All other text stays as it is.
+    """
     try:
-        record = parse_json((payload or b"").decode())
+        text = (payload or b"").decode()
+        record = parse_json(text)
     except ValueError:
         return payload
     if not isinstance(record, dict):
         return payload
-    known = {key: record[key] for key in MESSAGE_KEYS if key in record}
-    if any(isinstance(value, dict | list) for value in known.values()):
-        return payload
-    quoted = (key for key, value in known.items() if isinstance(value, str) and re.fullmatch(NUMBER, value))
-    return json.dumps(known | {key: float(known[key]) for key in quoted})
+    strings = {key: record[key] for key in MESSAGE_KEYS if isinstance(record.get(key), str)}
+    numbers = {key: float(value) for key, value in strings.items() if re.fullmatch(NUMBER, value)}
+    return f"{text.rstrip()[:-1]}, {json.dumps(numbers)[1:]}" if numbers else payload
+
+
+@dataclass(frozen=True)
+class LateScreening:
+    """The amount rule and the model, for messages that they could not read before a repair."""
+
+    sink: Topic
+    model: ModelSource
+    threshold: float = AMOUNT_THRESHOLD
+
+    def raise_alerts(self, mended: DataFrame) -> None:
+        """Publish the alerts that a mended ``payload`` raises, unless the topic holds them already.
+
+        An alert that the ``original`` payload raises as well is left to the live job, however far that lags behind.
+        """
+        spark = mended.sparkSession
+        forest, key = self.model.load(spark), [*alert_source(), header("detector").alias("detector")]
+
+        def alerts_of(payload: str) -> DataFrame:
+            messages = mended.select(*POSITION, "sent_at", F.col(payload).cast("string").alias("payload"))
+            return rule_and_model_alerts(messages, forest, self.threshold).select("*", *key)
+
+        due = materialize(alerts_of("payload").join(alerts_of("original").select(_ALERT), _ALERT, "left_anti"), "due")
+        self.sink.prepare(spark)
+        raised = self.sink.read(spark).select(key).join(broadcast_if_small(due.select(_ALERT)), _ALERT, "left_semi")
+        self.sink.publish(due.join(raised, _ALERT, "left_anti").select("payload", "headers"))
 
 
 def _archived(spark: SparkSession, lake: str, rejects: DataFrame) -> DataFrame:
@@ -62,23 +96,29 @@ def recover_rejects(
     repair: Repair,
     hours: Hours = ALL_HOURS,
     unlabelled_class: int | None = 0,
+    screening: LateScreening | None = None,
 ) -> dict[str, int]:
     """Move the rejects that ``repair`` turns into typed records to their hours of a Parquet lake; count them by hour.
 
     The repair gets a payload's bytes and returns the payload to try. The other rejects keep their bytes and their
-    reason. Rows are added first and the rejects removed last, and a message whose position the lake holds is not
-    added again, so the job can be stopped and rerun at any point.
+    reason. With a ``screening``, the recovered messages also raise the alerts that their faults had hidden.
+
+    Alerts go out first, then rows are added, and the rejects are removed last. Each step skips what is there
+    already, so the job can be stopped and rerun at any point.
     """
     for location, what in ((rejects, "reject table"), (lake, "lake")):
         recover(require(spark, location, what))
     stored = read_rejects(spark, rejects, hours)
     earlier = materialize(_archived(spark, lake, stored), "recovered-earlier")
-    retried = stored.join(earlier, _MESSAGE, "left_anti").withColumn("payload", repaired(F.col("payload"), repair))
+    retried = stored.join(earlier, _MESSAGE, "left_anti").withColumnRenamed("payload", "original")
+    retried = retried.withColumn("payload", repaired(F.col("original"), repair))
     mended = decode(retried, unlabelled_class=unlabelled_class).where("is_typed")
-    mended = materialize(mended.select(*POSITION, *TRANSACTION, "ingest_hour"), "recovered")
+    mended = materialize(mended.select(*_MESSAGE, *TRANSACTION, "sent_at", "original", "payload"), "recovered")
     recovered = earlier.union(mended.select(_MESSAGE))
     if counts := hour_sizes(recovered):
-        append_hours(mended, lake, Batch(uuid.uuid4().hex))
+        if screening:
+            screening.raise_alerts(mended)
+        append_hours(mended.select(*POSITION, *TRANSACTION, "ingest_hour"), lake, Batch(uuid.uuid4().hex))
         files = hour_files(spark, rejects, counts)
         touched = read_rejects(spark, rejects, hours).where(F.col("ingest_hour").isin(list(counts)))
         remaining = by_hour(touched.join(recovered, _MESSAGE, "left_anti"))

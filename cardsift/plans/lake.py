@@ -12,8 +12,9 @@ from cardsift.functions.records import decode
 from cardsift.functions.times import ingest_day
 from cardsift.jobs import lake as lake_jobs
 from cardsift.jobs.publish import republish_lake
-from cardsift.jobs.recovery import recover_rejects, unquote_numbers
+from cardsift.jobs.recovery import LateScreening, recover_rejects, unquote_numbers
 from cardsift.operators import lake_reports, quantiles
+from cardsift.operators.alerts import alert_source
 from cardsift.plans.dataset import Dataset, Workspace
 from cardsift.schema import POSITION, TRANSACTION
 from cardsift.sources.lake import Hours, read_lake
@@ -56,6 +57,20 @@ def rejected_messages_recovery_job(spark: SparkSession, data_dir: str) -> DataFr
     return messages.select(*POSITION, "status", "ingest_hour", *TRANSACTION)
 
 
+def recovered_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the archive's rejects, and count for each the alerts that its quoted numbers had hidden."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "late-alerts")
+    archive, screening = work.archive, LateScreening(work.alerts, data.served_model)
+    start_archive(spark, data.transactions, archive, work.settings).wait()
+    first_rejected = materialize(archive.rejects(spark).select(*POSITION), "first-rejected")
+    work.alerts.prepare(spark)
+    recover_rejects(spark, archive.rejects_location, archive.lake_location, unquote_numbers, screening=screening)
+    counts = {f"{detector}_alerts": F.count_if(header("detector") == detector) for detector in ("rule", "model")}
+    raised = work.alerts.read(spark).groupBy(alert_source()).agg(*(count.alias(name) for name, count in counts.items()))
+    recovered = archive.rows(spark).join(first_rejected, list(POSITION), "left_semi").select(*POSITION, "amount")
+    return recovered.join(raised, list(POSITION), "full").fillna(0, list(counts))
+
+
 def object_store_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the lake to a bucket, for which a folder stands in, and describe each hour of the copy."""
     copy = lake_jobs.copy_lake(spark, Dataset(spark, data_dir).lake, Workspace(spark, "copy").output)

@@ -7,11 +7,11 @@ from cardsift.plans.shared_sql import (
     IDENTITY_LIST,
     MESSAGE_NAMES,
     NUMBER_TEXT,
-    NUMBER_TEXT,
     SCORABLE,
     SCORED_LAKE,
     TRANSACTIONS,
     feature_values,
+    scores,
 )
 from cardsift.schema import COLUMN_OF_KEY, COMPONENTS, IDENTITY, NUMBER_KEYS
 from cardsift.sources.lake import ROWS_PER_FILE
@@ -45,8 +45,7 @@ FROM lake_rows lake LEFT JOIN labels ON {_SAME_TRANSACTION}
 
 _MENDED_NUMBERS = ", ".join(f"max(mended) FILTER (key = '{key}') AS {COLUMN_OF_KEY[key]}" for key in NUMBER_KEYS)
 
-RECOVERED_MESSAGES_SQL = f"""
-WITH {TRANSACTIONS},
+_RECOVERED = f"""{TRANSACTIONS},
 repairs AS (
     SELECT *, if(kind = 'string' AND regexp_full_match(content, '{NUMBER_TEXT}'), CAST(content AS DOUBLE), number)
         AS mended,
@@ -61,13 +60,28 @@ recovered AS (
         coalesce(max(whole) FILTER (key = 'Class'), 0) AS tx_class
     FROM repairs GROUP BY partition_no, offset_no, sent_at
     HAVING bool_and(if(key = 'Class', whole IS NOT NULL, mended IS NOT NULL OR kind = 'null'))
-)
+)"""
+
+RECOVERED_MESSAGES_SQL = f"""
+WITH {_RECOVERED}
 SELECT partition_no, offset_no, if(ingest_hour IS NULL, 'rejected', 'recovered') AS status,
     recovered.* EXCLUDE (partition_no, offset_no)
 FROM (SELECT partition_no, offset_no FROM messages WHERE NOT is_typed)
 LEFT JOIN recovered USING (partition_no, offset_no)
 """
 
+LATE_ALERTS_SQL = f"""
+WITH RECURSIVE {_RECOVERED},
+mended AS MATERIALIZED (
+    SELECT * FROM recovered JOIN (
+        SELECT partition_no, offset_no, row_key, {AMOUNT_RULE} AS met_rule, {SCORABLE} AS was_scored
+        FROM messages WHERE NOT is_typed) USING (partition_no, offset_no)
+), {scores("mended")}
+SELECT partition_no, offset_no, amount, CAST({AMOUNT_RULE} AND NOT met_rule AS BIGINT) AS rule_alerts,
+    CAST(coalesce(fraud_probability > 0.5, false) AND NOT was_scored AS BIGINT) AS model_alerts
+FROM served
+"""
+
 ARCHIVED_LINES_SQL = f"SELECT * EXCLUDE (partition_no, offset_no) FROM ({ARCHIVED_ROWS_SQL})"
 
 HOURLY_CELLS_SQL = f"""

@@ -94,6 +94,7 @@ def test_exports_positions_and_corrections(spark, tmp_path, run):
         "publish --csv @history.csv --sink @transactions --report @report",
         f"screen {places} --model @model --drain",
         f"backlog {places} --save-to @backlog",
+        "recover-and-screen --bucket @bucket --sink @alerts --model @model",
         "correct-labels --lake @bucket/raw/transactions --labels @bucket/raw/transactions",
     ]:
         assert run(line) == 0, line

@@ -85,6 +85,7 @@ PLANS = {
     evaluation.alert_reason_trend: evaluation_sql.ALERT_REASON_TREND_SQL,
     evaluation.feature_ablation: evaluation_sql.FEATURE_ABLATION_SQL,
     lake.rejected_messages_recovery_job: lake_sql.RECOVERED_MESSAGES_SQL,
+    lake.recovered_message_alerts: lake_sql.LATE_ALERTS_SQL,
     custom.scorer_failure_quarantine: custom_sql.QUARANTINE_VERDICTS_SQL,
     custom.quarantine_retry_job: custom_sql.RETRIED_FAILURES_SQL,
     custom.custom_map_stream: custom_sql.OUTLYING_COMPONENTS_SQL,

@@ -1,10 +1,13 @@
 """Recovering the archive's rejects, on made-up messages."""
 
+import json
+
 import pytest
 
-from cardsift.jobs.recovery import recover_rejects, unquote_numbers
+from cardsift.functions.headers import header
+from cardsift.jobs.recovery import LateScreening, recover_rejects, unquote_numbers
 from cardsift.streaming.archive import start_archive
-from tests.support import record, send, stop_at_move
+from tests.support import record, send, stop_at_move, stump
 
 NOON_HOUR, NEXT_HOUR = "2025-03-12--12", "2025-03-12--13"
 HOPELESS = [record(Amount="12,50").encode(), record(Class="3e10").encode(), b"\xff", None]
@@ -40,3 +43,24 @@ def test_a_repair_sees_every_reject_and_its_result_is_validated(spark, archive):
     recovered = recover_rejects(spark, archive.rejects_location, archive.lake_location, repair, unlabelled_class=None)
     assert recovered == {NOON_HOUR: 1} and archive.rejects(spark).count() == 6
     assert archive.rows(spark).where("tx_class IS NULL").select("offset_no").collect() == [(4,)]
+
+
+@pytest.mark.parametrize("stopped_in", ["alerts", "lake"])
+def test_hidden_alerts_are_raised_once_with_their_whole_payload(spark, work, monkeypatch, stopped_in):
+    hidden = [record(Amount="2500", till="web"), record(V1="7"), record(Amount="2500", V1=7)]
+    seen_live = [record(Amount=2500, V1=7, Class="1.0"), record(Amount=2500, V2="1")]
+    send(work.transactions, [*hidden, *seen_live, record(Amount="2500", V1="lots"), record(Amount="5")])
+    start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    work.model.save(spark, stump())
+
+    def recover():
+        places = work.archive.rejects_location, work.archive.lake_location
+        return recover_rejects(spark, *places, unquote_numbers, screening=LateScreening(work.alerts, work.model))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, 1, {"alerts": work.alerts.location, "lake": work.archive.lake_location}[stopped_in])
+        recover()
+    assert recover() == {NOON_HOUR: 6}
+    alerts = work.alerts.read(spark).select(header("source_offset", "bigint"), header("detector"), "payload").collect()
+    assert sorted(alert[:2] for alert in alerts) == [(0, "rule"), (1, "model"), (2, "model"), (2, "rule")]
+    assert json.loads(min(alerts).payload) == json.loads(record(Amount=2500, till="web"))
