@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.memory import release_freed_memory
 from cardsift.llm.texts import strings, utf8
 
 # How the published byte-level vocabularies cut a text into words.
@@ -32,6 +33,7 @@ SHARD_CHARS = 8_000_000
 _NO_MERGE = _WORD_END = MAX_TOKENS
 _MERGED_AWAY = -1
 _PAIRS_AT_ONCE = 1 << 18
+_TEXTS_AT_ONCE = 256
 
 
 class _Partners:
@@ -141,7 +143,7 @@ def _every_other(positions: np.ndarray, partners: np.ndarray) -> np.ndarray:
 
 def _replay(vocabulary: Vocabulary, symbols: np.ndarray, pair_ranks: np.ndarray) -> None:
     """Apply all merges to a row of words with a word end before and after each, whose pairs have these ranks."""
-    following, preceding = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+    following, preceding = (np.arange(step, len(symbols) + step, dtype=np.int32) for step in (1, -1))
     word_ends, table = np.flatnonzero(symbols == _WORD_END), np.full(_WORD_END + 1, _NO_MERGE, np.int32)
     index = _PairIndex(len(symbols))
     for start in range(0, len(symbols), _PAIRS_AT_ONCE):
@@ -149,8 +151,8 @@ def _replay(vocabulary: Vocabulary, symbols: np.ndarray, pair_ranks: np.ndarray)
         index.put(preceding[part] + 1, pair_ranks[part])
     for rank, waiting in index:
         places = _every_other(waiting, following[waiting])
-        partners, before = following[places], preceding[places]
-        after = following[partners]
+        partners, before = following[places].astype(np.intp), preceding[places].astype(np.intp)
+        after = following[partners].astype(np.intp)
         # A merge that directly follows another has that one's result as its left neighbour.
         adjacent = (after[:-1] == places[1:]).nonzero()[0]
         left_symbols, before[adjacent + 1] = symbols[before], places[adjacent]
@@ -199,27 +201,36 @@ def _encode_words(vocabulary: Vocabulary, words: pa.LargeBinaryArray) -> pa.List
     return pa.ListArray.from_arrays(offsets, symbols[symbols != _WORD_END])
 
 
-def _encode_shard(vocabulary: Vocabulary, texts: Iterator[str], shard_chars: int) -> pa.ListArray | None:
-    """The token ids of the next texts, up to the one that fills the shard; None at the end."""
+def _read_shard(vocabulary: Vocabulary, texts: Iterator[str], shard_chars: int) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of the next texts, up to the one that fills the shard, and each text as their numbers."""
     word_numbers: dict[str, int] = defaultdict(count().__next__)
     shard, room = [], shard_chars
     for text in texts:
         shard.append(np.fromiter(map(word_numbers.__getitem__, vocabulary.splitter.findall(text)), np.int32))
         if (room := room - len(text) - 64) <= 0:
             break
-    if not shard:
-        return None
-    words = pa.array(list(word_numbers), pa.large_binary())
-    word_numbers.clear()
-    encoded = _encode_words(vocabulary, words).take(np.concatenate(shard))
-    return pa.ListArray.from_arrays(encoded.offsets.take(np.cumsum([0, *map(len, shard)])), encoded.values)
+    return pa.array(list(word_numbers), pa.large_binary()), shard
+
+
+def _assembled(word_ids: pa.ListArray, shard: list[np.ndarray]) -> Iterator[pa.ListArray]:
+    """The token ids of a shard's texts, a few texts at a time. The shard is used up on the way."""
+    while some := shard[:_TEXTS_AT_ONCE]:
+        del shard[:_TEXTS_AT_ONCE]
+        encoded = word_ids.take(np.concatenate(some))
+        yield pa.ListArray.from_arrays(encoded.offsets.take(np.cumsum([0, *map(len, some)])), encoded.values)
 
 
 def encode_texts(vocabulary: Vocabulary, texts: Iterable[str], shard_chars: int) -> Iterator[pa.ListArray]:
-    """The token ids of each text, shard by shard."""
+    """The token ids of each text, in order and in small batches."""
     texts = iter(texts)
-    while (ids := _encode_shard(vocabulary, texts, shard_chars)) is not None:
-        yield ids
+    while True:
+        words, shard = _read_shard(vocabulary, texts, shard_chars)
+        release_freed_memory()
+        if not shard:
+            return
+        word_ids = _encode_words(vocabulary, words)
+        release_freed_memory()
+        yield from _assembled(word_ids, shard)
 
 
 def per_encoding(
@@ -235,9 +246,6 @@ def per_encoding(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = (text for batch in batches for text in strings(batch))
         yield from map(work, encode_texts(vocabulary, texts, shard_chars))
-        # The worker outlives the task, and would keep the memory of its largest shard.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
 
     return apply.asNondeterministic()(utf8(text))
 

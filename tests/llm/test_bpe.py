@@ -50,6 +50,12 @@ def test_any_text_in_any_shards(vocabulary, library, texts):
     assert encode(vocabulary, texts, shard_chars=300) == list(map(library.encode_ordinary, texts))
 
 
+def test_a_shard_of_many_texts_comes_in_order_and_in_several_batches(vocabulary, library):
+    texts = [f"text {number}" * (number % 3) for number in range(1000)]
+    batches = [batch.to_pylist() for batch in bpe.encode_texts(vocabulary, texts, bpe.SHARD_CHARS)]
+    assert len(batches) > 1 and sum(batches, []) == list(map(library.encode_ordinary, texts))
+
+
 def test_long_runs_and_special_names(vocabulary, library):
     texts = [
         "a" * 5001, " " * 3000 + "x", "ab" * 2000, "=" * 4097, "<|endoftext|>", "a\x1c\x1d b\x85\x85c", "", "9" * 999
