@@ -5,6 +5,8 @@ deep nesting. The few records with any of those are kept as tokens instead (see
 so that a value which a lookup does not name never changes what it finds.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,22 @@ _VARIANT_TYPE = """CASE left(schema_of_variant(node), 4) WHEN 'OBJE' THEN 'objec
     WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
 
 
+def _record_forms(wanted: str = "true") -> Column:
+    forms = struct_of({"record": "parsed", "record_tokens": f"if({wanted} AND parsed IS NULL, {RECORD_TOKENS}, NULL)"})
+    return as_columns(let({"parsed": f"if({wanted}, try_parse_json(payload), NULL)"}, forms))
+
+
 def open_records(messages: DataFrame) -> DataFrame:
     """The messages that are records, each with the ``record`` or ``record_tokens`` that a ``Field`` reads."""
-    forms = struct_of({"record": "parsed", "record_tokens": f"if(parsed IS NULL, {RECORD_TOKENS}, NULL)"})
     records = decode(messages, ["Amount"]).where("is_record").select(*messages.columns)
-    return records.select("*", as_columns(let({"parsed": "try_parse_json(payload)"}, forms)))
+    return records.select("*", _record_forms())
+
+
+def with_further_fields(decoded: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """Add the struct ``further`` of these ``Field`` values. Only typed records are parsed, and none for no fields."""
+    further = F.struct(*(value.alias(name) for name, value in fields.items())).alias("further")
+    opened = decoded.select("*", _record_forms("is_typed")) if fields else decoded
+    return opened.select(*decoded.columns, further)
 
 
 def _variant_step(step: str | int) -> str:

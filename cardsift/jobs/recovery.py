@@ -4,12 +4,14 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import broadcast_if_small, materialize
+from cardsift.functions.fields import with_further_fields
 from cardsift.functions.headers import header
 from cardsift.functions.records import decode
 from cardsift.operators.alerts import alert_source, rule_and_model_alerts
@@ -27,6 +29,7 @@ from cardsift.sources.lake import (
     read_lake,
     read_rejects,
     replace_hours,
+    require_addable,
 )
 from cardsift.sources.models import ModelSource
 from cardsift.sources.storage import require
@@ -97,11 +100,13 @@ def recover_rejects(
     hours: Hours = ALL_HOURS,
     unlabelled_class: int | None = 0,
     screening: LateScreening | None = None,
+    further: Mapping[str, Column] | None = None,
 ) -> dict[str, int]:
     """Move the rejects that ``repair`` turns into typed records to their hours of a Parquet lake; count them by hour.
 
     The repair gets a payload's bytes and returns the payload to try. The other rejects keep their bytes and their
     reason. With a ``screening``, the recovered messages also raise the alerts that their faults had hidden.
+    ``further`` names the ``Field`` values that the archive stores as further columns.
 
     Alerts go out first, then rows are added, and the rejects are removed last. Each step skips what is there
     already, so the job can be stopped and rerun at any point.
@@ -113,12 +118,16 @@ def recover_rejects(
     retried = stored.join(earlier, _MESSAGE, "left_anti").withColumnRenamed("payload", "original")
     retried = retried.withColumn("payload", repaired(F.col("original"), repair))
     mended = decode(retried, unlabelled_class=unlabelled_class).where("is_typed")
-    mended = materialize(mended.select(*_MESSAGE, *TRANSACTION, "sent_at", "original", "payload"), "recovered")
+    mended = with_further_fields(mended, further or {})
+    if further:
+        require_addable(spark, lake, mended.schema["further"].dataType)
+    row = F.struct(*POSITION, *TRANSACTION, "further.*", "ingest_hour").alias("row")
+    mended = materialize(mended.select(*_MESSAGE, row, "sent_at", "original", "payload"), "recovered")
     recovered = earlier.union(mended.select(_MESSAGE))
     if counts := hour_sizes(recovered):
         if screening:
             screening.raise_alerts(mended)
-        append_hours(mended.select(*POSITION, *TRANSACTION, "ingest_hour"), lake, Batch(uuid.uuid4().hex))
+        append_hours(mended.select("row.*"), lake, Batch(uuid.uuid4().hex))
         files = hour_files(spark, rejects, counts)
         touched = read_rejects(spark, rejects, hours).where(F.col("ingest_hour").isin(list(counts)))
         remaining = by_hour(touched.join(recovered, _MESSAGE, "left_anti"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import local_table, materialize, union_all
+from cardsift.functions.fields import Field
 from cardsift.functions.headers import header
 from cardsift.functions.numbers import finite_total, is_fraud_label, is_usable
 from cardsift.functions.records import decode
@@ -36,6 +37,20 @@ def unlabelled_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.archive.rows(spark).select(*POSITION, "ingest_hour", *TRANSACTION, usable)
 
 
+def archive_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic with three fields that only some senders add, as further columns of the lake."""
+    work, topic = Workspace(spark, "field-archive"), Dataset(spark, data_dir).transactions
+    further = {
+        "channel": Field("channel").text,
+        "device_os": Field("device", "os").text,
+        "device_amount": Field("device", "Amount").number,
+    }
+    start_archive(spark, topic, work.archive, work.settings, further=further).wait()
+    columns = "channel string, device_os string, device_amount double"
+    rows = read_lake(spark, work.archive.lake_location, further=columns)
+    return rows.select(*POSITION, "ingest_hour", *TRANSACTION, *further)
+
+
 def archive_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as CSV lines, and parse them back without loss."""
     work = Workspace(spark, "text-archive")

@@ -24,6 +24,23 @@ SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {IDEN
 FROM messages WHERE is_typed
 """
 
+ARCHIVED_FIELDS_SQL = f"""
+WITH {TRANSACTIONS},
+channels AS (SELECT partition_no, offset_no, content AS channel FROM fields WHERE key = 'channel' AND kind = 'string'),
+devices AS (
+    SELECT partition_no, offset_no,
+        last(if(part.type = 'VARCHAR', part.value ->> '$', NULL) ORDER BY part.id)
+            FILTER (part.key = 'os') AS device_os,
+        last(if(part.type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), part.value ->> '$', NULL)::DOUBLE ORDER BY part.id)
+            FILTER (part.key = 'Amount') AS any_amount
+    FROM (FROM fields WHERE key = 'device' AND kind = 'object'), json_each(content) part GROUP BY ALL
+)
+SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {IDENTITY_LIST}, tx_class,
+    channel, device_os, if(isnan(any_amount), NULL, any_amount) AS device_amount
+FROM messages LEFT JOIN channels USING (partition_no, offset_no) LEFT JOIN devices USING (partition_no, offset_no)
+WHERE is_typed
+"""
+
 UNLABELLED_ARCHIVE_SQL = f"""
 WITH {TRANSACTIONS}
 SELECT partition_no, offset_no, strftime(sent_at, {_HOUR}) AS ingest_hour, {IDENTITY_LIST},

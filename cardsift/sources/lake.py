@@ -10,12 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from cardsift.frames import collect_small, concurrently, local_table
+from cardsift.frames import collect_small, local_table
 from cardsift.schema import POSITION_SCHEMA, TRANSACTION, TRANSACTION_SCHEMA
 from cardsift.sources.folders import FILE_PREFIX, append_once, data_files
 from cardsift.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
+from cardsift.sources.schemas import common_type, stored_schema
 from cardsift.sources.storage import Path, require
 from cardsift.sources.tables import Batch, replace_partitions
 
@@ -34,13 +35,6 @@ MAX_ROWS_PER_FILE = {"parquet": 3_000_000, "csv": 1_300_000}
 # About 250 MB, which leaves room for an uneven deal below that limit.
 ROWS_PER_FILE = 1_000_000
 CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
-# The types as which Spark reads a stored type without changing any value.
-_WIDER_TYPES = {
-    "tinyint": ("smallint", "int", "bigint", "double"),
-    "smallint": ("int", "bigint", "double"),
-    "int": ("bigint", "double"),
-    "float": ("double",),
-}
 
 
 @dataclass(frozen=True)
@@ -72,14 +66,19 @@ class Hours:
 ALL_HOURS = Hours()
 
 
-def _scan(reader: DataFrameReader, root: Path, hours: Hours) -> DataFrame:
-    """The rows of these hours. Of a lake, no other hour's files are even listed."""
-    folders = [] if hours == ALL_HOURS else root.glob("ingest_hour=*")
+def _hour_folders(root: Path, hours: Hours) -> list[Path]:
+    folders = root.glob("ingest_hour=*")
     # Where no hour is wanted, any one serves to give the columns.
     wanted = [folder for folder in folders if hours.covers(folder.partition("=")[2])] or folders[:1]
+    return [root / folder for folder in wanted]
+
+
+def _scan(reader: DataFrameReader, root: Path, hours: Hours) -> DataFrame:
+    """The rows of these hours. Of a lake, no other hour's files are even listed."""
+    wanted = [] if hours == ALL_HOURS else _hour_folders(root, hours)
     if wanted:
         reader = reader.option("basePath", root.location)
-    return hours.select(reader.parquet(*[(root / folder).location for folder in wanted] or [root.location]))
+    return hours.select(reader.parquet(*(folder.location for folder in wanted or [root])))
 
 
 def read_lake(
@@ -98,8 +97,8 @@ def read_lake(
 def read_whole_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS) -> DataFrame:
     """Every column that any file of these hours stores; it is null in the rows of the other files.
 
-    That takes a pass over the files' footers. A column whose type has grown from one hour to another, such as from
-    ``int`` to ``bigint``, is read with the wider type. Types that no widening reconciles are an error.
+    That takes a pass over the files' footers. A column or nested field whose type has grown from one file to another,
+    as from ``int`` to ``bigint``, is read with the wider type. Types that no widening reconciles are an error.
     """
     root = require(spark, location, "lake")
     try:
@@ -107,26 +106,17 @@ def read_whole_lake(spark: SparkSession, location: str, hours: Hours = ALL_HOURS
     except (AnalysisException, Py4JJavaError) as error:
         if "UNABLE_TO_INFER_SCHEMA" in str(error):
             return read_lake(spark, location, hours)
-        if "CANNOT_MERGE" in str(error) and root.glob("ingest_hour=*"):
-            return _scan(spark.read.schema(_widest_schema(spark, root, hours)), root, hours)
-        raise
-
-
-def _widest_schema(spark: SparkSession, root: Path, hours: Hours) -> StructType:
-    def stored_in(folder: str) -> StructType:
-        return spark.read.option("mergeSchema", "true").parquet((root / folder).location).schema
-
-    folders = [folder for folder in root.glob("ingest_hour=*") if hours.covers(folder.partition("=")[2])]
-    widest: dict[str, StructField] = {}
-    for folder, schema in zip(folders, concurrently(spark, stored_in, folders)):
-        for field in schema:
-            known = widest.setdefault(field.name.lower(), field)
-            old, new = known.dataType.simpleString(), field.dataType.simpleString()
-            if new in _WIDER_TYPES.get(old, ()):
-                widest[field.name.lower()] = field
-            elif old not in (new, *_WIDER_TYPES.get(new, ())):
-                raise ValueError(f"{field.name} is {new} in {root.location}/{folder}, but {old} in an earlier hour")
-    return StructType(list(widest.values())).add("ingest_hour", "string")
+        if "CANNOT_MERGE" not in str(error) or not (folders := _hour_folders(root, hours)):
+            raise
+    return _scan(spark.read.schema(stored_schema(spark, folders).add("ingest_hour", "string")), root, hours)
+
+
+def require_addable(spark: SparkSession, location: str, columns: StructType) -> None:
+    """Refuse further columns whose names the lake's jobs use, or that could not be read beside the stored ones."""
+    names = [name.lower() for name in (*StructType.fromDDL(LAKE_SCHEMA).names, "copy_count", *columns.names)]
+    if taken := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"a lake has its own use for the column names {', '.join(taken)}")
+    common_type(read_whole_lake(spark, location).schema, columns, f"the new rows of {location}")
 
 
 def file_name(rows: DataFrame) -> Column:

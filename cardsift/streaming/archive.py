@@ -1,12 +1,14 @@
 """The job that archives the transactions topic to an hourly lake."""
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.frames import cached, concurrently
+from cardsift.functions.fields import with_further_fields
 from cardsift.functions.records import decode
 from cardsift.functions.times import hour_name
 from cardsift.operators.messages import archive_rejects
@@ -56,6 +58,7 @@ def start_archive(
     echo: bool = False,
     group: ReaderGroup | None = None,
     progress: ProgressLog | None = None,
+    further: Mapping[str, Column] | None = None,
 ) -> Job:
     """Store every typed record in the folder of its hour, and every other message as a reject.
 
@@ -65,24 +68,32 @@ def start_archive(
     ``unlabelled_class=None`` to store null instead, which keeps it out of training. ``echo`` prints every
     message, ``group`` records the job's positions and ``progress`` logs its batches. Spark's own progress
     reports count the messages under ``archive``.
+
+    ``further`` names ``Field`` values to store as further columns of a Parquet lake. They may differ from one start
+    to the next, and earlier rows then read as null. A type that contradicts the lake fails the job at its start.
     """
+    if further and archive.file_format != "parquet":
+        raise ValueError("only a Parquet lake can store further columns")
     for location in (archive.lake_location, archive.rejects_location):
         Path(spark, location).make_folder()
     is_typed, position = F.col("is_typed"), POSITION if archive.file_format == "parquet" else ()
+    decoded = with_further_fields(decode(source.stream(spark), unlabelled_class=unlabelled_class), further or {})
+    if further:
+        lake.require_addable(spark, archive.lake_location, decoded.schema["further"].dataType)
+    verdict = "is_typed", "is_record", "mistyped"
     decoded = (
-        decode(source.stream(spark), unlabelled_class=unlabelled_class)
-        .observe("archive", F.count("*").alias("messages"), F.count_if(is_typed).alias("archived"))
+        decoded.observe("archive", F.count("*").alias("messages"), F.count_if(is_typed).alias("archived"))
         .withColumns(
             {"ingest_hour": hour_name("sent_at"), "payload": F.when(~is_typed | F.lit(echo), F.col("payload"))}
         )
-        .select(*POSITION, "sent_at", "ingest_hour", *TRANSACTION, "is_typed", "is_record", "mistyped", "payload")
+        .select(*POSITION, "sent_at", "ingest_hour", *TRANSACTION, "further", *verdict, "payload")
     )
     run = progress and progress.start_run(spark)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         began = time.monotonic()
         with cached(rows):
-            transactions = rows.where(is_typed).select(*position, *TRANSACTION, "ingest_hour")
+            transactions = rows.where(is_typed).select(*position, *TRANSACTION, "further.*", "ingest_hour")
             writes = [
                 (transactions, archive.lake_location, batch, archive.file_format),
                 (archive_rejects(rows, "ingest_hour"), archive.rejects_location, batch),

@@ -57,6 +57,7 @@ PLANS = {
     evaluation.model_export_job: evaluation_sql.EXPORTED_SCORES_SQL,
     lake.archive_text_job: lake_sql.ARCHIVED_LINES_SQL,
     lake.object_store_copy: lake_sql.HOURLY_CELLS_SQL,
+    lake.archive_fields_job: lake_sql.ARCHIVED_FIELDS_SQL,
     lake.lake_text_migration: lake_sql.MIGRATED_ROWS_SQL,
     lake.lake_compaction: lake_sql.COMPACTED_HOURS_SQL,
     lake.lake_deduplicate: lake_sql.DEDUPLICATED_ROWS_SQL,
