@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from cardsift.frames import cached, local_table
 from cardsift.functions.lines import parse_csv_lines
-from cardsift.functions.numbers import is_fraud_label, is_usable
+from cardsift.functions.numbers import is_usable
 from cardsift.operators.evaluation import as_tallies
-from cardsift.operators.experiments import archived_days, measure
+from cardsift.operators.experiments import archived_days, measure, measure_classifiers
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
-from cardsift.operators.pipelines import Stage, as_examples, forest_pipeline, logistic_pipeline
+from cardsift.operators.pipelines import Classifier, Stage, as_examples, fit_flat, forest_pipeline, logistic_pipeline
 from cardsift.operators.sampling import Draw
 from cardsift.operators.training import FULL, SAMPLED, Fit, Recipe, fit_forest, in_fixed_order
 from cardsift.operators.transactions import merge_examples, training_examples
@@ -26,7 +26,7 @@ from cardsift.schema import FEATURES, TRANSACTION_SCHEMA
 from cardsift.sources.history import open_history
 from cardsift.sources.lake import ALL_HOURS, Hours, read_lake
 from cardsift.sources.models import SavedModel
-from cardsift.sources.pipelines import save_pipeline
+from cardsift.sources.pipelines import load_fitted, save_pipeline
 from cardsift.sources.storage import require
 from cardsift.sources.tables import merge_partitions, read_table, replace_partitions
 
@@ -98,17 +98,22 @@ class PipelineTraining:
     unusable_rows: int
 
 
-def _fit_and_save(spark: SparkSession, table: str, location: str, build: Callable[[int], Pipeline]) -> PipelineTraining:
-    rows = read_lake(spark, table)
-    counts = F.count_if(is_usable()), F.count_if(is_usable() & is_fraud_label()), F.count("*")
-    usable, frauds, total = rows.agg(*counts).first()
+def _fit_pipeline(rows: DataFrame, build: Callable[[int], Pipeline]) -> PipelineTraining:
+    usable, total = rows.agg(F.count_if(is_usable()), F.count("*")).first()
     if not usable:
-        raise ValueError(f"none of the {total} rows is usable; {location} is left as it was")
+        raise ValueError(f"none of the {total} rows is usable; the saved model is left as it was")
     with cached(in_fixed_order(usable_rows(rows).select(*FEATURES, "tx_class"), usable)) as ordered:
-        model = build(usable).fit(as_examples(ordered))
-    save_pipeline(spark, model, location)
-    log.info("saved a pipeline of %d rows (%d frauds); %d were not usable", usable, frauds, total - usable)
-    return PipelineTraining(model, usable, frauds, total - usable)
+        examples = as_examples(ordered)
+        model = fit_flat(build(usable), examples)
+        learned, frauds = model.transform(examples).agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    return PipelineTraining(model, learned, frauds, total - learned)
+
+
+def _fit_and_save(rows: DataFrame, location: str, build: Callable[[int], Pipeline]) -> PipelineTraining:
+    fit = _fit_pipeline(rows, build)
+    save_pipeline(rows.sparkSession, fit.model, location)
+    log.info("saved a pipeline of %d rows (%d frauds); %d were not usable", fit.rows, fit.frauds, fit.unusable_rows)
+    return fit
 
 
 def train_pipeline(
@@ -118,20 +123,22 @@ def train_pipeline(
     stages: Sequence[Stage],
     features: Sequence[str] | None = None,
     recipe: Recipe = FULL,
+    hours: Hours = ALL_HOURS,
 ) -> PipelineTraining:
     """Fit the caller's stages, learning or fixed, with scaler and forest as one pipeline, and save it.
 
-    ``table`` is a lake or any Parquet table of typed transactions, of which every usable row counts. The forest
-    learns from the usual features and what the stages add, unless ``features`` names the columns.
+    ``table`` is a lake or any Parquet table of typed transactions, of which every usable row in ``hours`` counts.
+    The forest learns from the usual features and the numbers, flags and vectors that the stages add, unless
+    ``features`` names the columns. A row for which they give null or no finite number is counted as not usable.
     """
     if recipe.balanced or recipe.max_rows:
         raise ValueError("a pipeline learns from all rows, with equal weights")
-    return _fit_and_save(spark, table, location, lambda _: forest_pipeline(stages, recipe, features))
+    return _fit_and_save(read_lake(spark, table, hours), location, lambda _: forest_pipeline(stages, recipe, features))
 
 
 def train_baseline(spark: SparkSession, table: str, location: str) -> PipelineTraining:
     """Fit z-scores and a logistic regression on a table's usable rows, and save them as one pipeline."""
-    return _fit_and_save(spark, table, location, logistic_pipeline)
+    return _fit_and_save(read_lake(spark, table), location, logistic_pipeline)
 
 
 @dataclass(frozen=True)
@@ -179,6 +186,32 @@ def retrain_and_promote(lake_rows: DataFrame, served: SavedModel, recipe: Recipe
     return promotion
 
 
+def promote_pipeline(lake_rows: DataFrame, location: str, stages: Sequence[Stage]) -> Promotion | None:
+    """As ``retrain_and_promote``, for a challenger with the caller's stages and a served model of any kind.
+
+    No stage learns from the last day. A challenger whose days lack a class is not fitted, and cannot win.
+    """
+    spark, usable = lake_rows.sparkSession, lake_rows.where(is_usable())
+    models = [load_fitted(spark, location)]
+    days = archived_days(usable)
+    if not days:
+        return None
+    is_earlier = F.col("ingest_hour") < days[-1]
+    training_rows, classes = usable.where(is_earlier).agg(F.count("*"), F.count_distinct("tx_class")).first()
+    if classes == 2:
+        training = _fit_pipeline(usable.where(is_earlier), lambda _: forest_pipeline(stages, FULL))
+        models, training_rows = [*models, training.model], training.rows
+    old, *new = measure_classifiers(usable.where(~is_earlier), [Classifier.of(spark, model) for model in models])
+    quality = new[0].average_precision if new else None
+    promoted = quality is not None and quality > old.average_precision
+    if promoted:
+        save_pipeline(spark, models[-1], location)
+    test = old.row_count, old.fraud_count
+    promotion = Promotion(days[-1], training_rows, *test, old.average_precision, quality, promoted)
+    log.info("%s", promotion)
+    return promotion
+
+
 def create_training_table(history: DataFrame, location: str) -> None:
     """Start a table with one labelled row per transaction, from the typed history."""
     examples = merge_examples(training_examples(history, "history"))

@@ -1,20 +1,22 @@
 """Experiments that fit several forests and measure them on rows that they never saw."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsift.frames import collect_small, concurrently, local_table
+from cardsift.frames import collect_small, concurrently, local_table, materialize, union_all
 from cardsift.functions.numbers import is_fraud_label, is_scorable, is_usable
 from cardsift.functions.times import ingest_day
 from cardsift.operators.alerts import meets_amount_rule
 from cardsift.operators.evaluation import as_tallies, ranking_quality
 from cardsift.operators.forest import Forest
+from cardsift.operators.pipelines import Classifier
 from cardsift.operators.sampling import stratified_sample
 from cardsift.operators.scoring import (
     fraud_probability,
@@ -38,6 +40,29 @@ def measure(tallies: DataFrame, forests: Sequence[Forest]) -> list[Row]:
     return [results.get(forest.name, _UNTESTED) for forest in numbered]
 
 
+def measure_classifiers(usable: DataFrame, classifiers: Sequence[Classifier]) -> list[Row]:
+    """The ranking quality of models of any kind on the same rows. One without probabilities ranks by its prediction.
+
+    A row that a model skips ranks below all others, so no model gains by leaving out the hard ones.
+    """
+    last = F.lit(-math.inf)
+
+    def tally(score: Column, sign: int) -> Column:
+        frauds = (sign * F.col("tx_class")).alias("frauds")
+        return F.struct(score.alias("fraud_probability"), F.lit(sign).alias("rows"), frauds)
+
+    def tallies(model_no: int) -> DataFrame:
+        # Every row is counted last, and each scored one is moved from there to its score. That needs no join.
+        moves = F.array(tally(last, -1), tally(F.coalesce("fraud_probability", "prediction"), 1))
+        moved = classifiers[model_no].score(usable.select(*FEATURES, "tx_class")).select(F.inline(moves))
+        return usable.select(F.inline(F.array(tally(last, 1)))).union(moved).withColumn("model_no", F.lit(model_no))
+
+    counts = union_all(map(tallies, range(len(classifiers)))).groupBy("model_no", "fraud_probability")
+    counts = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("rows", "frauds"))), "tallies")
+    results = {row.model_no: row for row in ranking_quality(counts.where("rows > 0"), ["model_no"]).collect()}
+    return [results.get(model_no, _UNTESTED) for model_no in range(len(classifiers))]
+
+
 def cross_validate(rows: DataFrame, *keep: str, folds: int = 5, recipe: Recipe = FULL) -> DataFrame:
     """Score each usable row with a scaler and forest fitted on the other folds.
 

@@ -11,13 +11,26 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    ElementwiseProduct,
+    RFormulaModel,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexerModel,
+    VectorAssembler,
+    VectorIndexerModel,
+    VectorSizeHint,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from cardsift.frames import local_table
-from cardsift.functions.numbers import is_scorable
+from cardsift.functions.columns import quoted
+from cardsift.functions.numbers import finite_sql, is_scorable
 from cardsift.operators.forest import BrokenModel
 from cardsift.operators.training import BINARY_LABEL, TRANSACTION_FEATURES, Recipe, random_forest
 from cardsift.schema import FEATURE_KEYS, FEATURES, IDENTITY, IDENTITY_SCHEMA
@@ -25,6 +38,10 @@ from cardsift.schema import FEATURE_KEYS, FEATURES, IDENTITY, IDENTITY_SCHEMA
 Stage = Estimator | Transformer
 
 _BY_KEY = [f"{column} AS {key}" for key, column in TRANSACTION_FEATURES.items()]
+# The stages that can be told to skip a row on which they would fail.
+_CAN_SKIP = (Bucketizer, StringIndexerModel, VectorAssembler, VectorIndexerModel, VectorSizeHint)
+# Class 1 as an indexer spells it, by the type of the label.
+_FRAUD_LABELS = ("1", "1.0", "true")
 
 
 def as_examples(usable_rows: DataFrame) -> DataFrame:
@@ -33,7 +50,8 @@ def as_examples(usable_rows: DataFrame) -> DataFrame:
 
 
 def _leaves(stage: Stage) -> Iterator[Stage]:
-    """A stage, or the stages within a pipeline at any depth."""
+    """A stage, or the stages within a pipeline at any depth. Of a tuned model, the best one counts."""
+    stage = getattr(stage, "bestModel", stage)
     if isinstance(stage, Pipeline | PipelineModel):
         for inner in stage.getStages() if isinstance(stage, Pipeline) else stage.stages:
             yield from _leaves(inner)
@@ -48,27 +66,84 @@ def _named_columns(stage: Stage, param: str) -> list[str]:
 
 
 def _input_vector(model: Transformer) -> str | None:
-    """The single column that a model's first stage reads, unless that is one of the features."""
+    """The single column that a model's first stage reads, unless that is one of the features or it has a formula."""
     first = next(_leaves(model), model)
+    if isinstance(first, RFormulaModel):
+        return None
     wanted = _named_columns(first, "featuresCol") or _named_columns(first, "inputCol")
     return wanted[0] if len(wanted) == 1 and wanted[0].lower() not in FEATURES else None
 
 
-def added_features(stages: Sequence[Stage]) -> list[str]:
-    """The columns that these stages declare as output, but for those that a later one takes as input."""
-    added: list[str] = []
+def _skipping(stage: Transformer) -> Transformer:
+    fails = isinstance(stage, _CAN_SKIP) and stage.getHandleInvalid() == "error"
+    return stage.copy({stage.handleInvalid: "skip"}) if fails else stage
+
+
+def _fraud_index(model: Transformer, label: str, examples: DataFrame) -> int:
+    """The number that a model gives to class 1. One that indexes its label numbers the classes by frequency."""
+    classes: Sequence[str] = ()
+    for stage in _leaves(model):
+        if isinstance(stage, StringIndexerModel):
+            classes = dict(zip(_named_columns(stage, "outputCol"), stage.labelsArray)).get(label, classes)
+        elif isinstance(stage, RFormulaModel) and stage.getForceIndexLabel():
+            labelled = examples.withColumn(stage.getFormula().partition("~")[0].strip(), F.lit(1))
+            classes = model.transform(labelled).schema[label].metadata["ml_attr"]["vals"]
+    return next((index for index, name in enumerate(classes) if name in _FRAUD_LABELS), 1)
+
+
+def added_features(stages: Sequence[Stage], found: Sequence[str] = ()) -> list[str]:
+    """The columns that these stages declare or are ``found`` to add, but for those that a later one takes as input."""
+    added = list(found)
     for stage in (leaf for stage in stages for leaf in _leaves(stage)):
-        consumed = _named_columns(stage, "inputCol")
-        added = [name for name in added if name not in consumed] + _named_columns(stage, "outputCol")
+        made = _named_columns(stage, "outputCol")
+        gone = _named_columns(stage, "inputCol") + _named_columns(stage, "featuresCol") + made
+        added = [name for name in added if name not in gone] + made
     return added
 
 
+class _Assembly(Estimator):
+    """Sees which numbers, flags and vectors the stages before it really give, and assembles them by MLlib's stages.
+
+    A row is left out if one of them is null, or a number is not finite: it would fail the fit or spoil the scaler.
+    """
+
+    def __init__(self, earlier: Sequence[Stage], features: Sequence[str] | None, output: str):
+        super().__init__()
+        self._earlier, self._features, self._output = earlier, features, output
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        found = [
+            field.name
+            for field in dataset.drop(*FEATURE_KEYS, "label").schema
+            if isinstance(field.dataType, NumericType | BooleanType | VectorUDT)
+        ]
+        names = [*FEATURE_KEYS, *added_features(self._earlier, found)] if self._features is None else self._features
+        columns = [name if name.isidentifier() else quoted(name) for name in dict.fromkeys(names)]
+        fields = zip(columns, dataset.select(columns).schema)
+        vectors = [column for column, field in fields if isinstance(field.dataType, VectorUDT)]
+        complete = " AND ".join(
+            f"{column} IS NOT NULL" if column in vectors else finite_sql(f"CAST({column} AS DOUBLE)")
+            for column in columns
+        )
+        assembler = VectorAssembler(inputCols=columns, outputCol=self._output)
+        if not self._earlier:
+            return PipelineModel([assembler])
+        if (first := dataset.where(complete).select(vectors).first()) is None:
+            raise ValueError("the stages leave no row with finite features")
+        # On a stream, the assembler cannot look at a row to learn a vector's size.
+        sizes = [VectorSizeHint(inputCol=column, size=vector.size) for column, vector in zip(vectors, first)]
+        return PipelineModel([SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"), *sizes, assembler])
+
+
 def forest_pipeline(stages: Sequence[Stage], recipe: Recipe, features: Sequence[str] | None = None) -> Pipeline:
     """The caller's stages, then scaler and forest on ``features``: by default the usual and the ``added_features``."""
-    names = [*FEATURE_KEYS, *added_features(stages)] if features is None else list(features)
-    assembler = VectorAssembler(inputCols=names, outputCol="unscaled_features")
     scaler = StandardScaler(inputCol="unscaled_features", outputCol="features", withMean=recipe.centred)
-    return Pipeline(stages=[*stages, assembler, scaler, random_forest(recipe)])
+    return Pipeline(stages=[*stages, _Assembly(stages, features, scaler.getInputCol()), scaler, random_forest(recipe)])
+
+
+def fit_flat(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
+    """Fit a pipeline to one without inner pipelines, since PySpark saves those in a form that only it can load."""
+    return PipelineModel(list(_leaves(pipeline.fit(examples))))
 
 
 def logistic_pipeline(row_count: int, penalty: float = 0.005) -> Pipeline:
@@ -91,19 +166,24 @@ class Classifier:
     model: Transformer
     prediction_column: str
     probability_column: str
+    fraud_index: int = 1
 
     @classmethod
     def of(cls, spark: SparkSession, model: Transformer) -> "Classifier":
         """Find out how to apply a model, and try it. One that starts from a vector gets that of the 29 features."""
-        model = getattr(model, "bestModel", model)
-        names = {"predictionCol": "prediction", "probabilityCol": "probability"}
+        names = {"predictionCol": "prediction", "probabilityCol": "probability", "labelCol": "label"}
         for stage in _leaves(model):
             names |= {param: name for param in names for name in _named_columns(stage, param)}
-        if vector := _input_vector(model):
-            model = PipelineModel([VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol=vector), model])
-        classifier = cls(model, *names.values())
+        # A stage that only prepares the label has no input at scoring.
+        label = names["labelCol"]
+        stages = [_skipping(stage) for stage in _leaves(model) if _named_columns(stage, "outputCol") != [label]]
+        if vector := _input_vector(PipelineModel(stages)):
+            stages.insert(0, VectorAssembler(inputCols=list(FEATURE_KEYS), outputCol=vector))
+        probe = local_table(spark, [[1.0] * len(IDENTITY)], IDENTITY_SCHEMA)
         try:
-            classifier.score(local_table(spark, [[1.0] * len(IDENTITY)], IDENTITY_SCHEMA)).first()
+            fraud_index = _fraud_index(model, label, probe.selectExpr(*_BY_KEY))
+            classifier = cls(PipelineModel(stages), names["predictionCol"], names["probabilityCol"], fraud_index)
+            classifier.score(probe).first()
         except (Py4JError, PySparkException) as error:
             raise BrokenModel(f"the model cannot score a transaction: {error}") from error
         return classifier
@@ -111,6 +191,7 @@ class Classifier:
     def score(self, rows: DataFrame, *also: str) -> DataFrame:
         """The scorable rows of a table or stream, with ``prediction`` and ``fraud_probability``, or null for none.
 
+        A row is also skipped where an assembler or indexer cannot take it, as for a null that another stage has made.
         ``also`` names further columns of the model's to keep. MLlib's own stages run in the JVM, without a shuffle.
         """
         examples = rows.where(is_scorable()).selectExpr(*_BY_KEY, "struct(*) AS scored_row")
@@ -118,8 +199,11 @@ class Classifier:
         probability = F.lit(None).cast("double")
         if self.probability_column in scored.columns:
             # A model that has only seen class 0 has no second entry.
-            probability = F.coalesce(F.get(vector_to_array(scored[self.probability_column]), 1), F.lit(0.0))
+            chances = vector_to_array(scored[self.probability_column])
+            probability = F.coalesce(F.get(chances, self.fraud_index), F.lit(0.0))
         prediction = scored[self.prediction_column].cast("double")
+        if self.fraud_index != 1:
+            prediction = (prediction == self.fraud_index).cast("double")
         verdict = F.struct(prediction.alias("prediction"), probability.alias("fraud_probability"), *also)
         # No filter is pushed below a generator, where it would run the model again.
         return scored.select("scored_row.*", F.inline(F.array(verdict)))

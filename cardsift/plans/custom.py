@@ -13,7 +13,7 @@ from cardsift.functions.fields import Field
 from cardsift.functions.headers import header
 from cardsift.functions.numbers import is_usable
 from cardsift.functions.records import decode
-from cardsift.jobs.train import train_baseline, train_pipeline
+from cardsift.jobs.train import promote_pipeline, promotion_table, train_baseline, train_pipeline
 from cardsift.operators.alerts import alert_source
 from cardsift.operators.pipelines import Classifier
 from cardsift.operators.quarantine import GuardedScorer
@@ -87,6 +87,14 @@ def train_custom_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pipeline_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a served regression by a pipeline with a learned stage, if that does better on the lake's last day."""
+    data, location = Dataset(spark, data_dir), Workspace(spark, "pipeline-promotion").output
+    train_baseline(spark, data.confirmed_labels, location)
+    promotion = promote_pipeline(data.lake_rows(), location, [Oddness()])
+    return promotion_table(spark, [promotion] if promotion else [])
+
+
 def _scored_messages(spark: SparkSession, work: Workspace, tables: custom.Quarantine) -> DataFrame:
     alerts = work.alerts.read(spark).select(*alert_source(), F.lit("alert").alias("status"), header("score", "double"))
     return union_all([alerts, tables.cleared(spark).read()])
