@@ -86,6 +86,7 @@ OPTIONS = {
     "logs": dict(required=True, help="the folder that the jobs were given for this log"),
     "period": dict(default="1 hour", help="the period to sum over (%(default)s)"),
     "field": dict(type=_field, action="append", required=True, metavar="NAME=TYPE:PATH", help="as os=text:device/os"),
+    "keep": dict(type=_field, action="append", default=[], metavar="NAME=TYPE:PATH", help="a field to store too"),
     "stage": dict(_OWN_CODE, action="append", default=[], help="what makes a pipeline stage; may be repeated"),
     "scorer": dict(_OWN_CODE, required=True, help="a function from features and a resource to scores"),
     "function": dict(_OWN_CODE, required=True, help="a function from a record to any number of rows"),
@@ -228,10 +229,11 @@ def _pipeline_alerts(spark, source, sink, pipeline, scores, settings):
 
 
 @command
-def _archive(spark, source, bucket, file_format, keep_unlabelled, echo, positions, progress_log, settings):
+def _archive(spark, source, bucket, file_format, keep_unlabelled, keep, echo, positions, progress_log, settings):
     """Archive a topic to an hourly lake."""
     archive, records = Archive(bucket, file_format), _records("archive", positions, progress_log)
-    return start_archive(spark, source, archive, settings, None if keep_unlabelled else 0, echo, **records)
+    unlabelled_class = None if keep_unlabelled else 0
+    return start_archive(spark, source, archive, settings, unlabelled_class, echo, further=dict(keep), **records)
 
 
 @command
@@ -339,9 +341,15 @@ def _promote(spark, lake, model, max_rows, hours):
 
 
 @command
-def _train_pipeline(spark, lake, pipeline, stage):
+def _train_pipeline(spark, lake, pipeline, stage, hours):
     """Train your own stages with scaler and forest on a lake or typed table, and save them as one pipeline."""
-    train.train_pipeline(spark, lake, pipeline, [make() for make in stage])
+    train.train_pipeline(spark, lake, pipeline, [make() for make in stage], hours=hours)
+
+
+@command
+def _promote_pipeline(spark, lake, pipeline, stage, hours):
+    """Train your own stages with scaler and forest on the lake, and save them only if they beat the saved model."""
+    train.promote_pipeline(read_lake(spark, lake, hours), pipeline, [make() for make in stage])
 
 
 @command
@@ -399,19 +407,21 @@ def _correct_labels(spark, lake, labels, hours):
 
 
 @command
-def _recover_rejects(spark, bucket, repair, keep_unlabelled, hours):
+def _recover_rejects(spark, bucket, repair, keep_unlabelled, keep, hours):
     """Pass the archive's rejects through a repair, and move those that now fit to the lake."""
     archive, unlabelled_class = Archive(bucket), None if keep_unlabelled else 0
-    recovery.recover_rejects(spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class)
+    recovery.recover_rejects(
+        spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class, further=dict(keep)
+    )
 
 
 @command
-def _recover_and_screen(spark, bucket, sink, model, threshold, repair, keep_unlabelled, hours):
+def _recover_and_screen(spark, bucket, sink, model, threshold, repair, keep_unlabelled, keep, hours):
     """Recover the archive's rejects, and raise the rule and model alerts that their faults had hidden."""
     archive, unlabelled_class = Archive(bucket), None if keep_unlabelled else 0
     detectors = recovery.LateScreening(sink, model, threshold)
     recovery.recover_rejects(
-        spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class, detectors
+        spark, archive.rejects_location, archive.lake_location, repair, hours, unlabelled_class, detectors, dict(keep)
     )
 
 
