@@ -3,11 +3,12 @@
 ``BlockMatrix.multiply`` shares out the blocks of its *result*, and a task holds all the blocks that it multiplies.
 Left alone, that would send a whole tall matrix through one task for its scatter, and through a few for a
 projection. So the scatter splits its inner dimension, and the projection lays the blocks out as a square grid.
+It also lists the places of all blocks on the driver, so a matrix is multiplied in slabs of a bounded number of them.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -20,10 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsift.frames import cached, collect_small, local_table, materialize
+from cardsift.frames import cached, collect_small, local_table, materialize, union_all
 from cardsift.llm.vectors import matrix
+from cardsift.session import scratch_folder
 
 ROWS_PER_BLOCK = 4096
+BLOCKS_PER_SLAB = 65_536
+# Three numbers are collected for each: enough for 250 TB in splits of the default size.
+_MAX_INPUT_TASKS = 2_000_000
 _CELLS_PER_TASK = 1 << 22
 _BLOCKS = StructType().add("place", StructType().add("row", "long").add("column", "long")).add("cells", MatrixUDT())
 
@@ -65,7 +70,8 @@ class RowBlocks:
     def of(cls, rows: DataFrame, vector: Column, dimensions: int, rows_per_block: int) -> "RowBlocks":
         places = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         stored = materialize(rows.withColumns(places), "matrix-rows")
-        tasks = sorted(collect_small(stored.groupBy("task").agg(F.min("serial"), F.count("*")), "tasks"))
+        sizes = stored.groupBy("task").agg(F.min("serial"), F.count("*"))
+        tasks = sorted(collect_small(sizes, "tasks", _MAX_INPUT_TASKS))
         starts = [0, *accumulate(size for _, _, size in tasks)]
         shifts = [(task, start - first) for (task, first, _), start in zip(tasks, starts)]
         indexed = stored.join(F.broadcast(local_table(rows.sparkSession, shifts, "task int, shift long")), "task")
@@ -99,18 +105,41 @@ class RowBlocks:
         rows = self.rows.select(F.expr(f"index DIV {height}").alias("block"), "index", "vector")
         return rows.repartition(self._tasks, "block").groupBy("block").applyInArrow(build, _BLOCKS)
 
+    def _slabs(self) -> Iterator[tuple[int, "RowBlocks"]]:
+        """Each slab's first index, and its rows indexed from 0. Several get a folder each, so none scans the rest."""
+        spark, step = self.rows.sparkSession, self.rows_per_block * BLOCKS_PER_SLAB
+        if self.count <= step:
+            yield 0, self
+            return
+        location = scratch_folder(spark, "matrix-slabs")
+        places = f"index DIV {step} AS slab", f"index % {step} AS index"
+        self.rows.selectExpr(*places, "vector").write.partitionBy("slab").parquet(location)
+        for slab, first in enumerate(range(0, self.count, step)):
+            rows = spark.read.parquet(f"{location}/slab={slab}")
+            yield first, replace(self, rows=rows, count=min(step, self.count - first))
+
     def scatter(self, centre: Centre) -> np.ndarray:
         """The transpose of the centred matrix times that matrix."""
+        return sum(slab._scatter(centre) for _, slab in self._slabs())
+
+    def times(self, centre: Centre, factor: np.ndarray) -> DataFrame:
+        """The ``index`` of each row, and the ``product`` of its centred vector with a small matrix."""
+
+        def product(first: int, slab: RowBlocks) -> DataFrame:
+            rows = slab._times(centre, factor).withColumn("index", F.col("index") + first)
+            # Until a product is written, its lineage keeps the places of its blocks on the driver.
+            return materialize(rows, "slab-product") if first + slab.count < self.count else rows
+
+        return union_all(product(*slab) for slab in self._slabs())
+
+    def _scatter(self, centre: Centre) -> np.ndarray:
         with cached(self._centred_blocks(centre, 1)) as blocks:
             tall = _block_matrix(blocks, (self.rows_per_block, self.dimensions), (self._block_count, 1))
             product = _in_jvm(tall.transpose()).multiply(_in_jvm(tall), self._tasks)
             return BlockMatrix(product, self.dimensions, self.dimensions).toLocalMatrix().toArray()
 
-    def times(self, centre: Centre, factor: np.ndarray) -> DataFrame:
-        """The ``index`` of each row, and the ``product`` of its centred vector with a small matrix.
-
-        The square grid of blocks is multiplied by one that has the small matrix all along its diagonal.
-        """
+    def _times(self, centre: Centre, factor: np.ndarray) -> DataFrame:
+        """The square grid of blocks is multiplied by one that has the small matrix all along its diagonal."""
         side, height, width = math.isqrt(self._block_count - 1) + 1, self.rows_per_block, factor.shape[1]
 
         def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from cardsift.llm import row_blocks
 from cardsift.llm.whitening import fit_whitening, whiten
 from cardsift.llm.whitening_report import whitening_report
 from tests.llm.support import read_rows
@@ -56,6 +57,24 @@ def test_many_blocks_far_from_zero_give_the_identity(spark):
     assert model.explained.sum() == pytest.approx(1)
 
 
+def test_slabs_bound_the_blocks_of_a_product_and_change_no_value(spark, monkeypatch):
+    grids, build = [], row_blocks._block_matrix
+
+    def recorded(blocks, shape, grid):
+        grids.append(grid)
+        return build(blocks, shape, grid)
+
+    monkeypatch.setattr(row_blocks, "BLOCKS_PER_SLAB", 4)
+    monkeypatch.setattr(row_blocks, "_block_matrix", recorded)
+    vectors = np.random.default_rng(3).normal(size=(91, 3)) * [1, 2, 3]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    model = fit_whitening(rows, 3, rows_per_block=10)
+    whitened = np.array([row.whitened for row in whiten(rows, model, rows_per_block=10).sort("vec_id").collect()])
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1])
+    assert whitened == pytest.approx((vectors - vectors.mean(axis=0)) @ model.components / np.sqrt(model.variances))
+    assert max(map(math.prod, grids)) == 4
+
+
 def test_odd_rows(spark):
     vectors = [[0.0, 0.0], [2.0, 0.0], [2.0, 0.0], [0.0, 0.0], None, [], [1.0], [None, 1.0], [math.inf, 0.0]]
     schema = "vec_id long, embedding array<double>, row string, index string, `a.b` string, whitened string"
