@@ -141,9 +141,17 @@ def forest_pipeline(stages: Sequence[Stage], recipe: Recipe, features: Sequence[
     return Pipeline(stages=[*stages, _Assembly(stages, features, scaler.getInputCol()), scaler, random_forest(recipe)])
 
 
+def _with_fixed_output(stage: Transformer) -> Transformer:
+    """A default output name is made up anew at loading, where the later stages would no longer find it."""
+    is_named = any(stage.hasParam(param) and stage.isSet(param) for param in ("outputCol", "outputCols"))
+    if is_named or not (stage.hasParam("outputCol") and stage.hasDefault("outputCol")):
+        return stage
+    return stage.copy({stage.outputCol: stage.getOrDefault("outputCol")})
+
+
 def fit_flat(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
     """Fit a pipeline to one without inner pipelines, since PySpark saves those in a form that only it can load."""
-    return PipelineModel(list(_leaves(pipeline.fit(examples))))
+    return PipelineModel([_with_fixed_output(stage) for stage in _leaves(pipeline.fit(examples))])
 
 
 def logistic_pipeline(row_count: int, penalty: float = 0.005) -> Pipeline:

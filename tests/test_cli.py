@@ -6,7 +6,7 @@ from cardsift import cli
 from cardsift.functions.headers import header
 from cardsift.functions.lines import CSV_HEADER
 from cardsift.jobs.train import read_training_table
-from cardsift.sources.lake import Hours, read_lake
+from cardsift.sources.lake import Hours, read_lake, read_whole_lake
 from cardsift.sources.topics import FolderTopic
 from cardsift.streaming import feed, monitors
 from tests.support import random_rows
@@ -115,10 +115,11 @@ def test_the_commands_that_run_a_users_own_files_models_and_code(spark, tmp_path
         "publish-export --exports @quoted.csv --sink @transactions --report @report",
         "load-inferred --exports @quoted.csv --output @loaded",
         f"archive {stream} --bucket @bucket --progress-log @log --phase-log @phases",
-        "recover-rejects --bucket @bucket",
+        "recover-rejects --bucket @bucket --keep till=text:Till",
         "throughput --logs @log --save-to @throughput",
         "phase-timings --logs @phases --save-to @timings",
         "train-pipeline --lake @bucket/raw/transactions --pipeline @pipeline --stage cardsift.operators.stages:Oddness",
+        "promote-pipeline --lake @bucket/raw/transactions --pipeline @pipeline",
         f"pipeline-alerts {stream} --sink @flagged --pipeline @pipeline --scores @scores",
         f"field-alerts {stream} --sink @alerts --field till=text:Till --rule online=till='web'",
         f"map-records {stream} --function {examples}:outlying_components --output @outliers "
@@ -131,6 +132,7 @@ def test_the_commands_that_run_a_users_own_files_models_and_code(spark, tmp_path
         assert run(line) == 0, line
     amounts = [row["amount"] for row in random_rows(400)]
     assert [table(name).count() for name in ("loaded/rows", "bucket/raw/transactions", "scores")] == [2, 401, 400]
+    assert read_whole_lake(spark, f"{tmp_path}/bucket/raw/transactions").where("till = 'web'").count() == 1
     assert table("throughput").select("message_count", "output_count").collect() == [(402, 400)]
     assert {row.input_rows for row in table("timings").collect()} == {402}
     assert FolderTopic(f"{tmp_path}/alerts").read(spark).select(header("till")).collect() == [("web",)] * 2

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, RFormula, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, PolynomialExpansion, RFormula, SQLTransformer, StringIndexer, VectorAssembler
 
 from cardsift.jobs.train import Promotion, promote_pipeline, train_pipeline
 from cardsift.operators.pipelines import Classifier, as_examples
@@ -47,7 +47,7 @@ def test_a_message_that_a_stage_cannot_take_does_not_stop_the_stream(spark, work
     Pipeline(stages=stages).fit(as_examples(mostly_fraud(spark))).save(work.output)
     send(work.transactions, [record(V1=5, Amount=amount) for amount in (9, 0, 9)])
     start_classifier_alerts(spark, work.transactions, work.alerts, work.output, work.settings).wait()
-    assert [offset for offset, _ in alerted(spark, work, "payload")] == [0, 2]
+    assert alerted(spark, work) == [0, 2]
 
 
 def test_the_forest_learns_from_a_column_that_its_stage_does_not_declare(spark, work):
@@ -64,6 +64,15 @@ def test_the_forest_learns_from_a_column_that_its_stage_does_not_declare(spark,
     assert sorted(row.amount for row in scored.collect()) == [amount for amount in amounts if amount not in (-1, 0, 7)]
 
 
+def test_a_stage_that_gives_a_vector_of_no_declared_size_can_be_served_on_a_stream(spark, work):
+    mostly_fraud(spark).write.parquet(work.location("history"))
+    stages = [VectorAssembler(inputCols=["V1", "Amount"], outputCol="pair"), PolynomialExpansion(inputCol="pair")]
+    assert train_pipeline(spark, work.location("history"), work.output, stages).model.stages[-1].numFeatures == 34
+    send(work.transactions, [record(V1=-5, Amount=2), record(V1=5, Amount=9)])
+    start_classifier_alerts(spark, work.transactions, work.alerts, work.output, work.settings).wait()
+    assert alerted(spark, work) == [1]
+
+
 def test_a_challenger_replaces_a_model_that_skips_frauds_but_not_its_equal(spark, work):
     stages = [
         SQLTransformer(statement="SELECT * FROM __THIS__ WHERE Amount > 0"),
