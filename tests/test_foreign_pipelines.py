@@ -3,7 +3,14 @@
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, PolynomialExpansion, RFormula, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString,
+    PolynomialExpansion,
+    RFormula,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 
 from cardsift.jobs.train import Promotion, promote_pipeline, train_pipeline
 from cardsift.operators.pipelines import Classifier, as_examples
