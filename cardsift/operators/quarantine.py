@@ -43,23 +43,37 @@ class _Bisection:
     schema: pa.Schema
     probe: np.ndarray
 
-    def _attempt(self, values: np.ndarray) -> pa.Table | Exception:
+    def _scores(self, values: np.ndarray) -> pd.DataFrame:
+        return self.call(pd.DataFrame(values, columns=FEATURE_KEYS, copy=True))
+
+    def _attempt(self, values: np.ndarray) -> pa.Table | str:
+        """The scores, or the text of the error. The error itself would keep every caller's records alive."""
         try:
-            scores = self.call(pd.DataFrame(values, columns=FEATURE_KEYS, copy=True))
+            scores = self._scores(values)
         except Exception as error:
-            return error
+            return str(error) or type(error).__name__
+        return self._as_table(scores, values)
+
+    def _as_table(self, scores: pd.DataFrame, values: np.ndarray) -> pa.Table:
         if not isinstance(scores, pd.DataFrame) or len(scores) != len(values):
             raise BrokenScorer(f"the scorer must return a DataFrame with a row for each of its {len(values)} records")
         return pa.table([pa.array(scores[column.name], column.type) for column in self.schema], self.schema)
 
-    def _isolate(self, values: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Table | Exception]]:
+    def _try_probe(self) -> None:
+        try:
+            scores = self._scores(self.probe)
+        except Exception as error:
+            raise BrokenScorer(f"the scorer also fails on the probe record: {error}") from error
+        self._as_table(scores, self.probe)
+
+    def _isolate(self, values: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Table | str]]:
         outcome = self._attempt(values[rows])
-        if isinstance(outcome, Exception) and len(rows) > 1:
+        if isinstance(outcome, str) and len(rows) > 1:
             for half in np.array_split(rows, 2):
                 yield from self._isolate(values, half)
             return
-        if isinstance(outcome, Exception) and isinstance(error := self._attempt(self.probe), Exception):
-            raise BrokenScorer(f"the scorer also fails on the probe record: {error}") from error
+        if isinstance(outcome, str):
+            self._try_probe()
         yield rows, outcome
 
     def outcomes(self, values: np.ndarray) -> pa.StructArray:
@@ -67,8 +81,8 @@ class _Bisection:
         scorable = np.flatnonzero(np.isfinite(values).all(axis=1))
         tables, scored, errors = [self.schema.empty_table()], np.zeros(len(values), bool), [None] * len(values)
         for rows, outcome in self._isolate(values, scorable) if len(scorable) else ():
-            if isinstance(outcome, Exception):
-                errors[rows[0]] = str(outcome) or type(outcome).__name__
+            if isinstance(outcome, str):
+                errors[rows[0]] = outcome
             else:
                 tables.append(outcome)
                 scored[rows] = True

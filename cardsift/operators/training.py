@@ -1,4 +1,4 @@
-"""Fitting a scaler and a random forest as one model, with MLlib."""
+"""Fitting a scaler and a random forest as one model: with MLlib, unless the trees are deep and the rows many."""
 
 import math
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.frames import cached, local_table
+from cardsift.operators.deep_trees import Rules, grow_deep_trees
 from cardsift.operators.features import Moments
 from cardsift.operators.forest import LEAF, Forest, Tree, require_few_nodes
 from cardsift.operators.scoring import scaled_features
@@ -27,6 +28,9 @@ TRANSACTION_FEATURES = dict(zip(FEATURE_KEYS, FEATURES))
 _ROWS_WORTH_A_TASK = 2_000
 _ROWS_PER_TASK = 500_000
 _MOST_FLOODS = 1_000
+# Beyond both of these, MLlib's tasks spend their time on the counts of nodes that hold hardly any of their rows.
+_MLLIB_DEPTH = 8
+_MLLIB_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -102,11 +106,14 @@ def fit_forest(
         count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
         if frauds in (0, count):
             return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
-        weight = F.lit(1.0)
+        scaled, weights = scaled_features(scaler, columns), (1.0, 1.0)
         if recipe.balanced:
-            fraud, legitimate = (balancing_weight(count, class_rows) for class_rows in (frauds, count - frauds))
-            weight = F.when(F.col("label") == 1, fraud).otherwise(legitimate)
-        trees = _grow_trees(ordered, scaled_features(scaler, columns), weight, recipe)
+            weights = balancing_weight(count, count - frauds), balancing_weight(count, frauds)
+        if recipe.max_depth > _MLLIB_DEPTH and count > _MLLIB_ROWS:
+            examples = ordered.select(scaled.alias("features"), "label")
+            trees = grow_deep_trees(examples, count, growth_rules(recipe, len(columns), weights))
+        else:
+            trees = _grow_trees(ordered, scaled, F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]), recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 
@@ -160,6 +167,25 @@ def random_forest(recipe: Recipe) -> RandomForestClassifier:
     )
 
 
+def growth_rules(recipe: Recipe, feature_count: int, class_weights: tuple[float, float] = (1.0, 1.0)) -> Rules:
+    """A recipe as ``grow_deep_trees`` takes it. ``features_per_split`` means what it means to MLlib."""
+    if min(recipe.tree_count, recipe.least_leaf_rows, recipe.bins - 1) < 1:
+        raise ValueError("a forest needs at least one tree, one row in each leaf and two bins")
+    strategy, root = recipe.features_per_split.lower(), math.sqrt(feature_count)
+    named = {
+        "auto": root if recipe.tree_count > 1 else feature_count,
+        "all": feature_count,
+        "sqrt": root,
+        "log2": max(math.log2(feature_count), 1),
+        "onethird": feature_count / 3,
+    }
+    wanted = named.get(strategy) or (int(strategy) if strategy.isdigit() else float(strategy) * feature_count)
+    if wanted <= 0:
+        raise ValueError("a split needs at least one feature to choose from")
+    shape = recipe.tree_count, recipe.max_depth, recipe.bins, recipe.least_leaf_rows
+    return Rules(*shape, feature_count, min(math.ceil(wanted), feature_count), class_weights, recipe.seed)
+
+
 def _grow_trees(rows: DataFrame, features: Column, weight: Column, recipe: Recipe) -> tuple[Tree, ...]:
     classifier = random_forest(recipe).setWeightCol("weight")
     examples = rows.select(
