@@ -1,6 +1,7 @@
 """Saving and loading models. Loading checks the model, so a broken one fails the job at its start."""
 
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import Protocol
 
 import numpy as np
@@ -31,6 +32,8 @@ TREE_SCHEMA = (
 _MODEL_SCHEMA = f"{SCALER_SCHEMA}, {TREE_SCHEMA}"
 _TREE_ARRAYS = ("split_features", "thresholds", "left_nodes", "right_nodes", "fraud_shares")
 _MAX_CATALOG_BYTES = 256 * 2**20
+# A task carries the trees that it writes, and a cluster sends none of over 128 MiB (``spark.rpc.message.maxSize``).
+_NODES_PER_TASK = 500_000
 
 
 class ModelSource(Protocol):
@@ -53,9 +56,13 @@ class SavedModel:
             (*scaler, tree_id, *(getattr(tree, array) for array in _TREE_ARRAYS))
             for tree_id, tree in enumerate(forest.trees)
         ]
+        node_totals = accumulate(len(tree.thresholds) for tree in forest.trees)
+        groups = groupby(zip(node_totals, trees), lambda pair: pair[0] // _NODES_PER_TASK)
+        parts = [local_table(spark, [tree for _, tree in group], _MODEL_SCHEMA) for _, group in groups]
         root = Path(spark, self.location)
         draft, earlier = new_draft(root), root.glob("version=*")
-        local_table(spark, trees, _MODEL_SCHEMA).coalesce(1).write.parquet(draft.location)
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(draft.location)
         draft.move_to(root / f"version={self.version(spark) + 1}")
         for folder in earlier:
             retire(root, folder)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from cardsift.jobs.train import retrain_and_promote
 from cardsift.operators.deep_trees import grow_deep_trees
+from cardsift.operators.evaluation import as_tallies
+from cardsift.operators.experiments import measure
 from cardsift.operators.forest import LEAF, Forest, Scaler
 from cardsift.operators.training import SAMPLED, Recipe, fit_forest, growth_rules
 from cardsift.schema import FEATURES
+from cardsift.sources import models
 from tests.support import roc_area
 
 
@@ -49,3 +53,16 @@ def test_crowded_nodes_and_branches_find_the_same_exact_rule(spark, branch_rows)
     assert (forest.probabilities(points) == (points.sum(axis=1) > 25)).all()
     for tree in grow_deep_trees(examples, 4_000, replace(rules, max_depth=2), branch_rows):
         assert len(list(tree.steps(points.T))) == 2 and 0 < tree.fraud_shares[tree.split_features == LEAF].max() < 1
+
+
+def test_a_large_challenger_is_saved_by_several_tasks_and_served_whole(spark, work, monkeypatch, without_mllib):
+    monkeypatch.setattr(models, "_NODES_PER_TASK", 5_000)
+    hours = F.expr("if(v28 > 2, '2025-03-08--00', '2025-03-07--00')")
+    lake = many_rows(spark, 60_000).withColumn("ingest_hour", hours)
+    work.model.save(spark, fit_forest(lake.where("tx_class = 0").limit(10), SAMPLED).forest)
+    promotion = retrain_and_promote(lake, work.model, replace(SAMPLED, tree_count=10))
+    served = work.model.load(spark)
+    [quality] = measure(as_tallies(lake.where("v28 > 2")), [served])
+    assert promotion.promoted and promotion.training_rows + promotion.test_rows == 60_000
+    assert len(served.trees) == 10 and quality.average_precision == pytest.approx(promotion.challenger_quality)
+    assert len(spark.read.parquet(f"{work.model.location}/version=2").inputFiles()) > 1
