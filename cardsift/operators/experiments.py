@@ -25,7 +25,7 @@ from cardsift.operators.scoring import (
     score_with_each,
     with_probability,
 )
-from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest, kept_for_training
+from cardsift.operators.training import FULL, Recipe, balancing_weight, fit_forest, fit_forests, kept_for_training
 from cardsift.operators.transactions import unseen_transactions
 from cardsift.schema import FEATURES
 
@@ -95,9 +95,7 @@ def tune_forest(
     """
     training, settings = training.where(is_usable()), list(product(sorted(tree_counts), sorted(depths)))
     with kept_for_training(training) as rows:
-        fits = concurrently(
-            training.sparkSession, lambda setting: fit_forest(rows, Recipe("tuned", *setting)), settings
-        )
+        fits = fit_forests(rows, [Recipe("tuned", *setting) for setting in settings])
     forests = [fit.forest for fit in fits]
     results = measure(unseen_transactions(validation.where(is_usable()), training), forests)
     precisions = [None if result.roc_area is None else result.average_precision for result in results]
@@ -130,7 +128,7 @@ def compare_class_weights(training: DataFrame, rows: DataFrame, *keep: str, leas
     plain_recipe = Recipe("plain", least_leaf_rows=least_leaf_rows)
     recipes = [plain_recipe, replace(plain_recipe, name="balanced", balanced=True)]
     with kept_for_training(training.where(is_usable())) as usable:
-        plain, weighted = concurrently(rows.sparkSession, lambda recipe: fit_forest(usable, recipe), recipes)
+        plain, weighted = fit_forests(usable, recipes)
     fraud_weight = balancing_weight(plain.rows, plain.frauds) if plain.frauds else None
     return rows.where(is_scorable()).select(
         *keep,

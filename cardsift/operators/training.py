@@ -1,7 +1,7 @@
 """Fitting a scaler and a random forest as one model: with MLlib, unless the trees are deep and the rows many."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.frames import cached, local_table
+from cardsift.frames import cached, concurrently, local_table
 from cardsift.operators.deep_trees import Rules, grow_deep_trees
 from cardsift.operators.features import Moments
 from cardsift.operators.forest import LEAF, Forest, Tree, require_few_nodes
@@ -93,27 +93,49 @@ def fit_forest(
     rows and arguments give the same trees, however the rows are partitioned and on any cluster. The rows are
     shuffled and cached once. They are counted first, unless the caller knows that there are ``at_most`` so many.
     """
-    columns = list(features.values())
-    rows = usable_rows.selectExpr(*columns, "CAST(tx_class AS DOUBLE) AS label")
+    rows = _labelled(usable_rows, features)
     at_most = rows.count() if at_most is None or recipe.max_rows else at_most
     if recipe.max_rows and at_most > recipe.max_rows:
         rows = rows.where(F.pmod(F.xxhash64(F.lit(recipe.seed), *rows.columns), at_most) < recipe.max_rows)
         at_most = rows.count()
     # MLlib plans its input four times, and each plan would run the shuffle anew.
     with cached(in_fixed_order(rows, at_most)) as ordered:
+        return _fit_ordered(ordered, Moments(ordered, ordered.columns), recipe, features)
+
+
+def fit_forests(usable_rows: DataFrame, recipes: Sequence[Recipe]) -> list[Fit]:
+    """What ``fit_forest`` gives for each recipe, fitted side by side on rows that are shuffled and cached once.
+
+    Separate fits would share that cache unawares, and the first to end would drop it for the others.
+    """
+    if any(recipe.max_rows for recipe in recipes):
+        raise ValueError("forests that are fitted side by side learn from all rows")
+    rows = _labelled(usable_rows, TRANSACTION_FEATURES)
+    with cached(in_fixed_order(rows, rows.count())) as ordered:
         moments = Moments(ordered, ordered.columns)
-        scaler = moments.scaler(recipe.centred, list(features))
-        count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
-        if frauds in (0, count):
-            return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
-        scaled, weights = scaled_features(scaler, columns), (1.0, 1.0)
-        if recipe.balanced:
-            weights = balancing_weight(count, count - frauds), balancing_weight(count, frauds)
-        if recipe.max_depth > _MLLIB_DEPTH and count > _MLLIB_ROWS:
-            examples = ordered.select(scaled.alias("features"), "label")
-            trees = grow_deep_trees(examples, count, growth_rules(recipe, len(columns), weights))
-        else:
-            trees = _grow_trees(ordered, scaled, F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]), recipe)
+        return concurrently(
+            rows.sparkSession, lambda recipe: _fit_ordered(ordered, moments, recipe, TRANSACTION_FEATURES), recipes
+        )
+
+
+def _labelled(usable_rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    return usable_rows.selectExpr(*features.values(), "CAST(tx_class AS DOUBLE) AS label")
+
+
+def _fit_ordered(ordered: DataFrame, moments: Moments, recipe: Recipe, features: Mapping[str, str]) -> Fit:
+    columns = list(features.values())
+    scaler = moments.scaler(recipe.centred, list(features))
+    count, frauds = moments.row_count, int(np.rint(moments.means[-1] * moments.row_count))
+    if frauds in (0, count):
+        return Fit(Forest(recipe.name, scaler, (_constant_tree(1.0 if frauds else 0.0),)), count, frauds)
+    scaled, weights = scaled_features(scaler, columns), (1.0, 1.0)
+    if recipe.balanced:
+        weights = balancing_weight(count, count - frauds), balancing_weight(count, frauds)
+    if recipe.max_depth > _MLLIB_DEPTH and count > _MLLIB_ROWS:
+        examples = ordered.select(scaled.alias("features"), "label")
+        trees = grow_deep_trees(examples, count, growth_rules(recipe, len(columns), weights))
+    else:
+        trees = _grow_trees(ordered, scaled, F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]), recipe)
     return Fit(Forest(recipe.name, scaler, trees), count, frauds)
 
 

@@ -1,6 +1,7 @@
 """Deep forests on many rows, which are made up for the test."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cardsift.jobs.train import retrain_and_promote
+from cardsift.operators import training
 from cardsift.operators.deep_trees import grow_deep_trees
 from cardsift.operators.evaluation import as_tallies
-from cardsift.operators.experiments import measure
+from cardsift.operators.experiments import measure, tune_forest
 from cardsift.operators.forest import LEAF, Forest, Scaler
 from cardsift.operators.training import SAMPLED, Recipe, fit_forest, growth_rules
 from cardsift.schema import FEATURES
@@ -66,3 +68,20 @@ def test_a_large_challenger_is_saved_by_several_tasks_and_served_whole(spark, wo
     assert promotion.promoted and promotion.training_rows + promotion.test_rows == 60_000
     assert len(served.trees) == 10 and quality.average_precision == pytest.approx(promotion.challenger_quality)
     assert len(spark.read.parquet(f"{work.model.location}/version=2").inputFiles()) > 1
+
+
+def test_tuning_orders_many_rows_once_and_leaves_only_shallow_forests_to_mllib(spark, monkeypatch):
+    depths, fit, ordering = [], RandomForestClassifier.fit, Mock(wraps=training.in_fixed_order)
+
+    def noted_fit(classifier, examples):
+        depths.append(classifier.getMaxDepth())
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    monkeypatch.setattr(training, "in_fixed_order", ordering)
+    rows = many_rows(spark, 60_000).withColumn("tx_time", F.lit(0.0))
+    comparison, winner = tune_forest(rows.where("v28 < 2"), rows, tree_counts=[4])
+    shallow, deep = comparison.sort("max_depth").collect()
+    assert ordering.call_count == 1
+    assert depths == [5] and len(winner.trees) == 4 and shallow.chosen != deep.chosen
+    assert deep.training_rows + deep.validation_rows == 60_000 and deep.roc_area > 0.9
