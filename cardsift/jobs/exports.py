@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.frames import local_table
+from cardsift.frames import cached, local_table
 from cardsift.functions.numbers import is_finite, is_labelled
 from cardsift.jobs.train import Training, save_fit
 from cardsift.operators.exports import Exports
@@ -108,7 +108,9 @@ def train_on_export(spark: SparkSession, location: str, model: SavedModel, recip
         raise ValueError(f"{location} has no column to learn from")
     parsed = exports.parse([*features, "Class"]).selectExpr(*_numbers([*features.values(), "tx_class"]))
     line_count = exports.lines.where(F.col("line_no") > 1).count()
-    fit = fit_forest(parsed.where(is_labelled() & is_finite(*features.values())), recipe, features, line_count)
+    # Fitting reads many rows more than once, and parsing is most of their cost.
+    with cached(parsed.where(is_labelled() & is_finite(*features.values()))) as usable:
+        fit = fit_forest(usable, recipe, features, line_count)
     return save_fit(spark, fit, line_count, fit.rows, model)
 
 

@@ -53,15 +53,17 @@ class Exports:
             "file_name", F.size("header").alias("width"), places.cast("array<int>").alias("places")
         )
         fields, count = csv_numbers()
+        named = "if(size(texts) = width, transform(places, place -> nullif(get(texts, place), '')), NULL)"
         columns = {
             "status": f"""CASE WHEN size(texts) = width THEN 'ok'
                 WHEN {count} = width THEN 'bad_number' ELSE 'field_count' END""",
-            "fields": "if(size(texts) = width, transform(places, place -> nullif(get(texts, place), '')), NULL)",
+            "fields": "named",
+            # Outside this struct, a filter on each of n numbers would convert all n fields n times.
+            "numbers": "CAST(named AS ARRAY<DOUBLE>)",
         }
         layouts = broadcast_if_small(layouts, min(SMALL_TABLE_ROWS, _PLACES_TO_BROADCAST // max(len(names), 1)))
         rows = self.lines.where(F.col("line_no") > 1).join(layouts, "file_name")
-        parsed = rows.select(*self.lines.columns, as_columns(let({"texts": fields}, struct_of(columns))))
-        return parsed.withColumn("numbers", F.col("fields").cast("array<double>"))
+        return rows.select(*self.lines.columns, as_columns(let({"texts": fields, "named": named}, struct_of(columns))))
 
     def differences(self, expected: Sequence[str]) -> DataFrame:
         """Each file with its ``missing_columns`` and ``further_columns``."""

@@ -3,6 +3,7 @@
 import pytest
 
 from cardsift.functions.lines import CSV_HEADER
+from cardsift.functions.numbers import is_finite
 from cardsift.jobs import exports
 from cardsift.sources.history import open_history
 from tests.support import assert_same_rows
@@ -57,3 +58,11 @@ def test_a_model_learns_from_any_columns_and_scores_by_their_names(spark, work,
         exports.score_export(spark, f"{tmp_path}/short.csv", work.model)
     with pytest.raises(ValueError, match="lacks the columns Class"):
         exports.train_on_export(spark, f"{tmp_path}/new.csv", work.model)
+
+
+def test_a_filter_on_every_number_converts_a_line_only_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c\n1,2,3\n4,,6\n")
+    parsed = exports.open_exports(spark, str(tmp_path)).parse(["c", "b", "a"])
+    finite = parsed.selectExpr("numbers[0] AS c", "numbers[1] AS b", "numbers[2] AS a").where(is_finite(*"abc"))
+    assert finite._jdf.queryExecution().optimizedPlan().toString().count("as array<double>") == 1
+    assert finite.collect() == [(3.0, 2.0, 1.0)]
