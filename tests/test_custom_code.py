@@ -1,6 +1,8 @@
 """Streams that run the caller's scorer or function, on made-up messages."""
 
+import gc
 import math
+import weakref
 
 import pandas as pd
 import pytest
@@ -38,6 +40,28 @@ def test_faulty_records_are_isolated_in_few_calls(spark):
     assert max(row.calls or 0 for row in scored) <= 3 * 2 * math.log2(1000)
 
 
+def counting_kept_batches(scorer):
+    """Like the scorer, but the score is the number of its earlier batches that are still in memory."""
+
+    def counting(features, earlier):
+        kept = sum(batch() is not None for batch in earlier)
+        earlier.append(weakref.ref(features))
+        # The collector runs by the number of objects and not by their size, so nothing may wait for it.
+        gc.disable()
+        scores = scorer(features, None).assign(score=float(kept))
+        if features["V1"].iloc[-1] < 0:
+            gc.enable()
+        return scores
+
+    return GuardedScorer(counting, "score double", resource=[])
+
+
+def test_the_batches_on_which_a_scorer_fails_are_freed_at_once(spark):
+    rows = row_frame(spark, [{"amount": float(number % 20)} for number in range(200)] + [{"amount": 1.0, "v1": -1.0}])
+    scored = score_guarded(rows.coalesce(1), counting_kept_batches(exposure_score))
+    assert scored.agg(F.count("error_text"), F.max("score")).first() == (10, 0)
+
+
 def test_a_stop_between_the_outputs_loses_and_repeats_nothing(spark, work, monkeypatch):
     failing = record(Amount=-1, shop="x")
     send(work.transactions, [record(V13=9, Amount=100), failing, record(Amount=1), b"\xff"])
