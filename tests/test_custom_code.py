@@ -93,6 +93,15 @@ def test_a_retry_settles_each_failure_once_although_it_is_stopped(spark, work, m
     assert tables.open_failures(spark, work.alerts).select("offset_no").collect() == [(2,)]
 
 
+def test_a_retry_frees_the_batches_that_fail_again(spark, work):
+    send(work.transactions, [record(Amount=-(number % 10)) for number in range(50)] + [record(Amount=-1, V1=-1)])
+    screen(spark, work).wait()
+    mended = counting_kept_batches(mended_exposure_score)
+    custom.retry_failures(spark, work.alerts, mended, F.lit(False), work.output)
+    cleared = custom.Quarantine(work.output, EXPOSURE.schema).cleared(spark).read()
+    assert cleared.agg(F.count("*"), F.max("score")).first() == (46, 0)
+
+
 def test_a_batch_of_only_faulty_records_is_no_broken_scorer(spark, work):
     send(work.transactions, [record(Amount=0)] * 5)
     screen(spark, work).wait()
