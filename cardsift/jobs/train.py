@@ -16,7 +16,7 @@ from cardsift.frames import cached, local_table
 from cardsift.functions.lines import parse_csv_lines
 from cardsift.functions.numbers import is_usable
 from cardsift.operators.evaluation import as_tallies
-from cardsift.operators.experiments import archived_days, measure, measure_classifiers
+from cardsift.operators.experiments import archived_days, measure, measure_classifiers, rows_per_day
 from cardsift.operators.history import LINE_ID, good_rows, usable_rows
 from cardsift.operators.pipelines import Classifier, Stage, as_examples, fit_flat, forest_pipeline, logistic_pipeline
 from cardsift.operators.sampling import Draw
@@ -171,11 +171,11 @@ def retrain_and_promote(lake_rows: DataFrame, served: SavedModel, recipe: Recipe
     """
     spark, usable = lake_rows.sparkSession, lake_rows.where(is_usable())
     champion = served.load(spark)
-    days = archived_days(usable)
-    if not days:
+    counts = rows_per_day(usable)
+    if not (days := list(counts)):
         return None
-    is_earlier = F.col("ingest_hour") < days[-1]
-    fit = fit_forest(usable.where(is_earlier), replace(recipe, name=f"retrained-before-{days[-1]}"))
+    is_earlier, recipe = F.col("ingest_hour") < days[-1], replace(recipe, name=f"retrained-before-{days[-1]}")
+    fit = fit_forest(usable.where(is_earlier), recipe, at_most=sum(counts[day] for day in days[:-1]))
     old, new = measure(as_tallies(usable.where(~is_earlier)), [champion, fit.forest])
     quality = new.average_precision if fit.has_both_classes else None
     promoted = quality is not None and quality > old.average_precision

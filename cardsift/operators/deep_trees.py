@@ -22,6 +22,10 @@ from cardsift.operators.scoring import as_matrix
 # A node with more bootstrap rows than this is crowded, so no task ever holds more for a branch.
 BRANCH_ROWS = 500_000
 _ROWS_FOR_EDGES = 10_000
+# Within a branch, a node with so many rows is counted on its own, and all smaller ones of a level together.
+_ROWS_WORTH_A_PASS = 2_000
+# Down to this share of a tree's rows, testing a whole column is cheaper than picking the node's rows from it.
+_DENSE_SHARE = 1 / 32
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _POISSON_COUNTS = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 _BOOTSTRAP, _TOP, _BRANCH = range(3)
@@ -107,15 +111,19 @@ class _Nodes:
         for root in np.flatnonzero(on_the_way[: self.rules.tree_count]):
             lots = self.rules.random(_BOOTSTRAP, root, block_no).integers(2**16, size=block.shape[1], dtype=np.uint16)
             draws = _POISSON_COUNTS.take(lots)
-            pending = [(root, np.flatnonzero(draws > 0))]
+            pending, dense = [(root, draws > 0)], self.counts[:, root].sum() * _DENSE_SHARE
             while pending:
                 node, rows = pending.pop()
+                if rows.dtype == bool and (node in places or self.counts[:, node].sum() < dense):
+                    rows = np.flatnonzero(rows)
                 if node in places:
                     yield places[node], rows, draws
                     continue
-                goes_left, left = block[self.features[node]].take(rows) <= int(self.cuts[node]), self.lefts[node]
-                sides = (left, goes_left), (left + 1, ~goes_left)
-                pending += [(child, rows[side]) for child, side in sides if on_the_way[child]]
+                is_mask, column, left = rows.dtype == bool, block[self.features[node]], self.lefts[node]
+                goes_left = (column if is_mask else column.take(rows)) <= int(self.cuts[node])
+                for child, side in (left, goes_left), (left + 1, ~goes_left):
+                    if on_the_way[child]:
+                        pending.append((child, rows & side if is_mask else rows.compress(side)))
 
 
 def grow_deep_trees(examples: DataFrame, count: int, rules: Rules, branch_rows: int = BRANCH_ROWS) -> tuple[Tree, ...]:
@@ -175,6 +183,20 @@ def _unpacked(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[tuple
             yield block_no, np.frombuffer(bins.as_buffer(), rules.bin_type).reshape(rules.feature_count + 1, -1)
 
 
+def _node_histograms(columns: list[np.ndarray], labels: np.ndarray, draws: np.ndarray, bins: int) -> np.ndarray:
+    """One node's bootstrap rows, counted by column, class and bin. Two columns share a pass if that fills its cells."""
+    together = 2 if 2 * bins**2 <= len(labels) else 1
+    labels, weights = labels.astype(np.min_scalar_type(2 * bins**together)), draws.astype(float)
+    histograms = []
+    for first in range(0, len(columns), together):
+        cells, group = labels, columns[first : first + together]
+        for column in group:
+            cells = cells * bins + column
+        counts = np.bincount(cells, weights, 2 * bins ** len(group)).reshape(2, bins, -1)
+        histograms += [counts.sum(axis=2), counts.sum(axis=1)][: len(group)]
+    return np.array(histograms, float)
+
+
 def _histograms(blocks: DataFrame, top: _Nodes, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """The bootstrap rows of all blocks, counted by candidate, class, node and bin."""
     rules, schema = top.rules, "place long, counts binary"
@@ -183,10 +205,9 @@ def _histograms(blocks: DataFrame, top: _Nodes, nodes: np.ndarray, candidates: n
         for block_no, block in _unpacked(batches, rules):
             places, tallies = [], []
             for place, rows, draws in top.rows_at(nodes, block_no, block):
-                offsets, weights = block[-1].take(rows).astype(int) * rules.bins, draws.take(rows).astype(float)
-                cells = (offsets + block[feature].take(rows) for feature in candidates[:, place])
+                columns = [block[feature].take(rows) for feature in candidates[:, place]]
                 places.append(place)
-                tallies.append(np.array([np.bincount(at, weights, 2 * rules.bins) for at in cells], float).tobytes())
+                tallies.append(_node_histograms(columns, block[-1].take(rows), draws.take(rows), rules.bins).tobytes())
             yield pa.record_batch({"place": places, "counts": tallies})
 
     def add(tallies: pa.Table) -> pa.Table:
@@ -230,24 +251,52 @@ def _branches(blocks: DataFrame, top: _Nodes, stems: np.ndarray) -> DataFrame:
 
 
 def _grow_branch(table: np.ndarray, nodes: _Nodes, random: np.random.Generator) -> _Nodes:
-    """Split a single root level by level. A row of ``table`` holds its bins, its label and its bootstrap count."""
-    bins, cells, starts = nodes.rules.bins, table.ravel(), np.arange(len(table)) * table.shape[1]
-    labels, weights = table[:, -2].astype(int), table[:, -1].astype(float)
-    level, places = np.arange(1), np.zeros(len(table), int)
+    """Split a single root level by level. A row of ``table`` holds its bins, its label and its bootstrap count.
+
+    Most rows stay in a few ``large`` nodes, which keep their own lists. The other ``rows`` each know their node.
+    """
+    bins, columns = nodes.rules.bins, _transposed(table)
+    cells, labels, draws = table.ravel(), columns[-2], columns[-1]
+    level, large, rows, places = np.arange(1), {0: np.arange(len(table))}, np.arange(0), np.arange(0)
     while len(level):
         candidates, size = nodes.rules.draw_candidates(random, len(level)), len(level) * bins
-        offsets = labels * size + places * bins
-        slots = (offsets + cells.take(starts + features.take(places)) for features in candidates)
-        histograms = (np.bincount(slot, weights, 2 * size).reshape(2, -1, bins) for slot in slots)
+        starts, weights = rows * table.shape[1], draws.take(rows).astype(float)
+        offsets = labels.take(rows).astype(int) * size + places * bins
+        histograms = np.empty((len(candidates), 2, len(level), bins))
+        for histogram, features in zip(histograms, candidates):
+            slots = offsets + cells.take(starts + features.take(places))
+            histogram[:] = np.bincount(slots, weights, 2 * size).reshape(histogram.shape)
+        picked = {}
+        for place, own in large.items():
+            picked[place] = {feature: columns[feature].take(own) for feature in candidates[:, place]}
+            own_columns = list(picked[place].values())
+            histograms[:, :, place] = _node_histograms(own_columns, labels.take(own), draws.take(own), bins)
         children = nodes.split(level, candidates, histograms)
-        goes_right = cells.take(starts + nodes.features[level].take(places)) > nodes.cuts[level].take(places)
+        features, cuts = nodes.features[level], nodes.cuts[level]
         next_places, parents = np.full(2 * len(level), LEAF), nodes.parents[children]
         next_places[2 * np.searchsorted(level, parents) + children - nodes.lefts[parents]] = np.arange(len(children))
-        level, places = children, next_places.take(2 * places + goes_right)
-        starts, labels, weights, places = (values[places != LEAF] for values in (starts, labels, weights, places))
+        places = next_places.take(2 * places + (cells.take(starts + features.take(places)) > cuts.take(places)))
+        staying, lists = np.flatnonzero(places != LEAF), {}
+        for place, own in large.items():
+            if features[place] != LEAF:
+                goes_left = picked[place][features[place]] <= int(cuts[place])
+                sides = zip(next_places[2 * place :], (goes_left, ~goes_left))
+                lists |= {child: own.compress(side) for child, side in sides if child != LEAF}
+        level, large = children, {place: own for place, own in lists.items() if len(own) >= _ROWS_WORTH_A_PASS}
+        small = {place: own for place, own in lists.items() if place not in large}
+        rows = np.concatenate([rows.take(staying), *small.values()])
+        places = np.concatenate([places.take(staying), *(np.full(len(own), place) for place, own in small.items())])
     return nodes
 
 
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """The table by columns, copied in slices that stay in the processor's cache."""
+    columns = np.empty(table.shape[::-1], table.dtype)
+    for start in range(0, len(table), _ROWS_WORTH_A_PASS):
+        columns[:, start : start + _ROWS_WORTH_A_PASS] = table[start : start + _ROWS_WORTH_A_PASS].T
+    return columns
+
+
 def _levels(root: int, features: np.ndarray, lefts: np.ndarray) -> list[np.ndarray]:
     levels = [np.array([root])]
     while len(inner := levels[-1][features[levels[-1]] != LEAF]):

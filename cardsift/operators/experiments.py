@@ -163,8 +163,12 @@ def sample_size_curve(
 
 def archived_days(usable_lake_rows: DataFrame) -> list[str]:
     """The days that have rows, in order."""
-    days = collect_small(usable_lake_rows.select(ingest_day()).distinct(), "days")
-    return sorted(day for (day,) in days)
+    return list(rows_per_day(usable_lake_rows))
+
+
+def rows_per_day(usable_lake_rows: DataFrame) -> dict[str, int]:
+    """The days that have rows, in order, each with their number."""
+    return dict(sorted(collect_small(usable_lake_rows.groupBy(ingest_day()).count(), "days")))
 
 
 def backtest_daily_retraining(lake_rows: DataFrame, recipe: Recipe = FULL) -> DataFrame:

@@ -6,13 +6,17 @@ Spark expressions are no alternative: a deep forest has far more branches than S
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-# Tasks receive the whole model, at 28 bytes a node.
+# Tasks receive the whole model, at 16 bytes a node for scoring and 28 for explaining.
 MAX_NODES = 8_000_000
 LEAF = -1
 _ROWS_WORTH_SPLITTING = 128
+# Transactions that walk together, few enough for the processor's cache, and their steps between two looks for leaves.
+_WALKERS = 8_192
+_STRIDE = 4
 
 
 class BrokenModel(ValueError):
@@ -90,8 +94,8 @@ class Tree:
     def leaf_shares(self, scaled: np.ndarray) -> np.ndarray:
         """The fraud share of the leaf that each transaction reaches.
 
-        This is the hot path. Where many rows pass one node, splitting them there takes half the
-        look-ups of ``steps``, which then finishes all the small groups at once.
+        Where many rows pass one node, splitting them there takes half the look-ups of ``steps``,
+        which then finishes all the small groups at once.
         """
         reached = np.empty(scaled.shape[1], dtype=int)
         pending = [(0, np.arange(len(reached)))]
@@ -108,6 +112,60 @@ class Tree:
         return self.fraud_shares[reached]
 
 
+class PackedForest:
+    """What scoring needs of a forest, at 16 bytes a node. A step down a tree takes two look-ups.
+
+    A value is replaced by its *rank*, the number of the feature's thresholds below it. A node is one integer: from
+    the top, its left child, which the right one follows; how far a rank may go before it turns right; and its feature.
+    Adding a rank above the threshold's thus carries over into the child. A leaf is its own left child.
+    """
+
+    def __init__(self, scaler: Scaler, trees: tuple[Tree, ...]):
+        self._scaler, features = scaler, range(len(scaler.feature_names))
+        splits = [[np.unique(tree.thresholds[tree.split_features == no]) for no in features] for tree in trees]
+        self._edges = [np.unique(np.concatenate(thresholds)) for thresholds in zip(*splits)]
+        self._feature_bits = len(features).bit_length()
+        self._child_shift = self._feature_bits + max(map(len, self._edges)).bit_length()
+        self._trees = list(map(self._packed, trees))
+
+    def _packed(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+        inner = np.flatnonzero(tree.split_features != LEAF)
+        order = np.append(0, np.stack([tree.left_nodes[inner], tree.right_nodes[inner]], axis=1))
+        features, thresholds = tree.split_features[order], tree.thresholds[order]
+        codes = np.arange(len(order)) << self._child_shift
+        for feature, edges in enumerate(self._edges):
+            nodes = np.flatnonzero(features == feature)
+            rights, turns = 2 * np.searchsorted(inner, order[nodes]) + 2, np.searchsorted(edges, thresholds[nodes]) + 1
+            codes[nodes] = (rights << self._child_shift) - (turns << self._feature_bits) + feature
+        return codes, tree.fraud_shares[order]
+
+    def _leaves(self, codes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        rows, feature_mask = np.arange(len(ranks)), (1 << self._feature_bits) - 1
+        leaves, nodes, starts = np.empty_like(rows), np.zeros_like(rows), rows * ranks.shape[1]
+        while len(rows):
+            for _ in range(_STRIDE):
+                earlier, nodes = nodes, codes.take(nodes, mode="wrap")
+                cells = nodes & feature_mask
+                cells += starts
+                nodes += ranks.take(cells, mode="wrap")
+                nodes >>= self._child_shift
+            leaves[rows] = nodes
+            moving = np.flatnonzero(nodes != earlier)
+            rows, nodes, starts = rows.take(moving), nodes.take(moving), starts.take(moving)
+        return leaves
+
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """The mean over the trees of the leaves' fraud shares."""
+        totals = np.zeros(len(values))
+        parts = max(round(len(values) / _WALKERS), 1)
+        for part, sums in zip(np.array_split(values, parts), np.array_split(totals, parts)):
+            ranks = np.stack([*map(np.searchsorted, self._edges, self._scaler.apply(part))], axis=1)
+            ranks = (ranks << self._feature_bits).astype(np.min_scalar_type(-(1 << self._child_shift)))
+            for codes, shares in self._trees:
+                sums += shares.take(self._leaves(codes, ranks))
+        return totals / len(self._trees)
+
+
 @dataclass(frozen=True, eq=False)
 class Forest:
     """A scaler and its trees. The methods take finite, unscaled values, a row per transaction."""
@@ -128,10 +186,16 @@ class Forest:
     def node_count(self) -> int:
         return sum(len(tree.thresholds) for tree in self.trees)
 
+    @cached_property
+    def packed(self) -> PackedForest:
+        return PackedForest(self.scaler, self.trees)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "packed"}
+
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The mean over the trees of the leaves' fraud shares."""
-        scaled = self.scaler.apply(values)
-        return sum(tree.leaf_shares(scaled) for tree in self.trees) / len(self.trees)
+        return self.packed.probabilities(values)
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """For each transaction and feature, the change in fraud share at the splits on it."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import array_of, double_literal, is_scorable, label_at
-from cardsift.operators.forest import Forest, Scaler, require_few_nodes
+from cardsift.operators.forest import Forest, PackedForest, Scaler, require_few_nodes
 from cardsift.schema import COLUMN_OF_KEY, FEATURE_KEYS, FRAUD_CUTOFF
 
 MAX_RESOURCE_BYTES = 256 * 2**20
@@ -41,14 +41,14 @@ def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _shipped(forest: Forest) -> Callable[[], Forest]:
+def _shipped(forest: Forest) -> Callable[[], PackedForest]:
     """A handle by which tasks get the forest. It is broadcast once, however many batches and plans use it."""
     context = SparkContext.getOrCreate()
     if _broadcasts.get(forest, (None,))[0] is not context:
-        _broadcasts[forest] = context, context.broadcast(cloudpickle.dumps(forest))
+        _broadcasts[forest] = context, context.broadcast(cloudpickle.dumps(forest.packed))
     packed, loaded = _broadcasts[forest][1], []
 
-    def load() -> Forest:
+    def load() -> PackedForest:
         if not loaded:
             loaded.append(pickle.loads(packed.value))
         return loaded[0]

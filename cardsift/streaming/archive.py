@@ -93,6 +93,8 @@ def start_archive(
     def store(rows: DataFrame, batch: Batch) -> None:
         began = time.monotonic()
         with cached(rows):
+            # Writes that race for an empty cache each parse the messages, or hold a core while the other does.
+            rows.select(is_typed).write.format("noop").mode("append").save()
             transactions = rows.where(is_typed).select(*position, *TRANSACTION, "further.*", "ingest_hour")
             writes = [
                 (transactions, archive.lake_location, batch, archive.file_format),

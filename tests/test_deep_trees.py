@@ -1,5 +1,6 @@
 """Deep forests on many rows, which are made up for the test."""
 
+import pickle
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -9,11 +10,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cardsift.jobs.train import retrain_and_promote
-from cardsift.operators import training
+from cardsift.operators import deep_trees, training
 from cardsift.operators.deep_trees import grow_deep_trees
 from cardsift.operators.evaluation import as_tallies
 from cardsift.operators.experiments import measure, tune_forest
-from cardsift.operators.forest import LEAF, Forest, Scaler
+from cardsift.operators.forest import LEAF, Forest, Scaler, Tree
 from cardsift.operators.training import SAMPLED, Recipe, fit_forest, growth_rules
 from cardsift.schema import FEATURES
 from cardsift.sources import models
@@ -85,3 +86,42 @@ def test_tuning_orders_many_rows_once_and_leaves_only_shallow_forests_to_mllib(s
     assert ordering.call_count == 1
     assert depths == [5] and len(winner.trees) == 4 and shallow.chosen != deep.chosen
     assert deep.training_rows + deep.validation_rows == 60_000 and deep.roc_area > 0.9
+
+
+def test_large_nodes_and_masks_grow_the_same_branch_and_reach_the_same_rows(monkeypatch):
+    random, rules = np.random.default_rng(0), growth_rules(Recipe("deep", 1, 30, features_per_split="3"), 6)
+    bins = random.integers(32, size=(20_000, 6))
+    labels = bins[:, 0] - bins[:, 1] + random.normal(0, 4, len(bins)) > 15
+    table, outcomes = np.column_stack([bins, labels, random.integers(1, 4, len(bins))]).astype(np.uint8), []
+    for worth_a_pass, dense_share in (10**9, 2), (2_000, 1 / 32), (1, 0):
+        monkeypatch.setattr(deep_trees, "_ROWS_WORTH_A_PASS", worth_a_pass)
+        monkeypatch.setattr(deep_trees, "_DENSE_SHARE", dense_share)
+        nodes = deep_trees._grow_branch(table, deep_trees._Nodes(rules, 1), rules.random(0))
+        leaves = np.flatnonzero(nodes.features == LEAF)
+        reached = [(place, rows.tolist()) for place, rows, _ in nodes.rows_at(leaves, 0, table.T[:-1])]
+        outcomes.append((nodes.features.tolist(), nodes.cuts.tolist(), nodes.counts.tolist(), reached))
+    assert outcomes[0] == outcomes[1] == outcomes[2] and len(leaves) > 500
+    assert nodes.counts[:, leaves].sum() == table[:, -1].sum()
+
+
+def scrambled_tree(random: np.random.Generator, splits: int, thresholds: np.ndarray) -> Tree:
+    """A tree of any shape on three features, whose nodes stand in no order."""
+    size, leaves = 2 * splits + 1, [0]
+    features, lefts, rights = np.full((3, size), LEAF, np.int32)
+    for children in random.permutation(np.arange(1, size)).reshape(-1, 2):
+        node = leaves.pop(random.integers(len(leaves)))
+        features[node], (lefts[node], rights[node]) = random.integers(3), children
+        leaves += list(children)
+    return Tree(features, random.choice(thresholds, size), lefts, rights, random.random(size))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 20_000])
+def test_a_packed_forest_is_smaller_and_reaches_the_same_leaves(rows):
+    random = np.random.default_rng(1)
+    numbers = np.append(random.normal(size=300), [0.0, -0.0, np.inf, -np.inf])
+    trees = tuple(scrambled_tree(random, splits, numbers) for splits in (0, 1, 40, 5_000))
+    forest = Forest("deep", Scaler(("x", "y", "z"), np.zeros(3), np.ones(3)), trees)
+    values, packed = random.choice(numbers, (rows, 3)), pickle.dumps(forest.packed)
+    expected = sum(tree.leaf_shares(values.T) for tree in trees) / len(trees)
+    assert pickle.loads(packed).probabilities(values).tolist() == expected.tolist()
+    assert len(packed) < 18 * forest.node_count < len(pickle.dumps(forest)) < 30 * forest.node_count

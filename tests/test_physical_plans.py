@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cardsift.frames import concurrently
 from cardsift.functions.numbers import is_scorable
 from cardsift.functions.records import decode
 from cardsift.jobs import exports
@@ -123,3 +124,18 @@ def test_the_archive_brings_no_counts_to_the_driver_before_it_writes(spark, work
             patch.setattr(type(spark.range(0)), action, None)
         start_archive(spark, work.transactions, work.archive, work.settings).wait()
     assert work.archive.rows(spark).count() == work.archive.rejects(spark).count() == 1
+
+
+def test_the_archive_has_parsed_a_batch_before_its_two_writes_begin(spark, work, monkeypatch):
+    def cached_tables():
+        return {table.id() for table in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def noted(*arguments):
+        filled.append(len(cached_tables() - earlier))
+        return concurrently(*arguments)
+
+    earlier, filled = cached_tables(), []
+    monkeypatch.setattr("cardsift.streaming.archive.concurrently", noted)
+    send(work.transactions, [record(), None])
+    start_archive(spark, work.transactions, work.archive, work.settings).wait()
+    assert filled == [1]
