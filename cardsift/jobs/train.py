@@ -200,7 +200,8 @@ def promote_pipeline(lake_rows: DataFrame, location: str, stages: Sequence[Stage
     training_rows, classes = usable.where(is_earlier).agg(F.count("*"), F.count_distinct("tx_class")).first()
     if classes == 2:
         training = _fit_pipeline(usable.where(is_earlier), lambda _: forest_pipeline(stages, FULL))
-        models, training_rows = [*models, training.model], training.rows
+        # A copy of a forest lacks its training summary, which holds the session and cannot always be sent to tasks.
+        models, training_rows = [*models, training.model.copy()], training.rows
     old, *new = measure_classifiers(usable.where(~is_earlier), [Classifier.of(spark, model) for model in models])
     quality = new[0].average_precision if new else None
     promoted = quality is not None and quality > old.average_precision

@@ -11,6 +11,8 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cardsift.jobs.train import Promotion, promote_pipeline, train_pipeline
 from cardsift.operators.pipelines import Classifier, as_examples
@@ -94,3 +96,12 @@ def test_a_challenger_replaces_a_model_that_skips_frauds_but_not_its_equal(spark
     # Half of the frauds rank first, and the skipped half after all rows.
     assert first == Promotion("2025-03-08", 40, 40, 20, 0.75, 1.0, True)
     assert second == Promotion("2025-03-08", 40, 40, 20, 1.0, 1.0, False)
+
+
+def test_a_challenger_is_measured_in_a_session_that_has_observed_metrics(spark, work):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    stages = [VectorAssembler(inputCols=["V1"], outputCol="features"), DecisionTreeClassifier()]
+    save_pipeline(spark, Pipeline(stages=stages).fit(as_examples(mostly_fraud(spark))), work.output)
+    day = [{**dict.fromkeys(map(str.lower, FEATURE_KEYS), 5.0), "tx_class": 1}, {"amount": 2.0}] * 10
+    lake = row_frame(spark, day + [row | {"ingest_hour": "2025-03-08--00"} for row in day]).coalesce(1)
+    assert promote_pipeline(lake, work.output, []) == Promotion("2025-03-08", 20, 20, 10, 1.0, 1.0, False)
