@@ -76,7 +76,8 @@ def stored_schema(spark: SparkSession, paths: Sequence[Path]) -> StructType:
         if "CANNOT_MERGE" not in str(error):
             raise
     if len(paths) == 1:
-        return stored_schema(spark, [paths[0] / name for name in data_files(paths[0])])
+        # The files' names are random, and must not decide the order of columns and fields.
+        return stored_schema(spark, sorted((paths[0] / name for name in data_files(paths[0])), key=Path.modified_at))
     earlier, later = paths[: len(paths) // 2], paths[len(paths) // 2 :]
     place = " to ".join(dict.fromkeys((later[0].location, later[-1].location)))
     return common_type(stored_schema(spark, earlier), stored_schema(spark, later), place)

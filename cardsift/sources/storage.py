@@ -41,6 +41,10 @@ class Path:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted matches below this folder, relative to it."""
         statuses = self._fs.globStatus((self / pattern)._path) or []

@@ -11,6 +11,7 @@ from cardsift.jobs.lake import compact_lake, copy_lake, correct_labels, deduplic
 from cardsift.jobs.recovery import recover_rejects, unquote_numbers
 from cardsift.schema import TRANSACTION
 from cardsift.sources.lake import append_hours, read_whole_lake
+from cardsift.sources.storage import Path
 from cardsift.sources.tables import Batch
 from cardsift.streaming.archive import Archive, start_archive
 from tests.support import NAN, record, row_frame, send
@@ -51,6 +52,16 @@ def test_types_that_grow_within_an_hour_keep_their_values_through_maintenance(sp
     }
 
 
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_the_fields_of_a_grown_struct_keep_their_order_whatever_the_files_are_named(spark, work, names):
+    hour = Path(spark, work.output) / "ingest_hour=2025-03-07--01"
+    for number, name in enumerate(names):
+        append(spark, work.output, number, 1, f"{GROWN['device'][number]} AS device")
+        [written] = hour.glob("tx-*")
+        (hour / written).move_to(hour / f"{name}.parquet")
+    assert dict(read_whole_lake(spark, work.output).dtypes)["device"] == "struct<build:bigint,os:string>"
+
+
 @pytest.mark.parametrize("earlier, later", [("1L", "0.5D"), ("1", "'1'"), ("array(1)", "1")])
 def test_types_that_no_widening_reconciles_name_their_column(spark, work, earlier, later):
     for number, value in enumerate((earlier, later)):
